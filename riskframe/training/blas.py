@@ -1,0 +1,36 @@
+"""Keeping NumPy's linear algebra to one thread while Spark needs the cores."""
+
+from __future__ import annotations
+
+import ctypes
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from numpy.linalg import lapack_lite
+
+# How builds of OpenBLAS name their thread controls; the blank is "get" or "set".
+_THREAD_CONTROLS = (
+    "scipy_openblas_{}_num_threads64_",
+    "openblas_{}_num_threads64_",
+    "openblas_{}_num_threads",
+)
+
+
+@contextmanager
+def single_threaded_blas() -> Iterator[None]:
+    """Limit OpenBLAS to one thread; with any other BLAS this does nothing.
+
+    Its threads wait for each other by spinning, which makes model-sized products up to thirty
+    times slower on a machine whose cores are shared.
+    """
+    library = ctypes.CDLL(lapack_lite.__file__)
+    name = next((each for each in _THREAD_CONTROLS if hasattr(library, each.format("set"))), None)
+    if name is None:
+        yield
+        return
+    threads, set_threads = getattr(library, name.format("get"))(), getattr(library, name.format("set"))
+    set_threads(1)
+    try:
+        yield
+    finally:
+        set_threads(threads)

@@ -1,0 +1,39 @@
+"""Logistic regression by MLlib, for designs with thousands of categories."""
+
+from __future__ import annotations
+
+import itertools
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
+
+from riskframe.functions.columns import doubles
+from riskframe.functions.vectors import feature_vector
+from riskframe.models.model import LINEAR, Model
+from riskframe.training.dataset import Fit, TrainingSet
+
+
+def solve_wide_logistic(training: TrainingSet, fit: Fit) -> tuple[Model, float]:
+    """The model and its loss, for the usual objective on sparse vectors; this takes more scans."""
+    name, learner, design = fit
+    weights = doubles(learner.label_weights(design.label_counts))
+    rows = training.unpacked().where(design.split.sql).select(
+        feature_vector(list(itertools.compress(design.terms, design.varies))).alias("features"),
+        F.col("_label").alias("label"),
+        F.get(weights, F.col("_label")).alias("weight"),
+    )
+    # MLlib averages the loss and, unless told otherwise, penalises rescaled coefficients.
+    fitted = LogisticRegression(
+        regParam=1 / (learner.c * sum(design.label_counts)),
+        elasticNetParam=learner.l1_ratio,
+        standardization=False,
+        weightCol="weight",
+        maxIter=learner.max_iter,
+    ).fit(rows)
+    coefficients = np.zeros(len(design.terms))
+    coefficients[np.array(design.varies, bool)] = fitted.coefficients.toArray()
+    sizes = np.abs(coefficients)
+    penalty = learner.l1_ratio * sizes.sum() + (1 - learner.l1_ratio) / 2 * sizes @ sizes
+    loss = fitted.summary.objectiveHistory[-1] - fitted.getRegParam() * penalty
+    return Model(name, LINEAR, design.terms, fitted.intercept, coefficients), loss
