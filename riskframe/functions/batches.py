@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import array_of, category, quoted
+from riskframe.functions.columns import array_of, as_double, category
 from riskframe.roles import TEXT, Features
 
 COLLECT_BYTES = 256 << 20
@@ -24,9 +24,8 @@ _PARTIAL_SCHEMA = "name string, part int, dtype string, data binary"
 
 
 def packed_numbers(names: Sequence[str]) -> Column:
-    """The named columns as one array ``numbers``, with NaN for every gap."""
-    values = (f"coalesce(CAST({quoted(name)} AS DOUBLE), double('NaN'))" for name in names)
-    return F.expr(array_of(values, "DOUBLE")).alias("numbers")
+    """The named columns as one array ``numbers``, in which tasks see every gap as NaN."""
+    return F.expr(array_of(map(as_double, names), "DOUBLE")).alias("numbers")
 
 
 def packed(features: Features) -> tuple[Column, Column]:

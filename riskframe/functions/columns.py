@@ -30,7 +30,7 @@ def text_literal(value: str) -> str:
 
 def double_literal(value: float) -> str:
     """SQL for a finite double, exact to the last bit."""
-    return f"({float(value)!r}D)"
+    return f"{float(value)!r}D"
 
 
 def array_of(items: Iterable[str], element_type: str) -> str:
@@ -39,14 +39,19 @@ def array_of(items: Iterable[str], element_type: str) -> str:
     return f"array({listed})" if listed else f"CAST(array() AS ARRAY<{element_type}>)"
 
 
+def as_double(name: str) -> str:
+    """SQL for a column as a double."""
+    return f"double({quoted(name)})"
+
+
 def number(name: str) -> str:
     """SQL for a column as a double, null where missing."""
-    return f"nanvl(CAST({quoted(name)} AS DOUBLE), NULL)"
+    return f"nanvl({as_double(name)}, NULL)"
 
 
 def category(name: str) -> str:
     """SQL for a text column in which a gap is a category of its own."""
-    return f"coalesce(CAST({quoted(name)} AS STRING), '{MISSING_TEXT}')"
+    return f"coalesce(string({quoted(name)}), '{MISSING_TEXT}')"
 
 
 def floating_columns(frame: DataFrame) -> set[str]:
@@ -75,13 +80,28 @@ def texts(values: Iterable[str]) -> Column:
     return F.expr(array_of(map(text_literal, values), "STRING"))
 
 
+def explode_cells(frame: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row of ``variable_no`` and ``value`` per element of a non-empty array; NaN becomes null.
+
+    The array is projected first, because Spark interprets a generator that reads a wide row. The
+    outer form keeps Spark from building the array a second time to test it for emptiness.
+    """
+    kept = [quoted(name) for name in keep]
+    cells = frame.select(*kept, values.alias("_values")).selectExpr(
+        *kept, "posexplode_outer(_values) AS (variable_no, value)"
+    )
+    if "value" in floating_columns(cells):
+        return cells.withColumn("value", F.expr("nanvl(value, NULL)"))
+    return cells
+
+
 def melt(frame: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row of ``variable_no`` and ``value`` per input row and SQL expression in ``values``.
+    """:func:`explode_cells` for a list of SQL expressions.
 
     Grouping by the small integer is cheaper than by name; :func:`variable_name` restores names.
     """
-    exploded = f"posexplode({array_of(values, 'DOUBLE')}) AS (variable_no, value)"
-    return frame.selectExpr(*map(quoted, keep), exploded)
+    values = list(values)
+    return explode_cells(frame if values else frame.limit(0), F.expr(array_of(values, "DOUBLE")), keep)
 
 
 def variable_name(names: Sequence[str]) -> Column:

@@ -21,6 +21,7 @@ from riskframe.models.terms import INDICATOR, Encoder, Term
 from riskframe.roles import CODE, NUMERIC, TEXT
 
 MAX_SQL_TERMS = 5_000
+SUM_GROUP = 16
 
 
 def fits_in_sql(model: Model) -> bool:
@@ -28,11 +29,10 @@ def fits_in_sql(model: Model) -> bool:
 
 
 def _sum(parts: Sequence[str]) -> str:
-    """SQL for a sum, nested evenly so that hundreds of parts make a shallow expression."""
-    if len(parts) <= 1:
-        return parts[0] if parts else "0D"
-    middle = len(parts) // 2
-    return f"({_sum(parts[:middle])} + {_sum(parts[middle:])})"
+    """SQL for a sum, grouped so that hundreds of parts make a shallow expression."""
+    if len(parts) <= SUM_GROUP:
+        return " + ".join(parts) or "0D"
+    return _sum([f"({_sum(parts[i : i + SUM_GROUP])})" for i in range(0, len(parts), SUM_GROUP)])
 
 
 def _contribution(name: str, weighted_terms: Sequence[tuple[Term, float]]) -> str:
@@ -73,6 +73,7 @@ def linear_contributions(model: Model) -> list[str]:
 
 def from_design(model: Model, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An array per stay, computed from the design matrix with a line per element."""
+    model.require_in_memory()
     encoder = Encoder(model.terms, model.features)
 
     def apply(numbers: pa.Array, texts: pa.Array) -> pa.Array:
@@ -87,4 +88,4 @@ def probability(model: Model) -> Column:
     if not fits_in_sql(model):
         return from_design(model, lambda design: model.probability(design)[None])[0]
     log_odds = _sum([double_literal(model.intercept), *linear_contributions(model)])
-    return F.expr(f"1 / (1 + exp(-{log_odds}))")
+    return 1 / (1 + F.exp(-F.expr(log_odds)))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 
@@ -14,6 +16,9 @@ LINEAR = "linear"
 FOREST = "forest"
 BOOSTED = "boosted"
 
+# The most tree nodes that are held in memory and sent to executors at one time, about 220 MB.
+MAX_NODES = 4_000_000
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
@@ -26,6 +31,9 @@ class Model:
 
     A model's *output* is the scale on which its parts add up: log-odds for linear and boosted
     models, and the probability itself for a forest.
+
+    Deep forests are the one kind of model that grows with the data. Beyond ``MAX_NODES`` a forest
+    has no ``trees`` but ``shards``, each of which loads some of them from storage.
     """
 
     name: str
@@ -34,11 +42,38 @@ class Model:
     intercept: float = 0.0
     coefficients: np.ndarray | None = None
     trees: Trees | None = None
+    shards: tuple[Callable[[], Trees], ...] = ()
 
     def __post_init__(self) -> None:
         if self.family not in (LINEAR, FOREST, BOOSTED):
             raise ValueError(f"Unknown model family: {self.family}")
 
+    def with_stored_trees(
+        self, sizes: Mapping[int, int], load: Callable[[int, int], Trees], max_nodes: int
+    ) -> Model:
+        """Attach trees, given each one's node count and a loader from a first to a last tree."""
+        numbers = sorted(sizes)
+        if self.family != FOREST or sum(sizes.values()) <= max_nodes:
+            return replace(self, trees=load(numbers[0], numbers[-1]))
+        step = max(1, max_nodes // max(sizes.values()))
+        groups = (numbers[start : start + step] for start in range(0, len(numbers), step))
+        return replace(self, shards=tuple(partial(load, group[0], group[-1]) for group in groups))
+
+    def smaller_forests(self) -> Iterator[Model]:
+        """Load the shards in turn, each as a forest of its own."""
+        return (replace(self, trees=load(), shards=()) for load in self.shards)
+
+    def require_in_memory(self) -> None:
+        if self.shards:
+            raise ValueError(
+                f"{self.name} has too many nodes for anything but batch scoring;"
+                " refit it with a larger min_samples_leaf or a smaller max_depth"
+            )
+
+    @property
+    def node_count(self) -> int:
+        return len(self.trees.term) if self.trees else 0
+
     @property
     def features(self) -> Features:
         return features_of(self.terms)
@@ -85,3 +120,10 @@ class Model:
 
     def probability(self, design: np.ndarray) -> np.ndarray:
         return self.to_probability(self.output(design))
+
+
+def shared_features(models: Sequence[Model]) -> Features:
+    """The raw columns that a task needs in order to evaluate all of ``models`` itself."""
+    for model in models:
+        model.require_in_memory()
+    return features_of([term for model in models for term in model.terms])

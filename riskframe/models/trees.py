@@ -50,7 +50,8 @@ class Trees:
         children = np.searchsorted(keys, (tree << 32)[:, None] + np.c_[left[order], right[order]])
         children[term == LEAF] = LEAF
         value = np.where(term == LEAF, value[order], 0.0)
-        return cls(tree, term, threshold[order], children, value, cover[order].astype(float))
+        threshold = np.where(term == LEAF, 0.0, threshold[order])
+        return cls(tree, term, threshold, children, value, cover[order].astype(float))
 
     @classmethod
     def from_heaps(cls, tree: np.ndarray, node: np.ndarray, *contents: np.ndarray) -> Trees:

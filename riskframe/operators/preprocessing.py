@@ -7,12 +7,14 @@ by joins, so the number of categories is not limited by any machine's memory.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import (
     array_of,
+    as_double,
     category,
     melt,
     number,
@@ -28,6 +30,7 @@ from riskframe.roles import CODE, FOLD, ICU, NUMERIC, TEXT, Features, Roles
 from riskframe.session import broadcast_if_small, pin
 
 BROADCAST_CATEGORIES = 100_000
+MAX_TERMS = 200_000
 MAX_FOLDS = 1_000
 
 # Enough optional digits to write any double as a plain decimal.
@@ -165,8 +168,31 @@ def fit_terms(rows: DataFrame, features: Features) -> DataFrame:
     return numbered.select(F.expr("int(terms_upto - 1)").alias("term_no"), *Term._fields)
 
 
+class FittedTerm(NamedTuple):
+    """A term, whether it varies in the training rows, and its feature's bin edges if asked for."""
+
+    term: Term
+    varies: bool
+    edges: list[float] | None
+
+
+def collect_terms(
+    rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS, bins: int = 0
+) -> list[list[FittedTerm]]:
+    """Each subset's terms in order, for a model to hold; more than ``MAX_TERMS`` is an error."""
+    most = MAX_TERMS * len(subsets)
+    terms = terms_by_subset(rows, features, subsets, bins).orderBy("subset", "place")
+    found = terms.limit(most + 1).select("subset", "is_constant", "edges", *Term._fields).toArrow()
+    if len(found) > most:
+        raise ValueError(f"More than {MAX_TERMS} terms: exclude the features that hold free text")
+    grouped = [[] for _ in subsets]
+    for subset, is_constant, edges, *fields in zip(*found.to_pydict().values()):
+        grouped[subset].append(FittedTerm(Term(*fields), not is_constant, edges))
+    return grouped
+
+
 def _numeric_cells(stays: DataFrame, features: Features, roles: Roles) -> DataFrame:
-    return melt(stays, map(number, features.of_kind(NUMERIC)), [roles.key])
+    return melt(stays, map(as_double, features.of_kind(NUMERIC)), [roles.key])
 
 
 def impute_numeric(

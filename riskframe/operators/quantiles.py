@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import melt, number, variable_name
+from riskframe.functions.columns import as_double, melt, variable_name
 from riskframe.operators.ordering import running_totals
 
 ALL_ROWS = ("true",)
@@ -35,7 +35,7 @@ def _distribution(frame: DataFrame, columns: Sequence[str], subsets: Sequence[st
     placeholders = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "int(id)", "double(NULL)", *["0L"] * len(subsets)
     )
-    counts = value_counts(frame, [number(name) for name in columns], subsets).union(placeholders)
+    counts = value_counts(frame, list(map(as_double, columns)), subsets).union(placeholders)
     amounts = {}
     for i in places:
         amounts[f"n_{i}"] = f"IF(value IS NULL, 0, rows_{i})"

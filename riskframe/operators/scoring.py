@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,16 +25,32 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
     """
     for model in models:
         require_columns(stays, model.features.names, f"the input of {model.name}")
-    nodes = sum(len(model.trees.term) for model in models if model.trees)
-    if nodes < HEAVY_NODES or stays.isStreaming:
+    if sum(model.node_count for model in models) < HEAVY_NODES or stays.isStreaming:
         return stays
     return stays.repartition(task_count(stays.sparkSession, stays.count()))
 
 
+def _score_in_shards(numbered: DataFrame, model: Model, column: str) -> DataFrame:
+    """Per ``_row``, the probability by a forest too large to send whole: one scan per shard."""
+    votes = (
+        pin(numbered.select("_row", F.lit(len(part.trees.roots)), probability(part)))
+        for part in model.smaller_forests()
+    )
+    by_row = reduce(DataFrame.union, votes).toDF("_row", "trees", "risk").groupBy("_row")
+    return by_row.agg(F.expr("least(sum(trees * risk) / sum(trees), 1D)").alias(column))
+
+
 def _side_by_side(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``probabilities``, an array with one per model."""
-    probabilities = F.array(*map(probability, models)).cast("array<double>")
-    return ready_for(stays, models).select(*keep, probabilities.alias("probabilities"))
+    stays = numbered = ready_for(stays, models)
+    if any(model.shards for model in models):
+        stays = numbered = pin(stays.withColumn("_row", F.monotonically_increasing_id()))
+    columns = []
+    for place, model in enumerate(models):
+        if model.shards:
+            stays = stays.join(_score_in_shards(numbered, model, f"_risk_{place}"), "_row")
+        columns.append(F.col(f"_risk_{place}") if model.shards else probability(model))
+    return stays.select(*keep, F.array(*columns).cast("array<double>").alias("probabilities"))
 
 
 def _by_model(scored: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import (
+    as_double,
     doubles,
     floating_columns,
     melt,
-    number,
     variable_name,
     without_nan,
 )
@@ -73,7 +73,7 @@ def quartile_profile(frame: DataFrame, columns: Sequence[str], label: str) -> Da
 
     def profile(some: Sequence[str]) -> DataFrame:
         return (
-            melt(frame, map(number, some), [label])
+            melt(frame, map(as_double, some), [label])
             .groupBy(label, "variable_no")
             .agg(
                 F.count("value").alias("n_nonmissing"),

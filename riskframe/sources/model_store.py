@@ -1,12 +1,14 @@
 """Fitted models as a Parquet table that any engine can query; no pickled code is involved.
 
-A model is one row of ``MODEL_SCHEMA``. A large ensemble continues its ``nodes`` in further rows
-of the same name, whose ``terms`` are empty.
+A model is one row of ``MODEL_SCHEMA``. That row of a large ensemble has no ``nodes``; they follow in
+further rows of the same name, which have no ``terms``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.models.model import LINEAR, Model
+from riskframe.models.model import LINEAR, MAX_NODES, Model
 from riskframe.models.terms import Term
 from riskframe.models.trees import LEAF, Trees
 from riskframe.roles import MODEL
+from riskframe.session import pin
 from riskframe.sources.tables import read_table
 
 NODES_PER_ROW = 500_000
@@ -36,10 +39,10 @@ MODEL_SCHEMA = """
 """
 
 
-def _node_structs(trees: Trees, node_type: pa.StructType) -> pa.StructArray:
+def _node_structs(trees: Trees, first_tree: int, node_type: pa.StructType) -> pa.StructArray:
     leaf, root = trees.term == LEAF, trees.roots[trees.tree]
     values_and_nulls = (
-        (trees.tree, None),
+        (first_tree + trees.tree, None),
         (np.arange(len(root)) - root, None),
         (trees.term, leaf),
         (trees.threshold, leaf),
@@ -55,28 +58,43 @@ def _node_structs(trees: Trees, node_type: pa.StructType) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, fields=list(node_type))
 
 
-def _to_rows(model: Model, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _term_structs(model: Model) -> list[dict]:
     weights = model.coefficients.tolist() if model.family == LINEAR else [None] * len(model.terms)
-    terms = [
+    return [
         {"term_no": place, **term._asdict(), "coefficient": weight}
         for place, (term, weight) in enumerate(zip(model.terms, weights))
     ]
-    nodes_type = schema.field("nodes").type
-    node_type = nodes_type.value_type
-    nodes = _node_structs(model.trees, node_type) if model.trees else pa.array([], node_type)
-    for start in range(0, max(len(nodes), 1), NODES_PER_ROW):
-        some = nodes[start : start + NODES_PER_ROW]
-        listed = pa.ListArray.from_arrays([0, len(some)], some, nodes_type)
-        row = [[model.name], [model.family], [model.intercept], [[] if start else terms], listed]
-        yield pa.record_batch(row, schema=schema)
 
 
 def to_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
     """The models as rows of ``MODEL_SCHEMA``."""
     struct = StructType.fromDDL(MODEL_SCHEMA)
     schema = to_arrow_schema(struct)
-    rows = [row for model in models for row in _to_rows(model, schema)]
-    return spark.createDataFrame(pa.Table.from_batches(rows, schema), struct)
+    nodes_type = schema.field("nodes").type
+    no_nodes = pa.array([], nodes_type.value_type)
+
+    def row(model: Model, terms: list[dict], nodes: pa.StructArray) -> pa.RecordBatch:
+        listed = pa.ListArray.from_arrays([0, len(nodes)], nodes, nodes_type)
+        cells = [[model.name], [model.family], [model.intercept], [terms], listed]
+        return pa.record_batch(cells, schema=schema)
+
+    def frame(rows: list[pa.RecordBatch]) -> DataFrame:
+        return spark.createDataFrame(pa.Table.from_batches(rows, schema), struct)
+
+    heads, continuations = [], []
+    for model in models:
+        if not model.shards and model.node_count <= NODES_PER_ROW:
+            nodes = _node_structs(model.trees, 0, no_nodes.type) if model.trees else no_nodes
+            heads.append(row(model, _term_structs(model), nodes))
+            continue
+        heads.append(row(model, _term_structs(model), no_nodes))
+        first_tree = 0
+        for part in model.smaller_forests() if model.shards else [model]:
+            nodes = _node_structs(part.trees, first_tree, no_nodes.type)
+            pieces = (nodes[i : i + NODES_PER_ROW] for i in range(0, len(nodes), NODES_PER_ROW))
+            continuations.append(pin(frame([row(model, [], piece) for piece in pieces])))
+            first_tree += len(part.trees.roots)
+    return reduce(DataFrame.union, continuations, frame(heads))
 
 
 def save_models(spark: SparkSession, models: Sequence[Model], location: str) -> None:
@@ -101,26 +119,38 @@ def _trees(nodes: pa.StructArray, term_numbers: np.ndarray) -> Trees:
     )
 
 
-def _from_rows(name: str, rows: pa.Table) -> Model:
-    family, intercept = rows["family"][0].as_py(), rows["intercept"][0].as_py()
-    stored = sorted(pc.list_flatten(rows["terms"]).to_pylist(), key=lambda term: term["term_no"])
+def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
+    name, family, intercept = (head[column][0].as_py() for column in (MODEL, "family", "intercept"))
+    stored = sorted(head["terms"][0].as_py(), key=lambda term: term["term_no"])
     terms = tuple(Term(*(term[field] for field in Term._fields)) for term in stored)
+    model = Model(name, family, terms, intercept)
     if family == LINEAR:
-        coefficients = np.array([term["coefficient"] for term in stored], float)
-        return Model(name, family, terms, intercept, coefficients=coefficients)
-    nodes = pc.list_flatten(rows["nodes"]).combine_chunks()
+        return replace(model, coefficients=np.array([term["coefficient"] for term in stored], float))
     term_numbers = np.array([term["term_no"] for term in stored])
-    return Model(name, family, terms, intercept, trees=_trees(nodes, term_numbers))
+    if len(head["nodes"][0]):
+        return replace(model, trees=_trees(head["nodes"][0].values, term_numbers))
+
+    nodes = table.where(F.col(MODEL) == name).select(F.inline("nodes"))
 
+    def load(first: int, last: int) -> Trees:
+        some = nodes.where(F.col("tree_no").between(first, last)).toArrow()
+        return _trees(some.to_struct_array().combine_chunks(), term_numbers)
 
-def load_models(spark: SparkSession, location: str, names: Sequence[str] = ()) -> list[Model]:
+    return model.with_stored_trees(dict(nodes.groupBy("tree_no").count().collect()), load, max_nodes)
+
+
+def load_models(
+    spark: SparkSession, location: str, names: Sequence[str] = (), max_nodes: int = MAX_NODES
+) -> list[Model]:
     """Load the named models in that order, or all by name; an unknown name is an error."""
     table = read_table(spark, location)
     if names:
         table = table.where(F.col(MODEL).isin(list(names)))
-    rows = table.toArrow()
-    found = sorted(set(rows[MODEL].to_pylist()))
-    absent = [name for name in names if name not in found]
+    heads = table.where(F.size("terms") > 0).toArrow()
+    places = {name: place for place, name in enumerate(heads[MODEL].to_pylist())}
+    absent = [name for name in names if name not in places]
     if absent:
         raise ValueError(f"No model at {location} is named: {', '.join(absent)}")
-    return [_from_rows(name, rows.filter(pc.equal(rows[MODEL], name))) for name in names or found]
+    return [
+        _from_row(heads.slice(places[name], 1), table, max_nodes) for name in names or sorted(places)
+    ]

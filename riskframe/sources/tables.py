@@ -37,8 +37,10 @@ def read_csv(
     of other columns are inferred from all rows. Unless quoted text holds line breaks, switch
     ``multiline`` off, which lets Spark split large files between tasks.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(location)
-    text = {name: f"CAST({quoted(name)} AS STRING)" for name in raw.columns}
+    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
+    text = {name: quoted(name) for name in reader.csv(location).columns}
+    # Naming the types keeps Spark from guessing at those of partition folders.
+    raw = reader.schema(", ".join(f"{column} string" for column in text.values())).csv(location)
     types = {column.name: column.dataType for column in schema or ()}
     unknown = [name for name in raw.columns if name not in types]
     if unknown:

@@ -17,13 +17,12 @@ from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
 from riskframe.operators.ordering import shuffled_positions
-from riskframe.operators.preprocessing import terms_by_subset
+from riskframe.operators.preprocessing import collect_terms
 from riskframe.operators.sampling import SEED
 from riskframe.roles import ICU, TEXT, Features, Roles
 from riskframe.session import cached, pin, task_count
 
 TREE_BINS = 255
-MAX_TERMS = 200_000
 
 
 @dataclass(frozen=True)
@@ -129,29 +128,21 @@ class TrainingSet:
         return survivors, split.rows_before(self.size) - survivors
 
     def unpacked(self) -> DataFrame:
-        """The features under their own names, beside ``_position`` and ``_label``."""
+        """The features under their own names, beside ``_key``, ``_label`` and ``_position``."""
         sources = {"numbers": self.features.numbers, "texts": self.features.of_kind(TEXT)}
         columns = (
             f"{array}[{i}] AS {quoted(name)}"
             for array, names in sources.items()
             for i, name in enumerate(names)
         )
-        return self.rows.selectExpr("position AS _position", "label AS _label", *columns)
+        return self.rows.selectExpr("key AS _key", "label AS _label", "position AS _position", *columns)
 
     def designs(self, splits: Sequence[Split], with_bins: bool) -> dict[Split, Design]:
         """Fit the preprocessing of each split on its own rows alone, all in the same scans."""
         if not all(sum(self.label_counts(split)) for split in splits):
             raise ValueError(f"{self.size} training rows are too few for these folds")
         subsets = [split.sql for split in splits]
-        terms = terms_by_subset(self.unpacked(), self.features, subsets, TREE_BINS * with_bins)
-        most = MAX_TERMS * len(splits)
-        columns = ("subset", "is_constant", "edges", *Term._fields)
-        found = terms.orderBy("subset", "place").limit(most + 1).select(*columns).toArrow()
-        if len(found) > most:
-            raise ValueError(f"More than {MAX_TERMS} terms: exclude features that hold free text")
-        grouped = [[] for _ in splits]
-        for subset, is_constant, edges, *fields in zip(*found.to_pydict().values()):
-            grouped[subset].append((Term(*fields), not is_constant, edges))
+        grouped = collect_terms(self.unpacked(), self.features, subsets, TREE_BINS * with_bins)
         if not all(grouped):
             raise ValueError("No feature is left to train on")
         return {

@@ -11,16 +11,21 @@ by histograms alone, as MLlib does, takes a scan for every few thousand nodes.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.functions.batches import from_bytes
-from riskframe.models.model import FOREST, Model
+from riskframe.models.model import FOREST, MAX_NODES, Model
 from riskframe.models.trees import LEAF, Trees
+from riskframe.session import pin, run_together
 from riskframe.training.binning import BLOCK_SCHEMA, Binning, Block, binned_blocks, blocks_in
 from riskframe.training.dataset import Fit, TrainingSet
 from riskframe.training.gini import CELL, NODE, TALLIES, Members, Splitter
@@ -29,7 +34,7 @@ TASK_ROWS = 250_000
 NODES_PER_TASK = 4
 MEMBERS_AT_ONCE = 100_000
 
-_NODES_SCHEMA = "fit int, nodes binary"
+_NODES_SCHEMA = "fit bigint, tree bigint, nodes binary"
 
 
 @dataclass(frozen=True)
@@ -90,16 +95,16 @@ def _runs(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarra
     return zip(distinct.tolist(), np.split(values[order], starts[1:]))
 
 
-def _node_row(fit: int, nodes: Sequence[np.ndarray]) -> pa.RecordBatch:
-    data = b"".join(each.tobytes() for each in nodes)
-    return pa.record_batch({"fit": pa.array([fit], pa.int32()), "nodes": [data]})
+def _node_rows(fit: int, parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    nodes = np.concatenate(parts)
+    by_tree = {tree: own.tobytes() for tree, own in _runs(nodes["tree"], nodes)}
+    return pa.record_batch(
+        {"fit": [fit] * len(by_tree), "tree": list(by_tree), "nodes": list(by_tree.values())}
+    )
 
 
-def _collect_nodes(frame: DataFrame, fits: int) -> list[list[np.ndarray]]:
-    table, by_fit = frame.toArrow(), [[] for _ in range(fits)]
-    for fit, nodes in zip(table["fit"].to_pylist(), table["nodes"]):
-        by_fit[fit].append(from_bytes(nodes, NODE))
-    return by_fit
+def _nodes_in(table: pa.Table) -> list[np.ndarray]:
+    return [from_bytes(nodes, NODE) for nodes in table["nodes"]]
 
 
 def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> list[_Crown]:
@@ -124,13 +129,13 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
             for name in TALLIES:
                 cells[name][counted["slot"], counted["bin"]] += counted[name]
         children = splitter.split(node, candidates, cells[cells["rows"] > 0])
-        yield _node_row(fit, [node, children])
+        yield _node_rows(fit, [node, children])
 
     counts = blocks.mapInArrow(count, "fit bigint, place bigint, cells binary")
-    families = counts.groupBy("fit", "place").applyInArrow(decide, _NODES_SCHEMA)
+    families = counts.groupBy("fit", "place").applyInArrow(decide, _NODES_SCHEMA).toArrow()
     return [
-        crown.extended(crown.larger_than(task_rows), found)
-        for crown, found in zip(crowns, _collect_nodes(families, len(crowns)))
+        crown.extended(crown.larger_than(task_rows), _nodes_in(families.filter(pc.field("fit") == fit)))
+        for fit, crown in enumerate(crowns)
     ]
 
 
@@ -173,22 +178,40 @@ def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int)
             for places, members in crown.members(block, tasks[fit] == task)
             for nodes in crown.splitter.grow(block, crown.nodes[places], members)
         ]
-        return pa.Table.from_batches([_node_row(fit, grown)])
+        return pa.Table.from_batches([_node_rows(fit, grown)])
 
     task_total = max(1, 1 + max(int(assigned.max()) for assigned in tasks))
     routed = blocks.mapInArrow(route, BLOCK_SCHEMA).repartitionById(task_total, "task")
     return routed.groupBy("task", "fit").applyInArrow(grow, _NODES_SCHEMA)
 
 
-def _to_trees(splitter: Splitter, nodes: np.ndarray) -> Trees:
-    deaths = nodes["deaths"] * splitter.label_weights[1]
-    cover = nodes["survivors"] * splitter.label_weights[0] + deaths
-    threshold = splitter.binning.thresholds(nodes["term"], nodes["bin"])
-    return Trees.from_heaps(nodes["tree"], nodes["node"], nodes["term"], threshold, deaths / cover, cover)
-
-
-def fit_forests(training: TrainingSet, fits: Sequence[Fit], task_rows: int = TASK_ROWS) -> list[Model]:
-    """Fit the forests. ``task_rows`` only divides the work; it has no effect on the trees."""
+def _assemble(fit: Fit, crown: _Crown, subtrees: DataFrame, max_nodes: int) -> Model:
+    """Join a crown and its subtrees into a model, which loads them only if they are few enough."""
+    top = crown.nodes[~crown.is_open]
+    survivor_weight, death_weight = crown.splitter.label_weights
+
+    def load(first: int, last: int) -> Trees:
+        grown = _nodes_in(subtrees.where(F.col("tree").between(first, last)).toArrow())
+        nodes = np.concatenate([top[(first <= top["tree"]) & (top["tree"] <= last)], *grown])
+        deaths = nodes["deaths"] * death_weight
+        cover = nodes["survivors"] * survivor_weight + deaths
+        threshold = crown.splitter.binning.thresholds(nodes["term"], nodes["bin"])
+        contents = (nodes["term"], threshold, deaths / cover, cover)
+        return Trees.from_heaps(nodes["tree"], nodes["node"], *contents)
+
+    sizes = Counter(top["tree"].tolist())
+    for tree, size in subtrees.groupBy("tree").agg(F.sum(F.length("nodes"))).collect():
+        sizes[tree] += size // NODE.itemsize
+    return Model(fit.name, FOREST, fit.design.terms).with_stored_trees(sizes, load, max_nodes)
+
+
+def fit_forests(
+    training: TrainingSet,
+    fits: Sequence[Fit],
+    task_rows: int = TASK_ROWS,
+    max_nodes: int = MAX_NODES,
+) -> list[Model]:
+    """Fit the forests. The two limits only divide the work; they have no effect on the trees."""
     crowns = []
     for _, learner, design in fits:
         weights = learner.label_weights(design.label_counts)
@@ -198,9 +221,9 @@ def fit_forests(training: TrainingSet, fits: Sequence[Fit], task_rows: int = TAS
     with binned_blocks(training, [fit.design for fit in fits], binnings) as blocks:
         while any(crown.larger_than(task_rows).any() for crown in crowns):
             crowns = _split_large_nodes(blocks, crowns, task_rows)
-        subtrees = _collect_nodes(_grow_subtrees(blocks, crowns, task_rows), len(fits))
-    models = []
-    for fit, crown, grown in zip(fits, crowns, subtrees):
-        trees = _to_trees(crown.splitter, np.concatenate([crown.nodes[~crown.is_open], *grown]))
-        models.append(Model(fit.name, FOREST, fit.design.terms, trees=trees))
-    return models
+        subtrees = pin(_grow_subtrees(blocks, crowns, task_rows))
+    assemblies = (
+        partial(_assemble, fit, crown, subtrees.where(F.col("fit") == place), max_nodes)
+        for place, (fit, crown) in enumerate(zip(fits, crowns))
+    )
+    return run_together(subtrees.sparkSession, assemblies)
