@@ -38,7 +38,7 @@ def concordant_pairs(deaths: np.ndarray, survivors: np.ndarray) -> float:
 
 
 def _pieces(edges: np.ndarray | None, deaths: np.ndarray, survivors: np.ndarray) -> Iterator[tuple]:
-    """Cut scores into ranges. Those equal to an edge are all tied, so only their counts are sent."""
+    """Cut scores into ranges. The odd ones hold the ties at an edge, and send only their counts."""
     if edges is None:
         yield 0, len(deaths), len(survivors), deaths.tobytes(), survivors.tobytes()
         return
@@ -103,6 +103,7 @@ def auc_by_variant(
     schema = "variant bigint, range bigint, deaths double, survivors double, within double"
     compared = _chunks(rows, scorer, edges).groupBy("variant", "range").applyInArrow(compare, schema)
     lower = F.sum("survivors").over(Window.partitionBy("variant").orderBy("range")) - F.col("survivors")
-    concordant = compared.withColumn("pairs", F.col("within") + F.col("deaths") * lower)
+    within = F.expr("IF(range % 2 = 1, deaths * survivors / 2, within)")
+    concordant = compared.withColumn("pairs", within + F.col("deaths") * lower)
     auc = F.expr("try_divide(sum(pairs), sum(deaths) * sum(survivors))")
     return dict(concordant.groupBy("variant").agg(auc).collect())
