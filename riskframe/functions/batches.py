@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -82,6 +83,15 @@ class Batch:
         return Batch(self.numbers.take(rows, axis=1), self.texts.take(rows, axis=1), self.vocabulary)
 
 
+def _exempt_modules_from_gc() -> None:
+    """Spare a reused worker from searching all of its modules for garbage after every task.
+
+    That search takes about 40 ms, which is as long as one task of an iterative fit.
+    """
+    if gc.get_freeze_count() < 1_000:
+        gc.freeze()
+
+
 def _add_up(partials: Partials) -> dict[str, np.ndarray]:
     totals: dict[str, np.ndarray] = {}
     for name, array in partials:
@@ -126,6 +136,7 @@ def sum_arrays(
     """
 
     def sum_partition(batches):
+        _exempt_modules_from_gc()
         totals = _add_up(partial for batch in batches for partial in measure(batch))
         return _to_rows(totals, TaskContext.get().partitionId())
 

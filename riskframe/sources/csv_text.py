@@ -6,13 +6,14 @@ expressions are strict, stay in the JVM and work on streams.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegralType, StructType
 
-from riskframe.functions.columns import array_of, quoted, text_literal, variable_name
+from riskframe.functions.columns import array_of, quoted, text_literal, texts, variable_name
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -60,13 +61,14 @@ def _fields(line: Column) -> Column:
     return plain.when(line.rlike(_WELL_QUOTED), F.transform(tokens, unquoted))
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``, null for headers and badly quoted lines.
+def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that filters on it do not compute it again."""
+    return frame.withColumn(name, F.explode(F.array(value)))
 
-    As the output of a generator they are split once, not again in every filter that uses them.
-    """
-    fields = F.when(F.col("line_no") != 1, _fields(F.col("line")))
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``fields``, null for headers and badly quoted lines."""
+    return _with_once(lines, "fields", F.when(F.col("line_no") != 1, _fields(F.col("line"))))
 
 
 def infer_types(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -110,41 +112,48 @@ def infer_line_types(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return infer_types(whole.select(F.posexplode("fields").alias("variable_no", "value")), columns)
 
 
+def _with_stay(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the typed ``stay``, and the names of the columns whose text is ``unreadable``.
+
+    Fields are converted type by type, which keeps the plan small however wide the table is.
+    """
+    places = defaultdict(list)
+    for place, column in enumerate(schema):
+        places[column.dataType].append(place)
+    arrays, failures, values = [], [], {}
+    for number, (data_type, own) in enumerate(places.items()):
+        listed, array = array_of(map(str, own), "INT"), f"by_type.col{number + 1}"
+        text = f"transform({listed}, i -> {unless_gap('get(fields, i)')})"
+        arrays.append(f"transform({text}, field -> {converted('field', data_type)})")
+        failed = f"{array}[k] IS NULL AND get(fields, i) NOT {_IS_GAP}"
+        failures.append(f"filter({listed}, (i, k) -> {failed})")
+        values |= {place: f"{array}[{k}]" for k, place in enumerate(own)}
+    stay = ", ".join(f"{values[place]} AS {quoted(name)}" for place, name in enumerate(schema.names))
+    failed_places = F.expr(f"sort_array(concat({', '.join(failures)}))")
+    return _with_once(lines, "by_type", F.expr(f"struct({', '.join(arrays)})")).withColumns(
+        {
+            "stay": F.expr(f"struct({stay})"),
+            "unreadable": F.transform(failed_places, lambda i: F.get(texts(schema.names), i)),
+        }
+    )
+
+
 def parse_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
-    """Add each raw line's ``status``, its typed ``stay`` if accepted, or the ``reason`` if rejected.
+    """Add each raw line's ``status``, the ``reason`` if rejected, and its reading as a ``stay``.
 
     Headers (``line_no`` 1) and empty lines are skipped. A line is rejected for a bad quote, a wrong
     number of fields, a value that is not of its column's type, or a missing ``key``.
     """
-    text = [unless_gap(f"get(fields, {i})") for i in range(len(schema))]
-    values = ", ".join(
-        f"{converted(field, column.dataType)} AS {quoted(column.name)}"
-        for field, column in zip(text, schema)
-    )
-    unreadable = array_of(
-        (
-            f"IF(stay.{quoted(name)} IS NULL AND {field} IS NOT NULL, {text_literal(name)}, NULL)"
-            for field, name in zip(text, schema.names)
-        ),
-        "STRING",
-    )
-    typed = (
-        _with_fields(lines)
-        .withColumn("stay", F.expr(f"explode(array(struct({values})))"))
-        .withColumn("unreadable", F.expr(f"explode(array(array_join({unreadable}, ', ')))"))
-    )
+    typed = _with_stay(_with_fields(lines), schema)
+    unreadable = F.array_join("unreadable", ", ")
     skipped = F.expr("line_no = 1 OR line IS NULL OR line = ''")
     reason = (
         F.when(skipped, None)
         .when(F.col("fields").isNull(), "unclosed or misplaced quote")
         .when(F.size("fields") != len(schema), "wrong number of fields")
-        .when(F.col("unreadable") != "", F.concat(F.lit("bad value in "), "unreadable"))
+        .when(unreadable != "", F.concat(F.lit("bad value in "), unreadable))
         .when(F.col("stay")[key].isNull(), f"missing {key}")
     )
-    status = F.when(skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
-    return typed.select(
-        *lines.columns,
-        status.alias("status"),
-        reason.alias("reason"),
-        F.when(status == ACCEPTED, F.col("stay")).alias("stay"),
-    )
+    status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    judged = _with_once(typed, "reason", reason)
+    return judged.select(*lines.columns, status.alias("status"), "reason", "stay")

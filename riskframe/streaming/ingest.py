@@ -27,7 +27,7 @@ def start_ingest(
             tallies = parsed.groupBy("file_name").agg(
                 F.count("*").alias("n_lines"),
                 *(F.count_if(status == each).alias(f"n_{each}") for each in (ACCEPTED, REJECTED, SKIPPED)),
-                F.count_if(F.col("stay")[roles.label] == 1).alias("deaths"),
+                F.count_if((status == ACCEPTED) & (F.col("stay")[roles.label] == 1)).alias("deaths"),
             )
             tables = {
                 "stays": parsed.where(status == ACCEPTED).select("stay.*"),

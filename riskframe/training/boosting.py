@@ -110,16 +110,17 @@ class _Probe:
             groups += [np.flatnonzero((nodes == node) & fitted) for node in wanted]
         rows = np.concatenate(groups)
         group = np.repeat(np.arange(len(groups)), [len(each) for each in groups])
-        statistics = (gradient[rows], curvature[rows], None)
-        sums = np.empty((len(statistics), len(groups), self.binning.widths.sum()))
-        start = 0
+        # As the two parts of a complex number, gradient and curvature are summed in one sweep.
+        slopes = (gradient + 1j * curvature)[rows]
+        sums, counts = [], []
         for column, width in zip(bins, self.binning.widths.tolist()):
-            cells = group * width + column.take(rows)
-            for statistic, values in zip(sums, statistics):
-                counted = np.bincount(cells, values, len(groups) * width)
-                statistic[:, start : start + width] = counted.reshape(-1, width)
-            start += width
-        return sums
+            cells = np.multiply(column.take(rows), len(groups), dtype=np.intp)
+            cells += group
+            counts.append(np.bincount(cells, minlength=width * len(groups)))
+            sums.append(np.zeros(width * len(groups), complex))
+            np.add.at(sums[-1], cells, slopes)
+        sums, counts = (np.concatenate(each).reshape(-1, len(groups)).T for each in (sums, counts))
+        return np.array([sums.real, sums.imag, counts])
 
     @property
     def result_bytes(self) -> int:

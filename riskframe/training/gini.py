@@ -24,7 +24,7 @@ CELL = np.dtype([(name, np.int64) for name in ("owner", "slot", "bin", *TALLIES)
 
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(15)])
 # One weighted count carries both tallies: a row adds this much, plus its number of draws.
-_ROW_UNIT = 1 << 27
+_ROW_UNIT = 1 << 32
 
 
 def _uniform(*keys: np.ndarray | int) -> np.ndarray:
@@ -76,24 +76,27 @@ class Splitter:
 
     def count(self, block: Block, members: Members, candidates: np.ndarray) -> np.ndarray:
         """The non-empty histogram cells of every node's candidates, by slot, node and bin."""
-        binning, owner = self.binning, members.owner
-        widths = binning.term_width[candidates]
-        owner_and_label = owner + candidates.shape[1] * block.labels[members.row].astype(np.intp)
-        weights = members.draws + float(_ROW_UNIT)
+        binning, widths = self.binning, self.binning.term_width[candidates]
+        # With the rows in runs by node and label, anything per run is spread by a cheap repeat.
+        run = 2 * members.owner + block.labels.take(members.row)
+        lengths = np.bincount(run, minlength=2 * candidates.shape[1])
+        per_node = lengths[::2] + lengths[1::2]
+        order = np.argsort(run.astype(np.min_scalar_type(len(lengths))), kind="stable")
+        row, weights = members.row.take(order), members.draws.take(order) + _ROW_UNIT
         histograms = []
         for terms, width in zip(candidates, widths):
-            size, starts = width.sum(), np.cumsum(width) - width
-            places = (binning.column[terms] * block.bins.shape[1]).take(owner)
-            places += members.row
-            entries = binning.lookup_start[terms].take(owner)
+            places = np.repeat(binning.column[terms] * block.bins.shape[1], per_node)
+            places += row
+            entries = np.repeat(binning.lookup_start[terms], per_node)
             entries += block.bins.take(places)
-            cells = binning.lookup.take(entries)
-            cells += np.concatenate([starts, starts + size]).take(owner_and_label)
-            histograms.append(np.bincount(cells, weights, 2 * size).reshape(2, size))
+            cells, ends = binning.lookup.take(entries), np.cumsum(width)
+            cells += np.repeat((ends - width)[:, None] + [0, ends[-1]], lengths)
+            histograms.append(np.zeros((2, ends[-1]), np.int64))
+            np.add.at(histograms[-1].ravel(), cells, weights)
         sums, starts = np.hstack(histograms), np.cumsum(widths) - widths.ravel()
         filled = np.flatnonzero(sums[0] + sums[1])
         segment = np.repeat(np.arange(widths.size), widths.ravel())[filled]
-        rows, draws = np.divmod(sums.take(filled, axis=1).astype(np.int64), _ROW_UNIT)
+        rows, draws = np.divmod(sums.take(filled, axis=1), _ROW_UNIT)
         cells = np.empty(len(filled), CELL)
         cells["slot"], cells["owner"] = np.divmod(segment, candidates.shape[1])
         cells["bin"], cells["rows"] = filled - starts[segment], rows[0] + rows[1]

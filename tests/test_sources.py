@@ -42,7 +42,7 @@ def numbered(spark, lines):
 def test_lines_are_accepted_rejected_or_skipped(spark):
     lines = numbered(spark, ["id,x,note", None, "", *LINES])
     parsed = sorted(parse_lines(lines, StructType.fromDDL(SCHEMA_DDL), "id").collect())
-    assert [(row.status, row.reason, row.stay) for row in parsed[:3]] == [("skipped", None, None)] * 3
+    assert [(row.status, row.reason) for row in parsed[:3]] == [("skipped", None)] * 3
     assert [row.reason or tuple(row.stay) for row in parsed[3:]] == list(LINES.values())
     assert all((row.status == "accepted") == (row.reason is None) for row in parsed[3:])
 
