@@ -1,12 +1,14 @@
-"""Run one of the library's batch jobs on a folder of tables."""
+"""Run one of the library's jobs on a folder of tables."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskframe.models.presets import PRESETS
@@ -22,6 +24,8 @@ from riskframe.session import build_session
 from riskframe.sources.inputs import TABLES, Inputs
 from riskframe.sources.run_folder import RunFolder
 from riskframe.sources.spec_files import read_specs
+from riskframe.streaming import cohort, ingest, monitors, scoring
+from riskframe.streaming.runner import file_stream
 
 
 def _table_location(text: str) -> tuple[str, str]:
@@ -43,10 +47,15 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
         help="a table that lies elsewhere; table:NAME reads it from the catalog",
     )
     add("--stay-schema", type=Path, metavar="FILE", help="column types of CSV stays, as DDL")
+    add("--split-csv", action="store_true", help="no CSV field spans lines, so files can be split")
+    add("--output", required=True, help="where the results are written")
+
+
+def _add_cohort_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
     add("--keep-children", action="store_true", help="keep stays of patients under 18")
     add("--keep-later-stays", action="store_true", help="keep all stays of a patient")
     add("--min-stay-hours", type=float, help="drop stays with less time before the unit")
-    add("--output", required=True, help="where the results are written")
 
 
 def _add_training_options(parser: argparse.ArgumentParser, preset: str) -> None:
@@ -71,11 +80,14 @@ def _add_model_options(parser: argparse.ArgumentParser, by_name: bool = True) ->
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskframe", description=__doc__)
+    parser.set_defaults(keep_children=False, keep_later_stays=False, min_stay_hours=None, run=None)
     jobs = parser.add_subparsers(dest="job", required=True)
 
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
         subparser = jobs.add_parser(name, help=purpose, description=purpose)
         _add_input_options(subparser)
+        if name not in ("predict", "stream"):
+            _add_cohort_options(subparser)
         return subparser
 
     job("profile", "describe the cohort")
@@ -87,6 +99,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(job("shap", "write Shapley values for four cases"))
     _add_model_options(job("audit", "check models, scores and predictions"), by_name=False)
     _add_training_options(job("study", "profile, train, evaluate, explain and audit"), "final")
+    stream = job("stream", "keep a table current as files arrive")
+    stream.add_argument("kind", choices=("ingest", "cohort", "score", "thresholds", "metrics"))
+    stream.add_argument("--source", required=True, help="where files arrive: Parquet, or CSV")
+    stream.add_argument("--every", help="time between batches; without it, stop when caught up")
+    _add_model_options(stream)
     return parser
 
 
@@ -97,21 +114,43 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         require_min_stay=args.min_stay_hours is not None,
         min_stay_hours=args.min_stay_hours or 0.0,
     )
-    schema = StructType.fromDDL(args.stay_schema.read_text()) if args.stay_schema else None
-    inputs = Inputs(spark, args.data, dict(args.table), rules=rules, stay_schema=schema)
-    if getattr(args, "run", None):
+    inputs = Inputs(spark, args.data, dict(args.table), rules=rules, multiline=not args.split_csv)
+    if args.stay_schema:
+        inputs = replace(inputs, stay_schema=StructType.fromDDL(args.stay_schema.read_text()))
+    if args.run:
         return results_of(inputs, RunFolder(spark, args.run, TUNED if args.tuned else ""))
     return inputs
 
 
+def _one_model(args: argparse.Namespace) -> str | None:
+    if len(args.model) > 1:
+        raise ValueError("This job takes a single model")
+    return args.model[0] if args.model else None
+
+
+def _start_stream(inputs: Inputs, args: argparse.Namespace) -> StreamingQuery:
+    if args.kind == "ingest":
+        schema = inputs.stay_schema if args.stay_schema else inputs.stays.schema
+        lines = ingest.arriving_lines(inputs.spark, args.source, schema)
+        return ingest.start_ingest(lines, schema, args.output, args.every)
+    rows = file_stream(inputs.spark, args.source)
+    match args.kind:
+        case "cohort":
+            return cohort.start_cohort_upsert(rows, args.output, args.every)
+        case "thresholds":
+            return monitors.start_threshold_monitor(rows, args.output, args.every)
+        case "metrics":
+            return monitors.start_metrics_monitor(rows, args.output, args.every)
+    model = inputs.model(_one_model(args))
+    return scoring.start_scoring(rows, model, args.output, every=args.every)
+
+
 def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     match args.job:
         case "profile":
             return run_profile(inputs, args.output)
         case "predict":
-            if len(args.model) > 1:
-                raise ValueError("A prediction file holds one model's predictions")
-            return run_prediction(inputs, args.output, *args.model)
+            return run_prediction(inputs, args.output, _one_model(args))
         case "evaluate":
             return run_evaluation(inputs, args.output, args.model)
         case "explain":
@@ -134,4 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and show the start of its main table."""
     args = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    _run(_inputs(spark, args), args).show(50, truncate=False)
+    if args.job == "stream":
+        _start_stream(_inputs(spark, args), args).awaitTermination()
+    else:
+        _run(_inputs(spark, args), args).show(50, truncate=False)

@@ -80,7 +80,9 @@ class Batch:
         return self.numbers.shape[1]
 
     def take(self, rows: np.ndarray) -> Batch:
-        return Batch(self.numbers.take(rows, axis=1), self.texts.take(rows, axis=1), self.vocabulary)
+        return Batch(
+            self.numbers.take(rows, axis=1), self.texts.take(rows, axis=1), self.vocabulary
+        )
 
 
 def _exempt_modules_from_gc() -> None:

@@ -101,7 +101,9 @@ def melt(frame: DataFrame, values: Iterable[str], keep: Sequence[str] = ()) -> D
     Grouping by the small integer is cheaper than by name; :func:`variable_name` restores names.
     """
     values = list(values)
-    return explode_cells(frame if values else frame.limit(0), F.expr(array_of(values, "DOUBLE")), keep)
+    return explode_cells(
+        frame if values else frame.limit(0), F.expr(array_of(values, "DOUBLE")), keep
+    )
 
 
 def variable_name(names: Sequence[str]) -> Column:

@@ -42,10 +42,7 @@ class Learner:
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Learner):
-    """Minimises the mean weighted log loss of n rows plus ``penalty / (c * n)``.
-
-    The penalty is ``l1_ratio * |b|_1 + (1 - l1_ratio) / 2 * |b|_2 ** 2``, without the intercept.
-    """
+    """Minimises the mean weighted log loss of n rows plus ``penalty / (c * n)``."""
 
     c: float = 1.0
     l1_ratio: float = 0.0
@@ -54,6 +51,10 @@ class Logistic(Learner):
     def _in_range(self) -> bool:
         return self.c > 0 and 0 <= self.l1_ratio <= 1 and self.max_iter >= 1
 
+    def penalty(self, coefficients: Iterable[float]) -> float:
+        """The elastic-net penalty; the intercept is never part of it."""
+        return sum(self.l1_ratio * abs(b) + (1 - self.l1_ratio) / 2 * b * b for b in coefficients)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Forest(Learner):
@@ -78,8 +79,8 @@ class Forest(Learner):
         wanted = self.max_features
         if isinstance(wanted, float):
             wanted *= terms
-        wanted = {"sqrt": math.sqrt(terms), "log2": math.log2(terms), None: terms}.get(wanted, wanted)
-        return min(max(1, int(wanted)), terms)
+        by_rule = {"sqrt": math.sqrt(terms), "log2": math.log2(terms), None: terms}
+        return min(max(1, int(by_rule.get(wanted, wanted))), terms)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -180,7 +181,9 @@ def select_specs(
     specs: Iterable[ModelSpec | Mapping[str, Any]], include: Sequence[str] = ()
 ) -> list[ModelSpec]:
     """The specifications named in ``include``, or all; there must be some, with distinct names."""
-    specs = [spec if isinstance(spec, ModelSpec) else ModelSpec.from_mapping(spec) for spec in specs]
+    specs = [
+        spec if isinstance(spec, ModelSpec) else ModelSpec.from_mapping(spec) for spec in specs
+    ]
     selected = [spec for spec in specs if not include or spec.name in include]
     if not selected:
         raise ValueError("No model specification is selected")

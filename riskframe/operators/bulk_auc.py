@@ -43,10 +43,13 @@ def _pieces(edges: np.ndarray | None, deaths: np.ndarray, survivors: np.ndarray)
         yield 0, len(deaths), len(survivors), deaths.tobytes(), survivors.tobytes()
         return
     bounds = np.column_stack([edges, np.nextafter(edges, np.inf)]).ravel()
-    sides = (np.split(side, np.searchsorted(side, bounds)) for side in map(np.sort, (deaths, survivors)))
+    sides = (
+        np.split(side, np.searchsorted(side, bounds)) for side in map(np.sort, (deaths, survivors))
+    )
     for number, parts in enumerate(zip(*sides)):
         if any(map(len, parts)):
-            yield number, *map(len, parts), *(b"" if number % 2 else part.tobytes() for part in parts)
+            sent = (b"" if number % 2 else part.tobytes() for part in parts)
+            yield number, *map(len, parts), *sent
 
 
 def _chunks(rows: DataFrame, scorer: Scorer, edges: dict[int, np.ndarray]) -> DataFrame:
@@ -55,7 +58,8 @@ def _chunks(rows: DataFrame, scorer: Scorer, edges: dict[int, np.ndarray]) -> Da
             scored = defaultdict(list)
             for variants, some, scores in scorer(batch):
                 died = batch["label"].to_numpy()[some] == 1
-                for variant, *sides in zip(variants, scores.compress(died, 1), scores.compress(~died, 1)):
+                by_outcome = (scores.compress(chosen, axis=1) for chosen in (died, ~died))
+                for variant, *sides in zip(variants, *by_outcome):
                     scored[int(variant)].append(sides)
             pieces = [
                 (variant, *piece)
@@ -80,9 +84,9 @@ def _range_edges(rows: DataFrame, scorer: Scorer, ranges: int) -> dict[int, np.n
         edges = np.unique(np.quantile(np.concatenate(_scores(table)), levels, method="lower"))
         return pa.table({"variant": table["variant"][:1], "edges": [edges.tobytes()]})
 
-    pilot = _chunks(rows.limit(ranges * PILOT_ROWS_PER_RANGE), scorer, {})
-    found = pilot.groupBy("variant").applyInArrow(quantiles, "variant bigint, edges binary").toArrow()
-    return dict(zip(found["variant"].to_pylist(), (from_bytes(each, float) for each in found["edges"])))
+    pilot = _chunks(rows.limit(ranges * PILOT_ROWS_PER_RANGE), scorer, {}).groupBy("variant")
+    found = pilot.applyInArrow(quantiles, "variant bigint, edges binary").toArrow()
+    return {variant.as_py(): from_bytes(edges, float) for variant, edges in zip(*found.columns)}
 
 
 def auc_by_variant(
@@ -101,8 +105,10 @@ def auc_by_variant(
         return pa.table({**keys, **counts, "within": [concordant_pairs(*_scores(table))]})
 
     schema = "variant bigint, range bigint, deaths double, survivors double, within double"
-    compared = _chunks(rows, scorer, edges).groupBy("variant", "range").applyInArrow(compare, schema)
-    lower = F.sum("survivors").over(Window.partitionBy("variant").orderBy("range")) - F.col("survivors")
+    by_range = _chunks(rows, scorer, edges).groupBy("variant", "range")
+    compared = by_range.applyInArrow(compare, schema)
+    rising = Window.partitionBy("variant").orderBy("range")
+    lower = F.sum("survivors").over(rising) - F.col("survivors")
     within = F.expr("IF(range % 2 = 1, deaths * survivors / 2, within)")
     concordant = compared.withColumn("pairs", within + F.col("deaths") * lower)
     auc = F.expr("try_divide(sum(pairs), sum(deaths) * sum(survivors))")

@@ -106,7 +106,8 @@ def first_per(frame: DataFrame, group: str, order: str) -> DataFrame:
     the table sends just one row per input task through the shuffle.
     """
     ranked = Window.partitionBy(group).orderBy(F.asc_nulls_last(order))
-    return frame.withColumn("_place", F.row_number().over(ranked)).where("_place = 1").drop("_place")
+    numbered = frame.withColumn("_place", F.row_number().over(ranked))
+    return numbered.where("_place = 1").drop("_place")
 
 
 def report_rank(*order: Column | str, within: Sequence[str] = ()) -> Column:

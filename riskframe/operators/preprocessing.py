@@ -84,7 +84,8 @@ def fold_statistics(
     folds = [fold for (fold,) in rows.select("_fold").distinct().take(MAX_FOLDS + 1)]
     if len(folds) > MAX_FOLDS:
         raise ValueError(f"A validation cannot have more than {MAX_FOLDS} folds")
-    statistics = numeric_statistics(rows, features, [f"_fold != {fold}" for fold in folds] or ALL_ROWS)
+    other_folds = [f"_fold != {fold}" for fold in folds]
+    statistics = numeric_statistics(rows, features, other_folds or ALL_ROWS)
     fold = F.get(F.expr(array_of(map(str, folds), "INT")), F.col("subset"))
     return statistics.where(fold.isNotNull()).select(
         fold.alias(FOLD), "raw_feature", "n_nonmissing", "n_missing", "fill", "center", "scale"
@@ -137,14 +138,15 @@ def _scaled_terms(statistics: DataFrame) -> DataFrame:
     """A numeric term for each feature with values, and an indicator for each with gaps."""
     share = "try_divide(n_missing, n_nonmissing + n_missing)"
     numeric = (
-        f"struct(n_nonmissing > 0 AS needed, raw_feature AS transformed_feature,"
+        "struct(n_nonmissing > 0 AS needed, raw_feature AS transformed_feature,"
         f" '{NUMERIC}' AS kind, fill, center, scale, is_constant)"
     )
     indicator = (
-        f"struct(n_missing > 0 AS needed, 'missingindicator_' || raw_feature AS transformed_feature,"
+        "struct(n_missing > 0 AS needed,"
+        " 'missingindicator_' || raw_feature AS transformed_feature,"
         f" '{INDICATOR}' AS kind, double(NULL) AS fill, {share} AS center,"
         f" IF(n_nonmissing = 0, 1D, sqrt({share} * (1 - {share}))) AS scale,"
-        f" n_nonmissing = 0 AS is_constant)"
+        " n_nonmissing = 0 AS is_constant)"
     )
     kept = ("subset", "raw_feature", "feature_no", "edges")
     terms = statistics.selectExpr(*kept, f"inline(array({numeric}, {indicator}))")

@@ -118,10 +118,16 @@ def run_audit(inputs: Inputs, report_path: str, run_folder: str | None = None) -
     if run_folder:
         folder = RunFolder(spark, run_folder)
         results += [
-            ("table_present", f"{section}/{name}", storage.is_complete(spark, folder.table(section, name)))
+            (
+                "table_present",
+                f"{section}/{name}",
+                storage.is_complete(spark, folder.table(section, name)),
+            )
             for section, names in REQUIRED_TABLES.items()
             for name in names
         ]
-    lines = [(f"{'PASS' if passed else 'FAIL'}: {check} {name}",) for check, name, passed in results]
+    lines = [
+        (f"{'PASS' if passed else 'FAIL'}: {check} {name}",) for check, name, passed in results
+    ]
     small_frame(spark, lines, "line string").coalesce(1).write.mode("overwrite").text(report_path)
     return small_frame(spark, results, f"check_name string, {MODEL} string, passed boolean")

@@ -3,6 +3,7 @@
 from riskframe.queries.shared_sql import CODE_FEATURES, NOT_FEATURES, TEXT_FEATURES, WITH
 
 _STAY = "encounter_id, patient_id, hospital_id, if(isnan(age), NULL, age) AS age, hospital_death"
+_MEETS_MIN_STAY = "pre_icu_los_days >= 4 / 24 AND NOT isnan(pre_icu_los_days)"
 
 ADULT_FILTER = f"SELECT {_STAY} FROM encounters WHERE (age < 18) IS NOT TRUE"
 
@@ -12,7 +13,7 @@ WHERE encounter_id IN (SELECT min(encounter_id) FROM encounters GROUP BY patient
 
 COHORT_SELECT = f"{WITH} SELECT {_STAY} FROM cohort"
 
-MIN_STAY_FILTER = f"{COHORT_SELECT} WHERE if(isnan(pre_icu_los_days), NULL, pre_icu_los_days) >= 4 / 24"
+MIN_STAY_FILTER = f"{COHORT_SELECT} WHERE {_MEETS_MIN_STAY}"
 
 FEATURE_PROJECTION = f"""{WITH}
 SELECT encounter_id, hospital_death, {TEXT_FEATURES},
@@ -21,14 +22,14 @@ SELECT encounter_id, hospital_death, {TEXT_FEATURES},
         lambda value: NOT isnan(value))[1]
 FROM training"""
 
-COHORT_RULE_FLAGS = """
+COHORT_RULE_FLAGS = f"""
 SELECT encounter_id, patient_id, is_adult,
     encounter_id = min(encounter_id) OVER patient AS is_first_record, meets_min_stay,
     is_adult AND encounter_id = min(encounter_id) FILTER (is_adult) OVER patient AS in_cohort,
     in_cohort AND meets_min_stay AS in_strict_cohort
 FROM (
     SELECT DISTINCT encounter_id, patient_id, (age < 18) IS NOT TRUE AS is_adult,
-        (if(isnan(pre_icu_los_days), NULL, pre_icu_los_days) >= 4 / 24) IS TRUE AS meets_min_stay
+        ({_MEETS_MIN_STAY}) IS TRUE AS meets_min_stay
     FROM encounters)
 WINDOW patient AS (PARTITION BY patient_id)"""
 

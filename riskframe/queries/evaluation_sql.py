@@ -134,7 +134,8 @@ FROM {metrics("pairs", "model")} m
 
 _COVERAGE_FAULTS = f"""{WITH},
 matched AS (
-    SELECT model, encounter_id, y, hospital_death, count(*) OVER (PARTITION BY model, encounter_id) AS n
+    SELECT model, encounter_id, y, hospital_death,
+        count(*) OVER (PARTITION BY model, encounter_id) AS n
     FROM scores LEFT JOIN training USING (encounter_id))
 SELECT model, n_rows, n_rows - count(y) AS n_invalid,
     (SELECT count(*) FROM training)
@@ -142,7 +143,8 @@ SELECT model, n_rows, n_rows - count(y) AS n_invalid,
     count(DISTINCT encounter_id) FILTER (hospital_death IS NOT NULL AND n > 1) AS n_repeated,
     count(y) FILTER (hospital_death IS NULL) AS n_outside,
     count(y) FILTER (y <> hospital_death) AS n_label_mismatch
-FROM (SELECT model, count(*) AS n_rows FROM logged_scores GROUP BY ALL) LEFT JOIN matched USING (model)
+FROM (SELECT model, count(*) AS n_rows FROM logged_scores GROUP BY ALL)
+    LEFT JOIN matched USING (model)
 GROUP BY model, n_rows"""
 
 SCORE_COVERAGE_CHECK = f"""
@@ -154,5 +156,6 @@ SELECT *, n_rows = expected_rows AND n_missing + n_out_of_range = 0 AS passed
 FROM (
     SELECT model, count(*) AS n_rows, (SELECT count(*) FROM output_template) AS expected_rows,
         count(*) FILTER (if(isnan(hospital_death), NULL, hospital_death) IS NULL) AS n_missing,
-        count(*) FILTER (if(isnan(hospital_death), NULL, hospital_death) NOT BETWEEN 0 AND 1) AS n_out_of_range
+        count(*) FILTER (if(isnan(hospital_death), NULL, hospital_death) NOT BETWEEN 0 AND 1)
+            AS n_out_of_range
     FROM delivered_predictions GROUP BY model)"""

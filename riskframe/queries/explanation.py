@@ -46,7 +46,9 @@ def permutation_importance(spark: SparkSession, folder: str) -> DataFrame:
 def importance_consensus(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 features that matter most across the three main models."""
     inputs = Inputs(spark, folder)
-    importance = permutation.permutation_importance(inputs.training_rows, inputs.models(PRIOR_MODELS))
+    importance = permutation.permutation_importance(
+        inputs.training_rows, inputs.models(PRIOR_MODELS)
+    )
     return permutation.consensus(importance, PRIOR_MODELS)
 
 
@@ -74,7 +76,9 @@ def linear_contributions(spark: SparkSession, folder: str) -> DataFrame:
     """Every new stay's log-odds under each saved linear model, feature by feature."""
     inputs = Inputs(spark, folder)
     models = [model for model in inputs.models() if model.family == LINEAR]
-    parts = per_feature(attribute(distinct_stays(inputs.new_stays), models, [ICU.key]), "contribution")
+    parts = per_feature(
+        attribute(distinct_stays(inputs.new_stays), models, [ICU.key]), "contribution"
+    )
     return parts.select(MODEL, ICU.key, "raw_feature", "contribution", "base_value")
 
 
@@ -112,7 +116,9 @@ def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
 def fitted_model_shap(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the three main models without codes, and explain every new stay with each."""
     inputs = Inputs(spark, folder)
-    models = fit_models(inputs.training_rows, [presets.reduced(spec) for spec in presets.FINAL_MODELS])
+    models = fit_models(
+        inputs.training_rows, [presets.reduced(spec) for spec in presets.FINAL_MODELS]
+    )
     save_models(spark, models, new_folder(spark, "models"))
     parts = attribute(distinct_stays(inputs.new_stays), models, [ICU.key], inputs.cohort)
     return per_feature(parts).select(*_SHAP_COLUMNS, "probability")

@@ -42,7 +42,8 @@ LINEAR_CONTRIBUTIONS = f"{WITH} FROM {contributions('new_stays')}"
 
 LINEAR_SHAP = f"""{WITH},
 background AS (
-    SELECT model, raw_feature, avg(contribution) AS mean, sum(mean) OVER (PARTITION BY model) AS total
+    SELECT model, raw_feature, avg(contribution) AS mean,
+        sum(mean) OVER (PARTITION BY model) AS total
     FROM {contributions("cohort")} GROUP BY model, raw_feature)
 SELECT model, encounter_id, raw_feature, {snapped("contribution - mean")} AS shap_value,
     base_value + total AS base_value

@@ -28,7 +28,9 @@ def profile_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_run(spark: SparkSession, folder: str) -> DataFrame:
     """Train the four logistic models; returns each one's size and cross-validated quality."""
-    written = run_training(Inputs(spark, folder), new_folder(spark, "train"), presets.LOGISTIC_MODELS)
+    written = run_training(
+        Inputs(spark, folder), new_folder(spark, "train"), presets.LOGISTIC_MODELS
+    )
     summary = written["cv_summary_metrics"].join(written["feature_accounting"], MODEL)
     return summary.select(MODEL, "n", "deaths", "transformed_feature_count", *_SUMMARY)
 
@@ -41,7 +43,9 @@ def train_run_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_run_reduced(spark: SparkSession, folder: str) -> DataFrame:
     """Train the five models without codes, two of them tuned; returns their inputs and quality."""
-    written = run_training(Inputs(spark, folder), new_folder(spark, "train"), presets.REDUCED_MODELS)
+    written = run_training(
+        Inputs(spark, folder), new_folder(spark, "train"), presets.REDUCED_MODELS
+    )
     accounting = written["feature_accounting"]
     summary = written["cv_summary_metrics"].join(accounting, MODEL)
     return summary.select(MODEL, "n", *accounting.drop(MODEL).columns, *_SUMMARY)

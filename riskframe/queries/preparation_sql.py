@@ -49,8 +49,8 @@ _FILLED_CODES = ", ".join(
 
 IMPUTE_MEDIAN = f"""{_WITH_TERMS}
 SELECT encounter_id, raw_feature, coalesce(c.value, fill) AS value,
-    if(variable IN (SELECT variable FROM terms WHERE kind = 'indicator'), (c.value IS NULL)::INT, NULL)
-        AS missing_indicator
+    if(variable IN (SELECT variable FROM terms WHERE kind = 'indicator'),
+        (c.value IS NULL)::INT, NULL) AS missing_indicator
 FROM {cells("new_stays")} c JOIN terms USING (variable) WHERE kind = 'numeric'"""
 
 IMPUTE_CATEGORIES = f"""{_WITH_TERMS}

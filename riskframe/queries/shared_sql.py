@@ -24,7 +24,8 @@ def snapped(value: str) -> str:
 def cells(table: str) -> str:
     """Every value of a table of stays as ``encounter_id``, ``variable``, ``value`` and ``text``."""
     return f"""(
-    SELECT stay AS encounter_id, variable, if(isnan(value), NULL, value) AS value, NULL::VARCHAR AS text
+    SELECT stay AS encounter_id, variable, if(isnan(value), NULL, value) AS value,
+        NULL::VARCHAR AS text
     FROM (SELECT encounter_id AS stay, COLUMNS(* EXCLUDE ({TEXT_FEATURES}))::DOUBLE FROM {table})
     UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (stay))))
     UNION ALL
@@ -38,7 +39,8 @@ def metrics(scores: str, groups: str) -> str:
     return f"""(
     SELECT {groups}, count(*) AS n, sum(y)::BIGINT AS deaths, avg(p) AS mean_predicted_risk,
         avg(y) AS observed_mortality,
-        (sum(y * mean_rank) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS roc_auc,
+        (sum(y * mean_rank) - sum(y) * (sum(y) + 1) / 2)
+            / nullif(sum(y) * sum(1 - y), 0) AS roc_auc,
         avg(precision) FILTER (y = 1) AS pr_auc, avg((p - y) * (p - y)) AS brier_score
     FROM (
         SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mean_rank,
@@ -62,7 +64,8 @@ def probabilities(stays: str) -> str:
     """Each saved model's ``probability`` for each stay."""
     return f"""(
     WITH RECURSIVE inputs AS MATERIALIZED (
-        SELECT model, encounter_id, term_no, coefficient, x FROM {term_values(stays, "saved_terms")}),
+        SELECT model, encounter_id, term_no, coefficient, x
+        FROM {term_values(stays, "saved_terms")}),
     walk AS (
         SELECT model, encounter_id, tree_no, node_no FROM saved_nodes, {stays} WHERE node_no = 0
         UNION ALL
@@ -103,5 +106,6 @@ clinical AS (
         hospital_death AS y, apache_4a_hospital_death_prob AS p
     FROM training WHERE p BETWEEN 0 AND 1 AND NOT isnan(p)),
 all_scores AS (SELECT model, encounter_id, hospital_id, y, p FROM scores UNION ALL FROM clinical),
-saved_terms AS (SELECT model, family, intercept, unnest(terms, recursive := true) FROM saved_models),
+saved_terms AS (
+    SELECT model, family, intercept, unnest(terms, recursive := true) FROM saved_models),
 saved_nodes AS (SELECT model, unnest(nodes, recursive := true) FROM saved_models)"""

@@ -34,7 +34,7 @@ def stream_cohort_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Score arriving stays with the saved boosted model; returns one prediction for each."""
-    [model], output = Inputs(spark, folder).models([STREAMING_MODEL]), new_folder(spark, "scoring")
+    model, output = Inputs(spark, folder).model(STREAMING_MODEL), new_folder(spark, "scoring")
     stays = _stream(spark, folder, NEW_STAYS)
     scoring.start_scoring(stays, model, output, keep=[ICU.site]).awaitTermination()
     return scoring.stored_predictions(spark, output)

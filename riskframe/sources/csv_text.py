@@ -28,33 +28,44 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _WHOLE = r"\A *+([+-]?[0-9]++)(?:[.]0*+)? *+\z"
+_IS_HEADER = "line_no <=> 1"
 _IS_GAP = f"IN ({', '.join(map(text_literal, MISSING_TOKENS))})"
 
 
-def unless_gap(field: str) -> str:
-    """SQL for a field's text, null if it spells a gap."""
-    return f"IF({field} {_IS_GAP}, NULL, {field})"
+def unless_gap(field: str, value: str) -> str:
+    """SQL for ``value``, or for null if the field's text spells a gap."""
+    return f"IF({field} NOT {_IS_GAP}, {value}, NULL)"
 
 
-def converted(field: str, data_type: DataType) -> str:
+def converted(field: str, data_type: DataType, strict: bool = True) -> str:
     """SQL for a field's text as ``data_type``, null if it is no such value.
 
-    Numbers are finite decimals; words such as ``Infinity`` and suffixes such as ``1d`` are not.
+    If ``strict``, only finite decimals are numbers, and ``Infinity`` or ``1d`` are not.
     """
     if isinstance(data_type, IntegralType):
         field = f"regexp_extract({field}, r'{_WHOLE}', 1)"
-    elif isinstance(data_type, FractionalType):
+    elif strict and isinstance(data_type, FractionalType):
         finite = f"abs(try_cast({field} AS DOUBLE)) < double('inf')"
         field = f"IF({field} RLIKE r'{_DECIMAL}' AND {finite}, {field}, NULL)"
     return f"try_cast({field} AS {data_type.simpleString()})"
 
 
+def text_lines(text: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of Spark's ``text`` source as lines. Only headers, known by their text, get a number."""
+    is_header = F.translate("value", '"\ufeff', "") == ",".join(columns)
+    return text.select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.when(is_header, 1).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def _fields(line: Column) -> Column:
     """A line's unquoted fields; null if a quote is open or misplaced."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     plain = F.when(~line.contains('"'), F.split(line, ","))
@@ -68,7 +79,7 @@ def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, null for headers and badly quoted lines."""
-    return _with_once(lines, "fields", F.when(F.col("line_no") != 1, _fields(F.col("line"))))
+    return _with_once(lines, "fields", F.when(~F.expr(_IS_HEADER), _fields(F.col("line"))))
 
 
 def infer_types(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -123,12 +134,14 @@ def _with_stay(lines: DataFrame, schema: StructType) -> DataFrame:
     arrays, failures, values = [], [], {}
     for number, (data_type, own) in enumerate(places.items()):
         listed, array = array_of(map(str, own), "INT"), f"by_type.col{number + 1}"
-        text = f"transform({listed}, i -> {unless_gap('get(fields, i)')})"
-        arrays.append(f"transform({text}, field -> {converted('field', data_type)})")
+        value = unless_gap("get(fields, i)", converted("get(fields, i)", data_type))
+        arrays.append(f"transform({listed}, i -> {value})")
         failed = f"{array}[k] IS NULL AND get(fields, i) NOT {_IS_GAP}"
         failures.append(f"filter({listed}, (i, k) -> {failed})")
         values |= {place: f"{array}[{k}]" for k, place in enumerate(own)}
-    stay = ", ".join(f"{values[place]} AS {quoted(name)}" for place, name in enumerate(schema.names))
+    stay = ", ".join(
+        f"{values[place]} AS {quoted(name)}" for place, name in enumerate(schema.names)
+    )
     failed_places = F.expr(f"sort_array(concat({', '.join(failures)}))")
     return _with_once(lines, "by_type", F.expr(f"struct({', '.join(arrays)})")).withColumns(
         {
@@ -146,7 +159,7 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     """
     typed = _with_stay(_with_fields(lines), schema)
     unreadable = F.array_join("unreadable", ", ")
-    skipped = F.expr("line_no = 1 OR line IS NULL OR line = ''")
+    skipped = F.expr(f"{_IS_HEADER} OR line IS NULL OR line = ''")
     reason = (
         F.when(skipped, None)
         .when(F.col("fields").isNull(), "unclosed or misplaced quote")
@@ -155,5 +168,5 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
         .when(F.col("stay")[key].isNull(), f"missing {key}")
     )
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    judged = _with_once(typed, "reason", reason)
-    return judged.select(*lines.columns, status.alias("status"), "reason", "stay")
+    decided = _with_once(typed, "reason", reason)
+    return decided.select(*lines.columns, status.alias("status"), "reason", "stay")

@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, IntegralType, LongType, StringType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from riskframe.models.model import Model
 from riskframe.operators.cohort import DEFAULT_RULES, CohortRules, labelled, select_cohort
-from riskframe.roles import ICU, MODEL, Roles, require_columns
+from riskframe.roles import ICU, MODEL, TEXT, Roles, require_columns
 from riskframe.sources import storage
 from riskframe.sources.model_store import load_models
+from riskframe.sources.schemas import STAY_TYPES
 from riskframe.sources.score_files import read_scores
 from riskframe.sources.tables import is_csv, read_table
 
@@ -32,7 +33,7 @@ class Inputs:
     """The tables of a study. A job reads only those it needs.
 
     A table is found in ``locations`` or else as ``NAME.parquet`` or ``NAME.csv`` in ``folder``.
-    ``stay_schema`` gives the column types of stays that come as CSV; they are inferred otherwise.
+    ``stay_schema`` and ``multiline`` apply to stays that come as CSV; see :func:`read_csv`.
     """
 
     spark: SparkSession
@@ -40,7 +41,8 @@ class Inputs:
     locations: Mapping[str, str] = field(default_factory=dict)
     roles: Roles = ICU
     rules: CohortRules = DEFAULT_RULES
-    stay_schema: StructType | None = None
+    stay_schema: StructType = field(default_factory=lambda: STAY_TYPES)
+    multiline: bool = True
 
     def find(self, table: str) -> str | None:
         """Where ``table`` is, if anywhere."""
@@ -55,8 +57,8 @@ class Inputs:
             raise FileNotFoundError(f"Table {table} has no location and is not in {self.folder}")
         return found
 
-    def _keyed(self, table: str, schema: StructType | None) -> DataFrame:
-        frame = read_table(self.spark, self.location(table), schema)
+    def _keyed(self, table: str, schema: StructType) -> DataFrame:
+        frame = read_table(self.spark, self.location(table), schema, self.multiline)
         require_columns(frame, [self.roles.key], table)
         return frame
 
@@ -76,20 +78,18 @@ class Inputs:
 
     @cached_property
     def new_stays(self) -> DataFrame:
-        """The stays to score. As CSV they follow the training table, so that text stays text."""
-        schema = self.stay_schema
-        if schema is None and is_csv(self.spark, self.location(NEW_STAYS)) and self.find(STAYS):
-            schema = StructType()
-            identifiers = (self.roles.key, self.roles.patient, *self.roles.codes)
-            for column in self.stays.schema:
-                measured = isinstance(column.dataType, IntegralType) and column.name not in identifiers
-                schema.add(column.name, DoubleType() if measured else column.dataType)
+        """The stays to score. In CSV, columns of unknown type follow the training table."""
+        schema = StructType(list(self.stay_schema))
+        if is_csv(self.spark, self.location(NEW_STAYS)) and self.find(STAYS):
+            for name, kind in self.roles.features(self.stays).kinds.items():
+                if name not in schema.names:
+                    schema.add(name, StringType() if kind == TEXT else DoubleType())
         return self._keyed(NEW_STAYS, schema)
 
     @cached_property
     def template(self) -> DataFrame:
         """The keys that a prediction file must hold."""
-        return self._keyed(TEMPLATE, None)
+        return self._keyed(TEMPLATE, self.stay_schema).select(self.roles.key)
 
     @property
     def lines(self) -> DataFrame:
@@ -110,3 +110,11 @@ class Inputs:
     def models(self, names: Sequence[str] = ()) -> list[Model]:
         """The named saved models, or all."""
         return load_models(self.spark, self.location(MODELS), names)
+
+    def model(self, name: str | None = None) -> Model:
+        """One saved model; its name may be left out if there is no other."""
+        models = self.models([name] if name else ())
+        if len(models) != 1:
+            names = ", ".join(model.name for model in models)
+            raise ValueError(f"Name one of the saved models: {names}")
+        return models[0]

@@ -1,7 +1,7 @@
 """Fitted models as a Parquet table that any engine can query; no pickled code is involved.
 
-A model is one row of ``MODEL_SCHEMA``. That row of a large ensemble has no ``nodes``; they follow in
-further rows of the same name, which have no ``terms``.
+A model is one row of ``MODEL_SCHEMA``. That row of a large ensemble has no ``nodes``; they follow
+in further rows of the same name, which have no ``terms``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -125,7 +124,9 @@ def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
     terms = tuple(Term(*(term[field] for field in Term._fields)) for term in stored)
     model = Model(name, family, terms, intercept)
     if family == LINEAR:
-        return replace(model, coefficients=np.array([term["coefficient"] for term in stored], float))
+        return replace(
+            model, coefficients=np.array([term["coefficient"] for term in stored], float)
+        )
     term_numbers = np.array([term["term_no"] for term in stored])
     if len(head["nodes"][0]):
         return replace(model, trees=_trees(head["nodes"][0].values, term_numbers))
@@ -136,7 +137,9 @@ def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
         some = nodes.where(F.col("tree_no").between(first, last)).toArrow()
         return _trees(some.to_struct_array().combine_chunks(), term_numbers)
 
-    return model.with_stored_trees(dict(nodes.groupBy("tree_no").count().collect()), load, max_nodes)
+    return model.with_stored_trees(
+        dict(nodes.groupBy("tree_no").count().collect()), load, max_nodes
+    )
 
 
 def load_models(
@@ -152,5 +155,6 @@ def load_models(
     if absent:
         raise ValueError(f"No model at {location} is named: {', '.join(absent)}")
     return [
-        _from_row(heads.slice(places[name], 1), table, max_nodes) for name in names or sorted(places)
+        _from_row(heads.slice(places[name], 1), table, max_nodes)
+        for name in names or sorted(places)
     ]

@@ -19,7 +19,8 @@ _FOLDER_PREFIX = f"{MODEL}="
 
 def score_schema(roles: Roles = ICU) -> StructType:
     return StructType.fromDDL(
-        f"{MODEL} string, {quoted(roles.key)} bigint, {FOLD} int, {OBSERVED} int, {PREDICTED} double"
+        f"{MODEL} string, {quoted(roles.key)} bigint, {FOLD} int,"
+        f" {OBSERVED} int, {PREDICTED} double"
     )
 
 

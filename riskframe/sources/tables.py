@@ -49,18 +49,20 @@ def read_csv(
 
     def typed(name: str) -> str:
         error = f"raise_error({text_literal(f'Bad value in column {name} - ')} || {text[name]})"
-        value = f"coalesce({converted(text[name], types[name])}, {error})"
-        return f"IF({unless_gap(text[name])} IS NULL, NULL, {value}) AS {quoted(name)}"
+        value = f"coalesce({converted(text[name], types[name], strict=False)}, {error})"
+        return f"{unless_gap(text[name], value)} AS {quoted(name)}"
 
     return raw.selectExpr(*map(typed, raw.columns))
 
 
-def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Read ``table:NAME`` from the catalog, or CSV or Parquet files; ``schema`` types the CSV."""
+def read_table(
+    spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = True
+) -> DataFrame:
+    """Read ``table:NAME`` from the catalog, Parquet files, or CSV files as by :func:`read_csv`."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if is_csv(spark, location):
-        return read_csv(spark, location, schema)
+        return read_csv(spark, location, schema, multiline)
     return spark.read.parquet(location)
 
 

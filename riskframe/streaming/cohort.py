@@ -28,7 +28,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, output: str, roles: Roles = IC
     if batch_id > 0:
         reader = batch.sparkSession.read.schema(batch.select(roles.patient, roles.key).schema)
         stored = reader.parquet(table).where(F.col(BATCH) < batch_id)
-    kept = stored.groupBy(F.col(roles.patient).alias("_patient")).agg(F.min(roles.key).alias(REPLACES))
+    kept = stored.groupBy(F.col(roles.patient).alias("_patient")).agg(
+        F.min(roles.key).alias(REPLACES)
+    )
     changes = arrivals.join(kept, F.col(roles.patient).eqNullSafe(F.col("_patient")), "left")
     is_earlier = F.col(REPLACES).isNull() | (F.col(roles.key) < F.col(REPLACES))
     write_batch(changes.where(is_earlier).drop("_patient"), table, batch_id)
@@ -37,7 +39,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, output: str, roles: Roles = IC
 def start_cohort_upsert(
     stays: DataFrame, output: str, every: str | None = None, roles: Roles = ICU
 ) -> StreamingQuery:
-    """Upsert every batch of ``stays``, with all columns, into the cohort stored under ``output``."""
+    """Upsert every batch of ``stays``, with all columns, into the cohort under ``output``."""
     writer = stays.writeStream.foreachBatch(
         lambda batch, batch_id: upsert_batch(batch, batch_id, output, roles)
     )

@@ -9,26 +9,31 @@ from pyspark.sql.types import StructType
 
 from riskframe.roles import ICU, Roles
 from riskframe.session import cached
-from riskframe.sources.csv_text import ACCEPTED, REJECTED, SKIPPED, parse_lines
+from riskframe.sources.csv_text import ACCEPTED, REJECTED, SKIPPED, parse_lines, text_lines
 from riskframe.streaming.runner import BATCH, start, write_batch
 
 
+def arriving_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The lines of CSV files as they arrive in ``folder``."""
+    return text_lines(spark.readStream.text(folder), schema.names)
+
+
 def start_ingest(
     lines: DataFrame, schema: StructType, output: str, every: str | None = None, roles: Roles = ICU
 ) -> StreamingQuery:
     """Append good lines to ``stays``, bad ones with their reason to ``quarantine``, and count both.
 
-    Each line is judged alone, so those of one file may come in any order and in different batches.
+    Each line is read on its own, so a file's lines may come in any order and in any batch.
     """
     status = F.col("status")
+    counts = [F.count("*").alias("n_lines")]
+    for outcome in (ACCEPTED, REJECTED, SKIPPED):
+        counts.append(F.count_if(status == outcome).alias(f"n_{outcome}"))
+    died = (status == ACCEPTED) & (F.col("stay")[roles.label] == 1)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(batch, schema, roles.key)) as parsed:
-            tallies = parsed.groupBy("file_name").agg(
-                F.count("*").alias("n_lines"),
-                *(F.count_if(status == each).alias(f"n_{each}") for each in (ACCEPTED, REJECTED, SKIPPED)),
-                F.count_if((status == ACCEPTED) & (F.col("stay")[roles.label] == 1)).alias("deaths"),
-            )
+            tallies = parsed.groupBy("file_name").agg(*counts, F.count_if(died).alias("deaths"))
             tables = {
                 "stays": parsed.where(status == ACCEPTED).select("stay.*"),
                 "quarantine": parsed.where(status == REJECTED).select(*batch.columns, "reason"),

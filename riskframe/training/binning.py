@@ -23,7 +23,9 @@ from riskframe.roles import CODE, NUMERIC, TEXT, Features
 from riskframe.session import cached, pin
 from riskframe.training.dataset import Design, Rows, TrainingSet
 
-BLOCK_SCHEMA = "fit int, task int, first_position bigint, positions binary, labels binary, bins binary"
+BLOCK_SCHEMA = (
+    "fit int, task int, first_position bigint, positions binary, labels binary, bins binary"
+)
 
 
 class Binning:

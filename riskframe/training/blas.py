@@ -28,7 +28,8 @@ def single_threaded_blas() -> Iterator[None]:
     if name is None:
         yield
         return
-    threads, set_threads = getattr(library, name.format("get"))(), getattr(library, name.format("set"))
+    get_threads, set_threads = (getattr(library, name.format(verb)) for verb in ("get", "set"))
+    threads = get_threads()
     set_threads(1)
     try:
         yield

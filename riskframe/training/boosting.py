@@ -31,8 +31,6 @@ PATIENCE = 10
 MIN_IMPROVEMENT = 1e-7
 MIN_CURVATURE = 1e-3
 
-CURVE_SCHEMA = "round_no int, n_fit bigint, n_holdout bigint, fit_loss double, holdout_loss double"
-
 _NO_ROWS = Split(1, ())
 _GRADIENT, _CURVATURE, _ROWS = range(3)
 
@@ -102,7 +100,7 @@ class _Probe:
     def _histograms(
         self, bins: np.ndarray, fitted: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
     ) -> np.ndarray:
-        """Sums by statistic, group and bin, for all rows and then each open node but the largest."""
+        """Sums by statistic, group and bin: for all rows, then each open node but the largest."""
         groups = [np.flatnonzero(fitted)]
         for tree in self.growing:
             nodes = tree.route(bins, self.binning)
@@ -141,6 +139,9 @@ class _Cuts:
         self._special = self._start + binning.special[self.term]
         self._sign = np.where(ordered, binning.special_bin[self.term] <= self.bin, -1)
 
+    def __getitem__(self, place: int) -> tuple[int, int]:
+        return int(self.term[place]), int(self.bin[place])
+
     def left_sums(self, histogram: np.ndarray) -> np.ndarray:
         below = np.cumulative_sum(histogram, axis=1, include_initial=True)
         in_range = below.take(self._stop, axis=1) - below.take(self._start, axis=1)
@@ -221,8 +222,7 @@ class _Booster:
             gain = np.where(allowed & (smaller[_CURVATURE] >= MIN_CURVATURE), gain - gain[-1], 0)
             # The first of the equally good splits, so that rounding never decides between them.
             best = np.argmax(gain >= gain.max() * (1 - 1e-9)) if gain.max() > 1e-9 else -1
-            split = (LEAF, 0) if best < 0 else (int(self._cuts.term[best]), int(self._cuts.bin[best]))
-            level.append(split)
+            level.append((LEAF, 0) if best < 0 else self._cuts[best])
             children += [left[:, best], right[:, best]]
         sums = np.column_stack(children)
         tree.levels.append(level)

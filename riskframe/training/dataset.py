@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -81,11 +82,17 @@ class Design:
     varies: tuple[bool, ...]
     edges: tuple[Sequence[float] | None, ...]
 
+    @property
+    def varying_terms(self) -> list[Term]:
+        return list(compress(self.terms, self.varies))
+
     def without(self, excluded: Iterable[str]) -> Design:
         excluded = set(excluded)
-        kept = [i for i, term in enumerate(self.terms) if term.raw_feature not in excluded]
-        per_term = ("terms", "varies", "edges")
-        return replace(self, **{name: tuple(getattr(self, name)[i] for i in kept) for name in per_term})
+        kept = [term.raw_feature not in excluded for term in self.terms]
+        if not any(kept):
+            raise ValueError("No feature is left to train on")
+        per_term = (tuple(compress(each, kept)) for each in (self.terms, self.varies, self.edges))
+        return Design(self.split, self.label_counts, *per_term)
 
 
 class Fit(NamedTuple):
@@ -135,7 +142,9 @@ class TrainingSet:
             for array, names in sources.items()
             for i, name in enumerate(names)
         )
-        return self.rows.selectExpr("key AS _key", "label AS _label", "position AS _position", *columns)
+        return self.rows.selectExpr(
+            "key AS _key", "label AS _label", "position AS _position", *columns
+        )
 
     def designs(self, splits: Sequence[Split], with_bins: bool) -> dict[Split, Design]:
         """Fit the preprocessing of each split on its own rows alone, all in the same scans."""

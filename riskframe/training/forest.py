@@ -64,7 +64,7 @@ class _Crown:
         return _Crown(self.splitter, nodes[order], is_open[order])
 
     def members(self, block: Block, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, Members]]:
-        """The block's rows in the ``wanted`` nodes, with those nodes' places, a few trees at once."""
+        """The block's rows in the ``wanted`` nodes, and those nodes' places, in batches."""
         nodes, binning = self.nodes, self.splitter.binning
         unused = np.zeros(len(nodes))
         trees = Trees.from_heaps(*(nodes[name] for name in NODE.names[:4]), unused, unused)
@@ -73,7 +73,9 @@ class _Crown:
             draws = self.splitter.draws(tree, block.positions)
             rows = np.flatnonzero(draws)
             root = np.full(len(rows), np.searchsorted(nodes["tree"], tree))
-            reached = trees.leaves(root, lambda terms, i: binning.term_bins(block.bins, terms, rows[i]))
+            reached = trees.leaves(
+                root, lambda terms, i: binning.term_bins(block.bins, terms, rows[i])
+            )
             kept = wanted[reached]
             return rows[kept], reached[kept], draws[rows[kept]]
 
@@ -117,9 +119,13 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
             for places, members in crown.members(block, crown.larger_than(task_rows)):
                 cells = splitter.count(block, members, splitter.candidates(crown.nodes[places]))
                 per_node = [own.tobytes() for _, own in _runs(cells["owner"], cells)]
-                yield pa.record_batch({"fit": [fit] * len(places), "place": places, "cells": per_node})
+                yield pa.record_batch(
+                    {"fit": [fit] * len(places), "place": places, "cells": per_node}
+                )
 
-    def decide(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decide(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         fit, place = (part.as_py() for part in key)
         splitter, node = crowns[fit].splitter, crowns[fit].nodes[[place]]
         candidates = splitter.candidates(node)
@@ -134,7 +140,9 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
     counts = blocks.mapInArrow(count, "fit bigint, place bigint, cells binary")
     families = counts.groupBy("fit", "place").applyInArrow(decide, _NODES_SCHEMA).toArrow()
     return [
-        crown.extended(crown.larger_than(task_rows), _nodes_in(families.filter(pc.field("fit") == fit)))
+        crown.extended(
+            crown.larger_than(task_rows), _nodes_in(families.filter(pc.field("fit") == fit))
+        )
         for fit, crown in enumerate(crowns)
     ]
 

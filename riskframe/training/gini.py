@@ -22,6 +22,7 @@ TALLIES = ("rows", "survivors", "deaths")
 NODE = np.dtype([(name, np.int64) for name in ("tree", "node", "term", "bin", *TALLIES)])
 CELL = np.dtype([(name, np.int64) for name in ("owner", "slot", "bin", *TALLIES)])
 
+_BOOTSTRAP, _TERMS = range(2)
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(15)])
 # One weighted count carries both tallies: a row adds this much, plus its number of draws.
 _ROW_UNIT = 1 << 32
@@ -56,14 +57,15 @@ class Splitter:
 
     def draws(self, tree: int, positions: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's bootstrap sample."""
-        return np.searchsorted(_POISSON_CDF, _uniform(self.learner.random_state, 0, tree, positions))
+        chance = _uniform(self.learner.random_state, _BOOTSTRAP, tree, positions)
+        return np.searchsorted(_POISSON_CDF, chance)
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
         """A column of distinct random terms per node, by Floyd's sampling."""
         terms = len(self.binning.column)
         count = self.learner.terms_per_split(terms)
         tops = np.arange(terms - count, terms)[:, None]
-        chance = _uniform(self.learner.random_state, 1, nodes["tree"], nodes["node"], tops)
+        chance = _uniform(self.learner.random_state, _TERMS, nodes["tree"], nodes["node"], tops)
         chosen = (chance * (tops + 1)).astype(np.intp)
         for slot in range(1, count):
             chosen[slot, (chosen[:slot] == chosen[slot]).any(axis=0)] = tops[slot, 0]
@@ -148,7 +150,8 @@ class Splitter:
             moving = np.flatnonzero(is_parent.take(members.owner))
             row, owner, draws = (column.take(moving) for column in members)
             term_bins = self.binning.term_bins(block.bins, nodes["term"].take(owner), row)
-            child = (2 * np.cumsum(is_parent) - 2).take(owner) + (term_bins > nodes["bin"].take(owner))
+            left_child = (2 * np.cumsum(is_parent) - 2).take(owner)
+            child = left_child + (term_bins > nodes["bin"].take(owner))
             kept = np.flatnonzero(still_open.take(child))
             owner = (np.cumsum(still_open) - 1).take(child.take(kept))
             nodes, members = children[still_open], Members(row.take(kept), owner, draws.take(kept))

@@ -8,7 +8,6 @@ Only model-sized sums leave the executors.
 
 from __future__ import annotations
 
-import itertools
 import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -51,12 +50,15 @@ class _Probe:
             against = (self.points[:, 1:] @ design + self.points[:, :1]) * sign
             tail = np.exp(-np.minimum(np.abs(against), 40))
             loss = weights * (np.maximum(against, 0) + np.log(1 + tail))
-            weights /= 1 + tail
-            slope = weights * np.where(against > 0, 1, tail) * sign
-            curvature = weights * tail / (1 + tail)
+            likelier = weights / (1 + tail)
+            slope = likelier * np.where(against > 0, 1, tail) * sign
+            curvature = likelier * tail / (1 + tail)
             totals = [part.sum(axis=1, dtype=float) for part in (loss, curvature, slope)]
             yield "sums", np.column_stack([*totals, slope @ design.T])
             if self.curvature_mix is not None:
+                # A row far on the wrong side pulls hard but has almost no curvature, which would
+                # make steps overshoot, so it counts as stiffer than it is.
+                curvature = np.where(against > 0, weights / (4 + np.abs(against)), curvature)
                 root = np.sqrt(self.curvature_mix.astype(dtype) @ curvature).astype(np.float32)
                 scaled = np.vstack([root, np.multiply(design, root, dtype=np.float32)])
                 yield "hessian", scaled @ scaled.T
@@ -73,7 +75,7 @@ class _Problem:
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         self.design = design = fits[0].design
         self.rows = sum(design.label_counts)
-        self.encoder = Encoder(list(itertools.compress(design.terms, design.varies)), training.features)
+        self.encoder = Encoder(design.varying_terms, training.features)
         self.dtype = np.float32 if len(fits) >= SEARCH_SIZE else np.float64
         learners = [fit.learner for fit in fits]
         self.weights = np.array([each.label_weights(design.label_counts) for each in learners])

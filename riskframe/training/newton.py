@@ -8,17 +8,14 @@ in the Hessian's eigenbasis, where every fit's linear system is diagonal.
 
 from __future__ import annotations
 
-import math
-from collections import deque
-
 import numpy as np
 
 TOLERANCE = 1e-5
 ADMM_ITERATIONS = 12
 RELAXATION = 1.6
 DAMPING = 1e-6
-ACCEPTANCE_MEMORY = 5
 SCALE_RANGE = 30
+EASY_STEPS = 8
 
 
 class ProximalNewton:
@@ -40,20 +37,20 @@ class ProximalNewton:
         count = len(intercepts)
         self.active = np.arange(count)
         self.trial = np.column_stack([intercepts, np.zeros((count, width))])
-        self.best, self.best_loss = self.trial.copy(), np.zeros(count)
+        self.best, self.best_loss = self.trial.copy(), np.full(count, np.inf)
         self._l1, self._l2, self._max_steps = l1[:, None], l2[:, None], max_steps
         self._steps = 0
         self._gradient = np.zeros_like(self.trial)
         self._dual = np.zeros((count, width))
         self._scale = np.ones(count)
-        self._objectives = deque([np.full(count, np.inf)], ACCEPTANCE_MEMORY)
 
     def curvature_mix(self) -> np.ndarray | None:
         """How to weigh the active fits' curvature in a new Hessian, if one is due.
 
-        Curvature settles as the fits do, so the Hessian is renewed at growing intervals.
+        Most fits finish within ``EASY_STEPS``. The others have nearly separable labels, where the
+        curvature keeps shifting, so they get a new Hessian more often.
         """
-        due = math.isqrt(self._steps + 1) ** 2 == self._steps + 1
+        due = self._steps % (4 if self._steps < EASY_STEPS else 2) == 0
         return 1 / self._scale[self.active] if due else None
 
     def step(
@@ -66,7 +63,7 @@ class ProximalNewton:
         """Take the measurements at the trial points, and choose the next ones."""
         if hessian is not None:
             self._factor(hessian.reshape(self.trial.shape[1], -1).astype(float))
-        self._judge_trials(loss, curvature, gradient)
+        self._weigh_trials(loss, curvature, gradient)
         promise = self._propose() * np.maximum(self._scale[self.active] / curvature, 1)
         self._steps += 1
         within_budget = self._steps <= self._max_steps[self.active]
@@ -86,27 +83,26 @@ class ProximalNewton:
         l1, l2 = self._l1[self.active], self._l2[self.active]
         return (l1 * np.abs(coefficients) + l2 / 2 * coefficients**2).sum(axis=1)
 
-    def _judge_trials(self, loss: np.ndarray, curvature: np.ndarray, gradient: np.ndarray) -> None:
-        """Accept the trials that beat a recent objective; the others retry with shorter steps."""
+    def _weigh_trials(self, loss: np.ndarray, curvature: np.ndarray, gradient: np.ndarray) -> None:
+        """Accept the trials that lower the objective; the others retry with shorter steps."""
         fits = self.active
-        objective = loss + self._penalty(self.trial[fits, 1:])
-        accepted = objective <= np.max(self._objectives, axis=0)[fits]
+        trial, best = self.trial[fits], self.best[fits]
+        to_beat = self.best_loss[fits] + self._penalty(best[:, 1:])
+        accepted = loss + self._penalty(trial[:, 1:]) <= to_beat
         if self._steps:
-            move = self.trial[fits] - self.best[fits]
-            length = self._squared_length(move[:, 1:]) + (move[:, 0] + move[:, 1:] @ self._centre) ** 2
-            met = ((gradient - self._gradient[fits]) * move).sum(axis=1) / np.maximum(length, 1e-300)
+            move = trial - best
+            shift = move[:, 0] + move[:, 1:] @ self._centre
+            length = np.maximum(self._squared_length(move[:, 1:]) + shift**2, 1e-300)
+            met = ((gradient - self._gradient[fits]) * move).sum(axis=1) / length
             lowest = np.where(accepted, curvature / SCALE_RANGE, 3 * self._scale[fits])
             highest = np.where(accepted, curvature * SCALE_RANGE, 10 * self._scale[fits])
             self._scale[fits] = met.clip(lowest, highest)
-            latest = self._objectives[-1].copy()
         else:
             self._scale[fits] = curvature
             self._dual = (-gradient[:, 1:]).clip(-self._l1, self._l1)
-            latest = self._objectives.pop()
         improved = fits[accepted]
-        self.best[improved], self._gradient[improved] = self.trial[improved], gradient[accepted]
-        self.best_loss[improved], latest[improved] = loss[accepted], objective[accepted]
-        self._objectives.append(latest)
+        self.best[improved], self.best_loss[improved] = trial[accepted], loss[accepted]
+        self._gradient[improved] = gradient[accepted]
 
     def _propose(self) -> np.ndarray:
         """Set the next trial points, and return how much each fit may still gain."""
@@ -124,7 +120,8 @@ class ProximalNewton:
         relaxation = np.where(l1 > 0, RELAXATION, 1)
         sparse = start
         for _ in range(ADMM_ITERATIONS if l1.any() else 1):
-            smooth = start + ((descent + rho * (sparse - start) - dual) @ basis / stiffness) @ basis.T
+            force = descent + rho * (sparse - start) - dual
+            smooth = start + (force @ basis / stiffness) @ basis.T
             shifted = sparse + relaxation * (smooth - sparse) + dual / rho
             shrinkage = shifted.clip(-l1 / rho, l1 / rho)
             sparse, dual = shifted - shrinkage, rho * shrinkage
@@ -132,7 +129,8 @@ class ProximalNewton:
         move = sparse - start
         self._dual[fits] = dual
         self.trial[fits, 1:] = sparse
-        self.trial[fits, 0] = self.best[fits, 0] - (intercept_slope / scale)[:, 0] - move @ self._centre
+        intercept_move = -(intercept_slope / scale)[:, 0] - move @ self._centre
+        self.trial[fits, 0] = self.best[fits, 0] + intercept_move
 
         change = (slope * move).sum(axis=1) + scale[:, 0] / 2 * self._squared_length(move)
         found = np.abs(change + self._penalty(sparse) - self._penalty(start))

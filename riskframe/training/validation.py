@@ -156,7 +156,9 @@ def _held_out_aucs(
     return dict(probability_metrics(scores, ["place"]).select("place", "roc_auc").collect())
 
 
-def _out_of_fold(training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]) -> DataFrame:
+def _out_of_fold(
+    training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
+) -> DataFrame:
     """The score table of ``models``, which are listed by specification and then by fold."""
     place = F.col("place").cast("int")
     return _held_out_scores(training, models, [*tests] * (len(models) // len(tests))).select(
@@ -188,7 +190,9 @@ def _search(
     searches = defaultdict(list)
     for (name, number, learner), places in variants.items():
         defined = [aucs[place] for place in places if aucs.get(place) is not None]
-        searches[name, number].append(Trial(learner, statistics.fmean(defined) if defined else None))
+        searches[name, number].append(
+            Trial(learner, statistics.fmean(defined) if defined else None)
+        )
     return {
         search: sorted(trials, key=lambda trial: 1 if trial.roc_auc is None else -trial.roc_auc)
         for search, trials in searches.items()

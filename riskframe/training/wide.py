@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
@@ -18,8 +16,9 @@ def solve_wide_logistic(training: TrainingSet, fit: Fit) -> tuple[Model, float]:
     """The model and its loss, for the usual objective on sparse vectors; this takes more scans."""
     name, learner, design = fit
     weights = doubles(learner.label_weights(design.label_counts))
-    rows = training.unpacked().where(design.split.sql).select(
-        feature_vector(list(itertools.compress(design.terms, design.varies))).alias("features"),
+    stays = training.unpacked().where(design.split.sql)
+    rows = stays.select(
+        feature_vector(design.varying_terms).alias("features"),
         F.col("_label").alias("label"),
         F.get(weights, F.col("_label")).alias("weight"),
     )
@@ -33,7 +32,6 @@ def solve_wide_logistic(training: TrainingSet, fit: Fit) -> tuple[Model, float]:
     ).fit(rows)
     coefficients = np.zeros(len(design.terms))
     coefficients[np.array(design.varies, bool)] = fitted.coefficients.toArray()
-    sizes = np.abs(coefficients)
-    penalty = learner.l1_ratio * sizes.sum() + (1 - learner.l1_ratio) / 2 * sizes @ sizes
-    loss = fitted.summary.objectiveHistory[-1] - fitted.getRegParam() * penalty
+    penalty = fitted.getRegParam() * learner.penalty(coefficients)
+    loss = fitted.summary.objectiveHistory[-1] - penalty
     return Model(name, LINEAR, design.terms, fitted.intercept, coefficients), loss

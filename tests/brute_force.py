@@ -73,7 +73,9 @@ def _worth(trees, node: int, values: np.ndarray, coalition: set[int]) -> float:
     if term in coalition:
         child = left if values[term] <= trees.threshold[node] else right
         return _worth(trees, child, values, coalition)
-    weighted = (trees.cover[side] * _worth(trees, side, values, coalition) for side in (left, right))
+    weighted = (
+        trees.cover[side] * _worth(trees, side, values, coalition) for side in (left, right)
+    )
     return sum(weighted) / trees.cover[node]
 
 

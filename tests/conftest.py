@@ -30,11 +30,6 @@ def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 
-@pytest.fixture(scope="session")
-def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
-
-
 @pytest.fixture(scope="session")
 def stays(spark):
     return to_spark(spark, make_stays(1_200))

@@ -14,7 +14,7 @@ UNITS = ["medical", "Medical", "surgical ", "missing", "neuro, \"stroke\"\nunit"
 
 
 def make_stays(count: int, seed: int = 0, first_key: int = 0) -> pa.Table:
-    """Stays with a planted signal, and with nulls, NaNs, copies, children and returning patients."""
+    """Stays with a planted signal, and nulls, NaNs, copies, children and returning patients."""
     random = np.random.default_rng(seed)
     age = random.integers(15, 90, count).astype(float)
     lactate = random.lognormal(0.5, 0.6, count)
@@ -46,7 +46,9 @@ def make_stays(count: int, seed: int = 0, first_key: int = 0) -> pa.Table:
             "never_recorded": pa.nulls(count, pa.float64()),
             "icu_type": with_gaps(np.array(UNITS)[unit], 0.05),
             "country": ["nowhere"] * count,
-            "apache_4a_hospital_death_prob": with_gaps(np.where(keys % 50, risk.round(2), -1), 0.05),
+            "apache_4a_hospital_death_prob": with_gaps(
+                np.where(keys % 50, risk.round(2), -1), 0.05
+            ),
         }
     )
     return table.take(random.permutation(np.append(np.arange(count), np.arange(0, count, 40))))
@@ -58,11 +60,21 @@ def to_spark(spark, table: pa.Table | pd.DataFrame):
     return spark.createDataFrame(table).checkpoint()
 
 
+def _with_all_codes(stays: pa.Table) -> pa.Table:
+    keys = stays["encounter_id"].to_numpy()
+    for place, name in enumerate(("icu_id", "apache_2_diagnosis", "apache_3j_diagnosis"), start=2):
+        stays = stays.append_column(name, pa.array(keys % place, mask=keys % 31 == place))
+    return stays
+
+
 def write_study_tables(folder: Path) -> str:
     """The three tables that training needs; the template repeats one key."""
     new = make_stays(120, seed=1, first_key=10_000).drop_columns("hospital_death")
-    template = pa.table({"encounter_id": [*range(10_000, 10_110), 10_003]})
-    tables = {"encounters": make_stays(900), "unlabeled_encounters": new, "output_template": template}
+    tables = {
+        "encounters": _with_all_codes(make_stays(900)),
+        "unlabeled_encounters": _with_all_codes(new),
+        "output_template": pa.table({"encounter_id": [*range(10_000, 10_110), 10_003]}),
+    }
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

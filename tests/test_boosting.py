@@ -11,7 +11,11 @@ from tests import brute_force
 from tests.made_up import make_stays
 
 STEADY = Boosting(
-    max_iter=12, learning_rate=0.2, min_samples_leaf=60, l2_regularization=1.0, class_weight="balanced"
+    max_iter=12,
+    learning_rate=0.2,
+    min_samples_leaf=60,
+    l2_regularization=1.0,
+    class_weight="balanced",
 )
 HASTY = replace(STEADY, max_iter=150, learning_rate=0.8, min_samples_leaf=2, early_stopping_rows=0)
 UNSPLITTABLE = replace(STEADY, max_iter=2, min_samples_leaf=10_000, class_weight="none")
@@ -32,7 +36,8 @@ def test_predicts_stays_it_has_not_seen(fitted):
 def test_leaves_are_newton_steps_and_the_curve_is_the_loss(fitted, local_rows):
     model, curve = fitted[STEADY]
     labels, trees = local_rows.hospital_death.to_numpy(), model.trees
-    weights, values = brute_force.balanced_weights(labels), brute_force.design_matrix(model.terms, local_rows)
+    weights = brute_force.balanced_weights(labels)
+    values = brute_force.design_matrix(model.terms, local_rows)
     log_odds = np.full(len(labels), model.intercept)
     assert curve[0] == (0, len(labels), 0, pytest.approx(math.log(2)), None)
     assert len(trees.roots) == len(curve) - 1 == STEADY.max_iter
@@ -47,14 +52,18 @@ def test_leaves_are_newton_steps_and_the_curve_is_the_loss(fitted, local_rows):
             assert trees.cover[leaf] == pytest.approx(own.sum())
         assert 2 < len(set(leaves)) <= 8
         log_odds += trees.value[leaves]
-        assert point.fit_loss == pytest.approx(np.mean(weights * brute_force.log_loss(labels, log_odds)))
+        assert point.fit_loss == pytest.approx(
+            np.mean(weights * brute_force.log_loss(labels, log_odds))
+        )
     assert (np.diff([point.fit_loss for point in curve]) < 0).all()
 
 
 def test_stops_after_ten_trees_without_improvement(fitted, training):
     model, curve = fitted[HASTY]
     losses = [point.holdout_loss for point in curve]
-    stalled = [min(losses[end - 9 : end + 1]) >= losses[end - 10] - 1e-7 for end in range(10, len(losses))]
+    stalled = [
+        min(losses[end - 9 : end + 1]) >= losses[end - 10] - 1e-7 for end in range(10, len(losses))
+    ]
     assert stalled == [False] * (len(stalled) - 1) + [True]
     assert len(model.trees.roots) == curve[-1].round_no
     assert curve[0].n_fit + curve[0].n_holdout == training.size

@@ -57,7 +57,8 @@ def test_rule_without_its_column_is_skipped(few):
 
 def test_columns_may_have_other_names(few):
     roles = Roles(key="visit", patient="person", age="years")
-    assert keys(select_cohort(few.toDF("visit", "person", "years", "x"), roles=roles)) == [2, 4, 5, 6]
+    renamed = few.toDF("visit", "person", "years", "days")
+    assert keys(select_cohort(renamed, roles=roles)) == [2, 4, 5, 6]
 
 
 def test_flags_agree_with_selection(few):
@@ -90,5 +91,7 @@ def test_projection_drops_leaking_and_excluded_columns(stays):
 def test_benchmark_keeps_only_probabilities(spark):
     risks = [0.0, 1.0, -1.0, 12.0, math.nan, None]
     cohort = [(key, 1, risk) for key, risk in enumerate(risks)] + [(8, None, 0.5), (9, 2, 0.5)]
-    frame = small_frame(spark, cohort, f"encounter_id long, hospital_death int, {ICU.benchmark} double")
+    frame = small_frame(
+        spark, cohort, f"encounter_id long, hospital_death int, {ICU.benchmark} double"
+    )
     assert keys(benchmark_scores(frame).select("encounter_id")) == [0, 1]

@@ -49,7 +49,8 @@ def attributions(spark, models, new, rows):
 
 @pytest.fixture(scope="module")
 def parts(attributions):
-    return per_feature(attributions).toPandas().set_index(["model", KEY, "raw_feature"]).sort_index()
+    long = per_feature(attributions).toPandas()
+    return long.set_index(["model", KEY, "raw_feature"]).sort_index()
 
 
 @pytest.fixture(scope="module")
@@ -61,9 +62,11 @@ def importance(rows, models):
 def test_scores_follow_the_stored_terms(spark, models, new, monkeypatch, sql_terms):
     monkeypatch.setattr(scoring, "MAX_SQL_TERMS", sql_terms)
     stays = to_spark(spark, new)
-    risks = score(stays, models, [KEY]).toPandas().set_index(["model", KEY]).sort_index().probability
+    risks = score(stays, models, [KEY]).toPandas().pivot(index=KEY, columns="model").probability
     for model in models:
-        np.testing.assert_allclose(risks[model.name], brute_force.probability(model, new), rtol=1e-12)
+        np.testing.assert_allclose(
+            risks[model.name], brute_force.probability(model, new), rtol=1e-12
+        )
     contributions = attribute(stays, models[2:], [KEY]).toPandas().sort_values(KEY)
     total = contributions.base_value + contributions.parts.map(sum)
     np.testing.assert_allclose(total, brute_force.output(models[2], new))
@@ -117,7 +120,9 @@ def test_linear_values_are_measured_against_the_background(models, new, parts, l
 
 def test_rankings_of_parts(attributions, parts):
     sized = parts.assign(size=parts.shap_value.abs()).reset_index()
-    ranked = sized.sort_values(["model", KEY, "size", "raw_feature"], ascending=[True, True, False, True])
+    ranked = sized.sort_values(
+        ["model", KEY, "size", "raw_feature"], ascending=[True, True, False, True]
+    )
     top = top_factors(attributions, 9).toPandas().sort_values(["model", KEY, "factor_rank"])
     assert list(top.raw_feature) == list(ranked.groupby(["model", KEY]).head(9).raw_feature)
     overall = shap_importance(attributions).toPandas().sort_values(["model", "raw_feature"])
@@ -128,7 +133,9 @@ def test_rankings_of_parts(attributions, parts):
 def test_swapping_one_feature_equals_scoring_again(models, new):
     donors = new.iloc[::-1]
     for model in models:
-        own, donor = (brute_force.design_matrix(model.terms, stays).T.copy() for stays in (new, donors))
+        own, donor = (
+            brute_force.design_matrix(model.terms, stays).T.copy() for stays in (new, donors)
+        )
         names = [model.features.names[place] for place in model.used_features]
         swapped = [new, *(new.assign(**{name: donors[name].to_numpy()}) for name in names)]
         expected = [brute_force.probability(model, stays) for stays in swapped]
@@ -141,9 +148,13 @@ def test_importance_is_near_its_expectation(models, importance, local_rows):
     for model in models:
         baseline = brute_force.roc_auc(labels, brute_force.probability(model, local_rows))
         shuffles = (local_rows.assign(age=random.permutation(local_rows.age)) for _ in range(8))
-        aucs = [brute_force.roc_auc(labels, brute_force.probability(model, each)) for each in shuffles]
+        aucs = [
+            brute_force.roc_auc(labels, brute_force.probability(model, each)) for each in shuffles
+        ]
         assert found.baseline_roc_auc[model.name, "age"] == pytest.approx(baseline)
-        assert found.importance_mean[model.name, "age"] == pytest.approx(baseline - np.mean(aucs), abs=0.025)
+        assert found.importance_mean[model.name, "age"] == pytest.approx(
+            baseline - np.mean(aucs), abs=0.025
+        )
         assert tuple(found.loc[model.name, "constant"])[1:] == (0, 0)
 
 
@@ -159,9 +170,12 @@ def test_dependence_equals_forcing_the_feature(models, rows, local_rows):
     grid = curves.query("model == 'linear' and raw_feature == @names[0]").grid_value
     np.testing.assert_allclose(grid, np.linspace(*local_rows[names[0]].quantile([0.05, 0.95]), 100))
     for model in models:
-        for point in curves[(curves.model == model.name) & curves.grid_no.isin([0, 1, 60])].itertuples():
+        some = curves[(curves.model == model.name) & curves.grid_no.isin([0, 1, 60])]
+        for point in some.itertuples():
             forced = local_rows.assign(**{point.raw_feature: point.grid_value})
-            assert point.mean_probability == pytest.approx(brute_force.probability(model, forced).mean())
+            assert point.mean_probability == pytest.approx(
+                brute_force.probability(model, forced).mean()
+            )
 
 
 def test_cases_are_the_most_confident_and_may_be_absent(spark):

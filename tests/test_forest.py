@@ -71,7 +71,8 @@ def test_every_node_matches_its_bootstrap_rows(forests, training, design, splitt
 
 def test_randomness_is_fair(splitter):
     draws = np.array([splitter.draws(tree, np.arange(20_000)) for tree in range(2)])
-    assert (draws.mean(), draws.var(), np.corrcoef(draws)[0, 1]) == pytest.approx((1, 1, 0), abs=0.03)
+    moments = (draws.mean(), draws.var(), np.corrcoef(draws)[0, 1])
+    assert moments == pytest.approx((1, 1, 0), abs=0.03)
     nodes = np.zeros(20_000, NODE)
     nodes["node"] = np.arange(len(nodes))
     chosen = splitter.candidates(nodes)
@@ -88,14 +89,18 @@ def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
-def test_oversized_forest_is_saved_and_scored_in_shards(spark, forests, training, design, rows, tmp_path):
+def test_oversized_forest_is_saved_and_scored_in_shards(
+    spark, forests, training, design, rows, tmp_path
+):
     limit = forests[0].node_count * 3 // 4
     [sharded] = fit_forests(training, [Fit("forest", LEARNER, design)], max_nodes=limit)
     save_models(spark, [sharded], str(tmp_path))
     [loaded] = load_models(spark, str(tmp_path), max_nodes=limit)
     assert len(sharded.shards) == len(loaded.shards) > 1
     models = [replace(forests[0], name="whole"), loaded]
-    risks = score(rows, models, ["encounter_id"]).toPandas().pivot(index="encounter_id", columns="model")
+    risks = score(rows, models, ["encounter_id"]).toPandas().pivot(
+        index="encounter_id", columns="model"
+    )
     np.testing.assert_allclose(risks.probability.forest, risks.probability.whole, rtol=1e-12)
     with pytest.raises(ValueError, match="too many nodes"):
         attribute(rows, [loaded], [])

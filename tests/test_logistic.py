@@ -17,7 +17,7 @@ class Objective:
         self.labels = stays.hospital_death.to_numpy()
         self.design = np.c_[np.ones(len(stays)), brute_force.design_matrix(terms, stays)]
         balanced = learner.class_weight == "balanced"
-        self.weights = brute_force.balanced_weights(self.labels) if balanced else np.ones(len(stays))
+        self.weights = brute_force.balanced_weights(self.labels) if balanced else 1
         penalised = np.r_[0, np.ones(len(terms))] / (learner.c * len(stays))
         self.l1, self.l2 = learner.l1_ratio * penalised, (1 - learner.l1_ratio) * penalised
 
@@ -33,7 +33,9 @@ class Objective:
         point = ahead = np.zeros(len(self.l1))
         for turn in range(1_000):
             risk = 1 / (1 + np.exp(-np.einsum("st,t", self.design, ahead)))
-            moved = ahead - step * (np.einsum("ts,s", weighted, risk - self.labels) + self.l2 * ahead)
+            moved = ahead - step * (
+                np.einsum("ts,s", weighted, risk - self.labels) + self.l2 * ahead
+            )
             moved = np.sign(moved) * np.maximum(abs(moved) - step * self.l1, 0)
             point, ahead = moved, moved + turn / (turn + 3) * (moved - point)
         return self(point)
@@ -42,7 +44,8 @@ class Objective:
 def check_optimal(training, design, stays, learners):
     solved = logistic.solve_logistic(training, [Fit("m", learner, design) for learner in learners])
     for learner, (model, loss) in zip(learners, solved):
-        objective, point = Objective(learner, model.terms, stays), np.r_[model.intercept, model.coefficients]
+        objective = Objective(learner, model.terms, stays)
+        point = np.r_[model.intercept, model.coefficients]
         assert objective(point) <= objective.minimum() + 1e-4, learner
         assert loss == pytest.approx(objective.loss(point), abs=1e-5)
     return [model for model, _ in solved]
@@ -66,7 +69,9 @@ def test_a_whole_grid_reaches_its_minima_together(training, design, local_rows):
 
 def test_wide_designs_go_to_mllib(training, design, local_rows, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_DENSE_TERMS", 3)
-    check_optimal(training, design, local_rows, [Logistic(c=0.05, l1_ratio=0.5, class_weight="balanced")])
+    check_optimal(
+        training, design, local_rows, [Logistic(c=0.05, l1_ratio=0.5, class_weight="balanced")]
+    )
 
 
 @pytest.mark.parametrize(

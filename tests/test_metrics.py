@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -67,7 +68,9 @@ def test_workload_of_a_known_cohort(spark):
     assert list(workload.flagged_high_risk) == [79_523, 65_555, 47_371, 35_889, 21_334]
     assert list(workload.recommended) == [False, True, True, True, False]
     rates = workload.loc[0.5, ["accuracy", "sensitivity_recall", "specificity", "precision", "f1"]]
-    assert list(rates) == pytest.approx([0.816928, 0.789227, 0.819547, 0.292585, 0.426906], abs=1e-6)
+    assert list(rates) == pytest.approx(
+        [0.816928, 0.789227, 0.819547, 0.292585, 0.426906], abs=1e-6
+    )
 
 
 def test_calibration_equals_quantile_cut(spark):
@@ -83,7 +86,7 @@ def test_calibration_equals_quantile_cut(spark):
     bins = calibration_deciles(score_frame(spark, risks > 0.4, risks, models)).toPandas()
     sizes = {model: dict(zip(own.risk_decile, own.n)) for model, own in bins.groupby("model")}
     expected = {
-        model: pd.Series(pd.qcut(values, 10, labels=False, duplicates="drop")).value_counts().to_dict()
+        model: Counter(pd.qcut(values, 10, labels=False, duplicates="drop"))
         for model, values in samples.items()
     }
     assert sizes == {**expected, "flat": {0: 5}, "one": {0: 1}}
@@ -108,7 +111,9 @@ def test_bulk_auc_is_exact(spark, range_rows):
     def scorer(batch):
         yield range(5), np.arange(len(batch)), to_matrix(batch["scores"])
 
-    expected = {number: brute_force.roc_auc(labels, scores) for number, scores in enumerate(variants)}
+    expected = {
+        number: brute_force.roc_auc(labels, scores) for number, scores in enumerate(variants)
+    }
     assert auc_by_variant(rows, 800, scorer, range_rows) == pytest.approx(expected)
 
 
@@ -125,4 +130,5 @@ def test_prediction_file_needs_exactly_its_two_columns(spark):
     template = small_frame(spark, [(1,), (1,)], "encounter_id long")
     sound = template.selectExpr("'m' AS model", "encounter_id", "1D AS hospital_death")
     files = (sound, sound.selectExpr("*", "0 AS extra"), sound.drop("hospital_death"))
-    assert [prediction_files(file, template).first().passed for file in files] == [True, False, False]
+    verdicts = [prediction_files(file, template).first().passed for file in files]
+    assert verdicts == [True, False, False]

@@ -19,8 +19,9 @@ def test_running_totals_cross_slices_and_keep_null_groups(spark, descending):
             "count": random.integers(0, 4, 600),
         }
     )
+    frame = to_spark(spark, table)
     totals = running_totals(
-        to_spark(spark, table), ["site"], "score", {"n": "count"}, descending=descending, with_next=True
+        frame, ["site"], "score", {"n": "count"}, descending=descending, with_next=True
     )
     actual = totals.toPandas().sort_values("score", ascending=not descending)
     by_site = actual.groupby("site", dropna=False)["count"]
@@ -62,7 +63,9 @@ def test_samples_have_exact_sizes(rows, local_rows):
     assert set(again.encounter_id) == set(small.encounter_id) != set(other.encounter_id)
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([0, 0, 0, 1], [2 / 3] * 3 + [2]), ([1, 1], [1, 1])])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([0, 0, 0, 1], [2 / 3] * 3 + [2]), ([1, 1], [1, 1])]
+)
 def test_balanced_weights(spark, labels, expected):
     weighted = balanced_weights(small_frame(spark, zip(labels), "hospital_death int"))
     assert sorted(row.sample_weight for row in weighted.collect()) == pytest.approx(expected)

@@ -23,7 +23,9 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
-def test_cohort_prunes_columns_and_cuts_hot_patients_before_its_shuffle(spark, small_tables, plan_of):
+def test_cohort_prunes_columns_and_cuts_hot_patients_before_its_shuffle(
+    spark, small_tables, plan_of
+):
     plan = plan_of(cohort.benchmark_scores(spark, small_tables))
     assert shuffles(plan) == 1
     assert "row_number(), 1, Partial" in plan

@@ -60,7 +60,9 @@ def test_design_matrix_ignores_unseen_categories(tables, terms, monkeypatch, bro
 
 def test_indicator_is_null_for_a_feature_complete_in_training(tables):
     filled = sorted(preprocessing.impute_numeric(*tables).collect())
-    assert filled == [(10, "full", 5, None), (10, "x", 2.5, 1), (11, "full", 6, None), (11, "x", 9, 0)]
+    assert filled == [
+        (10, "full", 5, None), (10, "x", 2.5, 1), (11, "full", 6, None), (11, "x", 9, 0)
+    ]
 
 
 def test_categories_are_filled_and_encoded(tables):

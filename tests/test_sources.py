@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from riskframe.session import small_frame
 from riskframe.sources.csv_text import infer_line_types, parse_lines
 from riskframe.sources.inputs import Inputs
+from riskframe.sources.schemas import STAY_TYPES
 from riskframe.sources.score_files import read_scores, score_schema, write_score_files
 from riskframe.sources.tables import read_table
 
@@ -49,7 +50,9 @@ def test_lines_are_accepted_rejected_or_skipped(spark):
 
 def test_types_are_inferred_from_every_line(spark):
     columns = ["whole", "gap", "decimal", "huge", "word", "empty"]
-    lines = [",".join(columns), "1,1,1,1,1,", '" 2",N/A,2e0,99999999999999999999,<1,null', "cut,short"]
+    lines = [
+        ",".join(columns), "1,1,1,1,1,", '" 2",N/A,2e0,99999999999999999999,<1,null', "cut,short"
+    ]
     inferred = sorted(infer_line_types(numbered(spark, lines), columns).collect())
     assert [row[1:] for row in inferred] == [
         ("whole", 0, 0, "bigint"),
@@ -73,13 +76,17 @@ def test_csv_is_read_with_or_without_a_schema(spark, tmp_path):
 
 
 def test_new_stays_in_csv_take_the_training_types(spark, tmp_path):
-    (tmp_path / "encounters.csv").write_text("encounter_id,age,unit\n1,50,a\n")
-    (tmp_path / "unlabeled_encounters.csv").write_text("encounter_id,age,unit\n2,60.5,007\n")
+    (tmp_path / "encounters.csv").write_text("encounter_id,pulse,unit\n1,50,a\n")
+    (tmp_path / "unlabeled_encounters.csv").write_text("encounter_id,pulse,unit\n2,60.5,007\n")
     assert Inputs(spark, str(tmp_path)).new_stays.collect() == [(2, 60.5, "007")]
     with pytest.raises(FileNotFoundError, match="logged_scores"):
         Inputs(spark, str(tmp_path)).scores()
 
 
+def test_known_types_cover_the_whole_stay_table(spark, small_tables):
+    assert set(STAY_TYPES) == set(Inputs(spark, small_tables).stays.schema)
+
+
 def test_catalog_tables_can_be_inputs(spark, stays):
     stays.createOrReplaceTempView("ward_stays")
     assert Inputs(spark, locations={"encounters": "table:ward_stays"}).stays.schema == stays.schema

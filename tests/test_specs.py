@@ -36,7 +36,9 @@ def test_files_describe_the_same_models_as_code(tmp_path):
 
 
 def test_candidates_come_in_order_of_preference():
-    settings = [(c.c, c.class_weight != "none", c.l1_ratio) for c in presets.ELASTIC_NET.candidates()]
+    settings = [
+        (c.c, c.class_weight != "none", c.l1_ratio) for c in presets.ELASTIC_NET.candidates()
+    ]
     assert len(set(settings)) == 60
     assert settings == sorted(settings)
 
@@ -67,6 +69,8 @@ def test_selection():
         select_specs([presets.LASSO, presets.LASSO])
 
 
-@pytest.mark.parametrize(("rule", "count"), [("sqrt", 20), ("log2", 8), (None, 400), (0.1, 40), (7, 7)])
+@pytest.mark.parametrize(
+    ("rule", "count"), [("sqrt", 20), ("log2", 8), (None, 400), (0.1, 40), (7, 7)]
+)
 def test_terms_per_split(rule, count):
     assert Forest(max_features=rule).terms_per_split(400) == count

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from riskframe import cli
 from riskframe.models.model import Model
 from riskframe.models.terms import Term
 from riskframe.operators.cohort import select_cohort
@@ -59,7 +60,9 @@ def test_cohort_follows_late_stays(spark, deliver):
 
 def test_each_stay_is_scored_once(spark, deliver):
     stays = make_stays(60)
-    output = deliver([stays[:40], stays[20:]], lambda new, to: scoring.start_scoring(new, BY_AGE, to))
+    output = deliver(
+        [stays[:40], stays[20:]], lambda new, to: scoring.start_scoring(new, BY_AGE, to)
+    )
     stored = scoring.stored_predictions(spark, output).toPandas().sort_values("encounter_id")
     distinct = stays.to_pandas().drop_duplicates("encounter_id").sort_values("encounter_id")
     np.testing.assert_allclose(stored.probability, brute_force.probability(BY_AGE, distinct))
@@ -73,10 +76,16 @@ def test_scoring_fails_at_the_start_without_a_column(spark, tmp_path):
 
 def test_ingest_loads_quarantines_and_counts(spark, deliver):
     schema = StructType.fromDDL("encounter_id long, hospital_death int")
-    first = pa.table({"file_name": ["a", "a", "b"], "line_no": [3, 1, 2], "line": ["2,1", "h,h", "x,1"]})
-    second = pa.table({"file_name": ["a", "a", "b"], "line_no": [2, 4, 1], "line": ["1,0", None, "h,h"]})
+    first = pa.table(
+        {"file_name": ["a", "a", "b"], "line_no": [3, 1, 2], "line": ["2,1", "h,h", "x,1"]}
+    )
+    second = pa.table(
+        {"file_name": ["a", "a", "b"], "line_no": [2, 4, 1], "line": ["1,0", None, "h,h"]}
+    )
     output = deliver([first, second], lambda lines, to: ingest.start_ingest(lines, schema, to))
-    assert sorted(ingest.file_tallies(spark, output).collect()) == [("a", 4, 2, 0, 2, 1), ("b", 2, 0, 1, 1, 0)]
+    assert sorted(ingest.file_tallies(spark, output).collect()) == [
+        ("a", 4, 2, 0, 2, 1), ("b", 2, 0, 1, 1, 0)
+    ]
     assert sorted(spark.read.parquet(f"{output}/stays").drop("batch").collect()) == [(1, 0), (2, 1)]
     [rejected] = spark.read.parquet(f"{output}/quarantine").collect()
     assert (rejected.line, rejected.reason) == ("x,1", "bad value in encounter_id")
@@ -84,7 +93,9 @@ def test_ingest_loads_quarantines_and_counts(spark, deliver):
 
 def test_late_scores_count_on_their_own_utc_day(spark, deliver):
     night, march = datetime(2025, 1, 1, 23, 59, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC)
-    deliveries = [score_log([1, 0], [0.3, 0.9], [night, march]), score_log([0, 0], [0.1, 7.0], [night] * 2)]
+    deliveries = [
+        score_log([1, 0], [0.3, 0.9], [night, march]), score_log([0, 0], [0.1, 7.0], [night] * 2)
+    ]
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         output = deliver(deliveries, monitors.start_threshold_monitor)
@@ -107,3 +118,13 @@ def test_running_auc_holds_for_clustered_scores_in_rising_order(spark, deliver):
     assert no_deaths == ("no deaths", 1, 0, 0.25, None)
     assert found[1:4] == (40_000, labels.sum(), pytest.approx(np.mean((risks - labels) ** 2)))
     assert found.roc_auc == pytest.approx(brute_force.roc_auc(labels, risks), abs=0.002)
+
+
+def test_csv_files_are_ingested_from_the_command_line(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "a.csv").write_text('"encounter_id",hospital_death\n1,1\n2\n')
+    (tmp_path / "stay.ddl").write_text("encounter_id long, hospital_death int")
+    paths = {"--source": "inbox", "--stay-schema": "stay.ddl", "--output": "output"}
+    cli.main(["stream", "ingest", *(f"{flag}={tmp_path / name}" for flag, name in paths.items())])
+    tallies = ingest.file_tallies(spark, str(tmp_path / "output"))
+    assert tallies.collect() == [("a.csv", 3, 1, 1, 1, 1)]

@@ -18,7 +18,9 @@ from tests import brute_force
 
 TUNED = replace(presets.LASSO, grid={"c": (1e-5, 1e-4, 0.1)}, tune=True)
 FOREST = ModelSpec("forest", Forest(n_estimators=15, min_samples_leaf=10))
-SPECS = (TUNED, presets.RIDGE, FOREST, ModelSpec("boosted", Boosting(max_iter=6, learning_rate=0.3)))
+SPECS = (
+    TUNED, presets.RIDGE, FOREST, ModelSpec("boosted", Boosting(max_iter=6, learning_rate=0.3))
+)
 
 
 def by_stay(scores):
@@ -83,7 +85,9 @@ def test_held_out_rows_do_not_leak_into_their_fold(validated, rows):
     with training_set(altered.repartition(3)) as training:
         again = validate(training, SPECS, folds=3, inner_folds=2, refit=False)
     others = before.drop(changed, level="encounter_id")[PREDICTED]
-    np.testing.assert_allclose(by_stay(again.scores).loc[others.index, PREDICTED], others, atol=1e-9)
+    np.testing.assert_allclose(
+        by_stay(again.scores).loc[others.index, PREDICTED], others, atol=1e-9
+    )
     assert again.searches[TUNED.name, 1] == validated.searches[TUNED.name, 1]
 
 
