@@ -80,6 +80,11 @@ def texts(values: Iterable[str]) -> Column:
     return F.expr(array_of(map(text_literal, values), "STRING"))
 
 
+def with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator, so that it is not copied into filters or lambdas."""
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def explode_cells(frame: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``variable_no`` and ``value`` per element of a non-empty array; NaN becomes null.
 

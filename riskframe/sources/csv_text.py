@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FractionalType, IntegralType, StructType
 
-from riskframe.functions.columns import array_of, quoted, text_literal, texts, variable_name
+from riskframe.functions.columns import (
+    array_of,
+    quoted,
+    text_literal,
+    texts,
+    variable_name,
+    with_once,
+)
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -72,14 +79,9 @@ def _fields(line: Column) -> Column:
     return plain.when(line.rlike(_WELL_QUOTED), F.transform(tokens, unquoted))
 
 
-def _with_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that filters on it do not compute it again."""
-    return frame.withColumn(name, F.explode(F.array(value)))
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, null for headers and badly quoted lines."""
-    return _with_once(lines, "fields", F.when(~F.expr(_IS_HEADER), _fields(F.col("line"))))
+    return with_once(lines, "fields", F.when(~F.expr(_IS_HEADER), _fields(F.col("line"))))
 
 
 def infer_types(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -143,7 +145,7 @@ def _with_stay(lines: DataFrame, schema: StructType) -> DataFrame:
         f"{values[place]} AS {quoted(name)}" for place, name in enumerate(schema.names)
     )
     failed_places = F.expr(f"sort_array(concat({', '.join(failures)}))")
-    return _with_once(lines, "by_type", F.expr(f"struct({', '.join(arrays)})")).withColumns(
+    return with_once(lines, "by_type", F.expr(f"struct({', '.join(arrays)})")).withColumns(
         {
             "stay": F.expr(f"struct({stay})"),
             "unreadable": F.transform(failed_places, lambda i: F.get(texts(schema.names), i)),
@@ -168,5 +170,5 @@ def parse_lines(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
         .when(F.col("stay")[key].isNull(), f"missing {key}")
     )
     status = F.when(skipped, SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    decided = _with_once(typed, "reason", reason)
+    decided = with_once(typed, "reason", reason)
     return decided.select(*lines.columns, status.alias("status"), "reason", "stay")

@@ -108,7 +108,8 @@ def test_tuning_covers_every_model_and_fold(run):
 def test_fresh_models_are_explained_additively(run):
     by_stay = run(explanation.fitted_model_shap).groupby(["model", "encounter_id"])
     assert by_stay.size().tolist() == [10] * 3 * 120
-    output, risk = by_stay.shap_value.sum() + by_stay.base_value.first(), by_stay.probability.first()
+    output = by_stay.shap_value.sum() + by_stay.base_value.first()
+    risk = by_stay.probability.first()
     is_forest = risk.index.get_level_values("model") == "reduced_random_forest"
     np.testing.assert_allclose(
         output, np.where(is_forest, risk, np.log(risk / (1 - risk))), atol=1e-9
@@ -117,7 +118,7 @@ def test_fresh_models_are_explained_additively(run):
 
 def test_saved_trees_get_their_shapley_values(spark, small_tables):
     inputs = Inputs(spark, small_tables)
-    [model], stay = inputs.models(["prior_boosted"]), inputs.new_stays.limit(1).toArrow().to_pandas()
+    model, stay = inputs.model("prior_boosted"), inputs.new_stays.limit(1).toArrow().to_pandas()
     values = explanation.tree_shap(spark, small_tables).toArrow().to_pandas()
     own = values[(values.model == model.name) & (values.encounter_id == stay.encounter_id[0])]
     expected = brute_force.tree_shapley(model, brute_force.design_matrix(model.terms, stay)[0])
