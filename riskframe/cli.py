@@ -95,8 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_training_options(job("tune", "train with a nested grid search"), "logistic")
     _add_model_options(job("predict", "write one saved model's prediction file"))
     _add_model_options(job("evaluate", "compare out-of-fold scores with the benchmark"))
-    _add_model_options(job("explain", "rank features and explain four cases"))
-    _add_model_options(job("shap", "write Shapley values for four cases"))
+    for explaining in (
+        job("explain", "rank features and explain four cases"),
+        job("shap", "write Shapley values for four cases"),
+    ):
+        _add_model_options(explaining)
+        explaining.add_argument("--sample-size", type=int, help="use this many stays, not all")
     _add_model_options(job("audit", "check models, scores and predictions"), by_name=False)
     _add_training_options(job("study", "profile, train, evaluate, explain and audit"), "final")
     stream = job("stream", "keep a table current as files arrive")
@@ -154,9 +158,9 @@ def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
         case "evaluate":
             return run_evaluation(inputs, args.output, args.model)
         case "explain":
-            return run_explanation(inputs, args.output, args.model)
+            return run_explanation(inputs, args.output, args.model, args.sample_size)
         case "shap":
-            return run_shap(inputs, args.output, args.model)
+            return run_shap(inputs, args.output, args.model, args.sample_size)
         case "audit":
             return run_audit(inputs, args.output, args.run)
     specs = read_specs(args.spec_dir) if args.spec_dir else PRESETS[args.preset]

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import array_of, as_double, category
 from riskframe.roles import TEXT, Features
 
-COLLECT_BYTES = 256 << 20
+COLLECT_BYTES = 64 << 20
+MERGE_BYTES = 1 << 30
 MERGE_FAN_IN = 32
 
 Partials = Iterable[tuple[str, np.ndarray]]
@@ -137,18 +138,18 @@ def sum_arrays(
     ``partitions``, executors first merge the sums in a tree. Totals come back flattened.
     """
 
-    def sum_partition(batches):
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _exempt_modules_from_gc()
         totals = _add_up(partial for batch in batches for partial in measure(batch))
         return _to_rows(totals, TaskContext.get().partitionId())
 
-    def merge(key, table):
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_to_rows(_add_up(_from_rows(table)), key[1].as_py()))
 
     sums = frame.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
     parts = frame.rdd.getNumPartitions() if partitions is None else partitions
     while parts > 1 and parts * result_bytes > COLLECT_BYTES:
-        fan_in = min(MERGE_FAN_IN, max(2, 4 * COLLECT_BYTES // result_bytes))
+        fan_in = min(MERGE_FAN_IN, max(2, MERGE_BYTES // result_bytes))
         grouped = sums.withColumn("merged", F.expr(f"part DIV {fan_in}")).groupBy("name", "merged")
         sums = grouped.applyInArrow(merge, _PARTIAL_SCHEMA)
         parts = math.ceil(parts / fan_in)

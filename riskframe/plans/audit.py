@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from riskframe.operators.checks import prediction_files
 from riskframe.operators.cohort import benchmark_scores
 from riskframe.operators.metrics import valid_scores
 from riskframe.operators.scoring import score
-from riskframe.roles import MODEL, OBSERVED, PREDICTED
+from riskframe.roles import MODEL, OBSERVED, PREDICTED, MissingColumnsError, require_columns
 from riskframe.session import run_together, small_frame
 from riskframe.sources import storage
 from riskframe.sources.inputs import Inputs
@@ -50,9 +50,9 @@ REQUIRED_TABLES = {
     ),
 }
 
-
-def _has(frame: DataFrame, columns: Sequence[str]) -> bool:
-    return set(columns) <= set(frame.columns)
+# A check returns the names of the models that pass it.
+_Check = Callable[[Inputs, Sequence[Model]], set[str]]
+_Result = tuple[str, str, bool]
 
 
 def _named_in(frame: DataFrame, models: Sequence[Model]) -> set[str]:
@@ -67,26 +67,31 @@ def _without_leakage(inputs: Inputs, models: Sequence[Model]) -> set[str]:
 
 def _with_valid_predictions(inputs: Inputs, models: Sequence[Model]) -> set[str]:
     predictions = inputs.predictions
-    if not _has(predictions, [MODEL]):
-        return set()
+    require_columns(predictions, [MODEL])
     checked = prediction_files(predictions, inputs.template, inputs.roles)
     return _named_in(checked.where("passed"), models)
 
 
 def _able_to_score(inputs: Inputs, models: Sequence[Model]) -> set[str]:
-    usable = [model for model in models if _has(inputs.new_stays, model.features.names)]
+    columns = set(inputs.new_stays.columns)
+    usable = [model for model in models if columns.issuperset(model.features.names)]
     faulty = score(inputs.new_stays, usable, []).where("(probability BETWEEN 0 AND 1) IS NOT TRUE")
     return {model.name for model in usable} - _named_in(faulty, usable)
 
 
 def _with_valid_scores(inputs: Inputs, models: Sequence[Model]) -> set[str]:
     scores = inputs.scores()
-    complete = _has(scores, [MODEL, OBSERVED, PREDICTED])
-    return _named_in(valid_scores(scores), models) if complete else set()
+    require_columns(scores, [MODEL, OBSERVED, PREDICTED])
+    return _named_in(valid_scores(scores), models)
+
+
+def _with_benchmark_scores(inputs: Inputs, _: Sequence[Model]) -> set[str]:
+    roles = inputs.roles
+    require_columns(inputs.stays, [roles.label, roles.benchmark])
+    return set() if benchmark_scores(inputs.cohort, roles=roles).isEmpty() else {roles.benchmark}
 
 
-# Each check names the models that pass it.
-_MODEL_CHECKS: dict[str, Callable[[Inputs, Sequence[Model]], set[str]]] = {
+_MODEL_CHECKS: dict[str, _Check] = {
     "no_leakage": _without_leakage,
     "predictions_valid": _with_valid_predictions,
     "model_scores": _able_to_score,
@@ -94,10 +99,31 @@ _MODEL_CHECKS: dict[str, Callable[[Inputs, Sequence[Model]], set[str]]] = {
 }
 
 
-def _has_benchmark(inputs: Inputs) -> bool:
-    roles = inputs.roles
-    complete = _has(inputs.stays, [roles.label, roles.benchmark])
-    return complete and not benchmark_scores(inputs.cohort, roles=roles).isEmpty()
+def _passing(check: _Check, inputs: Inputs, models: Sequence[Model]) -> set[str]:
+    """Nothing passes a check whose table is absent or lacks the columns it needs."""
+    try:
+        return check(inputs, models)
+    except (FileNotFoundError, MissingColumnsError):
+        return set()
+
+
+def _check_data(inputs: Inputs) -> Iterator[_Result]:
+    models = inputs.models()
+    checks = (*_MODEL_CHECKS.values(), _with_benchmark_scores)
+    *passing, benchmarks = run_together(
+        inputs.spark, (partial(_passing, check, inputs, models) for check in checks)
+    )
+    for model in models:
+        for check_name, passed in zip(_MODEL_CHECKS, passing):
+            yield check_name, model.name, model.name in passed
+    yield "benchmark_present", inputs.roles.benchmark, bool(benchmarks)
+
+
+def _check_tables(folder: RunFolder) -> Iterator[_Result]:
+    for section, names in REQUIRED_TABLES.items():
+        for name in names:
+            complete = storage.is_complete(folder.spark, folder.table(section, name))
+            yield "table_present", f"{section}/{name}", complete
 
 
 def run_audit(inputs: Inputs, report_path: str, run_folder: str | None = None) -> DataFrame:
@@ -106,28 +132,10 @@ def run_audit(inputs: Inputs, report_path: str, run_folder: str | None = None) -
     With a ``run_folder``, each required table must also have been written to its end. Returns
     ``check_name``, ``model`` (for a table, its name) and ``passed``; a failure is not an error.
     """
-    spark, models = inputs.spark, inputs.models()
-    checks = (partial(check, inputs, models) for check in _MODEL_CHECKS.values())
-    *passing, has_benchmark = run_together(spark, [*checks, partial(_has_benchmark, inputs)])
-    results = [
-        (check, model.name, model.name in passed)
-        for model in models
-        for check, passed in zip(_MODEL_CHECKS, passing)
-    ]
-    results.append(("benchmark_present", inputs.roles.benchmark, has_benchmark))
+    spark, results = inputs.spark, list(_check_data(inputs))
     if run_folder:
-        folder = RunFolder(spark, run_folder)
-        results += [
-            (
-                "table_present",
-                f"{section}/{name}",
-                storage.is_complete(spark, folder.table(section, name)),
-            )
-            for section, names in REQUIRED_TABLES.items()
-            for name in names
-        ]
-    lines = [
-        (f"{'PASS' if passed else 'FAIL'}: {check} {name}",) for check, name, passed in results
-    ]
-    small_frame(spark, lines, "line string").coalesce(1).write.mode("overwrite").text(report_path)
+        results += _check_tables(RunFolder(spark, run_folder))
+    lines = (f"{'PASS' if passed else 'FAIL'}: {check} {name}" for check, name, passed in results)
+    text = small_frame(spark, zip(lines), "line string").coalesce(1)
+    text.write.mode("overwrite").text(report_path)
     return small_frame(spark, results, f"check_name string, {MODEL} string, passed boolean")

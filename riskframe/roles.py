@@ -22,12 +22,16 @@ CODE = "code"
 SITE_AND_DIAGNOSIS_CODES = ("hospital_id", "icu_id", "apache_2_diagnosis", "apache_3j_diagnosis")
 
 
+class MissingColumnsError(ValueError):
+    """A table lacks columns that a job or a model needs."""
+
+
 def require_columns(frame: DataFrame, columns: Iterable[str], table: str = "the table") -> None:
-    """Raise ``ValueError`` naming each of ``columns`` that ``frame`` lacks."""
+    """Raise an error that names each of ``columns`` that ``frame`` lacks."""
     available = set(frame.columns)
     absent = [name for name in columns if name not in available]
     if absent:
-        raise ValueError(f"Columns absent from {table}: {', '.join(absent)}")
+        raise MissingColumnsError(f"Columns absent from {table}: {', '.join(absent)}")
 
 
 @dataclass(frozen=True)

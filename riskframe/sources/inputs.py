@@ -16,7 +16,7 @@ from riskframe.sources import storage
 from riskframe.sources.model_store import load_models
 from riskframe.sources.schemas import STAY_TYPES
 from riskframe.sources.score_files import read_scores
-from riskframe.sources.tables import is_csv, read_table
+from riskframe.sources.tables import CATALOG_PREFIX, is_csv, read_table
 
 STAYS = "encounters"
 NEW_STAYS = "unlabeled_encounters"
@@ -47,14 +47,17 @@ class Inputs:
     def find(self, table: str) -> str | None:
         """Where ``table`` is, if anywhere."""
         if table in self.locations:
-            return self.locations[table]
-        paths = (f"{self.folder}/{table}.{suffix}" for suffix in ("parquet", "csv") if self.folder)
+            paths = [self.locations[table]]
+            if paths[0].startswith(CATALOG_PREFIX):
+                return paths[0]
+        else:
+            paths = [f"{self.folder}/{table}.{kind}" for kind in ("parquet", "csv") if self.folder]
         return next((path for path in paths if storage.exists(self.spark, path)), None)
 
     def location(self, table: str) -> str:
         found = self.find(table)
         if found is None:
-            raise FileNotFoundError(f"Table {table} has no location and is not in {self.folder}")
+            raise FileNotFoundError(f"No table {table} at {self.locations.get(table, self.folder)}")
         return found
 
     def _keyed(self, table: str, schema: StructType) -> DataFrame:

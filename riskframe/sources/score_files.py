@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from riskframe.functions.columns import quoted
 from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles
 from riskframe.sources import storage
-from riskframe.sources.tables import CATALOG_PREFIX, read_table, write_csv
+from riskframe.sources.tables import is_csv, read_table, write_csv, written_csv_reader
 
 _FOLDER_PREFIX = f"{MODEL}="
 
@@ -29,24 +29,34 @@ def write_score_files(scores: DataFrame, location: str, roles: Roles = ICU) -> N
     write_csv(scores.select(*score_schema(roles).names), location, [MODEL])
 
 
+def _model_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    if not is_csv(spark, location):
+        return {}
+    names = storage.subfolders(spark, location, _FOLDER_PREFIX)
+    return {unquote(name.removeprefix(_FOLDER_PREFIX)): f"{location}/{name}" for name in names}
+
+
+def _require_models(models: Sequence[str], found: Container[str], location: str) -> None:
+    absent = [name for name in models if name not in found]
+    if absent:
+        raise ValueError(f"No scores at {location} for: {', '.join(absent)}")
+
+
 def read_scores(
     spark: SparkSession, location: str, models: Sequence[str] = (), roles: Roles = ICU
 ) -> DataFrame:
     """Read score files or any other score table, by default for all models.
 
-    With ``models``, only their files are scanned, and a model without scores is an error.
+    With ``models``, only their files are opened, and a model without scores is an error.
     """
-    scores = read_table(spark, location, score_schema(roles))
+    schema = score_schema(roles)
     if not models:
-        return scores
-    scores = scores.where(F.col(MODEL).isin(list(models)))
-    in_catalog = location.startswith(CATALOG_PREFIX)
-    folders = [] if in_catalog else storage.subfolders(spark, location, _FOLDER_PREFIX)
-    if folders:
-        found = {unquote(name.removeprefix(_FOLDER_PREFIX)) for name in folders}
-    else:
-        found = {name for (name,) in scores.select(MODEL).distinct().collect()}
-    absent = [name for name in models if name not in found]
-    if absent:
-        raise ValueError(f"No scores at {location} for: {', '.join(absent)}")
+        return read_table(spark, location, schema)
+    if folders := _model_folders(spark, location):
+        _require_models(models, folders, location)
+        reader = written_csv_reader(spark, schema).options(basePath=location, multiLine=False)
+        return reader.csv([folders[name] for name in dict.fromkeys(models)])
+    scores = read_table(spark, location, schema).where(F.col(MODEL).isin(list(models)))
+    found = {name for (name,) in scores.select(MODEL).distinct().collect()}
+    _require_models(models, found, location)
     return scores

@@ -11,8 +11,9 @@ def _resolve(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether anything matches ``location``, which may be a pattern."""
     file_system, path = _resolve(spark, location)
-    return file_system.exists(path)
+    return bool(file_system.globStatus(path))
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -103,6 +103,7 @@ def test_large_scale_paths_give_the_same_results(training, monkeypatch):
     specs = [presets.RIDGE, replace(FOREST, grid={"max_depth": (3,)}, tune=True)]
     direct = validate(training, specs, folds=2, inner_folds=2, refit=False)
     monkeypatch.setattr(batches, "COLLECT_BYTES", 0)
+    monkeypatch.setattr(batches, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(validation, "MAX_NODES", 0)
     merged = validate(training, specs, folds=2, inner_folds=2, refit=False)
     np.testing.assert_allclose(by_stay(merged.scores), by_stay(direct.scores), atol=1e-7)
