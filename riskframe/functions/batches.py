@@ -36,6 +36,12 @@ def packed(features: Features) -> tuple[Column, Column]:
     return packed_numbers(features.numbers), F.expr(words).alias("texts")
 
 
+def batch_lines(features: Features) -> dict[str, int]:
+    """Each feature's place in its one of the two :func:`packed` arrays."""
+    arrays = (features.numbers, features.of_kind(TEXT))
+    return {name: place for names in arrays for place, name in enumerate(names)}
+
+
 def _flatten(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
     return (lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists).flatten()
 

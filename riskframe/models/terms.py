@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from riskframe.functions.batches import Batch
+from riskframe.functions.batches import Batch, batch_lines
 from riskframe.roles import CODE, NUMERIC, TEXT, Features
 
 INDICATOR = "indicator"
@@ -55,8 +55,7 @@ class Encoder:
 
     def __init__(self, terms: Sequence[Term], features: Features):
         self.width = len(terms)
-        line = {name: i for i, name in enumerate(features.numbers)}
-        line |= {name: i for i, name in enumerate(features.of_kind(TEXT))}
+        line = batch_lines(features)
 
         def scaled(kind: str) -> _Scaled:
             places = [i for i, term in enumerate(terms) if term.kind == kind]

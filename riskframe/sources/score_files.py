@@ -12,7 +12,13 @@ from pyspark.sql.types import StructType
 from riskframe.functions.columns import quoted
 from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles
 from riskframe.sources import storage
-from riskframe.sources.tables import is_csv, read_table, write_csv, written_csv_reader
+from riskframe.sources.tables import (
+    CATALOG_PREFIX,
+    is_csv,
+    read_table,
+    write_csv,
+    written_csv_reader,
+)
 
 _FOLDER_PREFIX = f"{MODEL}="
 
@@ -29,9 +35,15 @@ def write_score_files(scores: DataFrame, location: str, roles: Roles = ICU) -> N
     write_csv(scores.select(*score_schema(roles).names), location, [MODEL])
 
 
+def _holds_score_files(spark: SparkSession, location: str) -> bool:
+    """Whether the location has CSV folders by model, or is what writing no scores leaves."""
+    if is_csv(spark, location):
+        return bool(storage.subfolders(spark, location, _FOLDER_PREFIX))
+    is_dataset = not location.startswith(CATALOG_PREFIX) and storage.is_complete(spark, location)
+    return is_dataset and storage.first_data_file(spark, location) is None
+
+
 def _model_folders(spark: SparkSession, location: str) -> dict[str, str]:
-    if not is_csv(spark, location):
-        return {}
     names = storage.subfolders(spark, location, _FOLDER_PREFIX)
     return {unquote(name.removeprefix(_FOLDER_PREFIX)): f"{location}/{name}" for name in names}
 
@@ -52,7 +64,8 @@ def read_scores(
     schema = score_schema(roles)
     if not models:
         return read_table(spark, location, schema)
-    if folders := _model_folders(spark, location):
+    if _holds_score_files(spark, location):
+        folders = _model_folders(spark, location)
         _require_models(models, folders, location)
         reader = written_csv_reader(spark, schema).options(basePath=location, multiLine=False)
         return reader.csv([folders[name] for name in dict.fromkeys(models)])

@@ -7,9 +7,10 @@ a byte per feature however many terms there are.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskframe.functions.batches import Batch, from_bytes
-from riskframe.models.terms import INDICATOR
+from riskframe.functions.batches import Batch, batch_lines, from_bytes
 from riskframe.roles import CODE, NUMERIC, TEXT, Features
 from riskframe.session import cached, pin
 from riskframe.training.dataset import Design, Rows, TrainingSet
@@ -28,69 +28,48 @@ BLOCK_SCHEMA = (
 )
 
 
-class Binning:
-    """How one design's features map to bins, and its terms to those bins.
+@dataclass(frozen=True)
+class BinLayout:
+    """Where each term's bins are found among the raw bins.
 
-    A term's own bin is ``lookup[lookup_start[term] + raw bin]``, one of ``term_width[term]``; the
-    rows up to one of them are those whose term value is at most :meth:`thresholds`.
+    Each feature's column has ``widths`` raw bins. A term reads one ``column`` and treats one raw
+    bin as ``special``: "missing", or its own category. An ``ordered`` term keeps the other bins and
+    moves the special one to ``special_bin``; any other term is 1 in the special bin and else 0.
     """
 
-    def __init__(self, design: Design, features: Features):
-        line = {name: i for i, name in enumerate(features.numbers)}
-        line |= {name: i for i, name in enumerate(features.of_kind(TEXT))}
-        by_feature = defaultdict(list)
-        for place, term in enumerate(design.terms):
-            by_feature[term.raw_feature].append(place)
-
-        count = len(design.terms)
-        self.column = np.zeros(count, np.intp)
-        # The raw bin that a term treats apart ("missing" or its category), and where that goes.
-        self.special, self.special_bin = np.zeros(count, np.intp), np.ones(count, np.intp)
-        self.ordered = np.array([term.kind == NUMERIC for term in design.terms])
-        self._sources, widths, cuts = [], [], [np.array([0.5])] * count
-        for column, (name, places) in enumerate(by_feature.items()):
-            first = design.terms[places[0]]
-            self.column[places] = column
-            if first.kind in (TEXT, CODE):
-                level_field = "category" if first.kind == TEXT else "code"
-                levels = [getattr(design.terms[place], level_field) for place in places]
-                self.special[places] = np.arange(len(places))
-                widths.append(len(places))
-            else:
-                levels = np.array(design.edges[places[0]][:-1])
-                self.special[places] = len(levels) + 1
-                widths.append(len(levels) + 2)
-            self._sources.append((first.kind, line[name], levels, first.fill))
-            for place in places:
-                term = design.terms[place]
-                if term.kind == NUMERIC:
-                    self.special_bin[place] = np.searchsorted(levels, term.fill)
-                    cuts[place] = (levels - term.center) / term.scale
-                elif term.kind == INDICATOR:
-                    cuts[place] = (cuts[place] - term.center) / term.scale
-
-        self.widths = np.array(widths)
-        self.dtype = np.min_scalar_type(self.widths.max() - 1)
-        self.term_width = np.array([len(each) + 1 for each in cuts])
-        self._cuts = np.concatenate([np.append(each, np.inf) for each in cuts])
-        self._cut_start = np.cumsum(self.term_width) - self.term_width
-        self._build_lookup()
-
-    def _build_lookup(self) -> None:
-        """All 0/1 terms share one strip with a single 1, entered at different offsets."""
+    widths: np.ndarray
+    column: np.ndarray
+    ordered: np.ndarray
+    special: np.ndarray
+    special_bin: np.ndarray
+
+    @property
+    def dtype(self) -> np.dtype:
+        return np.min_scalar_type(self.widths.max() - 1)
+
+    @property
+    def term_width(self) -> np.ndarray:
+        return np.where(self.ordered, self.special, 2)
+
+    @cached_property
+    def lookup(self) -> tuple[np.ndarray, np.ndarray]:
+        """A table and each term's start in it; the term's bin is ``table[start + raw bin]``.
+
+        All 0/1 terms share one strip with a single 1, which they enter at different offsets.
+        """
         widest = self.widths.max()
-        strips = [np.arange(2 * widest) == widest]
-        self.lookup_start = widest - self.special
-        size = 2 * widest
+        strips, size = [np.arange(2 * widest) == widest], 2 * widest
+        starts = widest - self.special
         for term in np.flatnonzero(self.ordered):
             strips.append(np.append(np.arange(self.special[term]), self.special_bin[term]))
-            self.lookup_start[term], size = size, size + len(strips[-1])
-        self.lookup = np.concatenate(strips).astype(np.intp)
+            starts[term], size = size, size + len(strips[-1])
+        return np.concatenate(strips).astype(np.intp), starts
 
     def term_bins(self, bins: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """For each of the ``rows`` of the raw ``bins``, the bin of the term beside it."""
+        table, starts = self.lookup
         raw = bins.take(self.column.take(terms) * bins.shape[1] + rows)
-        return self.lookup.take(self.lookup_start.take(terms) + raw)
+        return table.take(starts.take(terms) + raw)
 
     def above(self, bins: np.ndarray, term: int, bin_no: int) -> np.ndarray:
         """Which rows of the raw ``bins`` have the term in a higher bin than ``bin_no``."""
@@ -100,23 +79,64 @@ class Binning:
         higher = raw > bin_no
         return higher if self.special_bin[term] > bin_no else higher & (raw != special)
 
-    def thresholds(self, terms: np.ndarray, bins: np.ndarray) -> np.ndarray:
-        """The term values at which a fitted tree splits to separate ``bins`` from higher ones."""
-        return self._cuts[self._cut_start[terms] + bins]
+
+class _Source(NamedTuple):
+    """A raw feature: its line in a batch, and its bin edges or categories."""
+
+    kind: str
+    line: int
+    levels: Sequence
+    fill: float | None
+
+    @property
+    def width(self) -> int:
+        """Edges leave one more bin above them, and one for gaps."""
+        return len(self.levels) + (2 if self.kind == NUMERIC else 0)
 
     def bins(self, batch: Batch) -> np.ndarray:
-        """The raw bins of rows of the design's own split, with a line per feature."""
-        bins = np.empty((len(self.widths), len(batch)), self.dtype)
-        for column, (kind, line, levels, fill) in enumerate(self._sources):
-            if kind == TEXT:
-                place = {level: i for i, level in enumerate(levels)}
-                known = np.array([place.get(word, 0) for word in batch.vocabulary])
-                bins[column] = known[batch.texts[line]]
+        if self.kind == TEXT:
+            place = {level: i for i, level in enumerate(self.levels)}
+            return np.take(
+                [place.get(word, 0) for word in batch.vocabulary], batch.texts[self.line]
+            )
+        values = batch.numbers[self.line]
+        gap = np.searchsorted(self.levels, self.fill) if self.kind == CODE else self.width - 1
+        return np.where(np.isnan(values), gap, np.searchsorted(self.levels, values))
+
+
+class Binning:
+    """Turns one design's raw values into bins, and splits on bins back into term values."""
+
+    def __init__(self, design: Design, features: Features):
+        lines, columns = batch_lines(features), {}
+        self._sources, readings, cuts = [], [], []
+        for term, edges in zip(design.terms, design.edges):
+            name, kind = term.raw_feature, features.kinds[term.raw_feature]
+            if name not in columns:
+                columns[name] = len(columns)
+                levels = np.array(edges[:-1]) if kind == NUMERIC else []
+                self._sources.append(_Source(kind, lines[name], levels, term.fill))
+            source, ordered = self._sources[columns[name]], term.kind == NUMERIC
+            between = source.levels if ordered else np.array([0.5])
+            if kind == NUMERIC:
+                between = (between - term.center) / term.scale
             else:
-                values = batch.numbers[line]
-                gap = np.searchsorted(levels, fill) if kind == CODE else len(levels) + 1
-                bins[column] = np.where(np.isnan(values), gap, np.searchsorted(levels, values))
-        return bins
+                source.levels.append(term.category if kind == TEXT else term.code)
+            special_bin = np.searchsorted(source.levels, term.fill) if ordered else 1
+            readings.append((columns[name], ordered, source.width - 1, special_bin))
+            cuts.append(np.append(between, np.inf))
+        widths = np.array([source.width for source in self._sources])
+        self.layout = BinLayout(widths, *map(np.array, zip(*readings)))
+        self._cuts = np.concatenate(cuts)
+
+    def bins(self, batch: Batch) -> np.ndarray:
+        """The raw bins of rows of the design's own split, with a line per feature."""
+        return np.array([source.bins(batch) for source in self._sources], self.layout.dtype)
+
+    def thresholds(self, terms: np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """The term values at which a fitted tree splits to separate ``bins`` from higher ones."""
+        widths = self.layout.term_width
+        return self._cuts[(np.cumsum(widths) - widths)[terms] + bins]
 
 
 class Block(NamedTuple):
@@ -127,13 +147,15 @@ class Block(NamedTuple):
     bins: np.ndarray
 
     @classmethod
-    def read(cls, table: pa.Table | pa.RecordBatch, rows: Sequence[int], binning: Binning) -> Block:
+    def read(
+        cls, table: pa.Table | pa.RecordBatch, rows: Sequence[int], layout: BinLayout
+    ) -> Block:
         """The blocks in the given table rows, joined into one."""
 
         def parts(name: str, dtype: type) -> list[np.ndarray]:
             return [from_bytes(table[name][row], dtype) for row in rows]
 
-        bins = [part.reshape(len(binning.widths), -1) for part in parts("bins", binning.dtype)]
+        bins = [part.reshape(len(layout.widths), -1) for part in parts("bins", layout.dtype)]
         columns = (parts("positions", np.int64), parts("labels", np.int8), bins)
         return cls(*(np.concatenate(column, axis=-1) for column in columns))
 
@@ -146,12 +168,14 @@ class Block(NamedTuple):
         return pa.record_batch({**keys, "first_position": self.positions[:1], **data})
 
 
-def blocks_in(batch: pa.RecordBatch, binnings: dict[int, Binning]) -> Iterator[tuple[int, Block]]:
-    """The rows that an Arrow batch holds for each of the fits in ``binnings``."""
-    fits = batch["fit"].to_numpy()
-    for fit in np.unique(fits).tolist():
-        if fit in binnings:
-            yield fit, Block.read(batch, np.flatnonzero(fits == fit), binnings[fit])
+def blocks_in(
+    batches: Iterable[pa.RecordBatch], layouts: dict[int, BinLayout]
+) -> Iterator[tuple[int, Block]]:
+    """The rows that each Arrow batch holds for each of the fits in ``layouts``."""
+    for batch in batches:
+        fits = batch["fit"].to_numpy()
+        for fit in sorted(layouts.keys() & set(fits.tolist())):
+            yield fit, Block.read(batch, np.flatnonzero(fits == fit), layouts[fit])
 
 
 @contextmanager

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from riskframe.functions.batches import sum_arrays
 from riskframe.models.model import BOOSTED, Model, sigmoid
 from riskframe.models.trees import LEAF, Trees
-from riskframe.training.binning import Binning, Block, binned_blocks, blocks_in
+from riskframe.training.binning import BinLayout, Binning, Block, binned_blocks, blocks_in
 from riskframe.training.dataset import Fit, Split, TrainingSet
 
 HOLDOUT_ONE_IN = 10
@@ -57,14 +57,14 @@ class _Tree:
     largest: int = 0
     values: np.ndarray | None = None
 
-    def route(self, bins: np.ndarray, binning: Binning) -> np.ndarray:
+    def route(self, bins: np.ndarray, layout: BinLayout) -> np.ndarray:
         """Each row's node below the last level."""
         nodes = np.zeros(bins.shape[1], np.min_scalar_type(1 << len(self.levels)))
         for level in self.levels:
             right = np.zeros(len(nodes), bool)
             for node, (term, bin_no) in enumerate(level):
                 if term != LEAF:
-                    right |= (nodes == node) & binning.above(bins, term, bin_no)
+                    right |= (nodes == node) & layout.above(bins, term, bin_no)
             nodes = nodes + nodes + right
         return nodes
 
@@ -73,7 +73,7 @@ class _Tree:
 class _Probe:
     """What tasks evaluate for one fit."""
 
-    binning: Binning
+    layout: BinLayout
     holdout: Split
     label_weights: np.ndarray
     intercept: float
@@ -86,7 +86,7 @@ class _Probe:
         fit_weights = np.where(held_out, 0, weights)
         log_odds = np.full(len(weights), self.intercept)
         for tree in self.finished:
-            leaves = tree.route(block.bins, self.binning)
+            leaves = tree.route(block.bins, self.layout)
             log_odds += tree.values.take(leaves)
         if self.finished:
             yield "cover", np.bincount(leaves, fit_weights, len(self.finished[-1].values))
@@ -103,7 +103,7 @@ class _Probe:
         """Sums by statistic, group and bin: for all rows, then each open node but the largest."""
         groups = [np.flatnonzero(fitted)]
         for tree in self.growing:
-            nodes = tree.route(bins, self.binning)
+            nodes = tree.route(bins, self.layout)
             wanted = (node for node in range(1 << len(tree.levels)) if node != tree.largest)
             groups += [np.flatnonzero((nodes == node) & fitted) for node in wanted]
         rows = np.concatenate(groups)
@@ -111,7 +111,7 @@ class _Probe:
         # As the two parts of a complex number, gradient and curvature are summed in one sweep.
         slopes = (gradient + 1j * curvature)[rows]
         sums, counts = [], []
-        for column, width in zip(bins, self.binning.widths.tolist()):
+        for column, width in zip(bins, self.layout.widths.tolist()):
             cells = np.multiply(column.take(rows), len(groups), dtype=np.intp)
             cells += group
             counts.append(np.bincount(cells, minlength=width * len(groups)))
@@ -123,21 +123,21 @@ class _Probe:
     @property
     def result_bytes(self) -> int:
         groups = 1 + sum((1 << len(tree.levels)) - 1 for tree in self.growing)
-        return 24 * groups * int(self.binning.widths.sum())
+        return 24 * groups * int(self.layout.widths.sum())
 
 
 class _Cuts:
     """Every possible split of a design, as a range of bins plus or minus one special bin."""
 
-    def __init__(self, binning: Binning):
-        counts = binning.term_width - 1
+    def __init__(self, layout: BinLayout):
+        counts = layout.term_width - 1
         self.term = np.repeat(np.arange(len(counts)), counts)
         self.bin = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        column, ordered = binning.column[self.term], binning.ordered[self.term]
-        self._start = (np.cumsum(binning.widths) - binning.widths)[column]
-        self._stop = self._start + np.where(ordered, self.bin + 1, binning.widths[column])
-        self._special = self._start + binning.special[self.term]
-        self._sign = np.where(ordered, binning.special_bin[self.term] <= self.bin, -1)
+        column, ordered = layout.column[self.term], layout.ordered[self.term]
+        self._start = (np.cumsum(layout.widths) - layout.widths)[column]
+        self._stop = self._start + np.where(ordered, self.bin + 1, layout.widths[column])
+        self._special = self._start + layout.special[self.term]
+        self._sign = np.where(ordered, layout.special_bin[self.term] <= self.bin, -1)
 
     def __getitem__(self, place: int) -> tuple[int, int]:
         return int(self.term[place]), int(self.bin[place])
@@ -155,7 +155,8 @@ class _Booster:
         self.fit, self.learner = fit, fit.learner
         design = fit.design
         self.binning = Binning(design, training.features)
-        self._cuts = _Cuts(self.binning)
+        self._layout = self.binning.layout
+        self._cuts = _Cuts(self._layout)
         stops_early = sum(design.label_counts) > self.learner.early_stopping_rows
         parts = design.split.folds(HOLDOUT_ONE_IN)[0] if stops_early else (design.split, _NO_ROWS)
         self._holdout = parts[1]
@@ -171,7 +172,7 @@ class _Booster:
 
     def probe(self) -> _Probe:
         trees = (self._finished, self._growing)
-        return _Probe(self.binning, self._holdout, self._weights, self._intercept, *trees)
+        return _Probe(self._layout, self._holdout, self._weights, self._intercept, *trees)
 
     def advance(self, loss: np.ndarray, cover: np.ndarray, histograms: np.ndarray) -> None:
         """Record how the finished trees do, then add a level to each growing one."""
@@ -180,7 +181,7 @@ class _Booster:
         self.done = not self._growing or self._has_stalled()
         if self.done:
             return
-        total, *others = histograms.reshape(3, -1, self.binning.widths.sum()).swapaxes(0, 1)
+        total, *others = histograms.reshape(3, -1, self._layout.widths.sum()).swapaxes(0, 1)
         for tree in self._growing:
             measured = (1 << len(tree.levels)) - 1
             nodes, others = others[:measured], others[measured:]
@@ -212,7 +213,7 @@ class _Booster:
     def _add_level(self, tree: _Tree, histograms: Sequence[np.ndarray]) -> None:
         level, children = [], []
         for histogram in histograms:
-            whole = histogram[:, : self.binning.widths[0]].sum(axis=1, keepdims=True)
+            whole = histogram[:, : self._layout.widths[0]].sum(axis=1, keepdims=True)
             # The last candidate leaves the node whole, and wins unless a split does better.
             left = np.hstack([self._cuts.left_sums(histogram), whole])
             right = whole - left
@@ -254,10 +255,10 @@ class _Booster:
 
 def _scan(blocks: DataFrame, partitions: int, boosters: dict[int, _Booster]) -> None:
     probes = {fit: booster.probe() for fit, booster in boosters.items()}
-    binnings = {fit: probe.binning for fit, probe in probes.items()}
+    layouts = {fit: probe.layout for fit, probe in probes.items()}
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        for fit, block in blocks_in(batch, binnings):
+        for fit, block in blocks_in([batch], layouts):
             for name, array in probes[fit].measure(block):
                 yield f"{name} {fit}", array
 

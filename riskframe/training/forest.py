@@ -42,6 +42,7 @@ class _Crown:
     """The top of a forest: ``nodes`` sorted by tree and number, and which are still to be split."""
 
     splitter: Splitter
+    rows: int
     nodes: np.ndarray
     is_open: np.ndarray
 
@@ -50,7 +51,7 @@ class _Crown:
         roots = np.zeros(splitter.learner.n_estimators, NODE)
         roots["tree"], roots["node"], roots["term"] = np.arange(len(roots)), 1, LEAF
         roots["rows"] = math.ceil(rows * (1 - math.exp(-1)))
-        return cls(splitter, roots, np.ones(len(roots), bool))
+        return cls(splitter, rows, roots, np.ones(len(roots), bool))
 
     def larger_than(self, rows: int) -> np.ndarray:
         return self.is_open & (self.nodes["rows"] > rows)
@@ -61,28 +62,29 @@ class _Crown:
         nodes = np.concatenate([self.nodes[~replaced], *families])
         is_open = np.concatenate([self.is_open[~replaced], *opened])
         order = np.lexsort((nodes["node"], nodes["tree"]))
-        return _Crown(self.splitter, nodes[order], is_open[order])
+        return _Crown(self.splitter, self.rows, nodes[order], is_open[order])
 
     def members(self, block: Block, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, Members]]:
         """The block's rows in the ``wanted`` nodes, and those nodes' places, in batches."""
-        nodes, binning = self.nodes, self.splitter.binning
-        unused = np.zeros(len(nodes))
-        trees = Trees.from_heaps(*(nodes[name] for name in NODE.names[:4]), unused, unused)
+        unused = np.zeros(len(self.nodes))
+        structure = (self.nodes[name] for name in ("tree", "node", "term", "bin"))
+        trees = Trees.from_heaps(*structure, unused, unused)
 
-        def in_tree(tree: int) -> tuple[np.ndarray, ...]:
+        def in_tree(tree: int) -> Members:
             draws = self.splitter.draws(tree, block.positions)
             rows = np.flatnonzero(draws)
-            root = np.full(len(rows), np.searchsorted(nodes["tree"], tree))
-            reached = trees.leaves(
-                root, lambda terms, i: binning.term_bins(block.bins, terms, rows[i])
-            )
+
+            def read(terms: np.ndarray, walkers: np.ndarray) -> np.ndarray:
+                return self.splitter.layout.term_bins(block.bins, terms, rows[walkers])
+
+            reached = trees.leaves(np.full(len(rows), np.searchsorted(trees.tree, tree)), read)
             kept = wanted[reached]
-            return rows[kept], reached[kept], draws[rows[kept]]
+            return Members(rows[kept], reached[kept], draws[rows[kept]])
 
-        pending, gathered = np.unique(nodes["tree"][wanted]).tolist(), []
+        pending, gathered = np.unique(self.nodes["tree"][wanted]).tolist(), []
         while pending:
             gathered.append(in_tree(pending.pop()))
-            size = sum(len(rows) for rows, _, _ in gathered)
+            size = sum(len(members.row) for members in gathered)
             if size >= MEMBERS_AT_ONCE or (size and not pending):
                 rows, reached, draws = map(np.concatenate, zip(*gathered))
                 places, owner = np.unique(reached, return_inverse=True)
@@ -90,16 +92,16 @@ class _Crown:
                 gathered = []
 
 
-def _runs(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with its values, in their given order."""
+def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """Each distinct key, in order, with its values in their given order."""
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(values[order], starts[1:]))
+    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
 
 
 def _node_rows(fit: int, parts: Sequence[np.ndarray]) -> pa.RecordBatch:
     nodes = np.concatenate(parts)
-    by_tree = {tree: own.tobytes() for tree, own in _runs(nodes["tree"], nodes)}
+    by_tree = {tree: own.tobytes() for tree, own in _grouped(nodes["tree"], nodes).items()}
     return pa.record_batch(
         {"fit": [fit] * len(by_tree), "tree": list(by_tree), "nodes": list(by_tree.values())}
     )
@@ -111,14 +113,14 @@ def _nodes_in(table: pa.Table) -> list[np.ndarray]:
 
 def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> list[_Crown]:
     """Phase one, for one level."""
-    binnings = {fit: crown.splitter.binning for fit, crown in enumerate(crowns)}
+    layouts = {fit: crown.splitter.layout for fit, crown in enumerate(crowns)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, block in (each for batch in batches for each in blocks_in(batch, binnings)):
+        for fit, block in blocks_in(batches, layouts):
             crown, splitter = crowns[fit], crowns[fit].splitter
             for places, members in crown.members(block, crown.larger_than(task_rows)):
                 cells = splitter.count(block, members, splitter.candidates(crown.nodes[places]))
-                per_node = [own.tobytes() for _, own in _runs(cells["owner"], cells)]
+                per_node = [own.tobytes() for own in _grouped(cells["owner"], cells).values()]
                 yield pa.record_batch(
                     {"fit": [fit] * len(places), "place": places, "cells": per_node}
                 )
@@ -129,7 +131,7 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
         fit, place = (part.as_py() for part in key)
         splitter, node = crowns[fit].splitter, crowns[fit].nodes[[place]]
         candidates = splitter.candidates(node)
-        cells = np.zeros((len(candidates), splitter.binning.term_width.max()), CELL)
+        cells = np.zeros((len(candidates), splitter.layout.term_width.max()), CELL)
         cells["slot"], cells["bin"] = np.indices(cells.shape)
         for counted in (from_bytes(each, CELL) for batch in batches for each in batch["cells"]):
             for name in TALLIES:
@@ -139,48 +141,52 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
 
     counts = blocks.mapInArrow(count, "fit bigint, place bigint, cells binary")
     families = counts.groupBy("fit", "place").applyInArrow(decide, _NODES_SCHEMA).toArrow()
-    return [
-        crown.extended(
-            crown.larger_than(task_rows), _nodes_in(families.filter(pc.field("fit") == fit))
-        )
-        for fit, crown in enumerate(crowns)
-    ]
+    by_fit = (_nodes_in(families.filter(pc.field("fit") == fit)) for fit in layouts)
+    return [crown.extended(crown.larger_than(task_rows), own) for crown, own in zip(crowns, by_fit)]
 
 
 def _assign_tasks(crowns: Sequence[_Crown], task_rows: int, cores: int) -> list[np.ndarray]:
     """A task for each open node, -1 for the others; tasks get similar, bounded numbers of rows."""
-    loads = [np.where(crown.is_open, crown.nodes["rows"], 0) for crown in crowns]
-    budget = min(NODES_PER_TASK * task_rows, sum(load.sum() for load in loads) // cores + 1)
-    assigned, first = [], 0
-    for load in loads:
-        tasks = math.ceil(load.sum() / budget)
+    assigned, first, most_rows = [], 0, NODES_PER_TASK * task_rows
+    for crown in crowns:
+        load = np.where(crown.is_open, crown.nodes["rows"], 0)
+        tasks = min(cores, np.count_nonzero(load))
+        if crown.rows > most_rows:
+            tasks = max(tasks, math.ceil(load.sum() / most_rows))
         share = (np.cumsum(load) - load) / max(load.sum(), 1)
         assigned.append(np.where(load > 0, first + (share * tasks).astype(np.int64), -1))
         first += tasks
     return assigned
 
 
+def _rows_by_task(
+    crown: _Crown, tasks: np.ndarray, block: Block
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The block's rows that each task needs, once however many of the task's nodes hold them."""
+    needed: dict[int, np.ndarray] = {}
+    for places, members in crown.members(block, crown.is_open):
+        current = _grouped(tasks[places][members.owner], members.row)
+        # A task's nodes are consecutive, so a task that gets no more rows is complete.
+        yield from ((task, rows) for task, rows in needed.items() if task not in current)
+        needed = {
+            task: np.union1d(rows, needed.get(task, rows[:0])) for task, rows in current.items()
+        }
+    yield from needed.items()
+
+
 def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> DataFrame:
-    """Phase two. A row goes to a task once, however many of the task's nodes hold it."""
-    binnings = {fit: crown.splitter.binning for fit, crown in enumerate(crowns)}
+    """Phase two: the nodes below every open one."""
+    layouts = {fit: crown.splitter.layout for fit, crown in enumerate(crowns)}
     tasks = _assign_tasks(crowns, task_rows, blocks.sparkSession.sparkContext.defaultParallelism)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, block in (each for batch in batches for each in blocks_in(batch, binnings)):
-            needed: dict[int, np.ndarray] = {}
-            for places, members in crowns[fit].members(block, crowns[fit].is_open):
-                current = dict(_runs(tasks[fit][places][members.owner], members.row))
-                for task, rows in needed.items():
-                    if task in current:
-                        current[task] = np.append(current[task], rows)
-                    else:
-                        yield block.take(rows).to_row(fit, task)
-                needed = {task: np.unique(rows) for task, rows in current.items()}
-            yield from (block.take(rows).to_row(fit, task) for task, rows in needed.items())
+        for fit, block in blocks_in(batches, layouts):
+            for task, rows in _rows_by_task(crowns[fit], tasks[fit], block):
+                yield block.take(rows).to_row(fit, task)
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         task, fit = (part.as_py() for part in key)
-        crown, block = crowns[fit], Block.read(table, range(len(table)), binnings[fit])
+        crown, block = crowns[fit], Block.read(table, range(len(table)), layouts[fit])
         grown = [
             nodes
             for places, members in crown.members(block, tasks[fit] == task)
@@ -193,7 +199,9 @@ def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int)
     return routed.groupBy("task", "fit").applyInArrow(grow, _NODES_SCHEMA)
 
 
-def _assemble(fit: Fit, crown: _Crown, subtrees: DataFrame, max_nodes: int) -> Model:
+def _assemble(
+    fit: Fit, binning: Binning, crown: _Crown, subtrees: DataFrame, max_nodes: int
+) -> Model:
     """Join a crown and its subtrees into a model, which loads them only if they are few enough."""
     top = crown.nodes[~crown.is_open]
     survivor_weight, death_weight = crown.splitter.label_weights
@@ -203,7 +211,7 @@ def _assemble(fit: Fit, crown: _Crown, subtrees: DataFrame, max_nodes: int) -> M
         nodes = np.concatenate([top[(first <= top["tree"]) & (top["tree"] <= last)], *grown])
         deaths = nodes["deaths"] * death_weight
         cover = nodes["survivors"] * survivor_weight + deaths
-        threshold = crown.splitter.binning.thresholds(nodes["term"], nodes["bin"])
+        threshold = binning.thresholds(nodes["term"], nodes["bin"])
         contents = (nodes["term"], threshold, deaths / cover, cover)
         return Trees.from_heaps(nodes["tree"], nodes["node"], *contents)
 
@@ -220,18 +228,16 @@ def fit_forests(
     max_nodes: int = MAX_NODES,
 ) -> list[Model]:
     """Fit the forests. The two limits only divide the work; they have no effect on the trees."""
-    crowns = []
-    for _, learner, design in fits:
-        weights = learner.label_weights(design.label_counts)
-        splitter = Splitter(learner, Binning(design, training.features), weights)
+    binnings, crowns = [Binning(fit.design, training.features) for fit in fits], []
+    for (_, learner, design), binning in zip(fits, binnings):
+        splitter = Splitter(learner, binning.layout, learner.label_weights(design.label_counts))
         crowns.append(_Crown.of_roots(splitter, sum(design.label_counts)))
-    binnings = [crown.splitter.binning for crown in crowns]
     with binned_blocks(training, [fit.design for fit in fits], binnings) as blocks:
         while any(crown.larger_than(task_rows).any() for crown in crowns):
             crowns = _split_large_nodes(blocks, crowns, task_rows)
         subtrees = pin(_grow_subtrees(blocks, crowns, task_rows))
     assemblies = (
-        partial(_assemble, fit, crown, subtrees.where(F.col("fit") == place), max_nodes)
-        for place, (fit, crown) in enumerate(zip(fits, crowns))
+        partial(_assemble, *parts, subtrees.where(F.col("fit") == place), max_nodes)
+        for place, parts in enumerate(zip(fits, binnings, crowns))
     )
     return run_together(subtrees.sparkSession, assemblies)

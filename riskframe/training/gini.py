@@ -15,7 +15,7 @@ import numpy as np
 
 from riskframe.models.specs import Forest
 from riskframe.models.trees import LEAF
-from riskframe.training.binning import Binning, Block
+from riskframe.training.binning import BinLayout, Block
 
 # ``rows`` counts distinct rows; ``survivors`` and ``deaths`` count bootstrap draws.
 TALLIES = ("rows", "survivors", "deaths")
@@ -47,12 +47,51 @@ class Members(NamedTuple):
     draws: np.ndarray
 
 
+class _Runs:
+    """Members sorted by node and label, so that a cheap repeat spreads each node's values."""
+
+    def __init__(self, block: Block, members: Members, nodes: int):
+        run = 2 * members.owner + block.labels.take(members.row)
+        order = np.argsort(run.astype(np.min_scalar_type(2 * nodes)), kind="stable")
+        self._bins, self._run, self._row = block.bins, run.take(order), members.row.take(order)
+        self._weights = members.draws.take(order) + _ROW_UNIT
+        self._lengths = np.bincount(run, minlength=2 * nodes)
+        self._totals = _weighted_counts(self._run, self._weights, 2 * nodes)
+
+    def _per_member(self, per_node: np.ndarray) -> np.ndarray:
+        return np.repeat(per_node, self._lengths[::2] + self._lengths[1::2])
+
+    def histograms(self, layout: BinLayout, terms: np.ndarray) -> np.ndarray:
+        """For one term per node, a line per label that holds the nodes' bins in turn."""
+        raw = self._bins.take(
+            self._per_member(layout.column[terms] * self._bins.shape[1]) + self._row
+        )
+        if not layout.ordered[terms].any():
+            # Most 0/1 terms are rare categories, so only the ones are counted.
+            hits = np.flatnonzero(raw == self._per_member(layout.special[terms].astype(raw.dtype)))
+            ones = _weighted_counts(self._run[hits], self._weights[hits], len(self._totals))
+            by_run = np.column_stack([self._totals - ones, ones])
+            return np.array([by_run[label::2].ravel() for label in (0, 1)])
+        table, starts = layout.lookup
+        widths = layout.term_width[terms]
+        size, offsets = widths.sum(), np.cumsum(widths) - widths
+        cells = table.take(self._per_member(starts[terms]) + raw)
+        cells += np.repeat(offsets[:, None] + [0, size], self._lengths)
+        return _weighted_counts(cells, self._weights, 2 * size).reshape(2, size)
+
+
+def _weighted_counts(cells: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    counts = np.zeros(size, np.int64)
+    np.add.at(counts, cells, weights)
+    return counts
+
+
 @dataclass(frozen=True)
 class Splitter:
     """The rules of one forest."""
 
     learner: Forest
-    binning: Binning
+    layout: BinLayout
     label_weights: tuple[float, ...]
 
     def draws(self, tree: int, positions: np.ndarray) -> np.ndarray:
@@ -61,15 +100,15 @@ class Splitter:
         return np.searchsorted(_POISSON_CDF, chance)
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
-        """A column of distinct random terms per node, by Floyd's sampling."""
-        terms = len(self.binning.column)
+        """A column of distinct random terms per node, by Floyd's sampling; 0/1 terms come last."""
+        terms = len(self.layout.column)
         count = self.learner.terms_per_split(terms)
         tops = np.arange(terms - count, terms)[:, None]
         chance = _uniform(self.learner.random_state, _TERMS, nodes["tree"], nodes["node"], tops)
         chosen = (chance * (tops + 1)).astype(np.intp)
         for slot in range(1, count):
             chosen[slot, (chosen[:slot] == chosen[slot]).any(axis=0)] = tops[slot, 0]
-        return chosen
+        return np.sort(chosen, axis=0)
 
     def can_split(self, nodes: np.ndarray) -> np.ndarray:
         mixed = (nodes["survivors"] > 0) & (nodes["deaths"] > 0)
@@ -78,24 +117,10 @@ class Splitter:
 
     def count(self, block: Block, members: Members, candidates: np.ndarray) -> np.ndarray:
         """The non-empty histogram cells of every node's candidates, by slot, node and bin."""
-        binning, widths = self.binning, self.binning.term_width[candidates]
-        # With the rows in runs by node and label, anything per run is spread by a cheap repeat.
-        run = 2 * members.owner + block.labels.take(members.row)
-        lengths = np.bincount(run, minlength=2 * candidates.shape[1])
-        per_node = lengths[::2] + lengths[1::2]
-        order = np.argsort(run.astype(np.min_scalar_type(len(lengths))), kind="stable")
-        row, weights = members.row.take(order), members.draws.take(order) + _ROW_UNIT
-        histograms = []
-        for terms, width in zip(candidates, widths):
-            places = np.repeat(binning.column[terms] * block.bins.shape[1], per_node)
-            places += row
-            entries = np.repeat(binning.lookup_start[terms], per_node)
-            entries += block.bins.take(places)
-            cells, ends = binning.lookup.take(entries), np.cumsum(width)
-            cells += np.repeat((ends - width)[:, None] + [0, ends[-1]], lengths)
-            histograms.append(np.zeros((2, ends[-1]), np.int64))
-            np.add.at(histograms[-1].ravel(), cells, weights)
-        sums, starts = np.hstack(histograms), np.cumsum(widths) - widths.ravel()
+        runs = _Runs(block, members, candidates.shape[1])
+        widths = self.layout.term_width[candidates]
+        sums = np.hstack([runs.histograms(self.layout, terms) for terms in candidates])
+        starts = np.cumsum(widths) - widths.ravel()
         filled = np.flatnonzero(sums[0] + sums[1])
         segment = np.repeat(np.arange(widths.size), widths.ravel())[filled]
         rows, draws = np.divmod(sums.take(filled, axis=1), _ROW_UNIT)
@@ -149,7 +174,7 @@ class Splitter:
             is_parent = nodes["term"] != LEAF
             moving = np.flatnonzero(is_parent.take(members.owner))
             row, owner, draws = (column.take(moving) for column in members)
-            term_bins = self.binning.term_bins(block.bins, nodes["term"].take(owner), row)
+            term_bins = self.layout.term_bins(block.bins, nodes["term"].take(owner), row)
             left_child = (2 * np.cumsum(is_parent) - 2).take(owner)
             child = left_child + (term_bins > nodes["bin"].take(owner))
             kept = np.flatnonzero(still_open.take(child))

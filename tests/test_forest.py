@@ -25,7 +25,7 @@ def forests(training, design):
 
 @pytest.fixture(scope="module")
 def splitter(training, design):
-    return Splitter(LEARNER, Binning(design, training.features), (1.0, 1.0))
+    return Splitter(LEARNER, Binning(design, training.features).layout, (1.0, 1.0))
 
 
 def test_predicts_stays_it_has_not_seen(forests):
@@ -41,10 +41,10 @@ def test_every_node_matches_its_bootstrap_rows(forests, training, design, splitt
         return weights @ labels * (weights @ (1 - labels)) / weights.sum()
 
     def best_impurity(weights):
-        binning = splitter.binning
+        binning = Binning(design, training.features)
         return min(
             impurity(weights * left) + impurity(weights * ~left)
-            for term, width in enumerate(binning.term_width)
+            for term, width in enumerate(binning.layout.term_width)
             for left in values[:, term] <= binning.thresholds(term, np.arange(width - 1))[:, None]
             if min(np.count_nonzero(weights * left), np.count_nonzero(weights * ~left)) >= 10
         )
@@ -77,7 +77,7 @@ def test_randomness_is_fair(splitter):
     nodes["node"] = np.arange(len(nodes))
     chosen = splitter.candidates(nodes)
     assert np.diff(np.sort(chosen, axis=0), axis=0).all()
-    counts = np.bincount(chosen.ravel(), minlength=len(splitter.binning.column))
+    counts = np.bincount(chosen.ravel(), minlength=len(splitter.layout.column))
     np.testing.assert_allclose(counts, counts.mean(), rtol=0.08)
 
 

@@ -103,3 +103,6 @@ def test_score_files_keep_names_and_digits(spark, tmp_path):
     assert read_scores(spark, location, ["7.0"]).count() == 1
     with pytest.raises(ValueError, match="a b/c"):
         read_scores(spark, location, ["007", "a b/c*"])
+    write_score_files(small_frame(spark, [], columns.toDDL()), location)
+    with pytest.raises(ValueError, match="No scores"):
+        read_scores(spark, location, ["007"])
