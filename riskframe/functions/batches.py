@@ -135,7 +135,7 @@ def sum_arrays(
     measure: Callable[[pa.RecordBatch], Partials],
     *,
     result_bytes: int,
-    partitions: int | None = None,
+    partitions: int,
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that ``measure`` yields for each Arrow batch of ``frame``.
 
@@ -152,8 +152,7 @@ def sum_arrays(
     def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_to_rows(_add_up(_from_rows(table)), key[1].as_py()))
 
-    sums = frame.mapInArrow(sum_partition, _PARTIAL_SCHEMA)
-    parts = frame.rdd.getNumPartitions() if partitions is None else partitions
+    sums, parts = frame.mapInArrow(sum_partition, _PARTIAL_SCHEMA), partitions
     while parts > 1 and parts * result_bytes > COLLECT_BYTES:
         fan_in = min(MERGE_FAN_IN, max(2, MERGE_BYTES // result_bytes))
         grouped = sums.withColumn("merged", F.expr(f"part DIV {fan_in}")).groupBy("name", "merged")

@@ -49,7 +49,6 @@ class RankedScores:
             "threshold",
             {"tp": "deaths", "fp": "survivors"},
             descending=True,
-            with_next=True,
         )
 
     def metrics(self) -> DataFrame:

@@ -6,7 +6,7 @@ the window inside each slice, and add offsets from the small table of slice tota
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,35 @@ from riskframe.session import pin
 SLICES_PER_PARTITION = 32
 MAX_SLICE_BITS = 20
 
+_SLICE_KEYS = ["_slice", "_group"]
+_FROM_START = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
+
+def _sums_within_slices(amounts: Mapping[str, str], sort: str) -> Iterator[str]:
+    inside = f"PARTITION BY _slice, _group ORDER BY {sort}"
+    for name, amount in amounts.items():
+        yield f"sum({amount}) OVER ({inside} {_FROM_START} CURRENT ROW) AS {name}_upto"
+        yield f"sum({amount}) OVER ({inside} {_FROM_START} UNBOUNDED FOLLOWING) AS {name}_total"
+        yield f"lead({amount}) OVER ({inside}) AS {name}_next"
+
+
+def _sums_across_slices(
+    sliced: DataFrame, amounts: Mapping[str, str], order: str, descending: bool
+) -> DataFrame:
+    """Per slice and group: the sum ``before`` it, the amount ``after`` it, the sum ``overall``."""
+    across, first = "PARTITION BY _group ORDER BY _slice", "max_by" if descending else "min_by"
+    per_slice, offsets = [], []
+    for name, amount in amounts.items():
+        per_slice.append(f"sum({amount}) AS _{name}")
+        per_slice.append(f"{first}({amount}, {quoted(order)}) AS _{name}_first")
+        offsets += [
+            f"sum(_{name}) OVER ({across} {_FROM_START} 1 PRECEDING) AS _{name}_before",
+            f"sum(_{name}) OVER ({across} {_FROM_START} UNBOUNDED FOLLOWING) AS _{name}_overall",
+            f"lead(_{name}_first) OVER ({across}) AS _{name}_after",
+        ]
+    totals = sliced.groupBy(*_SLICE_KEYS).agg(*map(F.expr, per_slice))
+    return totals.selectExpr(*_SLICE_KEYS, *offsets)
+
 
 def running_totals(
     frame: DataFrame,
@@ -25,43 +54,34 @@ def running_totals(
     amounts: Mapping[str, str],
     *,
     descending: bool = False,
-    with_next: bool = False,
 ) -> DataFrame:
     """Accumulate ``amounts`` (name to SQL expression) along ``order`` within each group.
 
-    Adds ``<name>_upto``, the sum up to and including the row, and ``<name>_total``, the group's
-    sum; ``with_next`` adds ``<name>_next``, the following row's amount. Collapse rows with equal
-    ``order`` first. Slices are ranges of the actual values, so they are balanced under any
-    distribution, and they are pinned, so that a retried task sees the same ones.
+    Adds ``<name>_upto``, the sum up to and including the row, ``<name>_total``, the group's sum,
+    and ``<name>_next``, the following row's amount; Spark prunes those that go unused. Collapse
+    rows with equal ``order`` first. Slices are ranges of the actual values, so they are balanced
+    under any distribution, and they are pinned, so that a retried task sees the same ones.
     """
-    direction = F.desc(order) if descending else F.asc(order)
-    ranged = frame.repartitionByRange(*groups, direction)
-    # Unlike plain columns, structs are equal when their fields are null.
-    group = F.struct(*groups) if groups else F.struct(F.col("_slice").isNull())
-    sliced = pin(ranged.withColumn("_slice", F.spark_partition_id())).withColumn("_group", group)
-
+    ranged = frame.repartitionByRange(*groups, F.desc(order) if descending else F.asc(order))
+    pinned = pin(ranged.withColumn("_slice", F.spark_partition_id()))
+    # Unlike plain columns, structs join when their fields are null.
+    sliced = pinned.withColumn("_group", F.struct(*groups or [F.col("_slice").isNull()]))
     sort = f"{quoted(order)} {'DESC' if descending else 'ASC'}"
-    inside = f"PARTITION BY _slice, _group ORDER BY {sort}"
-    across = "PARTITION BY _group ORDER BY _slice"
-    so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    first = "max_by" if descending else "min_by"
-    per_slice, offsets, local, results = [], [], [], []
-    for name, amount in amounts.items():
-        per_slice.append(f"sum({amount}) AS _{name}")
-        offsets.append(f"sum(_{name}) OVER ({across} {so_far} 1 PRECEDING) AS _{name}_before")
-        offsets.append(f"sum(_{name}) OVER ({across} {so_far} UNBOUNDED FOLLOWING) AS {name}_total")
-        local.append(f"sum({amount}) OVER ({inside} {so_far} CURRENT ROW) AS _{name}_upto")
-        results += [f"coalesce(_{name}_before, 0) + _{name}_upto AS {name}_upto", f"{name}_total"]
-        if with_next:
-            per_slice.append(f"{first}({amount}, {quoted(order)}) AS _{name}_first")
-            offsets.append(f"lead(_{name}_first) OVER ({across}) AS _{name}_after")
-            local.append(f"lead({amount}) OVER ({inside}) AS _{name}_next")
-            results.append(f"coalesce(_{name}_next, _{name}_after) AS {name}_next")
-
-    keys = ["_slice", "_group"]
-    slices = sliced.groupBy(*keys).agg(*map(F.expr, per_slice)).selectExpr(*keys, *offsets)
-    joined = sliced.selectExpr("*", *local).join(slices, keys)
-    return joined.selectExpr(*map(quoted, frame.columns), *results)
+    local = sliced.selectExpr("*", *_sums_within_slices(amounts, sort))
+    if pinned.rdd.getNumPartitions() <= 1:
+        return local.drop(*_SLICE_KEYS)
+
+    joined = local.join(_sums_across_slices(sliced, amounts, order, descending), _SLICE_KEYS)
+    combined = (
+        expression
+        for name in amounts
+        for expression in (
+            f"coalesce(_{name}_before, 0) + {name}_upto AS {name}_upto",
+            f"_{name}_overall AS {name}_total",
+            f"coalesce({name}_next, _{name}_after) AS {name}_next",
+        )
+    )
+    return joined.selectExpr(*map(quoted, frame.columns), *combined)
 
 
 def seeded_hash(key: str, seed: int, purpose: str) -> Column:

@@ -183,8 +183,8 @@ def collect_terms(
 ) -> list[list[FittedTerm]]:
     """Each subset's terms in order, for a model to hold; more than ``MAX_TERMS`` is an error."""
     most = MAX_TERMS * len(subsets)
-    terms = terms_by_subset(rows, features, subsets, bins).orderBy("subset", "place")
-    found = terms.limit(most + 1).select("subset", "is_constant", "edges", *Term._fields).toArrow()
+    terms = terms_by_subset(rows, features, subsets, bins).limit(most + 1)
+    found = terms.orderBy("place").select("subset", "is_constant", "edges", *Term._fields).toArrow()
     if len(found) > most:
         raise ValueError(f"More than {MAX_TERMS} terms: exclude the features that hold free text")
     grouped = [[] for _ in subsets]

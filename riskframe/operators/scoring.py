@@ -22,12 +22,15 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
     """``stays``, checked for the models' columns and, for large ensembles, spread over all cores.
 
     Spark sizes tasks by bytes, which says little about the work of walking thousands of nodes.
+    An input that is large enough to keep all cores busy anyway is not shuffled.
     """
     for model in models:
         require_columns(stays, model.features.names, f"the input of {model.name}")
     if sum(model.node_count for model in models) < HEAVY_NODES or stays.isStreaming:
         return stays
-    return stays.repartition(task_count(stays.sparkSession, stays.count()))
+    spark = stays.sparkSession
+    tasks = task_count(spark, stays.count())
+    return stays if tasks > spark.sparkContext.defaultParallelism else stays.repartition(tasks)
 
 
 def _score_in_shards(numbered: DataFrame, model: Model, column: str) -> DataFrame:
@@ -65,6 +68,12 @@ def score(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> Dat
     return _by_model(_side_by_side(stays, models, keep), models, keep)
 
 
+def score_distinct(stays: DataFrame, models: Sequence[Model], roles: Roles = ICU) -> DataFrame:
+    """:func:`score` with one row per key. Copies go afterwards, so only scores are shuffled."""
+    scored = distinct_stays(_side_by_side(stays, models, [roles.key]), roles)
+    return _by_model(scored, models, [roles.key])
+
+
 def score_table(rows: DataFrame, models: Sequence[Model], roles: Roles = ICU) -> DataFrame:
     """Score labelled rows into the layout that the evaluation operators read."""
     scored = score(rows, models, [roles.key, roles.label])
@@ -79,6 +88,6 @@ def template_predictions(
     The scores are pinned so that the join has a plain shuffle on both sides, which lets Spark
     split a key that the template repeats very often.
     """
-    scored = pin(_side_by_side(distinct_stays(stays, roles), models, [roles.key]))
+    scored = pin(distinct_stays(_side_by_side(stays, models, [roles.key]), roles))
     matched = template.select(roles.key).join(scored, roles.key, "left")
     return _by_model(matched, models, [roles.key]).withColumnRenamed("probability", roles.label)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import calibration, checks, metrics, scoring, sketches, thresholds
-from riskframe.operators.cohort import benchmark_scores, distinct_stays
+from riskframe.operators.cohort import benchmark_scores
 from riskframe.operators.metrics import METRICS, RankedScores, probability_metrics, valid_scores
 from riskframe.plans.evaluate import with_benchmark
 from riskframe.roles import FOLD, ICU, MODEL
@@ -28,7 +28,7 @@ def _ranked_with_benchmark(spark: SparkSession, folder: str, *within: str) -> Ra
 def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """Every saved model's probability for every new stay."""
     inputs = Inputs(spark, folder)
-    return scoring.score(distinct_stays(inputs.new_stays), inputs.models(), [ICU.key])
+    return scoring.score_distinct(inputs.new_stays, inputs.models())
 
 
 def template_predictions(spark: SparkSession, folder: str) -> DataFrame:

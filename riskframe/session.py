@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 512
-MAX_TASK_ROWS = 500_000
+MAX_TASK_ROWS = 200_000
 CONCURRENT_ACTIONS = 6
 
 DEFAULT_SETTINGS = {

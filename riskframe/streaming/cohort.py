@@ -15,6 +15,26 @@ from riskframe.roles import ICU, Roles
 from riskframe.streaming.runner import BATCH, start, write_batch
 
 REPLACES = "replaces"
+BROADCAST_PATIENTS = 2_000_000
+
+
+def _kept_stays(batch: DataFrame, batch_id: int, table: str, roles: Roles) -> DataFrame:
+    """For the batch's patients, as ``_patient``, the key of the stay that earlier batches kept.
+
+    With a batch of ordinary size the stored keys are filtered as they are read, not shuffled.
+    """
+    keys = batch.select(roles.patient, roles.key)
+    stored = keys.limit(0)
+    if batch_id > 0:
+        stored = batch.sparkSession.read.schema(keys.schema).parquet(table)
+        stored = stored.where(F.col(BATCH) < batch_id)
+        if keys.count() <= BROADCAST_PATIENTS:
+            arriving = F.broadcast(keys.select(F.col(roles.patient).alias("_arriving")))
+            stored = stored.join(
+                arriving, F.col(roles.patient).eqNullSafe(F.col("_arriving")), "semi"
+            )
+    by_patient = stored.groupBy(F.col(roles.patient).alias("_patient"))
+    return by_patient.agg(F.min(roles.key).alias(REPLACES))
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, output: str, roles: Roles = ICU) -> None:
@@ -24,13 +44,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, output: str, roles: Roles = IC
     """
     table = f"{output}/cohort"
     arrivals = first_stays(adult_stays(batch, roles), roles)
-    stored = arrivals.limit(0)
-    if batch_id > 0:
-        reader = batch.sparkSession.read.schema(batch.select(roles.patient, roles.key).schema)
-        stored = reader.parquet(table).where(F.col(BATCH) < batch_id)
-    kept = stored.groupBy(F.col(roles.patient).alias("_patient")).agg(
-        F.min(roles.key).alias(REPLACES)
-    )
+    kept = _kept_stays(batch, batch_id, table, roles)
     changes = arrivals.join(kept, F.col(roles.patient).eqNullSafe(F.col("_patient")), "left")
     is_earlier = F.col(REPLACES).isNull() | (F.col(roles.key) < F.col(REPLACES))
     write_batch(changes.where(is_earlier).drop("_patient"), table, batch_id)

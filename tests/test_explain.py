@@ -165,7 +165,7 @@ def test_importance_ignores_row_order(models, importance, rows):
 
 def test_dependence_equals_forcing_the_feature(models, rows, local_rows):
     names = ["d1_lactate_max", "ventilated_apache", "never_recorded", "absent"]
-    curves = partial_dependence(rows, models, names).toPandas()
+    curves = partial_dependence(rows, models, names).toPandas().sort_values("grid_no")
     assert curves.groupby("raw_feature").size().to_dict() == {names[0]: 300, names[1]: 6}
     grid = curves.query("model == 'linear' and raw_feature == @names[0]").grid_value
     np.testing.assert_allclose(grid, np.linspace(*local_rows[names[0]].quantile([0.05, 0.95]), 100))

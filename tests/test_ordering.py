@@ -21,7 +21,7 @@ def test_running_totals_cross_slices_and_keep_null_groups(spark, descending):
     )
     frame = to_spark(spark, table)
     totals = running_totals(
-        frame, ["site"], "score", {"n": "count"}, descending=descending, with_next=True
+        frame, ["site"], "score", {"n": "count"}, descending=descending
     )
     actual = totals.toPandas().sort_values("score", ascending=not descending)
     by_site = actual.groupby("site", dropna=False)["count"]

@@ -53,6 +53,11 @@ def test_linear_scoring_stays_in_the_jvm(spark, small_tables, plan_of):
     assert shuffles(plan) == 0
 
 
+def test_scoring_shuffles_scores_and_not_features(spark, small_tables, plan_of):
+    plan = plan_of(evaluation.score_saved_models(spark, small_tables))
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", plan) == ["2"]
+
+
 def test_ranking_a_stays_factors_adds_no_shuffle(spark, small_tables, plan_of):
     plan = plan_of(explanation.top_risk_factors(spark, small_tables))
     assert shuffles(plan) == 1
