@@ -55,6 +55,7 @@ def category(name: str) -> str:
 
 
 def floating_columns(frame: DataFrame) -> set[str]:
+    """The columns that can hold NaN."""
     return {name for name, dtype in frame.dtypes if dtype in ("double", "float")}
 
 
@@ -117,6 +118,7 @@ def variable_name(names: Sequence[str]) -> Column:
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+    """A rate that is 0 when there is nothing to divide by."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

@@ -25,6 +25,7 @@ SUM_GROUP = 16
 
 
 def fits_in_sql(model: Model) -> bool:
+    """Whether the model is linear and small enough to be written out as an expression."""
     return model.family == LINEAR and np.count_nonzero(model.coefficients) <= MAX_SQL_TERMS
 
 

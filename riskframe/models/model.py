@@ -21,6 +21,7 @@ MAX_NODES = 4_000_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as probabilities."""
     with np.errstate(over="ignore"):
         return 1 / (1 + np.exp(-log_odds))
 

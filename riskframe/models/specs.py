@@ -13,6 +13,7 @@ from riskframe.roles import SITE_AND_DIAGNOSIS_CODES
 UNWEIGHTED = "none"
 BALANCED = "balanced"
 MAX_DEPTH = 30
+MAX_BOOSTED_DEPTH = 10
 
 # Named groups of features that a specification can leave out.
 EXCLUSION_SETS = {"reduced_logistic_no_codes": SITE_AND_DIAGNOSIS_CODES}
@@ -99,7 +100,8 @@ class Boosting(Learner):
 
     def _in_range(self) -> bool:
         sizes = (self.max_iter, self.max_depth, self.min_samples_leaf)
-        return min(sizes) >= 1 and self.learning_rate > 0 and self.l2_regularization >= 0
+        sized = min(sizes) >= 1 and self.max_depth <= MAX_BOOSTED_DEPTH
+        return sized and self.learning_rate > 0 and self.l2_regularization >= 0
 
 
 # Model types and penalties as configuration files spell them.

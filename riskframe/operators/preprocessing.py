@@ -1,7 +1,8 @@
 """Fitting imputation, scaling and encoding on training rows, and applying them to other stays.
 
 The fitted state is a table with a row per :class:`~riskframe.models.terms.Term`. It is applied
-by joins, so the number of categories is not limited by any machine's memory.
+by joins, so the number of categories is not limited by any machine's memory. Only tables with a
+row or two per column are broadcast without counting them first.
 """
 
 from __future__ import annotations

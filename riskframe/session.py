@@ -104,9 +104,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame.hint("merge")
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
     """Tasks for compute-heavy work on ``rows`` rows: one per core, none tiny and none huge."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / MIN_TASK_ROWS))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))
     return max(1, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
 
 

@@ -24,6 +24,7 @@ _FOLDER_PREFIX = f"{MODEL}="
 
 
 def score_schema(roles: Roles = ICU) -> StructType:
+    """The columns of a score table."""
     return StructType.fromDDL(
         f"{MODEL} string, {quoted(roles.key)} bigint, {FOLD} int,"
         f" {OBSERVED} int, {PREDICTED} double"

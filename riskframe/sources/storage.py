@@ -17,6 +17,7 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a single file rather than a folder or a pattern."""
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)
 

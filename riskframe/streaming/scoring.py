@@ -33,4 +33,5 @@ def start_scoring(
 
 
 def stored_predictions(spark: SparkSession, output: str) -> DataFrame:
+    """The predictions of all batches that have been committed."""
     return spark.read.parquet(f"{output}/predictions")

@@ -81,6 +81,7 @@ class _Probe:
     growing: Sequence[_Tree]
 
     def measure(self, block: Block) -> Iterator[tuple[str, np.ndarray]]:
+        """The finished trees' losses, the newest one's leaf weights, and the next histograms."""
         held_out = self.holdout.holds(block.positions)
         weights = self.label_weights[block.labels]
         fit_weights = np.where(held_out, 0, weights)
@@ -283,4 +284,5 @@ def boost(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, list[
 
 
 def fit_boosting(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
+    """:func:`boost` without the learning curves."""
     return [model for model, _ in boost(training, fits)]

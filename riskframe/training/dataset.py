@@ -24,6 +24,8 @@ from riskframe.roles import ICU, TEXT, Features, Roles
 from riskframe.session import cached, pin, task_count
 
 TREE_BINS = 255
+# With fewer rows, a task would spend longer sending its sums than computing them.
+MIN_SCAN_ROWS = 2_048
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,8 @@ class Split:
 
 
 class Fold(NamedTuple):
+    """The rows that a model is fitted on, and those held out from it."""
+
     train: Split
     test: Split
 
@@ -172,7 +176,7 @@ def training_set(
     size, survivors = rows.agg(F.count("*"), F.count_if(F.col(roles.label) == 0)).first()
     if not size:
         raise ValueError("There are no labelled rows to train on")
-    partitions = task_count(rows.sparkSession, size)
+    partitions = task_count(rows.sparkSession, size, MIN_SCAN_ROWS)
     compact = rows.select(
         F.col(roles.key).alias("key"),
         F.col(roles.label).cast("int").alias("label"),

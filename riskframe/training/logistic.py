@@ -150,4 +150,5 @@ def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Mod
 
 
 def fit_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
+    """:func:`solve_logistic` without the losses."""
     return [model for model, _ in solve_logistic(training, fits)]

@@ -79,7 +79,8 @@ def fit_all(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
 def _predictor(models: Sequence[Model], together: bool) -> Callable[[np.ndarray], np.ndarray]:
     """Maps a design matrix to a line of probabilities per model.
 
-    One matrix product for all is much faster, but may differ in the last bit between equal rows.
+    One matrix product for all is much faster, but may differ in the last bit between equal rows,
+    so it is rounded.
     """
     if together and all(model.family == LINEAR for model in models):
         coefficients = np.array([model.coefficients for model in models])
@@ -190,9 +191,8 @@ def _search(
     searches = defaultdict(list)
     for (name, number, learner), places in variants.items():
         defined = [aucs[place] for place in places if aucs.get(place) is not None]
-        searches[name, number].append(
-            Trial(learner, statistics.fmean(defined) if defined else None)
-        )
+        mean = statistics.fmean(defined) if defined else None
+        searches[name, number].append(Trial(learner, mean))
     return {
         search: sorted(trials, key=lambda trial: 1 if trial.roc_auc is None else -trial.roc_auc)
         for search, trials in searches.items()
@@ -230,7 +230,7 @@ def validate(
     models = dict(zip(fits, fit_all(training, list(fits.values()))))
 
     per_fold = [model for (_, number), model in models.items() if number != FINAL]
-    scores = pin(_out_of_fold(training, per_fold, [fold.test for fold in outer])) if outer else None
+    scores = _out_of_fold(training, per_fold, [fold.test for fold in outer]) if outer else None
     return Validation(scores, [models[spec.name, FINAL] for spec in specs if refit], searches)
 
 

@@ -5,23 +5,26 @@ import pytest
 
 from riskframe.operators.cohort import labelled, select_cohort
 from riskframe.session import SHARED_FOLDER_SETTING, build_session
+from riskframe.training import dataset
 from riskframe.training.dataset import EVERY_ROW, training_set
 from tests.made_up import make_stays, to_spark
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session in which even tiny inputs have several partitions, slices and batches."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
-        # Small batches and uncoalesced partitions give tiny inputs several slices and batches.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "300",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dataset, "MIN_SCAN_ROWS", 512)
+        yield session
     session.stop()
 
 

@@ -1,6 +1,7 @@
 """Properties of the plans that matter on a cluster and that small results cannot show."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -68,3 +69,9 @@ def test_intermediate_results_go_to_the_named_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert new_folder(spark, "x").startswith(shared)
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "x")
