@@ -8,6 +8,8 @@ in the Hessian's eigenbasis, where every fit's linear system is diagonal.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 
 TOLERANCE = 1e-5
@@ -66,8 +68,10 @@ class ProximalNewton:
         self._weigh_trials(loss, curvature, gradient)
         promise = self._propose() * np.maximum(self._scale[self.active] / curvature, 1)
         self._steps += 1
-        within_budget = self._steps <= self._max_steps[self.active]
-        self.active = self.active[(promise > TOLERANCE) & within_budget]
+        unfinished, may_go_on = promise > TOLERANCE, self._steps <= self._max_steps[self.active]
+        if (unfinished & ~may_go_on).any():
+            logging.getLogger(__name__).warning("A logistic fit reached max_iter before converging")
+        self.active = self.active[unfinished & may_go_on]
 
     def _factor(self, hessian: np.ndarray) -> None:
         """Eliminate the intercept, by centring the terms, and diagonalise the rest."""
