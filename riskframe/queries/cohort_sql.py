@@ -1,6 +1,6 @@
 """The cohort analyses in DuckDB SQL."""
 
-from riskframe.queries.shared_sql import CODE_FEATURES, NOT_FEATURES, TEXT_FEATURES, WITH
+from riskframe.queries.shared_sql import CODE_FEATURES, NOT_FEATURES, WITH
 
 _STAY = "encounter_id, patient_id, hospital_id, if(isnan(age), NULL, age) AS age, hospital_death"
 _MEETS_MIN_STAY = "pre_icu_los_days >= 4 / 24 AND NOT isnan(pre_icu_los_days)"
@@ -16,10 +16,9 @@ COHORT_SELECT = f"{WITH} SELECT {_STAY} FROM cohort"
 MIN_STAY_FILTER = f"{COHORT_SELECT} WHERE {_MEETS_MIN_STAY}"
 
 FEATURE_PROJECTION = f"""{WITH}
-SELECT encounter_id, hospital_death, {TEXT_FEATURES},
-    list_filter(
-        [COLUMNS(* EXCLUDE ({NOT_FEATURES}, {CODE_FEATURES}, {TEXT_FEATURES}))],
-        lambda value: NOT isnan(value))[1]
+SELECT encounter_id, hospital_death, list_filter(
+    [COLUMNS(* EXCLUDE ({NOT_FEATURES}, {CODE_FEATURES}))],
+    lambda v: typeof(v) <> 'DOUBLE' OR v::VARCHAR <> 'nan')[1]
 FROM training"""
 
 COHORT_RULE_FLAGS = f"""

@@ -16,10 +16,10 @@ def confusion(groups: str, thresholds: str) -> str:
     FROM (SELECT *, unnest([{thresholds}]::DOUBLE[]) AS threshold FROM scores) GROUP BY ALL)"""
 
 
-_RATES = """
+_RATES = """threshold,
     (tp + tn) / (tn + fp + fn + tp) AS accuracy, tp / greatest(tp + fn, 1) AS sensitivity_recall,
     tn / greatest(tn + fp, 1) AS specificity, tp / greatest(tp + fp, 1) AS precision,
-    2 * tp / greatest(2 * tp + fp + fn, 1) AS f1"""
+    2 * tp / greatest(2 * tp + fp + fn, 1) AS f1, tn, fp, fn, tp"""
 
 _WITH_POINTS = f"""{WITH},
 points AS (
@@ -66,10 +66,10 @@ SELECT model, count(*)::INT AS n_folds,
 FROM {metrics("scores", "model, fold")} GROUP BY model"""
 
 FOLD_THRESHOLD_METRICS = f"""{WITH}
-SELECT *, {_RATES} FROM {confusion("model, fold", "0.1, 0.2, 0.3, 0.5")}"""
+SELECT model, fold, {_RATES} FROM {confusion("model, fold", "0.1, 0.2, 0.3, 0.5")}"""
 
 FLAGGED_WORKLOAD = f"""{WITH}
-SELECT *, {_RATES}, tp + fp AS flagged_high_risk,
+SELECT model, {_RATES}, tp + fp AS flagged_high_risk,
     100 * (tp + fp) / (tn + fp + fn + tp) AS flagged_high_risk_percent,
     threshold IN (0.1, 0.2, 0.3) AS recommended
 FROM {confusion("model", "0.05, 0.1, 0.2, 0.3, 0.5")}"""

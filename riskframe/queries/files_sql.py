@@ -1,13 +1,9 @@
 """The CSV round trips in DuckDB SQL."""
 
-from riskframe.queries.shared_sql import TEXT_FEATURES, names
-
-CSV_ROUNDTRIP = f"""
-SELECT
-    list_filter([COLUMNS(* EXCLUDE ({TEXT_FEATURES}))], lambda value: NOT isnan(value))[1],
-    list_filter(
-        [COLUMNS([{names(TEXT_FEATURES)}])],
-        lambda text: text NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'))[1]
+CSV_ROUNDTRIP = """
+SELECT list_filter(
+    [COLUMNS(*)],
+    lambda v: v::VARCHAR NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'))[1]
 FROM encounters"""
 
 SCORE_FILES_SCAN = """

@@ -62,8 +62,11 @@ SELECT encounter_id, raw_feature, count(*)::INT AS n_categories,
     (min(term_no) FILTER (x = 1) - min(term_no))::INT AS hot_index
 FROM {term_values("new_stays", "terms")} WHERE kind IN ('text', 'code') GROUP BY ALL"""
 
-PREPROCESS_FIT = f"""{_WITH_TERMS}
-SELECT term_no, transformed_feature, raw_feature, kind, fill, center, scale FROM terms"""
+FITTED_TERMS = f"""{_WITH_TERMS}
+SELECT term_no, transformed_feature, raw_feature, kind, category, code, fill, center, scale
+FROM terms"""
+
+PREPROCESS_FIT = f"SELECT * EXCLUDE (category, code) FROM ({FITTED_TERMS})"
 
 DESIGN_MATRIX = f"""{_WITH_TERMS}
 SELECT encounter_id, term_no, transformed_feature, x AS value

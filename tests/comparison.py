@@ -34,12 +34,11 @@ def _sorted(table: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal column types and equal rows in any order, with doubles equal to nine digits."""
-    assert dict(zip(actual.column_names, actual.schema.types)) == dict(
-        zip(expected.column_names, expected.schema.types)
-    )
+    """Equal columns and equal rows in any order, with doubles equal to nine digits."""
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
-    actual, expected = _sorted(actual), _sorted(expected.select(actual.column_names))
+    actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
