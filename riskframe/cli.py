@@ -20,10 +20,12 @@ from riskframe.plans.predict import run_prediction
 from riskframe.plans.profile import run_profile
 from riskframe.plans.study import results_of, run_study
 from riskframe.plans.train import DEFAULT_OPTIONS, TUNED, TrainingOptions, run_training, run_tuning
+from riskframe.queries.catalogue import analyses
 from riskframe.session import build_session
 from riskframe.sources.inputs import TABLES, Inputs
 from riskframe.sources.run_folder import RunFolder
 from riskframe.sources.spec_files import read_specs
+from riskframe.sources.tables import write_csv
 from riskframe.streaming import cohort, ingest, monitors, scoring
 from riskframe.streaming.runner import file_stream
 
@@ -108,6 +110,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="where files arrive: Parquet, or CSV")
     stream.add_argument("--every", help="time between batches; without it, stop when caught up")
     _add_model_options(stream)
+    analysis = jobs.add_parser("analysis", help="write the result of a ready-made analysis")
+    analysis.add_argument("name", nargs="?", choices=analyses(), metavar="NAME")
+    analysis.add_argument("--list", action="store_true", help="list the analyses instead")
+    analysis.add_argument("--data", metavar="FOLDER", help="folder with the tables")
+    analysis.add_argument("--output", help="where the result is written, as CSV")
     return parser
 
 
@@ -173,11 +180,27 @@ def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     return job(inputs, args.output, specs, options)["cv_summary_metrics"]
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _run_analysis(parser: argparse.ArgumentParser, args: argparse.Namespace) -> None:
+    if args.list:
+        for name, analysis in analyses().items():
+            print(f"{name}: {analysis.__doc__}")
+    elif args.name and args.data and args.output:
+        write_csv(analyses()[args.name](_session(), args.data), args.output)
+    else:
+        parser.error("an analysis needs its NAME, --data and --output")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names, and show the start of its main table."""
-    args = _parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    if args.job == "stream":
-        _start_stream(_inputs(spark, args), args).awaitTermination()
+    """Run the job that the command line names; a batch job shows the start of its main table."""
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    if args.job == "analysis":
+        _run_analysis(parser, args)
+    elif args.job == "stream":
+        _start_stream(_inputs(_session(), args), args).awaitTermination()
     else:
-        _run(_inputs(spark, args), args).show(50, truncate=False)
+        _run(_inputs(_session(), args), args).show(50, truncate=False)

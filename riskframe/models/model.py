@@ -67,8 +67,8 @@ class Model:
     def require_in_memory(self) -> None:
         if self.shards:
             raise ValueError(
-                f"{self.name} has too many nodes for anything but batch scoring;"
-                " refit it with a larger min_samples_leaf or a smaller max_depth"
+                f"{self.name} has too many nodes to be one expression; score it with the batch"
+                " operators, or refit it with a larger min_samples_leaf or a smaller max_depth"
             )
 
     @property
@@ -125,6 +125,4 @@ class Model:
 
 def shared_features(models: Sequence[Model]) -> Features:
     """The raw columns that a task needs in order to evaluate all of ``models`` itself."""
-    for model in models:
-        model.require_in_memory()
     return features_of([term for model in models for term in model.terms])

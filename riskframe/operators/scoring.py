@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +11,7 @@ from riskframe.functions.columns import texts
 from riskframe.functions.scoring import probability
 from riskframe.models.model import Model
 from riskframe.operators.cohort import distinct_stays
+from riskframe.operators.shards import with_mean_over_trees
 from riskframe.roles import ICU, MODEL, OBSERVED, PREDICTED, Roles, require_columns
 from riskframe.session import pin, task_count
 
@@ -26,33 +26,26 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
     """
     for model in models:
         require_columns(stays, model.features.names, f"the input of {model.name}")
-    if sum(model.node_count for model in models) < HEAVY_NODES or stays.isStreaming:
+    is_heavy = any(model.shards or model.node_count >= HEAVY_NODES for model in models)
+    if not is_heavy or stays.isStreaming:
         return stays
     spark = stays.sparkSession
     tasks = task_count(spark, stays.count())
     return stays if tasks > spark.sparkContext.defaultParallelism else stays.repartition(tasks)
 
 
-def _score_in_shards(numbered: DataFrame, model: Model, column: str) -> DataFrame:
-    """Per ``_row``, the probability by a forest too large to send whole: one scan per shard."""
-    votes = (
-        pin(numbered.select("_row", F.lit(len(part.trees.roots)), probability(part)))
-        for part in model.smaller_forests()
-    )
-    by_row = reduce(DataFrame.union, votes).toDF("_row", "trees", "risk").groupBy("_row")
-    return by_row.agg(F.expr("least(sum(trees * risk) / sum(trees), 1D)").alias(column))
-
-
 def _side_by_side(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``probabilities``, an array with one per model."""
-    stays = numbered = ready_for(stays, models)
-    if any(model.shards for model in models):
-        stays = numbered = pin(stays.withColumn("_row", F.monotonically_increasing_id()))
-    columns = []
+    stays, columns = ready_for(stays, models), []
     for place, model in enumerate(models):
         if model.shards:
-            stays = stays.join(_score_in_shards(numbered, model, f"_risk_{place}"), "_row")
-        columns.append(F.col(f"_risk_{place}") if model.shards else probability(model))
+            name = f"_risk_{place}"
+            stays = with_mean_over_trees(
+                stays, model, name, lambda part: F.array(probability(part))
+            )
+            columns.append(F.col(name)[0])
+        else:
+            columns.append(probability(model))
     return stays.select(*keep, F.array(*columns).cast("array<double>").alias("probabilities"))
 
 

@@ -1,0 +1,41 @@
+"""Evaluating a forest that is too large to send to executors whole.
+
+A forest's probability is a mean over trees, and so are its Shapley values. It can therefore be
+evaluated a few trees at a time, at one scan of the stays per shard.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.models.model import Model
+from riskframe.session import pin
+
+
+def by_shard(model: Model, evaluate: Callable[[Model], DataFrame]) -> DataFrame:
+    """The results for each smaller forest, with its ``shard`` number and how many ``trees`` it has.
+
+    Each is pinned before the next is loaded, so only one shard is in memory at a time.
+    """
+    results = []
+    for number, part in enumerate(model.smaller_forests()):
+        tags = {"shard": F.lit(number), "trees": F.lit(len(part.trees.roots))}
+        results.append(pin(evaluate(part).withColumns(tags)))
+    return reduce(DataFrame.union, results)
+
+
+def with_mean_over_trees(
+    stays: DataFrame, model: Model, name: str, values: Callable[[Model], Column]
+) -> DataFrame:
+    """Add the array ``name``: the mean over all trees of the array ``values`` gives per shard."""
+    numbered = pin(stays.withColumn("_row", F.monotonically_increasing_id()))
+    parts = by_shard(model, lambda part: numbered.select("_row", values(part).alias("own")))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "trees", "own")))
+    by_row = parts.groupBy("_row").agg(in_order.alias("shards"), F.sum("trees").alias("trees"))
+    total = "aggregate(shards, 0D, (sum, shard) -> sum + shard.trees * shard.own[i])"
+    mean = F.expr(f"transform(shards[0].own, (_, i) -> {total} / trees)")
+    return numbered.join(by_row.select("_row", mean.alias(name)).hint("merge"), "_row").drop("_row")

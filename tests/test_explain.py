@@ -139,7 +139,8 @@ def test_swapping_one_feature_equals_scoring_again(models, new):
         names = [model.features.names[place] for place in model.used_features]
         swapped = [new, *(new.assign(**{name: donors[name].to_numpy()}) for name in names)]
         expected = [brute_force.probability(model, stays) for stays in swapped]
-        np.testing.assert_allclose(permutation.swapped_probabilities(model, own, donor), expected)
+        found = permutation.swapped_probabilities(model, own, donor, model.used_features)
+        np.testing.assert_allclose(found, expected)
 
 
 def test_importance_is_near_its_expectation(models, importance, local_rows):

@@ -3,7 +3,10 @@ from dataclasses import astuple, replace
 import numpy as np
 import pytest
 
-from riskframe.explain.attribution import attribute
+from riskframe.explain.attribution import attribute, per_feature
+from riskframe.explain.dependence import partial_dependence
+from riskframe.explain.permutation import permutation_importance
+from riskframe.functions.scoring import probability
 from riskframe.models.specs import Forest
 from riskframe.operators.scoring import score
 from riskframe.sources.model_store import load_models, save_models
@@ -12,6 +15,7 @@ from riskframe.training.dataset import Fit
 from riskframe.training.forest import fit_forests
 from riskframe.training.gini import NODE, Splitter
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.made_up import make_stays
 
 LEARNER = Forest(n_estimators=30, min_samples_leaf=10, class_weight="balanced")
@@ -89,18 +93,31 @@ def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
-def test_oversized_forest_is_saved_and_scored_in_shards(
-    spark, forests, training, design, rows, tmp_path
-):
-    limit = forests[0].node_count * 3 // 4
-    [sharded] = fit_forests(training, [Fit("forest", LEARNER, design)], max_nodes=limit)
-    save_models(spark, [sharded], str(tmp_path))
-    [loaded] = load_models(spark, str(tmp_path), max_nodes=limit)
-    assert len(sharded.shards) == len(loaded.shards) > 1
-    models = [replace(forests[0], name="whole"), loaded]
-    risks = score(rows, models, ["encounter_id"]).toPandas().pivot(
-        index="encounter_id", columns="model"
-    )
-    np.testing.assert_allclose(risks.probability.forest, risks.probability.whole, rtol=1e-12)
+@pytest.fixture(scope="module")
+def sharded(spark, forests, training, design, tmp_path_factory):
+    """The first forest again, fitted, saved and loaded as if it were too large for memory."""
+    limit, location = forests[0].node_count * 3 // 4, str(tmp_path_factory.mktemp("forest"))
+    fitted = fit_forests(training, [Fit("forest", LEARNER, design)], max_nodes=limit)
+    save_models(spark, fitted, location)
+    [loaded] = load_models(spark, location, max_nodes=limit)
+    assert len(fitted[0].shards) == len(loaded.shards) > 1
+    return loaded
+
+
+@pytest.mark.parametrize(
+    "use",
+    [
+        lambda rows, models: score(rows, models, ["encounter_id"]),
+        lambda rows, models: per_feature(attribute(rows, models, ["encounter_id"])),
+        lambda rows, models: partial_dependence(rows, models, ["age"]),
+        permutation_importance,
+    ],
+    ids=["scores", "shapley values", "dependence", "importance"],
+)
+def test_sharded_forest_gives_the_same_results(forests, sharded, rows, use):
+    assert_same_rows(use(rows, [sharded]).toArrow(), use(rows, forests[:1]).toArrow())
+
+
+def test_sharded_forest_is_no_single_expression(sharded):
     with pytest.raises(ValueError, match="too many nodes"):
-        attribute(rows, [loaded], [])
+        probability(sharded)
