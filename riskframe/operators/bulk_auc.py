@@ -6,6 +6,7 @@ scores would swamp the shuffle, so they travel as packed arrays, grouped by vari
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -20,6 +21,8 @@ from riskframe.functions.batches import from_bytes
 RANGE_ROWS = 1_000_000
 MAX_RANGES = 2_048
 PILOT_ROWS_PER_RANGE = 32
+GATHERED_SCORES = 24_000_000
+VARIANTS_PER_BATCH = 64
 
 # For an Arrow batch, yields variant numbers, places of rows, and a line of scores per variant.
 Scorer = Callable[[pa.RecordBatch], Iterable[tuple[Iterable[int], np.ndarray, np.ndarray]]]
@@ -53,21 +56,30 @@ def _pieces(edges: np.ndarray | None, deaths: np.ndarray, survivors: np.ndarray)
 
 
 def _chunks(rows: DataFrame, scorer: Scorer, edges: dict[int, np.ndarray]) -> DataFrame:
+    """The scores as ``_CHUNK_SCHEMA``; a task gathers many before it cuts them into ranges."""
+
+    def cut(gathered: dict[int, list]) -> Iterator[pa.RecordBatch]:
+        for group in itertools.batched(gathered.items(), VARIANTS_PER_BATCH):
+            pieces = (
+                (variant, *piece)
+                for variant, parts in group
+                for piece in _pieces(edges.get(variant), *map(np.concatenate, zip(*parts)))
+            )
+            yield pa.record_batch([list(column) for column in zip(*pieces)], _CHUNK_COLUMNS)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, count = defaultdict(list), 0
         for batch in batches:
-            scored = defaultdict(list)
             for variants, some, scores in scorer(batch):
                 died = batch["label"].to_numpy()[some] == 1
                 by_outcome = (scores.compress(chosen, axis=1) for chosen in (died, ~died))
                 for variant, *sides in zip(variants, *by_outcome):
-                    scored[int(variant)].append(sides)
-            pieces = [
-                (variant, *piece)
-                for variant, parts in scored.items()
-                for piece in _pieces(edges.get(variant), *map(np.concatenate, zip(*parts)))
-            ]
-            if pieces:
-                yield pa.record_batch([list(column) for column in zip(*pieces)], _CHUNK_COLUMNS)
+                    gathered[int(variant)].append(sides)
+                count += scores.size
+            if count >= GATHERED_SCORES:
+                yield from cut(gathered)
+                gathered, count = defaultdict(list), 0
+        yield from cut(gathered)
 
     return rows.mapInArrow(pack, _CHUNK_SCHEMA)
 
