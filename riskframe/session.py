@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -13,7 +14,7 @@ from typing import Any
 from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -104,6 +105,21 @@ def broadcast_if_small(frame: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(frame) if frame.count() <= max_rows else frame.hint("merge")
 
 
+class _WithItsCode:
+    """Unpickles as ``value``, also where this package is not installed."""
+
+    def __init__(self, value: Any) -> None:
+        self.value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def share(spark: SparkSession, value: Any) -> Broadcast:
+    """Send an object of bounded size to each executor once, instead of with every task."""
+    return spark.sparkContext.broadcast(_WithItsCode(value))
+
+
 def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_TASK_ROWS) -> int:
     """Tasks for compute-heavy work on ``rows`` rows: one per core, none tiny and none huge."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_rows))

@@ -10,6 +10,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full address, with the scheme of the file system that Spark would use."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything matches ``location``, which may be a pattern."""
     file_system, path = _resolve(spark, location)
