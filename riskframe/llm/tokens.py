@@ -23,17 +23,20 @@ REMEMBERED_WORDS = 2_000_000
 REMEMBERED_BYTES = 96 << 20
 TOKEN_TYPE = np.dtype("<u4")
 
+_PORTION_BYTES = 12 << 20
 _ENCODE_BYTES = 1 << 18
 _WORDS_PER_CALL = 512
-_PROBE = "It's  3.50,\tisn't it?\n\nÜber  naïve_code(x) --  OK"
+_PROBE = "It's  3.50,\tisn't it?\n\nÜber  naïve_code(x) --  Unmistakably OK!!"
+_CLOSING_MARKS = r"([A-Za-z])([!#$%&*,.:;?]+)$"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, on the machine that starts the job.
 
-    ``end_id`` closes every document. Set ``wordwise`` if the tokenizer drops white space and never
-    looks across it; each distinct word is then encoded just once, which is several times faster.
+    ``end_id`` closes every document. Set ``wordwise`` if the tokenizer ignores case, drops white
+    space and parts words from punctuation; each distinct word is then encoded just once, which is
+    several times faster.
     """
 
     path: str
@@ -41,6 +44,19 @@ class Vocabulary:
     wordwise: bool = False
 
 
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """Lower A-Z, except where a special token might arise, and set closing punctuation apart."""
+    lowered = pc.if_else(pc.match_substring(words, "<"), words, pc.ascii_lower(words))
+    return pc.replace_substring_regex(lowered, _CLOSING_MARKS, r"\1 \2")
+
+
+def _joined(words: Words, ids: pa.Array, n_texts: int) -> pa.Array:
+    """Per text, the ``ids`` of its words in turn."""
+    taken = ids.take(words.codes)
+    first_words = np.searchsorted(words.rows, np.arange(n_texts + 1, dtype=words.rows.dtype))
+    return pa.ListArray.from_arrays(taken.offsets.take(first_words), taken.values)
+
+
 class _Encoder:
     """Lives in a broadcast, so a worker keeps its tokenizer and its known words between tasks."""
 
@@ -68,22 +84,30 @@ class _Encoder:
     def wordwise(self, texts: pa.Array) -> pa.Array:
         """The same, put together from the ids of the words."""
         words = Words.split(texts)
-        rows, ids = words.expand(self._recall(words.vocabulary.cast(pa.string())))
-        return grouped(rows, ids, len(texts))
+        parts = Words.split(_plain_spellings(words.vocabulary.cast(pa.string())))
+        per_word = _joined(parts, self._recall(parts.vocabulary), len(words.vocabulary))
+        return _joined(words, per_word, len(texts))
 
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
         wanted_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_at >= 0)
         places = np.full(len(vocabulary), -1)
         places[wanted_at[known]] = known
-        new_words = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._ids, self._spell(new_words)])
-        size = ids.nbytes + self._words.nbytes + new_words.nbytes
-        if len(ids) <= REMEMBERED_WORDS and size <= REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), ids
+        is_plain = pc.ascii_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
+        new = [np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain)]
+        plain, others = map(vocabulary.take, new)
+        places[np.concatenate(new)] = len(self._words) + np.arange(len(plain) + len(others))
+        words = pa.concat_arrays([self._words, plain, others])
+        ids = pa.concat_arrays([self._ids, self._spell_plain(plain), self._spell(others)])
+        if len(words) <= REMEMBERED_WORDS and words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
+            self._words, self._ids = words, ids
         return ids.take(places)
 
+    def _spell_plain(self, words: pa.Array) -> pa.Array:
+        """Words of a-z alone need neither normalising nor splitting, so they go to the model."""
+        spelled = map(self._tokenizer.model.tokenize, words.to_pylist())
+        return pa.array([[token.id for token in tokens] for tokens in spelled], self._ids.type)
+
     def _spell(self, words: pa.Array) -> pa.Array:
         owners, ids = [np.zeros(0, np.int64)], []
         for call, run in enumerate(batched(words.to_pylist(), _WORDS_PER_CALL)):
@@ -126,7 +150,7 @@ def tokenize_pieces(
     if vocabulary.wordwise:
         trial, probe = _Encoder(definition), pa.array([_PROBE])
         if not trial.wordwise(probe).equals(trial.whole(probe)):
-            raise ValueError(f"{vocabulary.path} looks across white space and cannot be wordwise")
+            raise ValueError(f"{vocabulary.path} depends on spacing or case, so it cannot be wordwise")
     shared = share(docs.sparkSession, _Encoder(definition))
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     pieces = StructType.fromDDL("piece int, start long, length long, ids binary")
@@ -135,7 +159,7 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.wordwise if vocabulary.wordwise else shared.value.whole
         for batch in batches:
-            for portion in portions(batch["text"]):
+            for portion in portions(batch["text"], _PORTION_BYTES):
                 tokens = encode(batch["text"][portion])
                 columns = _cut(batch["id"][portion], tokens, vocabulary.end_id, piece_tokens)
                 yield pa.record_batch(columns, schema.names)
