@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -66,6 +65,13 @@ def from_bytes(cell: pa.BinaryScalar, dtype: np.dtype | type | str) -> np.ndarra
     return np.frombuffer(cell.as_buffer(), dtype)
 
 
+def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """Each distinct key, in order, with its values in their given order."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
+
+
 @dataclass(frozen=True)
 class Batch:
     """Raw features of some stays, as matrices of one line per feature and one column per stay.
@@ -92,15 +98,6 @@ class Batch:
         )
 
 
-def _exempt_modules_from_gc() -> None:
-    """Spare a reused worker from searching all of its modules for garbage after every task.
-
-    That search takes about 40 ms, which is as long as one task of an iterative fit.
-    """
-    if gc.get_freeze_count() < 1_000:
-        gc.freeze()
-
-
 def _add_up(partials: Partials) -> dict[str, np.ndarray]:
     totals: dict[str, np.ndarray] = {}
     for name, array in partials:
@@ -145,7 +142,6 @@ def sum_arrays(
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _exempt_modules_from_gc()
         totals = _add_up(partial for batch in batches for partial in measure(batch))
         return _to_rows(totals, TaskContext.get().partitionId())
 

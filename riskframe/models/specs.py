@@ -43,14 +43,19 @@ class Learner:
 
 @dataclass(frozen=True, kw_only=True)
 class Logistic(Learner):
-    """Minimises the mean weighted log loss of n rows plus ``penalty / (c * n)``."""
+    """Minimises the mean weighted log loss of n rows plus ``penalty / (c * n)``.
+
+    A fit ends when its next step, measured by the curvature, is shorter than ``tol``; about
+    ``tol ** 2`` of the objective is then left to gain.
+    """
 
     c: float = 1.0
     l1_ratio: float = 0.0
     max_iter: int = 5000
+    tol: float = 0.003
 
     def _in_range(self) -> bool:
-        return self.c > 0 and 0 <= self.l1_ratio <= 1 and self.max_iter >= 1
+        return min(self.c, self.tol) > 0 and 0 <= self.l1_ratio <= 1 and self.max_iter >= 1
 
     def penalty(self, coefficients: Iterable[float]) -> float:
         """The elastic-net penalty; the intercept is never part of it."""
@@ -69,11 +74,12 @@ class Forest(Learner):
 
     def _in_range(self) -> bool:
         known_rule = self.max_features in ("sqrt", "log2") or not isinstance(self.max_features, str)
-        return known_rule and min(self.n_estimators, self.min_samples_leaf, self.depth) >= 1
+        sized = min(self.n_estimators, self.min_samples_leaf) >= 1 and 1 <= self.depth <= MAX_DEPTH
+        return known_rule and sized
 
     @property
     def depth(self) -> int:
-        return MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
+        return MAX_DEPTH if self.max_depth is None else self.max_depth
 
     def terms_per_split(self, terms: int) -> int:
         """``max_features`` as a count: it may be a rule, a count, a share, or None for all."""
@@ -88,7 +94,8 @@ class Forest(Learner):
 class Boosting(Learner):
     """Histogram gradient boosting of the log loss, for at most ``max_iter`` trees.
 
-    With more than ``early_stopping_rows`` rows, a tenth of them decides when to stop.
+    With more than ``early_stopping_rows`` rows, a tenth of them, drawn by ``random_state``,
+    decides when to stop.
     """
 
     max_iter: int = 150
@@ -97,6 +104,7 @@ class Boosting(Learner):
     min_samples_leaf: int = 1
     l2_regularization: float = 0.0
     early_stopping_rows: int = 10_000
+    random_state: int = 42
 
     def _in_range(self) -> bool:
         sizes = (self.max_iter, self.max_depth, self.min_samples_leaf)
@@ -111,8 +119,8 @@ _LEARNERS = {
     "hist_gradient_boosting_classifier": Boosting,
 }
 _FIXED_L1_RATIO = {"l2": 0.0, "l1": 1.0, "elasticnet": None}
-# Settings that steer a single-machine solver; they are accepted and have no effect.
-_SOLVER_SETTINGS = {"solver", "tol", "n_jobs", "random_state"}
+# Settings that only choose the way to a model. They are accepted, since the result is the same.
+_SOLVER_SETTINGS = {"solver", "n_jobs", "random_state"}
 
 
 def _setting(learner: type[Learner], key: str, value: Any) -> dict[str, Any]:

@@ -53,8 +53,9 @@ class _Scaled(NamedTuple):
 class Encoder:
     """Computes term values inside tasks, from a :class:`Batch` packed for ``features``."""
 
-    def __init__(self, terms: Sequence[Term], features: Features):
+    def __init__(self, terms: Sequence[Term], features: Features, chunk_cells: int = CHUNK_CELLS):
         self.width = len(terms)
+        self._chunk_rows = max(1, chunk_cells // max(self.width, 1))
         line = batch_lines(features)
 
         def scaled(kind: str) -> _Scaled:
@@ -75,9 +76,9 @@ class Encoder:
                 repeats[source, value] += 1
         self._lookups = [(*source, lookup) for (source, _), lookup in lookups.items()]
 
-    def encode(self, batch: Batch, dtype: type = np.float64) -> np.ndarray:
+    def encode(self, batch: Batch) -> np.ndarray:
         """The design matrix, with one line per term and one column per stay."""
-        design = np.zeros((self.width, len(batch)), dtype)
+        design = np.zeros((self.width, len(batch)))
         part = self._numeric
         values = batch.numbers[part.lines]
         values = np.where(np.isnan(values), part.fill, values)
@@ -96,11 +97,10 @@ class Encoder:
         return design
 
     def chunks(
-        self, batch: Batch, rows: np.ndarray | None = None, dtype: type = np.float64
+        self, batch: Batch, rows: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Encode ``rows`` of the batch, by default all, in pieces of bounded size."""
         rows = np.arange(len(batch)) if rows is None else rows
-        size = max(1, CHUNK_CELLS // max(self.width, 1))
-        for start in range(0, len(rows), size):
-            some = rows[start : start + size]
-            yield some, self.encode(batch.take(some), dtype)
+        for start in range(0, len(rows), self._chunk_rows):
+            some = rows[start : start + self._chunk_rows]
+            yield some, self.encode(batch.take(some))

@@ -18,7 +18,7 @@ from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
 from riskframe.operators.ordering import shuffled_positions
-from riskframe.operators.preprocessing import collect_terms
+from riskframe.operators.preprocessing import collect_terms, with_long_codes_as_text
 from riskframe.operators.sampling import SEED
 from riskframe.roles import ICU, TEXT, Features, Roles
 from riskframe.session import cached, pin, task_count
@@ -51,6 +51,11 @@ class Split:
         cycles, rest = divmod(position, self.period)
         return cycles * len(self.residues) + sum(residue < rest for residue in self.residues)
 
+    def ranks(self, positions: np.ndarray) -> np.ndarray:
+        """:meth:`rows_before` for many positions."""
+        cycles, rest = np.divmod(positions, self.period)
+        return cycles * len(self.residues) + np.searchsorted(self.residues, rest)
+
     def folds(self, count: int) -> list[Fold]:
         """Deal the rows into folds whose sizes differ by at most one, overall and per label."""
         if count < 2:
@@ -78,13 +83,14 @@ EVERY_ROW = Split()
 
 @dataclass(frozen=True, eq=False)
 class Design:
-    """The preprocessing fitted on one split. ``varies`` and bin ``edges`` are given per term."""
+    """The preprocessing fitted on one split, with the fields of each term's ``FittedTerm``."""
 
     split: Split
     label_counts: tuple[int, int]
     terms: tuple[Term, ...]
     varies: tuple[bool, ...]
     edges: tuple[Sequence[float] | None, ...]
+    term_rows: tuple[int, ...]
 
     @property
     def varying_terms(self) -> list[Term]:
@@ -95,7 +101,8 @@ class Design:
         kept = [term.raw_feature not in excluded for term in self.terms]
         if not any(kept):
             raise ValueError("No feature is left to train on")
-        per_term = (tuple(compress(each, kept)) for each in (self.terms, self.varies, self.edges))
+        fields = (self.terms, self.varies, self.edges, self.term_rows)
+        per_term = (tuple(compress(each, kept)) for each in fields)
         return Design(self.split, self.label_counts, *per_term)
 
 
@@ -133,6 +140,7 @@ class TrainingSet:
     survivors: int
     size: int
     partitions: int
+    tree_bins: int
 
     def label_counts(self, split: Split) -> tuple[int, int]:
         survivors = split.rows_before(self.survivors)
@@ -155,7 +163,7 @@ class TrainingSet:
         if not all(sum(self.label_counts(split)) for split in splits):
             raise ValueError(f"{self.size} training rows are too few for these folds")
         subsets = [split.sql for split in splits]
-        grouped = collect_terms(self.unpacked(), self.features, subsets, TREE_BINS * with_bins)
+        grouped = collect_terms(self.unpacked(), self.features, subsets, self.tree_bins * with_bins)
         if not all(grouped):
             raise ValueError("No feature is left to train on")
         return {
@@ -166,13 +174,18 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, excluded: Iterable[str] = (), seed: int = SEED, roles: Roles = ICU
+    rows: DataFrame,
+    excluded: Iterable[str] = (),
+    seed: int = SEED,
+    roles: Roles = ICU,
+    tree_bins: int = TREE_BINS,
 ) -> Iterator[TrainingSet]:
     """Lay out labelled cohort rows for training, for the length of a ``with`` block.
 
     The layout is checkpointed under its cache, so a lost executor rereads only its own part.
+    Trees split a measurement at the edges of up to ``tree_bins`` bins.
     """
-    features = roles.features(rows, excluded)
+    features = with_long_codes_as_text(rows, roles.features(rows, excluded))
     size, survivors = rows.agg(F.count("*"), F.count_if(F.col(roles.label) == 0)).first()
     if not size:
         raise ValueError("There are no labelled rows to train on")
@@ -183,4 +196,4 @@ def training_set(
         *packed(features),
     )
     with cached(pin(shuffled_positions(compact, "key", "label", seed, partitions))) as placed:
-        yield TrainingSet(placed, features, roles, survivors, size, partitions)
+        yield TrainingSet(placed, features, roles, survivors, size, partitions, tree_bins)

@@ -3,15 +3,13 @@
 A nested search over the standard grids takes some 1,500 fits. Fitted one by one, at about a
 hundred scans each, they would read the table 150,000 times. Here one scan sums the loss and the
 gradient of every unfinished fit, and Newton steps finish all of them in a few dozen scans.
-Only model-sized sums leave the executors.
+What a task reports grows linearly with the terms, beyond one block of bounded size.
 """
 
 from __future__ import annotations
 
-import os
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,14 +18,10 @@ import pyarrow as pa
 from riskframe.functions.batches import sum_arrays
 from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import Encoder
-from riskframe.training.blas import single_threaded_blas
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
-from riskframe.training.newton import ProximalNewton
-from riskframe.training.wide import solve_wide_logistic
+from riskframe.training.newton import Hessian, ProximalNewton
 
-MAX_DENSE_TERMS = 3_000
-# From this many candidates on a split, products are taken in single precision.
-SEARCH_SIZE = 10
+COUPLED_TERMS = 768
 
 
 @dataclass(frozen=True)
@@ -36,37 +30,39 @@ class _Probe:
 
     split: Split
     encoder: Encoder
+    coupled: np.ndarray
     points: np.ndarray
     label_weights: np.ndarray
     curvature_mix: np.ndarray | None
 
     def measure(self, rows: Rows) -> Iterator[tuple[str, np.ndarray]]:
         """Sums of each fit's loss, curvature and gradient and, if due, of the shared Hessian."""
-        dtype = self.points.dtype
-        for some, design in self.encoder.chunks(rows.features, rows.within(self.split), dtype):
+        for some, design in self.encoder.chunks(rows.features, rows.within(self.split)):
             labels = rows.labels[some]
-            weights = self.label_weights.astype(dtype)[:, labels]
-            sign = (1 - 2 * labels).astype(dtype)
+            weights = self.label_weights[:, labels]
+            sign = 1.0 - 2 * labels
             against = (self.points[:, 1:] @ design + self.points[:, :1]) * sign
             tail = np.exp(-np.minimum(np.abs(against), 40))
             loss = weights * (np.maximum(against, 0) + np.log(1 + tail))
             likelier = weights / (1 + tail)
             slope = likelier * np.where(against > 0, 1, tail) * sign
             curvature = likelier * tail / (1 + tail)
-            totals = [part.sum(axis=1, dtype=float) for part in (loss, curvature, slope)]
+            totals = [part.sum(axis=1) for part in (loss, curvature, slope)]
             yield "sums", np.column_stack([*totals, slope @ design.T])
             if self.curvature_mix is not None:
                 # A row far on the wrong side pulls hard but has almost no curvature, which would
                 # make steps overshoot, so it counts as stiffer than it is.
                 curvature = np.where(against > 0, weights / (4 + np.abs(against)), curvature)
-                root = np.sqrt(self.curvature_mix.astype(dtype) @ curvature).astype(np.float32)
-                scaled = np.vstack([root, np.multiply(design, root, dtype=np.float32)])
-                yield "hessian", scaled @ scaled.T
+                root = np.sqrt(self.curvature_mix @ curvature)
+                design *= root
+                yield "moments", np.r_[root @ root, design @ root, np.vecdot(design, design)]
+                coupled = design[self.coupled]
+                yield "products", coupled @ coupled.T
 
     @property
     def result_bytes(self) -> int:
-        hessian = 0 if self.curvature_mix is None else self.points.shape[1] ** 2
-        return 8 * self.points.size + 4 * hessian
+        hessian = 0 if self.curvature_mix is None else len(self.coupled) ** 2
+        return 8 * (self.points.size + 2 * self.encoder.width + hessian)
 
 
 class _Problem:
@@ -76,7 +72,8 @@ class _Problem:
         self.design = design = fits[0].design
         self.rows = sum(design.label_counts)
         self.encoder = Encoder(design.varying_terms, training.features)
-        self.dtype = np.float32 if len(fits) >= SEARCH_SIZE else np.float64
+        rows_per_term = np.array(design.term_rows)[np.array(design.varies, bool)]
+        self.coupled = np.sort(np.argsort(-rows_per_term, kind="stable")[:COUPLED_TERMS])
         learners = [fit.learner for fit in fits]
         self.weights = np.array([each.label_weights(design.label_counts) for each in learners])
         label_mass = np.maximum(self.weights * design.label_counts, 1e-6)
@@ -85,19 +82,25 @@ class _Problem:
         self.solver = ProximalNewton(
             intercepts=np.log(label_mass[:, 1] / label_mass[:, 0]),
             width=self.encoder.width,
+            coupled=self.coupled,
             l1=strength * l1_ratio,
             l2=strength * (1 - l1_ratio),
             max_steps=np.array([each.max_iter for each in learners]),
+            least_gain=np.array([each.tol**2 for each in learners]),
         )
 
     def probe(self) -> _Probe:
         active = self.solver.active
-        points = self.solver.trial[active].astype(self.dtype)
-        mix = self.solver.curvature_mix()
-        return _Probe(self.design.split, self.encoder, points, self.weights[active], mix)
-
-    def advance(self, sums: np.ndarray, hessian: np.ndarray | None) -> None:
-        means = sums.reshape(len(self.solver.active), -1) / self.rows
+        per_fit = (self.solver.trial[active], self.weights[active], self.solver.curvature_mix())
+        return _Probe(self.design.split, self.encoder, self.coupled, *per_fit)
+
+    def advance(
+        self, sums: np.ndarray, moments: np.ndarray | None, products: np.ndarray | None
+    ) -> None:
+        means, hessian = sums.reshape(len(self.solver.active), -1) / self.rows, None
+        if moments is not None:
+            products = products.reshape(len(self.coupled), len(self.coupled))
+            hessian = Hessian(moments[0], *np.split(moments[1:], 2), products)
         self.solver.step(means[:, 0], means[:, 1], means[:, 2:], hessian)
 
     def solution(self, name: str, place: int) -> tuple[Model, float]:
@@ -120,26 +123,18 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
 
     size = sum(probe.result_bytes for probe in probes)
     totals = sum_arrays(training.rows, measure, result_bytes=size, partitions=training.partitions)
-
-    def advance(place: int) -> None:
-        problems[place].advance(totals[f"sums {place}"], totals.get(f"hessian {place}"))
-
-    with single_threaded_blas(), ThreadPoolExecutor(os.cpu_count()) as pool:
-        list(pool.map(advance, range(len(problems))))
+    for place, problem in enumerate(problems):
+        problem.advance(*(totals.get(f"{name} {place}") for name in ("sums", "moments", "products")))
 
 
 def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, float]]:
     """Fit the models, each with its mean weighted log loss.
 
-    Terms that are constant, or that the penalty removes, get exactly 0. Designs too wide for a
-    dense Hessian go to MLlib's sparse solver.
+    Terms that are constant, or that the penalty removes, get exactly 0.
     """
     solved, by_design = {}, defaultdict(list)
     for number, fit in enumerate(fits):
-        if len(fit.design.terms) > MAX_DENSE_TERMS:
-            solved[number] = solve_wide_logistic(training, fit)
-        else:
-            by_design[fit.design].append(number)
+        by_design[fit.design].append(number)
     problems = [_Problem(training, [fits[i] for i in numbers]) for numbers in by_design.values()]
     while unfinished := [problem for problem in problems if len(problem.solver.active)]:
         _scan(training, unfinished)

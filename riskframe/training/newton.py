@@ -4,20 +4,38 @@ This is the proximal Newton method (Lee, Sun and Saunders, 2014) for several fit
 They share one Hessian, which each scales to the curvature it last met (Barzilai and Borwein, 1988).
 The penalised quadratic model is minimised by a few warm-started ADMM iterations (Boyd et al., 2011)
 in the Hessian's eigenbasis, where every fit's linear system is diagonal.
+
+Only a bounded number of terms are coupled in the Hessian. The others, which are rare categories and
+so nearly orthogonal, keep just their diagonal. That shapes the steps but not where they end,
+because gradients are always exact.
 """
 
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
 import numpy as np
 
-TOLERANCE = 1e-5
 ADMM_ITERATIONS = 12
 RELAXATION = 1.6
 DAMPING = 1e-6
 SCALE_RANGE = 30
 EASY_STEPS = 8
+MAX_RETRIES = 30
+
+
+class Hessian(NamedTuple):
+    """Curvature-weighted sums: of 1, of each term, of its square, and of the coupled ``products``."""
+
+    total: float
+    sums: np.ndarray
+    squares: np.ndarray
+    products: np.ndarray
+
+    @property
+    def is_usable(self) -> bool:
+        return self.total > 0 and all(np.isfinite(part).all() for part in self)
 
 
 class ProximalNewton:
@@ -25,23 +43,27 @@ class ProximalNewton:
 
     Matrices have a line per fit, and points start with the unpenalised intercept. The caller
     evaluates the loss at ``trial[active]`` and calls :meth:`step`, until no fit is ``active``.
-    A fit finishes when its next step promises less than ``TOLERANCE``.
+    A fit finishes when its next step promises less than its ``least_gain``. A trial whose
+    measurements are not finite is retried with a shorter step, and is an error if that never helps.
     """
 
     def __init__(
         self,
         intercepts: np.ndarray,
         width: int,
+        coupled: np.ndarray,
         l1: np.ndarray,
         l2: np.ndarray,
         max_steps: np.ndarray,
+        least_gain: np.ndarray,
     ):
         count = len(intercepts)
         self.active = np.arange(count)
         self.trial = np.column_stack([intercepts, np.zeros((count, width))])
         self.best, self.best_loss = self.trial.copy(), np.full(count, np.inf)
         self._l1, self._l2, self._max_steps = l1[:, None], l2[:, None], max_steps
-        self._steps = 0
+        self._coupled, self._least_gain = coupled, least_gain
+        self._steps, self._retries = 0, np.zeros(count, int)
         self._gradient = np.zeros_like(self.trial)
         self._dual = np.zeros((count, width))
         self._scale = np.ones(count)
@@ -60,28 +82,45 @@ class ProximalNewton:
         loss: np.ndarray,
         curvature: np.ndarray,
         gradient: np.ndarray,
-        hessian: np.ndarray | None,
+        hessian: Hessian | None,
     ) -> None:
         """Take the measurements at the trial points, and choose the next ones."""
-        if hessian is not None:
-            self._factor(hessian.reshape(self.trial.shape[1], -1).astype(float))
-        self._weigh_trials(loss, curvature, gradient)
-        promise = self._propose() * np.maximum(self._scale[self.active] / curvature, 1)
+        fits = self.active
+        sound = np.isfinite(np.c_[loss, curvature, gradient]).all(axis=1) & (curvature > 0)
+        self._retries[fits] = np.where(sound, 0, self._retries[fits] + 1)
+        can_start = self._steps or (sound.all() and hessian.is_usable)
+        if not can_start or self._retries.max() > MAX_RETRIES:
+            raise FloatingPointError("A logistic fit finds no finite loss, slope and curvature")
+        if hessian is not None and hessian.is_usable:
+            self._factor(hessian)
+        curvature = np.where(sound, curvature, self._scale[fits])
+        gradient = np.where(sound[:, None], gradient, self._gradient[fits])
+        self._weigh_trials(np.where(sound, loss, np.inf), curvature, gradient)
+        promise = self._propose() * np.maximum(self._scale[fits] / curvature, 1)
+        if not np.isfinite(promise).all():
+            raise FloatingPointError("A logistic fit proposed a step that is not finite")
         self._steps += 1
-        unfinished, may_go_on = promise > TOLERANCE, self._steps <= self._max_steps[self.active]
+        unfinished = (promise > self._least_gain[fits]) | ~sound
+        may_go_on = self._steps <= self._max_steps[fits]
         if (unfinished & ~may_go_on).any():
             logging.getLogger(__name__).warning("A logistic fit reached max_iter before converging")
         self.active = self.active[unfinished & may_go_on]
 
-    def _factor(self, hessian: np.ndarray) -> None:
+    def _factor(self, hessian: Hessian) -> None:
         """Eliminate the intercept, by centring the terms, and diagonalise the rest."""
-        hessian /= hessian[0, 0]
-        self._centre = hessian[0, 1:]
-        values, self._basis = np.linalg.eigh(hessian[1:, 1:] - np.outer(self._centre, self._centre))
+        self._centre = hessian.sums / hessian.total
+        values, centre = hessian.squares / hessian.total - self._centre**2, self._centre[self._coupled]
+        covariance = hessian.products / hessian.total - np.outer(centre, centre)
+        values[self._coupled], self._basis = np.linalg.eigh(covariance)
         self._spectrum = np.maximum(values, 0) + DAMPING
 
+    def _rotated(self, vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+        rotated = vectors.copy()
+        rotated[:, self._coupled] = vectors[:, self._coupled] @ basis
+        return rotated
+
     def _squared_length(self, move: np.ndarray) -> np.ndarray:
-        return (move @ self._basis) ** 2 @ self._spectrum
+        return self._rotated(move, self._basis) ** 2 @ self._spectrum
 
     def _penalty(self, coefficients: np.ndarray) -> np.ndarray:
         l1, l2 = self._l1[self.active], self._l2[self.active]
@@ -125,7 +164,7 @@ class ProximalNewton:
         sparse = start
         for _ in range(ADMM_ITERATIONS if l1.any() else 1):
             force = descent + rho * (sparse - start) - dual
-            smooth = start + (force @ basis / stiffness) @ basis.T
+            smooth = start + self._rotated(self._rotated(force, basis) / stiffness, basis.T)
             shifted = sparse + relaxation * (smooth - sparse) + dual / rho
             shrinkage = shifted.clip(-l1 / rho, l1 / rho)
             sparse, dual = shifted - shrinkage, rho * shrinkage
@@ -139,6 +178,6 @@ class ProximalNewton:
         change = (slope * move).sum(axis=1) + scale[:, 0] / 2 * self._squared_length(move)
         found = np.abs(change + self._penalty(sparse) - self._penalty(start))
         # The dual variables tell of any gain that these few iterations have not found yet.
-        residual = (descent - dual) @ basis
+        residual = self._rotated(descent - dual, basis)
         possible = (residual**2 / stiffness / 2 + l1 * np.abs(start) - dual * start).sum(axis=1)
         return np.maximum(found, possible) + (intercept_slope**2 / scale / 2)[:, 0]

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -6,6 +8,7 @@ from riskframe.models.specs import Logistic, ModelSpec
 from riskframe.session import small_frame
 from riskframe.training import logistic
 from riskframe.training.dataset import Fit
+from riskframe.training.newton import Hessian, ProximalNewton
 from riskframe.training.validation import fit_models
 from tests import brute_force
 
@@ -28,6 +31,9 @@ class Objective:
         return self.loss(point) + self.l1 @ abs(point) + self.l2 @ point**2 / 2
 
     def minimum(self):
+        return self(self.solution())
+
+    def solution(self):
         weighted = self.design.T * self.weights / len(self.labels)
         step = 1 / (np.linalg.norm(weighted @ self.design, 2) / 4 + self.l2.max())
         point = ahead = np.zeros(len(self.l1))
@@ -38,7 +44,7 @@ class Objective:
             )
             moved = np.sign(moved) * np.maximum(abs(moved) - step * self.l1, 0)
             point, ahead = moved, moved + turn / (turn + 3) * (moved - point)
-        return self(point)
+        return point
 
 
 def check_optimal(training, design, stays, learners):
@@ -67,13 +73,52 @@ def test_a_whole_grid_reaches_its_minima_together(training, design, local_rows):
     assert kept[0] == 0 < kept[1] < kept[-1]
 
 
-def test_wide_designs_go_to_mllib(training, design, local_rows, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_DENSE_TERMS", 3)
+@pytest.mark.parametrize("coupled", [0, 12])
+def test_designs_wider_than_the_hessian_block(training, design, local_rows, monkeypatch, coupled):
+    monkeypatch.setattr(logistic, "COUPLED_TERMS", coupled)
     check_optimal(
         training, design, local_rows, [Logistic(c=0.05, l1_ratio=0.5, class_weight="balanced")]
     )
 
 
+def test_a_candidate_ends_at_the_same_point_alone_and_in_a_grid(training, design):
+    tight = Logistic(c=0.05, l1_ratio=0.5, tol=1e-6)
+    grid = [tight, replace(tight, tol=0.3), *presets.LASSO.candidates()]
+    [alone] = logistic.fit_logistic(training, [Fit("m", tight, design)])
+    among, loose, *_ = logistic.fit_logistic(training, [Fit("m", each, design) for each in grid])
+    np.testing.assert_allclose(among.coefficients, alone.coefficients, atol=1e-4)
+    np.testing.assert_array_equal(among.coefficients == 0, alone.coefficients == 0)
+    assert np.abs(loose.coefficients - alone.coefficients).max() > 0.01
+
+
+def descend(spoil):
+    """Minimise a bowl around (1, 2), with measurements that ``spoil`` may damage by step number."""
+    solver = ProximalNewton(*map(np.array, ([0.0], 1, [0], [0.0], [0.0], [500], [1e-12])))
+    for step in range(500):
+        away = solver.trial - [1, 2]
+        hessian = Hessian(1.0, np.zeros(1), np.ones(1), np.ones((1, 1)))
+        sound = {"loss": (away**2).sum(axis=1) / 2, "gradient": away, "hessian": hessian}
+        solver.step(**{"curvature": np.ones(1), **sound, **spoil(step)})
+        if not len(solver.active):
+            return solver.best[0]
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        {"hessian": Hessian(0.0, np.zeros(1), np.zeros(1), np.zeros((1, 1)))},
+        {"hessian": Hessian(1.0, np.zeros(1), np.ones(1), np.full((1, 1), np.inf))},
+        {"loss": np.full(1, np.nan)},
+        {"gradient": np.full((1, 2), np.nan)},
+        {"curvature": np.zeros(1)},
+    ],
+)
+def test_damaged_measurements_never_count_as_convergence(damage):
+    np.testing.assert_allclose(descend(lambda step: damage if step == 1 else {}), [1, 2], atol=1e-5)
+    with pytest.raises(FloatingPointError):
+        descend(lambda step: damage if step or "hessian" in damage else {})
+
+
 @pytest.mark.parametrize(
     "stays",
     [

@@ -29,9 +29,10 @@ def test_files_describe_the_same_models_as_code(tmp_path):
         json.dumps({"name": "b", "model": boosted, "fit": {"sample_weight": "balanced"}})
     )
     (tmp_path / "notes.txt").write_text("not a model")
+    seeded = ModelSpec("b", Boosting(class_weight="balanced", random_state=1))
     assert [(spec.name, spec.excluded, spec.candidates()) for spec in read_specs(tmp_path)] == [
         (spec.name, spec.excluded, spec.candidates())
-        for spec in (presets.REDUCED_MODELS[2], ModelSpec("b", Boosting(class_weight="balanced")))
+        for spec in (presets.REDUCED_MODELS[2], seeded)
     ]
 
 
@@ -50,6 +51,8 @@ def test_candidates_come_in_order_of_preference():
         ({"model": {**LOGISTIC, "penalty": "l3"}}, "Unknown penalty"),
         ({"model": {**LOGISTIC, "colour": "red"}}, "Unknown setting"),
         ({"model": {**LOGISTIC, "C": 0}}, "out of range"),
+        ({"model": {**LOGISTIC, "tol": 0}}, "out of range"),
+        ({"model": {"type": "random_forest_classifier", "max_depth": 31}}, "out of range"),
         ({"model": {**LOGISTIC, "class_weight": "heavy"}}, "Unsupported weighting"),
         ({"model": LOGISTIC, "fit": {"sample_weight": "heavy"}}, "Unsupported weighting"),
         ({"model": LOGISTIC, "feature_reduction": "everything"}, "Unknown exclusion set"),

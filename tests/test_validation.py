@@ -11,10 +11,10 @@ from riskframe.models import presets
 from riskframe.models.specs import Boosting, Forest, ModelSpec
 from riskframe.operators.sampling import stratified_folds
 from riskframe.roles import OBSERVED, PREDICTED
-from riskframe.training import validation
 from riskframe.training.dataset import EVERY_ROW, Fit, training_set
 from riskframe.training.validation import FINAL, fit_all, validate
 from tests import brute_force
+from tests.test_logistic import Objective
 
 TUNED = replace(presets.LASSO, grid={"c": (1e-5, 1e-4, 0.1)}, tune=True)
 FOREST = ModelSpec("forest", Forest(n_estimators=15, min_samples_leaf=10))
@@ -74,6 +74,26 @@ def test_search_ranks_candidates_by_their_inner_folds(validated, training):
     assert best.roc_auc == pytest.approx(np.mean(aucs), abs=1e-3)
 
 
+def test_winners_equal_those_of_an_independent_search(training):
+    spec = replace(TUNED, learner=replace(TUNED.learner, tol=1e-5), grid={"c": (0.02, 0.06, 5.0)})
+    searches = validate(training, [spec], folds=2, inner_folds=2, refit=False).searches
+    stays = training.unpacked().toArrow().to_pandas().rename(columns={"_label": "hospital_death"})
+    inner = [outer.train.folds(2) for outer in EVERY_ROW.folds(2)]
+    designs = training.designs([fold.train for folds in inner for fold in folds], with_bins=False)
+
+    def held_out_auc(learner, fold):
+        seen, unseen = (
+            Objective(learner, designs[fold.train].terms, stays[split.holds(stays["_position"])])
+            for split in fold
+        )
+        return brute_force.roc_auc(unseen.labels, (unseen.design @ seen.solution()).round(10))
+
+    for number, folds in enumerate(inner, start=1):
+        aucs = {c: np.mean([held_out_auc(c, fold) for fold in folds]) for c in spec.candidates()}
+        assert searches[spec.name, number][0].learner == max(aucs, key=aucs.get)
+        assert dict(searches[spec.name, number]) == pytest.approx(aucs, abs=2e-3)
+
+
 def test_held_out_rows_do_not_leak_into_their_fold(validated, rows):
     before = by_stay(validated.scores).query("fold == 1")
     changed = before.loc["forest"].index[::2].tolist()
@@ -104,7 +124,6 @@ def test_large_scale_paths_give_the_same_results(training, monkeypatch):
     direct = validate(training, specs, folds=2, inner_folds=2, refit=False)
     monkeypatch.setattr(batches, "COLLECT_BYTES", 0)
     monkeypatch.setattr(batches, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(validation, "MAX_NODES", 0)
     merged = validate(training, specs, folds=2, inner_folds=2, refit=False)
     np.testing.assert_allclose(by_stay(merged.scores), by_stay(direct.scores), atol=1e-7)
     assert merged.searches == direct.searches
