@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.vectors import feature_vector
 from riskframe.models.terms import Term, features_of
-from riskframe.operators.preprocessing import collect_terms
+from riskframe.operators.preprocessing import collect_terms, with_long_codes_as_text
 from riskframe.roles import ICU, Roles, require_columns
 
 
@@ -43,7 +43,7 @@ class Preprocessor(
         wanted = self.getInputCols() or dataset.columns
         require_columns(dataset, wanted)
         features = roles.features(dataset, [name for name in dataset.columns if name not in wanted])
-        [fitted] = collect_terms(dataset, features)
+        [fitted] = collect_terms(dataset, with_long_codes_as_text(dataset, features))
         return PreprocessorModel([entry.term for entry in fitted], self.getOutputCol())
 
 

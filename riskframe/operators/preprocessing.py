@@ -2,12 +2,14 @@
 
 The fitted state is a table with a row per :class:`~riskframe.models.terms.Term`. It is applied
 by joins, so the number of categories is not limited by any machine's memory. Only tables with a
-row or two per column are broadcast without counting them first.
+row or two per column are broadcast without counting them first. Beside its double, a code is kept
+as the integer ``whole``, which tells apart the codes from 2 ** 53 up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,10 +27,11 @@ from riskframe.functions.columns import (
     without_nan,
 )
 from riskframe.models.terms import INDICATOR, TERM_KINDS, Term
+from riskframe.operators.joins import lookup_join
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.quantiles import ALL_ROWS, bin_edges, describe, quantile, value_counts
 from riskframe.roles import CODE, FOLD, ICU, NUMERIC, TEXT, Features, Roles
-from riskframe.session import broadcast_if_small, pin
+from riskframe.session import pin
 
 BROADCAST_CATEGORIES = 100_000
 MAX_TERMS = 200_000
@@ -36,7 +39,9 @@ MAX_FOLDS = 1_000
 
 # Enough optional digits to write any double as a plain decimal.
 _PLAIN_DECIMAL = "0." + "#" * 340
-_NO_CATEGORY = "struct(string(NULL) AS category, double(NULL) AS code)"
+_NO_CODE = "double(NULL) AS code, bigint(NULL) AS whole"
+_NO_CATEGORY = f"struct(string(NULL) AS category, {_NO_CODE})"
+_CATEGORY = ("category", "code", "whole")
 
 
 def _table_places(features: Features, names: Sequence[str]) -> dict[str, Column]:
@@ -94,11 +99,12 @@ def fold_statistics(
 
 
 def _category_values(features: Features) -> list[str]:
-    """SQL for each text and code feature as a struct of ``category`` and ``code``."""
+    """SQL for each text and code feature as a struct of the ``_CATEGORY`` fields."""
     return [
-        f"struct({category(name)} AS category, double(NULL) AS code)"
+        f"struct({category(name)} AS category, {_NO_CODE})"
         if features.kinds[name] == TEXT
-        else f"struct(string(NULL) AS category, {number(name)} AS code)"
+        else f"struct(string(NULL) AS category, {number(name)} AS code,"
+        f" try_cast({quoted(name)} AS BIGINT) AS whole)"
         for name in features.categorical
     ] or [_NO_CATEGORY]
 
@@ -114,7 +120,7 @@ def _category_counts(rows: DataFrame, features: Features, subsets: Sequence[str]
 
 def _most_frequent() -> Column:
     """Aggregates category counts to the most frequent code, the smallest on ties."""
-    return F.expr("min_by(code, struct(-rows, code))").alias("fill")
+    return F.expr("min_by(struct(code, whole), struct(-rows, code, whole))").alias("mode")
 
 
 def category_terms(
@@ -125,13 +131,16 @@ def category_terms(
     per_feature = counts.groupBy("subset", "variable_no").agg(
         _most_frequent(), (F.count("*") == 1).alias("is_constant")
     )
-    label = F.coalesce("category", F.expr(f"format_number(code, '{_PLAIN_DECIMAL}')"))
+    digits = f"IF(code = double(whole), string(whole), format_number(code, '{_PLAIN_DECIMAL}'))"
+    label = F.coalesce("category", F.expr(digits))
     return (
         counts.join(F.broadcast(per_feature), ["subset", "variable_no"])
         .withColumns(_table_places(features, features.categorical))
         .withColumn("kind", F.when(F.col("code").isNull(), TEXT).otherwise(CODE))
         .withColumn("transformed_feature", F.concat_ws("_", "raw_feature", label))
-        .drop("variable_no", "rows")
+        .withColumn("fill", F.col("mode.code"))
+        .withColumn("is_fill", F.expr("code = mode.code AND whole <=> mode.whole"))
+        .drop("variable_no", "mode")
     )
 
 
@@ -149,7 +158,7 @@ def _scaled_terms(statistics: DataFrame) -> DataFrame:
         f" IF(n_nonmissing = 0, 1D, sqrt({share} * (1 - {share}))) AS scale,"
         " n_nonmissing = 0 AS is_constant)"
     )
-    kept = ("subset", "raw_feature", "feature_no", "edges")
+    kept = ("subset", "raw_feature", "feature_no", "edges", "n_nonmissing + n_missing AS rows")
     terms = statistics.selectExpr(*kept, f"inline(array({numeric}, {indicator}))")
     return terms.where("needed").drop("needed")
 
@@ -161,22 +170,33 @@ def terms_by_subset(
     scaled = _scaled_terms(numeric_statistics(rows, features, subsets, bins))
     terms = scaled.unionByName(category_terms(rows, features, subsets), allowMissingColumns=True)
     kind_no = F.array_position(texts(TERM_KINDS), F.col("kind")).alias("kind_no")
-    return terms.withColumn("place", F.struct(kind_no, "feature_no", "category", "code"))
+    return terms.withColumn("place", F.struct(kind_no, "feature_no", *_CATEGORY))
 
 
 def fit_terms(rows: DataFrame, features: Features) -> DataFrame:
     """The fitted preprocessing: the fields of every term, and its ``term_no`` from 0."""
-    terms = pin(terms_by_subset(rows, features).select("place", *Term._fields))
+    fields = ("whole", "is_fill", *Term._fields)
+    terms = pin(terms_by_subset(rows, features).select("place", *fields))
     numbered = running_totals(terms, [], "place", {"terms": "1"})
-    return numbered.select(F.expr("int(terms_upto - 1)").alias("term_no"), *Term._fields)
+    return numbered.select(F.expr("int(terms_upto - 1)").alias("term_no"), *fields)
 
 
 class FittedTerm(NamedTuple):
-    """A term, whether it varies in the training rows, and its feature's bin edges if asked for."""
+    """A term, whether it varies, its feature's bin edges if asked for, and the rows that use it."""
 
     term: Term
     varies: bool
     edges: list[float] | None
+    rows: int
+
+
+def with_long_codes_as_text(rows: DataFrame, features: Features) -> Features:
+    """``features`` for a model, which holds codes as doubles: too long ones count as text."""
+    types = dict(rows.dtypes)
+    codes = [name for name in features.of_kind(CODE) if types[name] == "bigint"]
+    checks = [f"any(abs({as_double(name)}) >= {2**53})" for name in codes]
+    too_long = compress(codes, rows.selectExpr(*checks).first() if codes else ())
+    return Features({**features.kinds, **dict.fromkeys(too_long, TEXT)})
 
 
 def collect_terms(
@@ -185,12 +205,13 @@ def collect_terms(
     """Each subset's terms in order, for a model to hold; more than ``MAX_TERMS`` is an error."""
     most = MAX_TERMS * len(subsets)
     terms = terms_by_subset(rows, features, subsets, bins).limit(most + 1)
-    found = terms.orderBy("place").select("subset", "is_constant", "edges", *Term._fields).toArrow()
+    columns = ("subset", "is_constant", "edges", "rows", *Term._fields)
+    found = terms.orderBy("place").select(*columns).toArrow()
     if len(found) > most:
         raise ValueError(f"More than {MAX_TERMS} terms: exclude the features that hold free text")
     grouped = [[] for _ in subsets]
-    for subset, is_constant, edges, *fields in zip(*found.to_pydict().values()):
-        grouped[subset].append(FittedTerm(Term(*fields), not is_constant, edges))
+    for subset, is_constant, edges, count, *fields in zip(*found.to_pydict().values()):
+        grouped[subset].append(FittedTerm(Term(*fields), not is_constant, edges, count))
     return grouped
 
 
@@ -225,7 +246,8 @@ def impute_categories(
     """The text and code features of ``stays``, with ``missing`` and the commonest training code."""
     codes = features.of_kind(CODE)
     counts = _category_counts(rows, Features(dict.fromkeys(codes, CODE)), ALL_ROWS)
-    fill_of = dict(counts.groupBy("variable_no").agg(_most_frequent()).collect())
+    modes = counts.groupBy("variable_no").agg(_most_frequent()).collect()
+    fill_of = {i: whole if float(whole or 0) == code else code for i, (code, whole) in modes}
     types = dict(stays.dtypes)
     return stays.select(
         roles.key,
@@ -241,16 +263,15 @@ def _match_categories(
     stays: DataFrame, terms: DataFrame, features: Features, how: str, roles: Roles
 ) -> DataFrame:
     """Join each text and code value of ``stays`` to its term; a missing code joins the fill's."""
-    own = "struct(category, code)"
-    spellings = F.expr(f"IF(code = fill, array({own}, {_NO_CATEGORY}), array({own}))")
+    own = f"struct({', '.join(_CATEGORY)})"
+    spellings = F.expr(f"IF(is_fill, array({own}, {_NO_CATEGORY}), array({own}))")
     lookup = (
         terms.where(F.col("kind").isin(TEXT, CODE))
         .withColumn("variable_no", _variable_no(features.categorical))
         .withColumn("value", F.explode(spellings))
     )
     cells = melt(stays, _category_values(features), [roles.key])
-    lookup = broadcast_if_small(lookup, BROADCAST_CATEGORIES)
-    return cells.join(lookup, ["variable_no", "value"], how)
+    return lookup_join(cells, lookup, ["variable_no", "value"], BROADCAST_CATEGORIES, how)
 
 
 def one_hot(stays: DataFrame, rows: DataFrame, features: Features, roles: Roles = ICU) -> DataFrame:
@@ -258,7 +279,7 @@ def one_hot(stays: DataFrame, rows: DataFrame, features: Features, roles: Roles
 
     ``hot_index`` is null for an unseen value, which encodes as all zeros.
     """
-    terms = pin(category_terms(rows, features).withColumn("place", F.struct("category", "code")))
+    terms = pin(category_terms(rows, features).withColumn("place", F.struct(*_CATEGORY)))
     ranked = running_totals(terms, ["raw_feature"], "place", {"categories": "1"})
     widths = terms.groupBy("raw_feature").count()
     return (

@@ -17,8 +17,9 @@ from riskframe.functions.columns import (
     without_nan,
 )
 from riskframe.operators.calibration import DECILES
+from riskframe.operators.joins import lookup_join
 from riskframe.roles import MODEL, OBSERVED, PREDICTED
-from riskframe.session import broadcast_if_small
+from riskframe.session import pin
 
 # Spark sorts a task's input once it has more groups of sketches than this.
 SKETCHES_PER_TASK = 120
@@ -116,7 +117,7 @@ def approximate_metrics(scores: DataFrame, groups: Sequence[str] = (MODEL,)) ->
     died, risk = F.col(OBSERVED) == 1, F.col(PREDICTED)
     keyed = scores.select(F.struct(*groups).alias("group"), OBSERVED, PREDICTED)
     edges = keyed.where(died).groupBy("group").agg(_quantile_edges(risk, count).alias("edges"))
-    joined = keyed.join(broadcast_if_small(edges, BROADCAST_EDGES // count), "group", "left")
+    joined = lookup_join(keyed, edges, ["group"], BROADCAST_EDGES // count, "left")
     place = F.expr(f"2 * below + IF(get(edges, below) = {PREDICTED}, 1, 0)")
     bins = (
         _with_edges_below(joined, count)
@@ -144,11 +145,9 @@ def approximate_calibration(scores: DataFrame, bins: int = DECILES) -> DataFrame
     """Calibration per model between sketched quantiles; given the edges, all else is exact."""
     risk = F.col(PREDICTED)
     upper_edges = F.array_append(_quantile_edges(risk, bins - 1), F.max(risk))
-    edges = broadcast_if_small(
-        scores.groupBy(MODEL).agg(upper_edges.alias("edges")), BROADCAST_EDGES // bins
-    )
+    edges = pin(scores.groupBy(MODEL).agg(upper_edges.alias("edges")))
     filled = (
-        _with_edges_below(scores.join(edges, MODEL), bins)
+        _with_edges_below(lookup_join(scores, edges, [MODEL], BROADCAST_EDGES // bins), bins)
         .groupBy(MODEL, F.col("below").alias("risk_decile"))
         .agg(
             F.count("*").alias("n"),

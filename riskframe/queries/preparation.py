@@ -35,7 +35,7 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the terms that all models share; returns the saved table."""
     rows, location = Inputs(spark, folder).training_rows, new_folder(spark, "preprocessing")
     preprocessing.fit_terms(rows, ICU.features(rows)).write.parquet(location)
-    return spark.read.parquet(location).drop("category", "code")
+    return spark.read.parquet(location).drop("category", "code", "whole", "is_fill")
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,27 @@ def test_categories_are_filled_and_encoded(tables):
     ]
 
 
+def test_long_nan_and_wholly_missing_codes(spark):
+    big, schema = 2**53, "encounter_id long, hospital_id long, icu_id double, apache_2_diagnosis double"
+    seen = [(1, big + 1, math.nan, None), (2, big + 1, 1e21, math.nan), (3, big, math.nan, None)]
+    seen = small_frame(spark, [*seen, (4, 10**17, 1e-7, None)], schema)
+    new = small_frame(spark, [(5, None, math.nan, None), (6, big, 1e21, 3.0)], schema)
+    tables = (new, seen, ICU.features(seen))
+    filled = sorted(preprocessing.impute_categories(*tables).collect())
+    assert filled == [(5, big + 1, 1e-7, None), (6, big, 1e21, 3.0)]
+    encoded = [row[2:] for row in sorted(preprocessing.one_hot(*tables).collect())]
+    assert encoded == [(0, None), (3, 1), (2, 0), (0, None), (3, 0), (2, 1)]
+    cells = preprocessing.design_matrix(new, preprocessing.fit_terms(*tables[1:]), tables[2])
+    assert [row[:3] for row in sorted(cells.collect())] == [
+        (5, 1, "hospital_id_9007199254740993"),
+        (5, 3, "icu_id_0.0000001"),
+        (6, 0, "hospital_id_9007199254740992"),
+        (6, 4, "icu_id_1000000000000000000000"),
+    ]
+    kinds = preprocessing.with_long_codes_as_text(*tables[1:]).kinds
+    assert list(kinds.values()) == ["text", "code", "code"]
+
+
 @pytest.mark.parametrize(("column", "count"), [("x", 2), ("unit", 4)])
 def test_features_of_one_kind_are_enough(tables, column, count):
     seen = tables[1].select(column)
