@@ -1,10 +1,8 @@
-"""Histogram gradient boosting of the weighted log loss, at one scan of the rows per tree.
+"""Histogram gradient boosting of the weighted log loss.
 
-Tasks sum gradients per bin, and splits are chosen from the totals. Growing a tree level by level
-would take a scan per level, so consecutive trees overlap: each scan finds the root of one tree,
-the second level of the one before it, and so on. A tree's upper splits are therefore chosen a
-step or two early, while its last splits and its leaf values, which are Newton steps, always use
-the current gradients. All folds share the scans.
+Trees are grown one after another, at one scan per level that all folds share: tasks sum the current
+gradients per bin, and splits are chosen from the totals. Rows carry their log-odds, which are
+brought up to date in a reliable checkpoint every few trees, so older trees are never walked again.
 
 MLlib's booster is not used because it fits its first tree unshrunk, takes plain gradient steps
 and has no patience rule for stopping.
@@ -13,25 +11,29 @@ and has no patience rule for stopping.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.functions.batches import sum_arrays
+from riskframe.functions.batches import from_bytes, sum_arrays
 from riskframe.models.model import BOOSTED, Model, sigmoid
 from riskframe.models.trees import LEAF, Trees
-from riskframe.training.binning import BinLayout, Binning, Block, binned_blocks, blocks_in
+from riskframe.session import cached, pin
+from riskframe.training.binning import BinLayout, Binning, Block, binned_blocks
 from riskframe.training.dataset import Fit, Split, TrainingSet
+from riskframe.training.gini import uniform
 
 HOLDOUT_ONE_IN = 10
 PATIENCE = 10
 MIN_IMPROVEMENT = 1e-7
 MIN_CURVATURE = 1e-3
+REFRESH_TREES = 16
 
-_NO_ROWS = Split(1, ())
 _GRADIENT, _CURVATURE, _ROWS = range(3)
 
 
@@ -45,6 +47,33 @@ class CurvePoint(NamedTuple):
     holdout_loss: float | None
 
 
+@dataclass(frozen=True)
+class _Holdout:
+    """One random row of every ten in turn within each label; without a ``seed``, no row."""
+
+    split: Split
+    label_counts: tuple[int, int]
+    seed: int | None
+
+    def _chosen(self, labels: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        return (uniform(self.seed, labels, runs) * HOLDOUT_ONE_IN).astype(int)
+
+    def holds(self, block: Block) -> np.ndarray:
+        if self.seed is None:
+            return np.zeros(len(block.labels), bool)
+        ranks = self.split.ranks(block.positions) - np.where(block.labels, self.label_counts[0], 0)
+        runs, places = np.divmod(ranks, HOLDOUT_ONE_IN)
+        return places == self._chosen(block.labels, runs)
+
+    @property
+    def counts(self) -> np.ndarray:
+        """How many survivors and deaths are held out."""
+        if self.seed is None:
+            return np.zeros(2, int)
+        runs, rest = np.divmod(self.label_counts, HOLDOUT_ONE_IN)
+        return runs + (self._chosen(np.arange(2), runs) < rest)
+
+
 @dataclass
 class _Tree:
     """A complete binary tree: each level lists its nodes' ``(term, bin)``, left to right.
@@ -53,8 +82,8 @@ class _Tree:
     """
 
     levels: list[list[tuple[int, int]]] = field(default_factory=list)
-    # The open node with most rows; its histogram is the total less those of the others.
-    largest: int = 0
+    # The smaller of each pair of open nodes; its sibling's histogram is their parent's less its own.
+    measured: Sequence[int] = (0,)
     values: np.ndarray | None = None
 
     def route(self, bins: np.ndarray, layout: BinLayout) -> np.ndarray:
@@ -71,26 +100,32 @@ class _Tree:
 
 @dataclass(frozen=True)
 class _Probe:
-    """What tasks evaluate for one fit."""
+    """What tasks evaluate for one fit. The rows' stored log-odds lack the ``recent`` trees."""
 
     layout: BinLayout
-    holdout: Split
+    holdout: _Holdout
     label_weights: np.ndarray
     intercept: float
-    finished: Sequence[_Tree]
-    growing: Sequence[_Tree]
-
-    def measure(self, block: Block) -> Iterator[tuple[str, np.ndarray]]:
+    recent: Sequence[_Tree]
+    newest: _Tree | None
+    growing: _Tree | None
+
+    def read(self, batch: pa.RecordBatch, rows: Sequence[int]) -> tuple[Block, np.ndarray]:
+        """The blocks in some table rows, and their log-odds after all finished trees."""
+        block = Block.read(batch, rows, self.layout)
+        stored = np.concatenate([from_bytes(batch["log_odds"][row], float) for row in rows])
+        log_odds = stored if len(stored) else np.full(len(block.labels), self.intercept)
+        for tree in self.recent:
+            log_odds += tree.values.take(tree.route(block.bins, self.layout))
+        return block, log_odds
+
+    def measure(self, block: Block, log_odds: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
         """The finished trees' losses, the newest one's leaf weights, and the next histograms."""
-        held_out = self.holdout.holds(block.positions)
+        held_out = self.holdout.holds(block)
         weights = self.label_weights[block.labels]
-        fit_weights = np.where(held_out, 0, weights)
-        log_odds = np.full(len(weights), self.intercept)
-        for tree in self.finished:
-            leaves = tree.route(block.bins, self.layout)
-            log_odds += tree.values.take(leaves)
-        if self.finished:
-            yield "cover", np.bincount(leaves, fit_weights, len(self.finished[-1].values))
+        if self.newest:
+            leaves = self.newest.route(block.bins, self.layout)
+            yield "cover", np.bincount(leaves, weights * ~held_out, len(self.newest.values))
         loss = np.logaddexp(0, np.where(block.labels, -log_odds, log_odds))
         yield "loss", np.bincount(held_out, weights * loss, 2)
         if self.growing:
@@ -101,12 +136,9 @@ class _Probe:
     def _histograms(
         self, bins: np.ndarray, fitted: np.ndarray, gradient: np.ndarray, curvature: np.ndarray
     ) -> np.ndarray:
-        """Sums by statistic, group and bin: for all rows, then each open node but the largest."""
-        groups = [np.flatnonzero(fitted)]
-        for tree in self.growing:
-            nodes = tree.route(bins, self.layout)
-            wanted = (node for node in range(1 << len(tree.levels)) if node != tree.largest)
-            groups += [np.flatnonzero((nodes == node) & fitted) for node in wanted]
+        """Sums by statistic, group and bin: a group for each measured node of the growing tree."""
+        nodes = self.growing.route(bins, self.layout)
+        groups = [np.flatnonzero((nodes == node) & fitted) for node in self.growing.measured]
         rows = np.concatenate(groups)
         group = np.repeat(np.arange(len(groups)), [len(each) for each in groups])
         # As the two parts of a complex number, gradient and curvature are summed in one sweep.
@@ -123,7 +155,7 @@ class _Probe:
 
     @property
     def result_bytes(self) -> int:
-        groups = 1 + sum((1 << len(tree.levels)) - 1 for tree in self.growing)
+        groups = len(self.growing.measured) if self.growing else 1
         return 24 * groups * int(self.layout.widths.sum())
 
 
@@ -159,39 +191,43 @@ class _Booster:
         self._layout = self.binning.layout
         self._cuts = _Cuts(self._layout)
         stops_early = sum(design.label_counts) > self.learner.early_stopping_rows
-        parts = design.split.folds(HOLDOUT_ONE_IN)[0] if stops_early else (design.split, _NO_ROWS)
-        self._holdout = parts[1]
-        self._counts = np.array([training.label_counts(part) for part in parts])
+        seed = self.learner.random_state if stops_early else None
+        self._holdout = _Holdout(design.split, design.label_counts, seed)
+        self._counts = np.array([design.label_counts - self._holdout.counts, self._holdout.counts])
         self._weights = np.array(self.learner.label_weights(design.label_counts))
         survivors, deaths = np.maximum(self._counts[0] * self._weights, 1e-6)
         self._intercept = float(np.log(deaths / survivors))
         self._finished: list[_Tree] = []
-        self._growing = [_Tree()]
+        self.recent: list[_Tree] = []
+        self._growing: _Tree | None = _Tree()
+        self._parents: list[np.ndarray] = []
         self._covers: list[np.ndarray] = []
         self.curve: list[CurvePoint] = []
         self.done = False
 
     def probe(self) -> _Probe:
-        trees = (self._finished, self._growing)
+        trees = (self.recent, self._finished[-1] if self._finished else None, self._growing)
         return _Probe(self._layout, self._holdout, self._weights, self._intercept, *trees)
 
     def advance(self, loss: np.ndarray, cover: np.ndarray, histograms: np.ndarray) -> None:
-        """Record how the finished trees do, then add a level to each growing one."""
+        """Record how the finished trees do, then add a level to the growing one."""
         if len(self.curve) == len(self._finished):
             self._record(loss, cover)
         self.done = not self._growing or self._has_stalled()
         if self.done:
             return
-        total, *others = histograms.reshape(3, -1, self._layout.widths.sum()).swapaxes(0, 1)
-        for tree in self._growing:
-            measured = (1 << len(tree.levels)) - 1
-            nodes, others = others[:measured], others[measured:]
-            nodes.insert(tree.largest, total - sum(nodes))
-            self._add_level(tree, nodes)
-        if len(self._growing[0].levels) == self.learner.max_depth:
-            self._finished.append(self._growing.pop(0))
-        if len(self._finished) + len(self._growing) < self.learner.max_iter:
-            self._growing.append(_Tree())
+        tree = self._growing
+        nodes = list(histograms.reshape(3, -1, self._layout.widths.sum()).swapaxes(0, 1))
+        if tree.levels:
+            families = zip(tree.measured, nodes, self._parents)
+            pairs = ((whole - own, own) if at % 2 else (own, whole - own) for at, own, whole in families)
+            nodes = [node for pair in pairs for node in pair]
+        self._add_level(tree, nodes)
+        self._parents = nodes
+        if len(tree.levels) == self.learner.max_depth:
+            self._finished.append(tree)
+            self.recent.append(tree)
+            self._growing = _Tree() if len(self._finished) < self.learner.max_iter else None
 
     def _record(self, loss: np.ndarray, cover: np.ndarray | None) -> None:
         (n_fit, n_holdout), mass = self._counts.sum(axis=1).tolist(), self._counts @ self._weights
@@ -228,7 +264,7 @@ class _Booster:
             children += [left[:, best], right[:, best]]
         sums = np.column_stack(children)
         tree.levels.append(level)
-        tree.largest = int(np.argmax(sums[_ROWS]))
+        tree.measured = (2 * np.arange(len(level)) + sums[_ROWS].reshape(-1, 2).argmin(1)).tolist()
         tree.values = self.learner.learning_rate * self._newton_step(sums)
 
     def _nodes(self, number: int, depth: int = 0, place: int = 0, node: int = 1) -> Iterator[tuple]:
@@ -256,11 +292,12 @@ class _Booster:
 
 def _scan(blocks: DataFrame, partitions: int, boosters: dict[int, _Booster]) -> None:
     probes = {fit: booster.probe() for fit, booster in boosters.items()}
-    layouts = {fit: probe.layout for fit, probe in probes.items()}
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        for fit, block in blocks_in([batch], layouts):
-            for name, array in probes[fit].measure(block):
+        fits = batch["fit"].to_numpy()
+        for fit in probes.keys() & set(fits.tolist()):
+            probe = probes[fit]
+            for name, array in probe.measure(*probe.read(batch, np.flatnonzero(fits == fit))):
                 yield f"{name} {fit}", array
 
     fits_per_task = min(len(probes), 2 + len(probes) // partitions)
@@ -270,6 +307,22 @@ def _scan(blocks: DataFrame, partitions: int, boosters: dict[int, _Booster]) ->
         booster.advance(*(totals.get(f"{name} {fit}") for name in ("loss", "cover", "histograms")))
 
 
+def _with_recent_trees(blocks: DataFrame, boosters: dict[int, _Booster]) -> DataFrame:
+    """A checkpoint of these fits' blocks, whose log-odds hold all trees so far."""
+    probes = {fit: booster.probe() for fit, booster in boosters.items()}
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fits = enumerate(batch["fit"].to_pylist())
+            log_odds = pa.array([probes[fit].read(batch, [row])[1].tobytes() for row, fit in fits])
+            yield batch.drop_columns("log_odds").append_column("log_odds", log_odds)
+
+    updated = pin(blocks.where(F.col("fit").isin(*probes)).mapInArrow(update, blocks.schema))
+    for booster in boosters.values():
+        booster.recent = []
+    return updated
+
+
 def boost(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, list[CurvePoint]]]:
     """Fit the models, each with its learning curve.
 
@@ -277,8 +330,14 @@ def boost(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, list[
     """
     boosters = [_Booster(training, fit) for fit in fits]
     binnings = [booster.binning for booster in boosters]
-    with binned_blocks(training, [fit.design for fit in fits], binnings) as blocks:
+    with ExitStack() as cache:
+        blocks = cache.enter_context(binned_blocks(training, [fit.design for fit in fits], binnings))
+        blocks = blocks.withColumn("log_odds", F.lit(b""))
         while active := {fit: each for fit, each in enumerate(boosters) if not each.done}:
+            if any(len(each.recent) >= REFRESH_TREES for each in active.values()):
+                updated = _with_recent_trees(blocks, active)
+                cache.close()
+                blocks = cache.enter_context(cached(updated))
             _scan(blocks, training.partitions, active)
     return [(booster.model(), booster.curve) for booster in boosters]
 

@@ -28,7 +28,7 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in rang
 _ROW_UNIT = 1 << 32
 
 
-def _uniform(*keys: np.ndarray | int) -> np.ndarray:
+def uniform(*keys: np.ndarray | int) -> np.ndarray:
     """A repeatable number in [0, 1) per combination of keys, by the SplitMix64 mixer."""
     state = np.zeros(1, np.uint64)
     for key in keys:
@@ -96,7 +96,7 @@ class Splitter:
 
     def draws(self, tree: int, positions: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's bootstrap sample."""
-        chance = _uniform(self.learner.random_state, _BOOTSTRAP, tree, positions)
+        chance = uniform(self.learner.random_state, _BOOTSTRAP, tree, positions)
         return np.searchsorted(_POISSON_CDF, chance)
 
     def candidates(self, nodes: np.ndarray) -> np.ndarray:
@@ -104,7 +104,7 @@ class Splitter:
         terms = len(self.layout.column)
         count = self.learner.terms_per_split(terms)
         tops = np.arange(terms - count, terms)[:, None]
-        chance = _uniform(self.learner.random_state, _TERMS, nodes["tree"], nodes["node"], tops)
+        chance = uniform(self.learner.random_state, _TERMS, nodes["tree"], nodes["node"], tops)
         chosen = (chance * (tops + 1)).astype(np.intp)
         for slot in range(1, count):
             chosen[slot, (chosen[:slot] == chosen[slot]).any(axis=0)] = tops[slot, 0]

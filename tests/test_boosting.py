@@ -5,6 +5,8 @@ import numpy as np
 import pytest
 
 from riskframe.models.specs import Boosting
+from riskframe.training import boosting
+from riskframe.training.binning import Binning
 from riskframe.training.boosting import boost
 from riskframe.training.dataset import Fit
 from tests import brute_force
@@ -18,13 +20,16 @@ STEADY = Boosting(
     class_weight="balanced",
 )
 HASTY = replace(STEADY, max_iter=150, learning_rate=0.8, min_samples_leaf=2, early_stopping_rows=0)
+RESEEDED = replace(HASTY, max_iter=1, random_state=7)
 UNSPLITTABLE = replace(STEADY, max_iter=2, min_samples_leaf=10_000, class_weight="none")
 
 
 @pytest.fixture(scope="module")
 def fitted(training, design):
-    learners = (STEADY, HASTY, UNSPLITTABLE)
-    return dict(zip(learners, boost(training, [Fit("m", learner, design) for learner in learners])))
+    learners = (STEADY, HASTY, RESEEDED, UNSPLITTABLE)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "REFRESH_TREES", 5)
+        return dict(zip(learners, boost(training, [Fit("m", each, design) for each in learners])))
 
 
 def test_predicts_stays_it_has_not_seen(fitted):
@@ -58,6 +63,42 @@ def test_leaves_are_newton_steps_and_the_curve_is_the_loss(fitted, local_rows):
     assert (np.diff([point.fit_loss for point in curve]) < 0).all()
 
 
+def test_every_split_is_the_best_for_the_current_gradients(fitted, training, design, local_rows):
+    model, labels = fitted[STEADY][0], local_rows.hospital_death.to_numpy()
+    trees, weights = model.trees, brute_force.balanced_weights(labels)
+    values = brute_force.design_matrix(model.terms, local_rows)
+    binning = Binning(design, training.features)
+    cuts = np.vstack(
+        [
+            values[:, term] <= binning.thresholds(term, np.arange(width - 1))[:, None]
+            for term, width in enumerate(binning.layout.term_width)
+        ]
+    )
+
+    def check(node, rows, gradient, curvature):
+        if trees.term[node] < 0:
+            return
+        left = values[:, trees.term[node]] <= trees.threshold[node]
+        sides = [side & rows for side in (np.vstack([left, cuts]), ~np.vstack([left, cuts]))]
+        gains = sum((side @ gradient) ** 2 / (side @ curvature + 1) for side in sides)
+        allowed = np.minimum(*(side.sum(axis=1) for side in sides)) >= STEADY.min_samples_leaf
+        assert gains[0] == pytest.approx(gains[allowed].max())
+        for child, side in zip(trees.children[node], sides):
+            check(child, side[0], gradient, curvature)
+
+    log_odds = np.full(len(labels), model.intercept)
+    for root in trees.roots:
+        risk = 1 / (1 + np.exp(-log_odds))
+        check(root, weights > 0, weights * (risk - labels), weights * risk * (1 - risk))
+        log_odds += trees.value[[brute_force.leaf(trees, root, row) for row in values]]
+
+
+def test_the_seed_draws_the_holdout(fitted):
+    first, other = (fitted[learner][1][1] for learner in (HASTY, RESEEDED))
+    assert first.holdout_loss != other.holdout_loss
+    assert fitted[RESEEDED][1][0].holdout_loss == pytest.approx(math.log(2), abs=1e-3)
+
+
 def test_stops_after_ten_trees_without_improvement(fitted, training):
     model, curve = fitted[HASTY]
     losses = [point.holdout_loss for point in curve]
