@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.batches import Batch, packed, to_lists
 from riskframe.functions.columns import category, double_literal, number, text_literal
 from riskframe.models.model import LINEAR, Model
-from riskframe.models.terms import INDICATOR, Encoder, Term
+from riskframe.models.terms import INDICATOR, Term
 from riskframe.roles import CODE, NUMERIC, TEXT
 
 MAX_SQL_TERMS = 5_000
@@ -74,8 +74,7 @@ def linear_contributions(model: Model) -> list[str]:
 
 def from_design(model: Model, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
     """An array per stay, computed from the design matrix with a line per element."""
-    model.require_in_memory()
-    encoder = Encoder(model.terms, model.features)
+    encoder = model.encoder(model.features)
 
     def apply(numbers: pa.Array, texts: pa.Array) -> pa.Array:
         chunks = encoder.chunks(Batch.read(numbers, texts))

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-from riskframe.models.terms import Term, features_of
-from riskframe.models.trees import LEAF, Trees
+from riskframe.models.terms import CHUNK_CELLS, Encoder, Term, features_of
+from riskframe.models.trees import StoredTrees, Trees
 from riskframe.roles import Features
 
 LINEAR = "linear"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# The most tree nodes that are held in memory and sent to executors at one time, about 220 MB.
-MAX_NODES = 4_000_000
+# Stored trees are read anew for every chunk of stays, so their chunks are large.
+STORED_CHUNK_CELLS = 12_000_000
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -33,8 +32,8 @@ class Model:
     A model's *output* is the scale on which its parts add up: log-odds for linear and boosted
     models, and the probability itself for a forest.
 
-    Deep forests are the one kind of model that grows with the data. Beyond ``MAX_NODES`` a forest
-    has no ``trees`` but ``shards``, each of which loads some of them from storage.
+    Deep forests are the one kind of model that grows with the data. Their trees stay in storage,
+    where executors write and read them.
     """
 
     name: str
@@ -42,38 +41,20 @@ class Model:
     terms: tuple[Term, ...]
     intercept: float = 0.0
     coefficients: np.ndarray | None = None
-    trees: Trees | None = None
-    shards: tuple[Callable[[], Trees], ...] = ()
+    trees: Trees | StoredTrees | None = None
 
     def __post_init__(self) -> None:
         if self.family not in (LINEAR, FOREST, BOOSTED):
             raise ValueError(f"Unknown model family: {self.family}")
 
-    def with_stored_trees(
-        self, sizes: Mapping[int, int], load: Callable[[int, int], Trees], max_nodes: int
-    ) -> Model:
-        """Attach trees, given each one's node count and a loader from a first to a last tree."""
-        numbers = sorted(sizes)
-        if self.family != FOREST or sum(sizes.values()) <= max_nodes:
-            return replace(self, trees=load(numbers[0], numbers[-1]))
-        step = max(1, max_nodes // max(sizes.values()))
-        groups = (numbers[start : start + step] for start in range(0, len(numbers), step))
-        return replace(self, shards=tuple(partial(load, group[0], group[-1]) for group in groups))
-
-    def smaller_forests(self) -> Iterator[Model]:
-        """Load the shards in turn, each as a forest of its own."""
-        return (replace(self, trees=load(), shards=()) for load in self.shards)
-
-    def require_in_memory(self) -> None:
-        if self.shards:
-            raise ValueError(
-                f"{self.name} has too many nodes to be one expression; score it with the batch"
-                " operators, or refit it with a larger min_samples_leaf or a smaller max_depth"
-            )
+    def encoder(self, features: Features) -> Encoder:
+        """Computes the terms from batches packed for ``features``."""
+        is_stored = isinstance(self.trees, StoredTrees)
+        return Encoder(self.terms, features, STORED_CHUNK_CELLS if is_stored else CHUNK_CELLS)
 
     @property
     def node_count(self) -> int:
-        return len(self.trees.term) if self.trees else 0
+        return self.trees.node_count if self.trees else 0
 
     @property
     def features(self) -> Features:
@@ -90,19 +71,18 @@ class Model:
         """The places of the features that have a non-zero coefficient or a split."""
         if self.family == LINEAR:
             return np.unique(self.feature_of_term[self.coefficients != 0])
-        return np.unique(self.feature_of_term[self.trees.term[self.trees.term != LEAF]])
+        return np.unique(self.feature_of_term[self.trees.split_terms])
 
     @property
     def leaf_weight(self) -> float:
         """What one tree's leaf counts for in the output."""
-        return 1 / len(self.trees.roots) if self.family == FOREST else 1.0
+        return 1 / self.trees.count if self.family == FOREST else 1.0
 
     def output(self, design: np.ndarray) -> np.ndarray:
         """The output per design column; sums run in a fixed order, so equal stays tie exactly."""
-        if self.family == FOREST:
-            return self.trees.total(design) / len(self.trees.roots)
-        if self.family == BOOSTED:
-            return self.intercept + self.trees.total(design)
+        if self.family != LINEAR:
+            leaves = sum(trees.total(design) for trees in self.trees.groups())
+            return leaves / self.trees.count if self.family == FOREST else self.intercept + leaves
         total = np.zeros(design.shape[1])
         for term in np.flatnonzero(self.coefficients):
             total += self.coefficients[term] * design[term]

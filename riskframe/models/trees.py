@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 LEAF = -1
 WALKERS = 65_536
@@ -59,6 +61,33 @@ class Trees:
         node = node.astype(np.int64)
         return cls.from_nodes(tree, node, 2 * node, 2 * node + 1, *contents)
 
+    @classmethod
+    def from_table(cls, nodes: pa.Table) -> Trees:
+        """:meth:`from_nodes` for the columns of a saved model's nodes."""
+        names = "tree_no node_no left_node right_node term_no threshold leaf_value cover".split()
+        return cls.from_nodes(*(nodes[name].fill_null(LEAF).to_numpy() for name in names))
+
+    def groups(self) -> Iterator[Trees]:
+        """All trees, a bounded number of nodes at a time."""
+        yield self
+
+    @property
+    def count(self) -> int:
+        return int(self.tree[-1]) + 1
+
+    @property
+    def node_count(self) -> int:
+        return len(self.term)
+
+    @property
+    def split_terms(self) -> np.ndarray:
+        return np.unique(self.term[self.term != LEAF])
+
+    @property
+    def expected_total(self) -> float:
+        """The sum over the trees of their leaves' mean, weighted by cover."""
+        return float((self.value * self.cover / self.cover[self.roots][self.tree]).sum())
+
     @property
     def roots(self) -> np.ndarray:
         return np.searchsorted(self.tree, np.arange(self.tree[-1] + 1))
@@ -105,6 +134,25 @@ class Trees:
         return total
 
 
+@dataclass(frozen=True)
+class StoredTrees:
+    """Trees that lie in Parquet ``folders``, from which tasks read them one group at a time.
+
+    The other fields are the summaries that :class:`Trees` computes for itself.
+    """
+
+    location: str
+    folders: tuple[str, ...]
+    count: int
+    node_count: int
+    split_terms: np.ndarray
+    expected_total: float
+
+    def groups(self) -> Iterator[Trees]:
+        for folder in self.folders:
+            yield Trees.from_table(pq.read_table(folder, partitioning=None, use_threads=False))
+
+
 def design_reader(design: np.ndarray, stays: np.ndarray) -> Reader:
     """A reader for walkers that stand for the given columns of a design matrix."""
     return lambda terms, walkers: design.take(terms * design.shape[1] + stays.take(walkers))

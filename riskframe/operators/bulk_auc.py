@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from riskframe.functions.batches import from_bytes
 
 RANGE_ROWS = 1_000_000
-MAX_RANGES = 2_048
 PILOT_ROWS_PER_RANGE = 32
 GATHERED_SCORES = 24_000_000
 VARIANTS_PER_BATCH = 64
@@ -88,7 +87,7 @@ def _scores(table: pa.Table) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table[name].to_pylist())) for name in _CHUNK_COLUMNS[-2:]]
 
 
-def _range_edges(rows: DataFrame, scorer: Scorer, ranges: int) -> dict[int, np.ndarray]:
+def _range_edges(sample: DataFrame, scorer: Scorer, ranges: int) -> dict[int, np.ndarray]:
     """Each variant's quantiles on a pilot sample; they balance the tasks and affect no result."""
 
     def quantiles(table: pa.Table) -> pa.Table:
@@ -96,7 +95,7 @@ def _range_edges(rows: DataFrame, scorer: Scorer, ranges: int) -> dict[int, np.n
         edges = np.unique(np.quantile(np.concatenate(_scores(table)), levels, method="lower"))
         return pa.table({"variant": table["variant"][:1], "edges": [edges.tobytes()]})
 
-    pilot = _chunks(rows.limit(ranges * PILOT_ROWS_PER_RANGE), scorer, {}).groupBy("variant")
+    pilot = _chunks(sample, scorer, {}).groupBy("variant")
     found = pilot.applyInArrow(quantiles, "variant bigint, edges binary").toArrow()
     return {variant.as_py(): from_bytes(edges, float) for variant, edges in zip(*found.columns)}
 
@@ -106,10 +105,12 @@ def auc_by_variant(
 ) -> dict[int, float | None]:
     """The ROC AUC of each variant that ``scorer`` yields; None without both outcomes.
 
-    ``rows`` has a ``label`` and should be in random order, since its first rows choose the ranges.
+    ``rows`` has a ``label``, and no variant scores more than ``row_count`` of them. A sample from
+    all over the table cuts every variant into ranges of about ``range_rows`` scores.
     """
-    ranges = min(MAX_RANGES, math.ceil(row_count / range_rows))
-    edges = _range_edges(rows, scorer, ranges) if ranges > 1 else {}
+    ranges = math.ceil(row_count / range_rows)
+    sample = rows.sample(min(1.0, PILOT_ROWS_PER_RANGE / range_rows), seed=0)
+    edges = _range_edges(sample, scorer, ranges) if ranges > 1 else {}
 
     def compare(table: pa.Table) -> pa.Table:
         keys = {name: table[name][:1] for name in ("variant", "range")}

@@ -11,7 +11,6 @@ from riskframe.functions.columns import texts
 from riskframe.functions.scoring import probability
 from riskframe.models.model import Model
 from riskframe.operators.cohort import distinct_stays
-from riskframe.operators.shards import with_mean_over_trees
 from riskframe.roles import ICU, MODEL, OBSERVED, PREDICTED, Roles, require_columns
 from riskframe.session import pin, task_count
 
@@ -26,7 +25,7 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
     """
     for model in models:
         require_columns(stays, model.features.names, f"the input of {model.name}")
-    is_heavy = any(model.shards or model.node_count >= HEAVY_NODES for model in models)
+    is_heavy = any(model.node_count >= HEAVY_NODES for model in models)
     if not is_heavy or stays.isStreaming:
         return stays
     spark = stays.sparkSession
@@ -36,17 +35,8 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
 
 def _side_by_side(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``probabilities``, an array with one per model."""
-    stays, columns = ready_for(stays, models), []
-    for place, model in enumerate(models):
-        if model.shards:
-            name = f"_risk_{place}"
-            stays = with_mean_over_trees(
-                stays, model, name, lambda part: F.array(probability(part))
-            )
-            columns.append(F.col(name)[0])
-        else:
-            columns.append(probability(model))
-    return stays.select(*keep, F.array(*columns).cast("array<double>").alias("probabilities"))
+    probabilities = F.array(*map(probability, models)).cast("array<double>")
+    return ready_for(stays, models).select(*keep, probabilities.alias("probabilities"))
 
 
 def _by_model(scored: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Fitted models as a Parquet table that any engine can query; no pickled code is involved.
 
-A model is one row of ``MODEL_SCHEMA``. That row of a large ensemble has no ``nodes``; they follow
-in further rows of the same name, which have no ``terms``.
+A model is one row of ``MODEL_SCHEMA``. That row of a fitted forest has no ``nodes``; they follow
+in further rows of the same name, which have no ``terms`` and which only executors handle.
 """
 
 from __future__ import annotations
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.models.model import LINEAR, MAX_NODES, Model
+from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import Term
-from riskframe.models.trees import LEAF, Trees
+from riskframe.models.trees import LEAF, StoredTrees, Trees
 from riskframe.roles import MODEL
-from riskframe.session import pin
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import CATALOG_PREFIX, read_table
+from riskframe.sources.tree_store import MAX_NODES, NODE_SCHEMA, store_trees
 
-NODES_PER_ROW = 500_000
+NODES_PER_ROW = 5_000
 
 MODEL_SCHEMA = """
     model string, family string, intercept double,
@@ -38,10 +38,10 @@ MODEL_SCHEMA = """
 """
 
 
-def _node_structs(trees: Trees, first_tree: int, node_type: pa.StructType) -> pa.StructArray:
+def _node_structs(trees: Trees, node_type: pa.StructType) -> pa.StructArray:
     leaf, root = trees.term == LEAF, trees.roots[trees.tree]
     values_and_nulls = (
-        (first_tree + trees.tree, None),
+        (trees.tree, None),
         (np.arange(len(root)) - root, None),
         (trees.term, leaf),
         (trees.threshold, leaf),
@@ -66,56 +66,43 @@ def _term_structs(model: Model) -> list[dict]:
 
 
 def to_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
-    """The models as rows of ``MODEL_SCHEMA``."""
+    """A row of ``MODEL_SCHEMA`` per model, without the nodes that lie in storage."""
     struct = StructType.fromDDL(MODEL_SCHEMA)
     schema = to_arrow_schema(struct)
     nodes_type = schema.field("nodes").type
-    no_nodes = pa.array([], nodes_type.value_type)
 
-    def row(model: Model, terms: list[dict], nodes: pa.StructArray) -> pa.RecordBatch:
+    def row(model: Model) -> pa.RecordBatch:
+        nodes = pa.array([], nodes_type.value_type)
+        if isinstance(model.trees, Trees):
+            nodes = _node_structs(model.trees, nodes.type)
         listed = pa.ListArray.from_arrays([0, len(nodes)], nodes, nodes_type)
-        cells = [[model.name], [model.family], [model.intercept], [terms], listed]
+        cells = [[model.name], [model.family], [model.intercept], [_term_structs(model)], listed]
         return pa.record_batch(cells, schema=schema)
 
-    def frame(rows: list[pa.RecordBatch]) -> DataFrame:
-        return spark.createDataFrame(pa.Table.from_batches(rows, schema), struct)
-
-    heads, continuations = [], []
-    for model in models:
-        if not model.shards and model.node_count <= NODES_PER_ROW:
-            nodes = _node_structs(model.trees, 0, no_nodes.type) if model.trees else no_nodes
-            heads.append(row(model, _term_structs(model), nodes))
-            continue
-        heads.append(row(model, _term_structs(model), no_nodes))
-        first_tree = 0
-        for part in model.smaller_forests() if model.shards else [model]:
-            nodes = _node_structs(part.trees, first_tree, no_nodes.type)
-            pieces = (nodes[i : i + NODES_PER_ROW] for i in range(0, len(nodes), NODES_PER_ROW))
-            continuations.append(pin(frame([row(model, [], piece) for piece in pieces])))
-            first_tree += len(part.trees.roots)
-    return reduce(DataFrame.union, continuations, frame(heads))
+    return spark.createDataFrame(pa.Table.from_batches(map(row, models), schema), struct)
+
+
+def _node_rows(spark: SparkSession, model: Model) -> DataFrame:
+    """The further rows of a model with stored trees."""
+    nodes = spark.read.schema(NODE_SCHEMA).parquet(model.trees.location).drop("group")
+    piece = F.pmod(F.xxhash64("tree_no", "node_no"), F.lit(1 + model.node_count // NODES_PER_ROW))
+    gathered = nodes.groupBy(piece).agg(F.collect_list(F.struct(*nodes.columns)).alias("nodes"))
+    head = map(F.lit, (model.name, model.family, float(model.intercept)))
+    return gathered.select(*head, F.array(), "nodes")
 
 
 def save_models(spark: SparkSession, models: Sequence[Model], location: str) -> None:
     """Write the models, replacing whatever was saved at ``location`` before."""
-    to_table(spark, models).write.parquet(location, mode="overwrite")
-
-
-def _trees(nodes: pa.StructArray, term_numbers: np.ndarray) -> Trees:
-    def field(name: str) -> np.ndarray:
-        return nodes.field(name).fill_null(LEAF).to_numpy()
-
-    term = field("term_no")
-    return Trees.from_nodes(
-        tree=field("tree_no"),
-        node=field("node_no"),
-        left=field("left_node"),
-        right=field("right_node"),
-        term=np.where(term == LEAF, LEAF, np.searchsorted(term_numbers, term)),
-        threshold=field("threshold"),
-        value=field("leaf_value"),
-        cover=field("cover"),
-    )
+    further = (_node_rows(spark, model) for model in models if isinstance(model.trees, StoredTrees))
+    table = reduce(DataFrame.union, further, to_table(spark, models))
+    table.write.parquet(location, mode="overwrite")
+
+
+def model_table(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of all models at ``location``, or in folders of their own below it."""
+    if location.startswith(CATALOG_PREFIX):
+        return read_table(spark, location)
+    return spark.read.parquet(location, recursiveFileLookup=True)
 
 
 def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
@@ -127,26 +114,19 @@ def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
         return replace(
             model, coefficients=np.array([term["coefficient"] for term in stored], float)
         )
-    term_numbers = np.array([term["term_no"] for term in stored])
     if len(head["nodes"][0]):
-        return replace(model, trees=_trees(head["nodes"][0].values, term_numbers))
-
-    nodes = table.where(F.col(MODEL) == name).select(F.inline("nodes"))
-
-    def load(first: int, last: int) -> Trees:
-        some = nodes.where(F.col("tree_no").between(first, last)).toArrow()
-        return _trees(some.to_struct_array().combine_chunks(), term_numbers)
-
-    return model.with_stored_trees(
-        dict(nodes.groupBy("tree_no").count().collect()), load, max_nodes
-    )
+        trees = Trees.from_table(pa.Table.from_struct_array(head["nodes"][0].values))
+        places = np.searchsorted([term["term_no"] for term in stored], trees.term)
+        return replace(model, trees=replace(trees, term=np.where(trees.term == LEAF, LEAF, places)))
+    nodes = table.where(F.col(MODEL) == name).select(F.lit(0).alias("forest"), F.inline("nodes"))
+    return replace(model, trees=store_trees(nodes, max_nodes)[0])
 
 
 def load_models(
     spark: SparkSession, location: str, names: Sequence[str] = (), max_nodes: int = MAX_NODES
 ) -> list[Model]:
     """Load the named models in that order, or all by name; an unknown name is an error."""
-    table = read_table(spark, location)
+    table = model_table(spark, location)
     if names:
         table = table.where(F.col(MODEL).isin(list(names)))
     heads = table.where(F.size("terms") > 0).toArrow()

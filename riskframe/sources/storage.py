@@ -1,7 +1,10 @@
-"""Looking at paths on any file system that Spark can reach."""
+"""Working with paths on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +19,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def for_arrow(spark: SparkSession, location: str) -> str:
+    """The address under which tasks open ``location`` with PyArrow."""
+    scheme, _, rest = qualified(spark, location).partition(":")
+    return rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether anything matches ``location``, which may be a pattern."""
     file_system, path = _resolve(spark, location)
@@ -39,6 +48,41 @@ def subfolders(spark: SparkSession, location: str, prefix: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(pattern) or ())
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that readers see whole or not at all."""
+    folder, name = location.rsplit("/", 1)
+    file_system, unfinished = _resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    with closing(file_system.create(unfinished)) as stream:
+        stream.write(text.encode())
+    if exists(spark, location) or not file_system.rename(unfinished, _resolve(spark, location)[1]):
+        raise FileExistsError(f"Another writer has already made {location}")
+
+
+class OwnFolders:
+    """Names new folders, and removes nothing but what lies in those that it named."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._named = spark, set()
+
+    def new(self, prefix: str) -> str:
+        """An unused path that starts with ``prefix``."""
+        self._named.add(path := f"{prefix}-{uuid.uuid4().hex}")
+        return path
+
+    def discard(self, folder: str, entry: str = "") -> None:
+        """Remove one of the named folders, or just an ``entry`` of it; any other is left alone."""
+        if folder in self._named:
+            file_system, path = _resolve(self._spark, f"{folder}/{entry}")
+            file_system.delete(path, True)
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of some file at or below ``location`` that Spark would read."""
     file_system, path = _resolve(spark, location)

@@ -26,7 +26,6 @@ def start_scoring(
     A repeat may come at any later time, so the state holds every key seen, and nothing else.
     Scoring comes first so that the shuffle carries predictions and not whole stays.
     """
-    model.require_in_memory()
     scored = score(stays, [model], [roles.key, *keep]).drop(MODEL).dropDuplicates([roles.key])
     writer = scored.writeStream.format("parquet").option("path", f"{output}/predictions")
     return start(writer, output, every)

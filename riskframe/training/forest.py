@@ -5,33 +5,37 @@
 2. The rows of the remaining, bounded nodes are shuffled to tasks that finish their subtrees.
 
 Deep trees have nearly all of their nodes in the second phase, which takes one shuffle. Growing them
-by histograms alone, as MLlib does, takes a scan for every few thousand nodes.
+by histograms alone, as MLlib does, takes a scan for every few thousand nodes. Trees are grown
+in groups, which bounds the crowns and that shuffle, and executors write the nodes to storage.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from riskframe.functions.batches import from_bytes
-from riskframe.models.model import FOREST, MAX_NODES, Model
+from riskframe.functions.batches import from_bytes, grouped
+from riskframe.models.model import FOREST, Model
 from riskframe.models.trees import LEAF, Trees
-from riskframe.session import pin, run_together
+from riskframe.session import pin
+from riskframe.sources.tree_store import MAX_NODES, NODE_SCHEMA, store_trees
 from riskframe.training.binning import BLOCK_SCHEMA, Binning, Block, binned_blocks, blocks_in
 from riskframe.training.dataset import Fit, TrainingSet
 from riskframe.training.gini import CELL, NODE, TALLIES, Members, Splitter
 
-TASK_ROWS = 250_000
-NODES_PER_TASK = 4
+# A node goes to a single task once it has a quarter of the rows, within these limits.
+TASK_ROWS = (8_192, 250_000)
+NODES_PER_TASK = 3
+TREE_ROWS_AT_ONCE = 2_000_000_000
 MEMBERS_AT_ONCE = 100_000
 
 _NODES_SCHEMA = "fit bigint, tree bigint, nodes binary"
@@ -47,9 +51,10 @@ class _Crown:
     is_open: np.ndarray
 
     @classmethod
-    def of_roots(cls, splitter: Splitter, rows: int) -> _Crown:
-        roots = np.zeros(splitter.learner.n_estimators, NODE)
-        roots["tree"], roots["node"], roots["term"] = np.arange(len(roots)), 1, LEAF
+    def of_roots(cls, splitter: Splitter, rows: int, trees: slice) -> _Crown:
+        numbers = np.arange(splitter.learner.n_estimators)[trees]
+        roots = np.zeros(len(numbers), NODE)
+        roots["tree"], roots["node"], roots["term"] = numbers, 1, LEAF
         roots["rows"] = math.ceil(rows * (1 - math.exp(-1)))
         return cls(splitter, rows, roots, np.ones(len(roots), bool))
 
@@ -77,7 +82,8 @@ class _Crown:
             def read(terms: np.ndarray, walkers: np.ndarray) -> np.ndarray:
                 return self.splitter.layout.term_bins(block.bins, terms, rows[walkers])
 
-            reached = trees.leaves(np.full(len(rows), np.searchsorted(trees.tree, tree)), read)
+            root = np.searchsorted(self.nodes["tree"], tree)
+            reached = trees.leaves(np.full(len(rows), root), read)
             kept = wanted[reached]
             return Members(rows[kept], reached[kept], draws[rows[kept]])
 
@@ -92,16 +98,9 @@ class _Crown:
                 gathered = []
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
-    """Each distinct key, in order, with its values in their given order."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
-
-
 def _node_rows(fit: int, parts: Sequence[np.ndarray]) -> pa.RecordBatch:
     nodes = np.concatenate(parts)
-    by_tree = {tree: own.tobytes() for tree, own in _grouped(nodes["tree"], nodes).items()}
+    by_tree = {tree: own.tobytes() for tree, own in grouped(nodes["tree"], nodes).items()}
     return pa.record_batch(
         {"fit": [fit] * len(by_tree), "tree": list(by_tree), "nodes": list(by_tree.values())}
     )
@@ -120,7 +119,7 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
             crown, splitter = crowns[fit], crowns[fit].splitter
             for places, members in crown.members(block, crown.larger_than(task_rows)):
                 cells = splitter.count(block, members, splitter.candidates(crown.nodes[places]))
-                per_node = [own.tobytes() for own in _grouped(cells["owner"], cells).values()]
+                per_node = [own.tobytes() for own in grouped(cells["owner"], cells).values()]
                 yield pa.record_batch(
                     {"fit": [fit] * len(places), "place": places, "cells": per_node}
                 )
@@ -165,7 +164,7 @@ def _rows_by_task(
     """The block's rows that each task needs, once however many of the task's nodes hold them."""
     needed: dict[int, np.ndarray] = {}
     for places, members in crown.members(block, crown.is_open):
-        current = _grouped(tasks[places][members.owner], members.row)
+        current = grouped(tasks[places][members.owner], members.row)
         # A task's nodes are consecutive, so a task that gets no more rows is complete.
         yield from ((task, rows) for task, rows in needed.items() if task not in current)
         needed = {
@@ -199,45 +198,64 @@ def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int)
     return routed.groupBy("task", "fit").applyInArrow(grow, _NODES_SCHEMA)
 
 
-def _assemble(
-    fit: Fit, binning: Binning, crown: _Crown, subtrees: DataFrame, max_nodes: int
-) -> Model:
-    """Join a crown and its subtrees into a model, which loads them only if they are few enough."""
-    top = crown.nodes[~crown.is_open]
-    survivor_weight, death_weight = crown.splitter.label_weights
+def _grow(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> DataFrame:
+    """All nodes of the trees whose roots are the ``crowns``."""
+    while any(crown.larger_than(task_rows).any() for crown in crowns):
+        crowns = _split_large_nodes(blocks, crowns, task_rows)
+    grown = _grow_subtrees(blocks, crowns, task_rows)
+    decided = ((fit, crown.nodes[~crown.is_open]) for fit, crown in enumerate(crowns))
+    if tops := [_node_rows(fit, [nodes]) for fit, nodes in decided if len(nodes)]:
+        grown = grown.union(blocks.sparkSession.createDataFrame(pa.Table.from_batches(tops)))
+    return pin(grown.hint("rebalance"))
+
+
+def _node_table(
+    grown: DataFrame, binnings: Sequence[Binning], splitters: Sequence[Splitter]
+) -> DataFrame:
+    """Packed nodes as rows of ``NODE_SCHEMA``, with their fit's place as ``forest``."""
+    schema = StructType.fromDDL(f"forest int, {NODE_SCHEMA}")
+    arrow_schema = to_arrow_schema(schema)
 
-    def load(first: int, last: int) -> Trees:
-        grown = _nodes_in(subtrees.where(F.col("tree").between(first, last)).toArrow())
-        nodes = np.concatenate([top[(first <= top["tree"]) & (top["tree"] <= last)], *grown])
-        deaths = nodes["deaths"] * death_weight
+    def unpack(fit: int, nodes: np.ndarray) -> pa.RecordBatch:
+        survivor_weight, death_weight = splitters[fit].label_weights
+        deaths, leaf = nodes["deaths"] * death_weight, nodes["term"] == LEAF
         cover = nodes["survivors"] * survivor_weight + deaths
-        threshold = binning.thresholds(nodes["term"], nodes["bin"])
-        contents = (nodes["term"], threshold, deaths / cover, cover)
-        return Trees.from_heaps(nodes["tree"], nodes["node"], *contents)
+        threshold = binnings[fit].thresholds(nodes["term"], nodes["bin"])
+        split = (nodes["term"], threshold, 2 * nodes["node"] - 1, 2 * nodes["node"])
+        columns = [
+            *map(pa.array, (np.full(len(nodes), fit), nodes["tree"], nodes["node"] - 1)),
+            *(pa.array(values, mask=leaf) for values in split),
+            pa.array(deaths / cover, mask=~leaf),
+            pa.array(cover),
+        ]
+        return pa.record_batch(columns, schema.names).cast(arrow_schema)
+
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(unpack, batch["fit"].to_pylist(), _nodes_in(batch))
 
-    sizes = Counter(top["tree"].tolist())
-    for tree, size in subtrees.groupBy("tree").agg(F.sum(F.length("nodes"))).collect():
-        sizes[tree] += size // NODE.itemsize
-    return Model(fit.name, FOREST, fit.design.terms).with_stored_trees(sizes, load, max_nodes)
+    return grown.mapInArrow(unpack_all, schema)
 
 
 def fit_forests(
     training: TrainingSet,
     fits: Sequence[Fit],
-    task_rows: int = TASK_ROWS,
+    task_rows: int | None = None,
     max_nodes: int = MAX_NODES,
 ) -> list[Model]:
     """Fit the forests. The two limits only divide the work; they have no effect on the trees."""
-    binnings, crowns = [Binning(fit.design, training.features) for fit in fits], []
-    for (_, learner, design), binning in zip(fits, binnings):
-        splitter = Splitter(learner, binning.layout, learner.label_weights(design.label_counts))
-        crowns.append(_Crown.of_roots(splitter, sum(design.label_counts)))
+    binnings = [Binning(fit.design, training.features) for fit in fits]
+    splitters = [
+        Splitter(learner, binning.layout, learner.label_weights(design.label_counts))
+        for (_, learner, design), binning in zip(fits, binnings)
+    ]
+    sizes = [sum(fit.design.label_counts) for fit in fits]
+    task_rows = task_rows or int(np.clip(min(sizes) // 4, *TASK_ROWS))
+    together, grown = max(1, TREE_ROWS_AT_ONCE // sum(sizes)), []
     with binned_blocks(training, [fit.design for fit in fits], binnings) as blocks:
-        while any(crown.larger_than(task_rows).any() for crown in crowns):
-            crowns = _split_large_nodes(blocks, crowns, task_rows)
-        subtrees = pin(_grow_subtrees(blocks, crowns, task_rows))
-    assemblies = (
-        partial(_assemble, *parts, subtrees.where(F.col("fit") == place), max_nodes)
-        for place, parts in enumerate(zip(fits, binnings, crowns))
-    )
-    return run_together(subtrees.sparkSession, assemblies)
+        for first in range(0, max(fit.learner.n_estimators for fit in fits), together):
+            trees = slice(first, first + together)
+            roots = [_Crown.of_roots(*forest, trees) for forest in zip(splitters, sizes)]
+            grown.append(_grow(blocks, roots, task_rows))
+    stored = store_trees(_node_table(reduce(DataFrame.union, grown), binnings, splitters), max_nodes)
+    return [Model(fit.name, FOREST, fit.design.terms, trees=stored[i]) for i, fit in enumerate(fits)]

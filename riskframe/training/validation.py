@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import texts
-from riskframe.models.model import LINEAR, MAX_NODES, Model, sigmoid
+from riskframe.models.model import LINEAR, Model, sigmoid
 from riskframe.models.specs import Boosting, Forest, Learner, Logistic, ModelSpec
-from riskframe.models.terms import Encoder
 from riskframe.operators.bulk_auc import Scorer, auc_by_variant
-from riskframe.operators.metrics import probability_metrics
 from riskframe.operators.sampling import FOLDS, INNER_FOLDS, SEED
-from riskframe.operators.scoring import score
 from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles
 from riskframe.session import pin
 from riskframe.training.boosting import fit_boosting
@@ -100,7 +97,7 @@ def _held_out_scorer(
         (
             test,
             places,
-            Encoder(models[places[0]].terms, training.features),
+            models[places[0]].encoder(training.features),
             _predictor([models[place] for place in places], together),
         )
         for (test, _), places in sharing.items()
@@ -115,24 +112,10 @@ def _held_out_scorer(
     return scorer
 
 
-def _small_enough_to_send(models: Sequence[Model]) -> bool:
-    nodes = sum(model.node_count for model in models)
-    return nodes <= MAX_NODES and not any(model.shards for model in models)
-
-
 def _held_out_scores(
     training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
 ) -> DataFrame:
     """Each model's ``probability`` for its own test rows, with its ``place`` among the models."""
-    if not _small_enough_to_send(models):
-        one_by_one = (
-            score(training.unpacked().where(test.sql), [model], ["_key", "_label"]).selectExpr(
-                "_key AS key", "_label AS label", f"{place}L AS place", "probability"
-            )
-            for place, (model, test) in enumerate(zip(models, tests))
-        )
-        return functools.reduce(DataFrame.union, map(pin, one_by_one))
-
     scorer = _held_out_scorer(training, models, tests, together=False)
 
     def in_one_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,16 +130,6 @@ def _held_out_scores(
     return pin(training.rows.mapInArrow(in_one_scan, schema))
 
 
-def _held_out_aucs(
-    training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
-) -> dict[int, float | None]:
-    if _small_enough_to_send(models):
-        scorer = _held_out_scorer(training, models, tests, together=True)
-        return auc_by_variant(training.rows, training.size, scorer)
-    scores = _held_out_scores(training, models, tests).toDF("key", OBSERVED, "place", PREDICTED)
-    return dict(probability_metrics(scores, ["place"]).select("place", "roc_auc").collect())
-
-
 def _out_of_fold(
     training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
 ) -> DataFrame:
@@ -187,7 +160,8 @@ def _search(
                     variants[spec.name, number, learner].append(len(fits))
                     fits.append(Fit(spec.name, learner, design_for(train, spec.excluded)))
                     tests.append(test)
-    aucs = _held_out_aucs(training, fit_all(training, fits), tests)
+    scorer = _held_out_scorer(training, fit_all(training, fits), tests, together=True)
+    aucs = auc_by_variant(training.rows, training.size, scorer)
     searches = defaultdict(list)
     for (name, number, learner), places in variants.items():
         defined = [aucs[place] for place in places if aucs.get(place) is not None]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,15 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def in_memory(models):
+    """Small models with their trees at hand, as the literal definitions need them."""
+    return [
+        replace(model, trees=trees)
+        for model in models
+        for trees in (model.trees.groups() if model.trees else [None])
+    ]
+
+
 def _sorted(table: pa.Table) -> pa.Table:
     """Rows in an order that rounding cannot change: exact columns first, then rounded ones."""
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}

@@ -12,12 +12,14 @@ from riskframe.explain.concepts import concept_overlap, concepts_of
 from riskframe.explain.dependence import partial_dependence
 from riskframe.functions import scoring
 from riskframe.models.specs import Boosting, Forest, Logistic
+from riskframe.operators import bulk_auc
 from riskframe.operators.scoring import score, template_predictions
 from riskframe.session import small_frame
 from riskframe.sources import model_store
 from riskframe.training.dataset import Fit
 from riskframe.training.validation import fit_all
 from tests import brute_force
+from tests.comparison import assert_same_rows, in_memory
 from tests.made_up import make_stays, score_frame, to_spark
 
 KEY = "encounter_id"
@@ -29,8 +31,14 @@ LEARNERS = {
 
 
 @pytest.fixture(scope="module")
-def models(training, design):
-    return fit_all(training, [Fit(name, learner, design) for name, learner in LEARNERS.items()])
+def fitted(training, design):
+    fits = [Fit(name, learner, design) for name, learner in LEARNERS.items()]
+    return fit_all(training, fits)
+
+
+@pytest.fixture(scope="module")
+def models(fitted):
+    return in_memory(fitted)
 
 
 @pytest.fixture(scope="module")
@@ -85,10 +93,11 @@ def test_predictions_follow_the_template(spark, models, new):
 
 
 @pytest.mark.parametrize("nodes_per_row", [10_000, 25], ids=["one row", "continued"])
-def test_saved_models_load_unchanged(spark, models, tmp_path, monkeypatch, nodes_per_row):
+def test_saved_models_load_unchanged(spark, fitted, models, tmp_path, monkeypatch, nodes_per_row):
     monkeypatch.setattr(model_store, "NODES_PER_ROW", nodes_per_row)
-    model_store.save_models(spark, models, str(tmp_path))
-    for saved, loaded in zip(models, model_store.load_models(spark, str(tmp_path)), strict=True):
+    model_store.save_models(spark, fitted, str(tmp_path))
+    again = in_memory(model_store.load_models(spark, str(tmp_path)))
+    for saved, loaded in zip(models, again, strict=True):
         np.testing.assert_equal(astuple(loaded), astuple(saved))
     with pytest.raises(ValueError, match="unknown"):
         model_store.load_models(spark, str(tmp_path), ["linear", "unknown"])
@@ -164,6 +173,16 @@ def test_importance_ignores_row_order(models, importance, rows):
     assert again.collect() == importance.collect()
 
 
+def test_every_repeat_is_split_into_bounded_ranges(models, importance, rows, monkeypatch):
+    cut, shuffled = bulk_auc._chunks, []
+    monkeypatch.setattr(bulk_auc, "_chunks", lambda *args: shuffled.append(cut(*args)) or shuffled[-1])
+    ranged = permutation.permutation_importance(rows, models, repeats=2, range_rows=200)
+    assert_same_rows(ranged.toArrow(), importance.toArrow())
+    scores = F.expr("sum(length(death_scores) + length(survivor_scores)) / 8 AS scores")
+    groups = shuffled[-1].groupBy("variant", "range").agg(scores)
+    assert groups.agg(F.max("scores")).first()[0] < 400 < rows.count() / 2
+
+
 def test_dependence_equals_forcing_the_feature(models, rows, local_rows):
     names = ["d1_lactate_max", "ventilated_apache", "never_recorded", "absent"]
     curves = partial_dependence(rows, models, names).toPandas().sort_values("grid_no")

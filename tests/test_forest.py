@@ -1,3 +1,4 @@
+import pickle
 from dataclasses import astuple, replace
 
 import numpy as np
@@ -6,16 +7,18 @@ import pytest
 from riskframe.explain.attribution import attribute, per_feature
 from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.permutation import permutation_importance
-from riskframe.functions.scoring import probability
 from riskframe.models.specs import Forest
 from riskframe.operators.scoring import score
 from riskframe.sources.model_store import load_models, save_models
+from riskframe.streaming import scoring
+from riskframe.streaming.runner import file_stream
+from riskframe.training import forest as forest_training
 from riskframe.training.binning import Binning
 from riskframe.training.dataset import Fit
 from riskframe.training.forest import fit_forests
 from riskframe.training.gini import NODE, Splitter
 from tests import brute_force
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, in_memory
 from tests.made_up import make_stays
 
 LEARNER = Forest(n_estimators=30, min_samples_leaf=10, class_weight="balanced")
@@ -24,7 +27,7 @@ LEARNER = Forest(n_estimators=30, min_samples_leaf=10, class_weight="balanced")
 @pytest.fixture(scope="module")
 def forests(training, design):
     learners = (LEARNER, replace(LEARNER, n_estimators=3, max_depth=2, max_features=None))
-    return fit_forests(training, [Fit("forest", learner, design) for learner in learners])
+    return in_memory(fit_forests(training, [Fit("forest", each, design) for each in learners]))
 
 
 @pytest.fixture(scope="module")
@@ -86,10 +89,12 @@ def test_randomness_is_fair(splitter):
 
 
 @pytest.mark.parametrize("task_rows", [250, 1], ids=["both phases", "histograms only"])
-def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows):
+def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows, monkeypatch):
     learners = [replace(LEARNER, n_estimators=4, max_depth=depth) for depth in (4, 1)]
     fits = [Fit("forest", learner, design) for learner in learners]
-    for divided, whole in zip(fit_forests(training, fits, task_rows), fit_forests(training, fits)):
+    at_once = in_memory(fit_forests(training, fits))
+    monkeypatch.setattr(forest_training, "TREE_ROWS_AT_ONCE", 4 * training.size)
+    for divided, whole in zip(in_memory(fit_forests(training, fits, task_rows)), at_once):
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
@@ -100,7 +105,8 @@ def sharded(spark, forests, training, design, tmp_path_factory):
     fitted = fit_forests(training, [Fit("forest", LEARNER, design)], max_nodes=limit)
     save_models(spark, fitted, location)
     [loaded] = load_models(spark, location, max_nodes=limit)
-    assert len(fitted[0].shards) == len(loaded.shards) > 1
+    assert len(fitted[0].trees.folders) == len(loaded.trees.folders) > 1
+    assert len(pickle.dumps(loaded.trees)) < 2_000
     return loaded
 
 
@@ -118,6 +124,9 @@ def test_sharded_forest_gives_the_same_results(forests, sharded, rows, use):
     assert_same_rows(use(rows, [sharded]).toArrow(), use(rows, forests[:1]).toArrow())
 
 
-def test_sharded_forest_is_no_single_expression(sharded):
-    with pytest.raises(ValueError, match="too many nodes"):
-        probability(sharded)
+def test_sharded_forest_scores_a_stream(spark, forests, sharded, rows, tmp_path):
+    inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
+    rows.write.parquet(inbox)
+    scoring.start_scoring(file_stream(spark, inbox), sharded, output).awaitTermination()
+    expected = score(rows, forests[:1], ["encounter_id"]).drop("model")
+    assert_same_rows(scoring.stored_predictions(spark, output).toArrow(), expected.toArrow())
