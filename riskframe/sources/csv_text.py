@@ -44,14 +44,14 @@ def unless_gap(field: str, value: str) -> str:
     return f"IF({field} NOT {_IS_GAP}, {value}, NULL)"
 
 
-def converted(field: str, data_type: DataType, strict: bool = True) -> str:
+def converted(field: str, data_type: DataType) -> str:
     """SQL for a field's text as ``data_type``, null if it is no such value.
 
-    If ``strict``, only finite decimals are numbers, and ``Infinity`` or ``1d`` are not.
+    Only finite decimals are numbers, and ``Infinity`` or ``1d`` are not.
     """
     if isinstance(data_type, IntegralType):
         field = f"regexp_extract({field}, r'{_WHOLE}', 1)"
-    elif strict and isinstance(data_type, FractionalType):
+    elif isinstance(data_type, FractionalType):
         finite = f"abs(try_cast({field} AS DOUBLE)) < double('inf')"
         field = f"IF({field} RLIKE r'{_DECIMAL}' AND {finite}, {field}, NULL)"
     return f"try_cast({field} AS {data_type.simpleString()})"
@@ -67,7 +67,7 @@ def text_lines(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields(line: Column) -> Column:
+def split_fields(line: Column) -> Column:
     """A line's unquoted fields; null if a quote is open or misplaced."""
 
     def unquoted(field: Column) -> Column:
@@ -81,7 +81,7 @@ def _fields(line: Column) -> Column:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``, null for headers and badly quoted lines."""
-    return with_once(lines, "fields", F.when(~F.expr(_IS_HEADER), _fields(F.col("line"))))
+    return with_once(lines, "fields", F.when(~F.expr(_IS_HEADER), split_fields(F.col("line"))))
 
 
 def infer_types(cells: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -33,7 +33,8 @@ class Inputs:
     """The tables of a study. A job reads only those it needs.
 
     A table is found in ``locations`` or else as ``NAME.parquet`` or ``NAME.csv`` in ``folder``.
-    ``stay_schema`` and ``multiline`` apply to stays that come as CSV; see :func:`read_csv`.
+    ``stay_schema`` applies to stays that come as CSV. If ``finished`` lists the models whose
+    results are whole, no others are read.
     """
 
     spark: SparkSession
@@ -42,7 +43,7 @@ class Inputs:
     roles: Roles = ICU
     rules: CohortRules = DEFAULT_RULES
     stay_schema: StructType = field(default_factory=lambda: STAY_TYPES)
-    multiline: bool = True
+    finished: Sequence[str] | None = None
 
     def find(self, table: str) -> str | None:
         """Where ``table`` is, if anywhere."""
@@ -61,7 +62,7 @@ class Inputs:
         return found
 
     def _keyed(self, table: str, schema: StructType) -> DataFrame:
-        frame = read_table(self.spark, self.location(table), schema, self.multiline)
+        frame = read_table(self.spark, self.location(table), schema)
         require_columns(frame, [self.roles.key], table)
         return frame
 
@@ -106,13 +107,21 @@ class Inputs:
         schema.add(self.roles.label, DoubleType())
         return read_table(self.spark, self.location(PREDICTIONS), schema)
 
+    def _usable(self, names: Sequence[str]) -> Sequence[str]:
+        if self.finished is None:
+            return names
+        absent = [name for name in names if name not in self.finished]
+        if absent or not self.finished:
+            raise ValueError(f"No finished training for: {', '.join(absent) or 'any model'}")
+        return names or self.finished
+
     def scores(self, models: Sequence[str] = ()) -> DataFrame:
         """The out-of-fold scores of the named models, or of all."""
-        return read_scores(self.spark, self.location(SCORES), models, self.roles)
+        return read_scores(self.spark, self.location(SCORES), self._usable(models), self.roles)
 
     def models(self, names: Sequence[str] = ()) -> list[Model]:
         """The named saved models, or all."""
-        return load_models(self.spark, self.location(MODELS), names)
+        return load_models(self.spark, self.location(MODELS), self._usable(names))
 
     def model(self, name: str | None = None) -> Model:
         """One saved model; its name may be left out if there is no other."""

@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from riskframe.functions.columns import melt, nan_as_null, quoted, text_literal
 from riskframe.sources import storage
+from riskframe.sources.csv_records import csv_fields
 from riskframe.sources.csv_text import converted, infer_types, unless_gap
 
 CATALOG_PREFIX = "table:"
@@ -28,19 +29,15 @@ def is_csv(spark: SparkSession, location: str) -> bool:
     return "csv" in name.lower().split(".")[1:]
 
 
-def read_csv(
-    spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV files, taking every usual spelling of a gap as missing.
 
-    Columns that ``schema`` names get its type, and a value of another type is an error. The types
-    of other columns are inferred from all rows. Unless quoted text holds line breaks, switch
-    ``multiline`` off, which lets Spark split large files between tasks.
+    Columns that ``schema`` names get its type, and a value of another type is an error, as is a
+    malformed line. The types of other columns are inferred from all rows. Large files are split
+    between tasks, also if quoted text holds line breaks.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False)
-    text = {name: quoted(name) for name in reader.csv(location).columns}
-    # Naming the types keeps Spark from guessing at those of partition folders.
-    raw = reader.schema(", ".join(f"{column} string" for column in text.values())).csv(location)
+    raw = csv_fields(spark, location)
+    text = {name: quoted(name) for name in raw.columns}
     types = {column.name: column.dataType for column in schema or ()}
     unknown = [name for name in raw.columns if name not in types]
     if unknown:
@@ -49,20 +46,18 @@ def read_csv(
 
     def typed(name: str) -> str:
         error = f"raise_error({text_literal(f'Bad value in column {name} - ')} || {text[name]})"
-        value = f"coalesce({converted(text[name], types[name], strict=False)}, {error})"
+        value = f"coalesce({converted(text[name], types[name])}, {error})"
         return f"{unless_gap(text[name], value)} AS {quoted(name)}"
 
     return raw.selectExpr(*map(typed, raw.columns))
 
 
-def read_table(
-    spark: SparkSession, location: str, schema: StructType | None = None, multiline: bool = True
-) -> DataFrame:
+def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read ``table:NAME`` from the catalog, Parquet files, or CSV files as by :func:`read_csv`."""
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
     if is_csv(spark, location):
-        return read_csv(spark, location, schema, multiline)
+        return read_csv(spark, location, schema)
     return spark.read.parquet(location)
 
 

@@ -1,3 +1,4 @@
+import csv
 import math
 
 import pytest
@@ -75,6 +76,39 @@ def test_csv_is_read_with_or_without_a_schema(spark, tmp_path):
         read_table(spark, str(path), StructType.fromDDL("note double")).collect()
 
 
+@pytest.mark.parametrize(
+    ("content", "message"),
+    # Deliberately damaged files, made up for the test.
+    [
+        ("id,x,note\n3,71,5,a\n", "Wrong number of fields"),
+        ("id,x,note\n2,2\n", "Wrong number of fields"),
+        ("id,x,note\n2,1d,a\n", "Bad value in column x"),
+        ("id,x,note\n2,Infinity,a\n", "Bad value in column x"),
+        ('id,x,note\n2,1,"open\n3,1,a\n', "Unclosed or misplaced quote"),
+        ("x,id,note\n2,1,a\n", "Another header"),
+    ],
+)
+def test_malformed_csv_is_refused(spark, tmp_path, content, message):
+    (tmp_path / "a.csv").write_text("id,x,note\n1,1,a\n")
+    (tmp_path / "b.csv").write_text(content)
+    with pytest.raises(PySparkException, match=message):
+        read_table(spark, str(tmp_path), StructType.fromDDL(SCHEMA_DDL)).collect()
+
+
+def test_one_csv_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
+    notes = ["plain"] * 300 + ['say "a,\nb"', "x\r\n\n9,9,y", "long\n" * 500] * 3 + ["plain"] * 300
+    rows = [(key, note, note[::-1]) for key, note in enumerate(notes)]
+    with open(tmp_path / "notes.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("id", "note", "back"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        loaded = read_table(spark, str(tmp_path / "notes.csv"))
+        assert loaded.rdd.getNumPartitions() > 10
+        assert sorted(loaded.collect()) == rows
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_new_stays_in_csv_take_the_training_types(spark, tmp_path):
     (tmp_path / "encounters.csv").write_text("encounter_id,pulse,unit\n1,50,a\n")
     (tmp_path / "unlabeled_encounters.csv").write_text("encounter_id,pulse,unit\n2,60.5,007\n")
