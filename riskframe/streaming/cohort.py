@@ -1,7 +1,8 @@
 """Keeping the cohort current while stays arrive in any order.
 
-Rewriting a large table for every batch would cost far more than the batch. So a batch stores only
-the stays it inserts, each naming the kept stay that it ``replaces``, and readers leave those out.
+The stored table always has one row per patient, in buckets by a hash of the patient. A batch reads
+the keys of only the buckets it touches, and mostly just adds files to them. It rewrites a bucket if
+it replaces a stay there, or if the bucket has gathered too many files.
 """
 
 from __future__ import annotations
@@ -12,56 +13,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.operators.cohort import adult_stays, first_stays
 from riskframe.roles import ICU, Roles
-from riskframe.streaming.runner import BATCH, start, write_batch
+from riskframe.session import cached
+from riskframe.sources import storage
+from riskframe.streaming.runner import start
+from riskframe.streaming.table import VersionedTable
 
-REPLACES = "replaces"
+BUCKETS = 16
+MAX_VERSIONS = 8
 BROADCAST_PATIENTS = 2_000_000
 
 
-def _kept_stays(batch: DataFrame, batch_id: int, table: str, roles: Roles) -> DataFrame:
-    """For the batch's patients, as ``_patient``, the key of the stay that earlier batches kept.
+def _changes(arrivals: DataFrame, count: int, stored: DataFrame, roles: Roles) -> DataFrame:
+    """The arrivals that are a new patient's, or earlier than the stored stay ``_replaced``.
 
     With a batch of ordinary size the stored keys are filtered as they are read, not shuffled.
     """
-    keys = batch.select(roles.patient, roles.key)
-    stored = keys.limit(0)
-    if batch_id > 0:
-        stored = batch.sparkSession.read.schema(keys.schema).parquet(table)
-        stored = stored.where(F.col(BATCH) < batch_id)
-        if keys.count() <= BROADCAST_PATIENTS:
-            arriving = F.broadcast(keys.select(F.col(roles.patient).alias("_arriving")))
-            stored = stored.join(
-                arriving, F.col(roles.patient).eqNullSafe(F.col("_arriving")), "semi"
-            )
-    by_patient = stored.groupBy(F.col(roles.patient).alias("_patient"))
-    return by_patient.agg(F.min(roles.key).alias(REPLACES))
+    kept = stored.select(F.col(roles.patient).alias("_patient"), F.col(roles.key).alias("_replaced"))
+    same_patient = F.col(roles.patient).eqNullSafe(F.col("_patient"))
+    if count <= BROADCAST_PATIENTS:
+        kept = kept.join(F.broadcast(arrivals.select(roles.patient)), same_patient, "semi")
+    is_earlier = F.col("_replaced").isNull() | (F.col(roles.key) < F.col("_replaced"))
+    return arrivals.join(kept, same_patient, "left").where(is_earlier).drop("_patient")
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, output: str, roles: Roles = ICU) -> None:
-    """Store the batch's adult stays that are a new patient's, or earlier than the one kept.
-
-    Only earlier batches are consulted, so replaying a batch writes the same rows again.
-    """
-    table = f"{output}/cohort"
-    arrivals = first_stays(adult_stays(batch, roles), roles)
-    kept = _kept_stays(batch, batch_id, table, roles)
-    changes = arrivals.join(kept, F.col(roles.patient).eqNullSafe(F.col("_patient")), "left")
-    is_earlier = F.col(REPLACES).isNull() | (F.col(roles.key) < F.col(REPLACES))
-    write_batch(changes.where(is_earlier).drop("_patient"), table, batch_id)
+def upsert_batch(
+    batch: DataFrame, batch_id: int, table: VersionedTable, buckets: int, roles: Roles = ICU
+) -> None:
+    """Bring the batch's adult stays into ``table``; a batch that is already there is skipped."""
+    if batch_id <= table.manifest.batch:
+        return
+    bucket = F.pmod(F.xxhash64(roles.patient), F.lit(buckets)).cast("string")
+    with cached(first_stays(adult_stays(batch, roles), roles)) as arrivals:
+        touched = dict(arrivals.groupBy(bucket).count().collect())
+        changes = _changes(arrivals, sum(touched.values()), table.read(touched, batch), roles)
+        rewritten = [
+            part
+            for part, replaced in changes.groupBy(bucket).agg(F.count("_replaced")).collect()
+            if replaced or len(table.manifest.parts.get(part, ())) >= MAX_VERSIONS
+        ]
+        outdated = changes.select(F.col("_replaced").alias(roles.key)).dropna()
+        carried = table.read(rewritten, batch).join(outdated, roles.key, "left_anti")
+        table.commit(batch_id, changes.drop("_replaced").unionByName(carried), bucket, rewritten)
 
 
 def start_cohort_upsert(
-    stays: DataFrame, output: str, every: str | None = None, roles: Roles = ICU
+    stays: DataFrame,
+    output: str,
+    every: str | None = None,
+    roles: Roles = ICU,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Upsert every batch of ``stays``, with all columns, into the cohort under ``output``."""
+    """Upsert every batch of ``stays``, with all columns, into the cohort under ``output``.
+
+    The first start fixes the number of ``buckets``; aim for about a gigabyte of stays in each.
+    """
+    spark, setting = stays.sparkSession, f"{output}/cohort/buckets"
+    if not storage.exists(spark, setting):
+        storage.publish_text(spark, setting, str(buckets))
+    table, buckets = VersionedTable(spark, f"{output}/cohort"), int(storage.read_text(spark, setting))
     writer = stays.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, output, roles)
+        lambda batch, batch_id: upsert_batch(batch, batch_id, table, buckets, roles)
     )
     return start(writer, output, every)
 
 
-def stored_cohort(spark: SparkSession, output: str, roles: Roles = ICU) -> DataFrame:
+def stored_cohort(spark: SparkSession, output: str) -> DataFrame:
     """The cohort so far: one row per patient, the same as selecting it from all arrived stays."""
-    stored = spark.read.parquet(f"{output}/cohort")
-    replaced = stored.select(F.col(REPLACES).alias(roles.key))
-    return stored.join(replaced, roles.key, "left_anti").drop(REPLACES, BATCH)
+    return VersionedTable(spark, f"{output}/cohort").read()

@@ -10,12 +10,15 @@ from pyspark.sql.types import StructType
 from riskframe.roles import ICU, Roles
 from riskframe.session import cached
 from riskframe.sources.csv_text import ACCEPTED, REJECTED, SKIPPED, parse_lines, text_lines
-from riskframe.streaming.runner import BATCH, start, write_batch
+from riskframe.streaming.runner import BATCH, BATCH_BYTES, start, write_batch
 
 
-def arriving_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The lines of CSV files as they arrive in ``folder``."""
-    return text_lines(spark.readStream.text(folder), schema.names)
+def arriving_lines(
+    spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The lines of CSV files as they arrive in ``folder``, up to ``batch_bytes`` at a time."""
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return text_lines(reader.text(folder), schema.names)
 
 
 def start_ingest(

@@ -9,18 +9,21 @@ from pyspark.sql.types import StructType
 from riskframe.sources import storage
 
 BATCH = "batch"
+BATCH_BYTES = 4 << 30
 
 
 def file_stream(
     spark: SparkSession,
     location: str,
     schema: StructType | None = None,
-    files_per_batch: int | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Parquet files as they arrive in a folder; without a ``schema``, one must be there already."""
+    """Parquet files as they arrive in a folder; without a ``schema``, one must be there already.
+
+    A backlog is taken in batches of up to ``batch_bytes``, or of one file if that is larger.
+    """
     reader = spark.readStream.schema(schema or spark.read.parquet(location).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if storage.is_file(spark, location):
         # A file source takes folders and patterns, so name a single file by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"

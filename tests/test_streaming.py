@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from riskframe import cli
@@ -13,8 +14,10 @@ from riskframe.models.model import Model
 from riskframe.models.terms import Term
 from riskframe.operators.cohort import select_cohort
 from riskframe.roles import OBSERVED, PREDICTED
+from riskframe.sources import storage
 from riskframe.streaming import cohort, ingest, monitors, scoring
 from riskframe.streaming.runner import file_stream
+from riskframe.streaming.table import VersionedTable
 from tests import brute_force
 from tests.comparison import assert_same_rows
 from tests.made_up import make_stays, to_spark
@@ -58,6 +61,39 @@ def test_cohort_follows_late_stays(spark, deliver):
     assert_same_rows(cohort.stored_cohort(spark, output).toArrow(), expected.toArrow())
 
 
+def test_a_backlog_is_taken_in_batches_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cohort, "MAX_VERSIONS", 2)
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for key in range(4):
+        stay = pa.table({"encounter_id": [key], "patient_id": [key], "age": [50.0]})
+        pq.write_table(stay, inbox / f"{key}.parquet")
+    stays = file_stream(spark, str(inbox), batch_bytes=1)
+    cohort.start_cohort_upsert(stays, str(output), buckets=1).awaitTermination()
+    assert VersionedTable(spark, str(output / "cohort")).manifest.batch == 3
+    stored = [pq.ParquetFile(file).metadata.num_rows for file in output.rglob("*.parquet")]
+    assert sorted(stored) == [1, 3]
+
+
+def test_a_stop_during_a_write_leaves_the_earlier_table(spark, deliver, tmp_path, monkeypatch):
+    def run():
+        scores = file_stream(spark, str(tmp_path / "inbox"))
+        monitors.start_metrics_monitor(scores, output).awaitTermination()
+
+    def counts():
+        return sorted(row[:2] for row in monitors.current_state(spark, output).collect())
+
+    first = pa.concat_tables([score_log([1], [0.5]), score_log([0], [0.5], model="quiet")])
+    output = deliver([first], monitors.start_metrics_monitor)
+    pq.write_table(score_log([0, 0], [0.1, 0.2]), tmp_path / "inbox" / "later.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(storage, "publish_text")
+        run()
+    assert counts() == [("m", 1), ("quiet", 1)]
+    run()
+    assert counts() == [("m", 3), ("quiet", 1)]
+
+
 def test_each_stay_is_scored_once(spark, deliver):
     stays = make_stays(60)
     output = deliver(
