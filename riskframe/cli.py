@@ -18,6 +18,7 @@ from riskframe.plans.evaluate import run_evaluation
 from riskframe.plans.explain import run_explanation, run_shap
 from riskframe.plans.predict import run_prediction
 from riskframe.plans.profile import run_profile
+from riskframe.plans.recalibrate import run_recalibration
 from riskframe.plans.study import results_of, run_study
 from riskframe.plans.train import DEFAULT_OPTIONS, TUNED, TrainingOptions, run_training, run_tuning
 from riskframe.queries.catalogue import analyses
@@ -27,7 +28,7 @@ from riskframe.sources.run_folder import RunFolder
 from riskframe.sources.spec_files import read_specs
 from riskframe.sources.tables import write_csv
 from riskframe.streaming import cohort, ingest, monitors, scoring
-from riskframe.streaming.runner import file_stream
+from riskframe.streaming.runner import BATCH_BYTES, file_stream
 
 
 def _table_location(text: str) -> tuple[str, str]:
@@ -49,7 +50,6 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
         help="a table that lies elsewhere; table:NAME reads it from the catalog",
     )
     add("--stay-schema", type=Path, metavar="FILE", help="column types of CSV stays, as DDL")
-    add("--split-csv", action="store_true", help="no CSV field spans lines, so files can be split")
     add("--output", required=True, help="where the results are written")
 
 
@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, purpose: str) -> argparse.ArgumentParser:
         subparser = jobs.add_parser(name, help=purpose, description=purpose)
         _add_input_options(subparser)
-        if name not in ("predict", "stream"):
+        if name not in ("predict", "recalibrate", "stream"):
             _add_cohort_options(subparser)
         return subparser
 
@@ -97,6 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_training_options(job("tune", "train with a nested grid search"), "logistic")
     _add_model_options(job("predict", "write one saved model's prediction file"))
     _add_model_options(job("evaluate", "compare out-of-fold scores with the benchmark"))
+    _add_model_options(job("recalibrate", "correct predicted risks by the out-of-fold scores"))
     for explaining in (
         job("explain", "rank features and explain four cases"),
         job("shap", "write Shapley values for four cases"),
@@ -109,6 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("kind", choices=("ingest", "cohort", "score", "thresholds", "metrics"))
     stream.add_argument("--source", required=True, help="where files arrive: Parquet, or CSV")
     stream.add_argument("--every", help="time between batches; without it, stop when caught up")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="most input per batch")
+    stream.add_argument("--buckets", type=int, default=cohort.BUCKETS, help="of a new cohort table")
     _add_model_options(stream)
     analysis = jobs.add_parser("analysis", help="write the result of a ready-made analysis")
     analysis.add_argument("name", nargs="?", choices=analyses(), metavar="NAME")
@@ -125,7 +128,7 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
         require_min_stay=args.min_stay_hours is not None,
         min_stay_hours=args.min_stay_hours or 0.0,
     )
-    inputs = Inputs(spark, args.data, dict(args.table), rules=rules, multiline=not args.split_csv)
+    inputs = Inputs(spark, args.data, dict(args.table), rules=rules)
     if args.stay_schema:
         inputs = replace(inputs, stay_schema=StructType.fromDDL(args.stay_schema.read_text()))
     if args.run:
@@ -142,12 +145,12 @@ def _one_model(args: argparse.Namespace) -> str | None:
 def _start_stream(inputs: Inputs, args: argparse.Namespace) -> StreamingQuery:
     if args.kind == "ingest":
         schema = inputs.stay_schema if args.stay_schema else inputs.stays.schema
-        lines = ingest.arriving_lines(inputs.spark, args.source, schema)
+        lines = ingest.arriving_lines(inputs.spark, args.source, schema, args.batch_bytes)
         return ingest.start_ingest(lines, schema, args.output, args.every)
-    rows = file_stream(inputs.spark, args.source)
+    rows = file_stream(inputs.spark, args.source, batch_bytes=args.batch_bytes)
     match args.kind:
         case "cohort":
-            return cohort.start_cohort_upsert(rows, args.output, args.every)
+            return cohort.start_cohort_upsert(rows, args.output, args.every, buckets=args.buckets)
         case "thresholds":
             return monitors.start_threshold_monitor(rows, args.output, args.every)
         case "metrics":
@@ -164,6 +167,8 @@ def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
             return run_prediction(inputs, args.output, _one_model(args))
         case "evaluate":
             return run_evaluation(inputs, args.output, args.model)
+        case "recalibrate":
+            return run_recalibration(inputs, args.output, args.model)
         case "explain":
             return run_explanation(inputs, args.output, args.model, args.sample_size)
         case "shap":

@@ -11,10 +11,11 @@ from riskframe.plans.evaluate import run_evaluation
 from riskframe.plans.explain import run_explanation, run_shap
 from riskframe.plans.predict import run_prediction
 from riskframe.plans.profile import run_profile
-from riskframe.plans.study import run_study
-from riskframe.plans.train import run_training, run_tuning
+from riskframe.plans.recalibrate import run_recalibration
+from riskframe.plans.study import run_review, run_study
+from riskframe.plans.train import TrainingOptions, run_training, run_tuning
 from riskframe.queries.explanation import PRIOR_MODELS
-from riskframe.roles import FOLD, MODEL
+from riskframe.roles import FOLD, MODEL, SITE_AND_DIAGNOSIS_CODES
 from riskframe.session import new_folder
 from riskframe.sources.inputs import Inputs
 
@@ -87,3 +88,18 @@ def audit_run(spark: SparkSession, folder: str) -> DataFrame:
 def full_study_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole study from the raw stays; returns the audited comparison."""
     return run_study(Inputs(spark, folder), new_folder(spark, "study"))
+
+
+def successive_training_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Train logistic models, trees, and the ridge again without codes; reviews all six together."""
+    inputs, output = Inputs(spark, folder), new_folder(spark, "study")
+    run_training(inputs, output, presets.LOGISTIC_MODELS)
+    run_training(inputs, output, presets.TREE_MODELS)
+    ridge_only = TrainingOptions(include=[presets.RIDGE.name], exclude=SITE_AND_DIAGNOSIS_CODES)
+    run_training(inputs, output, presets.LOGISTIC_MODELS, ridge_only)
+    return run_review(inputs, output)
+
+
+def recalibration_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Save each model's correction from its logged scores; returns corrected risks of new stays."""
+    return run_recalibration(Inputs(spark, folder), new_folder(spark, "recalibration"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators import correlation, profile, sketches
+from riskframe.operators import correlation, drift, profile, sketches
+from riskframe.operators.cohort import distinct_stays
 from riskframe.roles import ICU, NUMERIC
 from riskframe.sources.inputs import Inputs
 
@@ -71,3 +72,10 @@ def approx_quantile_profile(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of distinct values in every raw column."""
     return sketches.distinct_profile(Inputs(spark, folder).stays)
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How the new stays differ from the training rows in each feature's gaps, range and shares."""
+    inputs = Inputs(spark, folder)
+    new_stays = distinct_stays(inputs.new_stays)
+    return drift.feature_drift(inputs.training_rows, new_stays, ICU.features(inputs.stays))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskframe.sources.storage import OwnFolders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MIN_TASK_ROWS = 512
 MAX_TASK_ROWS = 200_000
@@ -53,7 +55,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a new folder in Spark's
+    own scratch space, ``spark.local.dir``.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -61,7 +64,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
-        folder = tempfile.mkdtemp(prefix="riskframe-")
+        scratch = context.getConf().get("spark.local.dir", "").split(",")[0]
+        folder = tempfile.mkdtemp(prefix="riskframe-", dir=scratch or None)
     folder = folder.rstrip("/")
     if in_use is None or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
@@ -81,12 +85,17 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute a wide ``frame`` once into Parquet, so that later steps read only their columns."""
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a wide ``frame`` as Parquet for a ``with`` block, so that steps read only their columns."""
     spark = frame.sparkSession
-    path = new_folder(spark, "staged")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folders = OwnFolders(spark)
+    path = folders.new(f"{shared_folder(spark)}/staged")
+    try:
+        frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+    finally:
+        folders.discard(path)
 
 
 @contextmanager

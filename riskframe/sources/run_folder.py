@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from riskframe.session import run_together
+from riskframe.sources import storage
 from riskframe.sources.tables import write_csv, written_csv_reader
 
 PROFILE = "profile"
@@ -16,6 +19,7 @@ TRAINING = "training"
 EVALUATION = "evaluation"
 EXPLANATION = "explanation"
 SHAP = "shap"
+RECALIBRATION = "recalibration"
 
 
 def report(frame: DataFrame, *order: Column | str) -> DataFrame:
@@ -48,6 +52,30 @@ class RunFolder:
     def audit_report(self) -> str:
         return f"{self.path}/{self.prefix}audit_report"
 
+    @property
+    def _manifests(self) -> str:
+        return f"{self.path}/{self.prefix}manifest"
+
+    def finished_models(self) -> list[str] | None:
+        """The models whose results are whole and from one run; None if no run has recorded any."""
+        versions = storage.subfolders(self.spark, self._manifests, "v")
+        if not versions:
+            return None
+        return json.loads(storage.read_text(self.spark, f"{self._manifests}/{versions[-1]}"))
+
+    def _record(self, finished: Iterable[str]) -> None:
+        version = len(storage.subfolders(self.spark, self._manifests, "v"))
+        location = f"{self._manifests}/v{version:08d}.json"
+        storage.publish_text(self.spark, location, json.dumps(sorted(finished)))
+
+    @contextmanager
+    def replacing(self, models: Sequence[str]) -> Iterator[None]:
+        """Take ``models`` off the manifest until a ``with`` block has written all their results."""
+        others = set(self.finished_models() or ()).difference(models)
+        self._record(others)
+        yield
+        self._record(others.union(models))
+
     def table(self, section: str, name: str) -> str:
         return f"{self.path}/{section}/{self.prefix}{name}"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Container, Sequence
 from urllib.parse import unquote
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import quoted
-from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles
+from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles, require_columns
 from riskframe.sources import storage
 from riskframe.sources.tables import (
     CATALOG_PREFIX,
@@ -31,6 +32,12 @@ def score_schema(roles: Roles = ICU) -> StructType:
     )
 
 
+def model_folder(location: str, model: str) -> str:
+    """One model's folder in a dataset, spelled as Spark spells a partition."""
+    escaped = re.sub(r"(?a)[^\w.\x80-\U0010ffff-]", lambda sign: f"%{ord(sign[0]):02X}", model)
+    return f"{location}/{_FOLDER_PREFIX}{escaped}"
+
+
 def write_score_files(scores: DataFrame, location: str, roles: Roles = ICU) -> None:
     """Write each model's scores, replacing all earlier ones."""
     write_csv(scores.select(*score_schema(roles).names), location, [MODEL])
@@ -70,7 +77,9 @@ def read_scores(
         _require_models(models, folders, location)
         reader = written_csv_reader(spark, schema).options(basePath=location, multiLine=False)
         return reader.csv([folders[name] for name in dict.fromkeys(models)])
-    scores = read_table(spark, location, schema).where(F.col(MODEL).isin(list(models)))
+    scores = read_table(spark, location, schema)
+    require_columns(scores, [MODEL], location)
+    scores = scores.where(F.col(MODEL).isin(list(models)))
     found = {name for (name,) in scores.select(MODEL).distinct().collect()}
     _require_models(models, found, location)
     return scores

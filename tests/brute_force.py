@@ -20,6 +20,17 @@ def average_precision(labels, scores) -> float:
     return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
 
 
+def isotonic(labels, scores) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores, and for each the highest over starts of the lowest mean over ends."""
+    distinct, which = np.unique(scores, return_inverse=True)
+    deaths, rows = np.bincount(which, labels), np.bincount(which)
+    fitted = np.zeros(len(distinct))
+    for start in range(len(distinct)):
+        means = np.cumsum(deaths[start:]) / np.cumsum(rows[start:])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return distinct, fitted
+
+
 def balanced_weights(labels: np.ndarray) -> np.ndarray:
     return np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
 
