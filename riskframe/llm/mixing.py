@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import doubles, with_once
-from riskframe.llm.rows import WORD, column, salted_join, spare_name, text_of
+from riskframe.llm.rows import WORD, column, spare_name, text_of
+from riskframe.operators.joins import salted_join
 from riskframe.operators.ordering import running_totals
 from riskframe.session import pin, small_frame
 
@@ -64,7 +65,7 @@ def _plan(
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     targets = targets.withColumn("expected", F.round(rate * (1 << _FRACTION_BITS)).cast("long"))
     summed = running_totals(
-        salted_join(slices, targets, "source"), ["source"], "slice", {"sum": "expected * count"}
+        salted_join(slices, targets, ["source"]), ["source"], "slice", {"sum": "expected * count"}
     )
     offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 64 - _FRACTION_BITS)
     before = (offset + F.expr("sum_upto - expected * count")).alias("before")

@@ -12,13 +12,14 @@ from riskframe.llm.language import fit_language_filters, identify_language
 from riskframe.llm.minhash import MinHash, to_hex
 from riskframe.llm.mixing import plan_mix
 from riskframe.llm.packing import BestFit, pack_documents
-from riskframe.llm.rows import label_sample, salted_join
+from riskframe.llm.rows import label_sample
 from riskframe.llm.secret_scan import RULES, find_secrets
 from riskframe.llm.simhash import near_duplicate_groups
 from riskframe.llm.tokens import Vocabulary
 from riskframe.llm.top_products import quantize, top_inner_products
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
 from riskframe.llm.warc import read_warc, write_warc
+from riskframe.operators.joins import salted_join
 from riskframe.session import new_folder, pin
 
 MAX_QUALITY_LABELS = 200_000
@@ -154,7 +155,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "response", "page_id AS response_page", "payload_bytes", "payload_digest"
     )
     own = records.select("page_id", "record_type", "response")
-    return salted_join(own, responses.distinct(), "response").selectExpr(
+    return salted_join(own, responses.distinct(), ["response"]).selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",

@@ -43,18 +43,6 @@ def uniform(*keys: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join ``rows`` to a ``table`` of one row per ``key``, however frequent a key is.
-
-    A key's rows are spread over all partitions, and its table row is copied to just those that
-    hold any. ``rows`` is read twice, so it should be pinned.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(partitions)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
-
-
 def label_sample(labels: DataFrame, id_column: str, label_column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows of ``id`` and a 0/1 ``label``, drawn by hash, to be broadcast.
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
 from riskframe.llm.hamming import hamming_links
-from riskframe.llm.rows import column, salted_join, spare_name, text_of
+from riskframe.llm.rows import column, spare_name, text_of
 from riskframe.llm.words import map_texts
+from riskframe.operators.joins import salted_join
 from riskframe.session import pin
 
 HASH_SEED = 42
@@ -62,7 +63,7 @@ def _grouped(
     roots = connected_components(hamming_links(nodes, max_distance))
     linked = pin(roots.withColumnRenamed("node", "fingerprint").join(nodes, "fingerprint"))
     firsts = linked.groupBy("root").agg(F.min("own").alias("first"))
-    merged = salted_join(linked.drop("own"), firsts, "root")
+    merged = salted_join(linked.drop("own"), firsts, ["root"])
     groups = nodes.join(merged, "fingerprint", "left")
     return rows, groups.select("fingerprint", F.coalesce("first", "own").alias("first"))
 
@@ -83,7 +84,7 @@ def near_duplicate_groups(
     is null only if no row of the group has an id. Other columns are left out.
     """
     rows, groups = _grouped(docs, shingle_words, max_distance, id_column, text_column)
-    return salted_join(rows, groups, "fingerprint").select(
+    return salted_join(rows, groups, ["fingerprint"]).select(
         F.col("key.id").alias(id_column), "fingerprint", F.col("first.id").alias("component_id")
     )
 

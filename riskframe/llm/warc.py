@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from riskframe.llm.rows import column, salted_join, text_of
+from riskframe.llm.rows import column, text_of
 from riskframe.llm.seekable import BundleBuilder, BundleReader
 from riskframe.llm.warc_records import RECORD_SCHEMA, format_record, parse_record
 from riskframe.llm.words import portions
+from riskframe.operators.joins import salted_join
 from riskframe.session import broadcast_if_small, pin
 from riskframe.sources import storage
 
@@ -50,12 +51,6 @@ class Layout:
 DEFAULT_LAYOUT = Layout()
 
 
-def _bundle_folder(spark: SparkSession, folder: str) -> str:
-    """The address of an archive's bundles, as PyArrow spells it."""
-    scheme, _, rest = storage.qualified(spark, f"{folder}/bundles").partition(":")
-    return rest if scheme == "file" else f"{'s3' if scheme == 's3a' else scheme}:{rest}"
-
-
 def _store(data: bytearray, location: str) -> str:
     """Write a bundle so that it appears whole or not at all; gives its name."""
     files, path = pyarrow.fs.FileSystem.from_uri(location)
@@ -80,7 +75,7 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     large = pin(records.where(F.col("size") >= min_bytes).select("digest", order))
     firsts = large.groupBy("digest").agg(F.min("own").alias("first"), F.count("*").alias("n"))
     return (
-        salted_join(large, firsts.where("n > 1"), "digest")
+        salted_join(large, firsts.where("n > 1"), ["digest"])
         .selectExpr("own.record_id", "first.record_id AS refers_to")
         .where("record_id != refers_to")
         .distinct()
@@ -118,7 +113,7 @@ def write_warc(
     records = records.join(revisits, "record_id", "left")
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    location = _bundle_folder(spark, folder)
+    location = storage.for_arrow(spark, f"{folder}/bundles")
     schema = to_arrow_schema(StructType.fromDDL(INDEX_SCHEMA))
 
     def write_bundle(rows: Iterator[dict]) -> pa.RecordBatch | None:
@@ -158,7 +153,7 @@ def read_warc(spark: SparkSession, folder: str, entries: DataFrame | None = None
     many tasks share a large bundle. A damaged bundle is an error.
     """
     entries = read_index(spark, folder) if entries is None else entries
-    location = _bundle_folder(spark, folder)
+    location = storage.for_arrow(spark, f"{folder}/bundles")
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
