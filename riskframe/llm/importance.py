@@ -23,6 +23,8 @@ from riskframe.llm.words import Words, map_texts, portions
 from riskframe.operators.ordering import running_totals
 from riskframe.session import share
 
+PRIOR_COUNT = 10
+
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,18 +72,18 @@ def _bucket_counts(docs: DataFrame, text_column: str, buckets: int) -> np.ndarra
 
 
 def fit_importance(
-    raw: DataFrame, target: DataFrame, *, buckets: int = 1 << 14, text_column: str = "text"
+    raw: DataFrame, target: DataFrame, *, buckets: int = 1 << 16, text_column: str = "text"
 ) -> ImportanceModel:
     """Count the n-grams of all texts of both tables into ``buckets`` hash buckets.
 
-    The target model is smoothed towards the raw one by one n-gram per bucket, so that an empty
-    target gives every document the weight 1.
+    The target model is smoothed towards the raw one, most where it has under ``PRIOR_COUNT``
+    n-grams to go by. An empty target gives every document the weight 1.
     """
     in_raw = _bucket_counts(raw, text_column, buckets)
     in_target = _bucket_counts(target, text_column, buckets)
     raw_shares = (in_raw + 1) / (in_raw.sum() + buckets)
-    target_shares = (in_target + buckets * raw_shares) / (in_target.sum() + buckets)
-    return ImportanceModel(np.log(target_shares / raw_shares))
+    ratios = (in_target + PRIOR_COUNT) / (raw_shares * in_target.sum() + PRIOR_COUNT)
+    return ImportanceModel(np.log(ratios / (ratios @ raw_shares)))
 
 
 def weigh_importance(
