@@ -44,7 +44,9 @@ def _lexicon(name: str, terms: str) -> Voter:
 
 # Everyday abuse in English, German, French and Spanish, and ways of writing that go with it.
 STOCK_VOTERS = (
-    _lexicon("insults", "cretin dimwit dumbass idiot idiots imbecile jerk loser moron morons stupid"),
+    _lexicon(
+        "insults", "cretin dimwit dumbass idiot idiots imbecile jerk loser moron morons stupid"
+    ),
     _lexicon("contempt", "despicable filthy lowlife pathetic scum scumbag subhuman vermin vile"),
     _lexicon("profanity", "asshole* bastard* bitch* bullshit dickhead fuck* shit shitty wanker*"),
     _lexicon(
@@ -52,7 +54,9 @@ STOCK_VOTERS = (
         "arschloch dummkopf mistkerl vollidiot abruti connard crétin imbécile salaud "
         "cabrón estúpido gilipollas idiota imbécil pendejo",
     ),
-    Voter("directed", pattern=r"(?i)\byou(?:'re| are)? (?:so |such an? |an? )?(?:dumb|fool|useless)"),
+    Voter(
+        "directed", pattern=r"(?i)\byou(?:'re| are)? (?:so |such an? |an? )?(?:dumb|fool|useless)"
+    ),
     Voter("threats", pattern=r"(?i)\b(?:kill yourself|go to hell|shut up|(?:kill|hurt) you)\b"),
     Voter("masked", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#@!1]t|b[*#@!1]tch|a[$*]{2}hole)"),
     Voter("shouting", pattern=r"(?:[A-Z]{3,}[ ,!]+){4}"),

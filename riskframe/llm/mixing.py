@@ -125,6 +125,6 @@ def plan_mix(
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`plan_mix` ``copies`` times, numbered in ``copy`` from 0."""
+    """The mix: each row of :func:`plan_mix` ``copies`` times, numbered in ``copy`` from 0."""
     taken = planned.where("copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

@@ -98,13 +98,13 @@ def pack_documents(
     pieces = tokenize_pieces(
         docs, vocabulary, fit.piece_tokens, id_column=id_column, text_column=text_column
     )
-    keys = [("length", "descending"), *((name, "ascending") for name in (id_column, "piece", "ids"))]
+    ties = [(name, "ascending") for name in (id_column, "piece", "ids")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (arrived := list(batches)):
             return
         shard = pa.Table.from_batches(arrived)
-        order = pc.sort_indices(shard, keys).to_numpy()
+        order = pc.sort_indices(shard, [("length", "descending"), *ties]).to_numpy()
         sequences, offsets = np.empty((2, len(shard)), np.int64)
         sequences[order], offsets[order] = fit.place(shard["length"].to_numpy()[order])
         sequences += TaskContext.get().partitionId() << 32

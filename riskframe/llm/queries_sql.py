@@ -7,9 +7,8 @@ WITH vectors AS (
 scores AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0)
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-    vec_id, score
-FROM scores QUALIFY rank <= 5"""
+SELECT query_id, (row_number() OVER best_first)::INT AS rank, vec_id, score FROM scores
+WINDOW best_first AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5"""
 
 ARCHIVED_PAGES = """
 WITH measured AS (

@@ -116,7 +116,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
             total = before["total"] - loss + gain
             moved = F.transform(
                 counts,
-                lambda count, of: count + (of == entering).cast("int") - (of == leaving).cast("int"),
+                lambda n, of: n + (of == entering).cast("int") - (of == leaving).cast("int"),
             )
             return state(moved, total, F.when(at >= window - 1, F.least(before["lowest"], total)))
 

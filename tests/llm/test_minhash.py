@@ -45,7 +45,7 @@ def test_equals_the_literal_definition_without_python_or_a_shuffle(spark):
 @pytest.mark.parametrize("minhash", [MinHash(), MinHash(bins=512, bits=1)], ids=["4 bits", "1 bit"])
 def test_likeness_estimates_jaccard_without_bias(spark, minhash):
     pairs = [
-        (f"{prose(seed, shared)} {prose(seed + 100, own)}", f"{prose(seed, shared)} {prose(-1, own)}")
+        [f"{prose(seed, shared)} {prose(ending, own)}" for ending in (seed + 100, -1)]
         for seed in range(2, 22)
         for shared, own in ((20, 8), (600, 300), (300, 0), (0, 1), (0, 400))
     ]

@@ -11,7 +11,7 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose, untouched
 SCHEMA = "doc_id long, text string, source string"
 SOURCES = ["web", "web", "web", "Zoo", "books", "été", None, "web", "code", "books"]
 ROWS = [
-    *((seed, prose(seed, 1 + seed % 23), source) for seed, source in zip(range(600), cycle(SOURCES))),
+    *((key, prose(key, 1 + key % 23), source) for key, source in zip(range(600), cycle(SOURCES))),
     *((None, text, "code") for text in ODD_TEXTS),
     *[(700, "the same row", "web")] * 40,
     (701, prose(0, 30_000), "long"),

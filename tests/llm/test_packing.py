@@ -18,6 +18,7 @@ from tests.llm.made_up import ODD_TEXTS, documents, prose
 WORDS = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, wordwise=True)
 BYTES = Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
 
+CHARACTERS = st.characters(codec="utf-8") | st.sampled_from("A.<É \n's\u0301Σ")
 ROWS = [
     *enumerate(ODD_TEXTS),
     *((10 + seed, prose(seed, seed % 37, "bb")) for seed in range(150)),
@@ -32,7 +33,9 @@ ROWS = [
 @pytest.mark.parametrize("vocabulary", [WORDS, BYTES], ids=["wordwise", "whole texts"])
 def test_every_token_lies_once_in_a_gapless_sequence(spark, vocabulary):
     fit = BestFit(max_tokens=128)
-    packed = pack_documents(documents(spark, ROWS), vocabulary, fit, shard_bytes=50_000).checkpoint()
+    packed = pack_documents(
+        documents(spark, ROWS), vocabulary, fit, shard_bytes=50_000
+    ).checkpoint()
     tokenizer, expected, sequences = Tokenizer.from_file(vocabulary.path), [], defaultdict(list)
     for key, text in ROWS:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, vocabulary.end_id]
@@ -68,7 +71,7 @@ def encoder():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("A.<É \n's\u0301Σ")), min_size=1))
+@given(st.lists(st.text(CHARACTERS), min_size=1))
 def test_remembered_words_give_the_ids_of_whole_texts(encoder, texts):
     assert encoder.wordwise(pa.array(texts)).equals(encoder.whole(pa.array(texts)))
 

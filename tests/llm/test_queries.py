@@ -57,7 +57,9 @@ def test_equals_sql_also_with_copies(spark, small_tables, tmp_path, query, table
 
 def test_near_duplicates_carry_their_fingerprints_as_text(run):
     found = run(queries.near_duplicates)
-    assert found.fingerprint.equals(found.text.map(lambda text: f"{literal_fingerprint(text):016x}"))
+    assert found.fingerprint.equals(
+        found.text.map(lambda text: f"{literal_fingerprint(text):016x}")
+    )
     assert (found.component_id <= found.groupby("text").doc_id.transform("min")).all()
 
 

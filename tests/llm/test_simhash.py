@@ -92,7 +92,9 @@ def test_crowded_cells_are_split_and_lose_no_link(spark):
     chance = random.Random(5)
     prints = {chance.getrandbits(64) - 2**63 for _ in range(100)}
     for centre, flips in ((0, 7), (-77, 2)):
-        prints |= {centre ^ sum(1 << b for b in chance.sample(range(40), flips)) for _ in range(150)}
+        prints |= {
+            centre ^ sum(1 << b for b in chance.sample(range(40), flips)) for _ in range(150)
+        }
     frame = small_frame(spark, zip(prints), "fingerprint long")
     links = hamming.hamming_links(frame, 4, block_points=8).collect()
     pairs = [(a, b) for a, b in all_links(prints, 4) if a < b]

@@ -46,7 +46,9 @@ def test_both_prunings_save_work_and_lose_nothing(monkeypatch, width, spread):
     for name in ("prune_by_length", "prune_by_coordinates"):
         monkeypatch.setattr(norm_buckets, name, counting(getattr(norm_buckets, name)))
     found = search_block(block[:60], np.full(60, NO_SCORE), block, 5)
-    expected = brute_force(dict(enumerate(values[:60].tolist())), dict(enumerate(values.tolist())), 5)
+    expected = brute_force(
+        dict(enumerate(values[:60].tolist())), dict(enumerate(values.tolist())), 5
+    )
     assert found.T.tolist() == [[query, key, score] for query, _, key, score in expected]
     assert len(visits) == 2 and sum(visits.values()) < 60 * 100 / 2
 
@@ -67,7 +69,9 @@ def test_equals_brute_force_across_many_tiles(spark):
 @pytest.mark.parametrize("vectors", [{}, {1: [3], 2: [-2], 3: [-2]}], ids=["empty", "few"])
 def test_returns_all_candidates_if_they_are_fewer(spark, vectors):
     rows = documents(spark, vectors.items(), SCHEMA)
-    assert sorted(top_inner_products(rows, rows, 5).collect()) == [*brute_force(vectors, vectors, 5)]
+    assert sorted(top_inner_products(rows, rows, 5).collect()) == [
+        *brute_force(vectors, vectors, 5)
+    ]
 
 
 def test_quantizing_rounds_down_and_refuses_unusable_vectors(spark):

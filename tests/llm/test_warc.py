@@ -76,7 +76,9 @@ def test_single_records_are_fetched_by_the_index(spark, archive):
 
 def test_damage_is_noticed_and_spares_the_other_frames():
     builder = BundleBuilder(frame_bytes=12, level=3)
-    assert [builder.add(each) for each in (b"first", b"second", b"third")] == [(0, 0), (0, 5), (1, 0)]
+    assert [builder.add(each) for each in (b"first", b"second", b"third")] == [
+        (0, 0), (0, 5), (1, 0)
+    ]
     damaged = bytes(builder.finish()).replace(b"first", b"frost")
     reader = BundleReader(pa.BufferReader(damaged))
     assert reader.frame(1) == b"third"
