@@ -19,8 +19,10 @@ def _counts(both: DataFrame, values: Sequence[str]) -> DataFrame:
     return value_counts(both, values, ("NOT _is_new", "_is_new")).selectExpr(
         "variable_no",
         "value",
-        *(f"IF(value IS NULL, 0, rows_{i}) AS {side}" for i, side in enumerate(("old", "new"))),
-        *(f"IF(value IS NULL, rows_{i}, 0) AS {side}_gaps" for i, side in enumerate(("old", "new"))),
+        "IF(value IS NULL, 0, rows_0) AS old",
+        "IF(value IS NULL, 0, rows_1) AS new",
+        "IF(value IS NULL, rows_0, 0) AS old_gaps",
+        "IF(value IS NULL, rows_1, 0) AS new_gaps",
     )
 
 
@@ -67,6 +69,9 @@ def feature_drift(training: DataFrame, new: DataFrame, features: Features) -> Da
     """
     columns = list(map(quoted, features.names))
     both = training.selectExpr(*columns, "false AS _is_new").union(new.selectExpr(*columns, "true"))
-    measured = _of_measurements(both, features.of_kind(NUMERIC)).union(_of_categories(both, features))
-    listed = small_frame(both.sparkSession, features.kinds.items(), "raw_feature string, kind string")
+    measured = _of_measurements(both, features.of_kind(NUMERIC))
+    measured = measured.union(_of_categories(both, features))
+    listed = small_frame(
+        both.sparkSession, features.kinds.items(), "raw_feature string, kind string"
+    )
     return listed.join(measured, "raw_feature", "left").fillna(0, measured.columns[1:-1])

@@ -43,7 +43,7 @@ def _pool_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def fit_isotonic(scores: DataFrame) -> DataFrame:
-    """Per model, the steps of the non-falling map that is closest to the labels of valid ``scores``.
+    """Per model, the steps of the non-falling map that best fits the labels of valid ``scores``.
 
     A step maps the probabilities from ``lowest`` to ``highest`` to their ``death_rate``.
     """
@@ -77,7 +77,8 @@ def recalibrate(predictions: DataFrame, steps: DataFrame) -> DataFrame:
     The map is linear between its ``steps`` and constant beyond the first and the last.
     """
     ends = steps.selectExpr(MODEL, "explode(array(lowest, highest)) AS x", "death_rate AS y")
-    maps = pin(ends.groupBy(MODEL).agg(F.sort_array(F.collect_set(F.struct("x", "y"))).alias("_knots")))
+    knots = F.sort_array(F.collect_set(F.struct("x", "y")))
+    maps = pin(ends.groupBy(MODEL).agg(knots.alias("_knots")))
     most = maps.agg(F.max(F.size("_knots"))).first()[0] or 1
     risk = F.col("probability")
     joined = lookup_join(predictions, maps, [MODEL], BROADCAST_KNOTS // most, "left")

@@ -87,7 +87,7 @@ def pin(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a wide ``frame`` as Parquet for a ``with`` block, so that steps read only their columns."""
+    """Keep a wide ``frame`` as Parquet for a ``with`` block; steps then read only their columns."""
     spark = frame.sparkSession
     folders = OwnFolders(spark)
     path = folders.new(f"{shared_folder(spark)}/staged")

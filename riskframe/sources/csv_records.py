@@ -45,7 +45,7 @@ def _lines(spark: SparkSession, location: str, folders: Sequence[str]) -> DataFr
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Per split: the flips ``before`` it in its file, and whether it is ``plain`` of open quotes."""
+    """Per split: the flips ``before`` it in its file, and ``plain`` if every line is a record."""
     counted = lines.groupBy(*_SPLIT).agg(F.sum("flips").alias("own"), F.min("place").alias("first"))
     before = F.sum("own").over(Window.partitionBy("file").orderBy("start")) - F.col("own")
     plain = (F.col("own") == 0) & (before % 2 == 0)
@@ -70,7 +70,8 @@ def _rejoined(lines: DataFrame) -> DataFrame:
         .agg(F.max("is_header").alias("is_header"), text.alias("line"), F.min("at").alias("at"))
     )
     records = joined.unionByName(numbered.where("pair IS NULL"))
-    return records.repartition("file", "at.start").sortWithinPartitions("file", "at").select(*_RECORD)
+    in_order = records.repartition("file", "at.start").sortWithinPartitions("file", "at")
+    return in_order.select(*_RECORD)
 
 
 def csv_fields(spark: SparkSession, location: str) -> DataFrame:
@@ -84,12 +85,14 @@ def csv_fields(spark: SparkSession, location: str) -> DataFrame:
     names = [name for name in names if name not in folders]
     lines = _lines(spark, location, folders)
     splits = broadcast_if_small(_splits(lines), _BROADCAST_SPLITS)
-    lines = lines.join(splits, _SPLIT).withColumn("is_header", F.expr("start = 0 AND place = first"))
+    lines = lines.join(splits, _SPLIT).selectExpr("*", "start = 0 AND place = first AS is_header")
     records = lines.where("plain").select(*_RECORD)
     if not splits.where("NOT plain").isEmpty():
         records = records.union(_rejoined(lines.where("NOT plain")))
 
-    line = F.expr("trim(TRAILING '\\r' FROM IF(is_header, trim(LEADING '\\uFEFF' FROM line), line))")
+    line = F.expr(
+        "trim(TRAILING '\\r' FROM IF(is_header, trim(LEADING '\\uFEFF' FROM line), line))"
+    )
     records = records.withColumn("line", line).where("line != ''")
     records = with_once(records, "fields", split_fields(F.col("line")))
     # Spark names a column without a heading after its place.
@@ -101,4 +104,6 @@ def csv_fields(spark: SparkSession, location: str) -> DataFrame:
         .when(headings != texts(names), _fault("Another header"))
     )
     rows = records.select(F.explode_outer(checked).alias("row")).where("row IS NOT NULL")
-    return rows.selectExpr(*(f"row[{i}] AS {quoted(name)}" for i, name in enumerate(names + folders)))
+    return rows.selectExpr(
+        *(f"row[{i}] AS {quoted(name)}" for i, name in enumerate(names + folders))
+    )

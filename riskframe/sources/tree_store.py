@@ -25,8 +25,8 @@ def store_trees(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, Store
     """Write rows of ``NODE_SCHEMA``, numbered by ``forest``; only a row per tree is collected."""
     spark = nodes.sparkSession
     location = new_folder(spark, "trees")
-    mean = F.sum(F.col("leaf_value") * F.col("cover")) / F.max("cover")
-    per_tree = nodes.groupBy("forest", "tree_no").agg(F.count("*").alias("size"), mean.alias("mean"))
+    mean = F.expr("sum(leaf_value * cover) / max(cover) AS mean")
+    per_tree = nodes.groupBy("forest", "tree_no").agg(F.count("*").alias("size"), mean)
     split_terms = dict(nodes.groupBy("forest").agg(F.collect_set("term_no")).collect())
     stored, places = {}, []
     for forest, own in groupby(sorted(per_tree.collect()), lambda tree: tree.forest):
@@ -35,7 +35,9 @@ def store_trees(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, Store
         places += [(forest, tree.tree_no, i) for i, group in enumerate(groups) for tree in group]
         stored[forest] = StoredTrees(
             location=folder,
-            folders=tuple(storage.for_arrow(spark, f"{folder}/group={i}") for i in range(len(groups))),
+            folders=tuple(
+                storage.for_arrow(spark, f"{folder}/group={i}") for i in range(len(groups))
+            ),
             count=len(trees),
             node_count=sum(tree.size for tree in trees),
             split_terms=np.array(sorted(split_terms[forest]), np.intp),

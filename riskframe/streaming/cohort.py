@@ -28,7 +28,9 @@ def _changes(arrivals: DataFrame, count: int, stored: DataFrame, roles: Roles) -
 
     With a batch of ordinary size the stored keys are filtered as they are read, not shuffled.
     """
-    kept = stored.select(F.col(roles.patient).alias("_patient"), F.col(roles.key).alias("_replaced"))
+    kept = stored.select(
+        F.col(roles.patient).alias("_patient"), F.col(roles.key).alias("_replaced")
+    )
     same_patient = F.col(roles.patient).eqNullSafe(F.col("_patient"))
     if count <= BROADCAST_PATIENTS:
         kept = kept.join(F.broadcast(arrivals.select(roles.patient)), same_patient, "semi")
@@ -70,7 +72,8 @@ def start_cohort_upsert(
     spark, setting = stays.sparkSession, f"{output}/cohort/buckets"
     if not storage.exists(spark, setting):
         storage.publish_text(spark, setting, str(buckets))
-    table, buckets = VersionedTable(spark, f"{output}/cohort"), int(storage.read_text(spark, setting))
+    table = VersionedTable(spark, f"{output}/cohort")
+    buckets = int(storage.read_text(spark, setting))
     writer = stays.writeStream.foreachBatch(
         lambda batch, batch_id: upsert_batch(batch, batch_id, table, buckets, roles)
     )

@@ -82,7 +82,7 @@ class _Tree:
     """
 
     levels: list[list[tuple[int, int]]] = field(default_factory=list)
-    # The smaller of each pair of open nodes; its sibling's histogram is their parent's less its own.
+    # The smaller of each pair of open nodes; the other's histogram follows from their parent's.
     measured: Sequence[int] = (0,)
     values: np.ndarray | None = None
 
@@ -220,7 +220,9 @@ class _Booster:
         nodes = list(histograms.reshape(3, -1, self._layout.widths.sum()).swapaxes(0, 1))
         if tree.levels:
             families = zip(tree.measured, nodes, self._parents)
-            pairs = ((whole - own, own) if at % 2 else (own, whole - own) for at, own, whole in families)
+            pairs = (
+                (whole - own, own) if at % 2 else (own, whole - own) for at, own, whole in families
+            )
             nodes = [node for pair in pairs for node in pair]
         self._add_level(tree, nodes)
         self._parents = nodes
@@ -331,7 +333,9 @@ def boost(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, list[
     boosters = [_Booster(training, fit) for fit in fits]
     binnings = [booster.binning for booster in boosters]
     with ExitStack() as cache:
-        blocks = cache.enter_context(binned_blocks(training, [fit.design for fit in fits], binnings))
+        blocks = cache.enter_context(
+            binned_blocks(training, [fit.design for fit in fits], binnings)
+        )
         blocks = blocks.withColumn("log_odds", F.lit(b""))
         while active := {fit: each for fit, each in enumerate(boosters) if not each.done}:
             if any(len(each.recent) >= REFRESH_TREES for each in active.values()):

@@ -257,5 +257,8 @@ def fit_forests(
             trees = slice(first, first + together)
             roots = [_Crown.of_roots(*forest, trees) for forest in zip(splitters, sizes)]
             grown.append(_grow(blocks, roots, task_rows))
-    stored = store_trees(_node_table(reduce(DataFrame.union, grown), binnings, splitters), max_nodes)
-    return [Model(fit.name, FOREST, fit.design.terms, trees=stored[i]) for i, fit in enumerate(fits)]
+    nodes = _node_table(reduce(DataFrame.union, grown), binnings, splitters)
+    stored = store_trees(nodes, max_nodes)
+    return [
+        Model(fit.name, FOREST, fit.design.terms, trees=stored[i]) for i, fit in enumerate(fits)
+    ]

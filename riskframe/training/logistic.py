@@ -124,7 +124,9 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
     size = sum(probe.result_bytes for probe in probes)
     totals = sum_arrays(training.rows, measure, result_bytes=size, partitions=training.partitions)
     for place, problem in enumerate(problems):
-        problem.advance(*(totals.get(f"{name} {place}") for name in ("sums", "moments", "products")))
+        problem.advance(
+            *(totals.get(f"{name} {place}") for name in ("sums", "moments", "products"))
+        )
 
 
 def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, float]]:

@@ -26,7 +26,7 @@ MAX_RETRIES = 30
 
 
 class Hessian(NamedTuple):
-    """Curvature-weighted sums: of 1, of each term, of its square, and of the coupled ``products``."""
+    """Curvature-weighted sums of 1, each term, its square, and the products of coupled terms."""
 
     total: float
     sums: np.ndarray
@@ -109,7 +109,8 @@ class ProximalNewton:
     def _factor(self, hessian: Hessian) -> None:
         """Eliminate the intercept, by centring the terms, and diagonalise the rest."""
         self._centre = hessian.sums / hessian.total
-        values, centre = hessian.squares / hessian.total - self._centre**2, self._centre[self._coupled]
+        values = hessian.squares / hessian.total - self._centre**2
+        centre = self._centre[self._coupled]
         covariance = hessian.products / hessian.total - np.outer(centre, centre)
         values[self._coupled], self._basis = np.linalg.eigh(covariance)
         self._spectrum = np.maximum(values, 0) + DAMPING

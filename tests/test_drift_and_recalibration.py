@@ -15,7 +15,9 @@ def test_drift_of_each_kind_of_feature(spark):
     schema, big = "x double, unrecorded double, unit string, icu_id long", 2**53
     old = [(1.0, None, "a", big), (3.0, None, "", big), (math.nan, None, None, 1)]
     new = [(0.0, 1.0, "missing", big + 1), (2.0, None, "a", big), (3.0, None, "A", None)]
-    old, new = small_frame(spark, old, schema), small_frame(spark, [*new, (4.0, 1.0, "a", 1)], schema)
+    old, new = small_frame(spark, old, schema), small_frame(
+        spark, [*new, (4.0, 1.0, "a", 1)], schema
+    )
     assert sorted(feature_drift(old, new, ICU.features(old)).collect()) == [
         ("icu_id", "code", 3, 3, 0, 1, 1, pytest.approx(1 / 3)),
         ("unit", "text", 2, 4, 1, 0, 2, 0.5),

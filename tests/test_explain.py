@@ -175,7 +175,9 @@ def test_importance_ignores_row_order(models, importance, rows):
 
 def test_every_repeat_is_split_into_bounded_ranges(models, importance, rows, monkeypatch):
     cut, shuffled = bulk_auc._chunks, []
-    monkeypatch.setattr(bulk_auc, "_chunks", lambda *args: shuffled.append(cut(*args)) or shuffled[-1])
+    monkeypatch.setattr(
+        bulk_auc, "_chunks", lambda *args: shuffled.append(cut(*args)) or shuffled[-1]
+    )
     ranged = permutation.permutation_importance(rows, models, repeats=2, range_rows=200)
     assert_same_rows(ranged.toArrow(), importance.toArrow())
     scores = F.expr("sum(length(death_scores) + length(survivor_scores)) / 8 AS scores")

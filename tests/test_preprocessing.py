@@ -77,7 +77,8 @@ def test_categories_are_filled_and_encoded(tables):
 
 
 def test_long_nan_and_wholly_missing_codes(spark):
-    big, schema = 2**53, "encounter_id long, hospital_id long, icu_id double, apache_2_diagnosis double"
+    big = 2**53
+    schema = "encounter_id long, hospital_id long, icu_id double, apache_2_diagnosis double"
     seen = [(1, big + 1, math.nan, None), (2, big + 1, 1e21, math.nan), (3, big, math.nan, None)]
     seen = small_frame(spark, [*seen, (4, 10**17, 1e-7, None)], schema)
     new = small_frame(spark, [(5, None, math.nan, None), (6, big, 1e21, 3.0)], schema)
