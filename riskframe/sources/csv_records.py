@@ -1,27 +1,28 @@
 """Splitting CSV files between tasks, although a quoted field may hold line breaks.
 
 Files are read as lines. A line break lies inside a field exactly if an odd number of quotes comes
-before it, so a first scan counts quotes per split. Only splits that hold such a break are shuffled,
-to join their lines into records again.
+before it, so a first scan counts quotes. Files with such breaks are checkpointed, and only the
+splits that hold one are shuffled, to join their lines into records again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted, texts, with_once
-from riskframe.session import broadcast_if_small
+from riskframe.session import broadcast_if_small, pin
 from riskframe.sources.csv_text import split_fields
 
 # A field with more line breaks than this is taken for a quote that was never closed.
 MAX_FIELD_LINES = 100_000
 
-_BROADCAST_SPLITS = 200_000
+_BROADCAST_ROWS = 200_000
 _SPLIT = ["file", "start"]
-_RECORD = ["file", "folders", "is_header", "line"]
+_RECORD = ["file", "folders", "line"]
 
 
 def _fault(reason: str) -> Column:
@@ -67,43 +68,58 @@ def _rejoined(lines: DataFrame) -> DataFrame:
     joined = (
         numbered.where("pair IS NOT NULL")
         .groupBy("file", "folders", "pair")
-        .agg(F.max("is_header").alias("is_header"), text.alias("line"), F.min("at").alias("at"))
+        .agg(text.alias("line"), F.min("at").alias("at"))
     )
     records = joined.unionByName(numbered.where("pair IS NULL"))
     in_order = records.repartition("file", "at.start").sortWithinPartitions("file", "at")
     return in_order.select(*_RECORD)
 
 
+def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Each record as one ``line``, given which ``files`` have line ``breaks`` in fields."""
+    with_breaks = files.where("breaks").select("file")
+    if with_breaks.isEmpty():
+        return lines.select(*_RECORD)
+    with_breaks = broadcast_if_small(with_breaks, _BROADCAST_ROWS)
+    # Another scan might split the files elsewhere, so these lines keep the places they have now.
+    broken = pin(lines.join(with_breaks, "file", "semi"))
+    broken = broken.join(broadcast_if_small(_splits(broken), _BROADCAST_ROWS), _SPLIT)
+    whole = (lines.join(with_breaks, "file", "anti"), broken.where("plain"))
+    parts = (*whole, _rejoined(broken.where("NOT plain")))
+    return reduce(DataFrame.union, (part.select(*_RECORD) for part in parts))
+
+
+def _with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records that are not blank, with their ``fields`` and whether each ``is_header``."""
+    line = F.expr("trim(TRAILING '\\r' FROM trim(LEADING '\\uFEFF' FROM line))")
+    filled = records.withColumn("line", line).where("line != ''")
+    # Spark names a column without a heading after its place.
+    unnamed = ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
+    is_header = F.col("fields").isin(texts(names), texts(unnamed)).eqNullSafe(True)
+    fields = with_once(filled, "fields", split_fields(F.col("line")))
+    return fields.withColumn("is_header", is_header)
+
+
 def csv_fields(spark: SparkSession, location: str) -> DataFrame:
     """The text of every field of headed CSV files, and of their partition folders.
 
-    Blank lines are skipped. A misplaced quote, a record with too few or too many fields and a
-    header unlike the others are errors.
+    Blank lines and repeats of the header are skipped. A misplaced quote, a record with too few or
+    too many fields and a file with another header are errors.
     """
     folders = spark.read.text(location).columns[1:]
     names = spark.read.csv(location, header=True, escape='"').columns
     names = [name for name in names if name not in folders]
     lines = _lines(spark, location, folders)
-    splits = broadcast_if_small(_splits(lines), _BROADCAST_SPLITS)
-    lines = lines.join(splits, _SPLIT).selectExpr("*", "start = 0 AND place = first AS is_header")
-    records = lines.where("plain").select(*_RECORD)
-    if not splits.where("NOT plain").isEmpty():
-        records = records.union(_rejoined(lines.where("NOT plain")))
-
-    line = F.expr(
-        "trim(TRAILING '\\r' FROM IF(is_header, trim(LEADING '\\uFEFF' FROM line), line))"
-    )
-    records = records.withColumn("line", line).where("line != ''")
-    records = with_once(records, "fields", split_fields(F.col("line")))
-    # Spark names a column without a heading after its place.
-    headings = F.expr("transform(fields, (name, at) -> IF(name = '', '_c' || at, name))")
+    first_line = F.min_by("line", F.struct("start", "place")).alias("line")
+    files = pin(lines.groupBy("file").agg(first_line, (F.max("flips") == 1).alias("breaks")))
+    if other := _with_fields(files, names).where("NOT is_header").first():
+        raise ValueError(f"Another header in {other.file}: {other.line:.200}")
+
     checked = (
         F.when(F.col("fields").isNull(), _fault("Unclosed or misplaced quote"))
         .when(F.size("fields") != len(names), _fault("Wrong number of fields"))
-        .when(~F.col("is_header"), F.array(F.concat("fields", "folders")))
-        .when(headings != texts(names), _fault("Another header"))
-    )
-    rows = records.select(F.explode_outer(checked).alias("row")).where("row IS NOT NULL")
-    return rows.selectExpr(
-        *(f"row[{i}] AS {quoted(name)}" for i, name in enumerate(names + folders))
+        .otherwise(F.concat("fields", "folders"))
     )
+    data = _with_fields(_records(lines, files), names).where("NOT is_header")
+    columns = (f"row[{place}] AS {quoted(name)}" for place, name in enumerate(names + folders))
+    return with_once(data, "row", checked).selectExpr(*columns)

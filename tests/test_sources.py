@@ -91,7 +91,7 @@ def test_csv_is_read_with_or_without_a_schema(spark, tmp_path):
 def test_malformed_csv_is_refused(spark, tmp_path, content, message):
     (tmp_path / "a.csv").write_text("id,x,note\n1,1,a\n")
     (tmp_path / "b.csv").write_text(content)
-    with pytest.raises(PySparkException, match=message):
+    with pytest.raises((PySparkException, ValueError), match=message):
         read_table(spark, str(tmp_path), StructType.fromDDL(SCHEMA_DDL)).collect()
 
 
