@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.arrays import longs
 from riskframe.llm.words import owners_of
-from riskframe.session import broadcast_if_small, pin
+from riskframe.operators.joins import lookup_join
+from riskframe.session import pin
 
 SEGMENTS = 32
 BLOCK_POINTS = 1024
@@ -73,7 +74,6 @@ def tiles(points: DataFrame, masks: list[int], block_points: int) -> DataFrame:
         "fingerprint", "point", "grid", F.col("point").bitwiseAND(F.col("mask")).alias("cell")
     )
     crowded = cells.groupBy("grid", "cell").agg(F.ceil(F.count("*") / block_points).alias("blocks"))
-    crowded = broadcast_if_small(crowded.where("blocks > 2"), _BROADCAST_CELLS)
 
     blocks = F.col("blocks")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
@@ -82,7 +82,7 @@ def tiles(points: DataFrame, masks: list[int], block_points: int) -> DataFrame:
         lambda other: F.least(own, other) * blocks + F.greatest(own, other),
     )
     return (
-        cells.join(crowded, ["grid", "cell"], "left")
+        lookup_join(cells, crowded.where("blocks > 2"), ["grid", "cell"], _BROADCAST_CELLS, "left")
         .select("fingerprint", "point", "grid", "cell", F.explode_outer(pairs).alias("tile"))
         .repartition("grid", "cell", "tile")
         .groupBy("grid", "cell", "tile")
