@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,15 @@ from riskframe.llm.lexicons import (
 )
 from riskframe.llm.rows import column, label_sample, text_of, with_fields
 from riskframe.llm.words import distinct_pairs, grouped, map_texts
-from riskframe.session import broadcast_if_small, cached, pin, task_count
+from riskframe.operators.joins import lookup_join
+from riskframe.session import cached, pin, task_count
 
 # The label model is fitted to a count per pattern of votes, so it sees at most 3 * 2 ** 20 rows.
 MAX_VOTERS = 20
 
 _LEAST_PROBABILITY = 1e-4
+# The label model counts for as much as this many labels of a pattern.
+_MODEL_WORTH = 2
 _BROADCAST_PATTERNS = 200_000
 
 
@@ -100,21 +104,31 @@ class ToxicityModel:
 
 
 def _soft_labels(kinds: DataFrame, evidence: Evidence) -> tuple[LabelModel, DataFrame]:
-    """The label model, and ``kinds`` with the chance ``toxic``; a known label is kept."""
+    """The label model, and ``kinds`` with the chance ``toxic``; a known label is kept.
+
+    Where labelled documents share a pattern of votes, they correct the model's chance for it.
+    """
     patterns = kinds.groupBy("votes", "label").agg(F.sum("count").alias("n")).toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes, labels = patterns["votes"].to_numpy(), patterns["label"].cast(pa.float64()).to_numpy()
-    model = fit_label_model(evidence.vote_matrix(votes), patterns["n"].to_numpy(), labels)
-
-    votes = np.unique(votes)
-    chances = pa.table({"votes": votes, "chance": model.posterior(evidence.vote_matrix(votes))})
-    chances = broadcast_if_small(kinds.sparkSession.createDataFrame(chances), _BROADCAST_PATTERNS)
+    counts = patterns["n"].to_numpy()
+    model = fit_label_model(evidence.vote_matrix(votes), counts, labels)
+
+    votes, pattern = np.unique(votes, return_inverse=True)
+    ones, known = (np.bincount(pattern, counts * chosen) for chosen in (labels == 1, labels >= 0))
+    modelled = _MODEL_WORTH * model.posterior(evidence.vote_matrix(votes))
+    chances = pa.table({"votes": votes, "chance": (ones + modelled) / (known + _MODEL_WORTH)})
+    chances = kinds.sparkSession.createDataFrame(chances)
+    judged = lookup_join(kinds, chances, ["votes"], _BROADCAST_PATTERNS)
     toxic = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * F.coalesce("label", "chance")
-    return model, kinds.join(chances, "votes").select("features", "count", toxic.alias("toxic"))
+    return model, judged.select("features", "count", toxic.alias("toxic"))
 
 
-def _fit_linear(soft: DataFrame, n_features: int, l1: float, l2: float) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels: each row counts for both classes, by their chances."""
+def _fit_linear(soft: DataFrame, n_features: int, l2: float) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels: each row counts for both classes, by their chances.
+
+    Every feature is a sign of toxicity, so no weight may be negative.
+    """
     n_rows, n_docs = soft.agg(F.count("*"), F.sum("count")).first()
     if not n_rows:
         return np.zeros(n_features), math.log(_LEAST_PROBABILITY)
@@ -126,8 +140,8 @@ def _fit_linear(soft: DataFrame, n_features: int, l1: float, l2: float) -> tuple
     vectors = CountVectorizerModel.from_vocabulary(names, "names", "features").transform(both)
     regression = LogisticRegression(
         weightCol="weight",
-        regParam=(l1 + l2) / n_docs,
-        elasticNetParam=l1 / (l1 + l2) if l1 else 0.0,
+        regParam=l2 / n_docs,
+        lowerBoundsOnCoefficients=Matrices.dense(1, n_features, np.zeros(n_features)),
         standardization=False,
         maxIter=40,
         tol=1e-4,
@@ -144,8 +158,7 @@ def fit_toxicity(
     voters: Sequence[Voter] = STOCK_VOTERS,
     max_labelled: int = 50_000,
     max_terms: int = 10_000,
-    l1: float = 0.3,
-    l2: float = 0.05,
+    l2: float = 0.1,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -155,8 +168,8 @@ def fit_toxicity(
     Up to ``max_labelled`` labels, drawn by hash, are used to learn further voters and up to
     ``max_terms`` term features, and to anchor the label model. Null labels are unknown, and of
     conflicting ones 1 wins. Votes are counted and the classifier is trained on every document,
-    after merging those with equal features; ``l1`` and ``l2`` penalise its summed loss. Texts are
-    never shuffled. Without documents, the model calls everything harmless.
+    after merging those with equal features; ``l2`` is its ridge penalty. Texts are never
+    shuffled. Without documents, the model calls everything harmless.
     """
     if not 0 < len(voters) <= MAX_VOTERS - WORD_VOTERS - STEM_VOTERS:
         raise ValueError(f"Give between 1 and {MAX_VOTERS - WORD_VOTERS - STEM_VOTERS} voters")
@@ -171,7 +184,7 @@ def fit_toxicity(
     found = map_texts(evidence.describe, "votes long, features array<int>", F.col("text"))
     kinds = pin(with_fields(pool, found).groupBy("votes", "features", "label").count())
     label_model, soft = _soft_labels(kinds, evidence)
-    return ToxicityModel(evidence, label_model, *_fit_linear(soft, len(evidence), l1, l2))
+    return ToxicityModel(evidence, label_model, *_fit_linear(soft, len(evidence), l2))
 
 
 def score_toxicity(
