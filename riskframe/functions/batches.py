@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import array_of, as_double, category
@@ -155,3 +157,18 @@ def sum_arrays(
         sums = grouped.applyInArrow(merge, _PARTIAL_SCHEMA)
         parts = math.ceil(parts / fan_in)
     return _add_up(_from_rows(sums.toArrow()))
+
+
+def on_executors(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list[Any]:
+    """Compute costly, model-sized ``steps`` side by side, and return their results in order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = [cloudpickle.dumps(pickle.loads(step)()) for step in batch["step"].to_pylist()]
+            yield pa.record_batch({"result": done})
+
+    # Spark makes a partition of each Arrow batch.
+    one_each = [pa.record_batch({"step": [cloudpickle.dumps(step)]}) for step in steps]
+    work = spark.createDataFrame(pa.Table.from_batches(one_each))
+    results = work.mapInArrow(run, "result binary").toArrow()
+    return [pickle.loads(result.as_buffer()) for result in results["result"]]

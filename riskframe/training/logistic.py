@@ -8,14 +8,15 @@ What a task reports grows linearly with the terms, beyond one block of bounded s
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from riskframe.functions.batches import sum_arrays
+from riskframe.functions.batches import on_executors, sum_arrays
 from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import Encoder
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
@@ -94,14 +95,21 @@ class _Problem:
         per_fit = (self.solver.trial[active], self.weights[active], self.solver.curvature_mix())
         return _Probe(self.design.split, self.encoder, self.coupled, *per_fit)
 
-    def advance(
+    def next_step(
         self, sums: np.ndarray, moments: np.ndarray | None, products: np.ndarray | None
-    ) -> None:
-        means, hessian = sums.reshape(len(self.solver.active), -1) / self.rows, None
+    ) -> Callable[[], ProximalNewton]:
+        """The work of taking in a scan's sums; it gives the solver after the step."""
+        solver, hessian = self.solver, None
+        means = sums.reshape(len(solver.active), -1) / self.rows
         if moments is not None:
             products = products.reshape(len(self.coupled), len(self.coupled))
             hessian = Hessian(moments[0], *np.split(moments[1:], 2), products)
-        self.solver.step(means[:, 0], means[:, 1], means[:, 2:], hessian)
+
+        def step() -> ProximalNewton:
+            solver.step(means[:, 0], means[:, 1], means[:, 2:], hessian)
+            return solver
+
+        return step
 
     def solution(self, name: str, place: int) -> tuple[Model, float]:
         point = self.solver.best[place]
@@ -123,10 +131,13 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
 
     size = sum(probe.result_bytes for probe in probes)
     totals = sum_arrays(training.rows, measure, result_bytes=size, partitions=training.partitions)
-    for place, problem in enumerate(problems):
-        problem.advance(
-            *(totals.get(f"{name} {place}") for name in ("sums", "moments", "products"))
-        )
+    names = ("sums", "moments", "products")
+    steps = [
+        problem.next_step(*(totals.get(f"{name} {place}") for name in names))
+        for place, problem in enumerate(problems)
+    ]
+    for problem, solver in zip(problems, on_executors(training.rows.sparkSession, steps)):
+        problem.solver = solver
 
 
 def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, float]]:
@@ -140,6 +151,8 @@ def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Mod
     problems = [_Problem(training, [fits[i] for i in numbers]) for numbers in by_design.values()]
     while unfinished := [problem for problem in problems if len(problem.solver.active)]:
         _scan(training, unfinished)
+    if any(problem.solver.ran_out for problem in problems):
+        logging.getLogger(__name__).warning("A logistic fit reached max_iter before converging")
     for problem, numbers in zip(problems, by_design.values()):
         for place, number in enumerate(numbers):
             solved[number] = problem.solution(fits[number].name, place)

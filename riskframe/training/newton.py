@@ -12,7 +12,6 @@ because gradients are always exact.
 
 from __future__ import annotations
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -58,7 +57,7 @@ class ProximalNewton:
         least_gain: np.ndarray,
     ):
         count = len(intercepts)
-        self.active = np.arange(count)
+        self.active, self.ran_out = np.arange(count), False
         self.trial = np.column_stack([intercepts, np.zeros((count, width))])
         self.best, self.best_loss = self.trial.copy(), np.full(count, np.inf)
         self._l1, self._l2, self._max_steps = l1[:, None], l2[:, None], max_steps
@@ -102,8 +101,7 @@ class ProximalNewton:
         self._steps += 1
         unfinished = (promise > self._least_gain[fits]) | ~sound
         may_go_on = self._steps <= self._max_steps[fits]
-        if (unfinished & ~may_go_on).any():
-            logging.getLogger(__name__).warning("A logistic fit reached max_iter before converging")
+        self.ran_out |= (unfinished & ~may_go_on).any()
         self.active = self.active[unfinished & may_go_on]
 
     def _factor(self, hessian: Hessian) -> None:
