@@ -19,11 +19,10 @@ from riskframe.llm.rows import column, text_of
 from riskframe.llm.words import Words, grouped, portions
 from riskframe.session import share
 
-REMEMBERED_WORDS = 2_000_000
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 64 << 20
 TOKEN_TYPE = np.dtype("<u4")
 
-_PORTION_BYTES = 12 << 20
+_IDS = pa.list_(pa.uint32())
 _ENCODE_BYTES = 1 << 18
 _WORDS_PER_CALL = 512
 _PROBE = "It's  3.50,\tisn't it?\n\nÜber  naïve_code(x) --  Unmistakably OK!!"
@@ -62,8 +61,9 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._words: list[pa.Array] = []
+        self._ids: list[pa.Array] = []
+        self._remembered_bytes = 0
 
     @cached_property
     def _tokenizer(self) -> tokenizers.Tokenizer:
@@ -78,7 +78,7 @@ class _Encoder:
         for portion in portions(texts, _ENCODE_BYTES):
             strings = texts[portion].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            lists.append(pa.array([each.ids for each in encoded], self._ids.type))
+            lists.append(pa.array([each.ids for each in encoded], _IDS))
         return pa.concat_arrays(lists)
 
     def wordwise(self, texts: pa.Array) -> pa.Array:
@@ -89,24 +89,25 @@ class _Encoder:
         return _joined(words, per_word, len(texts))
 
     def _recall(self, vocabulary: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[wanted_at[known]] = known
+        """The ids of distinct words; new ones are remembered while there is room."""
+        wanted_at = pc.index_in(pa.chunked_array(self._words, pa.string()), vocabulary)
+        known_ids = pa.chunked_array(self._ids, _IDS).filter(wanted_at.is_valid())
+        known, is_new = wanted_at.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        is_new[known] = False
         is_plain = pc.ascii_is_alpha(vocabulary).to_numpy(zero_copy_only=False)
-        new = [np.flatnonzero((places < 0) & kind) for kind in (is_plain, ~is_plain)]
-        plain, others = map(vocabulary.take, new)
-        places[np.concatenate(new)] = len(self._words) + np.arange(len(plain) + len(others))
-        words = pa.concat_arrays([self._words, plain, others])
-        ids = pa.concat_arrays([self._ids, self._spell_plain(plain), self._spell(others)])
-        if len(words) <= REMEMBERED_WORDS and words.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = words, ids
-        return ids.take(places)
+        new = [np.flatnonzero(is_new & kind) for kind in (is_plain, ~is_plain)]
+        words = [vocabulary.take(places) for places in new]
+        ids = [self._spell_plain(words[0]), self._spell(words[1])]
+        if is_new.any() and self._remembered_bytes < REMEMBERED_BYTES:
+            self._words += words
+            self._ids += ids
+            self._remembered_bytes += sum(each.nbytes for each in words + ids)
+        return pa.concat_arrays([*known_ids.chunks, *ids]).take(np.r_[known, *new].argsort())
 
     def _spell_plain(self, words: pa.Array) -> pa.Array:
         """Words of a-z alone need neither normalising nor splitting, so they go to the model."""
         spelled = map(self._tokenizer.model.tokenize, words.to_pylist())
-        return pa.array([[token.id for token in tokens] for tokens in spelled], self._ids.type)
+        return pa.array([[token.id for token in tokens] for tokens in spelled], _IDS)
 
     def _spell(self, words: pa.Array) -> pa.Array:
         owners, ids = [np.zeros(0, np.int64)], []
@@ -150,7 +151,7 @@ def tokenize_pieces(
     if vocabulary.wordwise:
         trial, probe = _Encoder(definition), pa.array([_PROBE])
         if not trial.wordwise(probe).equals(trial.whole(probe)):
-            raise ValueError(f"{vocabulary.path} depends on spacing or case, so it cannot be wordwise")
+            raise ValueError(f"{vocabulary.path} cannot be wordwise: it heeds spacing or case")
     shared = share(docs.sparkSession, _Encoder(definition))
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     pieces = StructType.fromDDL("piece int, start long, length long, ids binary")
@@ -159,7 +160,7 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared.value.wordwise if vocabulary.wordwise else shared.value.whole
         for batch in batches:
-            for portion in portions(batch["text"], _PORTION_BYTES):
+            for portion in portions(batch["text"]):
                 tokens = encode(batch["text"][portion])
                 columns = _cut(batch["id"][portion], tokens, vocabulary.end_id, piece_tokens)
                 yield pa.record_batch(columns, schema.names)

@@ -12,14 +12,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PORTION_BYTES = 6 << 20
+PORTION_BYTES = 3 << 20
 
 
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound a task's working memory."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
