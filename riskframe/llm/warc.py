@@ -32,10 +32,13 @@ from riskframe.operators.joins import salted_join
 from riskframe.session import broadcast_if_small, pin
 from riskframe.sources import storage
 
-INDEX_SCHEMA = "record_id string, page_id string, bundle string, frame int, offset long, length long"
+INDEX_SCHEMA = (
+    "record_id string, page_id string, bundle string, frame int, offset long, length long"
+)
 
 _BROADCAST_REVISITS = 100_000
 _FRAMES_PER_READ = 16
+_BYTES_PER_TASK = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -167,9 +170,12 @@ def read_warc(spark: SparkSession, folder: str, entries: DataFrame | None = None
                     found = [parse_record(content[at["offset"] : at["end"]]) for at in in_frame]
                     yield pa.RecordBatch.from_pylist(found, schema)
 
+    # The index is tiny beside the records, so Spark cannot size these tasks by itself.
+    wanted_bytes = entries.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, wanted_bytes // _BYTES_PER_TASK)
     return (
         entries.selectExpr("bundle", "frame", "offset", "offset + length AS end")
-        .repartition("bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
+        .repartition(tasks, "bundle", F.expr(f"frame DIV {_FRAMES_PER_READ}"))
         .sortWithinPartitions("bundle", "frame")
         .mapInArrow(read, RECORD_SCHEMA)
     )
