@@ -155,7 +155,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "response", "page_id AS response_page", "payload_bytes", "payload_digest"
     )
     own = records.select("page_id", "record_type", "response")
-    return salted_join(own, responses.distinct(), ["response"]).selectExpr(
+    # Spark would guess the records' size from that of the index, and broadcast them.
+    return salted_join(own, responses.distinct().hint("merge"), ["response"]).selectExpr(
         "page_id",
         "payload_bytes",
         "payload_digest",
