@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import math
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import array_of, as_double, category
@@ -22,8 +20,12 @@ MERGE_BYTES = 1 << 30
 MERGE_FAN_IN = 32
 
 Partials = Iterable[tuple[str, np.ndarray]]
+Finish = Callable[[str, np.ndarray], Partials]
 
 _PARTIAL_SCHEMA = "name string, part int, dtype string, data binary"
+_PARTIAL_FIELDS = pa.schema(
+    {"name": pa.string(), "part": pa.int32(), "dtype": pa.string(), "data": pa.binary()}
+)
 
 
 def packed_numbers(names: Sequence[str]) -> Column:
@@ -112,14 +114,8 @@ def _add_up(partials: Partials) -> dict[str, np.ndarray]:
 
 def _to_rows(totals: dict[str, np.ndarray], part: int) -> Iterator[pa.RecordBatch]:
     for name, array in totals.items():
-        yield pa.record_batch(
-            {
-                "name": [name],
-                "part": pa.array([part], pa.int32()),
-                "dtype": [array.dtype.str],
-                "data": pa.array([array.tobytes()], pa.binary()),
-            }
-        )
+        cells = (name, part, array.dtype.str, array.tobytes())
+        yield pa.record_batch([[cell] for cell in cells], _PARTIAL_FIELDS)
 
 
 def _from_rows(table: pa.Table) -> Partials:
@@ -129,46 +125,46 @@ def _from_rows(table: pa.Table) -> Partials:
         yield names[row], from_bytes(table["data"][row], dtypes[row])
 
 
+def _merged(sums: DataFrame, new_part: Column, finish: Finish | None = None) -> DataFrame:
+    """One sum per name and ``new_part``, or what ``finish`` makes of it."""
+
+    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        name, part = (each.as_py() for each in key)
+        totals = _add_up(_from_rows(table))
+        results = dict(finish(name, totals[name])) if finish else totals
+        return pa.Table.from_batches(_to_rows(results, part), _PARTIAL_FIELDS)
+
+    groups = sums.withColumn("merged", new_part).groupBy("name", "merged")
+    return groups.applyInArrow(merge, _PARTIAL_SCHEMA)
+
+
 def sum_arrays(
     frame: DataFrame,
     measure: Callable[[pa.RecordBatch], Partials],
     *,
     result_bytes: int,
     partitions: int,
+    finish: Finish | None = None,
 ) -> dict[str, np.ndarray]:
     """Add up, by name, the arrays that ``measure`` yields for each Arrow batch of ``frame``.
 
     The arrays must be sized by the model, not by the data; ``result_bytes`` is their rough total.
     Each task sends one sum per name. If that is more than ``COLLECT_BYTES`` over all
     ``partitions``, executors first merge the sums in a tree. Totals come back flattened.
+
+    With ``finish``, the task that completes a total returns what that yields for it instead.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = _add_up(partial for batch in batches for partial in measure(batch))
         return _to_rows(totals, TaskContext.get().partitionId())
 
-    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_to_rows(_add_up(_from_rows(table)), key[1].as_py()))
-
+    size = max(result_bytes, 1)
+    fan_in = min(MERGE_FAN_IN, max(2, MERGE_BYTES // size))
+    last_parts = fan_in if finish else max(1, COLLECT_BYTES // size)
     sums, parts = frame.mapInArrow(sum_partition, _PARTIAL_SCHEMA), partitions
-    while parts > 1 and parts * result_bytes > COLLECT_BYTES:
-        fan_in = min(MERGE_FAN_IN, max(2, MERGE_BYTES // result_bytes))
-        grouped = sums.withColumn("merged", F.expr(f"part DIV {fan_in}")).groupBy("name", "merged")
-        sums = grouped.applyInArrow(merge, _PARTIAL_SCHEMA)
-        parts = math.ceil(parts / fan_in)
+    while parts > last_parts:
+        sums, parts = _merged(sums, F.expr(f"part DIV {fan_in}")), math.ceil(parts / fan_in)
+    if finish:
+        sums = _merged(sums, F.lit(0), finish)
     return _add_up(_from_rows(sums.toArrow()))
-
-
-def on_executors(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list[Any]:
-    """Compute costly, model-sized ``steps`` side by side, and return their results in order."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = [cloudpickle.dumps(pickle.loads(step)()) for step in batch["step"].to_pylist()]
-            yield pa.record_batch({"result": done})
-
-    # Spark makes a partition of each Arrow batch.
-    one_each = [pa.record_batch({"step": [cloudpickle.dumps(step)]}) for step in steps]
-    work = spark.createDataFrame(pa.Table.from_batches(one_each))
-    results = work.mapInArrow(run, "result binary").toArrow()
-    return [pickle.loads(result.as_buffer()) for result in results["result"]]

@@ -3,24 +3,25 @@
 A nested search over the standard grids takes some 1,500 fits. Fitted one by one, at about a
 hundred scans each, they would read the table 150,000 times. Here one scan sums the loss and the
 gradient of every unfinished fit, and Newton steps finish all of them in a few dozen scans.
-What a task reports grows linearly with the terms, beyond one block of bounded size.
+What a task reports grows linearly with the terms, beyond one block of bounded size. The task that
+merges a Hessian's sums also diagonalises it, which is the only costly part of a step.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from riskframe.functions.batches import on_executors, sum_arrays
+from riskframe.functions.batches import Partials, sum_arrays
 from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import Encoder
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
-from riskframe.training.newton import Hessian, ProximalNewton
+from riskframe.training.newton import Factors, Hessian, ProximalNewton
 
 COUPLED_TERMS = 768
 
@@ -56,9 +57,14 @@ class _Probe:
                 curvature = np.where(against > 0, weights / (4 + np.abs(against)), curvature)
                 root = np.sqrt(self.curvature_mix @ curvature)
                 design *= root
-                yield "moments", np.r_[root @ root, design @ root, np.vecdot(design, design)]
                 coupled = design[self.coupled]
-                yield "products", coupled @ coupled.T
+                moments = (root @ root, design @ root, np.vecdot(design, design))
+                yield "hessian", np.concatenate([*moments, coupled @ coupled.T], axis=None)
+
+    def unflatten(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two numbers per term, and a matrix over the coupled terms."""
+        first, second, matrix = np.split(flat, [self.encoder.width, 2 * self.encoder.width])
+        return first, second, matrix.reshape(len(self.coupled), len(self.coupled))
 
     @property
     def result_bytes(self) -> int:
@@ -95,21 +101,9 @@ class _Problem:
         per_fit = (self.solver.trial[active], self.weights[active], self.solver.curvature_mix())
         return _Probe(self.design.split, self.encoder, self.coupled, *per_fit)
 
-    def next_step(
-        self, sums: np.ndarray, moments: np.ndarray | None, products: np.ndarray | None
-    ) -> Callable[[], ProximalNewton]:
-        """The work of taking in a scan's sums; it gives the solver after the step."""
-        solver, hessian = self.solver, None
-        means = sums.reshape(len(solver.active), -1) / self.rows
-        if moments is not None:
-            products = products.reshape(len(self.coupled), len(self.coupled))
-            hessian = Hessian(moments[0], *np.split(moments[1:], 2), products)
-
-        def step() -> ProximalNewton:
-            solver.step(means[:, 0], means[:, 1], means[:, 2:], hessian)
-            return solver
-
-        return step
+    def step(self, sums: np.ndarray, factors: Factors | None) -> None:
+        means = sums.reshape(len(self.solver.active), -1) / self.rows
+        self.solver.step(means[:, 0], means[:, 1], means[:, 2:], factors)
 
     def solution(self, name: str, place: int) -> tuple[Model, float]:
         point = self.solver.best[place]
@@ -129,15 +123,25 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
             for name, array in probe.measure(rows):
                 yield f"{name} {place}", array
 
-    size = sum(probe.result_bytes for probe in probes)
-    totals = sum_arrays(training.rows, measure, result_bytes=size, partitions=training.partitions)
-    names = ("sums", "moments", "products")
-    steps = [
-        problem.next_step(*(totals.get(f"{name} {place}") for name in names))
-        for place, problem in enumerate(problems)
-    ]
-    for problem, solver in zip(problems, on_executors(training.rows.sparkSession, steps)):
-        problem.solver = solver
+    def diagonalise(name: str, total: np.ndarray) -> Partials:
+        kind, place = name.split()
+        probe = probes[int(place)]
+        if kind != "hessian":
+            yield name, total
+        elif factors := Hessian(total[0], *probe.unflatten(total[1:])).factored(probe.coupled):
+            yield f"factors {place}", np.concatenate(factors, axis=None)
+
+    totals = sum_arrays(
+        training.rows,
+        measure,
+        result_bytes=sum(probe.result_bytes for probe in probes),
+        partitions=training.partitions,
+        finish=diagonalise if any(probe.curvature_mix is not None for probe in probes) else None,
+    )
+    for place, (problem, probe) in enumerate(zip(problems, probes)):
+        flat = totals.get(f"factors {place}")
+        factors = None if flat is None else Factors(*probe.unflatten(flat))
+        problem.step(totals[f"sums {place}"], factors)
 
 
 def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, float]]:

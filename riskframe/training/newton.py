@@ -24,6 +24,14 @@ EASY_STEPS = 8
 MAX_RETRIES = 30
 
 
+class Factors(NamedTuple):
+    """A Hessian as the terms' ``centre``, its eigenvalues, and the coupled terms' eigenvectors."""
+
+    centre: np.ndarray
+    spectrum: np.ndarray
+    basis: np.ndarray
+
+
 class Hessian(NamedTuple):
     """Curvature-weighted sums of 1, each term, its square, and the products of coupled terms."""
 
@@ -32,9 +40,15 @@ class Hessian(NamedTuple):
     squares: np.ndarray
     products: np.ndarray
 
-    @property
-    def is_usable(self) -> bool:
-        return self.total > 0 and all(np.isfinite(part).all() for part in self)
+    def factored(self, coupled: np.ndarray) -> Factors | None:
+        """Centre the terms, which eliminates the intercept, and diagonalise; None if unusable."""
+        if not (self.total > 0 and all(np.isfinite(part).all() for part in self)):
+            return None
+        centre = self.sums / self.total
+        values = self.squares / self.total - centre**2
+        covariance = self.products / self.total - np.outer(centre[coupled], centre[coupled])
+        values[coupled], basis = np.linalg.eigh(covariance)
+        return Factors(centre, np.maximum(values, 0) + DAMPING, basis)
 
 
 class ProximalNewton:
@@ -81,17 +95,17 @@ class ProximalNewton:
         loss: np.ndarray,
         curvature: np.ndarray,
         gradient: np.ndarray,
-        hessian: Hessian | None,
+        factors: Factors | None,
     ) -> None:
         """Take the measurements at the trial points, and choose the next ones."""
         fits = self.active
         sound = np.isfinite(np.c_[loss, curvature, gradient]).all(axis=1) & (curvature > 0)
         self._retries[fits] = np.where(sound, 0, self._retries[fits] + 1)
-        can_start = self._steps or (sound.all() and hessian.is_usable)
+        can_start = self._steps or (sound.all() and factors is not None)
         if not can_start or self._retries.max() > MAX_RETRIES:
             raise FloatingPointError("A logistic fit finds no finite loss, slope and curvature")
-        if hessian is not None and hessian.is_usable:
-            self._factor(hessian)
+        if factors is not None:
+            self._centre, self._spectrum, self._basis = factors
         curvature = np.where(sound, curvature, self._scale[fits])
         gradient = np.where(sound[:, None], gradient, self._gradient[fits])
         self._weigh_trials(np.where(sound, loss, np.inf), curvature, gradient)
@@ -104,15 +118,6 @@ class ProximalNewton:
         self.ran_out |= (unfinished & ~may_go_on).any()
         self.active = self.active[unfinished & may_go_on]
 
-    def _factor(self, hessian: Hessian) -> None:
-        """Eliminate the intercept, by centring the terms, and diagonalise the rest."""
-        self._centre = hessian.sums / hessian.total
-        values = hessian.squares / hessian.total - self._centre**2
-        centre = self._centre[self._coupled]
-        covariance = hessian.products / hessian.total - np.outer(centre, centre)
-        values[self._coupled], self._basis = np.linalg.eigh(covariance)
-        self._spectrum = np.maximum(values, 0) + DAMPING
-
     def _rotated(self, vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
         rotated = vectors.copy()
         rotated[:, self._coupled] = vectors[:, self._coupled] @ basis

@@ -91,6 +91,12 @@ def test_a_candidate_ends_at_the_same_point_alone_and_in_a_grid(training, design
     assert np.abs(loose.coefficients - alone.coefficients).max() > 0.01
 
 
+def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
+    monkeypatch.setattr(np.linalg, "eigh", None)
+    [model] = logistic.fit_logistic(training, [Fit("m", presets.RIDGE.learner, design)])
+    assert model.coefficients.any()
+
+
 def descend(spoil):
     """Minimise a bowl around (1, 2), with measurements that ``spoil`` may damage by step number."""
     solver = ProximalNewton(*map(np.array, ([0.0], 1, [0], [0.0], [0.0], [500], [1e-12])))
@@ -98,7 +104,9 @@ def descend(spoil):
         away = solver.trial - [1, 2]
         hessian = Hessian(1.0, np.zeros(1), np.ones(1), np.ones((1, 1)))
         sound = {"loss": (away**2).sum(axis=1) / 2, "gradient": away, "hessian": hessian}
-        solver.step(**{"curvature": np.ones(1), **sound, **spoil(step)})
+        measured = {"curvature": np.ones(1), **sound, **spoil(step)}
+        factors = measured.pop("hessian").factored(np.array([0]))
+        solver.step(**measured, factors=factors)
         if not len(solver.active):
             return solver.best[0]
 
