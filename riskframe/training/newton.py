@@ -106,6 +106,7 @@ class ProximalNewton:
             raise FloatingPointError("A logistic fit finds no finite loss, slope and curvature")
         if factors is not None:
             self._centre, self._spectrum, self._basis = factors
+            self._eigenvectors = np.ascontiguousarray(factors.basis.T)
         curvature = np.where(sound, curvature, self._scale[fits])
         gradient = np.where(sound[:, None], gradient, self._gradient[fits])
         self._weigh_trials(np.where(sound, loss, np.inf), curvature, gradient)
@@ -118,13 +119,16 @@ class ProximalNewton:
         self.ran_out |= (unfinished & ~may_go_on).any()
         self.active = self.active[unfinished & may_go_on]
 
-    def _rotated(self, vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    def _rotated(self, vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
+        """``vectors`` with their coupled part expressed along the lines of ``axes``."""
         rotated = vectors.copy()
-        rotated[:, self._coupled] = vectors[:, self._coupled] @ basis
+        # A matrix product would start threads, which then spin on cores that tasks need.
+        along = np.vecdot(axes[:, None], vectors.take(self._coupled, axis=1))
+        rotated[:, self._coupled] = along.T
         return rotated
 
     def _squared_length(self, move: np.ndarray) -> np.ndarray:
-        return self._rotated(move, self._basis) ** 2 @ self._spectrum
+        return np.vecdot(self._rotated(move, self._eigenvectors) ** 2, self._spectrum)
 
     def _penalty(self, coefficients: np.ndarray) -> np.ndarray:
         l1, l2 = self._l1[self.active], self._l2[self.active]
@@ -138,7 +142,7 @@ class ProximalNewton:
         accepted = loss + self._penalty(trial[:, 1:]) <= to_beat
         if self._steps:
             move = trial - best
-            shift = move[:, 0] + move[:, 1:] @ self._centre
+            shift = move[:, 0] + np.vecdot(move[:, 1:], self._centre)
             length = np.maximum(self._squared_length(move[:, 1:]) + shift**2, 1e-300)
             met = ((gradient - self._gradient[fits]) * move).sum(axis=1) / length
             lowest = np.where(accepted, curvature / SCALE_RANGE, 3 * self._scale[fits])
@@ -153,7 +157,7 @@ class ProximalNewton:
 
     def _propose(self) -> np.ndarray:
         """Set the next trial points, and return how much each fit may still gain."""
-        fits, basis = self.active, self._basis
+        fits, forth, back = self.active, self._eigenvectors, self._basis
         l1, l2, scale = self._l1[fits], self._l2[fits], self._scale[fits, None]
         start, dual = self.best[fits, 1:], self._dual[fits]
         intercept_slope = self._gradient[fits, :1]
@@ -168,7 +172,7 @@ class ProximalNewton:
         sparse = start
         for _ in range(ADMM_ITERATIONS if l1.any() else 1):
             force = descent + rho * (sparse - start) - dual
-            smooth = start + self._rotated(self._rotated(force, basis) / stiffness, basis.T)
+            smooth = start + self._rotated(self._rotated(force, forth) / stiffness, back)
             shifted = sparse + relaxation * (smooth - sparse) + dual / rho
             shrinkage = shifted.clip(-l1 / rho, l1 / rho)
             sparse, dual = shifted - shrinkage, rho * shrinkage
@@ -176,12 +180,12 @@ class ProximalNewton:
         move = sparse - start
         self._dual[fits] = dual
         self.trial[fits, 1:] = sparse
-        intercept_move = -(intercept_slope / scale)[:, 0] - move @ self._centre
+        intercept_move = -(intercept_slope / scale)[:, 0] - np.vecdot(move, self._centre)
         self.trial[fits, 0] = self.best[fits, 0] + intercept_move
 
         change = (slope * move).sum(axis=1) + scale[:, 0] / 2 * self._squared_length(move)
         found = np.abs(change + self._penalty(sparse) - self._penalty(start))
         # The dual variables tell of any gain that these few iterations have not found yet.
-        residual = self._rotated(descent - dual, basis)
+        residual = self._rotated(descent - dual, forth)
         possible = (residual**2 / stiffness / 2 + l1 * np.abs(start) - dual * start).sum(axis=1)
         return np.maximum(found, possible) + (intercept_slope**2 / scale / 2)[:, 0]
