@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.copies import with_copy_groups
 from riskframe.llm.words import Words, distinct_pairs, grouped, map_texts, portions
 
 STEM_LENGTHS = range(3, 9)
@@ -88,7 +89,11 @@ def match_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _document_counts(examples: DataFrame) -> DataFrame:
-    """In how many documents (``n``), and how many ``toxic`` ones, each ``term`` occurs."""
+    """In how many distinct texts (``n``), and how many ``toxic`` ones, each ``term`` occurs.
+
+    A term that most of a group of near copies has belongs to the copied text, and counts once for
+    the group. Any other term counts for each variant that has it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,20 +101,33 @@ def _document_counts(examples: DataFrame) -> DataFrame:
                 words = Words.letters(batch["text"][portion]).once_per_text()
                 spelled = grouped(*_spellings(words.vocabulary), len(words.vocabulary))
                 terms = words.replace(spelled).once_per_text()
-                toxic = batch["label"][portion].to_numpy()[terms.rows] == 1
-                counts = {
-                    name: np.bincount(codes, minlength=len(terms.vocabulary))
-                    for name, codes in (("n", terms.codes), ("toxic", terms.codes[toxic]))
-                }
-                yield pa.record_batch({"term": terms.vocabulary, **counts})
-
-    partial = examples.mapInArrow(count, "term string, n long, toxic long")
-    return partial.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+                owners = batch[portion].drop_columns("text").take(terms.rows)
+                held = pa.table(owners).append_column("code", pa.array(terms.codes))
+                sums = held.group_by([*keys, "code"], use_threads=False).aggregate([("n", "sum")])
+                sums = sums.append_column("term", terms.vocabulary.take(sums["code"]))
+                yield from sums.select([*keys, "term", "n_sum"]).to_batches()
+
+    keys = ["label", "group", "variants"]
+    # Texts without a near copy are added up together, and equal rows share a weight of one.
+    weighted = examples.selectExpr(
+        "text", "label", "if(variants > 1, group, 0) AS group", "variants", "1 / copies AS n"
+    )
+    schema = "label int, group long, variants long, term string, n_sum double"
+    holders = F.round(F.sum("n_sum")).cast("long")
+    copied = (F.col("variants") > 1) & (2 * holders > F.col("variants"))
+    return (
+        weighted.mapInArrow(count, schema)
+        .groupBy(*keys, "term")
+        .agg(F.when(copied, 1).otherwise(holders).alias("texts"))
+        .groupBy("term")
+        .agg(F.sum("texts").alias("n"), F.sum(F.col("texts") * F.col("label")).alias("toxic"))
+    )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
-    """The terms that lean to toxic documents, surest first, and whether each is ``strong``."""
-    rate = examples.agg(F.avg("label")).first()[0]
+def _telling_terms(examples: DataFrame) -> pa.Table:
+    """All terms that lean to toxic documents, surest first, and whether each is ``strong``."""
+    examples, groups = with_copy_groups(examples)
+    rate = groups.agg(F.avg("label")).first()[0]
     if not rate or rate == 1:
         return pa.table({"term": pa.array([], pa.string()), "strong": pa.array([], pa.bool_())})
 
@@ -125,19 +143,19 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Table:
         _document_counts(examples)
         .where((evidence >= MIN_FEATURE_EVIDENCE) & (precision >= MIN_FEATURE_PRECISION))
         .orderBy((toxic / (n + 4)).desc(), "term")
-        .limit(max_terms)
         .select("term", strong.alias("strong"))
         .toArrow()
     )
 
 
-def learn_lexicons(examples: DataFrame, max_terms: int) -> tuple[list[Voter], list[str]]:
-    """From ``text`` and a 0/1 ``label``: word and stem voters, and up to ``max_terms`` features.
+def learn_lexicons(examples: DataFrame) -> tuple[list[Voter], list[str]]:
+    """From ``text`` and a 0/1 ``label``: word and stem voters, and all telling terms as features.
 
-    A strong term joins a voter only if it is among the surest terms of some toxic document. That
-    keeps out the many innocent words of a toxic text that was copied often.
+    Copies of a text, exact or near, add no evidence for its terms. A strong term joins a voter only
+    if it is among the surest terms of some toxic document, which keeps out the innocent words that
+    merely accompany abuse.
     """
-    telling = _telling_terms(examples, max_terms)
+    telling = _telling_terms(examples)
     terms = telling["term"].combine_chunks()
     places = map_texts(
         lambda texts: grouped(*match_terms(texts, terms), len(texts)), "array<int>", F.col("text")

@@ -157,7 +157,6 @@ def fit_toxicity(
     *,
     voters: Sequence[Voter] = STOCK_VOTERS,
     max_labelled: int = 50_000,
-    max_terms: int = 10_000,
     l2: float = 0.1,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -165,11 +164,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on all of ``docs``, of which ``labels`` may mark some, or none, as 0 or 1.
 
-    Up to ``max_labelled`` labels, drawn by hash, are used to learn further voters and up to
-    ``max_terms`` term features, and to anchor the label model. Null labels are unknown, and of
-    conflicting ones 1 wins. Votes are counted and the classifier is trained on every document,
-    after merging those with equal features; ``l2`` is its ridge penalty. Texts are never
-    shuffled. Without documents, the model calls everything harmless.
+    Up to ``max_labelled`` labels, drawn by hash, are used to learn further voters and to anchor
+    the label model; every term that they show to lean to toxic texts is a feature. Null labels are
+    unknown, and of conflicting ones 1 wins. Votes are counted and the classifier is trained on
+    every document, after merging those with equal features; ``l2`` is its ridge penalty. Unlabelled
+    texts are never shuffled. Without documents, the model calls everything harmless.
     """
     if not 0 < len(voters) <= MAX_VOTERS - WORD_VOTERS - STEM_VOTERS:
         raise ValueError(f"Give between 1 and {MAX_VOTERS - WORD_VOTERS - STEM_VOTERS} voters")
@@ -178,7 +177,7 @@ def fit_toxicity(
         pool, learned, terms = pool.withColumn("label", F.lit(None).cast("int")), [], []
     else:
         pool = pool.join(label_sample(labels, id_column, label_column, max_labelled), "id", "left")
-        learned, terms = learn_lexicons(pool.where("label IS NOT NULL").drop("id"), max_terms)
+        learned, terms = learn_lexicons(pool.where("label IS NOT NULL").drop("id"))
 
     evidence = Evidence.of([*voters, *learned], terms)
     found = map_texts(evidence.describe, "votes long, features array<int>", F.col("text"))
