@@ -56,12 +56,17 @@ RULES = (
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 3.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 3.45),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 3.45),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 3.75),
 )
 
+# Twenty or more small letters and digits are no word if they hold several runs of digits.
+_NO_KEY = r"(?!(?=[a-z0-9]{20})[a-z]*+[0-9]++[a-z]++[0-9])"
+_WORDS = _NO_KEY + r"(?:[A-Z][a-z]++|[a-z]{3,}+|[0-9]++|[-_/+]" + _NO_KEY + r"[a-z]*+)++"
+
 # Strings that are varied but harmless.
 ALLOW_LIST = (
-    r"(?:[A-Z][a-z]++|[a-z]{3,}+|[0-9]++|[-_/+][a-z]*+)++",  # words, numbers, names and paths
+    _WORDS,  # words, numbers, names and paths
     r"[A-Z_/+-]++",  # words in capitals
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
     r"(?i).*(?:example|sample|placeholder|dummy|abcdefgh|01234567).*",  # stand-ins and alphabets

@@ -92,6 +92,22 @@ def test_entropy_finds_unknown_keys_but_not_allowed_strings(spark):
     assert found == {**dict.fromkeys(harmless, []), **secret}
 
 
+def test_keys_of_small_letters_and_digits_are_found(spark):
+    # Made up for the test: a key of 3.62 bits, and one that reads as words between numbers.
+    plain, wordlike = "q7z3v8x1k7q3zw8vm1yt", "qzv38xlm1kdr7wyb2nfh"
+    harmless = ["internationalization2024", "quickbrown2020foxjumps", "base64url2json-parser-v2"]
+    found = scan(spark, [plain, wordlike, f"key_{wordlike}", *harmless])
+    assert found[plain] == [("entropy_base36", 0, 20)]
+    assert ("entropy_base36", 0, 20) in found[wordlike]
+    assert ("entropy_base36", 4, 24) in found[f"key_{wordlike}"]
+    assert not any(found[text] for text in harmless)
+
+    chance, alphabet = random.Random(0), string.ascii_lowercase + string.digits
+    keys = ["".join(chance.choices(alphabet, k=24)) for _ in range(1_000)]
+    masked = redact_secrets(documents(spark, enumerate(keys)), mask="#").collect()
+    assert sum(row.text == "#" for row in masked) >= 970
+
+
 def test_redaction_masks_each_run_of_spans_once(spark):
     expected = {text: text for text in ODD_TEXTS} | {
         f"😀 token='x{HEX}-{HEX}z' é": "😀 token='#' é",
