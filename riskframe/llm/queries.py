@@ -7,10 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import doubles
+from riskframe.llm.arrays import longs
+from riskframe.llm.fill_in_middle import fill_in_middle, restored_text
 from riskframe.llm.importance import fit_importance, gumbel_top_k, weigh_importance
 from riskframe.llm.language import fit_language_filters, identify_language
 from riskframe.llm.minhash import MinHash, to_hex
 from riskframe.llm.mixing import plan_mix
+from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.packing import BestFit, pack_documents
 from riskframe.llm.rows import label_sample
 from riskframe.llm.secret_scan import RULES, find_secrets
@@ -18,7 +22,9 @@ from riskframe.llm.simhash import near_duplicate_groups
 from riskframe.llm.tokens import Vocabulary
 from riskframe.llm.top_products import quantize, top_inner_products
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
+from riskframe.llm.vectors import is_finite
 from riskframe.llm.warc import read_warc, write_warc
+from riskframe.llm.whitening import Centre, fit_whitening, whiten
 from riskframe.operators.joins import salted_join
 from riskframe.session import new_folder, pin
 
@@ -163,3 +169,67 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "if(record_type = 'revisit', response_page, NULL) AS refers_to",
     )
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest others that the vantage-point trees find."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for infilling, with digests of the example and of its way back."""
+    return fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(), 256).alias("restored_sha256"),
+    )
+
+
+def _deviation(vector: Column, centre: Centre) -> Column:
+    """The exact sum of ``(n * x - S) ** 2`` over an integer vector, as a decimal.
+
+    With ``S = n * m + r`` it is ``n * n * |x - m| ** 2 - 2 * n * (x - m) . r + |r| ** 2``, so only
+    three steps per row need more than a long. It is null for a vector 3e9 or more from the mean.
+    """
+    n = centre.count
+    means, rests = [total // n for total in centre.sums], [int(total % n) for total in centre.sums]
+    away = F.zip_with(vector, longs(means), lambda x, m: F.try_subtract(F.nvl(x, F.lit(0)), m))
+
+    def decimal(value: int) -> Column:
+        return F.lit(str(value)).cast("decimal(38)")
+
+    def total(terms: Column, weight: int) -> Column:
+        summed = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
+        return F.try_multiply(summed, decimal(weight))
+
+    squares = total(F.transform(away, lambda x: F.try_multiply(x, x)), n * n)
+    products = total(F.zip_with(away, longs(rests), lambda x, r: F.try_multiply(x, r)), 2 * n)
+    return squares - products + decimal(sum(rest**2 for rest in rests))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quantized embedding on the four leading components of the distinct ones, whitened.
+
+    ``deviation`` is its squared distance from their mean, times their number squared. Beyond some
+    ten million vectors that outgrows a long and is null; ``wide_deviation`` still holds it.
+    """
+    vectors = _table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
+    vectors = vectors.select("vec_id", quantize(F.col("embedding"), 256).alias("embedding"))
+    whitening = fit_whitening(vectors, components=4)
+    deviation = _deviation(F.col("embedding"), whitening.centre)
+    rows = whiten(vectors, whitening).withColumn("wide_deviation", deviation)
+    return rows.select("vec_id", "wide_deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.centre.count).cast("long").alias("n"),
+        F.col("wide_deviation").try_cast("long").alias("deviation"),
+        F.col("col").alias("whitened"),
+        F.get(doubles(whitening.explained), F.col("pos")).alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+        "wide_deviation",
+    )

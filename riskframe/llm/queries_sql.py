@@ -22,3 +22,23 @@ SELECT page_id, payload_bytes, payload_digest,
     if(first < page_id, 'revisit', 'response') AS record_type,
     if(first < page_id, first, NULL) AS refers_to
 FROM compared"""
+
+INFILLING_EXAMPLES = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+        '<P>' || substr(whole, 1, low) AS head, '<S>' || substr(whole, high + 1) AS tail,
+        '<M>' || substr(whole, low + 1, high - low) AS middle
+    FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+    if(form = 'plain', NULL, high - low) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN head || tail || middle
+        WHEN 'spm' THEN tail || head || middle ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut"""

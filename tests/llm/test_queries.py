@@ -43,8 +43,9 @@ def run(spark, small_tables):
     [
         (queries.nearest_embeddings, "embeddings", queries_sql.NEAREST_EMBEDDINGS),
         (queries.archived_pages, "pages", queries_sql.ARCHIVED_PAGES),
+        (queries.infilling_examples, "documents", queries_sql.INFILLING_EXAMPLES),
     ],
-    ids=["nearest embeddings", "archived pages"],
+    ids=["nearest embeddings", "archived pages", "infilling examples"],
 )
 def test_equals_sql_also_with_copies(spark, small_tables, tmp_path, query, table, statement):
     with duckdb.connect() as connection:
