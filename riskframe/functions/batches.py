@@ -12,8 +12,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import array_of, as_double, category
-from riskframe.roles import TEXT, Features
+from riskframe.functions.columns import array_of, as_double, category, rounding_rest
+from riskframe.roles import CODE, TEXT, Features
 
 COLLECT_BYTES = 64 << 20
 MERGE_BYTES = 1 << 30
@@ -33,16 +33,34 @@ def packed_numbers(names: Sequence[str]) -> Column:
     return F.expr(array_of(map(as_double, names), "DOUBLE")).alias("numbers")
 
 
+def _number_lines(features: Features) -> list[str]:
+    """SQL for each numeric or code feature as a double; a code's rounding rest follows it."""
+    lines = []
+    for name in features.numbers:
+        lines.append(as_double(name))
+        if features.kinds[name] == CODE:
+            lines.append(rounding_rest(name))
+    return lines
+
+
 def packed(features: Features) -> tuple[Column, Column]:
     """All features as two arrays, ``numbers`` and ``texts``; :class:`Batch` reads them."""
+    numbers = array_of(_number_lines(features), "DOUBLE")
     words = array_of(map(category, features.of_kind(TEXT)), "STRING")
-    return packed_numbers(features.numbers), F.expr(words).alias("texts")
+    return F.expr(numbers).alias("numbers"), F.expr(words).alias("texts")
 
 
 def batch_lines(features: Features) -> dict[str, int]:
     """Each feature's place in its one of the two :func:`packed` arrays."""
-    arrays = (features.numbers, features.of_kind(TEXT))
-    return {name: place for names in arrays for place, name in enumerate(names)}
+    place = {line: i for i, line in enumerate(_number_lines(features))}
+    numbers = {name: place[as_double(name)] for name in features.numbers}
+    return numbers | {name: i for i, name in enumerate(features.of_kind(TEXT))}
+
+
+def code_key(code: int | float) -> complex:
+    """A code as :meth:`Batch.codes` gives it."""
+    rest = code - min(int(float(code)), 2**63 - 1) if isinstance(code, int) else 0
+    return complex(float(code), rest)
 
 
 def _flatten(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
@@ -85,17 +103,21 @@ class Batch:
 
     numbers: np.ndarray
     texts: np.ndarray
-    vocabulary: Sequence[str]
+    vocabulary: pa.Array
 
     @classmethod
     def read(cls, numbers: pa.Array, texts: pa.Array) -> Batch:
         words = _flatten(texts).dictionary_encode()
         places = _transposed(words.indices.to_numpy(), len(texts))
-        return cls(to_matrix(numbers), places, words.dictionary.to_pylist())
+        return cls(to_matrix(numbers), places, words.dictionary)
 
     def __len__(self) -> int:
         return self.numbers.shape[1]
 
+    def codes(self, line: int) -> np.ndarray:
+        """A code feature with its rounding rest as imaginary part, which keeps all 64 bits."""
+        return self.numbers[line] + 1j * self.numbers[line + 1]
+
     def take(self, rows: np.ndarray) -> Batch:
         return Batch(
             self.numbers.take(rows, axis=1), self.texts.take(rows, axis=1), self.vocabulary

@@ -44,6 +44,16 @@ def as_double(name: str) -> str:
     return f"double({quoted(name)})"
 
 
+def as_long(name: str) -> str:
+    """SQL for a column as a 64-bit integer, null where it has none."""
+    return f"try_cast({quoted(name)} AS BIGINT)"
+
+
+def rounding_rest(name: str) -> str:
+    """SQL for what :func:`as_double` loses of an integer; it is 0 up to 2 ** 53."""
+    return f"double(coalesce({as_long(name)} - try_cast({as_double(name)} AS BIGINT), 0))"
+
+
 def number(name: str) -> str:
     """SQL for a column as a double, null where missing."""
     return f"nanvl({as_double(name)}, NULL)"

@@ -15,7 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskframe.functions.batches import Batch, packed, to_lists
-from riskframe.functions.columns import category, double_literal, number, text_literal
+from riskframe.functions.columns import as_long, category, double_literal, number, text_literal
+from riskframe.models.design import DesignMatrix
 from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import INDICATOR, Term
 from riskframe.roles import CODE, NUMERIC, TEXT
@@ -51,8 +52,12 @@ def _contribution(name: str, weighted_terms: Sequence[tuple[Term, float]]) -> st
         elif term.kind == TEXT:
             lookups[category(name)][text_literal(term.category)] += coefficient
         elif term.kind == CODE:
-            filled = f"coalesce({number(name)}, {double_literal(term.fill)})"
-            lookups[filled][double_literal(term.code + 0.0)] += coefficient
+            if term.code == term.fill:
+                if_missing += coefficient
+            if abs(term.code) >= 2**53 and -(2**63) <= term.code < 2**63:
+                lookups[as_long(name)][f"{int(term.code)}L"] += coefficient
+            else:
+                lookups[number(name)][double_literal(term.code + 0.0)] += coefficient
     parts = []
     if slopes or if_present or if_missing:
         present = _sum([*(slopes or [f"0D * {number(name)}"]), double_literal(if_present)])
@@ -72,7 +77,7 @@ def linear_contributions(model: Model) -> list[str]:
     return [_contribution(name, weighted_terms) for name, weighted_terms in by_feature.items()]
 
 
-def from_design(model: Model, compute: Callable[[np.ndarray], np.ndarray]) -> Column:
+def from_design(model: Model, compute: Callable[[DesignMatrix], np.ndarray]) -> Column:
     """An array per stay, computed from the design matrix with a line per element."""
     encoder = model.encoder(model.features)
 
@@ -83,9 +88,18 @@ def from_design(model: Model, compute: Callable[[np.ndarray], np.ndarray]) -> Co
     return F.arrow_udf(apply, "array<double>")(*packed(model.features))
 
 
+def output(model: Model) -> Column:
+    """The model's log-odds for a row of raw features; for a forest, its probability."""
+    if not fits_in_sql(model):
+        return from_design(model, lambda design: model.output(design)[None])[0]
+    return F.expr(_sum([double_literal(model.intercept), *linear_contributions(model)]))
+
+
 def probability(model: Model) -> Column:
-    """The model's probability of death for a row of raw features."""
+    """The model's probability of death for a row of raw features.
+
+    For a forest of several groups of trees, :func:`~riskframe.operators.scoring.score` is cheaper.
+    """
     if not fits_in_sql(model):
         return from_design(model, lambda design: model.probability(design)[None])[0]
-    log_odds = _sum([double_literal(model.intercept), *linear_contributions(model)])
-    return 1 / (1 + F.exp(-F.expr(log_odds)))
+    return 1 / (1 + F.exp(-output(model)))

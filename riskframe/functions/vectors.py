@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from riskframe.functions.batches import Batch, packed
-from riskframe.models.terms import Encoder, Term, features_of
+from riskframe.models.design import Encoder
+from riskframe.models.terms import Term, features_of
 
 
 def feature_vector(terms: Sequence[Term]) -> Column:
@@ -23,13 +24,13 @@ def feature_vector(terms: Sequence[Term]) -> Column:
     def to_vectors(numbers: pa.Array, texts: pa.Array) -> pa.Array:
         chunks = []
         for rows, design in encoder.chunks(Batch.read(numbers, texts)):
-            stay, term = np.nonzero(design.T)
+            stay, term, value = design.nonzero()
             offsets = np.searchsorted(stay, np.arange(len(rows) + 1))
             parts = (
                 np.zeros(len(rows), np.int8),
                 np.full(len(rows), encoder.width, np.int32),
                 pa.ListArray.from_arrays(offsets, term.astype(np.int32), layout[2].type),
-                pa.ListArray.from_arrays(offsets, design[term, stay], layout[3].type),
+                pa.ListArray.from_arrays(offsets, value, layout[3].type),
             )
             chunks.append(pa.StructArray.from_arrays(parts, fields=layout))
         return pa.concat_arrays(chunks)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
-from riskframe.models.terms import CHUNK_CELLS, Encoder, Term, features_of
+from riskframe.models.design import CHUNK_CELLS, DesignMatrix, Encoder
+from riskframe.models.terms import Term, features_of
 from riskframe.models.trees import StoredTrees, Trees
 from riskframe.roles import Features
 
@@ -15,7 +17,7 @@ LINEAR = "linear"
 FOREST = "forest"
 BOOSTED = "boosted"
 
-# Stored trees are read anew for every chunk of stays, so their chunks are large.
+# A task that needs all groups of a large forest reads them for every chunk, so chunks are large.
 STORED_CHUNK_CELLS = 12_000_000
 
 
@@ -49,18 +51,32 @@ class Model:
 
     def encoder(self, features: Features) -> Encoder:
         """Computes the terms from batches packed for ``features``."""
-        is_stored = isinstance(self.trees, StoredTrees)
-        return Encoder(self.terms, features, STORED_CHUNK_CELLS if is_stored else CHUNK_CELLS)
+        return Encoder(self.terms, features, STORED_CHUNK_CELLS if self.is_divided else CHUNK_CELLS)
+
+    @property
+    def is_stored(self) -> bool:
+        return isinstance(self.trees, StoredTrees)
+
+    @property
+    def is_divided(self) -> bool:
+        """Whether the model is a forest of more groups of trees than one."""
+        return self.is_stored and len(self.trees.parts) > 1
+
+    def parts(self) -> list[Model]:
+        """Models that each fit in a task, and whose outputs add up to this one's."""
+        if not self.is_divided:
+            return [self]
+        return [replace(self, trees=replace(self.trees, parts=(one,))) for one in self.trees.parts]
 
     @property
     def node_count(self) -> int:
         return self.trees.node_count if self.trees else 0
 
-    @property
+    @cached_property
     def features(self) -> Features:
         return features_of(self.terms)
 
-    @property
+    @cached_property
     def feature_of_term(self) -> np.ndarray:
         """Each term's place in ``features``."""
         place = {name: i for i, name in enumerate(self.features.names)}
@@ -78,28 +94,25 @@ class Model:
         """What one tree's leaf counts for in the output."""
         return 1 / self.trees.count if self.family == FOREST else 1.0
 
-    def output(self, design: np.ndarray) -> np.ndarray:
+    def output(self, design: DesignMatrix) -> np.ndarray:
         """The output per design column; sums run in a fixed order, so equal stays tie exactly."""
         if self.family != LINEAR:
             leaves = sum(trees.total(design) for trees in self.trees.groups())
             return leaves / self.trees.count if self.family == FOREST else self.intercept + leaves
-        total = np.zeros(design.shape[1])
-        for term in np.flatnonzero(self.coefficients):
-            total += self.coefficients[term] * design[term]
-        return self.intercept + total
+        parts = (part for _, part in design.parts(self.coefficients))
+        return self.intercept + sum(parts, np.zeros(design.stays))
 
-    def contributions(self, design: np.ndarray) -> np.ndarray:
+    def contributions(self, design: DesignMatrix) -> np.ndarray:
         """A linear model's log-odds with a line per raw feature, without the intercept."""
-        feature_of_term = self.feature_of_term
-        parts = np.zeros((len(self.features.names), design.shape[1]))
-        for term in np.flatnonzero(self.coefficients):
-            parts[feature_of_term[term]] += self.coefficients[term] * design[term]
-        return parts
+        by_feature = np.zeros((len(self.features.names), design.stays))
+        for term, part in design.parts(self.coefficients):
+            by_feature[self.feature_of_term[term]] += part
+        return by_feature
 
     def to_probability(self, output: np.ndarray) -> np.ndarray:
         return output.clip(0, 1) if self.family == FOREST else sigmoid(output)
 
-    def probability(self, design: np.ndarray) -> np.ndarray:
+    def probability(self, design: DesignMatrix) -> np.ndarray:
         return self.to_probability(self.output(design))
 
 

@@ -45,14 +45,14 @@ class Learner:
 class Logistic(Learner):
     """Minimises the mean weighted log loss of n rows plus ``penalty / (c * n)``.
 
-    A fit ends when its next step, measured by the curvature, is shorter than ``tol``; about
-    ``tol ** 2`` of the objective is then left to gain.
+    A fit ends when the objective falls no more steeply than ``tol`` along any one term, taken at a
+    root mean square of 1 so that a rare category is held to the same standard as a measurement.
     """
 
     c: float = 1.0
     l1_ratio: float = 0.0
     max_iter: int = 5000
-    tol: float = 0.003
+    tol: float = 0.0001
 
     def _in_range(self) -> bool:
         return min(self.c, self.tol) > 0 and 0 <= self.l1_ratio <= 1 and self.max_iter >= 1

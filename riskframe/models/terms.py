@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-
-from riskframe.functions.batches import Batch, batch_lines
 from riskframe.roles import CODE, NUMERIC, TEXT, Features
 
 INDICATOR = "indicator"
 TERM_KINDS = (NUMERIC, INDICATOR, TEXT, CODE)
-CHUNK_CELLS = 1_500_000
 
 
 class Term(NamedTuple):
@@ -22,85 +17,30 @@ class Term(NamedTuple):
     * numeric: ``(value - center) / scale``, with ``fill`` for a missing value;
     * indicator: the same for a flag that is 1 where the value is missing;
     * text: 1 if the value equals ``category``, else 0;
-    * code: 1 if the value, or ``fill`` for a missing one, equals ``code``, else 0.
+    * code: 1 if the value, or ``fill`` for a missing one, equals ``code``, else 0. Both are
+      integers where a double cannot hold them.
     """
 
     transformed_feature: str
     raw_feature: str
     kind: str
     category: str | None = None
-    code: float | None = None
-    fill: float | None = None
+    code: float | int | None = None
+    fill: float | int | None = None
     center: float | None = None
     scale: float | None = None
 
+    def with_whole_codes(self, code: int | None, fill: int | None) -> Term:
+        """With the 64-bit integers that ``code`` and ``fill`` were rounded from, if they were."""
+
+        def exact(rounded: float | None, whole: int | None) -> float | int | None:
+            return whole if whole is not None and float(whole) == rounded != whole else rounded
+
+        return self._replace(code=exact(self.code, code), fill=exact(self.fill, fill))
+
 
 def features_of(terms: Sequence[Term]) -> Features:
     """The raw columns that ``terms`` read, in order of first use."""
     return Features(
         {term.raw_feature: NUMERIC if term.kind == INDICATOR else term.kind for term in terms}
     )
-
-
-class _Scaled(NamedTuple):
-    terms: np.ndarray
-    lines: np.ndarray
-    fill: np.ndarray
-    center: np.ndarray
-    scale: np.ndarray
-
-
-class Encoder:
-    """Computes term values inside tasks, from a :class:`Batch` packed for ``features``."""
-
-    def __init__(self, terms: Sequence[Term], features: Features, chunk_cells: int = CHUNK_CELLS):
-        self.width = len(terms)
-        self._chunk_rows = max(1, chunk_cells // max(self.width, 1))
-        line = batch_lines(features)
-
-        def scaled(kind: str) -> _Scaled:
-            places = [i for i, term in enumerate(terms) if term.kind == kind]
-            lines = [line[terms[i].raw_feature] for i in places]
-            settings = [(terms[i].fill, terms[i].center, terms[i].scale) for i in places]
-            columns = np.array(settings, float).reshape(-1, 3).T[:, :, None]
-            return _Scaled(np.array(places, np.intp), np.array(lines, np.intp), *columns)
-
-        self._numeric, self._indicators = scaled(NUMERIC), scaled(INDICATOR)
-        # Each lookup maps a column's values to terms. Terms that repeat a value get further ones.
-        lookups, repeats = defaultdict(dict), defaultdict(int)
-        for place, term in enumerate(terms):
-            if term.kind in (TEXT, CODE):
-                source = (term.kind, line[term.raw_feature], term.fill)
-                value = term.category if term.kind == TEXT else term.code
-                lookups[source, repeats[source, value]][value] = place
-                repeats[source, value] += 1
-        self._lookups = [(*source, lookup) for (source, _), lookup in lookups.items()]
-
-    def encode(self, batch: Batch) -> np.ndarray:
-        """The design matrix, with one line per term and one column per stay."""
-        design = np.zeros((self.width, len(batch)))
-        part = self._numeric
-        values = batch.numbers[part.lines]
-        values = np.where(np.isnan(values), part.fill, values)
-        design[part.terms] = (values - part.center) / part.scale
-        part = self._indicators
-        design[part.terms] = (np.isnan(batch.numbers)[part.lines] - part.center) / part.scale
-        for kind, line, fill, lookup in self._lookups:
-            if kind == TEXT:
-                seen, which = batch.vocabulary, batch.texts[line]
-            else:
-                codes, which = np.unique(batch.numbers[line], return_inverse=True)
-                seen = np.where(np.isnan(codes), fill, codes).tolist()
-            hot = np.array([lookup.get(value, -1) for value in seen], np.intp)[which]
-            known = np.flatnonzero(hot >= 0)
-            design[hot[known], known] = 1
-        return design
-
-    def chunks(
-        self, batch: Batch, rows: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Encode ``rows`` of the batch, by default all, in pieces of bounded size."""
-        rows = np.arange(len(batch)) if rows is None else rows
-        for start in range(0, len(rows), self._chunk_rows):
-            some = rows[start : start + self._chunk_rows]
-            yield some, self.encode(batch.take(some))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from riskframe.models.design import DesignMatrix, Reader
+from riskframe.roles import MODEL
+
 LEAF = -1
 WALKERS = 65_536
-
-# Given terms and the numbers of the walkers asking for them, returns the terms' values.
-Reader = Callable[[np.ndarray, np.ndarray], np.ndarray]
+NODE_ROWS_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -121,38 +125,61 @@ class Trees:
             pass
         return nodes
 
-    def total(self, design: np.ndarray) -> np.ndarray:
+    def total(self, design: DesignMatrix) -> np.ndarray:
         """For each column of the design matrix, the sum of the leaves that it reaches."""
-        stays, roots = design.shape[1], self.roots
+        stays, roots = design.stays, self.roots
         total = np.zeros(stays)
         together = max(1, WALKERS // stays)
         for start in range(0, len(roots), together):
             some = roots[start : start + together]
-            read = design_reader(design, np.tile(np.arange(stays), len(some)))
+            read = design.reader(np.tile(np.arange(stays), len(some)))
             for leaves in self.leaves(np.repeat(some, stays), read).reshape(len(some), stays):
                 total += self.value.take(leaves)
         return total
 
 
+class TreeGroup(NamedTuple):
+    """The trees ``first`` to ``last`` of a saved ``model``, and the files with their nodes."""
+
+    model: str
+    first: int
+    last: int
+    files: tuple[str, ...]
+
+    def read(self) -> Trees:
+        own = (pc.field("tree_no") >= self.first) & (pc.field("tree_no") <= self.last)
+        found = []
+        for name in self.files:
+            with pq.ParquetFile(name) as file:
+                columns = [MODEL, "nodes"]
+                for rows in file.iter_batches(NODE_ROWS_AT_ONCE, None, columns, use_threads=False):
+                    nodes = rows["nodes"].filter(pc.equal(rows[MODEL], self.model)).flatten()
+                    found.append(pa.table(pa.RecordBatch.from_struct_array(nodes)).filter(own))
+        return Trees.from_table(pa.concat_tables(found))
+
+
 @dataclass(frozen=True)
 class StoredTrees:
-    """Trees that lie in Parquet ``folders``, from which tasks read them one group at a time.
+    """Trees that stay in the table at ``location``, from which tasks read a group at a time.
 
-    The other fields are the summaries that :class:`Trees` computes for itself.
+    The other fields are the summaries that :class:`Trees` computes for itself. They describe the
+    whole forest, also where ``parts`` lists only some of its groups.
     """
 
     location: str
-    folders: tuple[str, ...]
+    parts: tuple[TreeGroup, ...]
     count: int
     node_count: int
     split_terms: np.ndarray
     expected_total: float
 
-    def groups(self) -> Iterator[Trees]:
-        for folder in self.folders:
-            yield Trees.from_table(pq.read_table(folder, partitioning=None, use_threads=False))
-
+    @cached_property
+    def _only_group(self) -> Trees:
+        return self.parts[0].read()
 
-def design_reader(design: np.ndarray, stays: np.ndarray) -> Reader:
-    """A reader for walkers that stand for the given columns of a design matrix."""
-    return lambda terms, walkers: design.take(terms * design.shape[1] + stays.take(walkers))
+    def groups(self) -> Iterator[Trees]:
+        """A task keeps a single group once it has read it; several are read again at each call."""
+        if len(self.parts) == 1:
+            yield self._only_group
+        else:
+            yield from (part.read() for part in self.parts)

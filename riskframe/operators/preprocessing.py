@@ -9,7 +9,6 @@ as the integer ``whole``, which tells apart the codes from 2 ** 53 up.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import (
     array_of,
     as_double,
+    as_long,
     category,
     melt,
     number,
@@ -104,7 +104,7 @@ def _category_values(features: Features) -> list[str]:
         f"struct({category(name)} AS category, {_NO_CODE})"
         if features.kinds[name] == TEXT
         else f"struct(string(NULL) AS category, {number(name)} AS code,"
-        f" try_cast({quoted(name)} AS BIGINT) AS whole)"
+        f" {as_long(name)} AS whole)"
         for name in features.categorical
     ] or [_NO_CATEGORY]
 
@@ -138,7 +138,7 @@ def category_terms(
         .withColumns(_table_places(features, features.categorical))
         .withColumn("kind", F.when(F.col("code").isNull(), TEXT).otherwise(CODE))
         .withColumn("transformed_feature", F.concat_ws("_", "raw_feature", label))
-        .withColumn("fill", F.col("mode.code"))
+        .withColumns({"fill": F.col("mode.code"), "whole_fill": F.col("mode.whole")})
         .withColumn("is_fill", F.expr("code = mode.code AND whole <=> mode.whole"))
         .drop("variable_no", "mode")
     )
@@ -190,28 +190,20 @@ class FittedTerm(NamedTuple):
     rows: int
 
 
-def with_long_codes_as_text(rows: DataFrame, features: Features) -> Features:
-    """``features`` for a model, which holds codes as doubles: too long ones count as text."""
-    types = dict(rows.dtypes)
-    codes = [name for name in features.of_kind(CODE) if types[name] == "bigint"]
-    checks = [f"any(abs({as_double(name)}) >= {2**53})" for name in codes]
-    too_long = compress(codes, rows.selectExpr(*checks).first() if codes else ())
-    return Features({**features.kinds, **dict.fromkeys(too_long, TEXT)})
-
-
 def collect_terms(
     rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS, bins: int = 0
 ) -> list[list[FittedTerm]]:
     """Each subset's terms in order, for a model to hold; more than ``MAX_TERMS`` is an error."""
     most = MAX_TERMS * len(subsets)
     terms = terms_by_subset(rows, features, subsets, bins).limit(most + 1)
-    columns = ("subset", "is_constant", "edges", "rows", *Term._fields)
+    columns = ("subset", "is_constant", "edges", "rows", "whole", "whole_fill", *Term._fields)
     found = terms.orderBy("place").select(*columns).toArrow()
     if len(found) > most:
         raise ValueError(f"More than {MAX_TERMS} terms: exclude the features that hold free text")
     grouped = [[] for _ in subsets]
     for subset, is_constant, edges, count, *fields in zip(*found.to_pydict().values()):
-        grouped[subset].append(FittedTerm(Term(*fields), not is_constant, edges, count))
+        term = Term(*fields[2:]).with_whole_codes(*fields[:2])
+        grouped[subset].append(FittedTerm(term, not is_constant, edges, count))
     return grouped
 
 

@@ -1,18 +1,23 @@
-"""Scoring stays with fitted models."""
+"""Scoring stays with fitted models.
+
+A forest that outgrows a task is scored by groups of trees: a task loads one group and streams its
+share of the stays past it, and the groups' outputs are added up by row.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import texts
-from riskframe.functions.scoring import probability
-from riskframe.models.model import Model
+from riskframe.functions.columns import quoted, texts
+from riskframe.functions.scoring import output, probability
+from riskframe.models.model import Model, shared_features
 from riskframe.operators.cohort import distinct_stays
 from riskframe.roles import ICU, MODEL, OBSERVED, PREDICTED, Roles, require_columns
-from riskframe.session import pin, task_count
+from riskframe.session import one_task_per_core, pin, task_count
 
 HEAVY_NODES = 10_000
 
@@ -33,10 +38,36 @@ def ready_for(stays: DataFrame, models: Sequence[Model]) -> DataFrame:
     return stays if tasks > spark.sparkContext.defaultParallelism else stays.repartition(tasks)
 
 
+def forest_probability() -> Column:
+    """Aggregates the ``output`` of each ``part`` of a forest, in order so that equal stays tie."""
+    in_order = "sort_array(collect_list(struct(part, output)))"
+    return F.expr(f"least(aggregate({in_order}, 0D, (total, one) -> total + one.output), 1D)")
+
+
+def _by_tree_group(numbered: DataFrame, model: Model, name: str) -> DataFrame:
+    """Each ``_row`` with the forest's probability as the column ``name``."""
+    stays = one_task_per_core(numbered)
+    outputs = (
+        stays.select("_row", F.lit(number).alias("part"), output(part).alias("output"))
+        for number, part in enumerate(model.parts())
+    )
+    return reduce(DataFrame.union, outputs).groupBy("_row").agg(forest_probability().alias(name))
+
+
 def _side_by_side(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``probabilities``, an array with one per model."""
-    probabilities = F.array(*map(probability, models)).cast("array<double>")
-    return ready_for(stays, models).select(*keep, probabilities.alias("probabilities"))
+    """The ``keep`` columns and ``probabilities``, an array with one per model.
+
+    A stream cannot be added up by row, but its batches are bounded, so its tasks walk all groups.
+    """
+    stays, columns = ready_for(stays, models), [probability(model) for model in models]
+    if not stays.isStreaming and any(model.is_divided for model in models):
+        needed = map(quoted, dict.fromkeys([*keep, *shared_features(models).names]))
+        stays = numbered = pin(stays.select(*needed, F.monotonically_increasing_id().alias("_row")))
+        for place, model in enumerate(models):
+            if model.is_divided:
+                columns[place] = name = f"_probability_{place}"
+                stays = stays.join(_by_tree_group(numbered, model, name).hint("merge"), "_row")
+    return stays.select(*keep, F.array(*columns).cast("array<double>").alias("probabilities"))
 
 
 def _by_model(scored: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

@@ -135,6 +135,11 @@ def task_count(spark: SparkSession, rows: int, min_rows: int = MIN_TASK_ROWS) ->
     return max(1, busy_cores, math.ceil(rows / MAX_TASK_ROWS))
 
 
+def one_task_per_core(frame: DataFrame) -> DataFrame:
+    """``frame`` in a number of tasks that does not grow with its rows, for a costly set-up."""
+    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A DataFrame of model-sized results, such as coefficients, from tuples and a DDL schema."""
     struct = StructType.fromDDL(schema)

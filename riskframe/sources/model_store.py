@@ -1,7 +1,9 @@
 """Fitted models as a Parquet table that any engine can query; no pickled code is involved.
 
 A model is one row of ``MODEL_SCHEMA``. That row of a fitted forest has no ``nodes``; they follow
-in further rows of the same name, which have no ``terms`` and which only executors handle.
+in further rows of the same name, which have no ``terms`` and which only executors handle. A loaded
+forest reads them where they lie. A term whose code or fill is an integer that a double cannot hold
+also has it as ``whole_code`` or ``whole_fill``.
 """
 
 from __future__ import annotations
@@ -19,22 +21,24 @@ from pyspark.sql.types import StructType
 
 from riskframe.models.model import LINEAR, Model
 from riskframe.models.terms import Term
-from riskframe.models.trees import LEAF, StoredTrees, Trees
+from riskframe.models.trees import LEAF, Trees
 from riskframe.roles import MODEL
-from riskframe.sources.tables import CATALOG_PREFIX, read_table
-from riskframe.sources.tree_store import MAX_NODES, NODE_SCHEMA, store_trees
-
-NODES_PER_ROW = 5_000
-
-MODEL_SCHEMA = """
+from riskframe.session import pin
+from riskframe.sources.tree_store import (
+    MAX_NODES,
+    NODE_TYPE,
+    in_tree_order,
+    locate_trees,
+    model_table,
+)
+
+MODEL_SCHEMA = f"""
     model string, family string, intercept double,
     terms array<struct<
         term_no: int, transformed_feature: string, raw_feature: string, kind: string,
         category: string, code: double, fill: double, center: double, scale: double,
-        coefficient: double>>,
-    nodes array<struct<
-        tree_no: int, node_no: int, term_no: int, threshold: double, left_node: int,
-        right_node: int, leaf_value: double, cover: double>>
+        coefficient: double, whole_code: bigint, whole_fill: bigint>>,
+    nodes array<{NODE_TYPE}>
 """
 
 
@@ -59,10 +63,18 @@ def _node_structs(trees: Trees, node_type: pa.StructType) -> pa.StructArray:
 
 def _term_structs(model: Model) -> list[dict]:
     weights = model.coefficients.tolist() if model.family == LINEAR else [None] * len(model.terms)
-    return [
-        {"term_no": place, **term._asdict(), "coefficient": weight}
-        for place, (term, weight) in enumerate(zip(model.terms, weights))
-    ]
+    structs = []
+    for place, (term, weight) in enumerate(zip(model.terms, weights)):
+        structs.append(fields := {"term_no": place, **term._asdict(), "coefficient": weight})
+        for name in ("code", "fill"):
+            if isinstance(fields[name], int):
+                fields |= {name: float(fields[name]), f"whole_{name}": fields[name]}
+    return structs
+
+
+def _term(fields: dict) -> Term:
+    term = Term(*(fields[name] for name in Term._fields))
+    return term.with_whole_codes(fields.get("whole_code"), fields.get("whole_fill"))
 
 
 def to_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
@@ -83,33 +95,28 @@ def to_table(spark: SparkSession, models: Sequence[Model]) -> DataFrame:
 
 
 def _node_rows(spark: SparkSession, model: Model) -> DataFrame:
-    """The further rows of a model with stored trees."""
-    nodes = spark.read.schema(NODE_SCHEMA).parquet(model.trees.location).drop("group")
-    piece = F.pmod(F.xxhash64("tree_no", "node_no"), F.lit(1 + model.node_count // NODES_PER_ROW))
-    gathered = nodes.groupBy(piece).agg(F.collect_list(F.struct(*nodes.columns)).alias("nodes"))
+    """The further rows of a model with stored trees; pinned, as saving may replace their files."""
+    own = (F.col(MODEL) == model.trees.parts[0].model) & (F.size("nodes") > 0)
+    rows = in_tree_order(model_table(spark, model.trees.location).where(own), model.node_count)
     head = map(F.lit, (model.name, model.family, float(model.intercept)))
-    return gathered.select(*head, F.array(), "nodes")
+    return pin(rows.select("nodes")).select(*head, F.array(), "nodes")
 
 
 def save_models(spark: SparkSession, models: Sequence[Model], location: str) -> None:
-    """Write the models, replacing whatever was saved at ``location`` before."""
-    further = (_node_rows(spark, model) for model in models if isinstance(model.trees, StoredTrees))
+    """Write the models, replacing whatever was saved at ``location`` before.
+
+    A forest that had been loaded from there must be loaded again afterwards.
+    """
+    further = (_node_rows(spark, model) for model in models if model.is_stored)
     table = reduce(DataFrame.union, further, to_table(spark, models))
     table.write.parquet(location, mode="overwrite")
 
 
-def model_table(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of all models at ``location``, or in folders of their own below it."""
-    if location.startswith(CATALOG_PREFIX):
-        return read_table(spark, location)
-    return spark.read.parquet(location, recursiveFileLookup=True)
-
-
-def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
+def _from_row(head: pa.Table) -> Model:
+    """A model, but for any trees that lie in further rows."""
     name, family, intercept = (head[column][0].as_py() for column in (MODEL, "family", "intercept"))
     stored = sorted(head["terms"][0].as_py(), key=lambda term: term["term_no"])
-    terms = tuple(Term(*(term[field] for field in Term._fields)) for term in stored)
-    model = Model(name, family, terms, intercept)
+    model = Model(name, family, tuple(map(_term, stored)), intercept)
     if family == LINEAR:
         return replace(
             model, coefficients=np.array([term["coefficient"] for term in stored], float)
@@ -118,14 +125,16 @@ def _from_row(head: pa.Table, table: DataFrame, max_nodes: int) -> Model:
         trees = Trees.from_table(pa.Table.from_struct_array(head["nodes"][0].values))
         places = np.searchsorted([term["term_no"] for term in stored], trees.term)
         return replace(model, trees=replace(trees, term=np.where(trees.term == LEAF, LEAF, places)))
-    nodes = table.where(F.col(MODEL) == name).select(F.lit(0).alias("forest"), F.inline("nodes"))
-    return replace(model, trees=store_trees(nodes, max_nodes)[0])
+    return model
 
 
 def load_models(
     spark: SparkSession, location: str, names: Sequence[str] = (), max_nodes: int = MAX_NODES
 ) -> list[Model]:
-    """Load the named models in that order, or all by name; an unknown name is an error."""
+    """Load the named models in that order, or all by name, without writing anything.
+
+    An unknown name is an error.
+    """
     table = model_table(spark, location)
     if names:
         table = table.where(F.col(MODEL).isin(list(names)))
@@ -134,7 +143,8 @@ def load_models(
     absent = [name for name in names if name not in places]
     if absent:
         raise ValueError(f"No model at {location} is named: {', '.join(absent)}")
-    return [
-        _from_row(heads.slice(places[name], 1), table, max_nodes)
-        for name in names or sorted(places)
-    ]
+    models = [_from_row(heads.slice(places[name], 1)) for name in names or sorted(places)]
+    if large := [model.name for model in models if model.family != LINEAR and not model.trees]:
+        stored = locate_trees(table.where(F.col(MODEL).isin(large)), location, max_nodes)
+        models = [replace(model, trees=stored.get(model.name, model.trees)) for model in models]
+    return models

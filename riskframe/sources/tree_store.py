@@ -1,49 +1,78 @@
-"""Laying out the nodes of forests in the shared folder, so that tasks can read whole trees."""
+"""Keeping the nodes of large forests in Parquet, so that tasks can read whole trees in place.
+
+Nodes lie in rows of ``model`` and ``nodes``, an array with up to ``NODES_PER_ROW`` of one tree's.
+Files hold ranges of trees, so a group of trees is found in one file or a few.
+"""
 
 from __future__ import annotations
 
+import math
 from itertools import batched, groupby
+from urllib.parse import unquote
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models.trees import StoredTrees
-from riskframe.session import new_folder, small_frame
+from riskframe.models.trees import StoredTrees, TreeGroup
+from riskframe.roles import MODEL
 from riskframe.sources import storage
+from riskframe.sources.tables import CATALOG_PREFIX, read_table
 
 # The most nodes that a task holds at one time, about 60 MB, unless a single tree has more.
 MAX_NODES = 1_000_000
+NODES_PER_FILE = 250_000
+NODES_PER_ROW = 5_000
 
-NODE_SCHEMA = (
-    "tree_no int, node_no int, term_no int, threshold double, left_node int, right_node int,"
-    " leaf_value double, cover double"
+NODE_TYPE = (
+    "struct<tree_no: int, node_no: int, term_no: int, threshold: double, left_node: int,"
+    " right_node: int, leaf_value: double, cover: double>"
 )
 
 
-def store_trees(nodes: DataFrame, max_nodes: int = MAX_NODES) -> dict[int, StoredTrees]:
-    """Write rows of ``NODE_SCHEMA``, numbered by ``forest``; only a row per tree is collected."""
-    spark = nodes.sparkSession
-    location = new_folder(spark, "trees")
-    mean = F.expr("sum(leaf_value * cover) / max(cover) AS mean")
-    per_tree = nodes.groupBy("forest", "tree_no").agg(F.count("*").alias("size"), mean)
-    split_terms = dict(nodes.groupBy("forest").agg(F.collect_set("term_no")).collect())
-    stored, places = {}, []
-    for forest, own in groupby(sorted(per_tree.collect()), lambda tree: tree.forest):
-        trees, folder = list(own), f"{location}/forest={forest}"
-        groups = list(batched(trees, max(1, max_nodes // max(tree.size for tree in trees))))
-        places += [(forest, tree.tree_no, i) for i, group in enumerate(groups) for tree in group]
-        stored[forest] = StoredTrees(
-            location=folder,
-            folders=tuple(
-                storage.for_arrow(spark, f"{folder}/group={i}") for i in range(len(groups))
-            ),
+def model_table(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of all models at ``location``, or in folders of their own below it."""
+    if location.startswith(CATALOG_PREFIX):
+        return read_table(spark, location)
+    return spark.read.parquet(location, recursiveFileLookup=True, mergeSchema=True)
+
+
+def in_tree_order(rows: DataFrame, node_count: int) -> DataFrame:
+    """Rows of nodes in a partition for each file that they are to fill."""
+    files = max(1, math.ceil(node_count / NODES_PER_FILE))
+    return rows.repartitionByRange(files, MODEL, F.col("nodes")[0]["tree_no"])
+
+
+def locate_trees(
+    rows: DataFrame, location: str, max_nodes: int = MAX_NODES
+) -> dict[str, StoredTrees]:
+    """Each model's trees among ``rows``, which are read from ``location``.
+
+    Nothing is written or copied, and only a summary of each tree is collected.
+    """
+    nodes = rows.select(MODEL, "_metadata.file_path", F.inline("nodes"))
+    per_tree = nodes.groupBy(MODEL, "tree_no").agg(
+        F.count("*").alias("size"),
+        F.expr("sum(leaf_value * cover) / max(cover) AS mean"),
+        F.collect_set("file_path").alias("files"),
+    )
+    split_terms = dict(nodes.groupBy(MODEL).agg(F.collect_set("term_no")).collect())
+
+    def group(name: str, trees: tuple) -> TreeGroup:
+        files = sorted({unquote(file) for tree in trees for file in tree.files})
+        addresses = tuple(storage.for_arrow(rows.sparkSession, file) for file in files)
+        return TreeGroup(name, trees[0].tree_no, trees[-1].tree_no, addresses)
+
+    stored = {}
+    for name, own in groupby(sorted(per_tree.collect()), lambda tree: tree[MODEL]):
+        trees = list(own)
+        together = max(1, max_nodes // max(tree.size for tree in trees))
+        stored[name] = StoredTrees(
+            location=location,
+            parts=tuple(group(name, some) for some in batched(trees, together)),
             count=len(trees),
             node_count=sum(tree.size for tree in trees),
-            split_terms=np.array(sorted(split_terms[forest]), np.intp),
+            split_terms=np.array(sorted(split_terms[name]), np.intp),
             expected_total=sum(tree.mean for tree in trees),
         )
-    groups = F.broadcast(small_frame(spark, places, "forest int, tree_no int, group int"))
-    placed = nodes.join(groups, ["forest", "tree_no"]).hint("rebalance", "forest", "group")
-    placed.write.partitionBy("forest", "group").parquet(location)
     return stored

@@ -7,6 +7,7 @@ a byte per feature however many terms there are.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from riskframe.functions.batches import Batch, batch_lines, from_bytes
-from riskframe.roles import CODE, NUMERIC, TEXT, Features
+from riskframe.models.design import Categories
+from riskframe.roles import NUMERIC, Features
 from riskframe.session import cached, pin
 from riskframe.training.dataset import Design, Rows, TrainingSet
 
@@ -80,58 +82,46 @@ class BinLayout:
         return higher if self.special_bin[term] > bin_no else higher & (raw != special)
 
 
-class _Source(NamedTuple):
-    """A raw feature: its line in a batch, and its bin edges or categories."""
+class _Intervals(NamedTuple):
+    """A measurement's line in a batch and its bin edges; above them lie a bin and one for gaps."""
 
-    kind: str
     line: int
-    levels: Sequence
-    fill: float | None
+    edges: np.ndarray
 
-    @property
-    def width(self) -> int:
-        """Edges leave one more bin above them, and one for gaps."""
-        return len(self.levels) + (2 if self.kind == NUMERIC else 0)
-
-    def bins(self, batch: Batch) -> np.ndarray:
-        if self.kind == TEXT:
-            place = {level: i for i, level in enumerate(self.levels)}
-            return np.take(
-                [place.get(word, 0) for word in batch.vocabulary], batch.texts[self.line]
-            )
+    def places(self, batch: Batch) -> np.ndarray:
         values = batch.numbers[self.line]
-        gap = np.searchsorted(self.levels, self.fill) if self.kind == CODE else self.width - 1
-        return np.where(np.isnan(values), gap, np.searchsorted(self.levels, values))
+        return np.where(np.isnan(values), len(self.edges) + 1, np.searchsorted(self.edges, values))
 
 
 class Binning:
     """Turns one design's raw values into bins, and splits on bins back into term values."""
 
     def __init__(self, design: Design, features: Features):
-        lines, columns = batch_lines(features), {}
-        self._sources, readings, cuts = [], [], []
+        lines, columns, intervals, categories = batch_lines(features), {}, {}, defaultdict(list)
+        widths, readings, cuts = {}, [], []
         for term, edges in zip(design.terms, design.edges):
-            name, kind = term.raw_feature, features.kinds[term.raw_feature]
-            if name not in columns:
-                columns[name] = len(columns)
-                levels = np.array(edges[:-1]) if kind == NUMERIC else []
-                self._sources.append(_Source(kind, lines[name], levels, term.fill))
-            source, ordered = self._sources[columns[name]], term.kind == NUMERIC
-            between = source.levels if ordered else np.array([0.5])
-            if kind == NUMERIC:
-                between = (between - term.center) / term.scale
+            name, ordered = term.raw_feature, term.kind == NUMERIC
+            between, special_bin = np.array([0.5]), 1
+            if features.kinds[name] == NUMERIC:
+                intervals[name] = _Intervals(lines[name], inner := np.array(edges[:-1]))
+                if ordered:
+                    between, special_bin = inner, np.searchsorted(inner, term.fill)
+                between, widths[name] = (between - term.center) / term.scale, len(inner) + 2
             else:
-                source.levels.append(term.category if kind == TEXT else term.code)
-            special_bin = np.searchsorted(source.levels, term.fill) if ordered else 1
-            readings.append((columns[name], ordered, source.width - 1, special_bin))
+                categories[name].append(term)
+                widths[name] = len(categories[name])
+            column = columns.setdefault(name, len(columns))
+            readings.append((column, ordered, widths[name] - 1, special_bin))
             cuts.append(np.append(between, np.inf))
-        widths = np.array([source.width for source in self._sources])
-        self.layout = BinLayout(widths, *map(np.array, zip(*readings)))
+        self._sources = [
+            intervals.get(name) or Categories(categories[name], lines[name]) for name in columns
+        ]
+        self.layout = BinLayout(np.array([*widths.values()]), *map(np.array, zip(*readings)))
         self._cuts = np.concatenate(cuts)
 
     def bins(self, batch: Batch) -> np.ndarray:
         """The raw bins of rows of the design's own split, with a line per feature."""
-        return np.array([source.bins(batch) for source in self._sources], self.layout.dtype)
+        return np.array([source.places(batch) for source in self._sources], self.layout.dtype)
 
     def thresholds(self, terms: np.ndarray, bins: np.ndarray) -> np.ndarray:
         """The term values at which a fitted tree splits to separate ``bins`` from higher ones."""

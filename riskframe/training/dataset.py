@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.batches import Batch, packed
+from riskframe.functions.batches import Batch, batch_lines, packed
 from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
 from riskframe.operators.ordering import shuffled_positions
-from riskframe.operators.preprocessing import collect_terms, with_long_codes_as_text
+from riskframe.operators.preprocessing import collect_terms
 from riskframe.operators.sampling import SEED
-from riskframe.roles import ICU, TEXT, Features, Roles
+from riskframe.roles import CODE, ICU, TEXT, Features, Roles
 from riskframe.session import cached, pin, task_count
 
 TREE_BINS = 255
@@ -141,6 +141,7 @@ class TrainingSet:
     size: int
     partitions: int
     tree_bins: int
+    long_codes: frozenset[str]
 
     def label_counts(self, split: Split) -> tuple[int, int]:
         survivors = split.rows_before(self.survivors)
@@ -148,12 +149,12 @@ class TrainingSet:
 
     def unpacked(self) -> DataFrame:
         """The features under their own names, beside ``_key``, ``_label`` and ``_position``."""
-        sources = {"numbers": self.features.numbers, "texts": self.features.of_kind(TEXT)}
-        columns = (
-            f"{array}[{i}] AS {quoted(name)}"
-            for array, names in sources.items()
-            for i, name in enumerate(names)
-        )
+        columns = []
+        for name, line in batch_lines(self.features).items():
+            value = f"{'texts' if self.features.kinds[name] == TEXT else 'numbers'}[{line}]"
+            if name in self.long_codes:
+                value = f"bigint({value}) + bigint(numbers[{line + 1}])"
+            columns.append(f"{value} AS {quoted(name)}")
         return self.rows.selectExpr(
             "key AS _key", "label AS _label", "position AS _position", *columns
         )
@@ -185,7 +186,8 @@ def training_set(
     The layout is checkpointed under its cache, so a lost executor rereads only its own part.
     Trees split a measurement at the edges of up to ``tree_bins`` bins.
     """
-    features = with_long_codes_as_text(rows, roles.features(rows, excluded))
+    features, types = roles.features(rows, excluded), dict(rows.dtypes)
+    long_codes = frozenset(name for name in features.of_kind(CODE) if types[name] == "bigint")
     size, survivors = rows.agg(F.count("*"), F.count_if(F.col(roles.label) == 0)).first()
     if not size:
         raise ValueError("There are no labelled rows to train on")
@@ -196,4 +198,6 @@ def training_set(
         *packed(features),
     )
     with cached(pin(shuffled_positions(compact, "key", "label", seed, partitions))) as placed:
-        yield TrainingSet(placed, features, roles, survivors, size, partitions, tree_bins)
+        yield TrainingSet(
+            placed, features, roles, survivors, size, partitions, tree_bins, long_codes
+        )

@@ -2,7 +2,8 @@
 
 1. While a node has more than ``task_rows`` rows, every task counts its own rows per bin and the
    counts are shuffled by node to find the split. This grows the *crown* of each tree.
-2. The rows of the remaining, bounded nodes are shuffled to tasks that finish their subtrees.
+2. The rows of the remaining, bounded nodes are shuffled to tasks that finish their subtrees. Nodes
+   of different trees that hold much the same rows share a task, which gets each row only once.
 
 Deep trees have nearly all of their nodes in the second phase, which takes one shuffle. Growing them
 by histograms alone, as MLlib does, takes a scan for every few thousand nodes. Trees are grown
@@ -20,23 +21,34 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.functions.batches import from_bytes, grouped
 from riskframe.models.model import FOREST, Model
 from riskframe.models.trees import LEAF, Trees
-from riskframe.session import pin
-from riskframe.sources.tree_store import MAX_NODES, NODE_SCHEMA, store_trees
+from riskframe.session import new_folder, pin
+from riskframe.sources.tree_store import (
+    MAX_NODES,
+    NODE_TYPE,
+    NODES_PER_ROW,
+    in_tree_order,
+    locate_trees,
+)
 from riskframe.training.binning import BLOCK_SCHEMA, Binning, Block, binned_blocks, blocks_in
 from riskframe.training.dataset import Fit, TrainingSet
-from riskframe.training.gini import CELL, NODE, TALLIES, Members, Splitter
-
-# A node goes to a single task once it has a quarter of the rows, within these limits.
-TASK_ROWS = (8_192, 250_000)
-NODES_PER_TASK = 3
+from riskframe.training.gini import CELL, NODE, TALLIES, Members, Splitter, uniform
+
+# A node goes to a single task once it has at most a quarter of the rows, and at most this many.
+TASK_ROWS = 250_000
+# In units of such a node: the distinct rows that a task holds, and the rows of all its nodes.
+TASK_SIZE = 3
+TASK_WORK = 100
+SAMPLED_ROWS_PER_TASK = 1_024
 TREE_ROWS_AT_ONCE = 2_000_000_000
 MEMBERS_AT_ONCE = 100_000
+ROUTING_CELLS = 32_000_000
 
 _NODES_SCHEMA = "fit bigint, tree bigint, nodes binary"
 
@@ -144,44 +156,84 @@ def _split_large_nodes(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: i
     return [crown.extended(crown.larger_than(task_rows), own) for crown, own in zip(crowns, by_fit)]
 
 
-def _assign_tasks(crowns: Sequence[_Crown], task_rows: int, cores: int) -> list[np.ndarray]:
-    """A task for each open node, -1 for the others; tasks get similar, bounded numbers of rows."""
-    assigned, first, most_rows = [], 0, NODES_PER_TASK * task_rows
-    for crown in crowns:
-        load = np.where(crown.is_open, crown.nodes["rows"], 0)
-        tasks = min(cores, np.count_nonzero(load))
-        if crown.rows > most_rows:
-            tasks = max(tasks, math.ceil(load.sum() / most_rows))
-        share = (np.cumsum(load) - load) / max(load.sum(), 1)
-        assigned.append(np.where(load > 0, first + (share * tasks).astype(np.int64), -1))
-        first += tasks
+def _sampled_members(blocks: DataFrame, crowns: Sequence[_Crown], share: float) -> pa.Table:
+    """The ``place`` of every open node that holds a row's ``position``, for a share of the rows."""
+    layouts = {fit: crown.splitter.layout for fit, crown in enumerate(crowns)}
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, block in blocks_in(batches, layouts):
+            few = block.take(np.flatnonzero(uniform(block.positions) < share))
+            for places, (rows, owners, _) in crowns[fit].members(few, crowns[fit].is_open):
+                columns = [np.full(len(rows), fit), places[owners], few.positions[rows]]
+                yield pa.record_batch(columns, ["fit", "place", "position"])
+
+    return blocks.mapInArrow(sample, "fit bigint, place bigint, position bigint").toArrow()
+
+
+def pack_by_overlap(
+    sizes: np.ndarray, places: np.ndarray, rows: np.ndarray, most_rows: int, most_work: float
+) -> np.ndarray:
+    """A task for each node with a size, -1 for the others; sampled ``rows`` lie in ``places``.
+
+    A task keeps taking the node with the smallest share of rows that are new to it, until it holds
+    about ``most_rows`` distinct rows or its nodes' sizes add up to ``most_work``. One more new row
+    is assumed than was sampled, so that a node never seems to come for free.
+    """
+    rows_of, nodes_of = grouped(places, rows), grouped(rows, places)
+    sampled = np.bincount(places, minlength=len(sizes)) + 1
+    tasks, waiting = np.full(len(sizes), -1), sizes > 0
+    while waiting.any():
+        task, unseen, held, room, work = tasks.max() + 1, sampled.copy(), set(), most_rows, 0
+        fitting = waiting
+        while fitting.any() and work < most_work:
+            node = int(np.where(fitting, unseen / sampled, np.inf).argmin())
+            room, work = room - sizes[node] * unseen[node] / sampled[node], work + sizes[node]
+            tasks[node], waiting[node] = task, False
+            for row in set(rows_of.get(node, ())) - held:
+                held.add(row)
+                unseen[nodes_of[row]] -= 1
+            fitting = waiting & (sizes * unseen <= room * sampled)
+    return tasks
+
+
+def _assign_tasks(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> list[np.ndarray]:
+    """Each fit's :func:`pack_by_overlap`; the sample has a few hundred entries per open node."""
+    most_rows, cores = TASK_SIZE * task_rows, blocks.sparkSession.sparkContext.defaultParallelism
+    sample = _sampled_members(blocks, crowns, SAMPLED_ROWS_PER_TASK / most_rows)
+    sizes = [np.where(crown.is_open, crown.nodes["rows"], 0) for crown in crowns]
+    most_work = min(TASK_WORK * task_rows, sum(own.sum() for own in sizes) / (2 * cores))
+    assigned, first = [], 0
+    for fit, own in enumerate(sizes):
+        _, places, rows = map(np.array, sample.filter(pc.field("fit") == fit).columns)
+        tasks = pack_by_overlap(own, places, rows, most_rows, most_work)
+        assigned.append(np.where(tasks < 0, -1, first + tasks))
+        first += tasks.max(initial=-1) + 1
     return assigned
 
 
-def _rows_by_task(
-    crown: _Crown, tasks: np.ndarray, block: Block
-) -> Iterator[tuple[int, np.ndarray]]:
-    """The block's rows that each task needs, once however many of the task's nodes hold them."""
-    needed: dict[int, np.ndarray] = {}
-    for places, members in crown.members(block, crown.is_open):
-        current = grouped(tasks[places][members.owner], members.row)
-        # A task's nodes are consecutive, so a task that gets no more rows is complete.
-        yield from ((task, rows) for task, rows in needed.items() if task not in current)
-        needed = {
-            task: np.union1d(rows, needed.get(task, rows[:0])) for task, rows in current.items()
-        }
-    yield from needed.items()
+def _routed(blocks: DataFrame, crowns: Sequence[_Crown], tasks: Sequence[np.ndarray]) -> DataFrame:
+    """The rows that each task needs, once however many of the task's nodes hold them."""
+    layouts = {fit: crown.splitter.layout for fit, crown in enumerate(crowns)}
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, whole in blocks_in(batches, layouts):
+            numbers, line = np.unique(tasks[fit], return_inverse=True)
+            size = len(whole.labels)
+            for some in np.array_split(np.arange(size), 1 + size * len(numbers) // ROUTING_CELLS):
+                block, needed = whole.take(some), np.zeros((len(numbers), len(some)), bool)
+                for places, members in crowns[fit].members(block, crowns[fit].is_open):
+                    needed[line[places][members.owner], members.row] = True
+                for task, rows in zip(numbers.tolist(), map(np.flatnonzero, needed)):
+                    if len(rows):
+                        yield block.take(rows).to_row(fit, task)
+
+    return blocks.mapInArrow(route, BLOCK_SCHEMA)
 
 
 def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> DataFrame:
     """Phase two: the nodes below every open one."""
     layouts = {fit: crown.splitter.layout for fit, crown in enumerate(crowns)}
-    tasks = _assign_tasks(crowns, task_rows, blocks.sparkSession.sparkContext.defaultParallelism)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for fit, block in blocks_in(batches, layouts):
-            for task, rows in _rows_by_task(crowns[fit], tasks[fit], block):
-                yield block.take(rows).to_row(fit, task)
+    tasks = _assign_tasks(blocks, crowns, task_rows)
 
     def grow(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         task, fit = (part.as_py() for part in key)
@@ -193,8 +245,8 @@ def _grow_subtrees(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int)
         ]
         return pa.Table.from_batches([_node_rows(fit, grown)])
 
-    task_total = max(1, 1 + max(int(assigned.max()) for assigned in tasks))
-    routed = blocks.mapInArrow(route, BLOCK_SCHEMA).repartitionById(task_total, "task")
+    task_total = max(1, 1 + max(int(assigned.max(initial=0)) for assigned in tasks))
+    routed = _routed(blocks, crowns, tasks).repartitionById(task_total, "task")
     return routed.groupBy("task", "fit").applyInArrow(grow, _NODES_SCHEMA)
 
 
@@ -212,9 +264,9 @@ def _grow(blocks: DataFrame, crowns: Sequence[_Crown], task_rows: int) -> DataFr
 def _node_table(
     grown: DataFrame, binnings: Sequence[Binning], splitters: Sequence[Splitter]
 ) -> DataFrame:
-    """Packed nodes as rows of ``NODE_SCHEMA``, with their fit's place as ``forest``."""
-    schema = StructType.fromDDL(f"forest int, {NODE_SCHEMA}")
-    arrow_schema = to_arrow_schema(schema)
+    """Packed nodes as the tree store keeps them, with their fit's place as ``model``."""
+    schema = StructType.fromDDL(f"model string, nodes array<{NODE_TYPE}>")
+    fields = list(to_arrow_schema(schema).field("nodes").type.value_type)
 
     def unpack(fit: int, nodes: np.ndarray) -> pa.RecordBatch:
         survivor_weight, death_weight = splitters[fit].label_weights
@@ -223,12 +275,15 @@ def _node_table(
         threshold = binnings[fit].thresholds(nodes["term"], nodes["bin"])
         split = (nodes["term"], threshold, 2 * nodes["node"] - 1, 2 * nodes["node"])
         columns = [
-            *map(pa.array, (np.full(len(nodes), fit), nodes["tree"], nodes["node"] - 1)),
+            *map(pa.array, (nodes["tree"], nodes["node"] - 1)),
             *(pa.array(values, mask=leaf) for values in split),
             pa.array(deaths / cover, mask=~leaf),
             pa.array(cover),
         ]
-        return pa.record_batch(columns, schema.names).cast(arrow_schema)
+        typed = [column.cast(field.type) for column, field in zip(columns, fields)]
+        starts = [*range(0, len(nodes), NODES_PER_ROW), len(nodes)]
+        rows = pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(typed, fields=fields))
+        return pa.record_batch([pa.repeat(str(fit), len(rows)), rows], schema.names)
 
     def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -250,15 +305,19 @@ def fit_forests(
         for (_, learner, design), binning in zip(fits, binnings)
     ]
     sizes = [sum(fit.design.label_counts) for fit in fits]
-    task_rows = task_rows or int(np.clip(min(sizes) // 4, *TASK_ROWS))
+    task_rows = task_rows or min(math.ceil(min(sizes) / 4), TASK_ROWS)
     together, grown = max(1, TREE_ROWS_AT_ONCE // sum(sizes)), []
     with binned_blocks(training, [fit.design for fit in fits], binnings) as blocks:
         for first in range(0, max(fit.learner.n_estimators for fit in fits), together):
             trees = slice(first, first + together)
             roots = [_Crown.of_roots(*forest, trees) for forest in zip(splitters, sizes)]
             grown.append(_grow(blocks, roots, task_rows))
-    nodes = _node_table(reduce(DataFrame.union, grown), binnings, splitters)
-    stored = store_trees(nodes, max_nodes)
+    spark, packed = training.rows.sparkSession, reduce(DataFrame.union, grown)
+    node_count = packed.agg(F.sum(F.length("nodes"))).first()[0] // NODE.itemsize
+    nodes, location = _node_table(packed, binnings, splitters), new_folder(spark, "trees")
+    in_tree_order(nodes, node_count).write.parquet(location)
+    stored = locate_trees(spark.read.schema(nodes.schema).parquet(location), location, max_nodes)
     return [
-        Model(fit.name, FOREST, fit.design.terms, trees=stored[i]) for i, fit in enumerate(fits)
+        Model(fit.name, FOREST, fit.design.terms, trees=stored[str(place)])
+        for place, fit in enumerate(fits)
     ]

@@ -3,8 +3,9 @@
 A nested search over the standard grids takes some 1,500 fits. Fitted one by one, at about a
 hundred scans each, they would read the table 150,000 times. Here one scan sums the loss and the
 gradient of every unfinished fit, and Newton steps finish all of them in a few dozen scans.
-What a task reports grows linearly with the terms, beyond one block of bounded size. The task that
-merges a Hessian's sums also diagonalises it, which is the only costly part of a step.
+The design is sparse, so a scan's cost follows the raw columns and not their categories. What a task
+reports grows linearly with the terms, beyond one block of bounded size, and the task that merges a
+Hessian's sums also diagonalises it.
 """
 
 from __future__ import annotations
@@ -13,19 +14,29 @@ import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from riskframe.functions.batches import Partials, sum_arrays
+from riskframe.models.design import Encoder
 from riskframe.models.model import LINEAR, Model
-from riskframe.models.terms import Encoder
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
 from riskframe.training.newton import Factors, Hessian, ProximalNewton
 
 COUPLED_TERMS = 768
 
 
+class Solution(NamedTuple):
+    """A model, its mean weighted log loss, its optimality residual, and the scans that it took."""
+
+    model: Model
+    loss: float
+    residual: float
+    scans: int
+
+
 @dataclass(frozen=True)
 class _Probe:
     """What tasks evaluate on one split: a line of ``points`` per fit, the intercept first."""
@@ -43,23 +54,22 @@ class _Probe:
             labels = rows.labels[some]
             weights = self.label_weights[:, labels]
             sign = 1.0 - 2 * labels
-            against = (self.points[:, 1:] @ design + self.points[:, :1]) * sign
+            against = (design.times(self.points[:, 1:]) + self.points[:, :1]) * sign
             tail = np.exp(-np.minimum(np.abs(against), 40))
             loss = weights * (np.maximum(against, 0) + np.log(1 + tail))
             likelier = weights / (1 + tail)
             slope = likelier * np.where(against > 0, 1, tail) * sign
             curvature = likelier * tail / (1 + tail)
             totals = [part.sum(axis=1) for part in (loss, curvature, slope)]
-            yield "sums", np.column_stack([*totals, slope @ design.T])
+            yield "sums", np.column_stack([*totals, design.sums(slope)])
             if self.curvature_mix is not None:
                 # A row far on the wrong side pulls hard but has almost no curvature, which would
                 # make steps overshoot, so it counts as stiffer than it is.
                 curvature = np.where(against > 0, weights / (4 + np.abs(against)), curvature)
-                root = np.sqrt(self.curvature_mix @ curvature)
-                design *= root
-                coupled = design[self.coupled]
-                moments = (root @ root, design @ root, np.vecdot(design, design))
-                yield "hessian", np.concatenate([*moments, coupled @ coupled.T], axis=None)
+                mixed = self.curvature_mix[None] @ curvature
+                moments = (mixed.sum(), design.sums(mixed), design.sums(mixed, squared=True))
+                products = design.only(self.coupled).products(mixed[0])
+                yield "hessian", np.concatenate([*moments, products], axis=None)
 
     def unflatten(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Two numbers per term, and a matrix over the coupled terms."""
@@ -88,12 +98,12 @@ class _Problem:
         l1_ratio = np.array([each.l1_ratio for each in learners])
         self.solver = ProximalNewton(
             intercepts=np.log(label_mass[:, 1] / label_mass[:, 0]),
-            width=self.encoder.width,
+            term_sizes=np.sqrt(rows_per_term / self.rows),
             coupled=self.coupled,
             l1=strength * l1_ratio,
             l2=strength * (1 - l1_ratio),
             max_steps=np.array([each.max_iter for each in learners]),
-            least_gain=np.array([each.tol**2 for each in learners]),
+            tolerance=np.array([each.tol for each in learners]),
         )
 
     def probe(self) -> _Probe:
@@ -105,12 +115,13 @@ class _Problem:
         means = sums.reshape(len(self.solver.active), -1) / self.rows
         self.solver.step(means[:, 0], means[:, 1], means[:, 2:], factors)
 
-    def solution(self, name: str, place: int) -> tuple[Model, float]:
-        point = self.solver.best[place]
+    def solution(self, name: str, place: int) -> Solution:
+        solver, point = self.solver, self.solver.best[place]
         coefficients = np.zeros(len(self.design.terms))
         coefficients[np.array(self.design.varies, bool)] = point[1:] + 0.0
         model = Model(name, LINEAR, self.design.terms, float(point[0]), coefficients)
-        return model, float(self.solver.best_loss[place])
+        outcome = (each[place].item() for each in (solver.best_loss, solver.residual, solver.scans))
+        return Solution(model, *outcome)
 
 
 def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
@@ -144,8 +155,8 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
         problem.step(totals[f"sums {place}"], factors)
 
 
-def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Model, float]]:
-    """Fit the models, each with its mean weighted log loss.
+def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Solution]:
+    """Fit the models to their ``tol``; one that stops at ``max_iter`` instead is logged.
 
     Terms that are constant, or that the penalty removes, get exactly 0.
     """
@@ -155,14 +166,16 @@ def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[tuple[Mod
     problems = [_Problem(training, [fits[i] for i in numbers]) for numbers in by_design.values()]
     while unfinished := [problem for problem in problems if len(problem.solver.active)]:
         _scan(training, unfinished)
-    if any(problem.solver.ran_out for problem in problems):
-        logging.getLogger(__name__).warning("A logistic fit reached max_iter before converging")
     for problem, numbers in zip(problems, by_design.values()):
         for place, number in enumerate(numbers):
-            solved[number] = problem.solution(fits[number].name, place)
+            name, learner, _ = fits[number]
+            solved[number] = solution = problem.solution(name, place)
+            if solution.residual > learner.tol:
+                message = "%s reached max_iter with an optimality residual of %.2g: %s"
+                logging.getLogger(__name__).warning(message, name, solution.residual, learner)
     return [solved[number] for number in range(len(fits))]
 
 
 def fit_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
-    """:func:`solve_logistic` without the losses."""
-    return [model for model, _ in solve_logistic(training, fits)]
+    """The models of :func:`solve_logistic`."""
+    return [solution.model for solution in solve_logistic(training, fits)]

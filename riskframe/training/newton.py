@@ -2,12 +2,11 @@
 
 This is the proximal Newton method (Lee, Sun and Saunders, 2014) for several fits on the same rows.
 They share one Hessian, which each scales to the curvature it last met (Barzilai and Borwein, 1988).
-The penalised quadratic model is minimised by a few warm-started ADMM iterations (Boyd et al., 2011)
-in the Hessian's eigenbasis, where every fit's linear system is diagonal.
+The penalised quadratic model is minimised by warm-started ADMM (Boyd et al., 2011) in the Hessian's
+eigenbasis. That result is tried only if it descends half as far as a proximal gradient step.
 
-Only a bounded number of terms are coupled in the Hessian. The others, which are rare categories and
-so nearly orthogonal, keep just their diagonal. That shapes the steps but not where they end,
-because gradients are always exact.
+Only a bounded number of terms are coupled in the Hessian; rare categories keep just their diagonal.
+That shapes the steps but not where they end, which is decided by the exact gradient alone.
 """
 
 from __future__ import annotations
@@ -16,12 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-ADMM_ITERATIONS = 12
+ADMM_ITERATIONS = 8
+ADMM_ROUNDS = 2
+MAX_ADMM_ROUNDS = 32
+ADMM_PROGRESS = 0.3
 RELAXATION = 1.6
 DAMPING = 1e-6
 SCALE_RANGE = 30
 EASY_STEPS = 8
-MAX_RETRIES = 30
+MAX_REJECTIONS = 30
+ROUNDING = 1e-13
 
 
 class Factors(NamedTuple):
@@ -56,136 +59,129 @@ class ProximalNewton:
 
     Matrices have a line per fit, and points start with the unpenalised intercept. The caller
     evaluates the loss at ``trial[active]`` and calls :meth:`step`, until no fit is ``active``.
-    A fit finishes when its next step promises less than its ``least_gain``. A trial whose
-    measurements are not finite is retried with a shorter step, and is an error if that never helps.
+    A fit finishes when its ``residual``, the objective's steepest fall along any one term divided
+    by that term's size, is within its tolerance. A trial that is no better, or not finite, is
+    retried with a shorter step; ``MAX_REJECTIONS`` of those in a row are an error.
     """
 
     def __init__(
         self,
         intercepts: np.ndarray,
-        width: int,
+        term_sizes: np.ndarray,
         coupled: np.ndarray,
         l1: np.ndarray,
         l2: np.ndarray,
         max_steps: np.ndarray,
-        least_gain: np.ndarray,
+        tolerance: np.ndarray,
     ):
-        count = len(intercepts)
-        self.active, self.ran_out = np.arange(count), False
-        self.trial = np.column_stack([intercepts, np.zeros((count, width))])
-        self.best, self.best_loss = self.trial.copy(), np.full(count, np.inf)
-        self._l1, self._l2, self._max_steps = l1[:, None], l2[:, None], max_steps
-        self._coupled, self._least_gain = coupled, least_gain
-        self._steps, self._retries = 0, np.zeros(count, int)
-        self._gradient = np.zeros_like(self.trial)
-        self._dual = np.zeros((count, width))
+        count, self._sizes = len(intercepts), np.append(1, term_sizes)
+        penalised = np.arange(len(self._sizes)) > 0
+        self._l1, self._l2 = np.outer(l1, penalised), np.outer(l2, penalised)
+        self._coupled, self._max_steps, self._tolerance = coupled + 1, max_steps, tolerance
+        self.active, self.trial = np.arange(count), np.outer(intercepts, ~penalised)
+        self.best, (self.best_loss, self.residual) = self.trial.copy(), np.full((2, count), np.inf)
+        self.scans, self._rejections = np.zeros((2, count), int)
+        self._gradient, self._dual = np.zeros((2, *self.trial.shape))
         self._scale = np.ones(count)
 
     def curvature_mix(self) -> np.ndarray | None:
         """How to weigh the active fits' curvature in a new Hessian, if one is due.
 
-        Most fits finish within ``EASY_STEPS``. The others have nearly separable labels, where the
-        curvature keeps shifting, so they get a new Hessian more often.
+        Fits that go on beyond ``EASY_STEPS`` have nearly separable labels, where the curvature
+        keeps shifting, so they get a new Hessian more often.
         """
-        due = self._steps % (4 if self._steps < EASY_STEPS else 2) == 0
-        return 1 / self._scale[self.active] if due else None
+        done = self.scans.max()
+        return None if done % (4 if done < EASY_STEPS else 2) else 1 / self._scale[self.active]
 
     def step(
-        self,
-        loss: np.ndarray,
-        curvature: np.ndarray,
-        gradient: np.ndarray,
-        factors: Factors | None,
+        self, loss: np.ndarray, curvature: np.ndarray, gradient: np.ndarray, factors: Factors | None
     ) -> None:
         """Take the measurements at the trial points, and choose the next ones."""
-        fits = self.active
+        fits, started = self.active, self.scans.any()
         sound = np.isfinite(np.c_[loss, curvature, gradient]).all(axis=1) & (curvature > 0)
-        self._retries[fits] = np.where(sound, 0, self._retries[fits] + 1)
-        can_start = self._steps or (sound.all() and factors is not None)
-        if not can_start or self._retries.max() > MAX_RETRIES:
-            raise FloatingPointError("A logistic fit finds no finite loss, slope and curvature")
+        to_beat = (self.best_loss[fits] + self._penalty(self.best[fits])) * (1 + ROUNDING)
+        accepted = sound & (loss + self._penalty(self.trial[fits]) <= to_beat)
+        self._rejections[fits] = np.where(accepted, 0, self._rejections[fits] + 1)
+        if not (started or (sound.all() and factors)) or self._rejections.max() >= MAX_REJECTIONS:
+            raise FloatingPointError("A logistic fit finds no finite point that lowers its loss")
         if factors is not None:
-            self._centre, self._spectrum, self._basis = factors
-            self._eigenvectors = np.ascontiguousarray(factors.basis.T)
-        curvature = np.where(sound, curvature, self._scale[fits])
-        gradient = np.where(sound[:, None], gradient, self._gradient[fits])
-        self._weigh_trials(np.where(sound, loss, np.inf), curvature, gradient)
-        promise = self._propose() * np.maximum(self._scale[fits] / curvature, 1)
-        if not np.isfinite(promise).all():
-            raise FloatingPointError("A logistic fit proposed a step that is not finite")
-        self._steps += 1
-        unfinished = (promise > self._least_gain[fits]) | ~sound
-        may_go_on = self._steps <= self._max_steps[fits]
-        self.ran_out |= (unfinished & ~may_go_on).any()
-        self.active = self.active[unfinished & may_go_on]
+            self._centre, self._spectrum = np.r_[0, factors.centre], np.r_[1, factors.spectrum]
+            self._basis = factors.basis
+        if started:
+            gradient = np.where(sound[:, None], gradient, self._gradient[fits])
+            move, scale = self.trial[fits] - self.best[fits], self._scale[fits]
+            bend = np.vecdot(gradient - self._gradient[fits], move)
+            move[:, 0] += np.vecdot(move, self._centre)
+            lowest = np.where(accepted, curvature / SCALE_RANGE, 3 * scale)
+            highest = np.where(accepted, curvature * SCALE_RANGE, 10 * scale)
+            curvature = (bend / (self._squared_length(move) + 1e-300)).clip(lowest, highest)
+        else:
+            self._dual = (-gradient).clip(-self._l1, self._l1)
+        self._scale[fits], improved = curvature, fits[accepted]
+        self.best[improved], self.best_loss[improved] = self.trial[improved], loss[accepted]
+        self._gradient[improved] = gradient[accepted]
+        slope = self._gradient[fits] + self._l2[fits] * self.best[fits]
+        self.residual[fits] = self._residual(self.best[fits], slope, self._l1[fits])
+        going_on = ((self.residual > self._tolerance) & (self.scans < self._max_steps))[fits]
+        self.scans[fits] += 1
+        self.active = fits[going_on]
+        self._propose(slope[going_on] - slope[going_on, :1] * self._centre)
+
+    def _penalty(self, points: np.ndarray) -> np.ndarray:
+        l1, l2 = self._l1[self.active], self._l2[self.active]
+        return (l1 * np.abs(points) + l2 / 2 * points**2).sum(axis=1)
+
+    def _residual(self, points: np.ndarray, slope: np.ndarray, l1: np.ndarray) -> np.ndarray:
+        steepest = np.where(points == 0, slope - slope.clip(-l1, l1), slope + l1 * np.sign(points))
+        return (np.abs(steepest) / self._sizes).max(axis=1)
 
     def _rotated(self, vectors: np.ndarray, axes: np.ndarray) -> np.ndarray:
-        """``vectors`` with their coupled part expressed along the lines of ``axes``."""
         rotated = vectors.copy()
-        # A matrix product would start threads, which then spin on cores that tasks need.
-        along = np.vecdot(axes[:, None], vectors.take(self._coupled, axis=1))
-        rotated[:, self._coupled] = along.T
+        rotated[:, self._coupled] = vectors.take(self._coupled, axis=1) @ axes
         return rotated
 
-    def _squared_length(self, move: np.ndarray) -> np.ndarray:
-        return np.vecdot(self._rotated(move, self._eigenvectors) ** 2, self._spectrum)
-
-    def _penalty(self, coefficients: np.ndarray) -> np.ndarray:
-        l1, l2 = self._l1[self.active], self._l2[self.active]
-        return (l1 * np.abs(coefficients) + l2 / 2 * coefficients**2).sum(axis=1)
-
-    def _weigh_trials(self, loss: np.ndarray, curvature: np.ndarray, gradient: np.ndarray) -> None:
-        """Accept the trials that lower the objective; the others retry with shorter steps."""
-        fits = self.active
-        trial, best = self.trial[fits], self.best[fits]
-        to_beat = self.best_loss[fits] + self._penalty(best[:, 1:])
-        accepted = loss + self._penalty(trial[:, 1:]) <= to_beat
-        if self._steps:
-            move = trial - best
-            shift = move[:, 0] + np.vecdot(move[:, 1:], self._centre)
-            length = np.maximum(self._squared_length(move[:, 1:]) + shift**2, 1e-300)
-            met = ((gradient - self._gradient[fits]) * move).sum(axis=1) / length
-            lowest = np.where(accepted, curvature / SCALE_RANGE, 3 * self._scale[fits])
-            highest = np.where(accepted, curvature * SCALE_RANGE, 10 * self._scale[fits])
-            self._scale[fits] = met.clip(lowest, highest)
-        else:
-            self._scale[fits] = curvature
-            self._dual = (-gradient[:, 1:]).clip(-self._l1, self._l1)
-        improved = fits[accepted]
-        self.best[improved], self.best_loss[improved] = trial[accepted], loss[accepted]
-        self._gradient[improved] = gradient[accepted]
+    def _stretched(self, vectors: np.ndarray, per_eigenvector: np.ndarray) -> np.ndarray:
+        return self._rotated(self._rotated(vectors, self._basis) * per_eigenvector, self._basis.T)
 
-    def _propose(self) -> np.ndarray:
-        """Set the next trial points, and return how much each fit may still gain."""
-        fits, forth, back = self.active, self._eigenvectors, self._basis
-        l1, l2, scale = self._l1[fits], self._l2[fits], self._scale[fits, None]
-        start, dual = self.best[fits, 1:], self._dual[fits]
-        intercept_slope = self._gradient[fits, :1]
-        slope = self._gradient[fits, 1:] - intercept_slope * self._centre
-        descent = -(slope + l2 * start)
+    def _squared_length(self, move: np.ndarray) -> np.ndarray:
+        return np.vecdot(self._rotated(move, self._basis) ** 2, self._spectrum)
 
+    def _admm(self, fits: np.ndarray, slope: np.ndarray, stiffness: np.ndarray) -> np.ndarray:
+        """Move trials towards their model's minimum; tells which are still far from it."""
+        l1, start, sparse, dual = (x[fits] for x in (self._l1, self.best, self.trial, self._dual))
         # ADMM does best when its threshold, l1 / rho, is a fraction of a typical coefficient.
-        typical = np.abs(start).sum(axis=1, keepdims=True) / max(start.shape[1], 1)
-        rho = np.minimum(3 * l1 / np.maximum(typical, 1e-9 if self._steps else 0.02), scale) + 1e-30
-        stiffness = scale * self._spectrum + l2 + rho
-        relaxation = np.where(l1 > 0, RELAXATION, 1)
-        sparse = start
+        typical = np.abs(start[:, 1:]).sum(axis=1, keepdims=True) / start.shape[1]
+        rho = np.minimum(3 * l1 / np.where(typical, typical, 0.02), self._scale[fits, None]) + 1e-30
+        relaxation, softness, limit = np.where(l1, RELAXATION, 1), 1 / (stiffness + rho), l1 / rho
         for _ in range(ADMM_ITERATIONS if l1.any() else 1):
-            force = descent + rho * (sparse - start) - dual
-            smooth = start + self._rotated(self._rotated(force, forth) / stiffness, back)
+            smooth = start + self._stretched(rho * (sparse - start) - slope - dual, softness)
             shifted = sparse + relaxation * (smooth - sparse) + dual / rho
-            shrinkage = shifted.clip(-l1 / rho, l1 / rho)
+            shrinkage = shifted.clip(-limit, limit)
             sparse, dual = shifted - shrinkage, rho * shrinkage
-
-        move = sparse - start
-        self._dual[fits] = dual
-        self.trial[fits, 1:] = sparse
-        intercept_move = -(intercept_slope / scale)[:, 0] - np.vecdot(move, self._centre)
-        self.trial[fits, 0] = self.best[fits, 0] + intercept_move
-
-        change = (slope * move).sum(axis=1) + scale[:, 0] / 2 * self._squared_length(move)
-        found = np.abs(change + self._penalty(sparse) - self._penalty(start))
-        # The dual variables tell of any gain that these few iterations have not found yet.
-        residual = self._rotated(descent - dual, forth)
-        possible = (residual**2 / stiffness / 2 + l1 * np.abs(start) - dual * start).sum(axis=1)
-        return np.maximum(found, possible) + (intercept_slope**2 / scale / 2)[:, 0]
+        self.trial[fits], self._dual[fits] = sparse, dual
+        left = self._residual(sparse, slope + self._stretched(sparse - start, stiffness), l1)
+        return left > ADMM_PROGRESS * self.residual[fits]
+
+    def _propose(self, slope: np.ndarray) -> None:
+        """Set the next trials, given the slope of all but the L1 penalty in centred terms."""
+        fits, l1, start = self.active, self._l1[self.active], self.best[self.active]
+        stiffness = self._scale[fits, None] * self._spectrum + self._l2[fits]
+
+        def change(points: np.ndarray, some: np.ndarray) -> np.ndarray:
+            move, growth = points - start[some], np.abs(points) - np.abs(start[some])
+            bend = stiffness[some] * self._rotated(move, self._basis) ** 2 / 2
+            return (slope[some] * move + bend + l1[some] * growth).sum(axis=1)
+
+        stiffest = stiffness.max(axis=1, keepdims=True)
+        downhill = start - slope / stiffest
+        shrinkage = downhill.clip(-l1 / stiffest, l1 / stiffest)
+        some, rough, worse = np.ones((3, len(fits)), bool)
+        self.trial[fits], needed = start, change(downhill - shrinkage, some) / 2
+        for done in range(1, MAX_ADMM_ROUNDS + 1):
+            rough[some] = self._admm(fits[some], slope[some], stiffness[some])
+            worse[some] = ~(change(self.trial[fits[some]], some) <= needed[some])
+            if not (some := worse | (rough & (done < ADMM_ROUNDS))).any():
+                break
+        self.trial[fits[worse]] = (downhill - shrinkage)[worse]
+        self._dual[fits[worse]] = (stiffest * shrinkage)[worse]
+        self.trial[fits, 0] -= np.vecdot(self.trial[fits] - start, self._centre)

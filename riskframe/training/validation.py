@@ -9,7 +9,7 @@ from __future__ import annotations
 import functools
 import statistics
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import texts
+from riskframe.models.design import DesignMatrix
 from riskframe.models.model import LINEAR, Model, sigmoid
 from riskframe.models.specs import Boosting, Forest, Learner, Logistic, ModelSpec
 from riskframe.operators.bulk_auc import Scorer, auc_by_variant
+from riskframe.operators.metrics import probability_metrics
 from riskframe.operators.sampling import FOLDS, INNER_FOLDS, SEED
+from riskframe.operators.scoring import forest_probability
 from riskframe.roles import FOLD, ICU, MODEL, OBSERVED, PREDICTED, Roles
-from riskframe.session import pin
+from riskframe.session import one_task_per_core, pin
 from riskframe.training.boosting import fit_boosting
 from riskframe.training.dataset import (
     EVERY_ROW,
@@ -73,7 +76,7 @@ def fit_all(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     return [models[place] for place in range(len(fits))]
 
 
-def _predictor(models: Sequence[Model], together: bool) -> Callable[[np.ndarray], np.ndarray]:
+def _predictor(models: Sequence[Model], together: bool) -> Callable[[DesignMatrix], np.ndarray]:
     """Maps a design matrix to a line of probabilities per model.
 
     One matrix product for all is much faster, but may differ in the last bit between equal rows,
@@ -82,17 +85,17 @@ def _predictor(models: Sequence[Model], together: bool) -> Callable[[np.ndarray]
     if together and all(model.family == LINEAR for model in models):
         coefficients = np.array([model.coefficients for model in models])
         intercepts = np.array([[model.intercept] for model in models])
-        return lambda design: sigmoid((coefficients @ design).round(10) + intercepts)
+        return lambda design: sigmoid(design.times(coefficients).round(10) + intercepts)
     return lambda design: np.array([model.probability(design) for model in models])
 
 
 def _held_out_scorer(
-    training: TrainingSet, models: Sequence[Model], tests: Sequence[Split], together: bool
+    training: TrainingSet, models: Mapping[int, Model], tests: Sequence[Split], together: bool
 ) -> Scorer:
-    """Scores each model on its own test rows; a model's variant number is its place."""
+    """Scores each model on the test rows at its place, which is also its variant number."""
     sharing = defaultdict(list)
-    for place, (model, test) in enumerate(zip(models, tests)):
-        sharing[test, id(model.terms)].append(place)
+    for place, model in models.items():
+        sharing[tests[place], id(model.terms)].append(place)
     groups = [
         (
             test,
@@ -112,22 +115,67 @@ def _held_out_scorer(
     return scorer
 
 
-def _held_out_scores(
-    training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
-) -> DataFrame:
-    """Each model's ``probability`` for its own test rows, with its ``place`` among the models."""
-    scorer = _held_out_scorer(training, models, tests, together=False)
+def _scored(rows: DataFrame, scorer: Scorer) -> DataFrame:
+    """What ``scorer`` yields, as rows of ``key``, ``label``, ``place`` and ``output``."""
 
     def in_one_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for places, some, probabilities in scorer(batch):
+            for places, some, outputs in scorer(batch):
                 stays = batch.select(["key", "label"]).take(some)
-                for place, line in zip(places, probabilities):
+                for place, line in zip(places, outputs):
                     numbered = stays.append_column("place", pa.array(np.full(len(some), place)))
-                    yield numbered.append_column("probability", pa.array(line))
+                    yield numbered.append_column("output", pa.array(line))
+
+    schema = rows.selectExpr("key", "label", "0L AS place", "0D AS output").schema
+    return rows.mapInArrow(in_one_scan, schema)
+
+
+def _by_storage(models: Mapping[int, Model]) -> list[dict[int, Model]]:
+    """The models that travel with tasks, and those whose trees tasks must read."""
+    return [
+        {place: model for place, model in models.items() if model.is_stored == is_stored}
+        for is_stored in (False, True)
+    ]
+
+
+def _held_out_scores(
+    training: TrainingSet, models: Mapping[int, Model], tests: Sequence[Split]
+) -> DataFrame:
+    """Each model's ``probability`` for its own test rows, with its ``place`` among the models.
+
+    All small models share a scan. Each group of a forest's trees has tasks of its own.
+    """
+
+    def outputs(rows: DataFrame, some: Mapping[int, Model]) -> DataFrame:
+        return _scored(rows, _held_out_scorer(training, some, tests, together=False))
 
-    schema = training.rows.selectExpr("key", "label", "0L AS place", "0D AS probability").schema
-    return pin(training.rows.mapInArrow(in_one_scan, schema))
+    small, forests = _by_storage(models)
+    scores = [outputs(training.rows, small)] if small else []
+    by_group = [
+        outputs(one_task_per_core(training.rows), {place: part}).withColumn("part", F.lit(number))
+        for place, model in forests.items()
+        for number, part in enumerate(model.parts())
+    ]
+    if by_group:
+        per_stay = functools.reduce(DataFrame.union, by_group).groupBy("key", "label", "place")
+        scores.append(per_stay.agg(forest_probability()))
+    scored = functools.reduce(DataFrame.union, scores)
+    return pin(scored.toDF("key", "label", "place", "probability"))
+
+
+def _held_out_aucs(
+    training: TrainingSet, models: Sequence[Model], tests: Sequence[Split]
+) -> dict[int, float | None]:
+    """The ROC AUC of each model on its own test rows, by its place."""
+    aucs, (small, forests) = {}, _by_storage(dict(enumerate(models)))
+    if small:
+        scorer = _held_out_scorer(training, small, tests, together=True)
+        aucs |= auc_by_variant(training.rows, training.size, scorer)
+    if forests:
+        scores = _held_out_scores(training, forests, tests)
+        scores = scores.withColumnsRenamed({"label": OBSERVED, "probability": PREDICTED})
+        aucs |= dict(probability_metrics(scores, ["place"]).select("place", "roc_auc").collect())
+    return aucs
 
 
 def _out_of_fold(
@@ -135,7 +183,8 @@ def _out_of_fold(
 ) -> DataFrame:
     """The score table of ``models``, which are listed by specification and then by fold."""
     place = F.col("place").cast("int")
-    return _held_out_scores(training, models, [*tests] * (len(models) // len(tests))).select(
+    own_tests = [*tests] * (len(models) // len(tests))
+    return _held_out_scores(training, dict(enumerate(models)), own_tests).select(
         F.get(texts(model.name for model in models), place).alias(MODEL),
         F.col("key").alias(training.roles.key),
         (place % len(tests) + 1).alias(FOLD),
@@ -160,8 +209,7 @@ def _search(
                     variants[spec.name, number, learner].append(len(fits))
                     fits.append(Fit(spec.name, learner, design_for(train, spec.excluded)))
                     tests.append(test)
-    scorer = _held_out_scorer(training, fit_all(training, fits), tests, together=True)
-    aucs = auc_by_variant(training.rows, training.size, scorer)
+    aucs = _held_out_aucs(training, fit_all(training, fits), tests)
     searches = defaultdict(list)
     for (name, number, learner), places in variants.items():
         defined = [aucs[place] for place in places if aucs.get(place) is not None]

@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from riskframe.functions.batches import Batch, packed
+
 # Text with variants in case and spacing, the word for a gap, and characters that need escaping.
 UNITS = ["medical", "Medical", "surgical ", "missing", "neuro, \"stroke\"\nunit", "café ${x} \\'"]
 
@@ -60,6 +62,11 @@ def to_spark(spark, table: pa.Table | pd.DataFrame):
     return spark.createDataFrame(table).checkpoint()
 
 
+def as_batch(stays, features) -> Batch:
+    """All rows of a small DataFrame, as a task would see them."""
+    return Batch.read(*stays.select(*packed(features)).toArrow().columns)
+
+
 def _with_all_codes(stays: pa.Table) -> pa.Table:
     keys = stays["encounter_id"].to_numpy()
     for place, name in enumerate(("icu_id", "apache_2_diagnosis", "apache_3j_diagnosis"), start=2):

@@ -15,12 +15,12 @@ from riskframe.models.specs import Boosting, Forest, Logistic
 from riskframe.operators import bulk_auc
 from riskframe.operators.scoring import score, template_predictions
 from riskframe.session import small_frame
-from riskframe.sources import model_store
+from riskframe.sources import model_store, tree_store
 from riskframe.training.dataset import Fit
 from riskframe.training.validation import fit_all
 from tests import brute_force
 from tests.comparison import assert_same_rows, in_memory
-from tests.made_up import make_stays, score_frame, to_spark
+from tests.made_up import as_batch, make_stays, score_frame, to_spark
 
 KEY = "encounter_id"
 LEARNERS = {
@@ -92,9 +92,9 @@ def test_predictions_follow_the_template(spark, models, new):
     assert [(row[1], row[2] is None) for row in predicted] == [(1, 0), (1, 0), (2, 0), (999, 1)]
 
 
-@pytest.mark.parametrize("nodes_per_row", [10_000, 25], ids=["one row", "continued"])
-def test_saved_models_load_unchanged(spark, fitted, models, tmp_path, monkeypatch, nodes_per_row):
-    monkeypatch.setattr(model_store, "NODES_PER_ROW", nodes_per_row)
+@pytest.mark.parametrize("file_nodes", [10_000, 25], ids=["one file", "several"])
+def test_saved_models_load_unchanged(spark, fitted, models, tmp_path, monkeypatch, file_nodes):
+    monkeypatch.setattr(tree_store, "NODES_PER_FILE", file_nodes)
     model_store.save_models(spark, fitted, str(tmp_path))
     again = in_memory(model_store.load_models(spark, str(tmp_path)))
     for saved, loaded in zip(models, again, strict=True):
@@ -139,12 +139,12 @@ def test_rankings_of_parts(attributions, parts):
     np.testing.assert_allclose(overall[["mean_abs_shap", "max_abs_shap"]], expected)
 
 
-def test_swapping_one_feature_equals_scoring_again(models, new):
+def test_swapping_one_feature_equals_scoring_again(spark, models, new):
     donors = new.iloc[::-1]
     for model in models:
-        own, donor = (
-            brute_force.design_matrix(model.terms, stays).T.copy() for stays in (new, donors)
-        )
+        batch = as_batch(to_spark(spark, new), model.features)
+        encoder = model.encoder(model.features)
+        own, donor = encoder.encode(batch), encoder.encode(batch.take(np.arange(len(new))[::-1]))
         names = [model.features.names[place] for place in model.used_features]
         swapped = [new, *(new.assign(**{name: donors[name].to_numpy()}) for name in names)]
         expected = [brute_force.probability(model, stays) for stays in swapped]

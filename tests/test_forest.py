@@ -1,5 +1,7 @@
 import pickle
+from collections import Counter
 from dataclasses import astuple, replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,13 +11,16 @@ from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.permutation import permutation_importance
 from riskframe.models.specs import Forest
 from riskframe.operators.scoring import score
+from riskframe.session import shared_folder
+from riskframe.sources import tree_store
 from riskframe.sources.model_store import load_models, save_models
 from riskframe.streaming import scoring
 from riskframe.streaming.runner import file_stream
 from riskframe.training import forest as forest_training
+from riskframe.training import validation
 from riskframe.training.binning import Binning
-from riskframe.training.dataset import Fit
-from riskframe.training.forest import fit_forests
+from riskframe.training.dataset import EVERY_ROW, Fit
+from riskframe.training.forest import fit_forests, pack_by_overlap
 from riskframe.training.gini import NODE, Splitter
 from tests import brute_force
 from tests.comparison import assert_same_rows, in_memory
@@ -88,16 +93,44 @@ def test_randomness_is_fair(splitter):
     np.testing.assert_allclose(counts, counts.mean(), rtol=0.08)
 
 
-@pytest.mark.parametrize("task_rows", [250, 1], ids=["both phases", "histograms only"])
+@pytest.mark.parametrize("task_rows", [5_000, 100, 1], ids=["tasks", "both phases", "histograms"])
 def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows, monkeypatch):
     learners = [replace(LEARNER, n_estimators=4, max_depth=depth) for depth in (4, 1)]
     fits = [Fit("forest", learner, design) for learner in learners]
     at_once = in_memory(fit_forests(training, fits))
     monkeypatch.setattr(forest_training, "TREE_ROWS_AT_ONCE", 4 * training.size)
+    monkeypatch.setattr(forest_training, "NODES_PER_ROW", 4)
     for divided, whole in zip(in_memory(fit_forests(training, fits, task_rows)), at_once):
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
+def test_nodes_that_hold_the_same_rows_share_a_task():
+    # Twenty trees each cut 400 rows into the same four nodes, in an order of their own.
+    quarter = np.random.default_rng(0).permuted(np.tile(np.arange(4), (20, 1)), axis=1).ravel()
+    places, rows = np.nonzero(quarter[:, None] == np.arange(400) // 100)
+    sizes = np.append(np.full(80, 1_000), 0)
+    tasks = pack_by_overlap(sizes, places, rows, most_rows=1_500, most_work=np.inf)
+    assert tasks[-1] == -1 and len(set(zip(tasks, quarter))) == 4
+    assert set(np.bincount(pack_by_overlap(sizes, places, rows, 1_500, 5_000)[:-1])) == {5}
+
+
+@pytest.mark.parametrize("task_rows", [None, 120])
+def test_a_task_gets_bounded_rows_once_for_many_trees(training, design, task_rows, monkeypatch):
+    sent, routed = [], forest_training._routed
+
+    def spy(*arguments):
+        sent.extend(routed(*arguments).select("task", "positions").collect())
+        return routed(*arguments)
+
+    monkeypatch.setattr(forest_training, "_routed", spy)
+    fit_forests(training, [Fit("forest", LEARNER, design)], task_rows)
+    pairs = Counter((task, row) for task, rows in sent for row in np.frombuffer(rows, np.int64))
+    assert set(pairs.values()) == {1}
+    limit = 3 * (task_rows or training.size / 4 + 1)
+    assert max(Counter(task for task, _ in pairs).values()) <= limit
+    assert len(pairs) < 0.63 * training.size * LEARNER.n_estimators / 2
+
+
 @pytest.fixture(scope="module")
 def sharded(spark, forests, training, design, tmp_path_factory):
     """The first forest again, fitted, saved and loaded as if it were too large for memory."""
@@ -105,7 +138,7 @@ def sharded(spark, forests, training, design, tmp_path_factory):
     fitted = fit_forests(training, [Fit("forest", LEARNER, design)], max_nodes=limit)
     save_models(spark, fitted, location)
     [loaded] = load_models(spark, location, max_nodes=limit)
-    assert len(fitted[0].trees.folders) == len(loaded.trees.folders) > 1
+    assert len(fitted[0].trees.parts) == len(loaded.trees.parts) > 1
     assert len(pickle.dumps(loaded.trees)) < 2_000
     return loaded
 
@@ -124,6 +157,72 @@ def test_sharded_forest_gives_the_same_results(forests, sharded, rows, use):
     assert_same_rows(use(rows, [sharded]).toArrow(), use(rows, forests[:1]).toArrow())
 
 
+def counting_reads(model, log):
+    """The model with groups of trees that note every read in the file ``log``."""
+
+    class Counted:
+        def __init__(self, group):
+            self.group = group
+
+        def read(self):
+            with open(log, "a") as file:
+                print(self.group.first, file=file)
+            return self.group.read()
+
+    parts = tuple(map(Counted, model.trees.parts))
+    return replace(model, trees=replace(model.trees, parts=parts))
+
+
+@pytest.mark.parametrize("groups", [1, 2])
+@pytest.mark.parametrize("use", ["scores", "dependence", "held out"])
+def test_reads_of_a_forest_do_not_grow_with_batches(
+    spark, sharded, rows, training, use, groups, tmp_path, request
+):
+    setting, log = "spark.sql.execution.arrow.maxRecordsPerBatch", tmp_path / "reads"
+    request.addfinalizer(lambda before=spark.conf.get(setting): spark.conf.set(setting, before))
+    spark.conf.set(setting, 20)
+    some = replace(sharded, trees=replace(sharded.trees, parts=sharded.trees.parts[:groups]))
+    model, stays = counting_reads(some, log), rows.repartition(4 if groups == 1 else 12)
+    if use == "scores":
+        score(stays, [model], []).collect()
+    elif use == "dependence":
+        partial_dependence(stays, [model], ["ventilated_apache"]).collect()
+    else:
+        validation._held_out_scores(training, {0: model}, [EVERY_ROW])
+    reads = Counter(log.read_text().split())
+    assert len(reads) == groups and max(reads.values()) <= spark.sparkContext.defaultParallelism
+
+
+def test_groups_add_up_for_copies_and_held_out_rows(forests, sharded, rows, training):
+    twice = score(rows.union(rows), [sharded, forests[1]], ["encounter_id"]).toPandas()
+    assert set(twice.value_counts()) == {2} and len(twice) == 4 * training.size
+    divided, whole = (
+        validation._held_out_scores(training, {0: model}, [EVERY_ROW]).toArrow()
+        for model in (sharded, forests[0])
+    )
+    assert_same_rows(divided, whole)
+
+
+def test_loading_writes_nothing_and_a_model_can_replace_itself(
+    spark, forests, sharded, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tree_store, "NODES_PER_FILE", 500)
+    location = str(tmp_path / "odd name=50%25 é")
+    save_models(spark, [sharded, replace(sharded, name="other")], location)
+    save_models(spark, load_models(spark, location), location)
+
+    def files():
+        folders = (tmp_path, Path(shared_folder(spark)))
+        return {path for folder in folders for path in folder.rglob("*")}
+
+    before = files()
+    for loaded in in_memory(load_models(spark, location)):
+        np.testing.assert_equal(astuple(loaded.trees), astuple(forests[0].trees))
+    [by_tree] = load_models(spark, location, ["other"], max_nodes=1)
+    assert {len(part.files) for part in by_tree.trees.parts} == {1}
+    assert len({part.files for part in by_tree.trees.parts}) > 1 and files() <= before
+
+
 def test_sharded_forest_scores_a_stream(spark, forests, sharded, rows, tmp_path):
     inbox, output = str(tmp_path / "inbox"), str(tmp_path / "output")
     rows.write.parquet(inbox)

@@ -1,16 +1,18 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from riskframe.models import presets
 from riskframe.models.specs import Logistic, ModelSpec
 from riskframe.session import small_frame
-from riskframe.training import logistic
-from riskframe.training.dataset import Fit
+from riskframe.training import logistic, newton
+from riskframe.training.dataset import EVERY_ROW, Fit, training_set
 from riskframe.training.newton import Hessian, ProximalNewton
 from riskframe.training.validation import fit_models
 from tests import brute_force
+from tests.made_up import to_spark
 
 
 class Objective:
@@ -30,6 +32,39 @@ class Objective:
     def __call__(self, point):
         return self.loss(point) + self.l1 @ abs(point) + self.l2 @ point**2 / 2
 
+    def slope(self, point):
+        """The gradient of all but the L1 penalty, and each row's curvature."""
+        risk = np.exp(-np.logaddexp(0, -self.design @ point))
+        weights = self.weights / len(risk)
+        gradient = self.design.T @ (weights * (risk - self.labels)) + self.l2 * point
+        return gradient, weights * risk * (1 - risk)
+
+    def residual(self, point):
+        slope, _ = self.slope(point)
+        rises = [to * slope + self.l1 * np.where(point, to * np.sign(point), 1) for to in (1, -1)]
+        varies = np.r_[True, np.ptp(self.design[:, 1:], axis=0) > 0]
+        return max(-np.min(rises, axis=0)[varies] / np.sqrt((self.design**2).mean(axis=0))[varies])
+
+    def close_minimum(self):
+        """For ill-conditioned designs: damped Newton steps on an ever less rounded L1 penalty."""
+        point = np.zeros(len(self.l1))
+        for rounding in 10.0 ** -np.arange(7):
+
+            def rounded(at):
+                return self.loss(at) + self.l1 @ np.hypot(at, rounding) + self.l2 @ at**2 / 2
+
+            for _ in range(50):
+                (slope, curvature), size = self.slope(point), np.hypot(point, rounding)
+                slope, stiffness = slope + self.l1 * point / size, self.l1 * rounding**2 / size**3
+                hessian = self.design.T * curvature @ self.design
+                step = np.linalg.solve(hessian + np.diag(stiffness + self.l2 + 1e-11), slope)
+                if step @ slope < 1e-8:
+                    break
+                while rounded(point - step) > rounded(point) - step @ slope / 10:
+                    step /= 2
+                point -= step
+        return self(point)
+
     def minimum(self):
         return self(self.solution())
 
@@ -49,12 +84,12 @@ class Objective:
 
 def check_optimal(training, design, stays, learners):
     solved = logistic.solve_logistic(training, [Fit("m", learner, design) for learner in learners])
-    for learner, (model, loss) in zip(learners, solved):
+    for learner, (model, loss, *_) in zip(learners, solved):
         objective = Objective(learner, model.terms, stays)
         point = np.r_[model.intercept, model.coefficients]
         assert objective(point) <= objective.minimum() + 1e-4, learner
         assert loss == pytest.approx(objective.loss(point), abs=1e-5)
-    return [model for model, _ in solved]
+    return [solution.model for solution in solved]
 
 
 @pytest.mark.parametrize("spec", presets.LOGISTIC_MODELS, ids=lambda spec: spec.name)
@@ -73,6 +108,55 @@ def test_a_whole_grid_reaches_its_minima_together(training, design, local_rows):
     assert kept[0] == 0 < kept[1] < kept[-1]
 
 
+def nearly_separable(count=400, measurements=50):
+    """Made-up stays with few deaths, collinear columns, shared gaps and units nested in sites."""
+    random = np.random.default_rng(5)
+    hidden = random.normal(size=(count, 12))
+    values = hidden @ random.normal(size=(12, measurements))
+    values += random.normal(0, 0.3, values.shape)
+    values[np.repeat(random.random((count, measurements // 2)) < 0.3, 2, axis=1)] = np.nan
+    unit = random.integers(0, 40, count)
+    return pd.DataFrame(values).add_prefix("x").assign(
+        encounter_id=np.arange(count),
+        hospital_death=(1.5 * hidden[:, 0] + random.logistic(size=count) > 3).astype(int),
+        icu_id=unit,
+        hospital_id=unit // 2,
+    )
+
+
+def test_all_standard_candidates_converge_on_a_nearly_separable_design(spark, caplog):
+    stays, specs = nearly_separable(), (presets.RIDGE, presets.LASSO, presets.ELASTIC_NET)
+    learners = [learner for spec in specs for learner in spec.candidates()]
+    with training_set(to_spark(spark, stays)) as training:
+        design = training.designs([EVERY_ROW], with_bins=False)[EVERY_ROW]
+        solved = logistic.solve_logistic(training, [Fit("m", each, design) for each in learners])
+    assert len(solved) == 84 and min(each.loss for each in solved) < 0.05
+    assert max(each.scans for each in solved) <= 80 and not caplog.records
+    for learner, (model, _, residual, _) in zip(learners, solved):
+        objective = Objective(learner, model.terms, stays)
+        point = np.r_[model.intercept, model.coefficients]
+        assert objective(point) == pytest.approx(objective.close_minimum(), abs=1e-3), learner
+        assert residual == pytest.approx(objective.residual(point), abs=1e-9)
+        assert residual <= learner.tol
+
+
+def test_a_step_that_does_not_descend_costs_no_scan(training, design, local_rows, monkeypatch):
+    def uphill(solver, fits, slope, stiffness):
+        solver.trial[fits] = solver.best[fits] + slope
+        return np.zeros(len(fits), bool)
+
+    monkeypatch.setattr(ProximalNewton, "_admm", uphill)
+    monkeypatch.setattr(newton, "MAX_REJECTIONS", 1)
+    check_optimal(training, design, local_rows, [Logistic(c=0.003, l1_ratio=0.1)])
+
+
+def test_a_fit_that_stops_short_says_so(training, design, caplog):
+    learner = replace(presets.LASSO.learner, max_iter=1)
+    [solution] = logistic.solve_logistic(training, [Fit("hurried", learner, design)])
+    assert solution.scans == 2 and solution.residual > learner.tol
+    assert "hurried reached max_iter" in caplog.text
+
+
 @pytest.mark.parametrize("coupled", [0, 12])
 def test_designs_wider_than_the_hessian_block(training, design, local_rows, monkeypatch, coupled):
     monkeypatch.setattr(logistic, "COUPLED_TERMS", coupled)
@@ -99,7 +183,7 @@ def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
 
 def descend(spoil):
     """Minimise a bowl around (1, 2), with measurements that ``spoil`` may damage by step number."""
-    solver = ProximalNewton(*map(np.array, ([0.0], 1, [0], [0.0], [0.0], [500], [1e-12])))
+    solver = ProximalNewton(*map(np.array, ([0.0], [1.0], [0], [0.0], [0.0], [500], [1e-9])))
     for step in range(500):
         away = solver.trial - [1, 2]
         hessian = Hessian(1.0, np.zeros(1), np.ones(1), np.ones((1, 1)))

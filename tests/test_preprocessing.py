@@ -94,8 +94,10 @@ def test_long_nan_and_wholly_missing_codes(spark):
         (6, 0, "hospital_id_9007199254740992"),
         (6, 4, "icu_id_1000000000000000000000"),
     ]
-    kinds = preprocessing.with_long_codes_as_text(*tables[1:]).kinds
-    assert list(kinds.values()) == ["text", "code", "code"]
+    [fitted] = preprocessing.collect_terms(*tables[1:])
+    assert [(entry.term.kind, entry.term.code, entry.term.fill) for entry in fitted[:3]] == [
+        ("code", code, big + 1) for code in (big, big + 1, 10**17)
+    ]
 
 
 @pytest.mark.parametrize(("column", "count"), [("x", 2), ("unit", 4)])
