@@ -20,6 +20,9 @@ EVALUATION = "evaluation"
 EXPLANATION = "explanation"
 SHAP = "shap"
 RECALIBRATION = "recalibration"
+QUALITY = "quality"
+SITES = "sites"
+PROMOTION = "promotion"
 
 
 def report(frame: DataFrame, *order: Column | str) -> DataFrame:
@@ -69,16 +72,23 @@ class RunFolder:
         storage.publish_text(self.spark, location, json.dumps(sorted(finished)))
 
     @contextmanager
-    def replacing(self, models: Sequence[str]) -> Iterator[None]:
-        """Take ``models`` off the manifest until a ``with`` block has written all their results."""
+    def replacing(self, models: Sequence[str]) -> Iterator[list[str]]:
+        """Take ``models`` off the manifest until a ``with`` block has written all their results.
+
+        Yields the models that will be on it afterwards.
+        """
         others = set(self.finished_models() or ()).difference(models)
         self._record(others)
-        yield
+        yield sorted(others.union(models))
         self._record(others.union(models))
 
     def table(self, section: str, name: str) -> str:
         return f"{self.path}/{section}/{self.prefix}{name}"
 
+    def record(self, name: str) -> str:
+        """Where each model's own share of a training table is kept."""
+        return f"{self.path}/{self.prefix}records/{name}"
+
     def write(
         self, section: str, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]
     ) -> dict[str, DataFrame]:
