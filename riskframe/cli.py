@@ -13,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from riskframe.models.presets import PRESETS
 from riskframe.operators.cohort import CohortRules
+from riskframe.operators.quality import STANDARD_RULES, QualityRules
 from riskframe.plans.audit import run_audit
 from riskframe.plans.evaluate import run_evaluation
 from riskframe.plans.explain import run_explanation, run_shap
 from riskframe.plans.predict import run_prediction
 from riskframe.plans.profile import run_profile
+from riskframe.plans.promote import run_promotion, with_promoted_model
+from riskframe.plans.quality import run_quality_check
 from riskframe.plans.recalibrate import run_recalibration
+from riskframe.plans.site_effects import DIAGNOSIS, run_site_effects
 from riskframe.plans.study import results_of, run_study
 from riskframe.plans.train import DEFAULT_OPTIONS, TUNED, TrainingOptions, run_training, run_tuning
 from riskframe.queries.catalogue import analyses
@@ -60,10 +64,14 @@ def _add_cohort_options(parser: argparse.ArgumentParser) -> None:
     add("--min-stay-hours", type=float, help="drop stays with less time before the unit")
 
 
-def _add_training_options(parser: argparse.ArgumentParser, preset: str) -> None:
+def _add_spec_options(parser: argparse.ArgumentParser, preset: str) -> None:
     models = parser.add_mutually_exclusive_group()
     models.add_argument("--preset", choices=PRESETS, default=preset, help="standard models to fit")
     models.add_argument("--spec-dir", metavar="FOLDER", help="folder of model specification files")
+
+
+def _add_training_options(parser: argparse.ArgumentParser, preset: str) -> None:
+    _add_spec_options(parser, preset)
     add = parser.add_argument
     add("--include-model", action="append", default=[], metavar="NAME", help="fit only these")
     add("--exclude-feature", action="append", default=[], metavar="NAME", help="leave these out")
@@ -76,6 +84,7 @@ def _add_model_options(parser: argparse.ArgumentParser, by_name: bool = True) ->
     add = parser.add_argument
     add("--run", metavar="FOLDER", help="use the models, scores and predictions of this run")
     add("--tuned", action="store_true", help="use the run's tuned models")
+    add("--promoted", action="store_true", help="use the model that the run promoted")
     if by_name:
         add("--model", action="append", default=[], metavar="NAME", help="use only these models")
 
@@ -92,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
             _add_cohort_options(subparser)
         return subparser
 
+    job("quality", "find contradictory, impossible and extreme values").add_argument(
+        "--fence", type=float, default=STANDARD_RULES.fence, help="in interquartile ranges"
+    )
     job("profile", "describe the cohort")
     _add_training_options(job("train", "cross-validate, refit, save and predict"), "logistic")
     _add_training_options(job("tune", "train with a nested grid search"), "logistic")
@@ -106,6 +118,10 @@ def _parser() -> argparse.ArgumentParser:
         explaining.add_argument("--sample-size", type=int, help="use this many stays, not all")
     _add_model_options(job("audit", "check models, scores and predictions"), by_name=False)
     _add_training_options(job("study", "profile, train, evaluate, explain and audit"), "final")
+    _add_spec_options(job("promote", "release the best of the new and the saved models"), "final")
+    sites = job("sites", "compare hospitals and diagnoses beyond a saved model's risk")
+    sites.add_argument("--diagnosis", default=DIAGNOSIS, metavar="COLUMN", help="diagnosis codes")
+    _add_model_options(sites)
     stream = job("stream", "keep a table current as files arrive")
     stream.add_argument("kind", choices=("ingest", "cohort", "score", "thresholds", "metrics"))
     stream.add_argument("--source", required=True, help="where files arrive: Parquet, or CSV")
@@ -131,6 +147,8 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> Inputs:
     inputs = Inputs(spark, args.data, dict(args.table), rules=rules)
     if args.stay_schema:
         inputs = replace(inputs, stay_schema=StructType.fromDDL(args.stay_schema.read_text()))
+    if args.run and args.promoted:
+        return with_promoted_model(inputs, args.run)
     if args.run:
         return results_of(inputs, RunFolder(spark, args.run, TUNED if args.tuned else ""))
     return inputs
@@ -161,6 +179,10 @@ def _start_stream(inputs: Inputs, args: argparse.Namespace) -> StreamingQuery:
 
 def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
     match args.job:
+        case "quality":
+            return run_quality_check(inputs, args.output, QualityRules(fence=args.fence))
+        case "sites":
+            return run_site_effects(inputs, args.output, _one_model(args), args.diagnosis)
         case "profile":
             return run_profile(inputs, args.output)
         case "predict":
@@ -176,6 +198,8 @@ def _run(inputs: Inputs, args: argparse.Namespace) -> DataFrame:
         case "audit":
             return run_audit(inputs, args.output, args.run)
     specs = read_specs(args.spec_dir) if args.spec_dir else PRESETS[args.preset]
+    if args.job == "promote":
+        return run_promotion(inputs, args.output, specs)
     options = TrainingOptions(
         args.include_model, args.exclude_feature, args.folds, args.inner_folds, args.seed
     )

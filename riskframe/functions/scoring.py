@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from riskframe.functions.batches import Batch, packed, to_lists
 from riskframe.functions.columns import as_long, category, double_literal, number, text_literal
 from riskframe.models.design import DesignMatrix
-from riskframe.models.model import LINEAR, Model
+from riskframe.models.model import FOREST, LINEAR, Model
 from riskframe.models.terms import INDICATOR, Term
 from riskframe.roles import CODE, NUMERIC, TEXT
 
 MAX_SQL_TERMS = 5_000
 SUM_GROUP = 16
+LEAST_RISK = 1e-6
 
 
 def fits_in_sql(model: Model) -> bool:
@@ -95,6 +96,14 @@ def output(model: Model) -> Column:
     return F.expr(_sum([double_literal(model.intercept), *linear_contributions(model)]))
 
 
+def log_odds(model: Model) -> Column:
+    """The model's log-odds. A forest can be certain, so it is kept ``LEAST_RISK`` from 0 and 1."""
+    if model.family != FOREST:
+        return output(model)
+    risk = F.least(F.greatest(output(model), F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK))
+    return -F.log(1 / risk - 1)
+
+
 def probability(model: Model) -> Column:
     """The model's probability of death for a row of raw features.
 

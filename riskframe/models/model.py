@@ -11,7 +11,7 @@ import numpy as np
 from riskframe.models.design import CHUNK_CELLS, DesignMatrix, Encoder
 from riskframe.models.terms import Term, features_of
 from riskframe.models.trees import StoredTrees, Trees
-from riskframe.roles import Features
+from riskframe.roles import Features, Roles
 
 LINEAR = "linear"
 FOREST = "forest"
@@ -76,6 +76,10 @@ class Model:
     def features(self) -> Features:
         return features_of(self.terms)
 
+    def leaks(self, roles: Roles) -> bool:
+        """Whether the model reads the outcome, an identifier or an existing risk score."""
+        return not set(roles.never_features).isdisjoint(self.features.names)
+
     @cached_property
     def feature_of_term(self) -> np.ndarray:
         """Each term's place in ``features``."""

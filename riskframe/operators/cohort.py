@@ -60,13 +60,19 @@ def distinct_stays(stays: DataFrame, roles: Roles = ICU) -> DataFrame:
 
 
 def select_cohort(
-    stays: DataFrame, rules: CohortRules = DEFAULT_RULES, roles: Roles = ICU
+    stays: DataFrame,
+    rules: CohortRules = DEFAULT_RULES,
+    roles: Roles = ICU,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply the rules that are switched on and whose column exists; each stay comes once."""
+    """Apply the rules that are switched on and whose column exists; each stay comes once.
+
+    If rows with one key can differ, the one that comes first by the columns ``ties`` is kept.
+    """
     if rules.adults_only and roles.age in stays.columns:
         stays = adult_stays(stays, roles)
     by_patient = rules.first_stay_only and roles.patient in stays.columns
-    stays = first_stays(stays, roles) if by_patient else distinct_stays(stays, roles)
+    stays = first_per(stays, roles.patient if by_patient else roles.key, roles.key, *ties)
     if rules.require_min_stay and roles.days_before_unit in stays.columns:
         stays = long_enough_stays(stays, rules.min_stay_hours, roles)
     return stays

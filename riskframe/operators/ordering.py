@@ -119,13 +119,13 @@ def shuffled_positions(
     )
 
 
-def first_per(frame: DataFrame, group: str, order: str) -> DataFrame:
+def first_per(frame: DataFrame, group: str, *order: str) -> DataFrame:
     """The one row with the lowest ``order`` for each value of ``group``, null included.
 
     Spark applies the limit of one on the map side too, so a group that holds a large share of
     the table sends just one row per input task through the shuffle.
     """
-    ranked = Window.partitionBy(group).orderBy(F.asc_nulls_last(order))
+    ranked = Window.partitionBy(group).orderBy(*map(F.asc_nulls_last, order))
     numbered = frame.withColumn("_place", F.row_number().over(ranked))
     return numbered.where("_place = 1").drop("_place")
 

@@ -61,8 +61,7 @@ def _named_in(frame: DataFrame, models: Sequence[Model]) -> set[str]:
 
 
 def _without_leakage(inputs: Inputs, models: Sequence[Model]) -> set[str]:
-    forbidden = set(inputs.roles.never_features)
-    return {model.name for model in models if forbidden.isdisjoint(model.features.names)}
+    return {model.name for model in models if not model.leaks(inputs.roles)}
 
 
 def _with_valid_predictions(inputs: Inputs, models: Sequence[Model]) -> set[str]:

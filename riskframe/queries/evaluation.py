@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.operators import calibration, checks, metrics, scoring, sketches, thresholds
 from riskframe.operators.cohort import benchmark_scores
 from riskframe.operators.metrics import METRICS, RankedScores, probability_metrics, valid_scores
+from riskframe.operators.significance import auc_differences, latest_scores
 from riskframe.plans.evaluate import with_benchmark
 from riskframe.roles import FOLD, ICU, MODEL
 from riskframe.sources.inputs import Inputs
@@ -115,6 +116,13 @@ def paired_benchmark_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.paired_comparison(_logged(spark, folder), benchmark)
 
 
+def auc_difference_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pair of models' difference in ROC AUC, the benchmark included, with a 95% interval."""
+    inputs = Inputs(spark, folder)
+    logged = latest_scores(inputs.scores(), inputs.training_rows)
+    return auc_differences(logged.unionByName(benchmark_scores(inputs.cohort)))
+
+
 def approx_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC and average precision per model and fold, without sorting the scores."""
     return sketches.approximate_metrics(_logged(spark, folder), [MODEL, FOLD])

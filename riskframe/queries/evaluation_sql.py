@@ -159,3 +159,35 @@ FROM (
         count(*) FILTER (if(isnan(hospital_death), NULL, hospital_death) NOT BETWEEN 0 AND 1)
             AS n_out_of_range
     FROM delivered_predictions GROUP BY model)"""
+
+AUC_DIFFERENCE_TEST = f"""{WITH},
+latest AS (
+    SELECT model, encounter_id, hospital_death AS y, predicted_mortality_probability AS p
+    FROM logged_scores JOIN training USING (encounter_id) WHERE p BETWEEN 0 AND 1 AND NOT isnan(p)
+    QUALIFY row_number() OVER (PARTITION BY model, encounter_id ORDER BY scored_at DESC, p DESC) = 1
+    UNION ALL SELECT model, encounter_id, y, p FROM clinical),
+wins AS (
+    SELECT own.model, other.model AS rival, encounter_id, y,
+        (rank() OVER everyone + count(*) OVER everyone - rank() OVER alike - count(*) OVER alike)
+            / 2 AS below,
+        count(*) OVER (PARTITION BY own.model, other.model)
+            - count(*) OVER (PARTITION BY own.model, other.model, y) AS opponents
+    FROM latest own JOIN latest other USING (encounter_id, y)
+    WINDOW everyone AS (PARTITION BY own.model, other.model ORDER BY own.p),
+        alike AS (PARTITION BY own.model, other.model, y ORDER BY own.p)),
+leads AS (
+    SELECT a.model AS model_a, b.model AS model_b, a.y,
+        (2 * a.y - 1) * (a.below - b.below) / nullif(a.opponents, 0) AS ahead
+    FROM wins a JOIN wins b
+        ON a.model = b.rival AND a.rival = b.model AND a.encounter_id = b.encounter_id
+    WHERE a.model < b.model),
+moments AS (
+    SELECT model_a, model_b, count(*) AS n, sum(y)::BIGINT AS deaths,
+        avg(ahead) FILTER (y = 1) AS mean,
+        sqrt(var_samp(ahead) FILTER (y = 1) / sum(y)
+            + var_samp(ahead) FILTER (y = 0) / sum(1 - y)) AS spread
+    FROM leads GROUP BY model_a, model_b)
+SELECT model_a, model_b, n, deaths, {snapped("mean")} AS auc_difference,
+    {snapped("spread")} AS std_error, {snapped("mean - 1.96 * spread")} AS ci_low,
+    {snapped("mean + 1.96 * spread")} AS ci_high
+FROM moments"""

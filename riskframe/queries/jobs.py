@@ -11,7 +11,10 @@ from riskframe.plans.evaluate import run_evaluation
 from riskframe.plans.explain import run_explanation, run_shap
 from riskframe.plans.predict import run_prediction
 from riskframe.plans.profile import run_profile
+from riskframe.plans.promote import run_promotion
+from riskframe.plans.quality import run_quality_check
 from riskframe.plans.recalibrate import run_recalibration
+from riskframe.plans.site_effects import run_site_effects
 from riskframe.plans.study import run_review, run_study
 from riskframe.plans.train import TrainingOptions, run_training, run_tuning
 from riskframe.queries.explanation import PRIOR_MODELS
@@ -103,3 +106,18 @@ def successive_training_run(spark: SparkSession, folder: str) -> DataFrame:
 def recalibration_run(spark: SparkSession, folder: str) -> DataFrame:
     """Save each model's correction from its logged scores; returns corrected risks of new stays."""
     return run_recalibration(Inputs(spark, folder), new_folder(spark, "recalibration"))
+
+
+def model_promotion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Test three new models and the saved ones on the raw extracts; returns which is promoted."""
+    return run_promotion(Inputs(spark, folder), new_folder(spark, "release"), presets.FINAL_MODELS)
+
+
+def site_effects_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Write how hospitals, diagnoses and their pairs move the boosted model's risk; returns it."""
+    return run_site_effects(Inputs(spark, folder), new_folder(spark, "sites"), "prior_boosted")
+
+
+def stay_quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Check all stays for contradictory, impossible and extreme values; returns the findings."""
+    return run_quality_check(Inputs(spark, folder), new_folder(spark, "quality"))

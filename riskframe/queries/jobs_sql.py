@@ -1,9 +1,10 @@
 """What the whole jobs return, in DuckDB SQL."""
 
+from riskframe.operators.quality import FLAGS
 from riskframe.queries.evaluation_sql import MODEL_COMPARISON, PREDICTION_FILE_CHECK
 from riskframe.queries.explanation_sql import cases, contributions
-from riskframe.queries.profile_sql import OUTCOME_SUMMARY
-from riskframe.queries.shared_sql import NOT_FEATURES, WITH, names, probabilities
+from riskframe.queries.profile_sql import CONTINUOUS_SUMMARY, OUTCOME_SUMMARY
+from riskframe.queries.shared_sql import NOT_FEATURES, WITH, cells, names, probabilities
 
 PROFILE_RUN = OUTCOME_SUMMARY
 
@@ -38,3 +39,29 @@ UNION ALL
 SELECT 'oof_present', model, model IN (SELECT model FROM scores) FROM saved_models
 UNION ALL
 SELECT 'benchmark_present', 'apache_4a_hospital_death_prob', count(*) > 0 FROM clinical"""
+
+STAY_QUALITY_RUN = f"""{WITH},
+readings AS MATERIALIZED (
+    SELECT DISTINCT source, encounter_id, variable, value FROM (
+        SELECT 'encounters' AS source, * FROM {cells("encounters")}
+        UNION ALL SELECT 'unlabeled_encounters', * FROM {cells("unlabeled_encounters")})
+    WHERE value IS NOT NULL),
+judged AS (
+    SELECT own.source, own.encounter_id, own.variable AS column_name, own.value,
+        suffix(own.variable, '_min') AND own.value > highest.value AS min_above_max,
+        prefix(own.variable, 'h1_') AND if(suffix(own.variable, '_min'),
+            own.value < daily.value, own.value > daily.value) AS hour_outside_day,
+        own.variable IN {(*FLAGS, "hospital_death")} AND own.value NOT IN (0, 1) AS not_binary,
+        suffix(own.variable, '_death_prob') AND own.value NOT BETWEEN 0 AND 1 AS not_probability,
+        n_nonmissing IS NOT NULL AND own.value < 0 AS negative,
+        q1 < q3 AND greatest(q1 - own.value, own.value - q3) > 10 * (q3 - q1) + 1e-9 AS extreme
+    FROM readings own LEFT JOIN ({CONTINUOUS_SUMMARY}) USING (variable)
+        LEFT JOIN readings highest ON own.source = highest.source
+            AND own.encounter_id = highest.encounter_id
+            AND regexp_replace(own.variable, '_min$', '_max') = highest.variable
+        LEFT JOIN readings daily ON own.source = daily.source
+            AND own.encounter_id = daily.encounter_id
+            AND regexp_replace(own.variable, '^h1_', 'd1_') = daily.variable)
+SELECT source, encounter_id, rule, column_name, value FROM judged UNPIVOT (broken FOR rule IN (
+    min_above_max, hour_outside_day, not_binary, not_probability, negative, extreme))
+WHERE broken"""
