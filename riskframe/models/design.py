@@ -63,14 +63,27 @@ class DesignMatrix:
         """These stays followed by the other's."""
         return replace(self, cells=np.hstack([self.cells, other.cells]))
 
+    def forced(self, terms: np.ndarray) -> Callable[[np.ndarray], DesignMatrix]:
+        """Gives every stay the same values of one feature's ``terms``, in a copy that is reused."""
+        cells, lines = self.cells.copy(), self.line[terms]
+        named = lines >= len(self.scaled_terms)
+
+        def force(values: np.ndarray) -> DesignMatrix:
+            cells[lines] = np.where(named, self.width, values)[:, None]
+            cells[lines[named & (values == 1)]] = terms[named & (values == 1), None]
+            return replace(self, cells=cells)
+
+        return force
+
     def reader(self, stays: np.ndarray) -> Reader:
         """A reader for tree walkers that stand for the given columns."""
+        starts, first_named = self.line * self.stays, self.scaled.size
 
         def read(terms: np.ndarray, walkers: np.ndarray) -> np.ndarray:
-            lines = self.line.take(terms)
-            values = self.cells.take(lines * self.stays + stays.take(walkers))
-            named = np.flatnonzero(lines >= len(self.scaled_terms))
-            values[named] = values.take(named) == terms.take(named)
+            cells = starts.take(terms) + stays.take(walkers)
+            values, (named,) = self.cells.take(cells), (cells >= first_named).nonzero()
+            if len(named):
+                values[named] = values.take(named) == terms.take(named)
             return values
 
         return read
@@ -92,38 +105,22 @@ class DesignMatrix:
             total += np.append(own, 0).take(self.hot).sum(axis=0)
         return totals
 
-    def _category_sums(self, weights: np.ndarray) -> np.ndarray:
-        sums = np.zeros((len(weights), self.width + 1))
-        for line, own in zip(sums, weights):
-            line += np.bincount(self.hot.ravel(), np.tile(own, len(self.hot)), len(line))
-        return sums[:, :-1]
-
     def sums(self, weights: np.ndarray, squared: bool = False) -> np.ndarray:
         """For each line of ``weights``, every term's weighted sum of values or of their squares."""
-        sums = self._category_sums(weights)
+        sums = np.empty((len(weights), self.width + 1))
+        for line, own in zip(sums, weights):
+            line[:] = np.bincount(self.hot.ravel(), np.tile(own, len(self.hot)), len(line))
         sums[:, self.scaled_terms] = weights @ (self.scaled**2 if squared else self.scaled).T
-        return sums
+        return sums[:, :-1]
 
-    def only(self, terms: np.ndarray) -> DesignMatrix:
-        """The given terms, numbered anew in that order."""
+    def dense(self, terms: np.ndarray) -> np.ndarray:
+        """The lines of a bounded number of distinct ``terms``."""
         place = np.full(self.width + 1, len(terms))
         place[terms] = np.arange(len(terms))
-        lines, line = np.unique(self.line[terms], return_inverse=True)
-        scaled, named = np.split(lines, [np.searchsorted(lines, len(self.scaled_terms))])
-        hot = place.take(self.hot[named - len(self.scaled_terms)])
-        return DesignMatrix(np.r_[self.cells[scaled], hot], place[self.scaled_terms[scaled]], line)
-
-    def products(self, weights: np.ndarray) -> np.ndarray:
-        """The weighted sum of the product of every two terms; ``weights`` are not negative."""
-        size, hot = self.width + 1, self.hot
-        products = np.zeros((size, size))
-        for own in hot:
-            np.add.at(products.ravel(), (own * size + hot).ravel(), np.tile(weights, len(hot)))
-        products, rooted = products[:-1, :-1], self.scaled * np.sqrt(weights)
-        with_scaled = self._category_sums(self.scaled * weights)
-        with_scaled[:, self.scaled_terms] = rooted @ rooted.T
-        products[self.scaled_terms], products[:, self.scaled_terms] = with_scaled, with_scaled.T
-        return products
+        lines = np.zeros((len(terms) + 1, self.stays))
+        lines[place[self.scaled_terms]] = self.scaled
+        lines[place.take(self.hot), np.arange(self.stays)] = 1
+        return lines[:-1]
 
     def nonzero(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The stay, term and value of each entry that is not 0, by stay and term."""
@@ -200,11 +197,15 @@ class Encoder:
         cells = np.empty((self._height, len(batch)))
         numeric, flags = self._numeric, self._indicators
         measured, missing, named = np.split(cells, [len(numeric.terms), len(self._scaled_terms)])
-        values = batch.numbers[numeric.lines]
-        np.subtract(np.where(np.isnan(values), numeric.fill, values), numeric.center, out=measured)
-        measured /= numeric.scale
-        np.subtract(np.isnan(batch.numbers)[flags.lines], flags.center, out=missing)
-        missing /= flags.scale
+        gaps = np.isnan(batch.numbers)
+        batch.numbers.take(numeric.lines, axis=0, out=measured, mode="clip")
+        # Clearing the bits of the gaps and adding the fill is faster than choosing cell by cell.
+        np.multiply(measured.view(np.int64), ~gaps[numeric.lines], out=measured.view(np.int64))
+        measured += gaps[numeric.lines] * numeric.fill
+        missing[:] = gaps[flags.lines]
+        for lines, settings in ((measured, numeric), (missing, flags)):
+            lines -= settings.center
+            lines /= settings.scale
         for line, (categories, terms) in zip(named, self._lookups):
             line[:] = terms.take(categories.places(batch))
         return DesignMatrix(cells, self._scaled_terms, self._line)

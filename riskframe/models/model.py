@@ -98,11 +98,14 @@ class Model:
         """What one tree's leaf counts for in the output."""
         return 1 / self.trees.count if self.family == FOREST else 1.0
 
+    def from_leaves(self, leaves: np.ndarray) -> np.ndarray:
+        """A tree model's output, given the sum of the leaves reached."""
+        return leaves / self.trees.count if self.family == FOREST else self.intercept + leaves
+
     def output(self, design: DesignMatrix) -> np.ndarray:
         """The output per design column; sums run in a fixed order, so equal stays tie exactly."""
         if self.family != LINEAR:
-            leaves = sum(trees.total(design) for trees in self.trees.groups())
-            return leaves / self.trees.count if self.family == FOREST else self.intercept + leaves
+            return self.from_leaves(sum(trees.total(design) for trees in self.trees.groups()))
         parts = (part for _, part in design.parts(self.coefficients))
         return self.intercept + sum(parts, np.zeros(design.stays))
 

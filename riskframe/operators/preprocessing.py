@@ -42,6 +42,7 @@ _PLAIN_DECIMAL = "0." + "#" * 340
 _NO_CODE = "double(NULL) AS code, bigint(NULL) AS whole"
 _NO_CATEGORY = f"struct(string(NULL) AS category, {_NO_CODE})"
 _CATEGORY = ("category", "code", "whole")
+_IS_KNOWN = "(category IS NOT NULL OR code IS NOT NULL)"
 
 
 def _table_places(features: Features, names: Sequence[str]) -> dict[str, Column]:
@@ -114,13 +115,14 @@ def _category_counts(rows: DataFrame, features: Features, subsets: Sequence[str]
     return (
         value_counts(rows, _category_values(features), subsets)
         .selectExpr("variable_no", "value.*", f"posexplode(array({per_subset})) AS (subset, rows)")
-        .where("rows > 0 AND (category IS NOT NULL OR code IS NOT NULL)")
+        .where("rows > 0")
     )
 
 
 def _most_frequent() -> Column:
     """Aggregates category counts to the most frequent code, the smallest on ties."""
-    return F.expr("min_by(struct(code, whole), struct(-rows, code, whole))").alias("mode")
+    preference = "struct(code IS NULL, -rows, code, whole)"
+    return F.expr(f"min_by(struct(code, whole), {preference})").alias("mode")
 
 
 def category_terms(
@@ -129,18 +131,22 @@ def category_terms(
     """Per subset, a term for each distinct value of each text and code feature."""
     counts = _category_counts(rows, features, subsets)
     per_feature = counts.groupBy("subset", "variable_no").agg(
-        _most_frequent(), (F.count("*") == 1).alias("is_constant")
+        _most_frequent(),
+        F.expr(f"count_if({_IS_KNOWN}) = 1 AS is_constant"),
+        F.expr(f"sum(IF({_IS_KNOWN}, 0, rows)) AS gaps"),
     )
     digits = f"IF(code = double(whole), string(whole), format_number(code, '{_PLAIN_DECIMAL}'))"
     label = F.coalesce("category", F.expr(digits))
     return (
         counts.join(F.broadcast(per_feature), ["subset", "variable_no"])
+        .where(_IS_KNOWN)
         .withColumns(_table_places(features, features.categorical))
         .withColumn("kind", F.when(F.col("code").isNull(), TEXT).otherwise(CODE))
         .withColumn("transformed_feature", F.concat_ws("_", "raw_feature", label))
         .withColumns({"fill": F.col("mode.code"), "whole_fill": F.col("mode.whole")})
         .withColumn("is_fill", F.expr("code = mode.code AND whole <=> mode.whole"))
-        .drop("variable_no", "mode")
+        .withColumn("rows", F.expr("rows + IF(is_fill, gaps, 0)"))
+        .drop("variable_no", "mode", "gaps")
     )
 
 
@@ -238,7 +244,7 @@ def impute_categories(
     """The text and code features of ``stays``, with ``missing`` and the commonest training code."""
     codes = features.of_kind(CODE)
     counts = _category_counts(rows, Features(dict.fromkeys(codes, CODE)), ALL_ROWS)
-    modes = counts.groupBy("variable_no").agg(_most_frequent()).collect()
+    modes = counts.where(_IS_KNOWN).groupBy("variable_no").agg(_most_frequent()).collect()
     fill_of = {i: whole if float(whole or 0) == code else code for i, (code, whole) in modes}
     types = dict(stays.dtypes)
     return stays.select(

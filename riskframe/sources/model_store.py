@@ -146,5 +146,7 @@ def load_models(
     models = [_from_row(heads.slice(places[name], 1)) for name in names or sorted(places)]
     if large := [model.name for model in models if model.family != LINEAR and not model.trees]:
         stored = locate_trees(table.where(F.col(MODEL).isin(large)), location, max_nodes)
+        if lost := set(large).difference(stored):
+            raise ValueError(f"No trees at {location} for: {', '.join(sorted(lost))}")
         models = [replace(model, trees=stored.get(model.name, model.trees)) for model in models]
     return models

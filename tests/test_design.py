@@ -5,7 +5,6 @@ import tracemalloc
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pytest
 
 from riskframe.functions import scoring
 from riskframe.functions.batches import Batch
@@ -34,6 +33,7 @@ def test_sparse_operations_equal_those_of_the_dense_matrix(design, rows, local_r
     dense = brute_force.design_matrix(terms, local_rows).T
     coefficients, weights = random.normal(size=(3, len(terms))), random.random((2, len(local_rows)))
     some = random.permutation(len(terms))[: len(terms) // 2]
+    units = np.flatnonzero([term.raw_feature == "icu_type" for term in terms])
     asked, stays = random.integers(0, dense.shape, (500, 2)).T
     for found, expected in [
         ([sparse[term] for term in range(len(terms))], dense),
@@ -42,8 +42,8 @@ def test_sparse_operations_equal_those_of_the_dense_matrix(design, rows, local_r
         (sum(part for _, part in sparse.parts(coefficients[0])), coefficients[0] @ dense),
         (sparse.sums(weights), weights @ dense.T),
         (sparse.sums(weights, squared=True), weights @ dense.T**2),
-        (sparse.products(weights[0]), dense * weights[0] @ dense.T),
-        (sparse.only(some).products(weights[0]), dense[some] * weights[0] @ dense[some].T),
+        (sparse.dense(some), dense[some]),
+        (sparse.forced(units)(dense[units, 0]).dense(units).T, [dense[units, 0]] * len(local_rows)),
         (sparse.nonzero(), (*np.nonzero(dense.T), dense.T[dense.T != 0])),
     ]:
         np.testing.assert_allclose(found, expected, atol=1e-9)
