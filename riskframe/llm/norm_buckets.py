@@ -18,6 +18,7 @@ BUCKET_VECTORS = 512
 FOCUS_COORDINATES = 4
 COORDINATE_THRESHOLD = 0.9
 NO_SCORE = np.iinfo(np.int64).min
+OVERFLOW = np.iinfo(np.int64).max
 
 # Bounds are computed in floating point, and widened by this much so that they lose no tie.
 SLACK = 1e-6
@@ -56,11 +57,20 @@ class Block:
         return (self.values / np.maximum(self.norms, 1)[:, None]).clip(-1, 1)
 
 
+def _exact(left: np.ndarray, right: np.ndarray, bound: float) -> np.ndarray:
+    """``left @ right`` in the cheapest type that holds ``bound``, cut off at ``OVERFLOW``."""
+    number = np.float64 if bound < 2.0**52 else np.int64 if bound < 2.0**62 else object
+    scores = left.astype(number) @ right.astype(number)
+    return (scores.clip(-OVERFLOW, OVERFLOW) if number is object else scores).astype(np.int64)
+
+
+def _bound(queries: Block, candidates: Block) -> float:
+    return queries.norms.max(initial=0) * candidates.norms.max(initial=0)
+
+
 def products(queries: Block, candidates: Block) -> np.ndarray:
     """All exact inner products, with ``NO_SCORE`` where a query meets itself."""
-    fits_double = queries.norms.max(initial=0) * candidates.norms.max(initial=0) < 2.0**52
-    number = np.float64 if fits_double else np.int64
-    scores = (queries.values.astype(number) @ candidates.values.astype(number).T).astype(np.int64)
+    scores = _exact(queries.values, candidates.values.T, _bound(queries, candidates))
     scores[queries.ids[:, None] == candidates.ids] = NO_SCORE
     return scores
 
@@ -90,7 +100,8 @@ def prune_by_coordinates(queries: Block, bucket: Block, cosines: np.ndarray):
         low = np.cos(np.minimum(angle + reach, np.pi)) - SLACK
         high = np.cos(np.maximum(angle - reach, 0)) + SLACK
         feasible &= (theirs[axis] >= low[:, None]) & (theirs[axis] <= high[:, None])
-    scores = [bucket.values[kept] @ values for kept, values in zip(feasible, queries.values)]
+    bound, pairs = _bound(queries, bucket), zip(feasible, queries.values)
+    scores = [_exact(bucket.values[kept], values, bound) for kept, values in pairs]
     return *np.nonzero(feasible), np.concatenate(scores)
 
 

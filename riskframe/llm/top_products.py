@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import doubles
 from riskframe.llm.arrays import longs
-from riskframe.llm.norm_buckets import SLACK, Block, kth_largest, products, search_block
+from riskframe.llm.norm_buckets import OVERFLOW, SLACK, Block, kth_largest, products, search_block
 from riskframe.llm.rows import column
 from riskframe.session import pin, share
 
 BAND_RATIO = 1.25
 LONGEST_VECTORS = 256
-MAX_NORM = 3e9
 
 _TILE = ["band", "shard", "block"]
 
@@ -35,13 +34,7 @@ def _measured(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame
         column(vector_column).cast("array<long>").alias("vector"),
     ).where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    too_long = F.raise_error(F.format_string("Products of vector %d may not fit a long", "id"))
-    return (
-        rows.groupBy("id")
-        .agg(F.max("vector").alias("vector"))
-        .withColumn("norm", norm)
-        .withColumn("norm", F.when(F.col("norm") <= MAX_NORM, F.col("norm")).otherwise(too_long))
-    )
+    return rows.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("norm", norm)
 
 
 def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -62,7 +55,7 @@ def _tiled(
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides, copied to the tiles in which a block of queries meets a shard of a band.
 
-    Bands are geometric ranges of length, so there are at most a hundred. A query goes only to the
+    Bands are geometric ranges of length, so there are about 200 at most. A query goes only to the
     bands whose longest vector could reach its floor, and a band that no query needs stays put.
     """
     level = F.floor(F.log(BAND_RATIO, F.col("norm") + 1))
@@ -108,7 +101,7 @@ def top_inner_products(
     candidate with its own id, ties go to the smaller id, and with fewer than ``k`` candidates all
     are returned. Rows with a null id, a null vector or a null component take no part. Rows that
     share an id count once, with the greatest of their vectors, and short vectors are padded with
-    zeros. A vector longer than ``MAX_NORM`` is an error, since its scores might overflow.
+    zeros. Vectors may have any length, but a returned score that does not fit a long is an error.
 
     No task holds more than about ``block_queries`` queries and ``shard_vectors`` candidates, even
     if all vectors are equal, and each returns at most ``k`` rows per query.
@@ -125,10 +118,12 @@ def top_inner_products(
         return pa.table(list(best), ["query_id", "id", "score"])
 
     tiles = queries.groupBy(*_TILE).cogroup(candidates.groupBy(*_TILE))
+    too_large = F.raise_error(F.format_string("A score of query %d exceeds a long", "query_id"))
+    checked = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(too_large)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return (
         tiles.applyInArrow(search, "query_id long, id long, score long")
         .withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
+        .select("query_id", "rank", F.col("id").alias(id_column), checked.alias("score"))
     )

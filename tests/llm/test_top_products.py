@@ -74,6 +74,16 @@ def test_returns_all_candidates_if_they_are_fewer(spark, vectors):
     ]
 
 
+def test_long_vectors_are_ranked_unless_a_returned_score_overflows(spark):
+    vectors = {1: [128, 1], 2: [256 * 2 * 10**7, 0], 3: [5, 5], 4: [-(2**62), 2**62], 5: [0, 9]}
+    rows = documents(spark, vectors.items(), SCHEMA)
+    found = top_inner_products(rows.where("vec_id <= 3"), rows, 3)
+    queries = {key: vectors[key] for key in (1, 2, 3)}
+    assert sorted(found.collect()) == [*brute_force(queries, vectors, 3)]
+    with pytest.raises(Exception, match="query 5 exceeds a long"):
+        top_inner_products(rows.where("vec_id = 5"), rows, 1).collect()
+
+
 def test_quantizing_rounds_down_and_refuses_unusable_vectors(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [-math.inf]]
     rows = documents(spark, enumerate(vectors), "vec_id long, embedding array<float>")
