@@ -69,9 +69,15 @@ ALLOW_LIST = (
     _WORDS,  # words, numbers, names and paths
     r"[A-Z_/+-]++",  # words in capitals
     r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",  # UUIDs
-    r"(?i).*(?:example|sample|placeholder|dummy|abcdefgh|01234567).*",  # stand-ins and alphabets
+    r".*\p{Alnum}EXAMPLE(?:KEY)?",  # keys in documentation
 )
 
+# Words and starts of alphabets that mark the letters and digits around them as a stand-in.
+STAND_INS = ("example", "sample", "placeholder", "dummy", "abcdefgh", "01234567")
+
+# A long run is measured this many windows at a time, until one of them looks random.
+WINDOWS_AT_ONCE = 256
+
 _FIXED_POINT = 1 << 30
 
 
@@ -142,13 +148,15 @@ class SecretScanner:
     """What counts as a secret.
 
     A string that wholly matches a pattern of ``allow_list`` is never reported for its entropy.
-    Matches of ``rules`` are always reported.
+    Nor is a stretch of letters and digits that holds one of ``stand_ins``, but what lies beyond the
+    next separator is judged by itself. Matches of ``rules`` are always reported.
     """
 
     rules: Sequence[Rule] = RULES
     classes: Sequence[CharacterClass] = CLASSES
     allow_list: Sequence[str] = ALLOW_LIST
     window: int = 20
+    stand_ins: Sequence[str] = STAND_INS
 
     def _run_of(self, alphabet: str) -> str:
         return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{self.window},}}"
@@ -157,6 +165,12 @@ class SecretScanner:
         choices = "|".join(f"(?:{pattern})" for pattern in self.allow_list)
         return ~value.rlike(rf"\A(?:{choices})\z")
 
+    def _without_stand_ins(self, value: Column) -> Column:
+        """``value`` with a space for each character of a stand-in, so that the others stay put."""
+        words = "|".join(map(re.escape, self.stand_ins)) or "(?!)"
+        first = rf"(?<!\p{{Alnum}})(?=\p{{Alnum}}*?(?i:{words}))"
+        return F.regexp_replace(value, rf"(?:\G(?!\A)|{first})\p{{Alnum}}", " ")
+
     @staticmethod
     def _ranked(found: Column, rank: int, offset: Column | int = 0) -> Column:
         return F.transform(
@@ -174,9 +188,13 @@ class SecretScanner:
         )
 
     def _by_class(self, candidate: Column, characters: CharacterClass) -> Column:
+        def reaches_limit(part: Column) -> Column:
+            return peak_entropy(part, characters.alphabet, self.window) >= characters.min_entropy
+
         def random_looking(run: Column) -> Column:
-            entropy = peak_entropy(run["value"], characters.alphabet, self.window)
-            return entropy >= characters.min_entropy
+            ahead = f"(?=(.{{{self.window},{WINDOWS_AT_ONCE + self.window - 1}}}))"
+            parts = F.regexp_extract_all(run["value"], F.lit(f"{ahead}.{{1,{WINDOWS_AT_ONCE}}}"))
+            return F.exists(parts, reaches_limit)
 
         runs = _located(candidate, self._run_of(characters.alphabet), self._suspect)
         return F.filter(runs, random_looking)
@@ -184,13 +202,17 @@ class SecretScanner:
     def _by_entropy(self, text: Column) -> Column:
         """One search finds the candidates; the runs of each class are then sought inside them."""
 
-        def inside(candidate: Column) -> Column:
+        def by_class(value: Column, start: Column) -> Column:
             found = (
-                self._ranked(self._by_class(candidate["value"], each), rank, candidate["start"])
+                self._ranked(self._by_class(value, each), rank, start)
                 for rank, each in enumerate(self.classes, len(self.rules))
             )
             return F.concat(*found)
 
+        def inside(candidate: Column) -> Column:
+            rest = self._without_stand_ins(candidate["value"])
+            return let(rest, lambda value: by_class(value, candidate["start"]))
+
         any_class = self._run_of("".join(each.alphabet for each in self.classes))
         return F.flatten(F.transform(_located(text, any_class, self._suspect), inside))
 

@@ -1,9 +1,11 @@
 """Every credential in this file is made up for the tests."""
 
+import base64
 import math
 import random
 import re
 import string
+import time
 from collections import Counter
 
 import pytest
@@ -92,6 +94,27 @@ def test_entropy_finds_unknown_keys_but_not_allowed_strings(spark):
     assert found == {**dict.fromkeys(harmless, []), **secret}
 
 
+def test_a_stand_in_word_hides_only_its_own_part_of_a_string(spark):
+    key = f"{RANDOM_KEY[:12]}/{RANDOM_KEY[12:]}"
+    around = ["https://api.test/samples/{}", "EXAMPLE_CO_KEY_{}", "{}-dummy", "myExampleApp/{}/v1"]
+    stand_ins = [f"sk_sample{RANDOM_KEY}", f"{key}/x1EXAMPLEKEY", "your-placeholder-Key9-goesHere"]
+    texts = [*(text.format(key) for text in around), *stand_ins]
+    masked = sorted(redact_secrets(documents(spark, enumerate(texts)), mask="#").collect())
+    expected = ["https://api.test/samples#", "EXAMPLE#", "#dummy", "myExampleApp#"]
+    assert [row.text for row in masked] == expected + stand_ins
+
+
+def test_long_runs_are_searched_everywhere_but_only_until_a_hit(spark):
+    padded = [f"{'j' * before}{RANDOM_KEY[:16]}{'j' * 30}" for before in range(230, 270)]
+    assert all(spans == [("entropy_base64", 0, len(t))] for t, spans in scan(spark, padded).items())
+    blob, seconds = base64.b64encode(random.Random(0).randbytes(750_000)).decode(), []
+    for text in (blob[:100], blob):
+        start = time.perf_counter()
+        assert ("entropy_base64", 0, len(text)) in scan(spark, [text])[text]
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 2 * seconds[0] + 2
+
+
 def test_keys_of_small_letters_and_digits_are_found(spark):
     # Made up for the test: a key of 3.62 bits, and one that reads as words between numbers.
     plain, wordlike = "q7z3v8x1k7q3zw8vm1yt", "qzv38xlm1kdr7wyb2nfh"
