@@ -49,7 +49,8 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 def standard_packing(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Sequences of 4096 tokens; the tokenizer is in ``TOKENIZER_DIR`` unless a folder is given."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(docs, Vocabulary(path, end_id=1, wordwise=True), BestFit(max_tokens=4096))
+    fit = BestFit(max_tokens=4096, max_documents=4096)
+    return pack_documents(docs, Vocabulary(path, end_id=1, wordwise=True), fit)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

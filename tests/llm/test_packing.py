@@ -95,3 +95,24 @@ def test_weights_decide_which_room_counts():
         BestFit(10, 3, weights=weights).place(lengths)[0] for weights in ((1, 0, 0), (0, 1, 0))
     )
     assert (by_tokens.tolist(), by_documents.tolist()) == ([0, 1, 1, 0], [0, 1, 1, 1])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 11), max_size=40), st.sampled_from(["norm", "dot"]))
+def test_each_piece_takes_the_sequence_that_the_rule_names(lengths, rule):
+    fit = BestFit(max_tokens=16, max_documents=4, max_attention=128, weights=(4, 2, 1), rule=rule)
+    capacity, rooms, expected = (16, 4, 128), [], []
+    for use in ((length, 1, length**2) for length in lengths):
+        misfits = {
+            number: sum(
+                weight * ((free - used) ** 2 if rule == "norm" else free * used) / whole**2
+                for weight, free, used, whole in zip(fit.weights, room, use, capacity)
+            )
+            for number, room in enumerate(rooms)
+            if all(free >= used for free, used in zip(room, use))
+        }
+        chosen = min(misfits, key=misfits.get, default=len(rooms))
+        rooms += [] if misfits else [capacity]
+        expected.append((chosen, 16 - rooms[chosen][0]))
+        rooms[chosen] = [free - used for free, used in zip(rooms[chosen], use)]
+    assert list(zip(*fit.place(np.array(lengths, int)))) == expected
