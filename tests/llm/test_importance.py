@@ -1,4 +1,7 @@
 import math
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,29 @@ def text(seed):
     return prose(seed, 80) if seed % 3 else prose(seed, 80).replace(" ", "### | ")
 
 
+def test_weights_equal_those_of_unhashed_counts(spark):
+    def grams(*texts):
+        return [gram for words in map(str.split, texts) for gram in (*words, *pairwise(words))]
+
+    texts, buckets = [text(seed % 2)[: 20 + 9 * seed] for seed in range(9)], 1 << 20
+    raw = documents(spark, enumerate(texts))
+    model = fit_importance(raw, raw.where("doc_id % 2 = 1"), buckets=buckets)
+    spaced = [re.sub("(#+)", r" \1", each) for each in texts]
+    in_raw, in_target = Counter(grams(*spaced)), Counter(grams(*spaced[1::2]))
+
+    def share(gram):
+        return (in_raw[gram] + 1) / (in_raw.total() + buckets)
+
+    def ratio(gram):
+        return (in_target[gram] + 10) / (share(gram) * in_target.total() + 10)
+
+    unused = (buckets - len(in_raw)) * ratio(None) * share(None)
+    total = unused + sum(ratio(gram) * share(gram) for gram in in_raw)
+    for row in weigh_importance(raw, model).collect():
+        logs = [math.log(ratio(gram) / total) for gram in grams(spaced[row.doc_id])]
+        assert (row.n_grams, row.log_weight) == pytest.approx((len(logs), sum(logs)))
+
+
 def test_resampling_keeps_unseen_texts_that_resemble_the_target(spark):
     raw = documents(spark, [*((seed, text(seed)) for seed in range(300)), (None, None)])
     model = fit_importance(raw, raw.where("doc_id % 3 = 1"), buckets=512)

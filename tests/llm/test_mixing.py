@@ -85,3 +85,13 @@ def test_the_mix_does_not_depend_on_partitions(spark, docs, planned):
 
 def test_empty_table_gives_an_empty_mix(spark):
     assert emit_copies(plan_mix(documents(spark, [], SCHEMA), [1])).collect() == []
+
+
+def test_copies_are_the_whole_numbers_that_one_offset_crosses(spark):
+    planned = plan_mix(documents(spark, ROWS, SCHEMA), (3, 2), budget=0.9).toPandas()
+    for _, own in planned.query("source_size > 0").groupby("source", dropna=False):
+        by_size = own.assign(expected=own.target / own.source_size).groupby("size")
+        so_far = by_size[["expected", "copies"]].sum().cumsum()
+        # floor(offset + expected) = copies confines the offset to [ahead, ahead + 1).
+        ahead = [0, *(so_far.copies - so_far.expected)]
+        assert max(ahead) < min(ahead) + 1 + 1e-4

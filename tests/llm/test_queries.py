@@ -3,6 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -69,9 +70,12 @@ def test_held_out_languages_are_right(run):
     assert (held_out.lang_pred == held_out.lang).mean() > 0.97
 
 
-def test_held_out_toxicity_is_right(run):
-    held_out = run(queries.toxicity_scores).query("held_out").dropna()
-    assert (held_out.predicted == held_out.toxic).mean() > 0.85
+def test_held_out_toxicity_is_right(spark, small_tables):
+    folder = Path(small_tables).with_name("sf0.1")
+    scored = queries.toxicity_scores(spark, str(folder)).toPandas()
+    held_out = scored.query("held_out").merge(pd.read_parquet(folder / "labels.parquet"))
+    found = (held_out.predicted * held_out.toxic).sum()
+    assert found / held_out.toxic.sum() > 0.85 and found / held_out.predicted.sum() > 0.85
 
 
 def test_quality_sample_keeps_the_good_documents(run):
@@ -117,6 +121,31 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(row.doc_id for row in packed if row.piece == 0) == mixed
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_directly(spark, name, stage):
+    texts = {1: None, 2: "", 3: " \n", 4: "12 + 34", 5: prose(5, 40), 6: prose(6, 30_000, "bb")}
+    rows = [(key, text, None, None, None) for key, text in texts.items()]
+    found = stage(spark, documents(spark, [*rows, rows[4]], DOCUMENTS), "").collect()
+    counts = Counter(row.doc_id for row in found)
+    assert name == "best_fit_packing" or all(map(untouched, found))
+    if name == "language_id":
+        assert counts == {5: 2, 6: 1}
+    elif name == "simhash_near_dedup":
+        assert counts == {1: 1, 4: 1, 5: 1, 6: 1}
+    elif name == "secret_scan":
+        lengths = {key: None if text is None else len(text) for key, text in texts.items()}
+        assert len(found) == 7 and {row.doc_id: row.n_chars for row in found} == lengths
+    elif name == "source_mixing":
+        assert 2 <= counts.pop(5) <= 4 and counts[6] >= 1 and max(counts.values()) <= 2
+    else:
+        assert counts[5] == 2 and [row.length for row in found if row.doc_id <= 2] == [1, 1]
+
+
+def test_only_tokens_limit_a_standard_sequence(spark):
+    packed = queries.standard_packing(documents(spark, [(key, None) for key in range(4_096)]))
+    assert packed.select("sequence_id").distinct().count() == 1
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
