@@ -2,6 +2,9 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
 folder. All but the last return the columns of ``documents``.
+
+Every stage reads texts of any length whole, and turns an empty table into an empty result. All but
+the last pass further columns through unchanged, whatever they are called.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts without letters, and those with few n-grams of any language that ``lang`` names.
 
     If no document names a language, nothing can be learned, and every text with a letter stays.
+    Null and empty texts go, a null ``lang`` only keeps a row from being learned from, and repeated
+    rows stay or go together.
     """
     filters = fit_language_filters(docs)
     if not filters.languages:
@@ -37,22 +42,36 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id."""
+    """Of documents whose SimHash fingerprints are linked, keep the one with the smallest id.
+
+    Null, empty and blank texts are all alike, so one of them stays, as does one of repeated rows.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and ``n_chars`` counted anew."""
+    """Keep every document, with its secrets masked and ``n_chars`` counted anew.
+
+    A null text stays null and gets a null count, an empty one gets 0, and repeated rows all stay.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share; a copy keeps its ``doc_id``."""
+    """Repeat or drop documents until each source has its share; a copy keeps its ``doc_id``.
+
+    A null source is a source of its own. Null and empty texts have no words, and so add nothing to
+    a share. Repeated rows are drawn one by one, and no row is taken more than twice.
+    """
     return emit_copies(standard_mix(_carrying(docs, "doc_id", "text", "source"))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every document, with its sequence and its offset there."""
+    """The token ids of every piece of every document, with its sequence and its offset there.
+
+    A null or empty text is one piece that holds just the end token. Repeated rows are all packed,
+    and columns other than the id and the text are ignored.
+    """
     return standard_packing(docs)
 
 
