@@ -8,6 +8,7 @@ that its filter would give by chance.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,9 +25,9 @@ from riskframe.session import pin, share
 
 UNDETERMINED = "und"
 PROBES = 3
-SLOTS_PER_GRAM = 12
+FALSE_POSITIVES = 0.011
 MAX_LANGUAGES = 4096
-MAX_FILTER_BYTES = 64 << 20
+MAX_FILTER_BYTES = 512 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _LOW_HALF = 0xFFFFFFFF
@@ -112,12 +113,14 @@ def _gram_counts(examples: DataFrame, orders: Sequence[int]) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def _fill_filters(typical: DataFrame, n_languages: int) -> np.ndarray:
+def _fill_filters(typical: DataFrame, n_languages: int, false_positives: float) -> np.ndarray:
     """Set bit ``language`` in the slots of each ``gram``; only the filters reach the session."""
     width = (n_languages + 7) // 8
     most_grams = typical.groupBy("language").count().agg(F.max("count")).first()[0] or 0
-    affordable = (MAX_FILTER_BYTES // width).bit_length() - 1
-    n_slots = 1 << min((most_grams * SLOTS_PER_GRAM).bit_length(), affordable)
+    slots_per_gram = math.ceil(-PROBES / math.log1p(-(false_positives ** (1 / PROBES))))
+    n_slots = 1 << (most_grams * slots_per_gram).bit_length()
+    if n_slots * width > MAX_FILTER_BYTES:
+        raise ValueError("The language filters are too large: raise min_share or false_positives")
 
     start = F.col("gram").bitwiseAND(_LOW_HALF)
     stride = F.shiftright("gram", 32).bitwiseOR(1)
@@ -140,6 +143,7 @@ def fit_language_filters(
     orders: Sequence[int] = (2, 3, 4),
     min_share: float = 1e-6,
     min_ratio: float = 0.2,
+    false_positives: float = FALSE_POSITIVES,
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> LanguageFilters:
@@ -147,7 +151,9 @@ def fit_language_filters(
 
     An n-gram is typical of a language if it makes up ``min_share`` of its n-grams, which bounds
     the filter's size, and is at least ``min_ratio`` as frequent as in any other language, which
-    keeps quotations and wrong labels out. Languages are ordered by their amount of text.
+    keeps quotations and wrong labels out. Languages are ordered by their amount of text. Filters
+    are sized to pass at most the share ``false_positives`` of foreign n-grams; if that takes more
+    than ``MAX_FILTER_BYTES``, it is an error.
     """
     examples = docs.select(
         column(lang_column).cast("string").alias("lang"), text_of(text_column).alias("text")
@@ -169,7 +175,7 @@ def fit_language_filters(
         .withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
         .where(F.col("share") >= min_ratio * F.col("highest"))
     )
-    masks = _fill_filters(pin(typical.select("language", "gram")), len(languages))
+    masks = _fill_filters(pin(typical.select("language", "gram")), len(languages), false_positives)
     fill = [np.mean(masks[:, bit // 8] >> bit % 8 & 1) for bit in range(len(languages))]
     return LanguageFilters(languages, tuple(orders), masks, np.array(fill) ** PROBES)
 

@@ -1,9 +1,11 @@
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from riskframe.llm import language
 from riskframe.llm.language import PROBES, fit_language_filters, identify_language
 from tests.llm.made_up import SYLLABLES, documents, prose, untouched
 
@@ -54,6 +56,33 @@ def test_false_positives_are_measured_and_taken_off(filters):
     assert replace(crowded, chance=chance).predict(mixed)[0]["lang_pred"].as_py() == second
 
 
+def test_sparse_filters_equal_exact_sets_of_typical_ngrams(spark, monkeypatch):
+    def grams(text):
+        words = [f" {word} " for word in text.split()]
+        return [w[at : at + n] for w in words for n in (2, 3, 4) for at in range(len(w) - n + 1)]
+
+    rows = [(seed, prose(seed, 30, name), name) for seed in range(3) for name in SYLLABLES]
+    table, counts = documents(spark, rows, SCHEMA), defaultdict(Counter)
+    for _, text, name in rows:
+        counts[name].update(grams(text))
+
+    def is_typical(gram, name):
+        shares = {other: own[gram] / own.total() for other, own in counts.items()}
+        return shares[name] >= max(1e-6, 0.2 * max(shares.values()))
+
+    sparse = fit_language_filters(table, false_positives=1e-7)
+    texts = [f"{prose(seed, 9, name)} {prose(seed, 5)}" for seed in (8, 9) for name in SYLLABLES]
+    expected = [
+        [np.mean([is_typical(gram, name) for gram in grams(text)]) for text in texts]
+        for name in sparse.languages
+    ]
+    assert sparse.chance.max() <= 1e-7
+    np.testing.assert_allclose(sparse.coverage(pa.array(texts)), expected, atol=1e-6)
+    monkeypatch.setattr(language, "MAX_FILTER_BYTES", sparse.masks.nbytes - 1)
+    with pytest.raises(ValueError, match="too large"):
+        fit_language_filters(table, false_positives=1e-7)
+
+
 def test_a_tie_goes_to_the_language_with_more_text(filters):
     blank = replace(filters, masks=np.zeros_like(filters.masks))
     assert blank.predict(pa.array(["a"])).to_pylist() == [
