@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import doubles
-from riskframe.llm.arrays import longs
+from riskframe.functions.columns import doubles, with_once
+from riskframe.llm.arrays import let, longs
 from riskframe.llm.fill_in_middle import fill_in_middle, restored_text
 from riskframe.llm.importance import fit_importance, gumbel_top_k, weigh_importance
 from riskframe.llm.language import fit_language_filters, identify_language
@@ -22,7 +22,6 @@ from riskframe.llm.simhash import near_duplicate_groups
 from riskframe.llm.tokens import Vocabulary
 from riskframe.llm.top_products import quantize, top_inner_products
 from riskframe.llm.toxicity import fit_toxicity, score_toxicity
-from riskframe.llm.vectors import is_finite
 from riskframe.llm.warc import read_warc, write_warc
 from riskframe.llm.whitening import Centre, fit_whitening, whiten
 from riskframe.operators.joins import salted_join
@@ -199,18 +198,18 @@ def _deviation(vector: Column, centre: Centre) -> Column:
     """
     n = centre.count
     means, rests = [total // n for total in centre.sums], [int(total % n) for total in centre.sums]
-    away = F.zip_with(vector, longs(means), lambda x, m: F.try_subtract(F.nvl(x, F.lit(0)), m))
 
     def decimal(value: int) -> Column:
         return F.lit(str(value)).cast("decimal(38)")
 
-    def total(terms: Column, weight: int) -> Column:
+    def dot(left: Column, right: Column, weight: int) -> Column:
+        terms = F.zip_with(left, right, lambda a, b: F.try_multiply(a, b))
         summed = F.aggregate(terms, F.lit(0).cast("long"), lambda a, b: F.try_add(a, b))
         return F.try_multiply(summed, decimal(weight))
 
-    squares = total(F.transform(away, lambda x: F.try_multiply(x, x)), n * n)
-    products = total(F.zip_with(away, longs(rests), lambda x, r: F.try_multiply(x, r)), 2 * n)
-    return squares - products + decimal(sum(rest**2 for rest in rests))
+    away = F.zip_with(vector, longs(means), lambda x, m: F.try_subtract(F.coalesce(x, F.lit(0)), m))
+    varying = let(away, lambda gap: dot(gap, gap, n * n) - dot(gap, longs(rests), 2 * n))
+    return varying + decimal(sum(rest**2 for rest in rests))
 
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,8 +218,9 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     ``deviation`` is its squared distance from their mean, times their number squared. Beyond some
     ten million vectors that outgrows a long and is null; ``wide_deviation`` still holds it.
     """
-    vectors = _table(spark, folder, "embeddings").where(is_finite(F.col("embedding")))
-    vectors = vectors.select("vec_id", quantize(F.col("embedding"), 256).alias("embedding"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    vectors = with_once(vectors, "embedding", quantize(F.col("embedding"), 256))
+    vectors = vectors.where("embedding IS NOT NULL")
     whitening = fit_whitening(vectors, components=4)
     deviation = _deviation(F.col("embedding"), whitening.centre)
     rows = whiten(vectors, whitening).withColumn("wide_deviation", deviation)

@@ -14,6 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from riskframe.llm.vectors import is_finite, padded_rows
 from riskframe.session import pin
 
 TRIANGLES_PER_MERGE = 16
+MERGE_BYTES = 256 << 20
 
 _TRIANGLE_SCHEMA = "part long, triangle binary"
 
@@ -98,10 +100,11 @@ def _triangle(vectors: DataFrame, centre: Centre) -> np.ndarray:
         return pa.table(folded(map(read, table.sort_by("part")["triangle"]), key[0].as_py()))
 
     triangles, parts = vectors.mapInArrow(reduce, _TRIANGLE_SCHEMA), vectors.rdd.getNumPartitions()
+    fan_in = max(2, min(TRIANGLES_PER_MERGE, MERGE_BYTES // (8 * width**2)))
     while parts > 1:
-        merged = triangles.withColumn("merged", F.expr(f"part DIV {TRIANGLES_PER_MERGE}"))
+        merged = triangles.withColumn("merged", F.expr(f"part DIV {fan_in}"))
         triangles = merged.groupBy("merged").applyInArrow(merge, _TRIANGLE_SCHEMA)
-        parts = math.ceil(parts / TRIANGLES_PER_MERGE)
+        parts = math.ceil(parts / fan_in)
     return read(triangles.toArrow()["triangle"][0])
 
 
@@ -161,8 +164,9 @@ def whiten(
 
     def project(vectors: pa.Array) -> pa.Array:
         centred = whitening.centre.centred(vectors)
-        return to_lists(_projected(centred, whitening.directions, whitening.variances).T)
+        whitened = to_lists(_projected(centred, whitening.directions, whitening.variances).T)
+        return pc.if_else(vectors.is_valid(), whitened, None)
 
     vector = column(vector_column)
     whitened = F.arrow_udf(project, "array<double>")(F.when(is_finite(vector), vector))
-    return embeddings.withColumn("whitened", F.when(is_finite(vector), whitened))
+    return embeddings.withColumn("whitened", whitened)

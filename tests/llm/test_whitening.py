@@ -134,3 +134,15 @@ def test_the_ready_made_run_equals_its_definition(spark, small_tables, tmp_path)
     np.testing.assert_allclose(whitened, expected * np.sign(expected[0] * whitened[0]), atol=1e-2)
     np.testing.assert_allclose(found["explained"][:4], values / covariance.trace(), rtol=1e-4)
     assert 0 < found["identity_error"].unique().to_pylist()[0] < 1e-9
+
+
+def test_the_identity_error_is_measured_and_not_assumed(spark, monkeypatch):
+    def twice_too_large(square, count):
+        values, directions = leading_directions(square, count)
+        return 2 * values, directions
+
+    monkeypatch.setattr(whitening, "leading_directions", twice_too_large)
+    fitted = fit_whitening(embeddings(spark, [[1.0], [2.0], [4.0]]))
+    assert fitted.identity_error == pytest.approx(0.75)
+    with pytest.raises(Exception, match="2 components instead of 1"):
+        whiten(embeddings(spark, [[1.0, 2.0]]), fitted).collect()
