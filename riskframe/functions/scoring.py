@@ -96,12 +96,14 @@ def output(model: Model) -> Column:
     return F.expr(_sum([double_literal(model.intercept), *linear_contributions(model)]))
 
 
+def to_log_odds(risk: Column) -> Column:
+    """A forest's probability as log-odds; it can be 0 or 1, so it is kept ``LEAST_RISK`` away."""
+    return -F.log(1 / F.least(F.greatest(risk, F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK)) - 1)
+
+
 def log_odds(model: Model) -> Column:
-    """The model's log-odds. A forest can be certain, so it is kept ``LEAST_RISK`` from 0 and 1."""
-    if model.family != FOREST:
-        return output(model)
-    risk = F.least(F.greatest(output(model), F.lit(LEAST_RISK)), F.lit(1 - LEAST_RISK))
-    return -F.log(1 / risk - 1)
+    """The model's log-odds for a row of raw features."""
+    return to_log_odds(output(model)) if model.family == FOREST else output(model)
 
 
 def probability(model: Model) -> Column:

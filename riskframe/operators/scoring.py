@@ -7,17 +7,17 @@ share of the stays past it, and the groups' outputs are added up by row.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import quoted, texts
-from riskframe.functions.scoring import output, probability
-from riskframe.models.model import Model, shared_features
+from riskframe.functions.columns import texts
+from riskframe.functions.scoring import log_odds, output, probability, to_log_odds
+from riskframe.models.model import Model
 from riskframe.operators.cohort import distinct_stays
+from riskframe.operators.tree_groups import model_inputs, with_group_sums
 from riskframe.roles import ICU, MODEL, OBSERVED, PREDICTED, Roles, require_columns
-from riskframe.session import one_task_per_core, pin, task_count
+from riskframe.session import pin, task_count
 
 HEAVY_NODES = 10_000
 
@@ -44,29 +44,17 @@ def forest_probability() -> Column:
     return F.expr(f"least(aggregate({in_order}, 0D, (total, one) -> total + one.output), 1D)")
 
 
-def _by_tree_group(numbered: DataFrame, model: Model, name: str) -> DataFrame:
-    """Each ``_row`` with the forest's probability as the column ``name``."""
-    stays = one_task_per_core(numbered)
-    outputs = (
-        stays.select("_row", F.lit(number).alias("part"), output(part).alias("output"))
-        for number, part in enumerate(model.parts())
-    )
-    return reduce(DataFrame.union, outputs).groupBy("_row").agg(forest_probability().alias(name))
-
-
 def _side_by_side(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns and ``probabilities``, an array with one per model.
-
-    A stream cannot be added up by row, but its batches are bounded, so its tasks walk all groups.
-    """
-    stays, columns = ready_for(stays, models), [probability(model) for model in models]
-    if not stays.isStreaming and any(model.is_divided for model in models):
-        needed = map(quoted, dict.fromkeys([*keep, *shared_features(models).names]))
-        stays = numbered = pin(stays.select(*needed, F.monotonically_increasing_id().alias("_row")))
-        for place, model in enumerate(models):
-            if model.is_divided:
-                columns[place] = name = f"_probability_{place}"
-                stays = stays.join(_by_tree_group(numbered, model, name).hint("merge"), "_row")
+    """The ``keep`` columns and ``probabilities``, an array with one per model."""
+    stays, columns, sums = ready_for(stays, models), [], {}
+    for place, model in enumerate(models):
+        if model.is_divided:
+            sums[f"_output_{place}"] = [F.array(output(part)) for part in model.parts()]
+            columns.append(F.least(F.col(f"_output_{place}")[0], F.lit(1.0)))
+        else:
+            columns.append(probability(model))
+    if sums:
+        stays = with_group_sums(model_inputs(stays, models, keep), sums)
     return stays.select(*keep, F.array(*columns).cast("array<double>").alias("probabilities"))
 
 
@@ -82,6 +70,15 @@ def score(stays: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> Dat
     return _by_model(_side_by_side(stays, models, keep), models, keep)
 
 
+def score_log_odds(stays: DataFrame, model: Model, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the model's ``log_odds`` for each stay."""
+    if model.is_divided:
+        stays, value = score(stays, [model], keep), to_log_odds(F.col("probability"))
+    else:
+        stays, value = ready_for(stays, [model]), log_odds(model)
+    return stays.select(*keep, value.alias("log_odds"))
+
+
 def score_distinct(stays: DataFrame, models: Sequence[Model], roles: Roles = ICU) -> DataFrame:
     """:func:`score` with one row per key. Copies go afterwards, so only scores are shuffled."""
     scored = distinct_stays(_side_by_side(stays, models, [roles.key]), roles)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from riskframe.functions.scoring import log_odds
-from riskframe.operators.scoring import ready_for
+from riskframe.operators.scoring import score_log_odds
 from riskframe.roles import require_columns
 from riskframe.sources.inputs import STAYS, Inputs
 from riskframe.sources.run_folder import SITES, RunFolder, report
@@ -24,8 +24,8 @@ def run_site_effects(
     """
     levels = {"hospital": inputs.roles.site, "diagnosis": diagnosis}
     require_columns(inputs.stays, levels.values(), STAYS)
-    saved = inputs.model(model)
-    rows = ready_for(inputs.training_rows, [saved])
-    effects = group_effects(rows, log_odds(saved), levels, roles=inputs.roles)
+    keep = [inputs.roles.key, inputs.roles.label, *levels.values()]
+    rows = score_log_odds(inputs.training_rows, inputs.model(model), keep)
+    effects = group_effects(rows, F.col("log_odds"), levels, roles=inputs.roles)
     tables = {"effects": report(effects, "level", *levels.values())}
     return RunFolder(inputs.spark, output).write(SITES, tables)["effects"]

@@ -24,7 +24,8 @@ def start_scoring(
     """Append each stay's key, ``keep`` columns and ``probability`` to a table, exactly once.
 
     A repeat may come at any later time, so the state holds every key seen, and nothing else.
-    Scoring comes first so that the shuffle carries predictions and not whole stays.
+    Scoring comes first so that this shuffle carries predictions and not whole stays. A forest that
+    outgrows a task takes a stage per group of trees, and each batch is handed through them.
     """
     scored = score(stays, [model], [roles.key, *keep]).drop(MODEL).dropDuplicates([roles.key])
     writer = scored.writeStream.format("parquet").option("path", f"{output}/predictions")

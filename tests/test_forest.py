@@ -10,7 +10,7 @@ from riskframe.explain.attribution import attribute, per_feature
 from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.permutation import permutation_importance
 from riskframe.models.specs import Forest
-from riskframe.operators.scoring import score
+from riskframe.operators.scoring import score, score_log_odds
 from riskframe.session import shared_folder
 from riskframe.sources import tree_store
 from riskframe.sources.model_store import load_models, save_models
@@ -147,11 +147,12 @@ def sharded(spark, forests, training, design, tmp_path_factory):
     "use",
     [
         lambda rows, models: score(rows, models, ["encounter_id"]),
+        lambda rows, models: score_log_odds(rows, *models, ["encounter_id", "hospital_id"]),
         lambda rows, models: per_feature(attribute(rows, models, ["encounter_id"])),
         lambda rows, models: partial_dependence(rows, models, ["age"]),
         permutation_importance,
     ],
-    ids=["scores", "shapley values", "dependence", "importance"],
+    ids=["scores", "log-odds", "shapley values", "dependence", "importance"],
 )
 def test_sharded_forest_gives_the_same_results(forests, sharded, rows, use):
     assert_same_rows(use(rows, [sharded]).toArrow(), use(rows, forests[:1]).toArrow())
@@ -174,7 +175,9 @@ def counting_reads(model, log):
 
 
 @pytest.mark.parametrize("groups", [1, 2])
-@pytest.mark.parametrize("use", ["scores", "dependence", "held out"])
+@pytest.mark.parametrize(
+    "use", ["scores", "dependence", "shapley values", "importance", "stream", "held out"]
+)
 def test_reads_of_a_forest_do_not_grow_with_batches(
     spark, sharded, rows, training, use, groups, tmp_path, request
 ):
@@ -187,6 +190,14 @@ def test_reads_of_a_forest_do_not_grow_with_batches(
         score(stays, [model], []).collect()
     elif use == "dependence":
         partial_dependence(stays, [model], ["ventilated_apache"]).collect()
+    elif use == "shapley values":
+        attribute(stays.where("encounter_id % 4 = 0"), [model], []).collect()
+    elif use == "importance":
+        permutation_importance(stays, [model], repeats=1)
+    elif use == "stream":
+        stays.write.parquet(str(tmp_path / "inbox"))
+        arriving = file_stream(spark, str(tmp_path / "inbox"))
+        scoring.start_scoring(arriving, model, str(tmp_path / "output")).awaitTermination()
     else:
         validation._held_out_scores(training, {0: model}, [EVERY_ROW])
     reads = Counter(log.read_text().split())
@@ -203,6 +214,16 @@ def test_groups_add_up_for_copies_and_held_out_rows(forests, sharded, rows, trai
     assert_same_rows(divided, whole)
 
 
+def test_groups_explain_copies_alike_beside_other_models(forests, sharded, rows):
+    few, models = rows.where("encounter_id % 10 = 0"), [forests[1], replace(sharded, name="large")]
+    explained = attribute(few.union(few), models, ["encounter_id", "age"]).collect()
+    alike = Counter((row.model, row.encounter_id, *row.parts) for row in explained)
+    assert set(alike.values()) == {2} and len(alike) == 2 * few.count()
+    for row in explained:
+        assert row.base_value + sum(row.parts) == pytest.approx(row.probability)
+    assert attribute(few.limit(0), models, []).collect() == []
+
+
 def test_loading_writes_nothing_and_a_model_can_replace_itself(
     spark, forests, sharded, tmp_path, monkeypatch
 ):
