@@ -7,6 +7,7 @@ in a tree, and only the last one, of width times width numbers, is decomposed.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -25,6 +26,7 @@ from riskframe.llm.bidiagonal import leading_directions
 from riskframe.llm.rows import column
 from riskframe.llm.vectors import is_finite, padded_rows
 from riskframe.session import pin
+from riskframe.sources import storage
 
 TRIANGLES_PER_MERGE = 16
 MERGE_BYTES = 256 << 20
@@ -170,3 +172,44 @@ def whiten(
     vector = column(vector_column)
     whitened = F.arrow_udf(project, "array<double>")(F.when(is_finite(vector), vector))
     return embeddings.withColumn("whitened", whitened)
+
+
+def unwhiten(rows: DataFrame, whitening: Whitening, whitened_column: str = "whitened") -> DataFrame:
+    """Add ``restored``, the vector that the whitened one stands for; nothing is shuffled.
+
+    With all components that is the original, and with fewer its nearest point on them. Components
+    may be cut off the end beforehand. It is null for an array that is null or not wholly finite.
+    """
+    mean = [float(total / whitening.centre.count) for total in whitening.centre.sums]
+    axes = whitening.directions.T * np.sqrt(whitening.variances)
+
+    def restore(whitened: pa.Array) -> pa.Array:
+        vectors = np.vecdot(padded_rows(whitened, axes.shape[1])[:, None], axes) + mean
+        return pc.if_else(whitened.is_valid(), to_lists(vectors.T), None)
+
+    whitened = column(whitened_column)
+    restored = F.arrow_udf(restore, "array<double>")(F.when(is_finite(whitened), whitened))
+    return rows.withColumn("restored", restored)
+
+
+def save_whitening(spark: SparkSession, whitening: Whitening, location: str) -> None:
+    """Write the fit to a new JSON file, so that later vectors are whitened to the same bits."""
+    saved = {
+        "count": whitening.centre.count,
+        "sums": [str(total) for total in whitening.centre.sums],
+        "directions": whitening.directions.tolist(),
+        "variances": whitening.variances.tolist(),
+        "total_variance": whitening.total_variance,
+        "identity_error": whitening.identity_error,
+    }
+    storage.publish_text(spark, location, json.dumps(saved))
+
+
+def load_whitening(spark: SparkSession, location: str) -> Whitening:
+    """The fit that :func:`save_whitening` wrote."""
+    saved = json.loads(storage.read_text(spark, location))
+    centre = Centre(saved["count"], tuple(map(Fraction, saved["sums"])))
+    variances = np.array(saved["variances"])
+    directions = np.reshape(saved["directions"], (len(variances), len(centre.sums)))
+    measures = saved["total_variance"], saved["identity_error"]
+    return Whitening(centre, directions, variances, *measures)

@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.llm import queries, whitening
 from riskframe.llm.bidiagonal import bidiagonalise, dqds, leading_directions
-from riskframe.llm.whitening import fit_whitening, whiten
+from riskframe.llm.whitening import fit_whitening, load_whitening, save_whitening, unwhiten, whiten
 from tests.llm.made_up import documents, plan_of, untouched
 
 UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -146,3 +146,30 @@ def test_the_identity_error_is_measured_and_not_assumed(spark, monkeypatch):
     assert fitted.identity_error == pytest.approx(0.75)
     with pytest.raises(Exception, match="2 components instead of 1"):
         whiten(embeddings(spark, [[1.0, 2.0]]), fitted).collect()
+
+
+@pytest.mark.parametrize("components", [None, 2])
+def test_a_saved_fit_whitens_alike_and_leads_back(spark, tmp_path, components):
+    vectors = 50 + np.random.default_rng(4).normal(size=(200, 5)) @ with_values(np.arange(1, 6))
+    rows, location = embeddings(spark, [*vectors, *UNUSABLE]), str(tmp_path / "fit.json")
+    fitted = fit_whitening(rows, components)
+    save_whitening(spark, fitted, location)
+    loaded = load_whitening(spark, location)
+    found = sorted(unwhiten(whiten(rows, loaded), loaded).collect())
+    assert [row[:-1] for row in found[:200]] == sorted(whiten(rows, fitted).collect())[:200]
+
+    centred = vectors - vectors.mean(axis=0)
+    kept = np.linalg.svd(centred).Vh[:components]
+    expected = vectors.mean(axis=0) + centred @ kept.T @ kept
+    np.testing.assert_allclose([row.restored for row in found[:200]], expected, atol=1e-10)
+    assert [row.restored for row in found[200:]] == [None] * len(UNUSABLE)
+    assert all(map(untouched, found))
+
+
+def test_the_fit_of_an_empty_table_can_be_saved_but_replaces_no_file(spark, tmp_path):
+    nothing, location = embeddings(spark, []), str(tmp_path / "fit.json")
+    save_whitening(spark, fit_whitening(nothing), location)
+    loaded = load_whitening(spark, location)
+    assert unwhiten(whiten(nothing, loaded), loaded).collect() == []
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, loaded, location)
