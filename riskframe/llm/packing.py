@@ -1,9 +1,14 @@
-"""Packing documents into training sequences, by best fit under several capacities at once."""
+"""Packing documents into training sequences, by best fit under several capacities at once.
+
+The task that tokenizes a text also packs it, among a bounded run of its neighbours. Sequences that
+come out full stay as they are. Only the others are shuffled and packed a second time, together with
+enough of the full ones to fill their gaps.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Literal
 
@@ -11,15 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskframe.llm.rows import column, text_of
-from riskframe.llm.tokens import Vocabulary, tokenize_pieces
+from riskframe.llm.rows import column, uniform
+from riskframe.llm.tokens import TOKEN_TYPE, Vocabulary, tokenizing
+from riskframe.session import pin
 
 SHARD_BYTES = 16 << 20
-SHARD_DOCUMENTS = 50_000
+SHARD_PIECES = 50_000
+# A sequence counts as full with no more than this share of its tokens free.
+SLACK = 0.001
+# Full sequences are undone to supply this many tokens for each one that the others have free.
+FILLERS_PER_GAP = 2
+
+_PLACES = "sequence_id long, offset long, _free long"
+_FIRST_REPACKED_ID = 1 << 62
 
 
 @dataclass(frozen=True)
@@ -77,42 +90,85 @@ class BestFit:
 DEFAULT_FIT = BestFit()
 
 
+def _runs(batches: Iterator[pa.RecordBatch], run_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive batches, gathered until they have ``run_bytes`` or ``SHARD_PIECES`` pieces."""
+    run, size, pieces = [], 0, 0
+    for batch in batches:
+        run.append(batch)
+        size, pieces = size + batch["ids"].nbytes, pieces + len(batch)
+        if size >= run_bytes or pieces >= SHARD_PIECES:
+            yield pa.Table.from_batches(run)
+            run, size, pieces = [], 0, 0
+    if run:
+        yield pa.Table.from_batches(run)
+
+
+def _packed(runs: Iterable[pa.Table], fit: BestFit, first_id: int = 0) -> Iterator[pa.RecordBatch]:
+    """Add ``_PLACES`` to each run, packed on its own: longest piece first, ties by id and piece."""
+    next_id = first_id + (TaskContext.get().partitionId() << 32)
+    for run in runs:
+        ties = [(name, "ascending") for name in (run.column_names[0], "piece", "ids")]
+        order = pc.sort_indices(run, [("length", "descending"), *ties]).to_numpy()
+        lengths, (sequences, offsets) = run["length"].to_numpy(), np.empty((2, len(run)), np.int64)
+        sequences[order], offsets[order] = fit.place(lengths[order])
+        free = fit.max_tokens - np.bincount(sequences, lengths).astype(np.int64)
+        places = {"sequence_id": next_id + sequences, "offset": offsets, "_free": free[sequences]}
+        for name, values in places.items():
+            run = run.append_column(name, [values])
+        next_id += len(free)
+        yield from run.to_batches(max_chunksize=1024)
+
+
+def _to_repack(placed: DataFrame, fit: BestFit, shard_bytes: int) -> tuple[Column, int]:
+    """Which pieces are packed again, always whole sequences, and in how many shards."""
+    has_gap = F.col("_free") > SLACK * fit.max_tokens
+    can_share = F.col("length") < fit.max_tokens
+    sums = F.count("*"), F.sum("length"), F.sum(F.when(F.col("offset") == 0, F.col("_free")))
+    by_gap = placed.where(can_share).groupBy(has_gap).agg(*sums)
+    totals = {row[0]: row[1:] for row in by_gap.collect()}
+    pieces, tokens, free = totals.get(True, (0, 0, 0))
+    full_pieces, full_tokens, _ = totals.get(False, (0, 0, 0))
+    undone = min(1.0, FILLERS_PER_GAP * free / max(full_tokens, 1))
+    by_size = (tokens + undone * full_tokens) * TOKEN_TYPE.itemsize / shard_bytes
+    shards = math.ceil(max(1, by_size, (pieces + undone * full_pieces) / SHARD_PIECES))
+    return can_share & (has_gap | (uniform(F.col("sequence_id")) < undone)), shards
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     fit: BestFit = DEFAULT_FIT,
     *,
+    ids_as: Callable[[Column], Column] | None = None,
     shard_bytes: int = SHARD_BYTES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """The pieces of :func:`tokenize_pieces`, each with a ``sequence_id`` and its ``offset`` there.
 
-    Only documents too long for a sequence are cut. Pieces are dealt in turn to shards of about
-    ``shard_bytes`` of text, and each shard is packed longest piece first, ties by id and piece.
-    Dealing needs no key, so copies and the pieces of one long text spread evenly; it costs about
-    half a sequence per shard. Repeated rows are all packed. Other columns are left out.
+    Only documents too long for a sequence are cut. About ``shard_bytes`` of token ids are packed at
+    a time. Little is shuffled if lengths are mixed within partitions, and up to everything if the
+    table is sorted by length. That shuffle deals pieces in turn, without a key, so copies spread
+    evenly. If only a digest of the ids is wanted, ``ids_as`` makes it before they are stored.
+
+    A null or empty text is just the end id, repeated rows are all packed, other columns are left
+    out, and an empty table gives no rows.
     """
-    n_docs, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(text_of(text_column)))).first()
-    shards = max(1, math.ceil((n_bytes or 0) / shard_bytes), math.ceil(n_docs / SHARD_DOCUMENTS))
-    pieces = tokenize_pieces(
-        docs, vocabulary, fit.piece_tokens, id_column=id_column, text_column=text_column
-    )
-    ties = [(name, "ascending") for name in (id_column, "piece", "ids")]
+    step = tokenizing(docs, vocabulary, fit.piece_tokens, id_column, text_column)
+    to_pieces = step.to_pieces
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (arrived := list(batches)):
-            return
-        shard = pa.Table.from_batches(arrived)
-        order = pc.sort_indices(shard, [("length", "descending"), *ties]).to_numpy()
-        sequences, offsets = np.empty((2, len(shard)), np.int64)
-        sequences[order], offsets[order] = fit.place(shard["length"].to_numpy()[order])
-        sequences += TaskContext.get().partitionId() << 32
-        shard = shard.append_column("sequence_id", [sequences]).append_column("offset", [offsets])
-        yield from shard.to_batches(max_chunksize=1024)
-
-    places = StructType.fromDDL("sequence_id long, offset long")
-    return pieces.repartition(shards).mapInArrow(pack, StructType([*pieces.schema, *places]))
+        return _packed(_runs(to_pieces(batches), shard_bytes), fit)
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
+            yield from _packed([pa.Table.from_batches(shard)], fit, _FIRST_REPACKED_ID)
+
+    placed = step.texts.mapInArrow(pack, StructType([*step.schema, *StructType.fromDDL(_PLACES)]))
+    placed = pin(placed.withColumn("ids", ids_as(F.col("ids"))) if ids_as else placed)
+    again, shards = _to_repack(placed, fit, shard_bytes)
+    loose = placed.where(again).select(*map(column, step.schema.names)).repartition(shards)
+    return placed.where(~again).union(loose.mapInArrow(repack, placed.schema)).drop("_free")
 
 
 def assemble_sequences(packed: DataFrame, *, id_column: str = "doc_id") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +46,15 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, (5, 2, 1), budget=1.5, max_copies=2)
 
 
-def standard_packing(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+def standard_packing(
+    docs: DataFrame,
+    tokenizer_folder: str | None = None,
+    ids_as: Callable[[Column], Column] | None = None,
+) -> DataFrame:
     """Sequences of 4096 tokens; the tokenizer is in ``TOKENIZER_DIR`` unless a folder is given."""
     path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     fit = BestFit(max_tokens=4096, max_documents=4096)
-    return pack_documents(docs, Vocabulary(path, end_id=1, wordwise=True), fit)
+    return pack_documents(docs, Vocabulary(path, end_id=1, wordwise=True), fit, ids_as=ids_as)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +81,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' checksum."""
-    packed = standard_packing(_table(spark, folder, "documents"))
-    return packed.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    packed = standard_packing(_table(spark, folder, "documents"), ids_as=F.crc32)
+    return packed.withColumnRenamed("ids", "ids_crc32")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -134,19 +135,18 @@ def _cut(ids: pa.Array, tokens: pa.Array, end_id: int, piece_tokens: int) -> lis
     return [ids.take(doc), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), data]
 
 
-def tokenize_pieces(
-    docs: DataFrame,
-    vocabulary: Vocabulary,
-    piece_tokens: int,
-    *,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Tokenize each text, close it with the end id, and cut it after every ``piece_tokens`` ids.
+class Tokenizing(NamedTuple):
+    """The step of :func:`tokenize_pieces`, for a task that goes on to work with the pieces."""
 
-    Returns the id, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and
-    ``ids`` as little-endian unsigned 32-bit numbers. An empty text is just the end id.
-    """
+    texts: DataFrame
+    to_pieces: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
+def tokenizing(
+    docs: DataFrame, vocabulary: Vocabulary, piece_tokens: int, id_column: str, text_column: str
+) -> Tokenizing:
+    """Check the vocabulary, send it to the executors, and prepare the cutting of ``docs``."""
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     if vocabulary.wordwise:
         trial, probe = _Encoder(definition), pa.array([_PROBE])
@@ -165,4 +165,21 @@ def tokenize_pieces(
                 columns = _cut(batch["id"][portion], tokens, vocabulary.end_id, piece_tokens)
                 yield pa.record_batch(columns, schema.names)
 
-    return texts.mapInArrow(tokenize, schema)
+    return Tokenizing(texts, tokenize, schema)
+
+
+def tokenize_pieces(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    piece_tokens: int,
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Tokenize each text, close it with the end id, and cut it after every ``piece_tokens`` ids.
+
+    Returns the id, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and
+    ``ids`` as little-endian unsigned 32-bit numbers. An empty text is just the end id.
+    """
+    texts, to_pieces, schema = tokenizing(docs, vocabulary, piece_tokens, id_column, text_column)
+    return texts.mapInArrow(to_pieces, schema)

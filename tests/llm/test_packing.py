@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskframe.llm import tokens
+from riskframe.llm import packing, tokens
 from riskframe.llm.packing import BestFit, assemble_sequences, pack_documents
 from riskframe.llm.tokens import Vocabulary
 from tests.llm.made_up import ODD_TEXTS, documents, prose
@@ -55,6 +55,27 @@ def test_every_token_lies_once_in_a_gapless_sequence(spark, vocabulary):
     assert not sequences
 
 
+def with_lengths(spark, length, count):
+    """Texts in eight partitions, whose number of tokens is the SQL expression ``length``."""
+    numbered = spark.range(0, count, 1, 8)
+    return numbered.selectExpr("id AS doc_id", f"repeat('a ', int({length}) - 1) AS text")
+
+
+def test_mixed_lengths_are_packed_almost_without_a_shuffle(spark):
+    docs = with_lengths(spark, "1 + pow(pmod(xxhash64(id), 100), 2) / 100", 6_000)
+    packed = pack_documents(docs, WORDS, BestFit(max_tokens=128), shard_bytes=30_000).toPandas()
+    shuffled = packed.length[packed.sequence_id >= packing._FIRST_REPACKED_ID].sum()
+    assert 0 < shuffled < 0.15 * packed.length.sum() and len(packed) == 6_000
+    filled = packed.groupby("sequence_id").length.sum()
+    assert filled.max() == 128 and len(filled) <= 1.003 * filled.sum() / 128
+
+
+def test_a_table_sorted_by_length_is_packed_as_tightly(spark):
+    docs = with_lengths(spark, "if(id < 200, 72, 8)", 1_600)
+    packed = pack_documents(docs, WORDS, BestFit(max_tokens=128)).toPandas()
+    assert packed.groupby("sequence_id").length.sum().tolist() == [128] * 200
+
+
 def test_empty_table_gives_no_sequences(spark):
     assert pack_documents(documents(spark, []), WORDS).collect() == []
 
