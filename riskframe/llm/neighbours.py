@@ -3,29 +3,36 @@
 A small tree over a sample divides the space into cells, and a crowded cell is dealt into several
 shards. Every query first searches one shard of its own cell, which gives it a radius. It then goes
 only to the other shards whose cell that radius touches, and they answer only with what lies inside.
-A task holds one shard at a time while its queries stream past, however many there are.
+
+The shards' trees are grown once and stored. A search shuffles nothing but its queries: a task reads
+one shard from storage, and its queries stream past, however many there are.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.batches import grouped
 from riskframe.llm.arrays import longs
 from riskframe.llm.rows import column, uniform
-from riskframe.llm.vantage_tree import LEAF_VECTORS, Shard, VantageTree
+from riskframe.llm.vantage_tree import LEAF_VECTORS, SHARD_SCHEMA, Shard, VantageTree
 from riskframe.llm.vectors import is_finite, padded_rows
-from riskframe.session import pin, share
+from riskframe.session import new_folder, pin, share
+from riskframe.sources import storage
 
 FACTOR = 2.0
+TRIAL_FACTORS = (8.0, 4.0, 2.0, 1.5)
 SHARD_BYTES = 64 << 20
 FEWEST_SHARDS = 6
 SAMPLE_BYTES = 64 << 20
@@ -75,62 +82,174 @@ class _Layout:
         copies = routed.withColumn("part", F.explode(F.sequence(F.lit(0), self.parts - 1)))
         return copies.where(F.struct(*_SHARD) != F.col("own")).drop("own")
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The rows in one partition for each ``shard``, which replaces their cell and part."""
+        first_of_cell = F.get(longs(np.cumsum([0, *self.shards])), F.col("cell").cast("int"))
+        numbered = rows.withColumn("shard", (first_of_cell + F.col("part")).cast("int"))
+        return numbered.drop(*_SHARD).repartitionById(sum(self.shards), "shard")
+
 
-def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+def _usable(frame: DataFrame, id_column: str, vector_column: str) -> tuple[DataFrame, int, int]:
+    """One usable ``vector`` per ``id``, their number, and the most components that one has."""
     rows = frame.select(
         column(id_column).cast("long").alias("id"), column(vector_column).alias("vector")
     )
     rows = rows.where("id IS NOT NULL AND exists(vector, x -> x != 0)")
-    return rows.where(is_finite(F.col("vector"))).groupBy("id").agg(F.max("vector").alias("vector"))
+    rows = rows.where(is_finite(F.col("vector")))
+    rows = pin(rows.groupBy("id").agg(F.max("vector").alias("vector")))
+    count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    return rows, count, width or 0
 
 
 def _plan(candidates: DataFrame, count: int, width: int, shard_bytes: int) -> _Layout:
     """Cut the space into cells by a sample of at most ``SAMPLE_BYTES``, then count every row."""
+    spark = candidates.sparkSession
+    if not count:
+        return _Layout(share(spark, VantageTree(np.zeros((1, width)), np.zeros(1))), width, (1,))
     shard_vectors = math.ceil(min(shard_bytes / (8 * width), count / FEWEST_SHARDS))
     size = min(SAMPLE_PER_CELL * math.ceil(count / shard_vectors), 1 + SAMPLE_BYTES // (8 * width))
     draw = uniform(F.lit("cells"), F.col("id"))
     sample = candidates.where(draw * count < 2 * size + 100).orderBy(draw, "id").limit(size)
     tree, _ = VantageTree.grown(padded_rows(sample.toArrow()["vector"], width), SAMPLE_PER_CELL)
-    shared = share(candidates.sparkSession, tree)
+    shared = share(spark, tree)
     sizes = dict(_Layout(shared, width).at_home(candidates).groupBy("cell").count().collect())
     shards = (math.ceil(sizes.get(cell, 1) / shard_vectors) for cell in range(tree.leaves))
     return _Layout(shared, width, tuple(shards))
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
-    """Bounded slices of sorted rows, each of one shard and all candidates or all queries."""
-    for batch in batches:
-        keys = np.column_stack([*(batch[name] for name in _SHARD), batch["radius"].is_valid()])
-        changes = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
-        edges = sorted({*range(0, len(batch), QUERY_BLOCK), *changes.tolist(), len(batch)})
-        for start, stop in pairwise(edges):
-            yield tuple(keys[start, :-1]), batch[start:stop]
+def _check_factor(factor: float) -> None:
+    if not 1 <= factor < math.inf:
+        raise ValueError("The factor must be finite and at least 1")
 
 
-def _search(
-    rows: DataFrame, layout: _Layout, k: int, factor: float, leaf_vectors: int
-) -> DataFrame:
-    """Each shard's answers to its queries, which are the ``rows`` that have a ``radius``."""
-    width = layout.width
+@dataclass(frozen=True, eq=False)
+class NeighbourIndex:
+    """The trees stored at ``location``, which answer for up to ``k`` neighbours.
 
-    def read(part: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        return part["id"].to_numpy(), padded_rows(part["vector"], width)
+    ``cells`` routes vectors, ``shards`` counts each cell's shards, and ``vacant`` lists those that
+    got no vector and so have no file. The trees themselves are only ever read by executors.
+    """
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_runs(batches), lambda run: run[0]):
-            offered, shard = [], None
-            for _, run in runs:
-                if run["radius"].null_count:
-                    offered.append(run)
-                elif offered:
-                    shard = shard or Shard(*read(pa.Table.from_batches(offered)), k, leaf_vectors)
-                    found = shard.search(*read(run), run["radius"].to_numpy(), factor)
-                    yield pa.record_batch(list(found), ["query_id", "id", "score"])
+    location: str
+    k: int
+    cells: VantageTree
+    shards: tuple[int, ...]
+    vacant: frozenset[int]
 
-    first_of_cell = F.get(longs(np.cumsum([0, *layout.shards])), F.col("cell").cast("int"))
-    placed = rows.repartitionById(sum(layout.shards), (first_of_cell + F.col("part")).cast("int"))
-    ordered = placed.sortWithinPartitions(*_SHARD, F.col("radius").isNotNull())
-    return ordered.mapInArrow(answer, "query_id long, id long, score double")
+    def _answers(self, asking: DataFrame, layout: _Layout, k: int, factor: float) -> DataFrame:
+        """What each shard finds within the ``radius`` of the queries that are sent to it."""
+        address = storage.for_arrow(asking.sparkSession, f"{self.location}/trees")
+        width, vacant = layout.width, self.vacant
+
+        def read(number: int) -> Shard:
+            rows = pq.read_table(f"{address}/shard={number}", partitioning=None, use_threads=False)
+            return Shard.from_table(rows, k, width)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = lru_cache(maxsize=1)(read)
+            for batch in batches:
+                by_shard = grouped(batch["shard"].to_numpy(), np.arange(len(batch)))
+                for number in by_shard.keys() - vacant:
+                    for start in range(0, len(by_shard[number]), QUERY_BLOCK):
+                        block = batch.take(by_shard[number][start : start + QUERY_BLOCK])
+                        ids, radii = block["id"].to_numpy(), block["radius"].to_numpy()
+                        vectors = padded_rows(block["vector"], width)
+                        found = held(number).search(ids, vectors, radii, factor)
+                        yield pa.record_batch(list(found), ["query_id", "id", "score"])
+
+        return layout.placed(asking).mapInArrow(answer, "query_id long, id long, score double")
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int | None = None,
+        factor: float = FACTOR,
+        *,
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> DataFrame:
+        """Each query's ``k`` nearest vectors: ``query_id``, ``rank`` from 1, the id and ``score``.
+
+        A branch is skipped unless it could hold a vector ``factor`` times nearer than the k-th
+        found. With a factor of 1 the search is exact, and otherwise no distance is more than
+        ``factor`` times the true one of its rank. Scores are always exact distances.
+
+        A query never finds its own id, ties go to the smaller id, and of fewer than ``k`` vectors
+        all are returned. Odd queries are treated as :func:`build_index` treats odd candidates.
+        """
+        _check_factor(factor)
+        k = self.k if k is None else k
+        if not 1 <= k <= self.k:
+            raise ValueError(f"This index answers for 1 to {self.k} neighbours")
+        queries, _, width = _usable(queries, id_column, vector_column)
+        cells = self.cells.widened(max(width, self.cells.width))
+        layout = _Layout(share(queries.sparkSession, cells), cells.width, self.shards)
+        queries = layout.dealt(layout.at_home(queries))
+        found = pin(self._answers(queries.withColumn("radius", F.lit(math.inf)), layout, k, factor))
+        radii = found.groupBy(F.col("query_id").alias("id")).agg(
+            F.when(F.count("*") == k, F.max("score")).alias("radius")
+        )
+        bounded = queries.join(radii.hint("merge"), "id", "left").fillna(math.inf, "radius")
+        found = found.union(self._answers(layout.abroad(bounded, factor), layout, k, factor))
+        ranking = Window.partitionBy("query_id").orderBy("score", "id")
+        return (
+            found.withColumn("rank", F.row_number().over(ranking))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", F.col("id").alias(id_column), "score")
+        )
+
+
+def build_index(
+    candidates: DataFrame,
+    k: int,
+    location: str | None = None,
+    *,
+    shard_bytes: int = SHARD_BYTES,
+    leaf_vectors: int = LEAF_VECTORS,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> NeighbourIndex:
+    """Index every candidate at an unused ``location``, by default in the shared folder.
+
+    Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite
+    component. Rows that share an id count once, with the greatest of their vectors, and short
+    vectors are padded with zeros. Other columns are ignored, and the index of an empty table finds
+    nothing. A task holds about ``shard_bytes`` of candidates, even if all are equal; the sample
+    only shapes the shards, and every candidate goes to one.
+    """
+    if k < 1:
+        raise ValueError("k must be positive")
+    spark = candidates.sparkSession
+    location = location or new_folder(spark, "neighbours")
+    candidates, count, width = _usable(candidates, id_column, vector_column)
+    layout = _plan(candidates, count, width, shard_bytes)
+
+    def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        vectors = padded_rows(rows["vector"], width)
+        leaves = Shard.grown(rows["id"].to_numpy(), vectors, k, leaf_vectors).to_table()
+        return leaves.append_column("shard", pa.repeat(key[0], len(leaves)))
+
+    by_shard = layout.placed(layout.dealt(layout.at_home(candidates))).groupBy("shard")
+    trees = by_shard.applyInArrow(grow, f"{SHARD_SCHEMA}, shard int")
+    trees.write.parquet(f"{location}/trees", partitionBy="shard", compression="zstd")
+    written = set(storage.subfolders(spark, f"{location}/trees", "shard="))
+    description = {
+        "k": k,
+        "vantages": layout.tree.value.vantages.tolist(),
+        "medians": layout.tree.value.medians.tolist(),
+        "shards": layout.shards,
+        "vacant": [each for each in range(sum(layout.shards)) if f"shard={each}" not in written],
+    }
+    storage.publish_text(spark, f"{location}/index.json", json.dumps(description))
+    return load_index(spark, location)
+
+
+def load_index(spark: SparkSession, location: str) -> NeighbourIndex:
+    """Open what :func:`build_index` wrote; an index that was not finished cannot be opened."""
+    saved = json.loads(storage.read_text(spark, f"{location}/index.json"))
+    cells = VantageTree(np.array(saved["vantages"]), np.array(saved["medians"]))
+    shards, vacant = tuple(saved["shards"]), frozenset(saved["vacant"])
+    return NeighbourIndex(location, saved["k"], cells, shards, vacant)
 
 
 def nearest_neighbours(
@@ -144,47 +263,11 @@ def nearest_neighbours(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` nearest candidates: ``query_id``, ``rank`` from 1, the id and ``score``.
-
-    A branch is skipped unless it could hold a vector ``factor`` times nearer than the k-th found.
-    With a factor of 1 the search is exact, and otherwise no distance is more than ``factor`` times
-    the true one of its rank; :func:`recall` helps to choose it. Scores are always exact distances.
-
-    A query never finds the candidate with its own id, ties go to the smaller id, and with fewer
-    than ``k`` candidates all are returned. Rows without an id take no part, nor do vectors that
-    are null, zero or hold a null or non-finite component. Rows that share an id count once, with
-    the greatest of their vectors, and short vectors are padded with zeros. Other columns are
-    ignored, and an empty table gives no rows. A task holds about ``shard_bytes`` of candidates,
-    even if all are equal; the sample only shapes the shards, and every candidate is in one.
-    """
-    if k < 1 or not 1 <= factor < math.inf:
-        raise ValueError("k must be positive, and the factor finite and at least 1")
-    sides = queries, candidates = [
-        pin(_usable(side, id_column, vector_column)) for side in (queries, candidates)
-    ]
-    sizes = [side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in sides]
-    (asked, count), widths = zip(*sizes)
-    found = candidates.selectExpr("id AS query_id", "id", "0D AS score").limit(0)
-    if asked and count:
-        layout = _plan(candidates, count, max(widths), shard_bytes)
-        queries, candidates = (layout.dealt(layout.at_home(side)) for side in sides)
-
-        def search(asking: DataFrame) -> DataFrame:
-            rows = candidates.unionByName(asking, allowMissingColumns=True)
-            return _search(rows, layout, k, factor, leaf_vectors)
-
-        found = pin(search(queries.withColumn("radius", F.lit(math.inf))))
-        radii = found.groupBy(F.col("query_id").alias("id")).agg(
-            F.when(F.count("*") == k, F.max("score")).alias("radius")
-        )
-        bounded = queries.join(radii.hint("merge"), "id", "left").fillna(math.inf, "radius")
-        found = found.union(search(layout.abroad(bounded, factor)))
-    ranking = Window.partitionBy("query_id").orderBy("score", "id")
-    return (
-        found.withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_column), "score")
-    )
+    """:func:`build_index` on ``candidates``, followed by one :meth:`NeighbourIndex.search`."""
+    _check_factor(factor)
+    names = {"id_column": id_column, "vector_column": vector_column}
+    index = build_index(candidates, k, shard_bytes=shard_bytes, leaf_vectors=leaf_vectors, **names)
+    return index.search(queries, k, factor, **names)
 
 
 def recall(found: DataFrame, exact: DataFrame, id_column: str = "vec_id") -> float:
@@ -192,3 +275,21 @@ def recall(found: DataFrame, exact: DataFrame, id_column: str = "vec_id") -> flo
     keys = ["query_id", id_column]
     hits = exact.select(keys).join(found.select(*keys, F.lit(1).alias("hit")), keys, "left")
     return hits.agg(F.expr("coalesce(try_divide(count(hit), count(*)), 1D)")).first()[0]
+
+
+def choose_factor(
+    index: NeighbourIndex,
+    probes: DataFrame,
+    target_recall: float = 0.95,
+    factors: Sequence[float] = TRIAL_FACTORS,
+    *,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> float:
+    """The largest of ``factors`` that reaches ``target_recall`` on some typical queries, else 1."""
+    names = {"id_column": id_column, "vector_column": vector_column}
+    exact = pin(index.search(probes, factor=1, **names))
+    for factor in sorted(factors, reverse=True):
+        if recall(index.search(probes, factor=factor, **names), exact, id_column) >= target_recall:
+            return factor
+    return 1.0

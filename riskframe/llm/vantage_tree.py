@@ -11,8 +11,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
-from riskframe.functions.batches import grouped
+from riskframe.functions.batches import from_bytes, grouped
 
 LEAF_VECTORS = 256
 VANTAGE_TRIALS = 8
@@ -20,6 +21,9 @@ SPREAD_SAMPLE = 64
 EXACT_CELLS = 2_000_000
 NOBODY = np.iinfo(np.int64).max
 
+# A tree has as many leaves as places for nodes, so a stored row holds one of each.
+SHARD_SCHEMA = "place long, vantage binary, median double, ids binary, vectors binary"
+
 # Bounds are widened by this share of the distances behind them, so that rounding loses no tie.
 SLACK = 1e-11
 
@@ -29,6 +33,10 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(left - right).sum(axis=-1))
 
 
+def _widened(vectors: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
+
+
 def _vantage(vectors: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Of a few random vectors, the one whose distances to some others are most spread."""
     trials, others = (random.choice(vectors, count) for count in (VANTAGE_TRIALS, SPREAD_SAMPLE))
@@ -62,6 +70,14 @@ class VantageTree:
     def leaves(self) -> int:
         return len(self.medians)
 
+    @property
+    def width(self) -> int:
+        return self.vantages.shape[1]
+
+    def widened(self, width: int) -> VantageTree:
+        """The same tree for vectors that are padded with zeros to ``width`` components."""
+        return type(self)(_widened(self.vantages, width), self.medians)
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf in which each vector falls."""
         nodes = np.ones(len(vectors), np.int64)
@@ -85,18 +101,40 @@ class VantageTree:
 
 
 class Shard:
-    """Vectors with ids, in a tree that answers for their ``k`` nearest.
+    """Vectors with ids, in the ``leaves`` of a tree that answers for their ``k`` nearest."""
 
-    Of equal vectors, only the k + 1 smallest ids can be an answer, so only those are kept.
-    """
+    def __init__(self, tree: VantageTree, leaves: list[tuple[np.ndarray, np.ndarray]], k: int):
+        self._tree, self._leaves, self._k, self.comparisons = tree, leaves, k, 0
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_size: int = LEAF_VECTORS):
+    @classmethod
+    def grown(
+        cls, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_size: int = LEAF_VECTORS
+    ) -> Shard:
+        """Of equal vectors, only the k + 1 smallest ids can be an answer, so only those stay."""
         _, copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
         order = np.lexsort((ids, copy_of))
         kept = order[np.arange(len(ids)) - np.searchsorted(copy_of[order], copy_of[order]) <= k]
-        self._k, (self._tree, members) = k, VantageTree.grown(vectors[kept], leaf_size)
-        self._leaves = [(ids[kept[rows]], vectors[kept[rows]]) for rows in members]
-        self.comparisons = 0
+        tree, members = VantageTree.grown(vectors[kept], leaf_size)
+        return cls(tree, [(ids[kept[rows]], vectors[kept[rows]]) for rows in members], k)
+
+    def to_table(self) -> pa.Table:
+        """The shard as rows of ``SHARD_SCHEMA``."""
+        ids, vectors = ([array.tobytes() for array in side] for side in zip(*self._leaves))
+        vantages = [vantage.tobytes() for vantage in self._tree.vantages]
+        columns = [np.arange(len(ids)), vantages, self._tree.medians, ids, vectors]
+        return pa.table(columns, ["place", "vantage", "median", "ids", "vectors"])
+
+    @classmethod
+    def from_table(cls, table: pa.Table, k: int, width: int) -> Shard:
+        """The inverse of :meth:`to_table`, for queries of ``width`` components."""
+        order, vantages, leaves = np.argsort(table["place"].to_numpy()), [], []
+        for row in order.tolist():
+            vantages.append(from_bytes(table["vantage"][row], float))
+            ids = from_bytes(table["ids"][row], np.int64)
+            vectors = from_bytes(table["vectors"][row], float).reshape(len(ids), -1)
+            leaves.append((ids, _widened(vectors, width)))
+        tree = VantageTree(np.array(vantages), table["median"].to_numpy()[order])
+        return cls(tree.widened(width), leaves, k)
 
     def _hits(self, leaf: int, own_ids: np.ndarray, queries: np.ndarray, radii: np.ndarray):
         """Query, id and exact distance of the leaf's vectors that a matrix product leaves open."""

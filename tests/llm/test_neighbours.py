@@ -3,9 +3,16 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 
 from riskframe.llm import neighbours, queries
-from riskframe.llm.neighbours import nearest_neighbours, recall
+from riskframe.llm.neighbours import (
+    build_index,
+    choose_factor,
+    load_index,
+    nearest_neighbours,
+    recall,
+)
 from riskframe.llm.vantage_tree import Shard
 from tests.llm.made_up import documents
 
@@ -70,7 +77,8 @@ def test_trees_prune_more_as_the_factor_grows():
     vectors, comparisons, recalls = clustered(20_000, 8), [], []
     truth = {(query, key) for query, _, key, _ in brute_force(vectors, 10, 400)}
     for factor in (1, neighbours.FACTOR, 8):
-        shard, asking = Shard(np.arange(len(vectors)), vectors, 10), np.arange(0, len(vectors), 400)
+        ids = np.arange(len(vectors))
+        shard, asking = Shard.grown(ids, vectors, 10), ids[::400]
         own, found, _ = shard.search(asking, vectors[asking], np.full(len(asking), np.inf), factor)
         comparisons.append(shard.comparisons / len(asking) / len(vectors))
         recalls.append(len(truth & set(zip(own.tolist(), found.tolist()))) / len(truth))
@@ -79,19 +87,34 @@ def test_trees_prune_more_as_the_factor_grows():
 
 
 def test_queries_skip_most_shards_and_a_hot_vector_fills_several(spark, monkeypatch):
-    sent, search_shards = [], neighbours._search
+    sent, place = [], neighbours._Layout.placed
 
-    def spy(rows, layout, *settings):
-        sent.append((rows.groupBy("cell", "part").agg({"*": "count", "radius": "count"}), layout))
-        return search_shards(rows, layout, *settings)
+    def spy(layout, rows):
+        sent.append((rows.groupBy("cell", "part").count().toPandas()["count"], layout))
+        return place(layout, rows)
 
-    monkeypatch.setattr(neighbours, "_search", spy)
+    monkeypatch.setattr(neighbours._Layout, "placed", spy)
     vectors = clustered(3_000, 3)
     vectors[1::3] = vectors[1]
     search(spark, vectors, 3, 30, factor=1)
-    counts, layout = sent[-1][0].toPandas(), sent[-1][1]
-    assert (counts["count(1)"] - counts["count(radius)"]).max() < 140
-    assert max(layout.shards) >= 10 and counts["count(radius)"].sum() < 100 * sum(layout.shards) / 5
+    (candidates, layout), (at_home, _), (abroad, _) = sent
+    assert candidates.sum() == 3_000 and candidates.max() < 140 and at_home.sum() == 100
+    assert max(layout.shards) >= 10 and abroad.sum() < 100 * sum(layout.shards) / 5
+
+
+def test_a_stored_index_serves_later_searches(spark, tmp_path):
+    vectors, location = clustered(400, 4), str(tmp_path / "odd name=50%25 é")
+    rows = table(spark, enumerate(vectors))
+    build_index(rows, 5, location, leaf_vectors=4)
+    index, probes = load_index(spark, location), rows.where("vec_id % 9 = 0")
+    assert sorted(index.search(probes, 3, factor=1).collect()) == brute_force(vectors, 3, 9)
+    longer = table(spark, [(-1, [*vectors[7], 3.0, 4.0])])
+    assert index.search(longer, 1, factor=1).collect() == [(-1, 1, 7, 5.0)]
+    assert choose_factor(index, probes, 1.0, [1.001, 1_000]) == 1.001
+    with pytest.raises(ValueError, match="1 to 5"):
+        index.search(probes, 6)
+    with pytest.raises(AnalysisException, match="already exists"):
+        build_index(rows, 5, location)
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
