@@ -12,11 +12,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.copies import with_copy_groups
-from riskframe.llm.words import Words, distinct_pairs, grouped, map_texts, portions
+from riskframe.llm.term_filter import TermFilter
+from riskframe.llm.words import Words, grouped, map_texts, portions
+from riskframe.operators.joins import lookup_join
+from riskframe.session import pin, small_frame
 
 STEM_LENGTHS = range(3, 9)
 WORD_VOTERS = 8
@@ -29,6 +32,8 @@ MIN_VOTER_EVIDENCE = 8.0
 MIN_VOTER_PRECISION = 0.75
 NOMINATIONS_PER_DOCUMENT = 3
 
+BROADCAST_TERMS = 200_000
+
 
 @dataclass(frozen=True)
 class Voter:
@@ -78,14 +83,13 @@ def _spellings(vocabulary: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return owners[order], pa.concat_arrays(terms).take(order)
 
 
-def match_terms(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the place in ``terms`` of a term that it has, ascending."""
+def match_terms(texts: pa.Array, terms: TermFilter) -> Words:
+    """Those of ``terms`` that each text has, once each."""
     words = Words.letters(texts)
     owners, spelled = _spellings(words.vocabulary)
-    places = pc.index_in(spelled, terms).fill_null(-1).to_numpy()
-    known = places >= 0
-    per_word = grouped(owners[known], places[known], len(words.vocabulary))
-    return distinct_pairs(*words.expand(per_word))
+    known = terms.features(spelled) >= 0
+    per_word = grouped(owners[known], spelled.filter(known), len(words.vocabulary))
+    return words.replace(per_word).once_per_text()
 
 
 def _document_counts(examples: DataFrame) -> DataFrame:
@@ -124,12 +128,12 @@ def _document_counts(examples: DataFrame) -> DataFrame:
     )
 
 
-def _telling_terms(examples: DataFrame) -> pa.Table:
-    """All terms that lean to toxic documents, surest first, and whether each is ``strong``."""
+def _telling_terms(examples: DataFrame) -> DataFrame:
+    """Each ``term`` that leans to toxic documents, its ``sureness``, and if it is ``strong``."""
     examples, groups = with_copy_groups(examples)
     rate = groups.agg(F.avg("label")).first()[0]
     if not rate or rate == 1:
-        return pa.table({"term": pa.array([], pa.string()), "strong": pa.array([], pa.bool_())})
+        return small_frame(groups.sparkSession, [], "term string, sureness double, strong boolean")
 
     def surprise(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0.0)
@@ -139,35 +143,45 @@ def _telling_terms(examples: DataFrame) -> pa.Table:
     # How far the term's share of toxic documents lies on the way from the base rate to 1.
     precision = (toxic / n - rate) / (1 - rate)
     strong = (evidence >= MIN_VOTER_EVIDENCE) & (precision >= MIN_VOTER_PRECISION)
-    return (
+    return pin(
         _document_counts(examples)
         .where((evidence >= MIN_FEATURE_EVIDENCE) & (precision >= MIN_FEATURE_PRECISION))
-        .orderBy((toxic / (n + 4)).desc(), "term")
-        .select("term", strong.alias("strong"))
-        .toArrow()
+        .select("term", (toxic / (n + 4)).alias("sureness"), strong.alias("strong"))
     )
 
 
-def learn_lexicons(examples: DataFrame) -> tuple[list[Voter], list[str]]:
+def _nominated(toxic: DataFrame, telling: DataFrame, terms: TermFilter) -> list[str]:
+    """The strong ones among each text's ``NOMINATIONS_PER_DOCUMENT`` surest terms, surest first."""
+
+    def held(texts: pa.Array) -> pa.Array:
+        found = match_terms(texts, terms)
+        return grouped(found.rows, found.vocabulary.take(found.codes), len(texts))
+
+    term = F.explode_outer(map_texts(held, "array<string>", F.col("text"))).alias("term")
+    pairs = pin(toxic.select(F.xxhash64("text").alias("digest"), term).distinct())
+    surest_first = (F.desc("sureness"), "term")
+    rank = F.row_number().over(Window.partitionBy("digest").orderBy(*surest_first))
+    ranked = lookup_join(pairs, telling, ["term"], BROADCAST_TERMS).withColumn("rank", rank)
+    chosen = ranked.where((F.col("rank") <= NOMINATIONS_PER_DOCUMENT) & F.col("strong"))
+    chosen = chosen.select("term", "sureness").distinct().toArrow()
+    return chosen.sort_by([("sureness", "descending"), ("term", "ascending")])["term"].to_pylist()
+
+
+def learn_lexicons(examples: DataFrame) -> tuple[list[Voter], TermFilter]:
     """From ``text`` and a 0/1 ``label``: word and stem voters, and all telling terms as features.
 
     Copies of a text, exact or near, add no evidence for its terms. A strong term joins a voter only
     if it is among the surest terms of some toxic document, which keeps out the innocent words that
-    merely accompany abuse.
+    merely accompany abuse. The voters are thus bounded by the examples' number, and the features
+    take a fixed space, however large the vocabulary is.
     """
     telling = _telling_terms(examples)
-    terms = telling["term"].combine_chunks()
-    places = map_texts(
-        lambda texts: grouped(*match_terms(texts, terms), len(texts)), "array<int>", F.col("text")
-    )
-    surest = F.explode_outer(F.slice(places, 1, NOMINATIONS_PER_DOCUMENT)).alias("place")
-    nominated = examples.where("label = 1").select(surest).distinct().toArrow().drop_null()
-    chosen = telling.take(np.sort(nominated["place"].to_numpy()))
-    chosen = chosen["term"].filter(chosen["strong"]).to_pylist()
+    terms = TermFilter.of(telling)
+    chosen = _nominated(examples.where("label = 1"), telling, terms)
 
     voters = []
     for kind, is_stem, count in (("words", False, WORD_VOTERS), ("stems", True, STEM_VOTERS)):
         own = [term for term in chosen if term.endswith("*") == is_stem]
         for number in range(min(count, len(own))):
             voters.append(Voter(f"learned_{kind}_{number}", tuple(own[number::count])))
-    return voters, terms.to_pylist()
+    return voters, terms

@@ -8,6 +8,7 @@ can recognise documents on which all voters abstain.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -31,6 +32,7 @@ from riskframe.llm.lexicons import (
     match_terms,
 )
 from riskframe.llm.rows import column, label_sample, text_of, with_fields
+from riskframe.llm.term_filter import TermFilter
 from riskframe.llm.words import distinct_pairs, grouped, map_texts
 from riskframe.operators.joins import lookup_join
 from riskframe.session import cached, pin, task_count
@@ -46,29 +48,32 @@ _BROADCAST_PATTERNS = 200_000
 
 @dataclass(frozen=True)
 class Evidence:
-    """The features of a text: first one per voter that fires, then one per term that it has."""
+    """The features of a text: first one per voter that fires, then those of its ``terms``."""
 
     voters: tuple[Voter, ...]
-    terms: pa.Array
+    terms: TermFilter
+    voter_terms: pa.Array
     term_votes: np.ndarray
 
     @classmethod
-    def of(cls, voters: Sequence[Voter], terms: Sequence[str]) -> Evidence:
-        votes = dict.fromkeys(terms, 0)
+    def of(cls, voters: Sequence[Voter], terms: TermFilter) -> Evidence:
+        votes = {}
         for bit, voter in enumerate(voters):
             for term in voter.terms:
                 votes[term] = votes.get(term, 0) | 1 << bit
-        masks = np.array(list(votes.values()), np.int64)
-        return cls(tuple(voters), pa.array(list(votes), pa.string()), masks)
+        listed, masks = list(votes), np.array([*votes.values(), 0], np.int64)
+        return cls(tuple(voters), terms.including(listed), pa.array(listed, pa.string()), masks)
 
     def __len__(self) -> int:
-        return len(self.voters) + len(self.terms)
+        return len(self.voters) + self.terms.width
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's votes as a bitmask, and the pairs of a text and a feature that it has."""
-        rows, places = match_terms(texts, self.terms)
+        held = match_terms(texts, self.terms)
+        rows, places = held.rows, self.terms.features(held.vocabulary)[held.codes]
+        listed = pc.index_in(held.vocabulary, self.voter_terms).fill_null(len(self.voter_terms))
         votes = np.zeros(len(texts), np.int64)
-        np.bitwise_or.at(votes, rows, self.term_votes[places])
+        np.bitwise_or.at(votes, rows, self.term_votes[listed.to_numpy()][held.codes])
         for bit, voter in enumerate(self.voters):
             if voter.pattern:
                 matched = pc.match_substring_regex(texts, voter.pattern)
@@ -124,7 +129,9 @@ def _soft_labels(kinds: DataFrame, evidence: Evidence) -> tuple[LabelModel, Data
     return model, judged.select("features", "count", toxic.alias("toxic"))
 
 
-def _fit_linear(soft: DataFrame, n_features: int, l2: float) -> tuple[np.ndarray, float]:
+def _fit_linear(
+    soft: DataFrame, n_features: int, l2: float, max_iter: int
+) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels: each row counts for both classes, by their chances.
 
     Every feature is a sign of toxicity, so no weight may be negative.
@@ -143,11 +150,13 @@ def _fit_linear(soft: DataFrame, n_features: int, l2: float) -> tuple[np.ndarray
         regParam=l2 / n_docs,
         lowerBoundsOnCoefficients=Matrices.dense(1, n_features, np.zeros(n_features)),
         standardization=False,
-        maxIter=40,
+        maxIter=max_iter,
         tol=1e-4,
     )
     with cached(vectors.drop("names").repartition(task_count(soft.sparkSession, n_rows))) as rows:
         fitted = regression.fit(rows)
+    if fitted.summary.totalIterations >= max_iter:
+        logging.getLogger(__name__).warning("The toxicity classifier reached max_iter=%d", max_iter)
     return fitted.coefficients.toArray(), fitted.intercept
 
 
@@ -158,6 +167,7 @@ def fit_toxicity(
     voters: Sequence[Voter] = STOCK_VOTERS,
     max_labelled: int = 50_000,
     l2: float = 0.1,
+    max_iter: int = 200,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
@@ -167,14 +177,16 @@ def fit_toxicity(
     Up to ``max_labelled`` labels, drawn by hash, are used to learn further voters and to anchor
     the label model; every term that they show to lean to toxic texts is a feature. Null labels are
     unknown, and of conflicting ones 1 wins. Votes are counted and the classifier is trained on
-    every document, after merging those with equal features; ``l2`` is its ridge penalty. Unlabelled
-    texts are never shuffled. Without documents, the model calls everything harmless.
+    every document, after merging those with equal features; ``l2`` is its ridge penalty, and a fit
+    that has not converged within ``max_iter`` steps is logged. Unlabelled texts are never shuffled,
+    and the model's size has a bound that no vocabulary changes. Without documents, the model calls
+    everything harmless.
     """
     if not 0 < len(voters) <= MAX_VOTERS - WORD_VOTERS - STEM_VOTERS:
         raise ValueError(f"Give between 1 and {MAX_VOTERS - WORD_VOTERS - STEM_VOTERS} voters")
     pool = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     if labels is None:
-        pool, learned, terms = pool.withColumn("label", F.lit(None).cast("int")), [], []
+        pool, learned, terms = pool.withColumn("label", F.lit(None).cast("int")), [], TermFilter()
     else:
         pool = pool.join(label_sample(labels, id_column, label_column, max_labelled), "id", "left")
         learned, terms = learn_lexicons(pool.where("label IS NOT NULL").drop("id"))
@@ -183,7 +195,7 @@ def fit_toxicity(
     found = map_texts(evidence.describe, "votes long, features array<int>", F.col("text"))
     kinds = pin(with_fields(pool, found).groupBy("votes", "features", "label").count())
     label_model, soft = _soft_labels(kinds, evidence)
-    return ToxicityModel(evidence, label_model, *_fit_linear(soft, len(evidence), l2))
+    return ToxicityModel(evidence, label_model, *_fit_linear(soft, len(evidence), l2, max_iter))
 
 
 def score_toxicity(
