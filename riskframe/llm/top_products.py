@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from riskframe.session import pin, share
 
 BAND_RATIO = 1.25
 LONGEST_VECTORS = 256
+TILE_BYTES = 32 << 20
+FEWEST_SHARDS = 6
+QUERIES_AT_ONCE = 4_096
 
 _TILE = ["band", "shard", "block"]
 
@@ -50,39 +54,48 @@ def _with_floors(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame
     return queries.mapInArrow(bound, "id long, vector array<long>, norm double, floor long")
 
 
+def _tile_sides(queries: DataFrame, candidates: DataFrame) -> tuple[int, int]:
+    """As many queries and candidates as take ``TILE_BYTES`` each, or fewer to make a few shards."""
+    extent = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))
+    (_, count), widths = zip(*(side.agg(*extent).first() for side in (queries, candidates)))
+    vectors = max(1, TILE_BYTES // (8 * (2 + max(widths))))
+    return vectors, min(vectors, 1 + count // FEWEST_SHARDS)
+
+
 def _tiled(
     queries: DataFrame, candidates: DataFrame, block_queries: int, shard_vectors: int
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides, copied to the tiles in which a block of queries meets a shard of a band.
 
     Bands are geometric ranges of length, so there are about 200 at most. A query goes only to the
-    bands whose longest vector could reach its floor, and a band that no query needs stays put.
+    bands whose longest vector could reach its floor. Each band deals just those queries into
+    blocks, so its candidates are copied only as often as they need, and not at all without any.
     """
     level = F.floor(F.log(BAND_RATIO, F.col("norm") + 1))
     needed_norm = F.col("floor") / F.greatest("norm", F.lit(0.5)) * (1 - SLACK)
-    n_queries, least_needed = queries.agg(F.count("*"), F.min(needed_norm)).first()
     bands = (
         candidates.groupBy(level.alias("level"))
         .agg(F.ceil(F.count("*") / shard_vectors).alias("shards"), F.max("norm").alias("top"))
-        .where(F.col("top") >= F.lit(least_needed))
         .collect()
     )
+    tops = F.posexplode(doubles(band.top for band in bands)).alias("band", "top")
+    queries = queries.select("*", tops).where(F.col("top") >= needed_norm)
+    needed = dict(queries.groupBy("band").agg(F.ceil(F.count("*") / block_queries)).collect())
     shards = F.get(longs(band.shards for band in bands), "band")
-    blocks = max(1, math.ceil(n_queries / block_queries))
+    blocks = F.get(longs(needed.get(band, 0) for band in range(len(bands))), "band")
     band = F.array_position(longs(band.level for band in bands), level).cast("int") - 1
-    queries = (
-        queries.select("*", F.posexplode(doubles(band.top for band in bands)).alias("band", "top"))
-        .where(F.col("top") >= needed_norm)
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    )
-    candidates = (
-        candidates.withColumn("band", band)
-        .where("band >= 0")
-        .withColumn("shard", F.pmod(F.xxhash64("id"), shards))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    candidates = candidates.withColumn("band", band).where(blocks > 0)
+
+    def each(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), count - 1))
+
+    def own(count: Column) -> Column:
+        return F.pmod(F.xxhash64("id"), count)
+
+    return (
+        queries.withColumn("shard", each(shards)).withColumn("block", own(blocks)),
+        candidates.withColumn("shard", own(shards)).withColumn("block", each(blocks)),
     )
-    return queries, candidates
 
 
 def top_inner_products(
@@ -90,8 +103,8 @@ def top_inner_products(
     candidates: DataFrame,
     k: int,
     *,
-    block_queries: int = 4096,
-    shard_vectors: int = 8192,
+    block_queries: int | None = None,
+    shard_vectors: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -104,17 +117,21 @@ def top_inner_products(
     zeros. Vectors may have any length, but a returned score that does not fit a long is an error.
 
     No task holds more than about ``block_queries`` queries and ``shard_vectors`` candidates, even
-    if all vectors are equal, and each returns at most ``k`` rows per query.
+    if all vectors are equal, and each returns at most ``k`` rows per query. By default each side
+    takes up to ``TILE_BYTES``; the larger the tiles, the fewer copies are shuffled.
     """
     if k < 1:
         raise ValueError("k must be positive")
     candidates = pin(_measured(candidates, id_column, vector_column))
     queries = pin(_with_floors(_measured(queries, id_column, vector_column), candidates, k))
-    queries, candidates = _tiled(queries, candidates, block_queries, shard_vectors)
+    block, shard = _tile_sides(queries, candidates)
+    sides = block_queries or block, shard_vectors or shard
+    queries, candidates = _tiled(queries, candidates, *sides)
 
     def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        own, theirs = Block.pair(asking, offered)
-        best = search_block(own, asking["floor"].to_numpy(), theirs, k)
+        (own, theirs), floors = Block.pair(asking, offered), asking["floor"].to_numpy()
+        turns = np.array_split(np.arange(len(own)), 1 + len(own) // QUERIES_AT_ONCE)
+        best = np.hstack([search_block(own[some], floors[some], theirs, k) for some in turns])
         return pa.table(list(best), ["query_id", "id", "score"])
 
     tiles = queries.groupBy(*_TILE).cogroup(candidates.groupBy(*_TILE))

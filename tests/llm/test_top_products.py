@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import norm_buckets
+from riskframe.llm import norm_buckets, top_products
 from riskframe.llm.norm_buckets import NO_SCORE, Block, search_block
 from riskframe.llm.top_products import quantize, top_inner_products
 from tests.llm.made_up import documents
@@ -89,3 +89,27 @@ def test_quantizing_rounds_down_and_refuses_unusable_vectors(spark):
     rows = documents(spark, enumerate(vectors), "vec_id long, embedding array<float>")
     found = sorted(rows.select("vec_id", quantize(F.col("embedding"), 256)).collect())
     assert [vector for _, vector in found] == [[128, -1], [], None, None, None, None]
+
+
+def test_a_band_is_copied_only_for_the_queries_that_need_it(spark, monkeypatch):
+    copies, tiled = {}, top_products._tiled
+
+    def spy(*arguments):
+        sides = tiled(*arguments)
+        copies.update(sides[1].groupBy("id").count().collect())
+        return sides
+
+    monkeypatch.setattr(top_products, "_tiled", spy)
+    monkeypatch.setattr(top_products, "QUERIES_AT_ONCE", 4)
+    # Long vectors answer all queries but the last, which needs the longest of the short ones.
+    offered = [[1_100 + key, 0] if key < 20 else [-key, 1] for key in range(60)]
+    asking = {100 + key: [1 + key, key % 3] for key in range(49)} | {200: [-1, 0]}
+    sides = (documents(spark, rows, SCHEMA) for rows in (asking.items(), enumerate(offered)))
+    found = top_inner_products(*sides, 2, block_queries=10, shard_vectors=8).collect()
+    expected = []
+    for key, vector in asking.items():
+        scores = np.dot(offered, vector).tolist()
+        best = sorted(range(60), key=lambda other: -scores[other])[:2]
+        expected += [(key, rank, other, scores[other]) for rank, other in enumerate(best, start=1)]
+    assert sorted(found) == expected
+    assert copies == dict.fromkeys(range(20), 5) | dict.fromkeys(range(55, 60), 1)
