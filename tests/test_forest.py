@@ -158,6 +158,13 @@ def test_sharded_forest_gives_the_same_results(forests, sharded, rows, use):
     assert_same_rows(use(rows, [sharded]).toArrow(), use(rows, forests[:1]).toArrow())
 
 
+def test_a_stored_forest_of_one_group_is_explained_alike(training, design, rows):
+    stored = fit_forests(training, [Fit("forest", replace(LEARNER, n_estimators=4), design)])
+    assert stored[0].is_stored and not stored[0].is_divided
+    explained = (attribute(rows, each, ["encounter_id"]) for each in (stored, in_memory(stored)))
+    assert_same_rows(*(per_feature(each).toArrow() for each in explained))
+
+
 def counting_reads(model, log):
     """The model with groups of trees that note every read in the file ``log``."""
 
