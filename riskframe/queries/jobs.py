@@ -60,7 +60,7 @@ def tune_run(spark: SparkSession, folder: str) -> DataFrame:
     written = run_tuning(Inputs(spark, folder), new_folder(spark, "tune"), presets.LOGISTIC_MODELS)
     winners = written["best_params_by_fold"].unionByName(written["final_best_params"])
     outer = written["cv_fold_metrics"].select(MODEL, FOLD, *METRICS)
-    return winners.join(outer, [MODEL, FOLD], "left")
+    return winners.drop("unconverged_fits").join(outer, [MODEL, FOLD], "left")
 
 
 def predict_run(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Fitting, grid search, cross-validation and nested cross-validation.
 
 Preprocessing and weights are refitted on every split, so held-out rows never leak into a model.
-Instead of looping over folds and candidates, each step hands all of its fits to a learner at once.
+Instead of looping over folds and candidates, each step hands its fits to a learner in waves.
+A search scores each wave before it fits the next, and keeps only the scores.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ from riskframe.training.dataset import (
     training_set,
 )
 from riskframe.training.forest import fit_forests
-from riskframe.training.logistic import fit_logistic
+from riskframe.training.logistic import fit_logistic, solve_logistic
+from riskframe.training.waves import waves
 
 FINAL = 0
 
@@ -47,10 +49,22 @@ _FITTERS = {Logistic: fit_logistic, Forest: fit_forests, Boosting: fit_boosting}
 
 
 class Trial(NamedTuple):
-    """A candidate and its mean ROC AUC over the inner folds that have both outcomes."""
+    """A candidate and its mean ROC AUC over the inner folds that have both outcomes.
+
+    ``unconverged_fits`` counts the folds on which a logistic candidate reached ``max_iter`` before
+    its ``tol``; the ROC AUC then understates or overstates what those settings give.
+    """
 
     learner: Learner
     roc_auc: float | None
+    unconverged_fits: int
+
+    @classmethod
+    def over_folds(cls, folds: Sequence[Trial]) -> Trial:
+        """One candidate's trials on single folds, taken together."""
+        defined = [fold.roc_auc for fold in folds if fold.roc_auc is not None]
+        mean = statistics.fmean(defined) if defined else None
+        return cls(folds[0].learner, mean, sum(fold.unconverged_fits for fold in folds))
 
 
 @dataclass(frozen=True)
@@ -69,10 +83,9 @@ class Validation:
 def fit_all(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """A model for each request, in order."""
     models = {}
-    for kind, fitter in _FITTERS.items():
-        places = [i for i, fit in enumerate(fits) if isinstance(fit.learner, kind)]
-        if places:
-            models.update(zip(places, fitter(training, [fits[i] for i in places])))
+    for places in waves(fits):
+        wave = [fits[place] for place in places]
+        models.update(zip(places, _FITTERS[type(wave[0].learner)](training, wave)))
     return [models[place] for place in range(len(fits))]
 
 
@@ -193,6 +206,18 @@ def _out_of_fold(
     )
 
 
+def _tried(training: TrainingSet, wave: Sequence[Fit], tests: Sequence[Split]) -> list[Trial]:
+    """Fit one wave, and measure each model on its own test rows."""
+    if isinstance(wave[0].learner, Logistic):
+        solved = solve_logistic(training, wave)
+        models = [solution.model for solution in solved]
+        short = [int(each.residual > fit.learner.tol) for each, fit in zip(solved, wave)]
+    else:
+        models, short = fit_all(training, wave), [0] * len(wave)
+    aucs = _held_out_aucs(training, models, tests)
+    return [Trial(fit.learner, aucs.get(place), short[place]) for place, fit in enumerate(wave)]
+
+
 def _search(
     training: TrainingSet,
     specs: Sequence[ModelSpec],
@@ -209,12 +234,12 @@ def _search(
                     variants[spec.name, number, learner].append(len(fits))
                     fits.append(Fit(spec.name, learner, design_for(train, spec.excluded)))
                     tests.append(test)
-    aucs = _held_out_aucs(training, fit_all(training, fits), tests)
-    searches = defaultdict(list)
-    for (name, number, learner), places in variants.items():
-        defined = [aucs[place] for place in places if aucs.get(place) is not None]
-        mean = statistics.fmean(defined) if defined else None
-        searches[name, number].append(Trial(learner, mean))
+    per_fold, searches = {}, defaultdict(list)
+    for places in waves(fits):
+        wave, own_tests = ([each[place] for place in places] for each in (fits, tests))
+        per_fold.update(zip(places, _tried(training, wave, own_tests)))
+    for (name, number, _), places in variants.items():
+        searches[name, number].append(Trial.over_folds([per_fold[place] for place in places]))
     return {
         search: sorted(trials, key=lambda trial: 1 if trial.roc_auc is None else -trial.roc_auc)
         for search, trials in searches.items()

@@ -91,7 +91,8 @@ def test_winners_equal_those_of_an_independent_search(training):
     for number, folds in enumerate(inner, start=1):
         aucs = {c: np.mean([held_out_auc(c, fold) for fold in folds]) for c in spec.candidates()}
         assert searches[spec.name, number][0].learner == max(aucs, key=aucs.get)
-        assert dict(searches[spec.name, number]) == pytest.approx(aucs, abs=2e-3)
+        found = {trial.learner: trial.roc_auc for trial in searches[spec.name, number]}
+        assert found == pytest.approx(aucs, abs=2e-3)
 
 
 def test_held_out_rows_do_not_leak_into_their_fold(validated, rows):
