@@ -54,7 +54,7 @@ def spearman_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def high_correlation_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs of features whose exact rank correlation is 0.8 or more in magnitude."""
     cohort = Inputs(spark, folder).cohort
-    return correlation.strong_pairs(correlation.spearman(cohort, ICU.features(cohort).numbers))
+    return correlation.collinear_pairs(cohort, ICU.features(cohort).numbers)
 
 
 def approx_spearman(spark: SparkSession, folder: str) -> DataFrame:
