@@ -5,7 +5,8 @@ shards. Every query first searches one shard of its own cell, which gives it a r
 only to the other shards whose cell that radius touches, and they answer only with what lies inside.
 
 The shards' trees are grown once and stored. A search shuffles nothing but its queries: a task reads
-one shard from storage, and its queries stream past, however many there are.
+one shard from storage, and its queries stream past, however many there are. Queries with the same
+vector are searched once, so that a large group of copies does not meet its own shards pair by pair.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from riskframe.llm.arrays import longs
 from riskframe.llm.rows import column, uniform
 from riskframe.llm.vantage_tree import LEAF_VECTORS, SHARD_SCHEMA, Shard, VantageTree
 from riskframe.llm.vectors import is_finite, padded_rows
+from riskframe.operators.joins import salted_join
 from riskframe.session import new_folder, pin, share
 from riskframe.sources import storage
 
@@ -38,6 +40,7 @@ FEWEST_SHARDS = 6
 SAMPLE_BYTES = 64 << 20
 SAMPLE_PER_CELL = 32
 QUERY_BLOCK = 4_096
+DIGEST_BYTES = 16
 
 _SHARD = ["cell", "part"]
 
@@ -117,6 +120,17 @@ def _plan(candidates: DataFrame, count: int, width: int, shard_bytes: int) -> _L
     return _Layout(shared, width, tuple(shards))
 
 
+def _handed_out(askers: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Each ``query_id``'s ``k`` nearest, without itself, among all ``found`` for its ``digest``."""
+    ranking = Window.partitionBy("digest").orderBy("score", "id")
+    best = found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k + 1)
+    lists = best.groupBy("digest").agg(F.expr("sort_array(collect_list(struct(score, id))) near"))
+    others = F.slice(F.filter("near", lambda each: each["id"] != F.col("query_id")), 1, k)
+    answered = salted_join(askers, lists.hint("merge"), ["digest"])
+    ranked = answered.select("query_id", F.posexplode(others))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.id", "col.score")
+
+
 def _check_factor(factor: float) -> None:
     if not 1 <= factor < math.inf:
         raise ValueError("The factor must be finite and at least 1")
@@ -152,12 +166,24 @@ class NeighbourIndex:
                 for number in by_shard.keys() - vacant:
                     for start in range(0, len(by_shard[number]), QUERY_BLOCK):
                         block = batch.take(by_shard[number][start : start + QUERY_BLOCK])
-                        ids, radii = block["id"].to_numpy(), block["radius"].to_numpy()
-                        vectors = padded_rows(block["vector"], width)
-                        found = held(number).search(ids, vectors, radii, factor)
-                        yield pa.record_batch(list(found), ["query_id", "id", "score"])
+                        vectors, radii = padded_rows(block["vector"], width), block["radius"]
+                        asker, *found = held(number).search(vectors, radii.to_numpy(), factor)
+                        digests = block["id"].take(asker)
+                        yield pa.record_batch([digests, *found], ["digest", "id", "score"])
+
+        return layout.placed(asking).mapInArrow(answer, "digest binary, id long, score double")
 
-        return layout.placed(asking).mapInArrow(answer, "query_id long, id long, score double")
+    def _found(self, vectors: DataFrame, width: int, k: int, factor: float) -> DataFrame:
+        """Answers that hold the ``k`` nearest of each of ``vectors``, whose ``id`` is a digest."""
+        cells = self.cells.widened(max(width, self.cells.width))
+        layout = _Layout(share(vectors.sparkSession, cells), cells.width, self.shards)
+        vectors = pin(layout.dealt(layout.at_home(vectors)))
+        found = pin(self._answers(vectors.withColumn("radius", F.lit(math.inf)), layout, k, factor))
+        radii = found.groupBy(F.col("digest").alias("id")).agg(
+            F.when(F.count("*") == k, F.max("score")).alias("radius")
+        )
+        bounded = vectors.join(radii.hint("merge"), "id", "left").fillna(math.inf, "radius")
+        return found.union(self._answers(layout.abroad(bounded, factor), layout, k, factor))
 
     def search(
         self,
@@ -182,21 +208,12 @@ class NeighbourIndex:
         if not 1 <= k <= self.k:
             raise ValueError(f"This index answers for 1 to {self.k} neighbours")
         queries, _, width = _usable(queries, id_column, vector_column)
-        cells = self.cells.widened(max(width, self.cells.width))
-        layout = _Layout(share(queries.sparkSession, cells), cells.width, self.shards)
-        queries = layout.dealt(layout.at_home(queries))
-        found = pin(self._answers(queries.withColumn("radius", F.lit(math.inf)), layout, k, factor))
-        radii = found.groupBy(F.col("query_id").alias("id")).agg(
-            F.when(F.count("*") == k, F.max("score")).alias("radius")
-        )
-        bounded = queries.join(radii.hint("merge"), "id", "left").fillna(math.inf, "radius")
-        found = found.union(self._answers(layout.abroad(bounded, factor), layout, k, factor))
-        ranking = Window.partitionBy("query_id").orderBy("score", "id")
-        return (
-            found.withColumn("rank", F.row_number().over(ranking))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_column), "score")
-        )
+        digest = F.unhex(F.sha2(F.col("vector").cast("string"), 256)).substr(1, DIGEST_BYTES)
+        distinct = queries.select(digest.alias("id"), "vector").distinct()
+        # One more is sought, as one of them may be the query itself.
+        found = self._found(distinct, width, k + 1, factor)
+        askers = pin(queries.select(F.col("id").alias("query_id"), digest.alias("digest")))
+        return _handed_out(askers, found, k).withColumnRenamed("id", id_column)
 
 
 def build_index(
@@ -226,7 +243,7 @@ def build_index(
 
     def grow(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         vectors = padded_rows(rows["vector"], width)
-        leaves = Shard.grown(rows["id"].to_numpy(), vectors, k, leaf_vectors).to_table()
+        leaves = Shard.grown(rows["id"].to_numpy(), vectors, k + 1, leaf_vectors).to_table()
         return leaves.append_column("shard", pa.repeat(key[0], len(leaves)))
 
     by_shard = layout.placed(layout.dealt(layout.at_home(candidates))).groupBy("shard")

@@ -110,10 +110,10 @@ class Shard:
     def grown(
         cls, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_size: int = LEAF_VECTORS
     ) -> Shard:
-        """Of equal vectors, only the k + 1 smallest ids can be an answer, so only those stay."""
+        """Of equal vectors, only the k smallest ids can be an answer, so only those stay."""
         _, copy_of = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
         order = np.lexsort((ids, copy_of))
-        kept = order[np.arange(len(ids)) - np.searchsorted(copy_of[order], copy_of[order]) <= k]
+        kept = order[np.arange(len(ids)) - np.searchsorted(copy_of[order], copy_of[order]) < k]
         tree, members = VantageTree.grown(vectors[kept], leaf_size)
         return cls(tree, [(ids[kept[rows]], vectors[kept[rows]]) for rows in members], k)
 
@@ -136,7 +136,7 @@ class Shard:
         tree = VantageTree(np.array(vantages), table["median"].to_numpy()[order])
         return cls(tree.widened(width), leaves, k)
 
-    def _hits(self, leaf: int, own_ids: np.ndarray, queries: np.ndarray, radii: np.ndarray):
+    def _hits(self, leaf: int, queries: np.ndarray, radii: np.ndarray):
         """Query, id and exact distance of the leaf's vectors that a matrix product leaves open."""
         ids, vectors = self._leaves[leaf]
         self.comparisons += len(queries) * len(ids)
@@ -145,17 +145,17 @@ class Shard:
         rough = left @ (-2 * right.T) + theirs
         limits = radii**2 - own
         if len(ids) > self._k:
-            limits = np.minimum(limits, np.partition(rough, self._k, axis=1)[:, self._k])
+            limits = np.minimum(limits, np.partition(rough, self._k - 1, axis=1)[:, self._k - 1])
         query, row = np.nonzero(rough <= (limits + SLACK * (own + theirs.max()))[:, None])
         parts = np.array_split(np.arange(len(row)), 1 + len(row) * left.shape[1] // EXACT_CELLS)
         exact = np.concatenate([distances(queries[query[at]], vectors[row[at]]) for at in parts])
-        kept = (exact <= radii[query]) & (ids[row] != own_ids[query])
+        kept = exact <= radii[query]
         return query[kept], ids[row[kept]], exact[kept]
 
     def search(
-        self, own_ids: np.ndarray, queries: np.ndarray, radii: np.ndarray, factor: float
+        self, queries: np.ndarray, radii: np.ndarray, factor: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, vector id and distance of each query's nearest others, up to its radius.
+        """The query's place, id and distance of each query's nearest vectors, up to its radius.
 
         A query looks in its own leaf first, and then wherever a vector could be ``factor`` times
         nearer than its k-th so far.
@@ -164,7 +164,7 @@ class Shard:
         best, nearest = np.full((len(queries), k), np.inf), np.full((len(queries), k), NOBODY)
 
         def visit(leaf: int, asking: np.ndarray) -> None:
-            query, ids, exact = self._hits(leaf, own_ids[asking], queries[asking], radii[asking])
+            query, ids, exact = self._hits(leaf, queries[asking], radii[asking])
             changed = np.unique(asking[query])
             owner = np.append(np.repeat(changed, k), asking[query])
             ids, exact = np.append(nearest[changed], ids), np.append(best[changed], exact)
@@ -180,4 +180,4 @@ class Shard:
         for leaf, asking in self._tree.within(queries, reach):
             visit(leaf, asking[home[asking] != leaf])
         found = best < np.inf
-        return own_ids[np.nonzero(found)[0]], nearest[found], best[found]
+        return np.nonzero(found)[0], nearest[found], best[found]

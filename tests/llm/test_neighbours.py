@@ -78,22 +78,28 @@ def test_trees_prune_more_as_the_factor_grows():
     truth = {(query, key) for query, _, key, _ in brute_force(vectors, 10, 400)}
     for factor in (1, neighbours.FACTOR, 8):
         ids = np.arange(len(vectors))
-        shard, asking = Shard.grown(ids, vectors, 10), ids[::400]
-        own, found, _ = shard.search(asking, vectors[asking], np.full(len(asking), np.inf), factor)
+        shard, asking = Shard.grown(ids, vectors, 11), ids[::400]
+        own, found, _ = shard.search(vectors[asking], np.full(len(asking), np.inf), factor)
         comparisons.append(shard.comparisons / len(asking) / len(vectors))
-        recalls.append(len(truth & set(zip(own.tolist(), found.tolist()))) / len(truth))
+        recalls.append(len(truth & set(zip(asking[own].tolist(), found.tolist()))) / len(truth))
     assert 0.4 > comparisons[0] > comparisons[1] > comparisons[2]
     assert recalls[0] == 1 and recalls[1] > 0.95
 
 
-def test_queries_skip_most_shards_and_a_hot_vector_fills_several(spark, monkeypatch):
-    sent, place = [], neighbours._Layout.placed
+@pytest.fixture
+def sent(monkeypatch):
+    """For each shuffle to the shards, how many rows each of them gets, and the layout."""
+    shuffles, place = [], neighbours._Layout.placed
 
     def spy(layout, rows):
-        sent.append((rows.groupBy("cell", "part").count().toPandas()["count"], layout))
+        shuffles.append((rows.groupBy("cell", "part").count().toPandas()["count"], layout))
         return place(layout, rows)
 
     monkeypatch.setattr(neighbours._Layout, "placed", spy)
+    return shuffles
+
+
+def test_queries_skip_most_shards_and_a_hot_vector_fills_several(spark, sent):
     vectors = clustered(3_000, 3)
     vectors[1::3] = vectors[1]
     search(spark, vectors, 3, 30, factor=1)
@@ -102,6 +108,22 @@ def test_queries_skip_most_shards_and_a_hot_vector_fills_several(spark, monkeypa
     assert max(layout.shards) >= 10 and abroad.sum() < 100 * sum(layout.shards) / 5
 
 
+def test_copies_of_a_query_are_searched_once_and_each_leaves_out_only_itself(spark, sent):
+    vectors = clustered(900, 3)
+    vectors[::3] = vectors[0]
+    found = search(spark, vectors, 4, 3, factor=1, shard_vectors=30).collect()
+    assert sorted(found) == brute_force(vectors, 4, 3)
+    (_, layout), (at_home, _), (abroad, _) = sent
+    assert max(layout.shards) >= 10 and at_home.sum() == 1 and abroad.max() == 1
+
+
+def test_a_query_that_shares_only_its_id_with_a_candidate_still_skips_it(spark):
+    candidates = table(spark, [(key, [float(key)]) for key in range(1, 6)])
+    asking = table(spark, [(2, [1.25]), (5, [1.25]), (9, [1.25])])
+    found = nearest_neighbours(asking, candidates, 2, factor=1).sort("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [1, 3, 1, 2, 1, 2]
+
+
 def test_a_stored_index_serves_later_searches(spark, tmp_path):
     vectors, location = clustered(400, 4), str(tmp_path / "odd name=50%25 é")
     rows = table(spark, enumerate(vectors))
