@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.functions.batches import Batch, batch_lines, code_key
+from riskframe.functions.batches import Batch, batch_lines, code_key, grouped
 from riskframe.models.terms import INDICATOR, Term
 from riskframe.roles import CODE, NUMERIC, TEXT, Features
 
@@ -113,11 +113,35 @@ class DesignMatrix:
         sums[:, self.scaled_terms] = weights @ (self.scaled**2 if squared else self.scaled).T
         return sums[:, :-1]
 
-    def dense(self, terms: np.ndarray) -> np.ndarray:
-        """The lines of a bounded number of distinct ``terms``."""
+    def _places_in(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's place among ``terms``; their number stands for any other term, or none."""
         place = np.full(self.width + 1, len(terms))
         place[terms] = np.arange(len(terms))
-        lines = np.zeros((len(terms) + 1, self.stays))
+        return place
+
+    def products(self, weights: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """The weighted sums of the products of any two of a bounded number of distinct ``terms``.
+
+        Categories are not expanded: one meets the scaled terms only on its own stays, and two meet
+        in a weighted count. No weight may be negative.
+        """
+        place, size, root = self._places_in(terms), len(terms) + 1, np.sqrt(weights)
+        scaled, named = place[self.scaled_terms], place.take(self.hot)
+        by_stay = np.multiply(self.scaled.T, root[:, None], order="C")
+        sums, with_scaled = np.zeros((size, size)), np.zeros((size, len(scaled)))
+        stays = np.tile(np.arange(self.stays), len(named))
+        for line in named:
+            np.add.at(sums.ravel(), (line * size + named).ravel(), weights.take(stays))
+        for category, own in grouped(named.ravel().astype(np.min_scalar_type(size)), stays).items():
+            if category < len(terms):
+                with_scaled[category] = root.take(own) @ by_stay.take(own, axis=0)
+        with_scaled[scaled] = by_stay.T @ by_stay
+        sums[:, scaled], sums[scaled] = with_scaled, with_scaled.T
+        return sums[:-1, :-1]
+
+    def dense(self, terms: np.ndarray) -> np.ndarray:
+        """The lines of a bounded number of distinct ``terms``."""
+        place, lines = self._places_in(terms), np.zeros((len(terms) + 1, self.stays))
         lines[place[self.scaled_terms]] = self.scaled
         lines[place.take(self.hot), np.arange(self.stays)] = 1
         return lines[:-1]

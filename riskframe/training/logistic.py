@@ -68,9 +68,8 @@ class _Probe:
                 curvature = np.where(against > 0, weights / (4 + np.abs(against)), curvature)
                 mixed = self.curvature_mix[None] @ curvature
                 moments = (mixed.sum(), design.sums(mixed), design.sums(mixed, squared=True))
-                coupled = design.dense(self.coupled)
-                coupled *= np.sqrt(mixed)
-                yield "hessian", np.concatenate([*moments, coupled @ coupled.T], axis=None)
+                products = design.products(mixed[0], self.coupled)
+                yield "hessian", np.concatenate([*moments, products], axis=None)
 
     def unflatten(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Two numbers per term, and a matrix over the coupled terms."""

@@ -43,13 +43,15 @@ def test_sparse_operations_equal_those_of_the_dense_matrix(design, rows, local_r
         (sparse.sums(weights), weights @ dense.T),
         (sparse.sums(weights, squared=True), weights @ dense.T**2),
         (sparse.dense(some), dense[some]),
+        (sparse.products(weights[0], some), dense[some] * weights[0] @ dense[some].T),
+        (sparse.products(weights[1], np.arange(len(terms))), dense * weights[1] @ dense.T),
         (sparse.forced(units)(dense[units, 0]).dense(units).T, [dense[units, 0]] * len(local_rows)),
         (sparse.nonzero(), (*np.nonzero(dense.T), dense.T[dense.T != 0])),
     ]:
         np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
-def scan_cost(categories):
+def scan_cost(categories, with_hessian=False):
     """Seconds and bytes for the loss and gradient of 20,000 rows with forty measurements."""
     random, count = np.random.default_rng(0), 20_000
     terms = [Term(f"x{i}", f"x{i}", "numeric", None, None, 0.0, 0.0, 1.0) for i in range(40)]
@@ -58,7 +60,8 @@ def scan_cost(categories):
     batch = Batch(random.normal(size=(40, count)), random.choice(categories, (1, count)), words)
     rows = Rows(np.arange(count), random.integers(0, 2, count), batch)
     encoder, points = Encoder(terms, features_of(terms)), np.zeros((4, len(terms) + 1))
-    probe = logistic._Probe(EVERY_ROW, encoder, np.arange(40), points, np.ones((4, 2)), None)
+    coupled, mix = np.arange(len(terms)), np.ones(4) if with_hessian else None
+    probe = logistic._Probe(EVERY_ROW, encoder, coupled, points, np.ones((4, 2)), mix)
     seconds = []
     tracemalloc.start()
     for _ in range(7):
@@ -75,6 +78,11 @@ def test_a_scan_costs_about_the_same_with_a_hundred_times_the_categories():
     assert seconds < 3 and memory < 1.2
 
 
+def test_a_hessian_scan_does_not_expand_its_categories():
+    _, memory = scan_cost(600, with_hessian=True) / scan_cost(6, with_hessian=True)
+    assert memory < 1.3
+
+
 def test_thousands_of_categories_meet_the_conditions_of_a_minimum(spark):
     random = np.random.default_rng(1)
     site, x = random.integers(0, 5_000, 20_000), random.normal(size=20_000)
