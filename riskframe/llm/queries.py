@@ -18,7 +18,7 @@ from riskframe.llm.mixing import plan_mix
 from riskframe.llm.neighbours import nearest_neighbours
 from riskframe.llm.packing import BestFit, pack_documents
 from riskframe.llm.rows import label_sample
-from riskframe.llm.secret_scan import RULES, find_secrets
+from riskframe.llm.secret_scan import RULES, SecretScanner, find_secrets
 from riskframe.llm.simhash import near_duplicate_groups
 from riskframe.llm.tokens import Vocabulary
 from riskframe.llm.top_products import quantize, top_inner_products
@@ -107,7 +107,10 @@ def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: a count per rule, a digest of the rules' spans, and all spans."""
+    """Each document's secrets: a count per rule, a digest of the rules' spans, and all spans.
+
+    A rule's span is its whole match, so that of an assignment starts at the name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -117,8 +120,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
         return F.array_join(each, ",")
 
-    kinds = [rule.kind for rule in RULES]
-    return find_secrets(_table(spark, folder, "documents")).select(
+    kinds, scanner = [rule.kind for rule in RULES], SecretScanner(whole_matches=True)
+    return find_secrets(_table(spark, folder, "documents"), scanner).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

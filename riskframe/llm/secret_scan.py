@@ -81,26 +81,36 @@ WINDOWS_AT_ONCE = 256
 _FIXED_POINT = 1 << 30
 
 
-def _located(text: Column, pattern: str, wanted: Callable[[Column], Column], group: int = 0):
+def _located(
+    text: Column,
+    pattern: str,
+    wanted: Callable[[Column], Column],
+    group: int = 0,
+    whole: bool = False,
+) -> Column:
     """``start``, ``end`` and ``value`` of the wanted leftmost, non-overlapping matches.
 
+    The value is the match's ``group``, and so is the span unless the ``whole`` match is asked for.
     Spark reports no match positions, so they are added up from the lengths of the matches and of
     the gaps between them. A text without a wanted match is searched only once.
     """
 
-    def place(values: Column, ends: Column) -> Column:
+    def place(values: Column, matches: Column, ends: Column) -> Column:
         def span(value: Column, at: Column) -> Column:
-            start = ends[at] - F.length(value)
+            start = ends[at] - F.length(matches[at] if whole else value)
             return F.struct(start.alias("start"), ends[at].alias("end"), value.alias("value"))
 
         return F.filter(F.transform(values, span), lambda found: wanted(found["value"]))
 
-    def locate(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
+    def measure(values: Column, matches: Column) -> Column:
         steps = F.zip_with(
             F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match)
         )
-        placed = let(running(steps, lambda a, b: a + b), lambda ends: place(values, ends))
+        return let(running(steps, lambda a, b: a + b), lambda ends: place(values, matches, ends))
+
+    def locate(values: Column) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
+        placed = let(matches, lambda found: measure(values, found))
         return F.when(F.exists(values, wanted), placed).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
@@ -149,7 +159,8 @@ class SecretScanner:
 
     A string that wholly matches a pattern of ``allow_list`` is never reported for its entropy.
     Nor is a stretch of letters and digits that holds one of ``stand_ins``, but what lies beyond the
-    next separator is judged by itself. Matches of ``rules`` are always reported.
+    next separator is judged by itself. Matches of ``rules`` are always reported: just the secret
+    in them or, with ``whole_matches``, also the name that it is assigned to.
     """
 
     rules: Sequence[Rule] = RULES
@@ -157,6 +168,7 @@ class SecretScanner:
     allow_list: Sequence[str] = ALLOW_LIST
     window: int = 20
     stand_ins: Sequence[str] = STAND_INS
+    whole_matches: bool = False
 
     def _run_of(self, alphabet: str) -> str:
         return f"[{re.escape(''.join(sorted(set(alphabet))))}]{{{self.window},}}"
@@ -183,9 +195,10 @@ class SecretScanner:
         )
 
     def _by_rule(self, text: Column, rule: Rule) -> Column:
-        return _located(
-            text, rule.pattern, lambda value: F.length(value) >= rule.min_length, rule.group
-        )
+        def long_enough(value: Column) -> Column:
+            return F.length(value) >= rule.min_length
+
+        return _located(text, rule.pattern, long_enough, rule.group, self.whole_matches)
 
     def _by_class(self, candidate: Column, characters: CharacterClass) -> Column:
         def reaches_limit(part: Column) -> Column:

@@ -93,13 +93,21 @@ def test_checksums_are_those_of_the_token_ids(run):
 
 def test_secret_digests_list_the_spans_of_the_rules(run):
     for row in run(queries.secret_spans).itertuples():
-        spans = literal_spans(row.text)
+        spans = literal_spans(row.text, whole_matches=True)
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert Counter(assign=row.n_assign, access=row.n_access, hex=row.n_hex) == Counter(kinds)
 
 
+def test_an_assignment_is_listed_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    # Credentials made up for the test; the second value is one character too short.
+    rows = [(1, f'😀 Token = "{HEX}" password=made-up-one', None, None, None)]
+    documents(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    [row], listed = queries.secret_spans(spark, str(tmp_path)).collect(), "assign:2:27,hex:11:27"
+    assert row == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     texts = {key: prose(key, 60) for key in range(10, 70)}
     # A password and gibberish, both made up for the test.

@@ -38,9 +38,9 @@ RULES = {
 }
 
 
-def literal_spans(text):
+def literal_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, length) in RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -66,6 +66,14 @@ def test_rules_equal_plain_regular_expressions(spark):
     assert scan(spark, []) == {}
 
 
+def test_whole_matches_equal_plain_regular_expressions(spark):
+    chance = random.Random(4)
+    texts = [*ODD_TEXTS, *("".join(chance.choices(FRAGMENTS, k=40)) for _ in range(300))]
+    for text, spans in scan(spark, texts, SecretScanner(whole_matches=True)).items():
+        expected = literal_spans(text, whole_matches=True)
+        assert [span for span in spans if span.kind in RULES] == expected
+
+
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark):
     def entropy(window):
         return -sum(n / len(window) * math.log2(n / len(window)) for n in Counter(window).values())
