@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "300",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.local.dir": str(tmp_path_factory.mktemp("local")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[4]", settings)
@@ -28,6 +29,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def new_shuffle_files(spark):
+    """Lists the shuffle files that the test has made so far and that are still on disk."""
+
+    def on_disk():
+        folders = os.walk(spark.conf.get("spark.local.dir"))
+        return {name for *_, names in folders for name in names if name.startswith("shuffle_")}
+
+    before = on_disk()
+    return lambda: on_disk() - before
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

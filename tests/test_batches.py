@@ -2,6 +2,8 @@ import numpy as np
 import pytest
 
 from riskframe.functions import batches
+from riskframe.roles import ICU
+from tests.made_up import as_batch
 
 
 @pytest.mark.parametrize("result_bytes", [16, batches.MERGE_BYTES], ids=["collected", "in a tree"])
@@ -19,3 +21,15 @@ def test_each_total_is_finished_once_and_only_when_whole(spark, result_bytes):
     assert batches.sum_arrays(rows, measure, **sizes)["moments"].tolist() == [100, 4950]
     finished = batches.sum_arrays(rows, measure, finish=finish, **sizes)
     assert {name: total.tolist() for name, total in finished.items()} == {"mean": [49.5]}
+
+
+@pytest.mark.parametrize("columns", [["*"], ["age"], ["icu_type"]])
+def test_bundles_give_back_the_same_features(stays, columns):
+    some = stays.select(*columns).limit(250).coalesce(1).checkpoint()
+    features = ICU.features(some)
+    cells = batches.bundled(some.select(*batches.packed(features))).toArrow()
+    [opened] = batches.unbundled(cells.to_batches())
+    found, expected = batches.Batch.read(*opened.columns), as_batch(some, features)
+    np.testing.assert_array_equal(found.numbers, expected.numbers)
+    np.testing.assert_array_equal(found.texts, expected.texts)
+    assert found.vocabulary == expected.vocabulary

@@ -185,6 +185,24 @@ def test_every_repeat_is_split_into_bounded_ranges(models, importance, rows, mon
     assert groups.agg(F.max("scores")).first()[0] < 400 < rows.count() / 2
 
 
+def test_importance_frees_the_disk_of_each_pass(
+    models, importance, rows, new_shuffle_files, monkeypatch
+):
+    passes = []
+
+    def spy(*arguments):
+        before, aucs = new_shuffle_files(), bulk_auc.auc_by_variant(*arguments)
+        passes.append(len(aucs))
+        assert new_shuffle_files() <= before
+        return aucs
+
+    monkeypatch.setattr(permutation, "auc_by_variant", spy)
+    monkeypatch.setattr(permutation, "PASS_VARIANTS", 10)
+    monkeypatch.setattr(permutation, "PASS_SCORES", 0)
+    assert permutation.permutation_importance(rows, models).collect() == importance.collect()
+    assert len(passes) > 2 and max(passes) == 10
+
+
 def test_dependence_equals_forcing_the_feature(models, rows, local_rows):
     names = ["d1_lactate_max", "ventilated_apache", "never_recorded", "absent"]
     curves = partial_dependence(rows, models, names).toPandas().sort_values("grid_no")
