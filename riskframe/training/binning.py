@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskframe.functions.batches import Batch, batch_lines, from_bytes
+from riskframe.functions.batches import Batch, batch_lines, from_bytes, unbundled
 from riskframe.models.design import Categories
 from riskframe.roles import NUMERIC, Features
 from riskframe.session import cached, pin
@@ -180,7 +180,7 @@ def binned_blocks(
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = TaskContext.get().partitionId()
-        for rows in map(Rows.read, batches):
+        for rows in map(Rows.read, unbundled(batches)):
             for fit, (split, binning) in enumerate(zip(splits, binnings)):
                 own = rows.within(split)
                 if len(own):
@@ -188,7 +188,7 @@ def binned_blocks(
                     block = Block(rows.positions[own], rows.labels[own].astype(np.int8), bins)
                     yield block.to_row(fit, (fit * partitions + source) // len(splits))
 
-    blocks = training.rows.mapInArrow(to_blocks, BLOCK_SCHEMA)
+    blocks = training.bundles.mapInArrow(to_blocks, BLOCK_SCHEMA)
     if len(designs) > 1:
         blocks = blocks.repartitionById(partitions, "task")
         blocks = blocks.sortWithinPartitions("fit", "first_position")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.batches import Batch, batch_lines, packed
+from riskframe.functions.batches import Batch, batch_lines, bundled, packed
 from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
@@ -21,7 +21,7 @@ from riskframe.operators.ordering import shuffled_positions
 from riskframe.operators.preprocessing import collect_terms
 from riskframe.operators.sampling import SEED
 from riskframe.roles import CODE, ICU, TEXT, Features, Roles
-from riskframe.session import cached, pin, task_count
+from riskframe.session import cached, pin_and_release, task_count
 
 TREE_BINS = 255
 # With fewer rows, a task would spend longer sending its sums than computing them.
@@ -132,9 +132,13 @@ class Rows(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``key``, ``label``, ``position`` and the packed features, in random order."""
+    """Rows of ``key``, ``label``, ``position`` and the packed features, in random order.
+
+    ``bundles`` caches the same ``rows`` in the compact form that tasks scan.
+    """
 
     rows: DataFrame
+    bundles: DataFrame
     features: Features
     roles: Roles
     survivors: int
@@ -197,7 +201,8 @@ def training_set(
         F.col(roles.label).cast("int").alias("label"),
         *packed(features),
     )
-    with cached(pin(shuffled_positions(compact, "key", "label", seed, partitions))) as placed:
+    placed = pin_and_release(shuffled_positions(compact, "key", "label", seed, partitions))
+    with cached(bundled(placed)) as bundles:
         yield TrainingSet(
-            placed, features, roles, survivors, size, partitions, tree_bins, long_codes
+            placed, bundles, features, roles, survivors, size, partitions, tree_bins, long_codes
         )

@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from riskframe.functions.batches import Partials, sum_arrays
+from riskframe.functions.batches import Partials, sum_arrays, unbundled
 from riskframe.models.design import Encoder
 from riskframe.models.model import LINEAR, Model
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
@@ -129,10 +129,10 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
     probes = [problem.probe() for problem in problems]
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-        rows = Rows.read(batch)
-        for place, probe in enumerate(probes):
-            for name, array in probe.measure(rows):
-                yield f"{name} {place}", array
+        for rows in map(Rows.read, unbundled([batch])):
+            for place, probe in enumerate(probes):
+                for name, array in probe.measure(rows):
+                    yield f"{name} {place}", array
 
     def diagonalise(name: str, total: np.ndarray) -> Partials:
         kind, place = name.split()
@@ -143,7 +143,7 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
             yield f"factors {place}", np.concatenate(factors, axis=None)
 
     totals = sum_arrays(
-        training.rows,
+        training.bundles,
         measure,
         result_bytes=sum(probe.result_bytes for probe in probes),
         partitions=training.partitions,

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.batches import unbundled
 from riskframe.functions.columns import texts
 from riskframe.models.design import DesignMatrix
 from riskframe.models.model import LINEAR, Model, sigmoid
@@ -128,19 +129,19 @@ def _held_out_scorer(
     return scorer
 
 
-def _scored(rows: DataFrame, scorer: Scorer) -> DataFrame:
+def _scored(training: TrainingSet, bundles: DataFrame, scorer: Scorer) -> DataFrame:
     """What ``scorer`` yields, as rows of ``key``, ``label``, ``place`` and ``output``."""
 
     def in_one_scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unbundled(batches):
             for places, some, outputs in scorer(batch):
                 stays = batch.select(["key", "label"]).take(some)
                 for place, line in zip(places, outputs):
                     numbered = stays.append_column("place", pa.array(np.full(len(some), place)))
                     yield numbered.append_column("output", pa.array(line))
 
-    schema = rows.selectExpr("key", "label", "0L AS place", "0D AS output").schema
-    return rows.mapInArrow(in_one_scan, schema)
+    schema = training.rows.selectExpr("key", "label", "0L AS place", "0D AS output").schema
+    return bundles.mapInArrow(in_one_scan, schema)
 
 
 def _by_storage(models: Mapping[int, Model]) -> list[dict[int, Model]]:
@@ -159,13 +160,14 @@ def _held_out_scores(
     All small models share a scan. Each group of a forest's trees has tasks of its own.
     """
 
-    def outputs(rows: DataFrame, some: Mapping[int, Model]) -> DataFrame:
-        return _scored(rows, _held_out_scorer(training, some, tests, together=False))
+    def outputs(bundles: DataFrame, some: Mapping[int, Model]) -> DataFrame:
+        return _scored(training, bundles, _held_out_scorer(training, some, tests, together=False))
 
     small, forests = _by_storage(models)
-    scores = [outputs(training.rows, small)] if small else []
+    scores = [outputs(training.bundles, small)] if small else []
+    per_core = one_task_per_core(training.bundles)
     by_group = [
-        outputs(one_task_per_core(training.rows), {place: part}).withColumn("part", F.lit(number))
+        outputs(per_core, {place: part}).withColumn("part", F.lit(number))
         for place, model in forests.items()
         for number, part in enumerate(model.parts())
     ]
@@ -183,7 +185,7 @@ def _held_out_aucs(
     aucs, (small, forests) = {}, _by_storage(dict(enumerate(models)))
     if small:
         scorer = _held_out_scorer(training, small, tests, together=True)
-        aucs |= auc_by_variant(training.rows, training.size, scorer)
+        aucs |= auc_by_variant(training.bundles, training.size, scorer)
     if forests:
         scores = _held_out_scores(training, forests, tests)
         scores = scores.withColumnsRenamed({"label": OBSERVED, "probability": PREDICTED})
