@@ -104,6 +104,20 @@ def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
+def test_each_group_of_trees_frees_its_shuffles(training, design, new_shuffle_files, monkeypatch):
+    left, grow = [], forest_training._grow
+
+    def spy(*arguments):
+        grown = grow(*arguments)
+        left.append(new_shuffle_files())
+        return grown
+
+    monkeypatch.setattr(forest_training, "_grow", spy)
+    monkeypatch.setattr(forest_training, "TREE_ROWS_AT_ONCE", 2 * training.size)
+    fit_forests(training, [Fit("forest", replace(LEARNER, n_estimators=4), design)])
+    assert left == [set(), set()]
+
+
 def test_nodes_that_hold_the_same_rows_share_a_task():
     # Twenty trees each cut 400 rows into the same four nodes, in an order of their own.
     quarter = np.random.default_rng(0).permuted(np.tile(np.arange(4), (20, 1)), axis=1).ravel()
