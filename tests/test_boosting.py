@@ -29,6 +29,7 @@ def fitted(training, design):
     learners = (STEADY, HASTY, RESEEDED, UNSPLITTABLE)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(boosting, "REFRESH_TREES", 5)
+        patch.setattr(boosting, "HISTOGRAM_ROWS", 512)
         return dict(zip(learners, boost(training, [Fit("m", each, design) for each in learners])))
 
 
@@ -114,3 +115,21 @@ def test_stops_after_ten_trees_without_improvement(fitted, training):
 def test_without_any_split_it_predicts_the_death_rate(fitted, local_rows):
     risks = brute_force.probability(fitted[UNSPLITTABLE][0], local_rows)
     np.testing.assert_allclose(risks, local_rows.hospital_death.mean())
+
+
+def test_more_tasks_send_the_driver_no_more_histograms(training, design, monkeypatch):
+    frame_type, received = type(training.rows), []
+    collect, fit = frame_type.toArrow, Fit("m", replace(STEADY, max_iter=2), design)
+
+    def spy(frame):
+        received.append(collect(frame))
+        return received[-1]
+
+    [(alone, _)] = boost(training, [fit])
+    monkeypatch.setattr(frame_type, "toArrow", spy)
+    monkeypatch.setattr(boosting, "HISTOGRAM_ROWS", 1)
+    [(spread, _)] = boost(training, [fit])
+    assert training.partitions > boosting.COLLECTED_PARTS_PER_FIT
+    assert max(table["name"].to_pylist().count("histograms 0") for table in received) == 1
+    np.testing.assert_array_equal(spread.trees.threshold, alone.trees.threshold)
+    np.testing.assert_allclose(spread.trees.value, alone.trees.value, rtol=1e-10)
