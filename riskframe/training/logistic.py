@@ -6,6 +6,9 @@ gradient of every unfinished fit, and Newton steps finish all of them in a few d
 The design is sparse, so a scan's cost follows the raw columns and not their categories. What a task
 reports grows linearly with the terms, beyond one block of bounded size, and the task that merges a
 Hessian's sums also diagonalises it.
+
+On large tables the folds also share the work on a row: it is encoded once, and enters the Hessians
+of all its folds with their mean curvature. Each fit's loss and gradient stay exactly its own.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +28,11 @@ from riskframe.models.design import Encoder
 from riskframe.models.model import LINEAR, Model
 from riskframe.training.dataset import Fit, Rows, Split, TrainingSet
 from riskframe.training.newton import Factors, Hessian, ProximalNewton
+from riskframe.training.shared_terms import Translation, overlaps, shared_terms
 
 COUPLED_TERMS = 768
+# Smaller folds differ too much in their curvature to share it.
+SHARING_ROWS = 100_000
 
 
 class Solution(NamedTuple):
@@ -48,6 +55,18 @@ class _Probe:
     label_weights: np.ndarray
     curvature_mix: np.ndarray | None
 
+    @classmethod
+    def joined(cls, probes: Sequence[_Probe], split: Split) -> _Probe:
+        """The fits of ``probes``, which have one encoder, on a ``split`` that all of them hold."""
+        mixes = [probe.curvature_mix for probe in probes]
+        return replace(
+            probes[0],
+            split=split,
+            points=np.vstack([probe.points for probe in probes]),
+            label_weights=np.vstack([probe.label_weights for probe in probes]),
+            curvature_mix=None if mixes[0] is None else np.concatenate(mixes),
+        )
+
     def measure(self, rows: Rows) -> Iterator[tuple[str, np.ndarray]]:
         """Sums of each fit's loss, curvature and gradient and, if due, of the shared Hessian."""
         for some, design in self.encoder.chunks(rows.features, rows.within(self.split)):
@@ -83,7 +102,7 @@ class _Probe:
 
 
 class _Problem:
-    """All fits on one design."""
+    """All fits on one design. Scans measure it in the terms of ``encoder``, by default its own."""
 
     def __init__(self, training: TrainingSet, fits: Sequence[Fit]):
         self.design = design = fits[0].design
@@ -91,6 +110,8 @@ class _Problem:
         self.encoder = Encoder(design.varying_terms, training.features)
         rows_per_term = np.array(design.term_rows)[np.array(design.varies, bool)]
         self.coupled = np.sort(np.argsort(-rows_per_term, kind="stable")[:COUPLED_TERMS])
+        self.translation = Translation.of(design.varying_terms, design.varying_terms)
+        self.scanned_coupled = self.coupled
         learners = [fit.learner for fit in fits]
         self.weights = np.array([each.label_weights(design.label_counts) for each in learners])
         label_mass = np.maximum(self.weights * design.label_counts, 1e-6)
@@ -108,12 +129,14 @@ class _Problem:
 
     def probe(self) -> _Probe:
         active = self.solver.active
-        per_fit = (self.solver.trial[active], self.weights[active], self.solver.curvature_mix())
-        return _Probe(self.design.split, self.encoder, self.coupled, *per_fit)
+        points = self.translation.points(self.solver.trial[active])
+        per_fit = (points, self.weights[active], self.solver.curvature_mix())
+        return _Probe(self.design.split, self.encoder, self.scanned_coupled, *per_fit)
 
     def step(self, sums: np.ndarray, factors: Factors | None) -> None:
         means = sums.reshape(len(self.solver.active), -1) / self.rows
-        self.solver.step(means[:, 0], means[:, 1], means[:, 2:], factors)
+        gradient = np.c_[means[:, 2], self.translation.sums(means[:, 2:3], means[:, 3:])]
+        self.solver.step(means[:, 0], means[:, 1], gradient, factors)
 
     def solution(self, name: str, place: int) -> Solution:
         solver, point = self.solver, self.solver.best[place]
@@ -124,22 +147,48 @@ class _Problem:
         return Solution(model, *outcome)
 
 
+def _share_terms(training: TrainingSet, problems: Sequence[_Problem]) -> None:
+    """Give one encoder to the large designs of the same features, if they couple similar terms."""
+    alike = defaultdict(list)
+    for problem in problems:
+        if problem.rows >= SHARING_ROWS:
+            alike[frozenset(term.raw_feature for term in problem.design.terms)].append(problem)
+    for family in alike.values():
+        terms = shared_terms(term for problem in family for term in problem.design.varying_terms)
+        translations = {each: Translation.of(each.design.varying_terms, terms) for each in family}
+        needed = [own.places[:, problem.coupled] for problem, own in translations.items()]
+        coupled, encoder = np.unique(np.hstack(needed)), Encoder(terms, training.features)
+        if len(coupled) <= 1.5 * COUPLED_TERMS:
+            for problem, translation in translations.items():
+                problem.encoder, problem.scanned_coupled = encoder, coupled
+                problem.translation = translation
+
+
 def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
     """Read the rows once, and move every unfinished fit one step."""
-    probes = [problem.probe() for problem in problems]
+    probes, by_encoder = [problem.probe() for problem in problems], defaultdict(dict)
+    own_terms = [(problem.translation, problem.coupled) for problem in problems]
+    for place, probe in enumerate(probes):
+        by_encoder[probe.encoder][place] = probe.split
+    parts = [part for splits in by_encoder.values() for part in overlaps(splits).items()]
 
     def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
         for rows in map(Rows.read, unbundled([batch])):
-            for place, probe in enumerate(probes):
-                for name, array in probe.measure(rows):
-                    yield f"{name} {place}", array
+            for places, split in parts:
+                sharing = [probes[place] for place in places]
+                stops = np.cumsum([len(probe.points) for probe in sharing])
+                for name, array in _Probe.joined(sharing, split).measure(rows):
+                    shares = np.split(array, stops[:-1]) if name == "sums" else repeat(array)
+                    yield from zip((f"{name} {place}" for place in places), shares)
 
     def diagonalise(name: str, total: np.ndarray) -> Partials:
         kind, place = name.split()
-        probe = probes[int(place)]
         if kind != "hessian":
             yield name, total
-        elif factors := Hessian(total[0], *probe.unflatten(total[1:])).factored(probe.coupled):
+            return
+        probe, (translation, coupled) = probes[int(place)], own_terms[int(place)]
+        scanned = Hessian(total[0], *probe.unflatten(total[1:]))
+        if factors := translation.hessian(scanned, probe.coupled, coupled).factored(coupled):
             yield f"factors {place}", np.concatenate(factors, axis=None)
 
     totals = sum_arrays(
@@ -164,6 +213,7 @@ def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Solution]
     for number, fit in enumerate(fits):
         by_design[fit.design].append(number)
     problems = [_Problem(training, [fits[i] for i in numbers]) for numbers in by_design.values()]
+    _share_terms(training, problems)
     while unfinished := [problem for problem in problems if len(problem.solver.active)]:
         _scan(training, unfinished)
     for problem, numbers in zip(problems, by_design.values()):

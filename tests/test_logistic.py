@@ -198,6 +198,30 @@ def test_a_candidate_ends_at_the_same_point_alone_and_in_a_grid(training, design
     assert np.abs(loose.coefficients - alone.coefficients).max() > 0.01
 
 
+def test_large_folds_share_their_rows_and_keep_their_own_optima(training, monkeypatch):
+    outer = [fold.train for fold in EVERY_ROW.folds(3)]
+    designs = training.designs([*outer, outer[0].folds(2)[1].train, EVERY_ROW], with_bins=False)
+    tight = Logistic(c=0.5, l1_ratio=0.5, tol=1e-7)
+    learners = [tight, replace(tight, class_weight="balanced")]
+    fits = [Fit("m", learner, design) for design in designs.values() for learner in learners]
+    apart, scan, encoders = logistic.fit_logistic(training, fits), logistic._scan, set()
+
+    def spy(rows, problems):
+        encoders.update(problem.encoder for problem in problems)
+        scan(rows, problems)
+
+    monkeypatch.setattr(logistic, "_scan", spy)
+    monkeypatch.setattr(logistic, "SHARING_ROWS", 0)
+    together = logistic.solve_logistic(training, fits)
+    assert len(encoders) == 1
+    stays = training.unpacked().withColumnRenamed("_label", "hospital_death").toArrow().to_pandas()
+    for (_, learner, design), alone, (model, _, residual, _) in zip(fits, apart, together):
+        objective = Objective(learner, model.terms, stays[design.split.holds(stays["_position"])])
+        point = np.r_[model.intercept, model.coefficients]
+        assert learner.tol >= residual == pytest.approx(objective.residual(point), abs=1e-12)
+        np.testing.assert_allclose(model.coefficients, alone.coefficients, atol=1e-4)
+
+
 def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
     monkeypatch.setattr(np.linalg, "eigh", None)
     [model] = logistic.fit_logistic(training, [Fit("m", presets.RIDGE.learner, design)])
