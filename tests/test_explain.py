@@ -1,3 +1,5 @@
+import gc
+import weakref
 from dataclasses import astuple
 
 import numpy as np
@@ -10,6 +12,7 @@ from riskframe.explain.cases import select_cases
 from riskframe.explain.coefficients import coefficient_report, model_accounting
 from riskframe.explain.concepts import concept_overlap, concepts_of
 from riskframe.explain.dependence import partial_dependence
+from riskframe.explain.tree_shap import shapley_values
 from riskframe.functions import scoring
 from riskframe.models.specs import Boosting, Forest, Logistic
 from riskframe.operators import bulk_auc
@@ -152,6 +155,17 @@ def test_swapping_one_feature_equals_scoring_again(spark, models, new):
         np.testing.assert_allclose(found, expected)
 
 
+def test_an_explained_batch_is_freed_without_a_garbage_collection(models, rows, request):
+    forest = models[1]
+    design = forest.encoder(forest.features).encode(as_batch(rows, forest.features))
+    request.addfinalizer(gc.enable)
+    gc.disable()
+    shapley_values(forest, design)
+    held = weakref.ref(design)
+    del design
+    assert held() is None
+
+
 def test_importance_is_near_its_expectation(models, importance, local_rows):
     found = importance.toPandas().set_index(["model", "raw_feature"])
     labels, random = local_rows.hospital_death, np.random.default_rng(0)
