@@ -100,8 +100,8 @@ def _with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return fields.withColumn("is_header", is_header)
 
 
-def csv_fields(spark: SparkSession, location: str) -> DataFrame:
-    """The text of every field of headed CSV files, and of their partition folders.
+def csv_fields(spark: SparkSession, location: str) -> tuple[list[str], DataFrame]:
+    """The columns of headed CSV files and their partition folders, and each ``row`` of their text.
 
     Blank lines and repeats of the header are skipped. A misplaced quote, a record with too few or
     too many fields and a file with another header are errors.
@@ -121,5 +121,4 @@ def csv_fields(spark: SparkSession, location: str) -> DataFrame:
         .otherwise(F.concat("fields", "folders"))
     )
     data = _with_fields(_records(lines, files), names).where("NOT is_header")
-    columns = (f"row[{place}] AS {quoted(name)}" for place, name in enumerate(names + folders))
-    return with_once(data, "row", checked).selectExpr(*columns)
+    return names + folders, with_once(data, "row", checked).select("row")

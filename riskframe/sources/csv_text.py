@@ -33,6 +33,8 @@ SKIPPED = "skipped"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Most numbers are like this: finite if they can be cast at all, and so in need of no other test.
+_SHORT = r"\A-?[0-9.]{1,30}\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _WHOLE = r"\A *+([+-]?[0-9]++)(?:[.]0*+)? *+\z"
 _IS_HEADER = "line_no <=> 1"
@@ -53,7 +55,8 @@ def converted(field: str, data_type: DataType) -> str:
         field = f"regexp_extract({field}, r'{_WHOLE}', 1)"
     elif isinstance(data_type, FractionalType):
         finite = f"abs(try_cast({field} AS DOUBLE)) < double('inf')"
-        field = f"IF({field} RLIKE r'{_DECIMAL}' AND {finite}, {field}, NULL)"
+        sound = f"{field} RLIKE r'{_SHORT}' OR ({field} RLIKE r'{_DECIMAL}' AND {finite})"
+        field = f"IF({sound}, {field}, NULL)"
     return f"try_cast({field} AS {data_type.simpleString()})"
 
 

@@ -5,12 +5,21 @@ Every writer replaces its whole dataset, so running a job again never leaves sta
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from riskframe.functions.columns import melt, nan_as_null, quoted, text_literal
+from riskframe.functions.columns import (
+    array_of,
+    explode_cells,
+    nan_as_null,
+    quoted,
+    text_literal,
+    with_once,
+)
 from riskframe.sources import storage
 from riskframe.sources.csv_records import csv_fields
 from riskframe.sources.csv_text import converted, infer_types, unless_gap
@@ -29,6 +38,31 @@ def is_csv(spark: SparkSession, location: str) -> bool:
     return "csv" in name.lower().split(".")[1:]
 
 
+def _typed(raw: DataFrame, types: Sequence[tuple[str, DataType]]) -> DataFrame:
+    """The texts of each ``row`` as columns of the given names and types.
+
+    One loop converts all columns of a type. A parser for each of hundreds of columns would be more
+    generated code than the JVM runs at speed.
+    """
+    places, arrays, values = defaultdict(list), [], {}
+    for place, (_, data_type) in enumerate(types):
+        places[data_type].append(place)
+    for number, (data_type, own) in enumerate(places.items(), start=1):
+        fields = f"transform({array_of(map(str, own), 'INT')}, i -> get(texts, i))"
+        arrays.append(f"transform({fields}, field -> {converted('field', data_type)})")
+        values |= {place: f"get(by_type.col{number}, {k})" for k, place in enumerate(own)}
+
+    def checked(place: int, name: str) -> str:
+        text, message = f"get(texts, {place})", text_literal(f"Bad value in column {name} - ")
+        error = f"IF({text} IS NULL, NULL, raise_error({message} || {text}))"
+        return f"coalesce({values[place]}, {error}) AS {quoted(name)}"
+
+    present = f"transform(row, field -> IF(field = '', NULL, {unless_gap('field', 'field')}))"
+    without_gaps = with_once(raw, "texts", F.expr(present))
+    parsed = with_once(without_gaps, "by_type", F.expr(f"struct({', '.join(arrays)})"))
+    return parsed.selectExpr(*(checked(place, name) for place, (name, _) in enumerate(types)))
+
+
 def read_csv(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read headed CSV files, taking every usual spelling of a gap as missing.
 
@@ -36,20 +70,13 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
     malformed line. The types of other columns are inferred from all rows. Large files are split
     between tasks, also if quoted text holds line breaks.
     """
-    raw = csv_fields(spark, location)
-    text = {name: quoted(name) for name in raw.columns}
+    names, raw = csv_fields(spark, location)
     types = {column.name: column.dataType for column in schema or ()}
-    unknown = [name for name in raw.columns if name not in types]
-    if unknown:
-        for row in infer_types(melt(raw, map(text.get, unknown)), unknown).collect():
+    if unknown := {place: name for place, name in enumerate(names) if name not in types}:
+        fields = F.expr(f"transform({array_of(map(str, unknown), 'INT')}, i -> get(row, i))")
+        for row in infer_types(explode_cells(raw, fields), [*unknown.values()]).collect():
             types[row.column_name] = DataType.fromDDL(row.inferred_type)
-
-    def typed(name: str) -> str:
-        error = f"raise_error({text_literal(f'Bad value in column {name} - ')} || {text[name]})"
-        value = f"coalesce({converted(text[name], types[name])}, {error})"
-        return f"{unless_gap(text[name], value)} AS {quoted(name)}"
-
-    return raw.selectExpr(*map(typed, raw.columns))
+    return _typed(raw, [(name, types[name]) for name in names])
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:

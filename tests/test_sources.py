@@ -76,6 +76,19 @@ def test_csv_is_read_with_or_without_a_schema(spark, tmp_path):
         read_table(spark, str(path), StructType.fromDDL("note double")).collect()
 
 
+def test_wide_csv_has_one_parser_per_type_and_names_a_bad_column(spark, tmp_path, capsys):
+    names, path = [f"x{place}" for place in range(40)], tmp_path / "wide.csv"
+    # The last value is deliberately damaged, made up for the test.
+    path.write_text(f"{','.join(names)}\n{'1.5,NA,,' * 13}>89\n")
+    schema = StructType.fromDDL(", ".join(f"{name} double" for name in names))
+    loaded = read_table(spark, str(path), schema)
+    loaded.drop("x39").explain("formatted")
+    assert capsys.readouterr().out.count("RLIKE") < 5
+    assert loaded.drop("x39").collect() == [(1.5, None, None) * 13]
+    with pytest.raises(PySparkException, match="Bad value in column x39 - >89"):
+        loaded.collect()
+
+
 @pytest.mark.parametrize(
     ("content", "message"),
     # Deliberately damaged files, made up for the test.
