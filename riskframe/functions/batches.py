@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -190,16 +191,22 @@ def _from_rows(table: pa.Table) -> Partials:
 
 
 def _merged(sums: DataFrame, new_part: Column, finish: Finish | None = None) -> DataFrame:
-    """One sum per name and ``new_part``, or what ``finish`` makes of it."""
+    """One sum per name and ``new_part``, or what ``finish`` makes of it.
 
-    def merge(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        name, part = (each.as_py() for each in key)
-        totals = _add_up(_from_rows(table))
-        results = dict(finish(name, totals[name])) if finish else totals
-        return pa.Table.from_batches(_to_rows(results, part), _PARTIAL_FIELDS)
+    The parts arrive sorted and are added as they come, so a task never holds all parts of a sum.
+    """
+
+    def group_of(row: pa.StructScalar) -> tuple[str, int]:
+        return row["name"].as_py(), row["merged"].as_py()
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for (name, part), own in groupby(rows, group_of):
+            totals = _add_up((name, from_bytes(row["data"], row["dtype"].as_py())) for row in own)
+            yield from _to_rows(dict(finish(name, totals[name])) if finish else totals, part)
 
-    groups = sums.withColumn("merged", new_part).groupBy("name", "merged")
-    return groups.applyInArrow(merge, _PARTIAL_SCHEMA)
+    groups = sums.withColumn("merged", new_part).repartition("name", "merged")
+    return groups.sortWithinPartitions("name", "merged", "part").mapInArrow(merge, _PARTIAL_SCHEMA)
 
 
 def sum_arrays(

@@ -1,4 +1,7 @@
+import gc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.functions import batches
@@ -23,6 +26,22 @@ def test_each_total_is_finished_once_and_only_when_whole(spark, result_bytes):
     assert {name: total.tolist() for name, total in finished.items()} == {"mean": [49.5]}
 
 
+def test_a_merging_task_does_not_hold_all_parts(spark, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda before=spark.conf.get(setting): spark.conf.set(setting, before))
+    spark.conf.set(setting, 2)
+
+    def finish(name, total):
+        gc.collect()
+        held = (each for each in gc.get_objects() if type(each) in (pa.Table, pa.RecordBatch))
+        yield name, np.r_[total, sum(len(each) for each in held if "merged" in each.schema.names)]
+
+    rows, sizes = spark.range(0, 12, 1, 12), {"result_bytes": 8, "partitions": 12}
+    found = batches.sum_arrays(rows, lambda _: [("parts", np.ones(1))], finish=finish, **sizes)
+    added, held = found["parts"]
+    assert added == 12 and held <= 4
+
+
 @pytest.mark.parametrize("columns", [["*"], ["age"], ["icu_type"]])
 def test_bundles_give_back_the_same_features(stays, columns):
     some = stays.select(*columns).limit(250).coalesce(1).checkpoint()
