@@ -17,6 +17,7 @@ EPSILON = float(np.finfo(float).eps)
 # Vectors whose squared singular values are relatively closer than this are kept apart by hand.
 CLUSTER_GAP = 1e-3
 CLUSTER_ITERATIONS = 3
+CLUSTER_ATTEMPTS = 4
 MAX_SWEEPS_PER_VALUE = 200
 
 
@@ -117,6 +118,24 @@ class _Twisted:
         return x / np.linalg.norm(x)
 
 
+def _cluster_vector(
+    diagonal: np.ndarray, upper: np.ndarray, value: float, near: np.ndarray, vector: np.ndarray
+) -> np.ndarray:
+    """Inverse iteration from ``vector``; a shift with unstable factors is followed by another."""
+    for attempt in range(1, CLUSTER_ATTEMPTS + 1):
+        # Just off the value, the factors magnify all directions of a tie alike.
+        factors = _Twisted(diagonal, upper, value * (1 - 16 * EPSILON * len(near) * attempt))
+        for _ in range(CLUSTER_ITERATIONS):
+            vector = factors.solve(vector)
+            for _ in range(2):
+                vector -= near @ vector @ near
+        image = diagonal * vector + np.r_[upper * vector[1:], 0]
+        residual = diagonal * image + np.r_[0, upper * image[:-1]] - value * vector
+        if np.linalg.norm(residual) <= 16 * len(vector) * EPSILON * np.linalg.norm(vector):
+            break
+    return vector
+
+
 def _eigenvectors(diagonal: np.ndarray, upper: np.ndarray, values: np.ndarray) -> np.ndarray:
     """A line for each of the falling ``values``, all positive, of one bidiagonal block.
 
@@ -126,15 +145,11 @@ def _eigenvectors(diagonal: np.ndarray, upper: np.ndarray, values: np.ndarray) -
     vectors, random = np.zeros((len(values), len(diagonal))), np.random.default_rng(0)
     for place, value in enumerate(values.tolist()):
         near = vectors[:place][values[:place] < value * (1 + CLUSTER_GAP)]
-        # Just off the value, the factors magnify all directions of a tie alike.
-        factors = _Twisted(diagonal, upper, value * (1 - 16 * EPSILON * len(near)))
         if len(near):
-            vector = random.normal(size=len(diagonal))
-            for _ in range(CLUSTER_ITERATIONS):
-                vector = factors.solve(vector)
-                for _ in range(2):
-                    vector -= near @ vector @ near
+            start = random.normal(size=len(diagonal))
+            vector = _cluster_vector(diagonal, upper, value, near, start)
         else:
+            factors = _Twisted(diagonal, upper, value)
             vector = factors.solve(np.eye(1, len(diagonal), factors.twist)[0])
         vectors[place] = vector / np.linalg.norm(vector)
     return vectors
