@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from riskframe.sources.storage import OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIN_TASK_ROWS = 512
 MAX_TASK_ROWS = 200_000
 CONCURRENT_ACTIONS = 6
@@ -100,6 +101,19 @@ def pin_and_release(frame: DataFrame) -> DataFrame:
     return pinned
 
 
+def write_and_release(frame: DataFrame, path: str) -> None:
+    """Write new Parquet files, and have Spark free the disk of the shuffles that led to them."""
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        # Of writes that overlap, only the one that switched it on switches it off.
+        if before != "true":
+            settings.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a wide ``frame`` as Parquet for a ``with`` block; steps then read only their columns."""
@@ -107,7 +121,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     folders = OwnFolders(spark)
     path = folders.new(f"{shared_folder(spark)}/staged")
     try:
-        frame.write.parquet(path)
+        write_and_release(frame, path)
         yield spark.read.schema(frame.schema).parquet(path)
     finally:
         folders.discard(path)

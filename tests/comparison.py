@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import replace
 from pathlib import Path
 
@@ -56,3 +57,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(left, right, rtol=1e-9, atol=1e-11, err_msg=field.name)
         else:
             assert left.equals(right), f"{field.name} differs"
+
+
+def soon(condition):
+    """Whether ``condition`` comes true within ten seconds, as Spark cleans up in the background."""
+    deadline = time.monotonic() + 10
+    while not condition() and time.monotonic() < deadline:
+        time.sleep(0.05)
+    return condition()
