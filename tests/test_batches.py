@@ -52,3 +52,14 @@ def test_bundles_give_back_the_same_features(stays, columns):
     np.testing.assert_array_equal(found.numbers, expected.numbers)
     np.testing.assert_array_equal(found.texts, expected.texts)
     assert found.vocabulary == expected.vocabulary
+
+
+def test_a_measurement_of_few_values_takes_under_a_byte_in_a_bundle(spark, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda before=spark.conf.get(setting): spark.conf.set(setting, before))
+    spark.conf.set(setting, 10_000)
+    values = ", ".join(f"{line} + pmod(hash(id, {line}), 20) / 20" for line in range(30))
+    rows = spark.range(0, 10_000, 1, 1).selectExpr(f"array({values}) numbers", "array('a') texts")
+    bundles = batches.bundled(rows)
+    assert bundles.toArrow().nbytes < 30 * 10_000
+    assert batches.bundled_rows(bundles, rows.schema).collect() == rows.collect()

@@ -14,6 +14,7 @@ from riskframe.explain.concepts import concept_overlap, concepts_of
 from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.tree_shap import shapley_values
 from riskframe.functions import scoring
+from riskframe.functions.batches import grouped, to_matrix, unbundled
 from riskframe.models.specs import Boosting, Forest, Logistic
 from riskframe.operators import bulk_auc
 from riskframe.operators.scoring import score, template_predictions
@@ -217,6 +218,25 @@ def test_importance_frees_the_disk_of_each_pass(
     assert len(passes) > 2 and max(passes) == 10
 
 
+def test_importance_keeps_each_row_once_and_finds_its_donor(models, rows, monkeypatch):
+    scanned = []
+
+    def spy(bundles, size, scorer, range_rows, complete):
+        scanned.extend((each, complete(each)) for each in unbundled(bundles.toArrow().to_batches()))
+        return {}
+
+    monkeypatch.setattr(permutation, "auc_by_variant", spy)
+    permutation.permutation_importance(rows, models, repeats=1)
+    assert sum(len(kept) for kept, _ in scanned) == rows.count()
+    groups = [group for kept, _ in scanned for group in set(kept["group"].to_pylist())]
+    assert len(groups) == len(set(groups)) > 1
+    for kept, paired in scanned:
+        assert "donor_numbers" not in kept.schema.names
+        own, donated = to_matrix(paired["numbers"]), to_matrix(paired["donor_numbers"])
+        for mates in grouped(kept["group"].to_numpy(), np.arange(len(kept))).values():
+            np.testing.assert_array_equal(donated[:, mates], own[:, np.roll(mates, -1)])
+
+
 def test_dependence_equals_forcing_the_feature(models, rows, local_rows):
     names = ["d1_lactate_max", "ventilated_apache", "never_recorded", "absent"]
     curves = partial_dependence(rows, models, names).toPandas().sort_values("grid_no")
