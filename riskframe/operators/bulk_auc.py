@@ -42,18 +42,31 @@ def concordant_pairs(deaths: np.ndarray, survivors: np.ndarray) -> float:
     return sum(np.searchsorted(survivors, deaths, side).sum() for side in ("left", "right")) / 2
 
 
+def _to_bytes(scores: np.ndarray) -> bytes:
+    """The steps between the scores' bit patterns, byte place by byte place; nothing is rounded.
+
+    The steps of sorted scores are small, so their high bytes make runs that the shuffle compresses.
+    """
+    steps = np.diff(np.asarray(scores, float).view(np.int64), prepend=0)
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_bytes(cell: pa.BinaryScalar) -> np.ndarray:
+    steps = np.column_stack([*from_bytes(cell, np.uint8).reshape(8, -1)])
+    return steps.view(np.int64).cumsum().view(float)
+
+
 def _pieces(edges: np.ndarray | None, deaths: np.ndarray, survivors: np.ndarray) -> Iterator[tuple]:
     """Cut scores into ranges. The odd ones hold the ties at an edge, and send only their counts."""
+    deaths, survivors = np.sort(deaths), np.sort(survivors)
     if edges is None:
-        yield 0, len(deaths), len(survivors), deaths.tobytes(), survivors.tobytes()
+        yield 0, len(deaths), len(survivors), _to_bytes(deaths), _to_bytes(survivors)
         return
     bounds = np.column_stack([edges, np.nextafter(edges, np.inf)]).ravel()
-    sides = (
-        np.split(side, np.searchsorted(side, bounds)) for side in map(np.sort, (deaths, survivors))
-    )
+    sides = (np.split(side, np.searchsorted(side, bounds)) for side in (deaths, survivors))
     for number, parts in enumerate(zip(*sides)):
         if any(map(len, parts)):
-            sent = (b"" if number % 2 else part.tobytes() for part in parts)
+            sent = (b"" if number % 2 else _to_bytes(part) for part in parts)
             yield number, *map(len, parts), *sent
 
 
@@ -99,7 +112,7 @@ def _chunks(
 
 
 def _scores(table: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(b"".join(table[name].to_pylist())) for name in _CHUNK_COLUMNS[-2:]]
+    return [np.concatenate([*map(_from_bytes, table[name])]) for name in _CHUNK_COLUMNS[-2:]]
 
 
 def _range_edges(

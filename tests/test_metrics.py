@@ -3,9 +3,11 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskframe.functions.batches import to_matrix
+from riskframe.operators import bulk_auc
 from riskframe.operators.bulk_auc import auc_by_variant
 from riskframe.operators.calibration import calibration_deciles, risk_histogram
 from riskframe.operators.checks import prediction_files, score_coverage
@@ -132,3 +134,11 @@ def test_prediction_file_needs_exactly_its_two_columns(spark):
     files = (sound, sound.selectExpr("*", "0 AS extra"), sound.drop("hospital_death"))
     verdicts = [prediction_files(file, template).first().passed for file in files]
     assert verdicts == [True, False, False]
+
+
+def test_ranged_scores_travel_compressed_and_arrive_exact():
+    scores = np.append(np.random.default_rng(0).random(100_000), [0, 1, -3.5, 1e-300, np.inf])
+    pieces = list(bulk_auc._pieces(np.array([0.5]), scores[:0], scores))
+    sent = pa.table([*zip(*pieces)][-2:], ["death_scores", "survivor_scores"])
+    assert sum(len(pa.compress(piece[-1], "lz4")) for piece in pieces) < 6 * len(scores)
+    np.testing.assert_equal(bulk_auc._scores(sent), [scores[:0], np.sort(scores)])
