@@ -1,10 +1,12 @@
 import math
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from riskframe.models.specs import Boosting
+from riskframe.session import shared_folder
 from riskframe.training import boosting
 from riskframe.training.binning import Binning
 from riskframe.training.boosting import boost
@@ -133,3 +135,19 @@ def test_more_tasks_send_the_driver_no_more_histograms(training, design, monkeyp
     assert max(table["name"].to_pylist().count("histograms 0") for table in received) == 1
     np.testing.assert_array_equal(spread.trees.threshold, alone.trees.threshold)
     np.testing.assert_allclose(spread.trees.value, alone.trees.value, rtol=1e-10)
+
+
+def test_more_rounds_take_no_more_disk(spark, training, design, new_shuffle_files, monkeypatch):
+    folder, scan, checkpoints = Path(shared_folder(spark)), boosting._scan, set()
+    before = set(folder.rglob("rdd-*"))
+
+    def spy(*arguments):
+        scan(*arguments)
+        checkpoints.update(folder.rglob("rdd-*"))
+        assert not new_shuffle_files()
+
+    monkeypatch.setattr(boosting, "_scan", spy)
+    monkeypatch.setattr(boosting, "REFRESH_TREES", 1)
+    monkeypatch.setattr(boosting, "HISTOGRAM_ROWS", 1)
+    boost(training, [Fit("m", replace(STEADY, max_iter=3, max_depth=1), design)])
+    assert len(checkpoints - before) == 1

@@ -23,7 +23,7 @@ from riskframe.training.dataset import EVERY_ROW, Fit
 from riskframe.training.forest import fit_forests, pack_by_overlap
 from riskframe.training.gini import NODE, Splitter
 from tests import brute_force
-from tests.comparison import assert_same_rows, in_memory
+from tests.comparison import assert_same_rows, in_memory, soon
 from tests.made_up import make_stays
 
 LEARNER = Forest(n_estimators=30, min_samples_leaf=10, class_weight="balanced")
@@ -118,6 +118,13 @@ def test_each_group_of_trees_frees_its_shuffles(training, design, new_shuffle_fi
     assert left == [set(), set()]
 
 
+def test_storing_a_forest_frees_its_shuffles(spark, training, design, new_shuffle_files, tmp_path):
+    fitted = fit_forests(training, [Fit("forest", replace(LEARNER, n_estimators=2), design)])
+    save_models(spark, fitted, str(tmp_path / "saved"))
+    # What stays are three small summaries: of all nodes, of each tree and of the terms in use.
+    assert soon(lambda: len({name.split("_")[1] for name in new_shuffle_files()}) <= 3)
+
+
 def test_nodes_that_hold_the_same_rows_share_a_task():
     # Twenty trees each cut 400 rows into the same four nodes, in an order of their own.
     quarter = np.random.default_rng(0).permuted(np.tile(np.arange(4), (20, 1)), axis=1).ravel()
