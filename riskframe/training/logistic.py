@@ -9,6 +9,8 @@ Hessian's sums also diagonalises it.
 
 On large tables the folds also share the work on a row: it is encoded once, and enters the Hessians
 of all its folds with their mean curvature. Each fit's loss and gradient stay exactly its own.
+There a penalty moves the optimum little, so in a large search one candidate per fold and weighting
+is fitted first, and the others start from it. Each still goes on until it meets its own tolerance.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from riskframe.training.shared_terms import Translation, overlaps, shared_terms
 COUPLED_TERMS = 768
 # Smaller folds differ too much in their curvature to share it.
 SHARING_ROWS = 100_000
+# With fewer fits to follow them, the scans of the leading ones would cost more than they save.
+LEAST_FOLLOWERS = 64
+# A leading fit goes on to this share of its tolerance, which leaves room for other penalties.
+LEADER_TOLERANCE = 0.2
 
 
 class Solution(NamedTuple):
@@ -204,28 +210,65 @@ def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
         problem.step(totals[f"sums {place}"], factors)
 
 
-def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Solution]:
-    """Fit the models to their ``tol``; one that stops at ``max_iter`` instead is logged.
-
-    Terms that are constant, or that the penalty removes, get exactly 0.
-    """
+def _families(fits: Sequence[Fit]) -> dict[int, list[int]]:
+    """The numbers of large fits that differ only in their penalty, under that of the middle one."""
+    alike = defaultdict(list)
+    for number, (_, learner, design) in sorted(enumerate(fits), key=lambda fit: fit[1].learner.c):
+        if sum(design.label_counts) >= SHARING_ROWS:
+            alike[design, replace(learner, c=1.0, l1_ratio=0.0)].append(number)
+    families = {own[len(own) // 2]: own for own in alike.values() if len(own) > 1}
+    return families if sum(len(own) - 1 for own in families.values()) >= LEAST_FOLLOWERS else {}
+
+
+def _starts(training: TrainingSet, fits: Sequence[Fit]) -> dict[int, np.ndarray]:
+    """For the fits of :func:`_families`, the solution of the middle one, if it converges."""
+    families, starts = _families(fits), {}
+    leaders = [fits[number] for number in families]
+    tighter = [
+        Fit(name, replace(learner, tol=LEADER_TOLERANCE * learner.tol), design)
+        for name, learner, design in leaders
+    ]
+    for number, (model, _, residual, _) in zip(families, _solved(training, tighter, {})):
+        (_, learner, design), own = fits[number], families[number]
+        if residual <= learner.tol:
+            point = np.append(model.intercept, model.coefficients[np.array(design.varies, bool)])
+            starts |= dict.fromkeys(own, point)
+    return starts
+
+
+def _solved(
+    training: TrainingSet, fits: Sequence[Fit], starts: dict[int, np.ndarray]
+) -> list[Solution]:
     solved, by_design = {}, defaultdict(list)
     for number, fit in enumerate(fits):
         by_design[fit.design].append(number)
     problems = [_Problem(training, [fits[i] for i in numbers]) for numbers in by_design.values()]
+    for problem, numbers in zip(problems, by_design.values()):
+        for place, number in enumerate(numbers):
+            if number in starts:
+                problem.solver.start_from(place, starts[number])
     _share_terms(training, problems)
     while unfinished := [problem for problem in problems if len(problem.solver.active)]:
         _scan(training, unfinished)
     for problem, numbers in zip(problems, by_design.values()):
         for place, number in enumerate(numbers):
-            name, learner, _ = fits[number]
-            solved[number] = solution = problem.solution(name, place)
-            if solution.residual > learner.tol:
-                message = "%s reached max_iter with an optimality residual of %.2g: %s"
-                logging.getLogger(__name__).warning(message, name, solution.residual, learner)
+            solved[number] = problem.solution(fits[number].name, place)
     return [solved[number] for number in range(len(fits))]
 
 
+def solve_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Solution]:
+    """Fit the models to their ``tol``; one that stops at ``max_iter`` instead is logged.
+
+    Terms that are constant, or that the penalty removes, get exactly 0.
+    """
+    solved = _solved(training, fits, _starts(training, fits))
+    for (name, learner, _), solution in zip(fits, solved):
+        if solution.residual > learner.tol:
+            message = "%s reached max_iter with an optimality residual of %.2g: %s"
+            logging.getLogger(__name__).warning(message, name, solution.residual, learner)
+    return solved
+
+
 def fit_logistic(training: TrainingSet, fits: Sequence[Fit]) -> list[Model]:
     """The models of :func:`solve_logistic`."""
     return [solution.model for solution in solve_logistic(training, fits)]

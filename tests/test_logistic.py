@@ -222,6 +222,27 @@ def test_large_folds_share_their_rows_and_keep_their_own_optima(training, monkey
         np.testing.assert_allclose(model.coefficients, alone.coefficients, atol=1e-4)
 
 
+def test_candidates_of_a_large_search_start_from_one_and_reach_their_own_optima(
+    training, design, local_rows, monkeypatch
+):
+    learners = [
+        Logistic(c=c, l1_ratio=1.0, class_weight=weighting)
+        for c in (0.02, 200.0, 300.0, 400.0, 500.0)
+        for weighting in presets.WEIGHTINGS
+    ]
+    fits = [Fit("m", learner, design) for learner in learners]
+    apart = logistic.solve_logistic(training, fits)
+    monkeypatch.setattr(logistic, "SHARING_ROWS", 0)
+    monkeypatch.setattr(logistic, "LEAST_FOLLOWERS", 8)
+    following = logistic.solve_logistic(training, fits)
+    assert sum(each.scans for each in following) < 0.6 * sum(each.scans for each in apart)
+    for learner, (model, _, residual, scans) in zip(learners, following):
+        objective = Objective(learner, model.terms, local_rows)
+        point = np.r_[model.intercept, model.coefficients]
+        assert learner.tol >= residual == pytest.approx(objective.residual(point), abs=1e-12)
+        assert scans > 1
+
+
 def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
     monkeypatch.setattr(np.linalg, "eigh", None)
     [model] = logistic.fit_logistic(training, [Fit("m", presets.RIDGE.learner, design)])
