@@ -243,6 +243,17 @@ def test_candidates_of_a_large_search_start_from_one_and_reach_their_own_optima(
         assert scans > 1
 
 
+def test_fits_at_one_point_are_measured_once(training, design):
+    fits = [Fit("m", learner, design) for learner in presets.ELASTIC_NET.candidates()]
+    problem = logistic._Problem(training, fits)
+    assert len(problem.probe().points) == len(presets.WEIGHTINGS) < len(fits)
+    logistic._scan(training, [problem])
+    shares = np.array(design.label_counts) / training.size
+    losses = {"balanced": np.log(2), "none": -shares @ np.log(shares)}
+    expected = [losses[fit.learner.class_weight] for fit in fits]
+    np.testing.assert_allclose(problem.solver.best_loss, expected)
+
+
 def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
     monkeypatch.setattr(np.linalg, "eigh", None)
     [model] = logistic.fit_logistic(training, [Fit("m", presets.RIDGE.learner, design)])
