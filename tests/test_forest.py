@@ -17,8 +17,8 @@ from riskframe.sources.model_store import load_models, save_models
 from riskframe.streaming import scoring
 from riskframe.streaming.runner import file_stream
 from riskframe.training import forest as forest_training
-from riskframe.training import validation
-from riskframe.training.binning import Binning
+from riskframe.training import gini, validation
+from riskframe.training.binning import Binning, Block
 from riskframe.training.dataset import EVERY_ROW, Fit
 from riskframe.training.forest import fit_forests, pack_by_overlap
 from riskframe.training.gini import NODE, Splitter
@@ -81,6 +81,32 @@ def test_every_node_matches_its_bootstrap_rows(forests, training, design, splitt
     assert forests[1].node_count == 3 * 7
 
 
+@pytest.mark.parametrize("spacing", [0, 10_000], ids=["by row", "by feature"])
+def test_nodes_are_counted_exactly_in_pieces_of_bounded_size(splitter, spacing, monkeypatch):
+    random, count, layout = np.random.default_rng(0), 3 * gini.PIECE_ROWS, splitter.layout
+    bins = random.integers(0, layout.widths[:, None], (len(layout.widths), count), layout.dtype)
+    labels, draws = random.integers(0, 2, count, np.int8), random.integers(1, 16, count)
+    owner = random.choice(3, count, p=[0.9, 0.005, 0.095])
+    reader, rows = gini.BinReader(Block(np.arange(count), labels, bins)), owner.argsort(stable=True)
+    read, pieces = reader.read, []
+    reader.read = lambda columns, some: pieces.append(len(some)) or read(columns, some)
+    monkeypatch.setattr(gini, "DENSE_SPACING", spacing)
+    terms = random.permuted(np.tile(np.arange(len(layout.column)), (3, 1)), axis=1)
+    cells = splitter.count(reader, gini.Members(rows, owner[rows], draws[rows]), terms.T)
+
+    expected = []
+    for (node, slot), term in np.ndenumerate(terms):
+        raw = bins[layout.column[term]]
+        own = np.where(raw == layout.special[term], layout.special_bin[term], raw)
+        own = own if layout.ordered[term] else raw == layout.special[term]
+        for bin_no in np.unique(own[owner == node]):
+            drawn = draws * (owner == node) * (own == bin_no)
+            tallies = (np.count_nonzero(drawn), drawn @ (1 - labels), drawn @ labels)
+            expected.append((node, slot, bin_no, *tallies))
+    assert cells.tolist() == expected
+    assert sum(pieces) == count and max(pieces) == gini.PIECE_ROWS
+
+
 def test_randomness_is_fair(splitter):
     draws = np.array([splitter.draws(tree, np.arange(20_000)) for tree in range(2)])
     moments = (draws.mean(), draws.var(), np.corrcoef(draws)[0, 1])
@@ -104,6 +130,14 @@ def test_dividing_the_work_does_not_change_the_trees(training, design, task_rows
         np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
 
 
+def test_blocks_too_large_for_one_count_give_the_same_trees(training, design, monkeypatch):
+    fits = [Fit("forest", replace(LEARNER, n_estimators=2, max_depth=3), design)]
+    [whole] = in_memory(fit_forests(training, fits))
+    monkeypatch.setattr(forest_training, "MOST_ROWS", 150)
+    [divided] = in_memory(fit_forests(training, fits, task_rows=5_000))
+    np.testing.assert_equal(astuple(divided.trees), astuple(whole.trees))
+
+
 def test_each_group_of_trees_frees_its_shuffles(training, design, new_shuffle_files, monkeypatch):
     left, grow = [], forest_training._grow
 
