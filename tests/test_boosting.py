@@ -151,3 +151,24 @@ def test_more_rounds_take_no_more_disk(spark, training, design, new_shuffle_file
     monkeypatch.setattr(boosting, "HISTOGRAM_ROWS", 1)
     boost(training, [Fit("m", replace(STEADY, max_iter=3, max_depth=1), design)])
     assert len(checkpoints - before) == 1
+
+
+@pytest.fixture
+def scans(monkeypatch):
+    """The totals that each scan of the test brings to the driver."""
+    totals, add_up = [], boosting.sum_arrays
+
+    def spy(*arguments, **settings):
+        totals.append(add_up(*arguments, **settings))
+        return totals[-1]
+
+    monkeypatch.setattr(boosting, "sum_arrays", spy)
+    return totals
+
+
+def test_losses_are_summed_once_a_tree(fitted, training, design, scans, monkeypatch):
+    monkeypatch.setattr(boosting, "SWEEP_ROWS", 100)
+    [(_, curve)] = boost(training, [Fit("m", replace(STEADY, max_iter=2), design)])
+    assert ["loss 0" in totals for totals in scans] == [True, False, False] * 2 + [True]
+    expected = [point.fit_loss for point in fitted[STEADY][1][:3]]
+    np.testing.assert_allclose([point.fit_loss for point in curve], expected, rtol=1e-12)
