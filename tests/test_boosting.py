@@ -172,3 +172,10 @@ def test_losses_are_summed_once_a_tree(fitted, training, design, scans, monkeypa
     assert ["loss 0" in totals for totals in scans] == [True, False, False] * 2 + [True]
     expected = [point.fit_loss for point in fitted[STEADY][1][:3]]
     np.testing.assert_allclose([point.fit_loss for point in curve], expected, rtol=1e-12)
+
+
+def test_counts_travel_as_narrow_integers_and_those_of_the_root_once(training, design, scans):
+    boost(training, [Fit("m", replace(STEADY, max_iter=2, max_depth=2), design)])
+    bins = Binning(design, training.features).layout.widths.sum()
+    sent = [sum(own[name].nbytes for name in own.keys() - {"loss 0", "cover 0"}) for own in scans]
+    assert sent == [18 * bins, 18 * bins, 16 * bins, 18 * bins, 0]
