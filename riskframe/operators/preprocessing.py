@@ -45,6 +45,16 @@ _CATEGORY = ("category", "code", "whole")
 _IS_KNOWN = "(category IS NOT NULL OR code IS NOT NULL)"
 
 
+class ValueCounts(NamedTuple):
+    """The ``value_counts`` of the numeric and of the categorical features, where already known."""
+
+    numeric: DataFrame | None = None
+    categorical: DataFrame | None = None
+
+
+UNCOUNTED = ValueCounts()
+
+
 def _table_places(features: Features, names: Sequence[str]) -> dict[str, Column]:
     """``raw_feature`` and ``feature_no`` behind the ``variable_no`` of one of ``names``."""
     place = {name: i for i, name in enumerate(features.names)}
@@ -58,7 +68,11 @@ def _variable_no(names: Sequence[str]) -> Column:
 
 
 def numeric_statistics(
-    rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS, bins: int = 0
+    rows: DataFrame,
+    features: Features,
+    subsets: Sequence[str] = ALL_ROWS,
+    bins: int = 0,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per subset and numeric feature: the median ``fill``, and ``center`` and ``scale`` after it.
 
@@ -70,7 +84,7 @@ def numeric_statistics(
     n = "double(n_nonmissing + n_missing)"
     squares = f"squares + pow(fill - mean, 2) * n_nonmissing * try_divide(n_missing, {n})"
     deviation = f"sqrt(try_divide({squares}, {n}))"
-    return describe(rows, names, subsets, fill=quantile(0.5), edges=edges).withColumns(
+    return describe(rows, names, subsets, counts, fill=quantile(0.5), edges=edges).withColumns(
         {
             **_table_places(features, names),
             "center": F.expr(f"mean + (fill - mean) * try_divide(n_missing, {n})"),
@@ -110,13 +124,14 @@ def _category_values(features: Features) -> list[str]:
     ] or [_NO_CATEGORY]
 
 
-def _category_counts(rows: DataFrame, features: Features, subsets: Sequence[str]) -> DataFrame:
+def _category_counts(
+    rows: DataFrame, features: Features, subsets: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    if counts is None:
+        counts = value_counts(rows, _category_values(features), subsets)
     per_subset = ", ".join(f"rows_{i}" for i in range(len(subsets)))
-    return (
-        value_counts(rows, _category_values(features), subsets)
-        .selectExpr("variable_no", "value.*", f"posexplode(array({per_subset})) AS (subset, rows)")
-        .where("rows > 0")
-    )
+    by_subset = f"posexplode(array({per_subset})) AS (subset, rows)"
+    return counts.selectExpr("variable_no", "value.*", by_subset).where("rows > 0")
 
 
 def _most_frequent() -> Column:
@@ -126,10 +141,13 @@ def _most_frequent() -> Column:
 
 
 def category_terms(
-    rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS
+    rows: DataFrame,
+    features: Features,
+    subsets: Sequence[str] = ALL_ROWS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Per subset, a term for each distinct value of each text and code feature."""
-    counts = _category_counts(rows, features, subsets)
+    counts = _category_counts(rows, features, subsets, counts)
     per_feature = counts.groupBy("subset", "variable_no").agg(
         _most_frequent(),
         F.expr(f"count_if({_IS_KNOWN}) = 1 AS is_constant"),
@@ -170,11 +188,16 @@ def _scaled_terms(statistics: DataFrame) -> DataFrame:
 
 
 def terms_by_subset(
-    rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS, bins: int = 0
+    rows: DataFrame,
+    features: Features,
+    subsets: Sequence[str] = ALL_ROWS,
+    bins: int = 0,
+    counts: ValueCounts = UNCOUNTED,
 ) -> DataFrame:
     """Fit the terms of every subset at once. They sort by ``place``: kind, feature, category."""
-    scaled = _scaled_terms(numeric_statistics(rows, features, subsets, bins))
-    terms = scaled.unionByName(category_terms(rows, features, subsets), allowMissingColumns=True)
+    scaled = _scaled_terms(numeric_statistics(rows, features, subsets, bins, counts.numeric))
+    categories = category_terms(rows, features, subsets, counts.categorical)
+    terms = scaled.unionByName(categories, allowMissingColumns=True)
     kind_no = F.array_position(texts(TERM_KINDS), F.col("kind")).alias("kind_no")
     return terms.withColumn("place", F.struct(kind_no, "feature_no", *_CATEGORY))
 
@@ -197,11 +220,15 @@ class FittedTerm(NamedTuple):
 
 
 def collect_terms(
-    rows: DataFrame, features: Features, subsets: Sequence[str] = ALL_ROWS, bins: int = 0
+    rows: DataFrame,
+    features: Features,
+    subsets: Sequence[str] = ALL_ROWS,
+    bins: int = 0,
+    counts: ValueCounts = UNCOUNTED,
 ) -> list[list[FittedTerm]]:
     """Each subset's terms in order, for a model to hold; more than ``MAX_TERMS`` is an error."""
     most = MAX_TERMS * len(subsets)
-    terms = terms_by_subset(rows, features, subsets, bins).limit(most + 1)
+    terms = terms_by_subset(rows, features, subsets, bins, counts).limit(most + 1)
     columns = ("subset", "is_constant", "edges", "rows", "whole", "whole_fill", *Term._fields)
     found = terms.orderBy("place").select(*columns).toArrow()
     if len(found) > most:

@@ -29,13 +29,13 @@ def value_counts(frame: DataFrame, values: Sequence[str], subsets: Sequence[str]
     return cells.groupBy("variable_no", "value").agg(*sums)
 
 
-def _distribution(frame: DataFrame, columns: Sequence[str], subsets: Sequence[str]) -> DataFrame:
+def _distribution(counts: DataFrame, columns: Sequence[str], subsets: Sequence[str]) -> DataFrame:
     """Per subset, column and value: the value's sorted positions, ``before`` to ``upto - 1``."""
     places = range(len(subsets))
-    placeholders = frame.sparkSession.range(len(columns), numPartitions=1).selectExpr(
+    placeholders = counts.sparkSession.range(len(columns), numPartitions=1).selectExpr(
         "int(id)", "double(NULL)", *["0L"] * len(subsets)
     )
-    counts = value_counts(frame, list(map(as_double, columns)), subsets).union(placeholders)
+    counts = counts.union(placeholders)
     amounts = {}
     for i in places:
         amounts[f"n_{i}"] = f"IF(value IS NULL, 0, rows_{i})"
@@ -87,17 +87,24 @@ def count_where(condition: str) -> Column:
 
 
 def describe(
-    frame: DataFrame, columns: Sequence[str], subsets: Sequence[str] = ALL_ROWS, **extra: Column
+    frame: DataFrame,
+    columns: Sequence[str],
+    subsets: Sequence[str] = ALL_ROWS,
+    counts: DataFrame | None = None,
+    **extra: Column,
 ) -> DataFrame:
     """Exact statistics of each numeric column within each subset, given as an SQL condition.
 
     There is always a row per ``subset`` (its place in ``subsets``) and ``variable``, holding
     ``n_nonmissing``, ``n_missing``, ``is_constant``, ``mean``, ``squares`` (the sum of squared
-    deviations) and the ``extra`` aggregates made by this module's other functions.
+    deviations) and the ``extra`` aggregates made by this module's other functions. A caller that
+    has the columns' :func:`value_counts` may pass them as ``counts``.
     """
+    if counts is None:
+        counts = value_counts(frame, list(map(as_double, columns)), subsets)
     constant = "min(value) = max(value)"
     return (
-        _distribution(frame, columns, subsets)
+        _distribution(counts, columns, subsets)
         .groupBy("subset", "variable_no")
         .agg(
             F.max("n").alias("n_nonmissing"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ from riskframe.operators.preprocessing import collect_terms
 from riskframe.operators.sampling import SEED
 from riskframe.roles import CODE, ICU, TEXT, Features, Roles
 from riskframe.session import cached, pin_and_release, task_count
+from riskframe.training.counting import bundle_counts
 
 TREE_BINS = 255
 # With fewer rows, a task would spend longer sending its sums than computing them.
@@ -167,8 +169,11 @@ class TrainingSet:
         """Fit the preprocessing of each split on its own rows alone, all in the same scans."""
         if not all(sum(self.label_counts(split)) for split in splits):
             raise ValueError(f"{self.size} training rows are too few for these folds")
-        subsets = [split.sql for split in splits]
-        grouped = collect_terms(self.unpacked(), self.features, subsets, self.tree_bins * with_bins)
+        residues = np.arange(math.lcm(*(split.period for split in splits)))
+        held = np.array([split.holds(residues) for split in splits])
+        counts = bundle_counts(self.bundles, self.features, self.long_codes, held)
+        subsets, bins = [split.sql for split in splits], self.tree_bins * with_bins
+        grouped = collect_terms(self.unpacked(), self.features, subsets, bins, counts)
         if not all(grouped):
             raise ValueError("No feature is left to train on")
         return {

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from riskframe.functions import batches
 from riskframe.models import presets
 from riskframe.models.specs import Boosting, Forest, ModelSpec
+from riskframe.operators import preprocessing, quantiles
 from riskframe.operators.sampling import stratified_folds
-from riskframe.roles import OBSERVED, PREDICTED
+from riskframe.roles import ICU, OBSERVED, PREDICTED
 from riskframe.training.dataset import EVERY_ROW, Fit, training_set
 from riskframe.training.validation import FINAL, fit_all, validate
 from tests import brute_force
@@ -128,3 +129,21 @@ def test_large_scale_paths_give_the_same_results(training, monkeypatch):
     merged = validate(training, specs, folds=2, inner_folds=2, refit=False)
     np.testing.assert_allclose(by_stay(merged.scores), by_stay(direct.scores), atol=1e-7)
     assert merged.searches == direct.searches
+
+
+@pytest.mark.parametrize("kinds", [("numeric", "text", "code"), ("numeric",), ("text",)])
+def test_folds_are_counted_in_the_bundles_as_in_the_table(rows, kinds, monkeypatch):
+    rows = rows.withColumn("icu_id", F.expr(f"nullif(encounter_id % 4, 3) + {2**60}"))
+    unused = {*ICU.features(rows).names} - {*ICU.features(rows).of_kind(*kinds)}
+    splits = [EVERY_ROW, EVERY_ROW.folds(3)[1].train.folds(2)[0].train, EVERY_ROW.folds(4)[0].test]
+    with training_set(rows, sorted(unused)) as training:
+        subsets, bins = [split.sql for split in splits], training.tree_bins
+        plain = preprocessing.collect_terms(training.unpacked(), training.features, subsets, bins)
+        monkeypatch.setattr(quantiles, "melt", None)
+        designs = training.designs(splits, with_bins=True)
+    for design, fitted in zip(designs.values(), plain, strict=True):
+        terms, *others = zip(*fitted)
+        assert [design.varies, design.edges, design.term_rows] == others
+        assert [term[:-2] for term in design.terms] == [term[:-2] for term in terms]
+        scalings = (np.array([term[-2:] for term in own], float) for own in (design.terms, terms))
+        np.testing.assert_allclose(*scalings, rtol=1e-12)
