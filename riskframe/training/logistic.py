@@ -37,6 +37,8 @@ COUPLED_TERMS = 768
 SHARING_ROWS = 100_000
 # With fewer fits to follow them, the scans of the leading ones would cost more than they save.
 LEAST_FOLLOWERS = 64
+# On large tables, summing a Hessian takes about as long as this many scans without one.
+HESSIAN_SCANS = 4
 # A leading fit goes on to this share of its tolerance, which leaves room for other penalties.
 LEADER_TOLERANCE = 0.2
 
@@ -118,11 +120,14 @@ class _Problem:
         self.coupled = np.sort(np.argsort(-rows_per_term, kind="stable")[:COUPLED_TERMS])
         self.translation = Translation.of(design.varying_terms, design.varying_terms)
         self.scanned_coupled = self.coupled
+        # After each scan, the largest residual in units of its fit's tolerance.
+        self.distances: list[float] = []
         learners = [fit.learner for fit in fits]
         self.weights = np.array([each.label_weights(design.label_counts) for each in learners])
         label_mass = np.maximum(self.weights * design.label_counts, 1e-6)
         strength = np.array([1 / (each.c * self.rows) for each in learners])
         l1_ratio = np.array([each.l1_ratio for each in learners])
+        self.tolerance = np.array([each.tol for each in learners])
         self.solver = ProximalNewton(
             intercepts=np.log(label_mass[:, 1] / label_mass[:, 0]),
             term_sizes=np.sqrt(rows_per_term / self.rows),
@@ -130,7 +135,7 @@ class _Problem:
             l1=strength * l1_ratio,
             l2=strength * (1 - l1_ratio),
             max_steps=np.array([each.max_iter for each in learners]),
-            tolerance=np.array([each.tol for each in learners]),
+            tolerance=self.tolerance,
         )
 
     def _distinct_trials(self) -> tuple[np.ndarray, np.ndarray]:
@@ -152,6 +157,7 @@ class _Problem:
         means = sums.reshape(len(fits), -1)[places] / self.rows
         gradient = np.c_[means[:, 2], self.translation.sums(means[:, 2:3], means[:, 3:])]
         self.solver.step(means[:, 0], means[:, 1], gradient, factors)
+        self.distances.append((self.solver.residual / self.tolerance).max())
 
     def solution(self, name: str, place: int) -> Solution:
         solver, point = self.solver, self.solver.best[place]
@@ -179,9 +185,19 @@ def _share_terms(training: TrainingSet, problems: Sequence[_Problem]) -> None:
                 problem.translation = translation
 
 
+def _nearly_done(problems: Sequence[_Problem]) -> bool:
+    """Whether large fits, at the pace of their last two steps, end before a new Hessian pays."""
+    if any(problem.rows < SHARING_ROWS or len(problem.distances) < 3 for problem in problems):
+        return False
+    earlier, _, now = np.max([problem.distances[-3:] for problem in problems], axis=0)
+    return now < earlier and now * (now / earlier) ** (HESSIAN_SCANS / 2) <= 1
+
+
 def _scan(training: TrainingSet, problems: Sequence[_Problem]) -> None:
     """Read the rows once, and move every unfinished fit one step."""
     probes, by_encoder = [problem.probe() for problem in problems], defaultdict(dict)
+    if _nearly_done(problems):
+        probes = [replace(probe, curvature_mix=None) for probe in probes]
     own_terms = [(problem.translation, problem.coupled) for problem in problems]
     for place, probe in enumerate(probes):
         by_encoder[probe.encoder][place] = probe.split

@@ -254,6 +254,21 @@ def test_fits_at_one_point_are_measured_once(training, design):
     np.testing.assert_allclose(problem.solver.best_loss, expected)
 
 
+def test_a_large_fit_sums_no_hessian_just_before_its_end(training, design, local_rows, monkeypatch):
+    learner, step, renewed = Logistic(c=0.01, tol=1e-5), logistic._Problem.step, []
+
+    def spy(problem, sums, factors):
+        renewed.append(factors is not None)
+        step(problem, sums, factors)
+
+    monkeypatch.setattr(logistic._Problem, "step", spy)
+    monkeypatch.setattr(logistic, "SHARING_ROWS", 0)
+    [model] = logistic.fit_logistic(training, [Fit("m", learner, design)])
+    assert len(renewed) > 4 and sum(renewed) == 1
+    point = np.r_[model.intercept, model.coefficients]
+    assert Objective(learner, model.terms, local_rows).residual(point) <= learner.tol
+
+
 def test_hessians_are_diagonalised_on_executors(training, design, monkeypatch):
     monkeypatch.setattr(np.linalg, "eigh", None)
     [model] = logistic.fit_logistic(training, [Fit("m", presets.RIDGE.learner, design)])
