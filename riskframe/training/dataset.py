@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.batches import Batch, batch_lines, bundled, packed
+from riskframe.functions.batches import Batch, batch_lines, bundled, bundled_rows, packed
 from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
@@ -136,7 +136,7 @@ class Rows(NamedTuple):
 class TrainingSet:
     """Rows of ``key``, ``label``, ``position`` and the packed features, in random order.
 
-    ``bundles`` caches the same ``rows`` in the compact form that tasks scan.
+    Only ``bundles``, the compact form that tasks scan, is stored; ``rows`` opens it on demand.
     """
 
     rows: DataFrame
@@ -159,7 +159,7 @@ class TrainingSet:
         for name, line in batch_lines(self.features).items():
             value = f"{'texts' if self.features.kinds[name] == TEXT else 'numbers'}[{line}]"
             if name in self.long_codes:
-                value = f"bigint({value}) + bigint(numbers[{line + 1}])"
+                value = f"bigint(nanvl({value}, NULL)) + bigint(numbers[{line + 1}])"
             columns.append(f"{value} AS {quoted(name)}")
         return self.rows.selectExpr(
             "key AS _key", "label AS _label", "position AS _position", *columns
@@ -206,8 +206,9 @@ def training_set(
         F.col(roles.label).cast("int").alias("label"),
         *packed(features),
     )
-    placed = pin_and_release(shuffled_positions(compact, "key", "label", seed, partitions))
-    with cached(bundled(placed)) as bundles:
+    placed = shuffled_positions(compact, "key", "label", seed, partitions)
+    with cached(pin_and_release(bundled(placed))) as bundles:
+        opened = bundled_rows(bundles, placed.schema)
         yield TrainingSet(
-            placed, bundles, features, roles, survivors, size, partitions, tree_bins, long_codes
+            opened, bundles, features, roles, survivors, size, partitions, tree_bins, long_codes
         )

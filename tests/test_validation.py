@@ -12,6 +12,7 @@ from riskframe.models.specs import Boosting, Forest, ModelSpec
 from riskframe.operators import preprocessing, quantiles
 from riskframe.operators.sampling import stratified_folds
 from riskframe.roles import ICU, OBSERVED, PREDICTED
+from riskframe.training import dataset
 from riskframe.training.dataset import EVERY_ROW, Fit, training_set
 from riskframe.training.validation import FINAL, fit_all, validate
 from tests import brute_force
@@ -147,3 +148,14 @@ def test_folds_are_counted_in_the_bundles_as_in_the_table(rows, kinds, monkeypat
         assert [term[:-2] for term in design.terms] == [term[:-2] for term in terms]
         scalings = (np.array([term[-2:] for term in own], float) for own in (design.terms, terms))
         np.testing.assert_allclose(*scalings, rtol=1e-12)
+
+
+def test_only_the_bundles_of_the_training_rows_are_stored(rows, local_rows, monkeypatch):
+    stored, store = [], dataset.pin_and_release
+    monkeypatch.setattr(dataset, "pin_and_release", lambda each: stored.append(each) or store(each))
+    with training_set(rows) as training:
+        opened = training.unpacked().toArrow().to_pandas().set_index("_key").sort_index()
+    assert [frame.schema for frame in stored] == [training.bundles.schema]
+    given, names = local_rows.set_index("encounter_id").sort_index(), training.features.numbers
+    np.testing.assert_array_equal(opened[names], given[names])
+    assert opened.icu_type.to_dict() == given.icu_type.fillna("missing").to_dict()
