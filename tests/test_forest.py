@@ -11,14 +11,14 @@ from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.permutation import permutation_importance
 from riskframe.models.specs import Forest
 from riskframe.operators.scoring import score, score_log_odds
-from riskframe.session import shared_folder
+from riskframe.session import BATCH_BYTES_SETTING, SMALL_BATCH_BYTES, shared_folder
 from riskframe.sources import tree_store
 from riskframe.sources.model_store import load_models, save_models
 from riskframe.streaming import scoring
 from riskframe.streaming.runner import file_stream
 from riskframe.training import forest as forest_training
 from riskframe.training import gini, validation
-from riskframe.training.binning import Binning, Block
+from riskframe.training.binning import Binning, Block, blocks_in
 from riskframe.training.dataset import EVERY_ROW, Fit
 from riskframe.training.forest import fit_forests, pack_by_overlap
 from riskframe.training.gini import NODE, Splitter
@@ -107,6 +107,54 @@ def test_nodes_are_counted_exactly_in_pieces_of_bounded_size(splitter, spacing,
     assert sum(pieces) == count and max(pieces) == gini.PIECE_ROWS
 
 
+def random_block(layout, count):
+    random = np.random.default_rng(1)
+    bins = random.integers(0, layout.widths[:, None], (len(layout.widths), count), layout.dtype)
+    return Block(np.arange(count), random.integers(0, 2, count, np.int8), bins)
+
+
+def test_two_cells_a_node_give_the_splits_of_all_cells(splitter):
+    # The second node is too small for any split, and the small ones have many equally good splits.
+    sizes, random = [900, 12, *[20, 23] * 20, 1], np.random.default_rng(2)
+    owner = random.permutation(np.arange(len(sizes)).repeat(sizes))
+    rows, nodes = owner.argsort(stable=True), np.zeros(len(sizes), NODE)
+    members = gini.Members(rows, owner[rows], random.integers(1, 3, len(rows)))
+    nodes["node"], nodes["term"] = 64 + np.arange(len(sizes)), -1
+    reader = gini.BinReader(random_block(splitter.layout, len(rows)))
+    candidates, twins = splitter.candidates(nodes), nodes.copy()
+    sides = splitter.best_sides(reader, members, candidates)
+    expected = splitter.split(twins, candidates, splitter.count(reader, members, candidates))
+    assert len(sides) == 2 * len(nodes) > len(expected) > 0
+    assert splitter.split(nodes, candidates, sides).tolist() == expected.tolist()
+    assert nodes.tolist() == twins.tolist()
+
+
+def test_small_batches_are_joined_into_large_blocks(splitter):
+    whole = random_block(splitter.layout, 90)
+    batches = [whole.take(rows).to_row(0, 0) for rows in np.split(np.arange(90), 3)]
+    [(_, joined)] = blocks_in(batches, {0: splitter.layout})
+    np.testing.assert_equal(tuple(joined), tuple(whole))
+
+
+def test_rows_travel_in_small_batches_only_during_a_fit(spark, training, design, monkeypatch):
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+
+    def interrupted(*_):
+        raise InterruptedError(spark.conf.get(BATCH_BYTES_SETTING))
+
+    monkeypatch.setattr(forest_training, "_grow", interrupted)
+    with pytest.raises(InterruptedError, match=f"^{SMALL_BATCH_BYTES}$"):
+        fit_forests(training, [Fit("forest", LEARNER, design)])
+    assert spark.conf.get(BATCH_BYTES_SETTING) == before != str(SMALL_BATCH_BYTES)
+
+
+def test_draws_are_the_poisson_quantiles_of_their_hashes(splitter):
+    positions = np.arange(50_000)
+    chance = gini.uniform(LEARNER.random_state, gini._BOOTSTRAP, 3, positions)
+    expected = np.searchsorted(gini._POISSON_CDF, chance)
+    np.testing.assert_array_equal(splitter.draws(3, positions), expected)
+
+
 def test_randomness_is_fair(splitter):
     draws = np.array([splitter.draws(tree, np.arange(20_000)) for tree in range(2)])
     moments = (draws.mean(), draws.var(), np.corrcoef(draws)[0, 1])
