@@ -15,7 +15,11 @@ from riskframe.explain.dependence import partial_dependence
 from riskframe.explain.tree_shap import shapley_values
 from riskframe.functions import scoring
 from riskframe.functions.batches import grouped, to_matrix, unbundled
+from riskframe.models.design import DesignMatrix
+from riskframe.models.model import FOREST, Model
 from riskframe.models.specs import Boosting, Forest, Logistic
+from riskframe.models.terms import Term
+from riskframe.models.trees import LEAF, Trees
 from riskframe.operators import bulk_auc
 from riskframe.operators.scoring import score, template_predictions
 from riskframe.session import small_frame
@@ -122,6 +126,42 @@ def test_tree_values_are_shapley_values(models, new, parts):
             assert found == pytest.approx(brute_force.tree_shapley(model, values), abs=1e-11)
 
 
+def made_up_tree(splits, stays):
+    """A one-tree forest that splits each heap-numbered node on the given term, and a design."""
+    random, width, covers = np.random.default_rng(0), max(splits.values()) + 1, {1: 1.0}
+    for node in sorted(splits):
+        left = covers[node] * random.choice([0.001, 0.4, 0.9, 0.999])
+        covers |= {2 * node: left, 2 * node + 1: covers[node] - left}
+    nodes = [(0, node, splits.get(node, LEAF), *random.random(2), covers[node]) for node in covers]
+    trees, lines = Trees.from_heaps(*map(np.array, zip(*nodes))), np.arange(width)
+    terms = tuple(Term(f"x{i}", f"x{i}", "numeric", None, None, 0.0, 0.0, 1.0) for i in lines)
+    design = DesignMatrix(random.random((width, stays)) ** 4, lines, lines)
+    return Model("tree", FOREST, terms, trees=trees), design
+
+
+def test_values_are_exact_in_a_deep_tree_that_repeats_its_terms():
+    nodes = sorted({*range(1, 16), *(2**depth for depth in range(30))})
+    terms = np.random.default_rng(1).integers(0, 6, len(nodes)).tolist()
+    model, design = made_up_tree(dict(zip(nodes, terms)), stays=5)
+    for found, values in zip(shapley_values(model, design).T, design.cells.T):
+        expected = [*brute_force.tree_shapley(model, values).values()]
+        np.testing.assert_allclose(found, expected, rtol=0, atol=1e-13)
+
+
+def test_one_deep_path_does_not_make_the_other_nodes_dearer(monkeypatch):
+    einsum, summed = np.einsum, []
+
+    def spy(indices, *factors):
+        summed[-1] += factors[0].size
+        return einsum(indices, *factors)
+
+    monkeypatch.setattr(np, "einsum", spy)
+    for nodes in (range(1, 512), {*range(1, 512), *(2**depth for depth in range(30))}):
+        summed.append(0)
+        shapley_values(*made_up_tree({node: node.bit_length() for node in nodes}, stays=2))
+    assert summed[1] < 1.6 * summed[0]
+
+
 def test_linear_values_are_measured_against_the_background(models, new, parts, local_rows):
     found = parts.loc["linear", 0]
     base = brute_force.output(models[2], local_rows).mean()
