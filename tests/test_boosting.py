@@ -179,3 +179,24 @@ def test_counts_travel_as_narrow_integers_and_those_of_the_root_once(training, d
     bins = Binning(design, training.features).layout.widths.sum()
     sent = [sum(own[name].nbytes for name in own.keys() - {"loss 0", "cover 0"}) for own in scans]
     assert sent == [18 * bins, 18 * bins, 16 * bins, 18 * bins, 0]
+
+
+@pytest.mark.parametrize("rows", [None, np.arange(0, 150_000, 3), np.arange(0)])
+def test_features_summed_together_keep_their_own_histograms(rows):
+    random, widths = np.random.default_rng(0), [256, 2, 70_000, 1, 256, 40, 3, 100, 2, 1]
+    bins = random.integers(0, np.array(widths)[:, None], (len(widths), 150_000), np.uint32)
+    slopes = random.normal(size=150_000) + 1j * random.random(150_000)
+    some = slice(None) if rows is None else rows
+    gradient, curvature, count = (
+        np.concatenate([np.bincount(line[some], part[some], n) for line, n in zip(bins, widths)])
+        for part in (slopes.real, slopes.imag, np.ones(150_000))
+    )
+    sums, *counts = boosting._bin_sums(bins, widths, slopes, rows)
+    np.testing.assert_allclose(sums, gradient + 1j * curvature, rtol=1e-11)
+    np.testing.assert_array_equal(counts, [] if rows is None else [count])
+
+
+def test_features_share_a_histogram_only_if_the_rows_pay_for_its_cells():
+    widths = [200] * 6 + [3] * 4
+    assert len([*boosting._joint_features(widths, 200_000)]) == 4
+    assert len([*boosting._joint_features(widths, 10)]) == len(widths)
