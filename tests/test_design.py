@@ -9,7 +9,7 @@ import pyarrow as pa
 from riskframe.functions import scoring
 from riskframe.functions.batches import Batch
 from riskframe.ml import Preprocessor
-from riskframe.models.design import Encoder
+from riskframe.models.design import DesignMatrix, Encoder
 from riskframe.models.specs import Boosting, Forest, Logistic, ModelSpec
 from riskframe.models.terms import Term, features_of
 from riskframe.operators.preprocessing import fit_terms
@@ -51,6 +51,25 @@ def test_sparse_operations_equal_those_of_the_dense_matrix(design, rows, local_r
         np.testing.assert_allclose(found, expected, atol=1e-9)
 
 
+def test_regrouped_products_multiply_equal_lines_once_and_lose_none(design, rows, local_rows):
+    terms, random = design.varying_terms, np.random.default_rng(0)
+    sparse = Encoder(terms, features_of(terms)).encode(as_batch(rows, features_of(terms)))
+    dense, weights = brute_force.design_matrix(terms, local_rows).T, random.random(len(local_rows))
+    names = [term.transformed_feature for term in terms]
+    replaced = {names[i]: names[other] for i, other in enumerate(sparse.stand_ins()) if i != other}
+    assert replaced == {"mbp_copy": "d1_mbp_min"}
+    for count in (0, len(terms) // 2, len(terms)):
+        some = random.permutation(len(terms))[:count]
+        expected = dense[some] * weights @ dense[some].T
+        np.testing.assert_allclose(sparse.regrouped_products(weights, some), expected, atol=1e-9)
+        np.testing.assert_allclose(sparse.products(weights, some, 0.25), expected, atol=1e-9)
+
+
+def test_lines_with_only_an_equal_sum_stay_apart():
+    lines = DesignMatrix(np.array([[0.0, 1], [1, 0], [0, 1]]), np.arange(3), np.arange(3))
+    assert lines.stand_ins().tolist() == [0, 1, 0]
+
+
 def scan_cost(categories, with_hessian=False):
     """Seconds and bytes for the loss and gradient of 20,000 rows with forty measurements."""
     random, count = np.random.default_rng(0), 20_000

@@ -16,6 +16,7 @@ from riskframe.operators.thresholds import flagged_workload, threshold_metrics
 from riskframe.roles import OBSERVED, PREDICTED
 from riskframe.session import small_frame
 from tests import brute_force
+from tests.comparison import assert_same_rows
 from tests.made_up import score_frame, to_spark
 
 
@@ -52,6 +53,15 @@ def test_areas_under_the_curves_are_the_metrics(spark):
     assert measured.pr_auc == pytest.approx((precision.recall.diff() * precision.precision).sum())
 
 
+def test_pinned_curves_are_the_same_and_accumulate_nothing_when_read(spark, six, capsys):
+    risks = np.random.default_rng(6).random(300).round(3)
+    ranked = RankedScores(six.union(score_frame(spark, np.arange(300) % 7 == 0, risks, "other")))
+    for pinned, curve in zip(ranked.pinned_curves(), (ranked.roc_curve(), ranked.pr_curve())):
+        assert_same_rows(pinned.toArrow(), curve.toArrow())
+        pinned.explain()
+        assert "Window" not in capsys.readouterr().out
+
+
 def test_threshold_includes_its_value_and_empty_rates_are_zero(six):
     at, above = threshold_metrics(six, thresholds=[0.4, 0.9]).orderBy("threshold").collect()
     assert (at.tn, at.fp, at.fn, at.tp) == (2, 1, 1, 2)
