@@ -194,6 +194,11 @@ def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
 
 
+def _text_places(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    words = _flatten(texts).dictionary_encode()
+    return _transposed(words.indices.to_numpy(), len(texts)), words.dictionary
+
+
 @dataclass(frozen=True)
 class Batch:
     """Raw features of some stays, as matrices of one line per feature and one column per stay.
@@ -207,9 +212,7 @@ class Batch:
 
     @classmethod
     def read(cls, numbers: pa.Array, texts: pa.Array) -> Batch:
-        words = _flatten(texts).dictionary_encode()
-        places = _transposed(words.indices.to_numpy(), len(texts))
-        return cls(to_matrix(numbers), places, words.dictionary)
+        return cls(to_matrix(numbers), *_text_places(texts))
 
     def __len__(self) -> int:
         return self.numbers.shape[1]
@@ -218,12 +221,49 @@ class Batch:
         """A code feature with its rounding rest as imaginary part, which keeps all 64 bits."""
         return self.numbers[line] + 1j * self.numbers[line + 1]
 
+    def mapped(self, line: int, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """An element-wise ``function`` of one line of numbers."""
+        return function(self.numbers[line])
+
     def take(self, rows: np.ndarray) -> Batch:
         return Batch(
             self.numbers.take(rows, axis=1), self.texts.take(rows, axis=1), self.vocabulary
         )
 
 
+@dataclass(frozen=True)
+class CodedBatch:
+    """Like :class:`Batch`, but each line of numbers stays as ``places`` in its ``distinct`` values.
+
+    Whatever is computed from a number is then computed once per value, and looked up per stay.
+    """
+
+    places: np.ndarray
+    distinct: Sequence[np.ndarray]
+    texts: np.ndarray
+    vocabulary: pa.Array
+
+    @classmethod
+    def read(cls, numbers: pa.StructArray, texts: pa.Array) -> CodedBatch:
+        """From the two columns of a bundle."""
+        lines = numbers.flatten()
+        places = np.array([line.indices.to_numpy() for line in lines])
+        return cls(places, [line.dictionary.to_numpy() for line in lines], *_text_places(texts))
+
+    def __len__(self) -> int:
+        return self.places.shape[1]
+
+    def codes(self, line: int) -> np.ndarray:
+        return self.mapped(line, np.asarray) + self.mapped(line + 1, lambda rest: 1j * rest)
+
+    def mapped(self, line: int, function: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        return function(self.distinct[line]).take(self.places[line], mode="wrap")
+
+    def take(self, rows: np.ndarray) -> CodedBatch:
+        places, texts = (each.take(rows, axis=1, mode="wrap") for each in (self.places, self.texts))
+        return CodedBatch(places, self.distinct, texts, self.vocabulary)
+
+
 def _add_up(partials: Partials) -> dict[str, np.ndarray]:
     totals: dict[str, np.ndarray] = {}
     for name, array in partials:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from riskframe.functions.batches import Batch, batch_lines, code_key, grouped
+from riskframe.functions.batches import Batch, CodedBatch, batch_lines, code_key, grouped
 from riskframe.models.terms import INDICATOR, Term
 from riskframe.roles import CODE, NUMERIC, TEXT, Features
 
@@ -196,7 +196,7 @@ class Categories:
             self._order, self._fill = np.argsort(keys), code_key(terms[0].fill)
             self._keys = keys[self._order]
 
-    def places(self, batch: Batch) -> np.ndarray:
+    def places(self, batch: Batch | CodedBatch) -> np.ndarray:
         """Each stay's place among the terms; their number stands for an unseen value."""
         if self._kind == TEXT:
             places = pc.index_in(batch.vocabulary, self._words).fill_null(len(self._words))
@@ -214,6 +214,17 @@ class _Scaled(NamedTuple):
     center: np.ndarray
     scale: np.ndarray
 
+    def look_up(self, batch: CodedBatch, kind: str, cells: np.ndarray) -> None:
+        """Write these terms into ``cells``, scaling each distinct value just once."""
+        distinct = [batch.distinct[line] for line in self.lines]
+        values, sizes = np.concatenate([[], *distinct]), np.array([*map(len, distinct)], np.intp)
+        gaps = np.isnan(values)
+        table = np.where(gaps, self.fill.repeat(sizes), values) if kind == NUMERIC else gaps * 1.0
+        table -= self.center.repeat(sizes)
+        table /= self.scale.repeat(sizes)
+        for own, line, start in zip(cells, self.lines.tolist(), (sizes.cumsum() - sizes).tolist()):
+            table[start:].take(batch.places[line], out=own, mode="wrap")
+
 
 class Encoder:
     """Computes term values inside tasks, from a :class:`Batch` packed for ``features``."""
@@ -246,10 +257,8 @@ class Encoder:
         self._height = len(self._scaled_terms) + len(sharing)
         self._chunk_rows = max(1, chunk_cells // max(self._height, 1))
 
-    def encode(self, batch: Batch) -> DesignMatrix:
-        cells = np.empty((self._height, len(batch)))
+    def _scale(self, batch: Batch, measured: np.ndarray, missing: np.ndarray) -> None:
         numeric, flags = self._numeric, self._indicators
-        measured, missing, named = np.split(cells, [len(numeric.terms), len(self._scaled_terms)])
         gaps = np.isnan(batch.numbers)
         batch.numbers.take(numeric.lines, axis=0, out=measured, mode="clip")
         # Clearing the bits of the gaps and adding the fill is faster than choosing cell by cell.
@@ -259,12 +268,21 @@ class Encoder:
         for lines, settings in ((measured, numeric), (missing, flags)):
             lines -= settings.center
             lines /= settings.scale
+
+    def encode(self, batch: Batch | CodedBatch) -> DesignMatrix:
+        cells, numeric = np.empty((self._height, len(batch))), self._numeric
+        measured, missing, named = np.split(cells, [len(numeric.terms), len(self._scaled_terms)])
+        if isinstance(batch, CodedBatch):
+            numeric.look_up(batch, NUMERIC, measured)
+            self._indicators.look_up(batch, INDICATOR, missing)
+        else:
+            self._scale(batch, measured, missing)
         for line, (categories, terms) in zip(named, self._lookups):
             line[:] = terms.take(categories.places(batch))
         return DesignMatrix(cells, self._scaled_terms, self._line)
 
     def chunks(
-        self, batch: Batch, rows: np.ndarray | None = None
+        self, batch: Batch | CodedBatch, rows: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, DesignMatrix]]:
         """Encode ``rows`` of the batch, by default all, in pieces of bounded size."""
         rows = np.arange(len(batch)) if rows is None else rows

@@ -18,7 +18,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from riskframe.functions.batches import Batch, batch_lines, from_bytes, gathered, unbundled
+from riskframe.functions.batches import (
+    Batch,
+    CodedBatch,
+    batch_lines,
+    from_bytes,
+    gathered,
+    unbundled,
+)
 from riskframe.models.design import Categories
 from riskframe.roles import NUMERIC, Features
 from riskframe.session import cached, pin_and_release
@@ -69,8 +76,10 @@ class _Intervals(NamedTuple):
     line: int
     edges: np.ndarray
 
-    def places(self, batch: Batch) -> np.ndarray:
-        values = batch.numbers[self.line]
+    def places(self, batch: Batch | CodedBatch) -> np.ndarray:
+        return batch.mapped(self.line, self._bins)
+
+    def _bins(self, values: np.ndarray) -> np.ndarray:
         return np.where(np.isnan(values), len(self.edges) + 1, np.searchsorted(self.edges, values))
 
 
@@ -100,7 +109,7 @@ class Binning:
         self.layout = BinLayout(np.array([*widths.values()]), *map(np.array, zip(*readings)))
         self._cuts = np.concatenate(cuts)
 
-    def bins(self, batch: Batch) -> np.ndarray:
+    def bins(self, batch: Batch | CodedBatch) -> np.ndarray:
         """The raw bins of rows of the design's own split, with a line per feature."""
         return np.array([source.places(batch) for source in self._sources], self.layout.dtype)
 

@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.batches import Batch, batch_lines, bundled, bundled_rows, packed
+from riskframe.functions.batches import (
+    Batch,
+    CodedBatch,
+    batch_lines,
+    bundled,
+    bundled_rows,
+    packed,
+)
 from riskframe.functions.columns import quoted
 from riskframe.models.specs import Learner
 from riskframe.models.terms import Term
@@ -121,11 +128,12 @@ class Rows(NamedTuple):
 
     positions: np.ndarray
     labels: np.ndarray
-    features: Batch
+    features: Batch | CodedBatch
 
     @classmethod
     def read(cls, batch: pa.RecordBatch) -> Rows:
-        features = Batch.read(batch["numbers"], batch["texts"])
+        kind = CodedBatch if pa.types.is_struct(batch["numbers"].type) else Batch
+        features = kind.read(batch["numbers"], batch["texts"])
         return cls(batch["position"].to_numpy(), batch["label"].to_numpy(), features)
 
     def within(self, split: Split) -> np.ndarray:

@@ -7,7 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from riskframe.functions import scoring
-from riskframe.functions.batches import Batch
+from riskframe.functions.batches import Batch, CodedBatch, unbundled
 from riskframe.ml import Preprocessor
 from riskframe.models.design import DesignMatrix, Encoder
 from riskframe.models.specs import Boosting, Forest, Logistic, ModelSpec
@@ -18,6 +18,7 @@ from riskframe.roles import ICU
 from riskframe.session import small_frame
 from riskframe.sources.model_store import load_models, save_models
 from riskframe.training import logistic
+from riskframe.training.binning import Binning
 from riskframe.training.dataset import EVERY_ROW, Rows
 from riskframe.training.validation import fit_models
 from tests import brute_force
@@ -70,6 +71,19 @@ def test_lines_with_only_an_equal_sum_stay_apart():
     assert lines.stand_ins().tolist() == [0, 1, 0]
 
 
+def test_training_rows_stay_coded_and_give_exactly_the_same_terms_and_bins(training, design):
+    binning = Binning(design, training.features)
+    for batch in unbundled(training.bundles.toArrow().to_batches()):
+        some = np.arange(0, len(batch), 3)
+        coded = Rows.read(batch).features.take(some)
+        plain = Batch.read(batch["numbers"], batch["texts"]).take(some)
+        assert isinstance(coded, CodedBatch) and coded.places.nbytes <= plain.numbers.nbytes / 4
+        np.testing.assert_array_equal(binning.bins(coded), binning.bins(plain))
+        for terms in (design.terms, design.terms[::-2], design.terms[-1:]):
+            encoder = Encoder(terms, training.features)
+            np.testing.assert_array_equal(encoder.encode(coded).cells, encoder.encode(plain).cells)
+
+
 def scan_cost(categories, with_hessian=False):
     """Seconds and bytes for the loss and gradient of 20,000 rows with forty measurements."""
     random, count = np.random.default_rng(0), 20_000
